@@ -1,0 +1,63 @@
+"""Safe building blocks for SQL expression text."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The dollar sign is escaped so that Spark never expands ${...} inside a value.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str | None) -> str:
+    """A string literal; ``None`` is a null string."""
+    return null("string") if text is None else f"'{text.translate(_ESCAPES)}'"
+
+
+def null(data_type: str) -> str:
+    return f"CAST(NULL AS {data_type})"
+
+
+def listed(texts: Iterable[str | None]) -> str:
+    """String literals separated by commas, as in an ``IN`` list."""
+    return ", ".join(map(literal, texts))
+
+
+def text_array(texts: Iterable[str | None]) -> str:
+    return f"CAST(array({listed(texts)}) AS array<string>)"
+
+
+def first_match(branches: Iterable[tuple[str, str]], otherwise: str = null("string")) -> str:
+    """A CASE over (condition, result) branches, of which there may be none."""
+    whens = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
+    return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
+
+
+def struct(fields: Mapping[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
+
+
+def unfold(rows: Iterable[Mapping[str, str]]) -> str:
+    """A generator that turns each input row into the given rows, which share their field names."""
+    return "inline(array(" + ", ".join(map(struct, rows)) + "))"
+
+
+def aliased(columns: Mapping[str, str]) -> list[str]:
+    """Arguments for ``selectExpr`` from column names and their expressions."""
+    return [f"{value} AS {quoted(name)}" for name, value in columns.items()]
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """Columns for the DataFrame methods that take no SQL text, such as ``agg``."""
+    return [F.expr(expression) for expression in expressions]
