@@ -1,0 +1,283 @@
+"""The command line. Commands exit with 0 on PASS, 1 on FAIL, and 2 if they were refused before starting."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+import sys
+from collections.abc import Callable, Iterable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame
+
+from mapflow.jobs import ingest, logs, merge
+from mapflow.jobs.chain import rehearse, run_chain
+from mapflow.jobs.deliveries import load_deliveries
+from mapflow.jobs.load import EXIT_CODES, REJECTED, Load, load
+from mapflow.jobs.runs import FAIL, PASS
+from mapflow.jobs.setup import adopt_tables, set_up
+from mapflow.jobs.validate import record_key, validate
+from mapflow.operators.counts import table_sizes
+from mapflow.operators.diagnostics import REPORT_LINES
+from mapflow.operators.evidence import first_findings
+from mapflow.operators.profiling import profile_text
+from mapflow.plans import listings
+from mapflow.plans.binding import attempt_each, bind
+from mapflow.plans.dependencies import in_load_order
+from mapflow.plans.mapping import ROW_NO, Mapping
+from mapflow.plans.preflight import Problem, Rejected
+from mapflow.plans.registry import Registry, registry_rows
+from mapflow.queries import all_queries
+from mapflow.session import build_session, text_columns
+from mapflow.sources.landing import inventory, read_landing_folder
+from mapflow.sources.warehouse import Warehouse
+from mapflow.streaming.landing import ingestion_feed
+
+LISTS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "tables": lambda warehouse: table_sizes(warehouse.spark, {name: warehouse.read(name) for name in warehouse.table_names()}),
+    "mappings": lambda warehouse: listings.list_mappings(registry_rows(warehouse)),
+    "rules": lambda warehouse: listings.list_rules(registry_rows(warehouse)),
+    "checks": lambda warehouse: listings.list_checks(registry_rows(warehouse)),
+    "coverage": lambda warehouse: listings.list_coverage(registry_rows(warehouse)),
+    "ingestions": logs.INGESTION_LOG.newest_first,
+    "runs": logs.RUN_LOG.newest_first,
+    "latest-runs": lambda warehouse: logs.latest_per_mapping(logs.RUN_LOG.read(warehouse)),
+    "validations": logs.VALIDATION_LOG.newest_first,
+}
+MERGES = {"upsert": merge.upsert, "insert-missing": merge.insert_missing, "repair": merge.repair}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("mapflow").setLevel(logging.INFO)
+    try:
+        status = args.run(Warehouse(build_session(), args.warehouse), args)
+    except (Rejected, FileNotFoundError) as refusal:
+        print(refusal, file=sys.stderr)
+        status = REJECTED
+    return EXIT_CODES[status or PASS]
+
+
+def _setup(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Create the warehouse's areas, logs and targets, and seed the code lists. Safe to repeat."""
+    if args.origin:
+        print("taken over:", ", ".join(adopt_tables(warehouse, args.origin)) or "nothing")
+    print(f"{warehouse.root} is set up; {len(set_up(warehouse))} code(s) added")
+
+
+def _inventory(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """List the extracts waiting in a landing folder."""
+    _show(inventory(read_landing_folder(warehouse.spark, args.folder)).orderBy("folder", "list_no"), args)
+
+
+def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Replace a staging table with a CSV file, a folder of numbered CSV pieces, or a workbook."""
+    report = ingest.ingest_extract(warehouse, args.path, args.table, args.sheet)
+    for no, (raw, name) in enumerate(zip(report.raw_headers, report.column_names), 1):
+        if name != (raw or "").strip().lower():
+            print(f"column {no}: {raw!r} is staged as {name}")
+    print(f"{report.status}: {report.loaded_rows} row(s) in {report.stage_name}, {report.expected_rows} expected")
+
+
+def _ingest_folder(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Ingest every extract of a landing folder. Each --table gets its newest matching file."""
+    files = ingest.ingest_folder(warehouse, args.folder, dict(args.table))
+    _show(files.groupBy("status", "reason").count(), args)
+    for name in sorted({name for _, name in args.table}):
+        print(f"{name} now holds {ingest.promote_latest(warehouse, name).source_file}")
+    return PASS if files.where("reason IS NOT NULL").isEmpty() else FAIL
+
+
+def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Ingest the CSV files that have landed since the last call, or keep doing so with --every."""
+    feed = ingestion_feed(warehouse, read_landing_folder(warehouse.spark, args.folder, dict(args.table), streaming=True))
+    if args.every:
+        feed.start(processingTime=args.every).awaitTermination()
+    else:
+        _show(feed.catch_up(), args)
+
+
+def _stage(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Replace a staging table with a typed source, such as Parquet, ORC or JSON, written as text."""
+    written = ingest.stage_typed(warehouse, warehouse.spark.read.load(args.path, args.format), args.table, args.path)
+    print(f"{written.metrics['rows_loaded']} row(s) in {args.table}")
+
+
+def _profile(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Profile the text columns of a table."""
+    rows = warehouse.read(args.table)
+    _show(profile_text({args.table: rows.select(*text_columns(rows))}), args)
+
+
+def _register(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Save the mapping, or list of mappings, in a JSON file to the registry."""
+    definitions = json.loads(Path(args.file).read_text("utf-8"))
+    registry, outcomes = Registry(warehouse), []
+    for mapping in map(Mapping.from_record, definitions if isinstance(definitions, list) else [definitions]):
+        outcomes.append(registry.save(mapping))
+        print(f"{mapping.name}: {outcomes[-1]}")
+    return REJECTED if "refused" in outcomes else PASS
+
+
+def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print a mapping as JSON, to be revised and registered again."""
+    print(json.dumps(Registry(warehouse)[args.mapping].to_record(), indent=2, default=str))
+
+
+def _key(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Test a validation key on the target's rows and record it."""
+    decision = record_key(warehouse, args.mapping, args.columns)
+    _print_fields(decision._asdict())
+    return REJECTED if decision.outcome == "refused" else PASS
+
+
+def _preflight(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Check every registered mapping against the live schemas."""
+    outcomes = attempt_each(warehouse, Registry(warehouse).mappings(), lambda mapping: bind(warehouse, mapping))
+    for name, outcome in outcomes.items():
+        print(outcome if isinstance(outcome, Rejected) else f"mapping {name!r} can run")
+    return REJECTED if any(isinstance(outcome, Rejected) for outcome in outcomes.values()) else PASS
+
+
+def _load(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Load a mapping's staged rows into its target, all or nothing."""
+    return _report_loads([load(warehouse, args.mapping)], args)
+
+
+def _load_files(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Load the CSV files of a folder through a mapping, each file all or nothing."""
+    mapping = Registry(warehouse)[args.mapping]
+    verdicts = load_deliveries(warehouse, read_landing_folder(warehouse.spark, args.folder, {"": mapping.source_table}), mapping)
+    _show(verdicts.orderBy("modified_at", "file_path"), args)
+    return PASS if verdicts.where(f"outcome != '{PASS}'").isEmpty() else FAIL
+
+
+def _merge(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Bring a loaded target up to date by key, or parent by parent, with failing rows set aside."""
+    if args.replace_by:
+        merge.replace_by_parent(warehouse, args.mapping, args.replace_by)
+    else:
+        MERGES[args.how](warehouse, args.mapping)
+    _print_fields(logs.RUN_LOG.newest_first(warehouse).first().asDict())
+
+
+def _chain(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Load mappings in the order that their lookups dictate. A chain with a --name resumes after a stop."""
+    steps = run_chain(warehouse, _ordered(warehouse, args.mappings), args.name)
+    if finished := [name for name, step in steps.items() if step is None]:
+        print("already published:", ", ".join(finished))
+    return _report_loads(filter(None, steps.values()), args)
+
+
+def _rehearse(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Load mappings into empty rehearsal targets with bad rows set aside, and validate them."""
+    rehearsal = rehearse(warehouse, _ordered(warehouse, args.mappings))
+    statuses = [_report_loads(rehearsal.loads.values(), args)]
+    for name, validation in rehearsal.validations.items():
+        statuses.append(validation.status)
+        print(f"{name}: validation {validation.status}; evidence in {validation.summary['evidence_path']}")
+    return FAIL if FAIL in statuses else PASS
+
+
+def _validate(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Compare a mapping's target with its staged rows, and write the evidence."""
+    validation = validate(warehouse, args.mapping, args.target_filter)
+    _print_fields(validation.summary)
+    for name in ("aggregates", "coverage"):
+        _show(validation.evidence[name].rows.drop("mapping_name"), args)
+    if validation.status == FAIL:
+        findings = first_findings(validation.findings(), validation.expectation.rows, args.rows)
+        findings.orderBy("section", "line_no").show(5 * args.rows, truncate=False)
+    return validation.status
+
+
+def _list(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show what the warehouse, its registry or its logs hold."""
+    _show(LISTS[args.what](warehouse), args)
+
+
+def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run one of the ready-made share register queries. It leaves the warehouse unchanged."""
+    known = all_queries()
+    if args.name not in known:
+        raise Rejected(f"query {args.name!r}", [Problem("not_one_of", detail=", ".join(sorted(known)))])
+    result = known[args.name](warehouse.spark, warehouse.root)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result, args)
+
+
+def _ordered(warehouse: Warehouse, names: Sequence[str]) -> list[Mapping]:
+    registry = Registry(warehouse)
+    return in_load_order([registry[name] for name in dict.fromkeys(names)])
+
+
+def _report_loads(loads: Iterable[Load], args: argparse.Namespace) -> str:
+    status = PASS
+    for each in loads:
+        print("{mapping_name}: {status}; {inserted_rows} of {source_rows} row(s) inserted; {message}".format(**each.record))
+        if each.status == FAIL:
+            status = FAIL
+            _show(each.run.failures().orderBy(ROW_NO).select(ROW_NO, "error_column", "error_reason"), args)
+    return status
+
+
+def _show(rows: DataFrame, args: argparse.Namespace) -> None:
+    rows.show(args.rows, truncate=False)
+
+
+def _print_fields(record: dict) -> None:
+    for name, value in record.items():
+        print(f"{name.replace('_', ' '):<20}{value}")
+
+
+def _table_choice(text: str) -> tuple[str, str]:
+    pattern, equals, name = text.rpartition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected PATTERN=NAME")
+    return pattern, name
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="mapflow", description=__doc__)
+    parser.add_argument("-w", "--warehouse", required=True, help="the folder that holds the migration's tables")
+    parser.add_argument("--rows", type=int, default=REPORT_LINES, help="how many rows of a list to print")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable, *arguments: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        for argument in arguments:
+            options.add_argument(argument.removesuffix("..."), nargs="+" if argument.endswith("...") else None)
+        return options
+
+    command(_setup).add_argument("--from", dest="origin", metavar="FOLDER", help="start from the tables in this folder")
+    command(_inventory, "folder")
+    options = command(_ingest, "path")
+    options.add_argument("--table", help="the staging table; by default it is named after the file")
+    options.add_argument("--sheet", help="the workbook's sheet; by default the first")
+    table_choice = {"type": _table_choice, "action": "append", "default": [], "metavar": "PATTERN=NAME"}
+    for run in (_ingest_folder, _watch):
+        options = command(run, "folder")
+        options.add_argument("--table", help="the staging table of files whose path matches", **table_choice)
+    options.add_argument("--every", metavar="INTERVAL", help="for example '1 minute'")
+    command(_stage, "path", "table").add_argument("--format", default="parquet")
+    command(_profile, "table")
+    command(_register, "file")
+    command(_export, "mapping")
+    command(_key, "mapping", "columns...")
+    command(_preflight)
+    command(_load, "mapping")
+    command(_load_files, "mapping", "folder")
+    options = command(_merge, "mapping").add_mutually_exclusive_group(required=True)
+    options.add_argument("--how", choices=MERGES)
+    options.add_argument("--replace-by", metavar="COLUMN")
+    command(_chain, "mappings...").add_argument("--name")
+    command(_rehearse, "mappings...")
+    command(_validate, "mapping").add_argument("--target-filter", help="compare only with these target rows")
+    command(_list).add_argument("what", choices=LISTS)
+    command(_query, "name").add_argument("--output", metavar="FOLDER", help="write the result here, as Parquet")
+    return parser

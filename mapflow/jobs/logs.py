@@ -45,6 +45,9 @@ class Log:
         snapshot = self.table(warehouse).snapshot()
         return snapshot.read(warehouse.spark) if snapshot else empty_frame(warehouse.spark, self.schema)
 
+    def newest_first(self, warehouse: Warehouse) -> DataFrame:
+        return self.read(warehouse).orderBy("run_id", ascending=False)
+
     def record(self, warehouse: Warehouse, mark: Mark | None = None, **fields: Any) -> None:
         """Append one record. Fields that are left out are null."""
         table = self.table(warehouse)

@@ -6,10 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapflow.functions.sql import exprs, literal, null, unfold
+from mapflow.functions.sql import exprs, literal, null, text_array, unfold
 from mapflow.plans.mapping import Mapping
 from mapflow.plans.preflight import filter_problems
-from mapflow.session import local_frame, union_all
+from mapflow.session import empty_frame, local_frame, union_all
 
 _COUNTS_SCHEMA = """
     mapping_name string, source_table string, target_table string,
@@ -17,6 +17,19 @@ _COUNTS_SCHEMA = """
 """
 
 
+def table_sizes(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """Each table's exact row count, and its columns with their types."""
+    counted = (
+        rows.selectExpr(
+            f"{literal(name)} AS table_name",
+            "count(*) AS row_count",
+            f"{text_array(map(' '.join, rows.dtypes))} AS column_types",
+        )
+        for name, rows in tables.items()
+    )
+    return union_all([empty_frame(spark, "table_name string, row_count bigint, column_types array<string>"), *counted])
+
+
 def mapping_counts(spark: SparkSession, mappings: Sequence[Mapping], find_table: Callable[[str], DataFrame | None]) -> DataFrame:
     """For each mapping, runnable or not: its staged rows, those passing its filter, and its target's rows.
 

@@ -44,12 +44,12 @@ def fault_of(rule: Rule) -> str:
 
 def reason_of(rule: Rule, mapping: Mapping) -> str:
     """A sentence for the sender about a rule's failure, naming the value and what was wanted."""
-    problem = literal(f"' gives no valid {mapping.column(rule.target_column).sql_type}")
-    if rule.matches_cells:
-        is_lookup = rule.rule_type == RuleType.LOOKUP
-        place = f"{rule.lookup_table}.{rule.lookup_match_column}" if is_lookup else "the value map"
-        problem += f", IF({fault_of(rule)} = 'cast', '', {literal(f': it is not in {place}')})"
-    return f"concat({literal(chr(39))}, {raw_of(rule)}, {problem})"
+    is_lookup = rule.rule_type == RuleType.LOOKUP
+    place = f"{rule.lookup_table}.{rule.lookup_match_column}" if is_lookup else "the value map"
+    no_match = literal(f" is not in {place}")
+    no_cast = literal(f" gives no valid {mapping.column(rule.target_column).sql_type}")
+    mark = literal("'")
+    return f"concat({mark}, {raw_of(rule)}, {mark}, IF({fault_of(rule)} = 'cast', {no_cast}, {no_match}))"
 
 
 def apply_rules(

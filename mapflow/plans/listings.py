@@ -51,6 +51,11 @@ def list_rules(registry: DataFrame) -> DataFrame:
     )
 
 
+def list_checks(registry: DataFrame) -> DataFrame:
+    """One row per declared check."""
+    return registry.selectExpr("mapping_name", "inline(aggregate_checks)")
+
+
 def list_coverage(registry: DataFrame) -> DataFrame:
     """For each target column, whether validation looks at it, so that a gap is a visible decision."""
     columns = registry.selectExpr(

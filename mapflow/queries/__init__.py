@@ -4,3 +4,22 @@ Each takes ``(spark, folder)`` and returns a DataFrame. The folder is a warehous
 tables as ``<name>.parquet``. It is never changed: a job that writes does so in a sandbox that lasts
 as long as the Spark application. Reference SQL for DuckDB is in ``sql/``.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from mapflow.queries import cells, ingestion, loading, mappings, matching, production, profiles, streams, validation
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in (ingestion, mappings, cells, profiles, matching, loading, validation, production, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
+# The statements write these two text forms in short. DuckDB's lower() lacks Unicode's final sigma rule.
+_SPACE = r"[\pZ\x09-\x0D\x1C-\x1F\x85]+"
+_TRIMMED = f"nullif(regexp_replace({{}}, '^{_SPACE}|{_SPACE}$', '', 'g'), '')"
+_SHORTHANDS = {"trimmed": _TRIMMED, "folded": rf"lower(regexp_replace({_TRIMMED}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"}
+
 
 def reference_sql() -> dict[str, str]:
     """Each statement in ``sql/`` by the name of what it computes. Tables are views under their names."""
     statements = (entry for entry in (files(__package__) / "sql").iterdir() if entry.name.endswith(".sql"))
-    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in sorted(statements, key=str)}
+    return {entry.name.removesuffix(".sql"): _spelled_out(entry.read_text("utf-8")) for entry in sorted(statements)}
+
+
+def _spelled_out(statement: str) -> str:
+    return re.sub(r"\b(trimmed|folded)\((\w+)\)", lambda call: _SHORTHANDS[call[1]].format(call[2]), statement)

@@ -1,0 +1,652 @@
+"""What each query should return, worked out by the model.
+
+A function is named after its query and yields dicts, which may have more fields than the query.
+"""
+
+import math
+from collections import Counter
+from itertools import combinations, count
+
+from tests.model import cells, files, migration
+from tests.model.cells import code, fold, render, to_places, total, trim
+from tests.model.migration import apply_mapping, grouped, highest_id, in_id_order, mapping_named, run_load, run_validation
+
+LEDGER = "share_registry_transactions"
+MAIN = ("company_to_prod", "shareholders_to_prod", "corporate_actions_to_prod", "transactions_to_prod", "holdings_to_prod")
+TEXT_COLUMNS = {
+    "stg_companies": "internal_identifier company_name currency ticker exchange isin shares_outstanding status listing_date",
+    "stg_shareholders": """holder_id holder_type holder_name residency_country currency holder_status drp_flag
+        holder_reference_type holder_reference_number communication_preference holder_category
+        initial_allocation_flag holder_id_2""",
+    "stg_corporate_actions": """action_id identifier action_type ex_date record_date payment_date effective_date drp_price
+        amount_per_unit stock_split_ratio""",
+    "stg_transactions": "txn_id identifier holder txn_type units txn_date description",
+    "stg_holdings": "holder_id holder identifier units as_of_date",
+}
+TEXT_COLUMNS = {table: names.split() for table, names in TEXT_COLUMNS.items()}
+
+
+def _csv_files(tables):
+    for file in sorted(tables["landing_files"], key=lambda file: (file["modified_at"], file["file_path"])):
+        if files.path_parts(file["file_path"])[3] == "csv":
+            yield file, files.read_csv(file["file_bytes"])
+
+
+def _mapped(tables, name):
+    return apply_mapping(tables, mapping_named(tables, name))
+
+
+def _good(tables, name):
+    return [row for row in _mapped(tables, name) if not row.error_kind]
+
+
+def _expected(tables, name):
+    return [row for row in _mapped(tables, name) if not row.faults]
+
+
+def _unloaded(tables):
+    return {**tables, **dict.fromkeys(("company_master", "shareholder_master", LEDGER, "holdings"), [])}
+
+
+def _problems(mapping):
+    if mapping["source_table"] not in TEXT_COLUMNS:
+        return [("no_source_table", None, mapping["source_table"])]
+    problems = [] if mapping["column_rules"] else [("no_rules", None, None)]
+    for rule in mapping["column_rules"]:
+        target = rule["target_column"]
+        if target not in [column["column_name"] for column in mapping["target_columns"]]:
+            problems.append(("unknown_target_column", target, None))
+        for name in migration.needed_columns(rule):
+            if name not in TEXT_COLUMNS[mapping["source_table"]]:
+                unknown = "unknown_token" if rule["rule_type"] == "EXPRESSION" else "unknown_source_column"
+                problems.append((unknown, target, name) if name else ("no_source_column", target, None))
+    return problems
+
+
+def _runnable(tables):
+    return [mapping for mapping in tables["mapping_registry"] if not _problems(mapping)]
+
+
+def _span(rows):
+    row_nos = [row.row_no for row in rows]
+    return {"row_count": len(rows), "first_row_no": min(row_nos), "last_row_no": max(row_nos)}
+
+
+def source_inventory(tables):
+    entries = [(*files.path_parts(file["file_path"]), file) for file in tables["landing_files"]]
+    workbooks = {(folder, stem) for folder, _, stem, suffix, _ in entries if suffix == "xlsx"}
+    shown = [e for e in entries if e[3] == "xlsx" or e[3] == "csv" and (e[0], e[2]) not in workbooks]
+    for group in grouped(shown, lambda entry: entry[0]).values():
+        for no, (folder, name, stem, suffix, file) in enumerate(sorted(group, key=lambda e: (e[1].lower(), e[1])), 1):
+            named = {"folder": folder, "file_name": name, "list_no": no, "default_table": files.safe_name(stem)}
+            yield {**file, **named, "size_bytes": len(file["file_bytes"]), "needs_conversion": suffix == "xlsx"}
+
+
+def header_normalization(tables):
+    for file, csv in _csv_files(tables):
+        for no, (raw, name) in enumerate(zip(csv.header, csv.names), 1):
+            note = "duplicate" if name != files.safe_name(raw) else None if name == fold(raw) else "normalized"
+            yield {**file, "column_no": no, "raw_header": raw or "", "column_name": name, "change_note": note}
+
+
+def landing_schema_drift(tables):
+    for file, csv in _csv_files(tables):
+        if not csv.reason and (usual := TEXT_COLUMNS.get(file["stage_table"])):
+            missing = [name for name in usual if name not in csv.names]
+            yield {
+                **file,
+                "missing_columns": missing,
+                "extra_columns": [name for name in csv.names if name not in usual],
+                "is_reordered": [name for name in usual if name in csv.names] != [name for name in csv.names if name in usual],
+                "broken_mappings": sorted(
+                    mapping["mapping_name"]
+                    for mapping in _runnable(tables)
+                    if mapping["source_table"] == file["stage_table"]
+                    and any(set(migration.needed_columns(rule)) & set(missing) for rule in mapping["column_rules"])
+                ),
+            }
+
+
+def ingest_landing_folder(tables):
+    for file, csv in _csv_files(tables):
+        counts = {"column_count": len(csv.header), "expected_rows": csv.filled, "loaded_rows": len(csv.records)}
+        status = "REJECTED" if csv.reason else "COMPLETE" if csv.filled == len(csv.records) else "WARNING"
+        name = files.safe_name(files.path_parts(file["file_path"])[2]) if file["stage_table"] is None else file["stage_table"]
+        yield {**file, "stage_name": name, "status": status, "reason": csv.reason, **(dict.fromkeys(counts) if csv.reason else counts)}
+
+
+def ingest_csv_rows(tables):
+    for file, csv in _csv_files(tables):
+        names = csv.names
+        yield from ({**file, "record_no": no, "column_names": names, "cells": row} for no, row in enumerate(csv.records, 1))
+
+
+def ingest_workbook_rows(tables):
+    for file in tables["landing_files"]:
+        if files.path_parts(file["file_path"])[3] == "xlsx":
+            yield from ({**file, "sheet_row": no, "cells": row} for no, row in enumerate(files.read_workbook(file["file_bytes"]), 1))
+
+
+def restage_later_batches(tables):
+    deliveries = grouped(_csv_files(tables), lambda each: (files.path_parts(each[0]["file_path"])[0], each[0]["stage_table"]))
+    for (folder, table), group in deliveries.items():
+        if table is not None and (loaded := [(file, csv) for file, csv in group if not csv.reason]):
+            file, csv = loaded[-1]
+            history = {"files_loaded": len(loaded), "files_rejected": len(group) - len(loaded)}
+            ever = sum(len(each.records) for _, each in loaded)
+            yield {**file, "folder": folder, "column_names": csv.names, "row_count": len(csv.records), **history, "rows_ever_loaded": ever}
+
+
+def stage_typed_table(tables):
+    return ({name: cells.staged_text(value) for name, value in row.items()} for row in tables["events"])
+
+
+def files_to_production(tables):
+    next_id = highest_id(tables[LEDGER]) + 1
+    for file, csv in _csv_files(tables):
+        if file["stage_table"] != "stg_transactions":
+            continue
+        result = {**file, "source_rows": None, "failed_rows": None, "inserted_rows": 0, "inserted_units": 0, "first_transaction_id": None}
+        if csv.reason or set(TEXT_COLUMNS["stg_transactions"]) - set(csv.names):
+            yield {**result, "outcome": "BAD_FILE" if csv.reason else "BAD_SCHEMA"}
+            continue
+        names = csv.names
+        rows = apply_mapping(tables, mapping_named(tables, "transactions_to_prod"), [dict(zip(names, row)) for row in csv.records])
+        failed = sum(bool(row.error_kind) for row in rows)
+        result |= {"outcome": "FAIL" if failed else "PASS", "source_rows": len(rows), "failed_rows": failed}
+        if rows and not failed:
+            units = total((row.stored["units"] for row in rows), 0)
+            result |= {"inserted_rows": len(rows), "inserted_units": units, "first_transaction_id": next_id}
+            next_id += len(rows)
+        yield result
+
+
+def _load_report(tables, name):
+    mapping = mapping_named(tables, name)
+    run = run_load(dict(tables), mapping)
+    for no, row in enumerate(run["rows"], highest_id(tables.get(mapping["target_table"], [])) + 1):
+        identity = {mapping["target_columns"][0]["column_name"]: no if run["status"] == "PASS" else None}
+        yield {**row.reported, **identity, "status": run["status"], "mapping_name": name}
+
+
+def load_companies(tables):
+    return _load_report(tables, "company_to_prod")
+
+
+def load_shareholders(tables):
+    return _load_report(tables, "shareholders_to_prod")
+
+
+def load_corporate_actions(tables):
+    return _load_report(tables, "corporate_actions_to_prod")
+
+
+def load_transactions(tables):
+    return _load_report(tables, "transactions_to_prod")
+
+
+def load_holdings(tables):
+    return _load_report(tables, "holdings_to_prod")
+
+
+def load_filtered_append(tables):
+    after = dict(tables)
+    run_load(after, mapping_named(tables, "drp_to_prod"))
+    return ({**row, "is_new": place >= len(tables[LEDGER])} for place, row in enumerate(after[LEDGER]))
+
+
+def fanout_actions(tables):
+    others = dict.fromkeys(("payment_date", "amount_per_unit", "effective_date", "split_ratio"))
+    return ({**others, **row} for name in ("dividends_to_prod", "splits_to_prod") for row in _load_report(tables, name))
+
+
+def run_registered_mappings(tables):
+    for mapping in tables["mapping_registry"]:
+        if _problems(mapping):
+            nothing = dict.fromkeys(("source_rows", "inserted_rows", "failed_rows", "message"))
+            yield {**mapping, **nothing, "status": "REJECTED", "exit_code": 2}
+        elif (run := run_load(dict(tables), mapping))["failed_rows"]:
+            yield {**run, "exit_code": 1, "message": f"rolled back; {run['failed_rows']} row(s) failed"}
+        else:
+            yield {**run, "exit_code": 0, "message": "all rows inserted"}
+
+
+def chain_load(tables):
+    tables = _unloaded(tables)
+    for no, name in enumerate((MAIN[0], "shareholders_lenient", *MAIN[2:]), 1):
+        yield {"step_no": no, **run_load(tables, mapping_named(tables, name))}
+
+
+def upsert_shareholders(tables):
+    key = "holder_reference_number"
+    master = [{**row, "merge_action": "kept"} for row in in_id_order(tables["shareholder_master"])]
+    newest, new_ids = {row[key]: row for row in master}, count(highest_id(master) + 1)
+    incoming = {row.stored[key]: row for row in _good(tables, "shareholders_to_prod") if row.stored[key]}
+    for row in sorted(incoming.values(), key=lambda row: row.row_no):
+        if held := newest.get(row.stored[key]):
+            held.update(row.stored, merge_action="unchanged" if {**held, **row.stored} == held else "updated")
+        else:
+            master.append({"shareholder_id": next(new_ids), **row.stored, "merge_action": "inserted"})
+    return master
+
+
+def replace_holdings_by_company(tables):
+    rows = _mapped(tables, "holdings_to_prod")
+    by_company = grouped(rows, lambda row: row.values["company_id"])
+    replaced = {company for company, group in by_company.items() if not any(row.error_kind for row in group)} - {None}
+    yield from ({**row, "is_new": False} for row in tables["holdings"] if row["company_id"] not in replaced)
+    added = enumerate((row for row in rows if row.values["company_id"] in replaced), highest_id(tables["holdings"]) + 1)
+    yield from ({"holding_id": no, **row.stored, "is_new": True} for no, row in added)
+
+
+def insert_new_transactions(tables):
+    held, new_ids = {None, *(row["source_transaction_id"] for row in tables[LEDGER])}, count(highest_id(tables[LEDGER]) + 1)
+    for row in _good(tables, "transactions_to_prod"):
+        if row.stored["source_transaction_id"] not in held:
+            held.add(row.stored["source_transaction_id"])
+            yield {"transaction_id": next(new_ids), **row.reported}
+
+
+def repair_ledger(tables):
+    rows = _mapped(tables, "transactions_to_prod")
+    left_alone = {None, *(trim(row.source["txn_id"]) for row in rows if row.error_kind)}
+    good, inserts = [row for row in rows if not row.error_kind], []
+    for (key,), _, staged, loaded in migration.pair_up(good, tables[LEDGER], ["source_transaction_id"]):
+        if key in left_alone:
+            continue
+        if loaded is None:
+            inserts.append(staged)
+        elif staged is None:
+            yield {**loaded, "change_kind": "delete", "row_no": None}
+        elif {**loaded, **staged.stored} != loaded:
+            yield {**loaded, **staged.reported, "change_kind": "update"}
+    for no, row in enumerate(sorted(inserts, key=lambda row: row.row_no), highest_id(tables[LEDGER]) + 1):
+        yield {"transaction_id": no, **row.reported, "change_kind": "insert"}
+
+
+def validate_transactions(tables):
+    yield run_validation(tables, mapping_named(tables, "transactions_to_prod"))
+
+
+def _findings(tables, name):
+    return [each for each in migration.list_findings(tables, mapping_named(tables, name)) if each["finding"] != "matched"]
+
+
+def validate_holdings(tables):
+    return ({**each, "holding_id": each["target_id"]} for each in _findings(tables, "holdings_to_prod"))
+
+
+def ledger_value_mismatches(tables):
+    findings = _findings(tables, "transactions_to_prod")
+    return ({**each, "transaction_id": each["target_id"]} for each in findings if each["finding"] == "mismatch")
+
+
+def validate_registered_mappings(tables):
+    counters = dict.fromkeys(run_validation(tables, mapping_named(tables, "company_to_prod")))
+    for mapping in tables["mapping_registry"]:
+        key, mapped = set(mapping["validation_key"]), {rule["target_column"] for rule in mapping["column_rules"]}
+        usable = key and key <= mapped and not _problems(mapping)
+        yield run_validation(tables, mapping) if usable else {**counters, **mapping, "status": "REJECTED"}
+
+
+def validation_report(tables):
+    for section, found in grouped(_findings(tables, "shareholders_to_prod"), lambda each: each["finding"]).items():
+        for no, each in enumerate(sorted(found, key=lambda each: each["row_ref"])[:25], 1):
+            yield {**each, "section": section, "line_no": no, "section_total": len(found), "more_rows": max(len(found) - 25, 0)}
+
+
+def validate_filtered_load(tables):
+    mapping = mapping_named(tables, "drp_to_prod")
+    owned = {**tables, LEDGER: [row for row in tables[LEDGER] if row["transaction_type"] == "DRP"]}
+    for scope, seen in (("whole", tables), ("filtered", owned)):
+        variance = migration.derived_checks(seen, mapping)[1]["variance"]
+        yield {**run_validation(seen, mapping), "target_scope": scope, "units_variance": variance}
+
+
+def migration_rehearsal(tables):
+    tables, mappings = _unloaded(tables), [mapping_named(tables, name) for name in MAIN]
+    for mapping, run in [(mapping, run_load(tables, mapping, set_aside=True)) for mapping in mappings]:
+        units = total(row.get("units", row.get("shares_outstanding")) for row in tables[mapping["target_table"]])
+        loaded = {"loaded_rows": run["inserted_rows"], "quarantined_rows": run["failed_rows"], "loaded_units": units}
+        yield {**run_validation(tables, mapping), **loaded}
+
+
+def evidence_diff(tables):
+    before, after = (
+        Counter((each["key"][0], each["finding"], each["column_name"]) for each in _findings(tables, name) if each["key"])
+        for name in ("shareholders_to_prod", "shareholders_lenient")
+    )
+    for group in before.keys() | after.keys():
+        if before[group] != after[group]:
+            movement = "new" if not before[group] else "changed" if after[group] else "resolved"
+            counts = {"count_before": before[group], "count_after": after[group], "movement": movement}
+            yield dict(zip(("holder_reference_number", "finding", "column_name"), group), **counts)
+
+
+def derived_aggregates(tables):
+    return (check for name in MAIN for check in migration.derived_checks(tables, mapping_named(tables, name)))
+
+
+def declared_invariants(tables):
+    return (check for mapping in tables["mapping_registry"] for check in migration.declared_checks(tables, mapping))
+
+
+def mismatch_by_column(tables):
+    for name in MAIN[:2]:
+        mapping = mapping_named(tables, name)
+        pairs = list(migration.pair_up(_expected(tables, name), tables[mapping["target_table"]], mapping["validation_key"]))
+        for column in {rule["target_column"] for rule in mapping["column_rules"]} - set(mapping["validation_key"]):
+            values = [(wanted.values[column], found[column]) for _, _, wanted, found in pairs if wanted and found]
+            differing = [(wanted, found) for wanted, found in values if wanted != found]
+            texts = [pair for pair in differing if all(isinstance(value, str) for value in pair)]
+            yield {
+                "mapping_name": name,
+                "column_name": column,
+                "pairs": len(values),
+                "mismatches": len(differing),
+                "lost_values": sum(found is None for _, found in differing),
+                "added_values": sum(wanted is None for wanted, _ in differing),
+                "cosmetic_values": sum(fold(wanted) == fold(found) for wanted, found in texts),
+            }
+
+
+def row_pairing(tables):
+    key = ("company_id", "shareholder_id", "transaction_date")
+    for values, no, wanted, found in migration.pair_up(_expected(tables, "transactions_to_prod"), tables[LEDGER], key):
+        if wanted and found:
+            outcome = "matched" if {**found, **wanted.values} == found else "mismatched"
+        else:
+            outcome = "missing" if wanted else "orphan"
+        ids = {"row_no": wanted and wanted.row_no, "transaction_id": found and found["transaction_id"]}
+        yield dict(zip(key, values), occurrence=no, outcome=outcome, **ids)
+
+
+def mapping_preflight(tables):
+    for mapping in tables["mapping_registry"]:
+        for no, problem in enumerate(_problems(mapping), 1):
+            yield dict(zip(("problem", "target_column", "detail"), problem), mapping_name=mapping["mapping_name"], problem_no=no)
+
+
+def discarded_column_audit(tables):
+    for mapping in _runnable(tables):
+        rows = migration.source_rows(tables, mapping)
+        used = {name for rule in mapping["column_rules"] for name in migration.needed_columns(rule)}
+        for column in set(TEXT_COLUMNS[mapping["source_table"]]) - used:
+            filled = [trim(row[column]) for row in rows if trim(row[column])]
+            counts = {"source_rows": len(rows), "filled_rows": len(filled), "distinct_values": len(set(filled))}
+            yield {**mapping, "source_column": column, **counts}
+
+
+def value_map_drift(tables):
+    for mapping in _runnable(tables):
+        for rule in (rule for rule in mapping["column_rules"] if rule["rule_type"] == "VALUE_MAP"):
+            stored = {code(pair["source_value"]): pair["target_value"] for pair in rule["value_map"]}
+            seen = grouped((row[rule["source_column"]] for row in migration.source_rows(tables, mapping)), code)
+            for each in (stored.keys() | seen.keys()) - {None}:
+                state = "new" if each not in stored else "kept" if seen[each] else "carried"
+                counts = {"row_count": len(seen[each]), "spellings": len(set(seen[each]))}
+                yield {**mapping, **rule, "code": each, "state": state, "target_value": stored.get(each), **counts}
+
+
+def mapping_change_impact(tables):
+    versions = list(zip(_mapped(tables, "shareholders_to_prod"), _mapped(tables, "shareholders_lenient")))
+    for rule in mapping_named(tables, "shareholders_to_prod")["column_rules"]:
+        column = rule["target_column"]
+
+        def outcome(rows):
+            results = ("(error)" if column in row.faults else render(row.values[column]) for row in rows)
+            return code(rows[0].source.get(rule["source_column"])), *results
+
+        for (value, before, after), group in grouped(versions, outcome).items():
+            if before != after:
+                yield {**rule, "source_value": value, "result_before": before, "result_after": after, **_span([g[0] for g in group])}
+
+
+def rule_precheck(tables):
+    for name in MAIN:
+        rows = _mapped(tables, name)
+        for rule in mapping_named(tables, name)["column_rules"]:
+            filled = sum(row.values[rule["target_column"]] is not None for row in rows)
+            failed = sum(rule["target_column"] in row.faults for row in rows)
+            yield {**rule, "mapping_name": name, "filled_rows": filled, "failed_rows": failed, "null_rows": len(rows) - filled - failed}
+
+
+def failure_profile(tables):
+    for name in MAIN:
+        rows = _mapped(tables, name)
+        for (column, kind), group in grouped(rows, lambda row: (row.error_column, row.error_kind)).items():
+            if kind:
+                counts = {**_span(group), "failed_rows": len(group), "share_of_source": len(group) / len(rows)}
+                yield {"mapping_name": name, "error_column": column, "error_kind": kind, **counts}
+
+
+def failure_report(tables):
+    sources = {rule["target_column"]: rule["source_column"] for rule in mapping_named(tables, "holdings_to_prod")["column_rules"]}
+    rows = _mapped(tables, "holdings_to_prod")
+    failing = [(place, row) for place, row in enumerate(rows, 1) if row.error_kind]
+    totals = {"failed_rows": len(failing), "would_insert": len(rows) - len(failing), "more_rows": max(len(failing) - 25, 0)}
+    for place, row in failing[:25]:
+        yield {**row.reported, "scan_position": place, "raw_value": row.source.get(sources.get(row.error_column)), **totals}
+
+
+def rule_failure_quarantine(tables):
+    mapping = mapping_named(tables, "transactions_to_prod")
+    types = {column["column_name"]: column["sql_type"] for column in mapping["target_columns"]}
+    for row in apply_mapping(tables, mapping):
+        for rule in mapping["column_rules"]:
+            if kind := row.faults.get(column := rule["target_column"]):
+                cell = {"sql_type": types[column], "error_kind": kind, "raw_value": row.source[rule["source_column"]]}
+                yield {**rule, "row_no": row.row_no, **cell, "is_first": column == row.error_column, "row_errors": len(row.faults)}
+
+
+def constraint_violations(tables):
+    required = ("shareholder_id", "source_transaction_id", "transaction_date")
+    held = {"exists": {row["source_transaction_id"] for row in tables[LEDGER]}, "repeated": set()}
+    for row in _expected(tables, "transactions_to_prod"):
+        for column in mapping_named(tables, "transactions_to_prod")["target_columns"][1:]:
+            name = column["column_name"]
+            if kind := migration.store(row.values[name], {**column, "is_required": name in required})[1]:
+                yield {"row_no": row.row_no, "column_name": name, "violation": kind}
+        if key := row.values["source_transaction_id"]:
+            kinds = [kind for kind in held if key in held[kind]]
+            yield from ({"row_no": row.row_no, "column_name": "source_transaction_id", "violation": kind} for kind in kinds)
+            held["repeated"].add(key)
+
+
+def _outcome(cell, value, valid="ok"):
+    return "blank" if not trim(cell) else "invalid" if value is None else valid
+
+
+def cast_numbers(tables):
+    for row in tables["stg_transactions"]:
+        value, whole = cells.number(row["units"]), cells.whole(row["units"])
+        yield {
+            **row,
+            "outcome": _outcome(row["units"], value, "fraction" if whole is None else "whole"),
+            "as_integer": whole if whole is not None and -(2**31) <= whole < 2**31 else None,
+            "as_numeric": cells.ledger_units(row["units"]),
+            "as_double": None if value is None else float(value),
+        }
+
+
+def cast_dates(tables):
+    for row in tables["stg_transactions"]:
+        readings, day = cells.readings(row["txn_date"], cells.DATES), cells.day(row["txn_date"])
+        yield {
+            **row,
+            "outcome": _outcome(row["txn_date"], day),
+            "parsed_date": day,
+            "format_no": next((no for no, reading in enumerate(readings, 1) if reading), None),
+            "is_ambiguous": all(readings[1:3]) and readings[1] != readings[2],
+        }
+
+
+def cast_timestamps(tables):
+    for row in tables["stg_transactions"]:
+        moment = cells.moment(row["txn_date"])
+        yield {**row, "outcome": _outcome(row["txn_date"], moment), "parsed_at": moment}
+
+
+def expression_template(tables):
+    for row in tables["stg_transactions"]:
+        raw = {name: value or "" for name, value in row.items()}
+        cents = cells.ledger_units(raw["units"] + "e2")
+        texts = {"trade_ref": "{txn_type}:{txn_id}/{identifier} {{as sent}}", "memo": "{description} {txn_type}"}
+        yield {**row, **{name: trim(text.format(**raw)) for name, text in texts.items()}, "unit_cents": cents, "cents_failed": cents is None}
+
+
+def column_profile(tables):
+    casts = {"number": cells.number, "whole": cells.whole, "boolean": cells.boolean, "date": cells.day, "timestamp": cells.moment}
+    for table, columns in TEXT_COLUMNS.items():
+        for column in columns:
+            values = Counter(trim(row[column]) for row in tables[table])
+            yield {
+                "table_name": table,
+                "column_name": column,
+                "row_count": len(tables[table]),
+                "blank_rows": values.pop(None, 0),
+                "distinct_values": len(values),
+                "min_value": min(values, default=None),
+                "max_value": max(values, default=None),
+                "max_length": max(map(len, values), default=None),
+                **{f"{kind}_rows": sum(n for value, n in values.items() if cast(value) is not None) for kind, cast in casts.items()},
+            }
+
+
+def minimal_key_discovery(tables):
+    names = [column["column_name"] for column in mapping_named(tables, "transactions_to_prod")["target_columns"][1:]]
+    sets = [chosen for size in range(1, len(names) + 1) for chosen in combinations(names, size)]
+    distinct = {chosen: len({tuple(row[name] for name in chosen) for row in tables[LEDGER]}) for chosen in sets}
+    enough = [chosen for chosen in sets if 100 * distinct[chosen] >= 98 * distinct[sets[-1]]]
+    for chosen in enough:
+        if not any(set(other) < set(chosen) for other in enough):
+            counts = {"distinct_keys": distinct[chosen], "distinct_rows": distinct[sets[-1]]}
+            yield {"key_columns": " + ".join(chosen), "key_size": len(chosen), "has_measure": "units" in chosen, **counts}
+
+
+def lookup_miss_suggestions(tables):
+    master = {fold(row["shareholder_name"]): row for row in in_id_order(tables["shareholder_master"]) if fold(row["shareholder_name"])}
+    for key, uses in Counter(fold(row["holder"]) for row in tables["stg_transactions"]).items():
+        if key and key not in master:
+            possible = (name for name in master if abs(len(name) - len(key)) <= 2 and len(set(name) ^ set(key)) <= 4)
+            ranked = ((cells.edit_distance(key, name), -master[name]["shareholder_id"], name) for name in possible)
+            distance, _, name = min(ranked, default=(3, None, None))
+            found = (master[name]["shareholder_id"], master[name]["shareholder_name"], distance) if distance <= 2 else [None] * 3
+            yield dict(zip(("shareholder_id", "suggested_name", "edit_distance"), found), lookup_key=key, row_count=uses)
+
+
+def holder_identity_clusters(tables):
+    def links(row):
+        return [(name, fold(row[name])) for name in ("holder_id", "holder_name", "holder_reference_number") if fold(row[name])]
+
+    rows, placed = in_id_order(tables["stg_shareholders"]), set()
+    sharing = grouped(((link, row) for row in rows for link in links(row)), lambda pair: pair[0])
+    for first in (row for row in rows if row["row_no"] not in placed):
+        members = [first]
+        placed.add(first["row_no"])
+        for member in members:
+            for _, other in (pair for link in links(member) for pair in sharing.pop(link, [])):
+                if other["row_no"] not in placed:
+                    placed.add(other["row_no"])
+                    members.append(other)
+        names = {fold(row["holder_name"]) for row in members} - {None}
+        yield from ({**row, "cluster_id": first["row_no"], "cluster_rows": len(members), "cluster_names": len(names)} for row in members)
+
+
+def stage_vs_target_counts(tables):
+    for mapping in tables["mapping_registry"]:
+        counts, loaded = dict.fromkeys(("staging_rows", "filtered_rows", "variance")), len(tables.get(mapping["target_table"], []))
+        if mapping["source_table"] in tables:
+            kept = len(migration.source_rows(tables, mapping))
+            counts = {"staging_rows": len(tables[mapping["source_table"]]), "filtered_rows": kept, "variance": kept - loaded}
+        yield {**mapping, **counts, "production_rows": loaded}
+
+
+def extract_control_totals(tables):
+    issuers = grouped(tables["stg_companies"], lambda row: fold(row["isin"]))
+    sides = [grouped(tables[name], lambda row: fold(row["identifier"])) for name in ("stg_transactions", "stg_holdings")]
+    for key in {*issuers, *sides[0], *sides[1]} - {None}:
+        stated = to_places(cells.number(issuers[key][0]["shares_outstanding"]), 8) if len(issuers[key]) == 1 else None
+        ledger, snapshot = (total(to_places(cells.number(row["units"]), 8) for row in side[key]) for side in sides)
+        invalid = sum(bool(trim(row["units"])) and cells.number(row["units"]) is None for side in sides for row in side[key])
+        figures = {"outstanding": stated, "ledger_units": ledger, "snapshot_units": snapshot, "invalid_cells": invalid}
+        yield {"security_key": key, **figures, "status": "PASS" if stated is not None and stated == ledger == snapshot else "FAIL"}
+
+
+def split_adjusted_units(tables):
+    issuers = {fold(row["isin"]): row["company_id"] for row in in_id_order(tables["company_master"]) if fold(row["isin"])}
+    splits = {}
+    for row in in_id_order(tables["stg_corporate_actions"]):
+        day, ratio = cells.day(row["effective_date"]), cells.number(row["stock_split_ratio"])
+        if row["action_type"] == "SPLIT" and day and ratio and ratio > 0 and fold(row["identifier"]) in issuers:
+            splits.setdefault(issuers[fold(row["identifier"])], {})[day] = float(ratio)
+    for row in tables[LEDGER]:
+        traded = row["transaction_date"]
+        later = [ratio for day, ratio in splits.get(row["company_id"], {}).items() if traded and day > traded]
+        factor = math.prod(later, start=1.0)
+        adjusted = None if row["units"] is None else float(row["units"]) * factor
+        yield {**row, "splits_applied": len(later), "split_factor": factor, "adjusted_units": adjusted}
+
+
+def stream_landing_ingest(tables):
+    for (table, day), group in grouped(_csv_files(tables), lambda each: (each[0]["stage_table"], each[0]["modified_at"].date())).items():
+        loaded = [csv for _, csv in group if not csv.reason]
+        yield {
+            "stage_table": table,
+            "landing_date": day,
+            "files_loaded": len(loaded),
+            "files_rejected": len(group) - len(loaded),
+            "files_warned": sum(csv.filled < len(csv.records) for csv in loaded),
+            "rows_loaded": sum(len(csv.records) for csv in loaded),
+        }
+
+
+def stream_drop_resent(tables):
+    seen = set()
+    for row in in_id_order(tables["stg_transactions"]):
+        texts = tuple(row[name] for name in TEXT_COLUMNS["stg_transactions"])
+        if texts not in seen or not trim(row["txn_id"]):
+            seen.add(texts)
+            yield row
+
+
+def stream_load_transactions(tables):
+    rows = _mapped(tables, "transactions_to_prod")
+    return ({**row.reported, "destination": "quarantine" if row.error_kind else "target"} for row in rows)
+
+
+def stream_batch_verdicts(tables):
+    for batch, rows in grouped(_mapped(tables, "transactions_to_prod"), lambda row: row.source["batch_id"]).items():
+        failing = [row.row_no for row in rows if row.error_kind]
+        yield {
+            "batch_id": batch,
+            "landed_at": max(row.source["landed_at"] for row in rows),
+            "source_rows": len(rows),
+            "failed_rows": len(failing),
+            "first_failed_row": min(failing, default=None),
+            "releasable_rows": 0 if failing else len(rows),
+            "status": "FAIL" if failing else "PASS",
+        }
+
+
+def stream_upsert_holdings(tables):
+    positions = grouped(_good(tables, "holdings_to_prod"), lambda row: (row.stored["company_id"], row.stored["shareholder_id"]))
+    for key, rows in positions.items():
+        if None not in key:
+            latest = max(rows, key=lambda row: (str(row.stored["as_of_date"] or ""), row.row_no))
+            yield {**latest.reported, "rows_seen": len(rows)}
+
+
+def stream_unmapped_codes(tables):
+    rows = _mapped(tables, "shareholders_to_prod")
+    for rule in mapping_named(tables, "shareholders_to_prod")["column_rules"]:
+        unknown = (row for row in rows if row.faults.get(rule["target_column"]) in ("unmapped", "lookup"))
+        for each, group in grouped(unknown, lambda row: code(row.source[rule["source_column"]])).items():
+            yield {**rule, "code": each, **_span(group)}
+
+
+def stream_control_totals(tables):
+    for day, rows in grouped(tables["stg_transactions"], lambda row: cells.day(row["txn_date"])).items():
+        units = [cells.ledger_units(row["units"]) for row in rows if trim(row["units"])]
+        late = sum((row["landed_at"].date() - day).days > 2 for row in rows) if day else 0
+        yield {"trade_date": day, "row_count": len(rows), "total_units": total(units, 0), "bad_units": units.count(None), "late_rows": late}
