@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from mapflow.errors import Problem, Rejected
 from mapflow.jobs import ingest, logs, merge
 from mapflow.jobs.chain import rehearse, run_chain
 from mapflow.jobs.deliveries import load_deliveries
@@ -19,14 +20,13 @@ from mapflow.jobs.runs import FAIL, PASS
 from mapflow.jobs.setup import adopt_tables, set_up
 from mapflow.jobs.validate import record_key, validate
 from mapflow.operators.counts import table_sizes
-from mapflow.operators.diagnostics import REPORT_LINES
+from mapflow.operators.diagnostics import REPORT_LINES, rule_outcomes, unmatched_codes
 from mapflow.operators.evidence import first_findings
-from mapflow.operators.profiling import profile_text
+from mapflow.operators.profiling import profile_text, value_frequencies
 from mapflow.plans import listings
 from mapflow.plans.binding import attempt_each, bind
 from mapflow.plans.dependencies import in_load_order
 from mapflow.plans.mapping import ROW_NO, Mapping
-from mapflow.plans.preflight import Problem, Rejected
 from mapflow.plans.registry import Registry, registry_rows
 from mapflow.queries import all_queries
 from mapflow.session import build_session, text_columns
@@ -35,7 +35,9 @@ from mapflow.sources.warehouse import Warehouse
 from mapflow.streaming.landing import ingestion_feed
 
 LISTS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "tables": lambda warehouse: table_sizes(warehouse.spark, {name: warehouse.read(name) for name in warehouse.table_names()}),
+    "tables": lambda warehouse: table_sizes(
+        warehouse.spark, {name: warehouse.read(name) for name in warehouse.table_names()}
+    ),
     "mappings": lambda warehouse: listings.list_mappings(registry_rows(warehouse)),
     "rules": lambda warehouse: listings.list_rules(registry_rows(warehouse)),
     "checks": lambda warehouse: listings.list_checks(registry_rows(warehouse)),
@@ -74,11 +76,11 @@ def _inventory(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replace a staging table with a CSV file, a folder of numbered CSV pieces, or a workbook."""
-    report = ingest.ingest_extract(warehouse, args.path, args.table, args.sheet)
-    for no, (raw, name) in enumerate(zip(report.raw_headers, report.column_names), 1):
+    record = ingest.ingest_extract(warehouse, args.path, args.table, args.sheet)
+    for no, (raw, name) in enumerate(zip(record["raw_headers"], record["column_names"]), 1):
         if name != (raw or "").strip().lower():
             print(f"column {no}: {raw!r} is staged as {name}")
-    print(f"{report.status}: {report.loaded_rows} row(s) in {report.stage_name}, {report.expected_rows} expected")
+    print("{status}: {loaded_rows} row(s) in {stage_name}, {expected_rows} expected".format(**record))
 
 
 def _ingest_folder(warehouse: Warehouse, args: argparse.Namespace) -> str:
@@ -92,7 +94,9 @@ def _ingest_folder(warehouse: Warehouse, args: argparse.Namespace) -> str:
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Ingest the CSV files that have landed since the last call, or keep doing so with --every."""
-    feed = ingestion_feed(warehouse, read_landing_folder(warehouse.spark, args.folder, dict(args.table), streaming=True))
+    feed = ingestion_feed(
+        warehouse, read_landing_folder(warehouse.spark, args.folder, dict(args.table), streaming=True)
+    )
     if args.every:
         feed.start(processingTime=args.every).awaitTermination()
     else:
@@ -102,7 +106,7 @@ def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _stage(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Replace a staging table with a typed source, such as Parquet, ORC or JSON, written as text."""
     written = ingest.stage_typed(warehouse, warehouse.spark.read.load(args.path, args.format), args.table, args.path)
-    print(f"{written.metrics['rows_loaded']} row(s) in {args.table}")
+    print(f"{written.metrics['loaded_rows']} row(s) in {args.table}")
 
 
 def _profile(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -111,6 +115,12 @@ def _profile(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show(profile_text({args.table: rows.select(*text_columns(rows))}), args)
 
 
+def _values(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Count the raw values of some columns of a table, to build value maps against."""
+    counted = value_frequencies(warehouse.read(args.table).select(*args.columns))
+    _show(counted.orderBy("value_rank", "column_name"), args)
+
+
 def _register(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Save the mapping, or list of mappings, in a JSON file to the registry."""
     definitions = json.loads(Path(args.file).read_text("utf-8"))
@@ -141,6 +151,14 @@ def _preflight(warehouse: Warehouse, args: argparse.Namespace) -> str:
     return REJECTED if any(isinstance(outcome, Rejected) for outcome in outcomes.values()) else PASS
 
 
+def _precheck(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Dry-run a mapping: what each rule would fill or fail, and the commonest values that match nothing."""
+    plan = bind(warehouse, args.mapping)
+    derived = plan.derived()
+    _show(rule_outcomes(derived, plan.mapping), args)
+    _show(unmatched_codes(derived, plan.mapping).orderBy("row_count", ascending=False), args)
+
+
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Load a mapping's staged rows into its target, all or nothing."""
     return _report_loads([load(warehouse, args.mapping)], args)
@@ -149,7 +167,9 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> str:
 def _load_files(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Load the CSV files of a folder through a mapping, each file all or nothing."""
     mapping = Registry(warehouse)[args.mapping]
-    verdicts = load_deliveries(warehouse, read_landing_folder(warehouse.spark, args.folder, {"": mapping.source_table}), mapping)
+    verdicts = load_deliveries(
+        warehouse, read_landing_folder(warehouse.spark, args.folder, {"": mapping.source_table}), mapping
+    )
     _show(verdicts.orderBy("modified_at", "file_path"), args)
     return PASS if verdicts.where(f"outcome != '{PASS}'").isEmpty() else FAIL
 
@@ -218,7 +238,11 @@ def _ordered(warehouse: Warehouse, names: Sequence[str]) -> list[Mapping]:
 def _report_loads(loads: Iterable[Load], args: argparse.Namespace) -> str:
     status = PASS
     for each in loads:
-        print("{mapping_name}: {status}; {inserted_rows} of {source_rows} row(s) inserted; {message}".format(**each.record))
+        print(
+            "{mapping_name}: {status}; {inserted_rows} of {source_rows} row(s) inserted; {message}".format(
+                **each.record
+            )
+        )
         if each.status == FAIL:
             status = FAIL
             _show(each.run.failures().orderBy(ROW_NO).select(ROW_NO, "error_column", "error_reason"), args)
@@ -266,10 +290,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--every", metavar="INTERVAL", help="for example '1 minute'")
     command(_stage, "path", "table").add_argument("--format", default="parquet")
     command(_profile, "table")
+    command(_values, "table", "columns...")
     command(_register, "file")
     command(_export, "mapping")
     command(_key, "mapping", "columns...")
     command(_preflight)
+    command(_precheck, "mapping")
     command(_load, "mapping")
     command(_load_files, "mapping", "folder")
     options = command(_merge, "mapping").add_mutually_exclusive_group(required=True)

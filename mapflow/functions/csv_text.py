@@ -52,4 +52,6 @@ def has_content(cells: str) -> str:
 def join_cells(cells: str) -> str:
     """The record that :func:`split_cells` reads back as the given cells."""
     in_quotes = """concat('"', replace(cell, '"', '""'), '"')"""
-    return f"array_join(transform({cells}, cell -> IF(cell RLIKE {literal(_NEEDS_QUOTES)}, {in_quotes}, cell)), ',', '')"
+    return (
+        f"array_join(transform({cells}, cell -> IF(cell RLIKE {literal(_NEEDS_QUOTES)}, {in_quotes}, cell)), ',', '')"
+    )

@@ -53,6 +53,15 @@ def unfold(rows: Iterable[Mapping[str, str]]) -> str:
     return "inline(array(" + ", ".join(map(struct, rows)) + "))"
 
 
+def compiled_apart(value: str) -> str:
+    """The same value, computed in a generated method of its own.
+
+    Whole-stage code generation puts a row's entire work in one method, and the JVM only interprets a
+    method above 8,000 bytes. An expression that occurs twice is evaluated once, in a separate method.
+    """
+    return f"coalesce({value}, {value})"
+
+
 def aliased(columns: Mapping[str, str]) -> list[str]:
     """Arguments for ``selectExpr`` from column names and their expressions."""
     return [f"{value} AS {quoted(name)}" for name, value in columns.items()]

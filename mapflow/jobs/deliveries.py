@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from mapflow.errors import require_none
 from mapflow.functions.sql import aliased, exprs, literal, quoted, text_array
 from mapflow.jobs.ingest import ingest_csv_files
 from mapflow.jobs.logs import RUN_LOG, moment, now
@@ -13,7 +14,7 @@ from mapflow.operators.partitioning import join_lookup
 from mapflow.operators.rules import FAILURE_COLUMNS, IS_FAILED
 from mapflow.plans.binding import Plan, bind
 from mapflow.plans.mapping import ROW_NO, Mapping
-from mapflow.plans.preflight import require_none, rule_problems
+from mapflow.plans.preflight import rule_problems
 from mapflow.session import concurrently, text_columns
 from mapflow.sources.landing import cell_named
 from mapflow.sources.scratch import materialize

@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mapflow.errors import Problem, Rejected
+from mapflow.functions.csv_text import has_content
 from mapflow.functions.naming import column_names
 from mapflow.functions.rendering import cell_text
 from mapflow.functions.sql import aliased, literal, text_array
@@ -23,15 +26,14 @@ from mapflow.jobs.logs import INGESTION_LOG, moment, new_run_id, now
 from mapflow.operators.ordering import pick_per_key
 from mapflow.operators.partitioning import join_lookup
 from mapflow.plans.mapping import ROW_NO
-from mapflow.plans.preflight import Problem, Rejected
-from mapflow.session import concurrently, union_all
+from mapflow.session import Record, concurrently, union_all
 from mapflow.sources import landing
-from mapflow.sources.csv_files import parse_csv_files, parse_extract
-from mapflow.sources.scratch import materialize
+from mapflow.sources.csv_files import parse_csv_files, read_extract
+from mapflow.sources.scratch import frees_scratch, materialize
 from mapflow.sources.storage import Written, write_parts
 from mapflow.sources.tables import Mark
 from mapflow.sources.warehouse import Area, Warehouse
-from mapflow.sources.workbooks import parse_workbooks, write_conversions
+from mapflow.sources.workbooks import parse_workbooks, read_workbook, write_conversions
 
 CSV_RECORDS = "csv_records"
 WORKBOOK_RECORDS = "workbook_records"
@@ -51,8 +53,13 @@ class Ingestion:
 
 
 def ingest_folder(warehouse: Warehouse, folder: str, stage_tables: dict[str, str] | None = None) -> DataFrame:
-    """Ingest all extracts that the inventory of a landing folder lists, and report on each."""
-    files = landing.read_landing_folder(warehouse.spark, folder, stage_tables)
+    """Ingest the extracts of a landing folder, and report on each."""
+    return ingest_listed(warehouse, landing.read_landing_folder(warehouse.spark, folder, stage_tables))
+
+
+@frees_scratch
+def ingest_listed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Ingest the workbooks in a table of files, and the CSV files that are not their conversions."""
     identity = (f"{landing.FOLDER} AS folder", f"{landing.STEM} AS stem")
     workbooks = materialize(files.where(f"{landing.SUFFIX} = 'xlsx'").selectExpr(*identity).distinct()).rows
     originals = join_lookup(files.selectExpr("*", *identity), workbooks, ["folder", "stem"], "file_path", "left_anti")
@@ -78,27 +85,28 @@ def ingest_workbooks(warehouse: Warehouse, files: DataFrame, sheet: str | None =
     return concurrently(warehouse.spark, steps)[0]
 
 
-def ingest_extract(warehouse: Warehouse, path: str, table: str | None = None, sheet: str | None = None) -> Row:
-    """Replace a named staging table with one extract, and return its row of the file report.
+@frees_scratch
+def ingest_extract(warehouse: Warehouse, path: str, table: str | None = None, sheet: str | None = None) -> dict:
+    """Replace a named staging table with one extract, and return the ingestion log record.
 
     The extract is a workbook, a CSV file of any size, or a folder of numbered CSV pieces. The table
     is named after the file unless ``table`` is given. A rejected extract leaves it as it was.
     """
-    is_workbook = str(path).lower().endswith(".xlsx")
-    if is_workbook:
-        parsed = parse_workbooks(landing.read_landing_folder(warehouse.spark, path, table and {"": table}), sheet)
-    else:
-        parsed = parse_extract(warehouse.spark, path, table)
-    report = landing.file_report(parsed).first()
-    if report is None or report.reason:
-        raise Rejected(f"extract {path}", [Problem(report.reason if report else "empty")])
-
-    _publish_named(warehouse, report.stage_name, parsed.where("is_record"), report.column_names)
-    if report.loaded_rows != report.expected_rows:
-        _log.warning("%s: loaded %d rows, of which only %d have content", path, report.loaded_rows, report.expected_rows)
-    origin = {"run_id": new_run_id(), "source_file": str(path), "was_converted": is_workbook, "loaded_at": now()}
-    INGESTION_LOG.record(warehouse, **report.asDict(), **origin)
-    return report
+    spark, location = warehouse.spark, PurePosixPath(path)
+    is_workbook = location.suffix.lower() == ".xlsx"
+    header, records = read_workbook(spark, path, sheet) if is_workbook else read_extract(spark, path)
+    names = _safe_names(spark, header)
+    stage_name = table or _safe_names(spark, [location.stem])[0]
+
+    staging = warehouse.table(Area.STAGING, stage_name)
+    notes = {"_has_content": has_content("cells"), "_is_ragged": f"size(cells) != {len(header)}"}
+    counts = {"loaded_rows": "count(*)", "expected_rows": "count_if(_has_content)"}
+    first_ragged = f"min(IF(_is_ragged, {ROW_NO}, NULL))"
+    part = staging.prepare(_in_columns(records, names, *aliased(notes)), first_ragged=first_ragged, **counts)
+    if record_no := part.metrics["first_ragged"]:
+        raise Rejected(f"extract {path}", [Problem("ragged", detail=f"record {record_no}")])
+    staging.publish(part, replace=True, schema=part.schema[: -len(notes)])
+    return _log_staged(warehouse, str(path), stage_name, header, names, part.metrics, was_converted=is_workbook)
 
 
 def promote_latest(warehouse: Warehouse, stage_name: str) -> Row:
@@ -112,21 +120,18 @@ def promote_latest(warehouse: Warehouse, stage_name: str) -> Row:
     records = staged.where(f"file_path = {literal(delivery.source_file)} AND modified_at = {modified_at}")
     if records.count() != delivery.loaded_rows:
         raise Rejected(f"staging table {stage_name!r}", [Problem("no_longer_staged", detail=delivery.source_file)])
-    _publish_named(warehouse, stage_name, records, delivery.column_names)
+    warehouse.table(Area.STAGING, stage_name).replace(_in_columns(records, delivery.column_names))
     return delivery
 
 
 def stage_typed(warehouse: Warehouse, rows: DataFrame, table: str, source: str | None = None) -> Written:
     """Replace a named staging table with the rows of any typed DataFrame, written as text."""
-    names = warehouse.spark.sql(f"SELECT {column_names(text_array(rows.columns))}").first()[0]
+    names = _safe_names(warehouse.spark, rows.columns)
     renamed = rows.toDF(*_staging_names(names))
     cells = (cell_text(f"`{field.name}`", field.dataType).alias(field.name) for field in renamed.schema)
     staged = renamed.select(F.expr(f"monotonically_increasing_id() + 1 AS {ROW_NO}"), *cells)
-    written = warehouse.table(Area.STAGING, table).replace(staged, rows_loaded="count(*)")
-    counts = dict.fromkeys(("expected_rows", "loaded_rows"), written.metrics["rows_loaded"])
-    header = {"raw_headers": rows.columns, "column_names": names, "column_count": len(names)}
-    origin = {"run_id": new_run_id(), "source_file": source, "was_converted": True, "loaded_at": now()}
-    INGESTION_LOG.record(warehouse, stage_name=table, status="COMPLETE", **counts, **header, **origin)
+    written = warehouse.table(Area.STAGING, table).replace(staged, expected_rows="count(*)", loaded_rows="count(*)")
+    _log_staged(warehouse, source, table, rows.columns, names, written.metrics, was_converted=True)
     return written
 
 
@@ -191,9 +196,42 @@ def _stage(warehouse: Warehouse, parsed: DataFrame, name: str, run_id: str, mark
     return Ingestion(run_id, report, parts["records"].rows.select(*landing.RECORD_COLUMNS))
 
 
-def _publish_named(warehouse: Warehouse, table: str, records: DataFrame, names: list[str]) -> None:
-    cells = {name: f"cells[{place}]" for place, name in enumerate(_staging_names(names))}
-    warehouse.table(Area.STAGING, table).replace(records.selectExpr(f"record_no AS {ROW_NO}", *aliased(cells)))
+def _log_staged(
+    warehouse: Warehouse,
+    source: str | None,
+    stage_name: str,
+    header: list[str | None],
+    names: list[str],
+    counts: Record,
+    was_converted: bool,
+) -> dict:
+    expected, loaded = counts["expected_rows"], counts["loaded_rows"]
+    if loaded != expected:
+        _log.warning("%s: loaded %d rows, of which only %d have content", source, loaded, expected)
+    record = {
+        "run_id": new_run_id(),
+        "source_file": source,
+        "stage_name": stage_name,
+        "was_converted": was_converted,
+        "status": "COMPLETE" if loaded == expected else "WARNING",
+        "column_count": len(names),
+        "expected_rows": expected,
+        "loaded_rows": loaded,
+        "raw_headers": header,
+        "column_names": names,
+        "loaded_at": now(),
+    }
+    INGESTION_LOG.record(warehouse, **record)
+    return record
+
+
+def _safe_names(spark: SparkSession, header: list[str | None]) -> list[str]:
+    return spark.sql(f"SELECT {column_names(text_array(header))}").first()[0]
+
+
+def _in_columns(records: DataFrame, names: list[str], *extra: str) -> DataFrame:
+    cells = {name: f"get(cells, {place})" for place, name in enumerate(_staging_names(names))}
+    return records.selectExpr(f"record_no AS {ROW_NO}", *aliased(cells), *extra)
 
 
 def _staging_names(names: list[str]) -> list[str]:

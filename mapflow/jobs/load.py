@@ -6,13 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from mapflow.errors import Rejected
 from mapflow.functions.sql import aliased, literal, null, quoted
 from mapflow.jobs.runs import FAIL, PASS, Run, quarantine_table
 from mapflow.operators.diagnostics import with_all_failures
 from mapflow.operators.rules import IS_GOOD
 from mapflow.plans.binding import attempt_each, bind
 from mapflow.plans.mapping import ROW_NO, Mapping
-from mapflow.plans.preflight import Rejected
 from mapflow.plans.registry import Registry
 from mapflow.session import concurrently
 from mapflow.sources.storage import Written
@@ -63,7 +63,7 @@ def load(warehouse: Warehouse, mapping: Mapping | str, *, set_aside: bool = Fals
         return Load(run, run.log(FAIL, f"rolled back; {run.failed_rows} row(s) failed", 0), None)
 
     part, _ = concurrently(warehouse.spark, (run.prepare_good_rows, run.quarantine))
-    run.plan.publish(part, mark=mark)
+    run.plan.publish(part, mark=mark, extent=run.extent_with_good_rows)
     status, message = (FAIL, f"{run.failed_rows} row(s) set aside") if run.failed_rows else (PASS, "all rows inserted")
     return Load(run, run.log(status, message, run.good_rows), part)
 

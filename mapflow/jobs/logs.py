@@ -9,11 +9,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from mapflow.errors import ConcurrentChange
 from mapflow.functions.sql import aliased, literal
 from mapflow.operators.ordering import pick_per_key
 from mapflow.session import as_schema, empty_frame
 from mapflow.sources.storage import unique_name
-from mapflow.sources.tables import ConcurrentChange, Mark, Table
+from mapflow.sources.tables import Mark, Table
 from mapflow.sources.warehouse import Area, Warehouse
 
 MAX_LOG_PARTS = 64
@@ -92,7 +93,10 @@ VALIDATION_LOG = Log(
     mismatched_values bigint, derivation_errors bigint, aggregates_run bigint, aggregates_failed bigint,
     evidence_path string, started_at timestamp, finished_at timestamp""",
 )
-LOGS = (INGESTION_LOG, RUN_LOG, VALIDATION_LOG)
+SUGGESTION_LOG = Log(
+    "suggestion_log", "run_id string, subject string, held_out bigint, accuracy double, finished_at timestamp"
+)
+LOGS = (INGESTION_LOG, RUN_LOG, VALIDATION_LOG, SUGGESTION_LOG)
 
 
 def latest_per_mapping(log: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from mapflow.errors import Problem, Rejected
 from mapflow.functions.sql import aliased, any_of, exprs, quoted, struct
 from mapflow.jobs.runs import PASS, Run, numbering_metrics, quarantine_table, with_new_ids
 from mapflow.operators import pairing
@@ -18,9 +19,8 @@ from mapflow.operators.partitioning import join_lookup
 from mapflow.operators.rules import IS_FAILED, IS_GOOD
 from mapflow.plans.binding import Plan, bind
 from mapflow.plans.mapping import ROW_NO, Mapping
-from mapflow.plans.preflight import Problem, Rejected
 from mapflow.session import concurrently, union_all
-from mapflow.sources.scratch import materialize
+from mapflow.sources.scratch import frees_scratch, materialize
 from mapflow.sources.storage import Written
 from mapflow.sources.warehouse import Area, Warehouse
 
@@ -30,6 +30,7 @@ def has_key(mapping: Mapping) -> str:
     return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in mapping.key)
 
 
+@frees_scratch
 def upsert(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     """Merge a re-sent snapshot by key, keeping ids. Returns the new table with each row's ``merge_action``.
 
@@ -66,6 +67,7 @@ def upsert(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     return part.rows
 
 
+@frees_scratch
 def insert_missing(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     """Append the first staged row of each key that the target lacks. Returns them with their ``row_no``."""
     run = Run.begin("insert_missing", _bind_for_merge(warehouse, mapping))
@@ -75,7 +77,9 @@ def insert_missing(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     def catch_up() -> Written:
         loaded = plan.target.selectExpr(*map(quoted, key)).distinct()
         absent = pick_per_key(_keyed_good_rows(run), key, ROW_NO, last=False).join(loaded, key, "left_anti")
-        new = with_new_ids(materialize(absent, **numbering_metrics("true")), "true", mapping.identity, run.target.highest_id)
+        new = with_new_ids(
+            materialize(absent, **numbering_metrics("true")), "true", mapping.identity, run.target.highest_id
+        )
         return plan.target_table.prepare(plan.as_target(new, ROW_NO), inserted="count(*)")
 
     part, _ = concurrently(warehouse.spark, (catch_up, lambda: run.quarantine(unless=has_key(mapping))))
@@ -84,6 +88,7 @@ def insert_missing(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     return part.rows
 
 
+@frees_scratch
 def replace_by_parent(warehouse: Warehouse, mapping: Mapping | str, parent: str) -> DataFrame:
     """Replace the rows of each value of ``parent`` whose staged rows are all good.
 
@@ -100,7 +105,9 @@ def replace_by_parent(warehouse: Warehouse, mapping: Mapping | str, parent: str)
     replaced = verdicts.where("failed_rows = 0").selectExpr(quoted(parent))
 
     def rebuild() -> Written:
-        staged = materialize(join_lookup(run.rows, replaced, [parent], ROW_NO, "left_semi"), **numbering_metrics("true"))
+        staged = materialize(
+            join_lookup(run.rows, replaced, [parent], ROW_NO, "left_semi"), **numbering_metrics("true")
+        )
         added = with_new_ids(staged, "true", identity, run.target.highest_id)
         kept = join_lookup(plan.target, replaced, [parent], identity, "left_anti")
         rebuilt = plan.as_target(kept, "false AS is_new").unionByName(plan.as_target(added, "true AS is_new"))
@@ -117,6 +124,7 @@ def replace_by_parent(warehouse: Warehouse, mapping: Mapping | str, parent: str)
     return part.rows
 
 
+@frees_scratch
 def repair(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     """Apply the inserts, updates and deletes that make the target agree with its extract.
 
@@ -130,7 +138,10 @@ def repair(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     def list_changes() -> Written:
         is_insert = "_change = 'insert'"
         found = materialize(_differences(run), **numbering_metrics(is_insert))
-        numbered = (found.rows.where(f"NOT {is_insert}"), with_new_ids(found, is_insert, identity, run.target.highest_id))
+        numbered = (
+            found.rows.where(f"NOT {is_insert}"),
+            with_new_ids(found, is_insert, identity, run.target.highest_id),
+        )
         listed = union_all(plan.as_target(rows, "_change AS change_kind", ROW_NO) for rows in numbered)
         counts = {kind: f"count_if(change_kind = '{kind}')" for kind in ("insert", "update", "delete")}
         return warehouse.table(Area.EVIDENCE, plan.mapping.name, run.run_id, "changes").replace(listed, **counts)
@@ -147,8 +158,8 @@ def _differences(run: Run) -> DataFrame:
     """Unpaired and differing rows with their ``_change``: staged values, or the target's for a delete."""
     mapping = run.plan.mapping
     values = [name for name in mapping.mapped_columns if name not in mapping.key]
-    loaded = run.plan.target.where(has_key(mapping))
-    pairs = pairing.pair_rows(_keyed_good_rows(run), loaded, mapping.key, values, mapping.identity)
+    staged, loaded = _keyed_good_rows(run), run.plan.target.where(has_key(mapping))
+    pairs = pairing.pair_rows(staged, loaded, mapping.key, values, mapping.identity)
     columns = {
         "_change": "CASE WHEN target_id IS NULL THEN 'insert' WHEN row_no IS NULL THEN 'delete' ELSE 'update' END",
         "_occurrence": "occurrence",
@@ -159,12 +170,13 @@ def _differences(run: Run) -> DataFrame:
     }
     changes = pairs.where(f"{pairing.outcome(pairs)} != 'matched'").selectExpr(*aliased(columns))
     in_doubt = run.rows.where(IS_FAILED).selectExpr(*map(quoted, mapping.key)).distinct()
-    changes = join_lookup(changes, in_doubt, mapping.key, "_occurrence", "left_anti")
+    keys = union_all(rows.selectExpr(*map(quoted, mapping.key)) for rows in (staged, loaded))
+    changes = join_lookup(changes, in_doubt, mapping.key, "_occurrence", "left_anti", key_rows=keys)
     unmapped = [name for name in run.plan.target.columns if name not in changes.columns]
     if not unmapped:
         return changes
     as_loaded = run.plan.target.selectExpr(*map(quoted, (mapping.identity, *unmapped)))
-    return join_lookup(changes, as_loaded, [mapping.identity], ROW_NO)
+    return join_lookup(materialize(changes).rows, as_loaded, [mapping.identity], ROW_NO)
 
 
 def _bind_for_merge(warehouse: Warehouse, mapping: Mapping | str, keyed: bool = True) -> Plan:

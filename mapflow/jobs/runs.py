@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -17,22 +16,18 @@ from mapflow.plans.mapping import ROW_NO
 from mapflow.session import concurrently
 from mapflow.sources.scratch import materialize
 from mapflow.sources.storage import Written
-from mapflow.sources.tables import Mark, Table
+from mapflow.sources.tables import Extent, Mark, Table
 from mapflow.sources.warehouse import Area, Warehouse
 
 PASS, FAIL = "PASS", "FAIL"
 
 
-class TargetSize(NamedTuple):
-    rows: int
-    highest_id: int
-
-
-def measure_target(plan: Plan) -> TargetSize:
-    if not plan.target_snapshot.parts:
-        return TargetSize(0, 0)
+def measure_target(plan: Plan) -> Extent:
+    snapshot = plan.target_snapshot
+    if snapshot.extent or not snapshot.parts:
+        return snapshot.extent or Extent(0, 0)
     identity = quoted(plan.mapping.identity) if plan.mapping.identity else "0"
-    return TargetSize(*plan.target.selectExpr("count(*)", f"coalesce(max({identity}), 0)").first())
+    return Extent(*plan.target.selectExpr("count(*)", f"bigint(coalesce(max({identity}), 0))").first())
 
 
 def numbering_metrics(is_new: str) -> dict[str, str]:
@@ -71,7 +66,7 @@ class Run:
     run_id: str
     started_at: datetime
     assessed: Written
-    target: TargetSize
+    target: Extent
 
     @classmethod
     def begin(cls, job: str, plan: Plan) -> Run:
@@ -101,6 +96,11 @@ class Run:
     def good_rows(self) -> int:
         return self.source_rows - self.failed_rows
 
+    @property
+    def extent_with_good_rows(self) -> Extent | None:
+        grown = Extent(self.target.rows + self.good_rows, self.target.highest_id + self.good_rows)
+        return grown if self.plan.mapping.identity else None
+
     def prepare_good_rows(self) -> Written:
         """Write the good rows with new ids, unpublished. The files keep ``row_no`` as provenance."""
         rows = with_new_ids(self.assessed, IS_GOOD, self.plan.mapping.identity, self.target.highest_id)
@@ -121,7 +121,9 @@ class Run:
         else:
             table.publish(replace=True, schema=failures.schema)
 
-    def log(self, status: str, message: str, inserted_rows: int, deleted_rows: int = 0, mark: Mark | None = None) -> dict:
+    def log(
+        self, status: str, message: str, inserted_rows: int, deleted_rows: int = 0, mark: Mark | None = None
+    ) -> dict:
         """Append the run's record to the run log, and return it."""
         record = {
             "run_id": self.run_id,

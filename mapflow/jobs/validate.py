@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
+from mapflow.errors import Rejected
 from mapflow.functions.sql import exprs, quoted
 from mapflow.jobs.logs import VALIDATION_LOG, new_run_id, now
 from mapflow.jobs.runs import FAIL, PASS
@@ -24,7 +25,7 @@ from mapflow.operators.rules import FAILURE_COLUMNS, IS_FAILED, IS_GOOD
 from mapflow.plans.binding import Plan, attempt_each, bind
 from mapflow.plans.listings import list_coverage
 from mapflow.plans.mapping import ROW_NO, Check, Mapping
-from mapflow.plans.preflight import Rejected, filter_rows
+from mapflow.plans.preflight import filter_rows
 from mapflow.plans.registry import REGISTRY_SCHEMA, Registry
 from mapflow.session import concurrently, local_frame, union_all
 from mapflow.sources.scratch import materialize
@@ -41,8 +42,19 @@ EVIDENCE_SETS = (
     "coverage",
     "derivation_errors",
 )
-_FINDING_SETS = {"mismatches": "finding = 'mismatch'", "missing": "finding = 'missing'", "orphans": "finding = 'orphan'"}
-_FAULTS = ("missing_rows", "orphan_rows", "duplicate_keys", "mismatched_values", "derivation_errors", "aggregates_failed")
+_FINDING_SETS = {
+    "mismatches": "finding = 'mismatch'",
+    "missing": "finding = 'missing'",
+    "orphans": "finding = 'orphan'",
+}
+_FAULTS = (
+    "missing_rows",
+    "orphan_rows",
+    "duplicate_keys",
+    "mismatched_values",
+    "derivation_errors",
+    "aggregates_failed",
+)
 
 
 @dataclass(frozen=True)
@@ -115,7 +127,9 @@ def validate(warehouse: Warehouse, mapping: Mapping | str, target_filter: str |
     return validate_scopes(warehouse, mapping, [target_filter])[0]
 
 
-def validate_scopes(warehouse: Warehouse, mapping: Mapping | str, target_filters: Sequence[str | None]) -> list[Validation]:
+def validate_scopes(
+    warehouse: Warehouse, mapping: Mapping | str, target_filters: Sequence[str | None]
+) -> list[Validation]:
     """:func:`validate` against several parts of the target, deriving the expected rows only once."""
     run = {"started_at": now()}
     plan = bind(warehouse, mapping, keyed=True)
@@ -137,7 +151,9 @@ class KeyDecision(NamedTuple):
     measured_columns: list[str]
 
 
-def record_key(warehouse: Warehouse, name: str, key: Sequence[str], checks: Sequence[Check] | None = None) -> KeyDecision:
+def record_key(
+    warehouse: Warehouse, name: str, key: Sequence[str], checks: Sequence[Check] | None = None
+) -> KeyDecision:
     """Test on the target's rows whether a key identifies a row, and store it with the mapping.
 
     A key with a generated or unknown column is ``refused``, and nothing changes. Otherwise it is

@@ -33,7 +33,10 @@ def ledger_against_holdings(ledger: DataFrame, holdings: DataFrame) -> DataFrame
     A null id in the data is a value of its own; ``grain`` tells it from a column that was rolled up.
     """
     sides = {"transaction_units": ledger, "holdings_units": holdings}
-    units = union_all(rows.selectExpr("company_id AS company", "shareholder_id AS holder", f"units AS {name}") for name, rows in sides.items())
+    units = union_all(
+        rows.selectExpr("company_id AS company", "shareholder_id AS holder", f"units AS {name}")
+        for name, rows in sides.items()
+    )
     grains = (
         {"grain": "'position'", "company_id": "company", "shareholder_id": "holder"},
         {"grain": "'company'", "company_id": "company", "shareholder_id": null("bigint")},
@@ -69,8 +72,9 @@ def extract_totals(companies: DataFrame, transactions: DataFrame, holdings: Data
         rows.selectExpr(f"'{name}' AS extract", f"{folded(key)} AS security_key", f"{trimmed(units)} AS text")
         for name, rows, key, units in extracts
     )
+    stated = "IF(count_if(extract = 'issuer') = 1, max(IF(extract = 'issuer', units, NULL)), NULL)"
     figures = {
-        "outstanding": "CAST(IF(count_if(extract = 'issuer') = 1, max(IF(extract = 'issuer', units, NULL)), NULL) AS decimal(38,8))",
+        "outstanding": f"CAST({stated} AS decimal(38,8))",
         "ledger_units": "sum(IF(extract = 'ledger', units, NULL))",
         "snapshot_units": "sum(IF(extract = 'snapshot', units, NULL))",
         "invalid_cells": "count_if(extract != 'issuer' AND text IS NOT NULL AND units IS NULL)",
@@ -98,7 +102,9 @@ def with_later_splits(ledger: DataFrame, splits: DataFrame) -> DataFrame:
     timeline = union_all([hot.into_one_slice(movements, "transaction_id"), hot.into_every_slice(events)])
 
     # A movement comes before a split of its own day, and an undated one before them all.
-    backwards = Window.partitionBy("company_id", "_slice").orderBy(F.desc_nulls_first("day"), F.asc_nulls_first("ratio"))
+    backwards = Window.partitionBy("company_id", "_slice").orderBy(
+        F.desc_nulls_first("day"), F.asc_nulls_first("ratio")
+    )
     later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         timeline.withColumns({"applied": F.count("ratio").over(later), "factor": F.product("ratio").over(later)})

@@ -31,7 +31,9 @@ def link_clusters(rows: DataFrame, id_column: str, links: Sequence[str], distinc
     node = f"{quoted(id_column)} AS node"
     values = ", ".join(folded(quoted(name)) for name in links)
     cells = rows.selectExpr(node, f"posexplode(array({values})) AS (link, value)").where("value IS NOT NULL")
-    firsts = cells.groupBy("link", "value").agg(*exprs("min(node) AS other", "count(*) AS holders")).where("holders > 1")
+    firsts = (
+        cells.groupBy("link", "value").agg(*exprs("min(node) AS other", "count(*) AS holders")).where("holders > 1")
+    )
     edges = join_lookup(cells, firsts, ["link", "value"], "node", "inner").where("node != other")
     components = connected_components(edges.select("node", "other"))
 

@@ -30,7 +30,9 @@ def table_sizes(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return union_all([empty_frame(spark, "table_name string, row_count bigint, column_types array<string>"), *counted])
 
 
-def mapping_counts(spark: SparkSession, mappings: Sequence[Mapping], find_table: Callable[[str], DataFrame | None]) -> DataFrame:
+def mapping_counts(
+    spark: SparkSession, mappings: Sequence[Mapping], find_table: Callable[[str], DataFrame | None]
+) -> DataFrame:
     """For each mapping, runnable or not: its staged rows, those passing its filter, and its target's rows.
 
     Each table is scanned once, however many mappings use it. An absent source has null counts, and an
@@ -39,17 +41,33 @@ def mapping_counts(spark: SparkSession, mappings: Sequence[Mapping], find_table:
 
     def of_source(mapping: Mapping, table: DataFrame) -> dict[str, str]:
         kept = f"count_if({mapping.row_filter or 'true'}\n)"
-        return {"staging_rows": "count(*)", "filtered_rows": null("bigint") if filter_problems(table, mapping.row_filter) else kept}
+        return {
+            "staging_rows": "count(*)",
+            "filtered_rows": null("bigint") if filter_problems(table, mapping.row_filter) else kept,
+        }
 
-    parts = [local_frame(spark, ({**mapping.to_record(), "production_rows": 0} for mapping in mappings), _COUNTS_SCHEMA)]
+    parts = [
+        local_frame(spark, ({**mapping.to_record(), "production_rows": 0} for mapping in mappings), _COUNTS_SCHEMA)
+    ]
     for name in {mapping.source_table for mapping in mappings}:
         if (table := find_table(name)) is not None:
             readers = (mapping for mapping in mappings if mapping.source_table == name)
-            parts.append(table.selectExpr(unfold({"mapping_name": literal(m.name), **of_source(m, table)} for m in readers)))
+            parts.append(
+                table.selectExpr(unfold({"mapping_name": literal(m.name), **of_source(m, table)} for m in readers))
+            )
     for name in {mapping.target_table for mapping in mappings}:
         if (table := find_table(name)) is not None:
             writers = (mapping for mapping in mappings if mapping.target_table == name)
-            parts.append(table.selectExpr(unfold({"mapping_name": literal(m.name), "production_rows": "count(*)"} for m in writers)))
+            parts.append(
+                table.selectExpr(
+                    unfold({"mapping_name": literal(m.name), "production_rows": "count(*)"} for m in writers)
+                )
+            )
 
     gathered = exprs(*(f"max({name}) AS {name}" for name in parts[0].columns[1:]))
-    return union_all(parts).groupBy("mapping_name").agg(*gathered).selectExpr("*", "filtered_rows - production_rows AS variance")
+    return (
+        union_all(parts)
+        .groupBy("mapping_name")
+        .agg(*gathered)
+        .selectExpr("*", "filtered_rows - production_rows AS variance")
+    )

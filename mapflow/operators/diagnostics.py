@@ -104,7 +104,9 @@ def unmatched_codes(derived: DataFrame, mapping: Mapping) -> DataFrame:
     return unknown.groupBy("target_column", "code", "rule_type").agg(*counts)
 
 
-def change_impact(source: DataFrame, before: Mapping, after: Mapping, lookups: dict[str, DataFrame | None]) -> DataFrame:
+def change_impact(
+    source: DataFrame, before: Mapping, after: Mapping, lookups: dict[str, DataFrame | None]
+) -> DataFrame:
     """The source values that two versions of a mapping turn into different results, with row counts.
 
     Each column is judged by its own rule alone. A result is rendered, or ``(error)`` if the rule
@@ -118,7 +120,9 @@ def change_impact(source: DataFrame, before: Mapping, after: Mapping, lookups: d
         return replace(rule, target_column=alias), replace(column, column_name=alias)
 
     names = dict.fromkeys([*before.mapped_columns, *after.mapped_columns])
-    revised = [name for name in names if (before.rule(name), before.column(name)) != (after.rule(name), after.column(name))]
+    revised = [
+        name for name in names if (before.rule(name), before.column(name)) != (after.rule(name), after.column(name))
+    ]
     if not revised:
         return empty_frame(source.sparkSession, _IMPACT_SCHEMA)
     rules, columns = zip(*(variant(name, version) for name in revised for version in versions))
@@ -134,6 +138,5 @@ def change_impact(source: DataFrame, before: Mapping, after: Mapping, lookups: d
         return {"target_column": literal(name), "raw": f"coalesce({', '.join(raws)})", **results}
 
     changed = derived.selectExpr(ROW_NO, unfold(map(cell, revised))).where("result_before != result_after")
-    return changed.groupBy(*exprs("target_column", f"{coded('raw')} AS source_value", "result_before", "result_after")).agg(
-        *exprs("count(*) AS row_count", f"min({ROW_NO}) AS first_row_no")
-    )
+    change = exprs("target_column", f"{coded('raw')} AS source_value", "result_before", "result_after")
+    return changed.groupBy(*change).agg(*exprs("count(*) AS row_count", f"min({ROW_NO}) AS first_row_no"))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping as ByName
 from collections.abc import Sequence
+from collections.abc import Mapping as ByName
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,7 +61,9 @@ def schema_drift(report: DataFrame, layouts: ByName[str, Sequence[str]], mapping
     def readers(table: str) -> list[dict]:
         return [{"name": m.name, "needs": m.needed_columns} for m in mappings if m.source_table == table]
 
-    usual = ({"stage_table": name, "expected": list(columns), "readers": readers(name)} for name, columns in layouts.items())
+    usual = (
+        {"stage_table": name, "expected": list(columns), "readers": readers(name)} for name, columns in layouts.items()
+    )
     tables = local_frame(report.sparkSession, usual, _LAYOUT_SCHEMA)
     compared = join_lookup(report.where("reason IS NULL"), tables, ["stage_table"], "file_path", "inner")
     return compared.selectExpr("*", "array_except(expected, column_names) AS missing_columns").selectExpr(

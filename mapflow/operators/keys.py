@@ -96,7 +96,9 @@ def minimal_keys(rows: DataFrame, coverage: Fraction = Fraction(98, 100)) -> lis
         sufficient = [chosen for chosen, count in counts.items() if count >= needed]
         at_most = _upper_bounds(lattice, counts)
         undecided = [
-            chosen for chosen in lattice if at_most[chosen] >= needed and not any(known <= chosen for known in sufficient)
+            chosen for chosen in lattice if at_most[chosen] >= needed and not any(
+                known <= chosen for known in sufficient
+            )
         ]
         if not undecided:
             break
@@ -105,7 +107,10 @@ def minimal_keys(rows: DataFrame, coverage: Fraction = Fraction(98, 100)) -> lis
         counts |= _count_distinct(rows, min(smallest, largest, key=len))
 
     minimal = (chosen for chosen in sufficient if not any(other < chosen for other in sufficient))
-    return [CandidateKey([name for name in columns if name in chosen], counts[chosen], counts[everything]) for chosen in minimal]
+    return [
+        CandidateKey([name for name in columns if name in chosen], counts[chosen], counts[everything])
+        for chosen in minimal
+    ]
 
 
 def _upper_bounds(lattice: list[ColumnSet], counts: dict[ColumnSet, int]) -> dict[ColumnSet, int]:

@@ -1,16 +1,19 @@
-"""Where lookups go wrong: values that match nothing, and keys that match too much.
+"""Where lookups could work and where they go wrong: values that match nothing, or too much.
 
 Every side is reduced to one row per folded key before any join, so hot keys cost nothing extra.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from mapflow.functions.sql import exprs, quoted
 from mapflow.functions.text import folded
 from mapflow.operators.fuzzy import near_matches
 from mapflow.operators.ordering import pick_per_key
+from mapflow.operators.profiling import cell_counts
 from mapflow.plans.mapping import ROW_NO
 from mapflow.session import concurrently
 from mapflow.sources.scratch import materialize
@@ -22,6 +25,22 @@ def per_key(rows: DataFrame, column: str, *aggregates: str) -> DataFrame:
     return grouped.agg(*exprs(*aggregates)).where("lookup_key IS NOT NULL")
 
 
+def candidates(
+    staged: Mapping[str, DataFrame], masters: Mapping[str, DataFrame], least_share: float = 0.5
+) -> DataFrame:
+    """The master columns in which at least a share of a staged column's filled cells would resolve.
+
+    ``ambiguous_rows`` would resolve to one of several master rows, which speaks against the column.
+    """
+    cells = materialize(cell_counts(staged, folded).where("cell IS NOT NULL")).rows
+    keys = cell_counts(masters, folded).toDF("lookup_table", "match_column", "cell", "holders")
+    column = ["table_name", "column_name"]
+    counts = exprs("sum(row_count) AS resolved_rows", "sum(IF(holders > 1, row_count, 0)) AS ambiguous_rows")
+    resolved = cells.join(keys, "cell").groupBy(*column, "lookup_table", "match_column").agg(*counts)
+    filled = cells.groupBy(*column).agg(*exprs("sum(row_count) AS filled_rows"))
+    return resolved.join(filled, column).where(f"resolved_rows >= {least_share} * filled_rows")
+
+
 def misses(staged: DataFrame, column: str, master: DataFrame, match: str) -> DataFrame:
     """The keys of a staged column that no master row has, with their ``row_count`` and ``first_row_no``."""
     used = per_key(staged, column, "count(*) AS row_count", f"min({ROW_NO}) AS first_row_no")
@@ -31,7 +50,9 @@ def misses(staged: DataFrame, column: str, master: DataFrame, match: str) -> Dat
 def ambiguities(master: DataFrame, match: str, staged: DataFrame, column: str) -> DataFrame:
     """The keys that several master rows share, the id that wins, and how many staged rows depend on it."""
     row_id = quoted(master.columns[0])
-    keys = per_key(master, match, "count(*) AS candidates", f"max({row_id}) AS chosen_id", f"min({row_id}) AS lowest_id")
+    keys = per_key(
+        master, match, "count(*) AS candidates", f"max({row_id}) AS chosen_id", f"min({row_id}) AS lowest_id"
+    )
     shared = keys.where("candidates > 1").join(per_key(staged, column, "count(*) AS used"), "lookup_key", "left")
     return shared.selectExpr(*keys.columns, "coalesce(used, 0) AS affected_rows")
 
@@ -43,11 +64,15 @@ def suggestions(staged: DataFrame, column: str, master: DataFrame, match: str) -
     ``suggested_text``.
     """
     row_id = quoted(master.columns[0])
-    winners = per_key(master, match, f"max({row_id}) AS suggested_id", f"max_by({quoted(match)}, {row_id}) AS suggested_text")
+    winners = per_key(
+        master, match, f"max({row_id}) AS suggested_id", f"max_by({quoted(match)}, {row_id}) AS suggested_text"
+    )
     steps = (lambda: materialize(misses(staged, column, master, match)).rows, lambda: materialize(winners).rows)
     missed, known = concurrently(staged.sparkSession, steps)
 
     near = near_matches(missed.selectExpr("lookup_key AS text"), known.selectExpr("lookup_key AS text", "suggested_id"))
-    closest = pick_per_key(near, ["text"], "struct(-edit_distance, suggested_id)").withColumnRenamed("text", "lookup_key")
+    closest = pick_per_key(near, ["text"], "struct(-edit_distance, suggested_id)").withColumnRenamed(
+        "text", "lookup_key"
+    )
     named = closest.join(known.drop("lookup_key"), "suggested_id")
     return missed.join(named, "lookup_key", "left")

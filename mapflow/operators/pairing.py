@@ -24,6 +24,8 @@ FINDING_COUNTS = {
     "mismatched_rows": "count_if(cell_no = 0)",
 }
 
+_NO_CELLS = "CAST(array() AS array<struct<column_name string, expected string, actual string>>)"
+
 
 def pair_rows(
     expected: DataFrame, actual: DataFrame, key: Sequence[str], values: Sequence[str], id_column: str
@@ -87,10 +89,9 @@ def list_findings(pairs: DataFrame) -> DataFrame:
             side: rendered(f"{side}.{quoted(name)}", pairs.schema[side].dataType[name].dataType)
             for side in ("expected", "actual")
         }
-        return f"IF({_differs(name)}, {struct({'column_name': literal(name), **shown})}, NULL)"
+        return f"IF({_differs(name)}, array({struct({'column_name': literal(name), **shown})}), {_NO_CELLS})"
 
-    no_cell = "CAST(NULL AS struct<column_name string, expected string, actual string>)"
-    cells = f"array_compact(array({', '.join([*map(difference, _compared(pairs)), no_cell])}))"
+    cells = f"concat({', '.join([*map(difference, _compared(pairs)), _NO_CELLS])})"
     faulty = pairs.where(f"{outcome(pairs)} != 'matched'").selectExpr(
         "key", "occurrence", "row_no", "target_id", f"posexplode_outer(IF({IS_PAIR}, {cells}, NULL)) AS (cell_no, cell)"
     )

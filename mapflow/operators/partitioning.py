@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapflow.functions.sql import first_match, quoted
@@ -20,6 +20,10 @@ TASK_BYTES = 512 << 10
 SCAN_SPLIT_BYTES = 4 << 20
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which follows from file sizes and runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -69,9 +73,11 @@ class HotKeys:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         buckets = max(1024, 32 * partitions)
-        bucket = f"pmod(xxhash64({', '.join(map(quoted, keys))}), {buckets})"
+        # The cast gives a key the same hash in any other table, whatever its type is there.
+        typed = (f"TRY_CAST({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+        bucket = f"pmod(xxhash64({', '.join(typed)}), {buckets})"
         if is_small(rows):
             return cls(bucket, {})
         counts = rows.selectExpr(f"{bucket} AS bucket").rollup("bucket").count()
@@ -113,7 +119,7 @@ def join_lookup(
     how: str = "left",
     key_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a table that has at most one row per key, in the same key types.
+    """Join rows to a table that has at most one row per key.
 
     The table is broadcast if it fits. Otherwise both sides are shuffled, with hot keys salted by
     ``row_id``. They are measured on ``key_rows`` if that is a cheaper way to the same keys.

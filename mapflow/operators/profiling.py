@@ -35,8 +35,13 @@ def cell_counts(tables: Mapping[str, DataFrame], prepare: Callable[[str], str])
     Every column also has a null cell with a count of 0 or more, so that empty tables show up.
     """
     spark = next(iter(tables.values())).sparkSession
-    named = (cells_of(rows, prepare).selectExpr(f"{literal(name)} AS table_name", "*", "1L AS weight") for name, rows in tables.items())
-    columns = ({"table_name": name, "column_name": c, "weight": 0} for name, rows in tables.items() for c in rows.columns)
+    named = (
+        cells_of(rows, prepare).selectExpr(f"{literal(name)} AS table_name", "*", "1L AS weight")
+        for name, rows in tables.items()
+    )
+    columns = (
+        {"table_name": name, "column_name": c, "weight": 0} for name, rows in tables.items() for c in rows.columns
+    )
     cells = union_all([*named, local_frame(spark, columns, "table_name string, column_name string, weight bigint")])
     return cells.groupBy("table_name", "column_name", "cell").agg(*exprs("sum(weight) AS row_count"))
 
@@ -47,8 +52,8 @@ def profile_text(tables: Mapping[str, DataFrame]) -> DataFrame:
         "number_rows": "number IS NOT NULL",
         "whole_rows": casts.is_whole("number"),
         "boolean_rows": f"{casts.boolean('cell')} IS NOT NULL",
-        "date_rows": f"{casts.date('cell')} IS NOT NULL",
-        "timestamp_rows": f"{casts.timestamp('cell')} IS NOT NULL",
+        "date_rows": f"{casts.date('digit_led')} IS NOT NULL",
+        "timestamp_rows": f"{casts.timestamp('digit_led')} IS NOT NULL",
     }
     figures = {
         "row_count": "sum(row_count)",
@@ -59,7 +64,9 @@ def profile_text(tables: Mapping[str, DataFrame]) -> DataFrame:
         "max_length": "max(length(cell))",
         **{name: f"sum(IF({test}, row_count, 0))" for name, test in fits.items()},
     }
-    values = cell_counts(tables, trimmed).selectExpr("*", f"{casts.number('cell')} AS number")
+    # Every date and timestamp format starts with a digit, which spares most cells those patterns.
+    digit_led = "IF(cell >= '0' AND cell < ':', cell, NULL) AS digit_led"
+    values = cell_counts(tables, trimmed).selectExpr("*", f"{casts.number('cell')} AS number", digit_led)
     return values.groupBy("table_name", "column_name").agg(*exprs(*aliased(figures)))
 
 
@@ -130,5 +137,7 @@ def estimate_hot_values(rows: DataFrame, share: float) -> DataFrame:
         }
         for name in rows.columns
     )
-    found = prepared.selectExpr(unfold(sketches)).selectExpr("column_name", "inline(top) AS (value, approx_rows)", "filled_rows")
+    found = prepared.selectExpr(unfold(sketches)).selectExpr(
+        "column_name", "inline(top) AS (value, approx_rows)", "filled_rows"
+    )
     return found.where(f"value IS NOT NULL AND approx_rows >= {0.75 * share}D * filled_rows")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StringType
 
 from mapflow.functions import casts
-from mapflow.functions.sql import aliased, exprs, first_match, listed, literal, null, quoted
+from mapflow.functions.sql import aliased, compiled_apart, exprs, first_match, listed, literal, null, quoted
 from mapflow.functions.text import coded, folded, trim_setting, trimmed
 from mapflow.functions.types import Kind, SqlType
 from mapflow.operators.partitioning import join_lookup
@@ -67,7 +67,7 @@ def apply_rules(
     cells = source.selectExpr(
         *carried,
         *(f"{_raw_text(rule)} AS {raw_of(rule)}" for rule in rules),
-        *(f"{_prepared_text(rule)} AS {quoted(_text_column(rule))}" for rule in rules),
+        *(f"{compiled_apart(_prepared_text(rule))} AS {quoted(_text_column(rule))}" for rule in rules),
     )
     joined, matches = _join_tables(cells, mapping, lookups)
 
@@ -194,6 +194,7 @@ def _result(rule: Rule, found: _Found, target: SqlType) -> tuple[str, str]:
     value, was_given = null(target.stored), "false"
     if found.value:
         value = casts.from_value(found.value, found.data_type, target)
+        value = value if value == found.value else compiled_apart(value)
         was_given = f"({found.value}) IS NOT NULL"
     default = trim_setting(rule.unmapped_default) if rule.matches_cells and rule.allow_unmapped else None
     if default is None:

@@ -10,27 +10,22 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from mapflow.functions.sql import exprs, literal, quoted, text_array
-from mapflow.functions.text import folded, trimmed
 
 # Tokens are hashed, so a model has this many weights per label however much data there is.
 HASHED_FEATURES = 1 << 16
 
-# Aggregates over the result of ``suggest``.
-ACCURACY_COUNTS = {"held_out": "count(known)", "correct": "count_if(known = suggested)"}
-
 
 def name_tokens(name: str) -> str:
-    """What tells kinds of names apart: their words and marks, how they begin and end, and their pattern."""
-    text = f"coalesce({folded(name)}, '')"
+    """What tells kinds of folded names apart: their words and marks, their ends, and their pattern."""
+    text = f"coalesce({name}, '')"
     words = f"regexp_extract_all({text}, {literal(r'[\p{L}\p{M}]+|[^\p{L}\p{M}\s]')}, 0)"
     pattern = f"regexp_replace({text}, {literal(r'[\p{L}\p{M}]{4,}')}, 'w')"
     ends = f"concat('^', substring_index({text}, ' ', 1)), concat(substring_index({text}, ' ', -1), '^')"
     return f"concat({words}, array({ends}, concat('~', {pattern})))"
 
 
-def cell_tokens(cell: str) -> str:
-    """What tells kinds of columns apart: a cell's shape, its length and its letters."""
-    text = trimmed(cell)
+def cell_tokens(text: str) -> str:
+    """What tells kinds of columns apart: a trimmed cell's shape, its length and its words."""
     shape = text
     for run, symbol in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), (r"\d+", "9")):
         shape = f"regexp_replace({shape}, {literal(run)}, '{symbol}')"
@@ -56,6 +51,10 @@ def suggest(examples: DataFrame, labels: Sequence[str], subject: Sequence[str])
         seen = seen or list(labels)
         scored = others.selectExpr("*", f"array_repeat({1 / len(seen)}D, {len(seen)}) AS odds")
 
-    ranked = ", ".join(f"struct(avg(odds[{no}]) AS confidence, {literal(label)} AS suggested)" for no, label in enumerate(seen))
+    ranked = ", ".join(
+        f"struct(avg(odds[{no}]) AS confidence, {literal(label)} AS suggested)" for no, label in enumerate(seen)
+    )
     judged = scored.groupBy(*exprs(*map(quoted, subject), "known")).agg(*exprs(f"array_max(array({ranked})) AS best"))
-    return judged.selectExpr(*map(quoted, subject), "known", "best.suggested", "least(best.confidence, 1D) AS confidence")
+    return judged.selectExpr(
+        *map(quoted, subject), "known", "best.suggested", "least(best.confidence, 1D) AS confidence"
+    )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from mapflow.errors import Problem, Rejected, require_none
 from mapflow.functions.sql import aliased, null, quoted
 from mapflow.operators.limits import apply_limits
 from mapflow.operators.partitioning import spread
@@ -18,7 +20,7 @@ from mapflow.plans.mapping import ROW_NO, Mapping, Rule, TargetColumn
 from mapflow.plans.registry import Registry
 from mapflow.session import Result, as_schema, concurrently, text_columns
 from mapflow.sources.storage import Written
-from mapflow.sources.tables import Mark, Snapshot, Table
+from mapflow.sources.tables import Snapshot, Table
 from mapflow.sources.warehouse import Warehouse
 
 
@@ -66,10 +68,10 @@ class Plan:
         cells = {field.name: cell(field.name, field.dataType.simpleString()) for field in fields}
         return rows.selectExpr(*aliased(cells), *(expression for expression in extra if expression not in cells))
 
-    def publish(self, part: Written, *, replace: bool = False, mark: Mark | None = None) -> None:
+    def publish(self, part: Written, **options: Any) -> None:
         """Publish rows to the target, provided that nothing else has changed it since it was bound."""
         bound = self.target_snapshot
-        self.target_table.publish(part, replace=replace, schema=bound.schema, mark=mark, based_on=bound.version)
+        self.target_table.publish(part, **{"schema": bound.schema, **options}, based_on=bound.version)
 
 
 def bind(
@@ -90,10 +92,10 @@ def bind(
     if staged is not None:
         problems += preflight.filter_problems(staged, mapping.row_filter)
         if ROW_NO not in staged.columns:
-            problems.append(preflight.Problem("unknown_source_column", detail=ROW_NO))
+            problems.append(Problem("unknown_source_column", detail=ROW_NO))
     if keyed:
         problems += preflight.key_problems(mapping)
-    preflight.require_none(f"mapping {mapping.name!r}", problems)
+    require_none(f"mapping {mapping.name!r}", problems)
 
     table = warehouse.locate(mapping.target_table)
     return Plan(warehouse, mapping, staged, lookups, table, _with_defined_columns(table.snapshot(), mapping))
@@ -101,13 +103,13 @@ def bind(
 
 def attempt_each(
     warehouse: Warehouse, mappings: Sequence[Mapping], job: Callable[[Mapping], Result]
-) -> dict[str, Result | preflight.Rejected]:
+) -> dict[str, Result | Rejected]:
     """Run a job for several mappings side by side. A rejected mapping stops no other."""
 
-    def attempt(mapping: Mapping) -> Result | preflight.Rejected:
+    def attempt(mapping: Mapping) -> Result | Rejected:
         try:
             return job(mapping)
-        except preflight.Rejected as rejection:
+        except Rejected as rejection:
             return rejection
 
     outcomes = concurrently(warehouse.spark, (partial(attempt, mapping) for mapping in mappings))
@@ -120,7 +122,9 @@ def bind_runnable(warehouse: Warehouse, mappings: Sequence[Mapping]) -> list[Pla
     return [outcome for outcome in outcomes.values() if isinstance(outcome, Plan)]
 
 
-def try_rules(warehouse: Warehouse, source_table: str, rules: dict[Rule, str], row_filter: str | None = None) -> DataFrame:
+def try_rules(
+    warehouse: Warehouse, source_table: str, rules: dict[Rule, str], row_filter: str | None = None
+) -> DataFrame:
     """Apply rules, each with the SQL type of its result, to a staging table without registering them."""
     columns = tuple(TargetColumn(rule.target_column, sql_type) for rule, sql_type in rules.items())
     return bind(warehouse, Mapping("trial", source_table, "trial", columns, tuple(rules), row_filter)).derived()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from mapflow.errors import Problem, require_none
 from mapflow.plans.mapping import Mapping
-from mapflow.plans.preflight import Problem, require_none
 
 
 class LoadStep(NamedTuple):

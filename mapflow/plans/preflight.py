@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Collection, Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from mapflow.errors import Problem, require_none
 from mapflow.plans.mapping import ROW_NO, Mapping, Rule, RuleType
 from mapflow.session import empty_frame
 
@@ -15,30 +15,6 @@ from mapflow.session import empty_frame
 RESERVED_COLUMNS = (ROW_NO, "error_column", "error_kind", "error_value", "error_reason")
 
 
-class Problem(NamedTuple):
-    problem: str
-    target_column: str | None = None
-    detail: str | None = None
-
-    def __str__(self) -> str:
-        column = f" for {self.target_column}" if self.target_column else ""
-        detail = f" ({self.detail})" if self.detail else ""
-        return self.problem.replace("_", " ") + column + detail
-
-
-class Rejected(ValueError):
-    """A job was refused before it read or changed any row."""
-
-    def __init__(self, subject: str, problems: Iterable[Problem]):
-        self.problems = list(problems)
-        super().__init__(f"{subject} is rejected: " + "; ".join(map(str, self.problems)))
-
-
-def require_none(subject: str, problems: Iterable[Problem]) -> None:
-    if found := list(problems):
-        raise Rejected(subject, found)
-
-
 def rule_problems(mapping: Mapping, source_columns: Collection[str] | None) -> list[Problem]:
     """What keeps a mapping from running on a source with these text columns, or on an absent one."""
     if source_columns is None:

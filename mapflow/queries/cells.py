@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mapflow.functions import casts
@@ -15,6 +17,17 @@ from mapflow.queries.register import staged
 from mapflow.sources.warehouse import Warehouse
 
 
+def cast_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction descriptions as a text column would take them, with how much padding each one loses."""
+    texts = staged(Warehouse(spark, folder), "stg_transactions").selectExpr("*", f"{trimmed('description')} AS as_text")
+    return texts.selectExpr(
+        "row_no",
+        "IF(as_text IS NULL, 'blank', 'ok') AS outcome",
+        "as_text",
+        "coalesce(length(description), 0) - coalesce(length(as_text), 0) AS trimmed_chars",
+    )
+
+
 def cast_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction units as integer, exact and floating numbers, telling blanks and invalid text apart."""
     whole = casts.is_whole("value")
@@ -73,7 +86,9 @@ def lookup_fallback(spark: SparkSession, folder: str) -> DataFrame:
         for column, default in (("shareholder_id", "-1"), ("communication_preference", "P"))
     )
     return try_rules(Warehouse(spark, folder), "stg_transactions", {holder: "bigint", preference: "text"}).selectExpr(
-        "row_no", _match_outcome(holder, "hit", "fallback"), "bigint(shareholder_id) AS shareholder_id", "communication_preference"
+        "row_no", _match_outcome(
+            holder, "hit", "fallback"
+        ), "bigint(shareholder_id) AS shareholder_id", "communication_preference"
     )
 
 
@@ -91,7 +106,12 @@ def lookup_typed_results(spark: SparkSession, folder: str) -> DataFrame:
         Rule.lookup("last_delivery", "holder", "stg_transactions", "holder", "landed_at"): "date",
     }
     return try_rules(Warehouse(spark, folder), "stg_holdings", rules).selectExpr(
-        "row_no", "listed_text", "listed_at", "outstanding_text", "TRY_CAST(outstanding_count AS bigint) AS outstanding_count", "last_delivery"
+        "row_no",
+        "listed_text",
+        "listed_at",
+        "outstanding_text",
+        "TRY_CAST(outstanding_count AS bigint) AS outstanding_count",
+        "last_delivery",
     )
 
 
@@ -115,7 +135,7 @@ def filtered_row_positions(spark: SparkSession, folder: str) -> DataFrame:
     return number_by_id(kept, "row_no", "scan_position").select("row_no", "scan_position", "txn_id", "units")
 
 
-def _cast(spark: SparkSession, folder: str, column: str, cast) -> DataFrame:
+def _cast(spark: SparkSession, folder: str, column: str, cast: Callable[[str], str]) -> DataFrame:
     """A column of the transaction extract as trimmed ``text`` and cast ``value``."""
     texts = staged(Warehouse(spark, folder), "stg_transactions").selectExpr("row_no", f"{trimmed(column)} AS text")
     return texts.selectExpr("*", f"{cast('text')} AS value")
@@ -127,4 +147,6 @@ def _outcome(if_cast: str = "'ok'") -> str:
 
 def _match_outcome(rule: Rule, matched: str, unmatched: str) -> str:
     filled = is_filled(raw_of(rule))
-    return f"CASE WHEN {unmatched_of(rule)} THEN '{unmatched}' WHEN {filled} THEN '{matched}' ELSE 'blank' END AS outcome"
+    return (
+        f"CASE WHEN {unmatched_of(rule)} THEN '{unmatched}' WHEN {filled} THEN '{matched}' ELSE 'blank' END AS outcome"
+    )

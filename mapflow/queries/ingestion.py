@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapflow.jobs import ingest
 from mapflow.jobs.deliveries import load_deliveries
+from mapflow.jobs.logs import INGESTION_LOG
 from mapflow.operators.drift import schema_drift
 from mapflow.plans.preflight import rule_problems
 from mapflow.plans.registry import Registry
@@ -58,11 +59,25 @@ def ingest_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
     return headers.unionByName(ingestion.records.selectExpr("file_path", "record_no + 1 AS sheet_row", "cells"))
 
 
+def ingestion_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest each logical extract, CSV or workbook, and return the log: what landed where, and how much."""
+    trial = Warehouse(spark, folder).sandbox()
+    ingest.ingest_listed(trial, trial.read(LANDING_FILES))
+    return INGESTION_LOG.read(trial).select("source_file", "stage_name", "was_converted", "column_count", "loaded_rows")
+
+
 def restage_later_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Stage each sender's deliveries so that every table holds its latest good one, and say which that is."""
     trial = Warehouse(spark, folder).sandbox()
     return ingest.restage(trial, trial.read(LANDING_FILES)).select(
-        "folder", "stage_table", "file_path", "column_names", "row_count", "files_loaded", "files_rejected", "rows_ever_loaded"
+        "folder",
+        "stage_table",
+        "file_path",
+        "column_names",
+        "row_count",
+        "files_loaded",
+        "files_rejected",
+        "rows_ever_loaded",
     )
 
 

@@ -13,7 +13,13 @@ from mapflow.plans.registry import Registry
 from mapflow.session import local_frame, union_all
 from mapflow.sources.warehouse import Warehouse
 
-FULL_CHAIN = ("company_to_prod", "shareholders_lenient", "corporate_actions_to_prod", "transactions_to_prod", "holdings_to_prod")
+FULL_CHAIN = (
+    "company_to_prod",
+    "shareholders_lenient",
+    "corporate_actions_to_prod",
+    "transactions_to_prod",
+    "holdings_to_prod",
+)
 
 
 def load_companies(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +58,9 @@ def fanout_actions(spark: SparkSession, folder: str) -> DataFrame:
     trial = Warehouse(spark, folder).sandbox(without=["dividend_events", "stock_split_events"])
     registry = Registry(trial)
     loads = run_chain(trial, [registry["dividends_to_prod"], registry["splits_to_prod"]])
-    reports = union_all(each.report().selectExpr(f"{literal(name)} AS mapping_name", "*") for name, each in loads.items())
+    reports = union_all(
+        each.report().selectExpr(f"{literal(name)} AS mapping_name", "*") for name, each in loads.items()
+    )
     return reports.selectExpr(
         "mapping_name",
         "row_no",
@@ -118,4 +126,6 @@ def insert_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def repair_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the ledger in line with its extract, and return the inserts, updates and deletes that did it."""
     changes = merge.repair(Warehouse(spark, folder).sandbox(), "transactions_to_prod")
-    return changes.selectExpr("transaction_id", "change_kind", "row_no", "* EXCEPT (transaction_id, change_kind, row_no)")
+    return changes.selectExpr(
+        "transaction_id", "change_kind", "row_no", "* EXCEPT (transaction_id, change_kind, row_no)"
+    )

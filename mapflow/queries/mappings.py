@@ -42,7 +42,9 @@ def mapping_preflight(spark: SparkSession, folder: str) -> DataFrame:
         for mapping in mappings
         for no, problem in enumerate(rule_problems(mapping, columns.get(mapping.source_table)), 1)
     )
-    return local_frame(spark, problems, "mapping_name string, problem_no int, problem string, target_column string, detail string")
+    return local_frame(
+        spark, problems, "mapping_name string, problem_no int, problem string, target_column string, detail string"
+    )
 
 
 def mapping_load_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,18 +62,28 @@ def discarded_column_audit(spark: SparkSession, folder: str) -> DataFrame:
         if discarded := plan.mapping.discarded(text_columns(plan.staged)):
             left_behind[plan.mapping.name] = plan.source.selectExpr(*map(quoted, discarded))
     if not left_behind:
-        schema = "mapping_name string, source_column string, source_rows bigint, filled_rows bigint, distinct_values bigint"
+        schema = (
+            "mapping_name string, source_column string, source_rows bigint, filled_rows bigint, distinct_values bigint"
+        )
         return empty_frame(spark, schema)
     figures = exprs(
-        "sum(row_count) AS source_rows", "sum(IF(cell IS NULL, 0, row_count)) AS filled_rows", "count(cell) AS distinct_values"
+        "sum(row_count) AS source_rows",
+        "sum(IF(cell IS NULL, 0, row_count)) AS filled_rows",
+        "count(cell) AS distinct_values",
+    )
+    return (
+        cell_counts(left_behind, trimmed)
+        .groupBy(*exprs("table_name AS mapping_name", "column_name AS source_column"))
+        .agg(*figures)
     )
-    return cell_counts(left_behind, trimmed).groupBy(*exprs("table_name AS mapping_name", "column_name AS source_column")).agg(*figures)
 
 
 def value_map_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The codes of every stored value map against those in the current batch."""
     warehouse = Warehouse(spark, folder)
-    translating = [m for m in Registry(warehouse).mappings() if any(rule.rule_type == RuleType.VALUE_MAP for rule in m.rules)]
+    translating = [
+        m for m in Registry(warehouse).mappings() if any(rule.rule_type == RuleType.VALUE_MAP for rule in m.rules)
+    ]
     return drift.value_map_drift(spark, [(plan.mapping, plan.source) for plan in bind_runnable(warehouse, translating)])
 
 
@@ -101,7 +113,14 @@ def failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """A failing holdings load as the operator sees it: the first 25 failing rows, and how many more."""
     plan = bind(Warehouse(spark, folder), "holdings_to_prod")
     return diagnostics.first_failures(plan.source, plan.assessed()).selectExpr(
-        "row_no", "scan_position", "error_column", "error_kind", "error_value AS raw_value", "failed_rows", "would_insert", "more_rows"
+        "row_no",
+        "scan_position",
+        "error_column",
+        "error_kind",
+        "error_value AS raw_value",
+        "failed_rows",
+        "would_insert",
+        "more_rows",
     )
 
 

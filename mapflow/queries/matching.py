@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from mapflow.functions.sql import listed, literal
-from mapflow.functions.text import coded, is_filled
-from mapflow.operators import lookup_health, suggestions
+from mapflow.functions.sql import literal
+from mapflow.jobs.suggest import suggest_codes, suggest_column_roles
+from mapflow.operators import lookup_health
 from mapflow.operators.clusters import link_clusters
-from mapflow.queries.register import LANDING_FILES
-from mapflow.session import union_all
-from mapflow.sources.csv_files import parse_csv_files
-from mapflow.sources.scratch import materialize
+from mapflow.queries.register import EXTRACTS, LANDING_FILES, staged_text
+from mapflow.session import text_columns, union_all
 from mapflow.sources.warehouse import Warehouse
 
 HOLDER_TYPES = ("FUND", "INDIVIDUAL", "JOINT", "SMSF", "TRUST")
@@ -23,7 +19,15 @@ TRANSACTION_COLUMNS = ("txn_id", "identifier", "holder", "txn_type", "units", "t
 _MASTERS = {"holder": ("shareholder_master", "shareholder_name"), "identifier": ("company_master", "isin")}
 _PARENT_EXTRACTS = {"holder": ("stg_shareholders", "holder_name"), "identifier": ("stg_companies", "isin")}
 
-_log = logging.getLogger(__name__)
+
+def lookup_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which master or code column each staged column could be looked up in, judged by the values."""
+    warehouse = Warehouse(spark, folder)
+    masters = {name: warehouse.read(name) for name in ("company_master", "shareholder_master", "ref_codes")}
+    return lookup_health.candidates(
+        {name: staged_text(warehouse, name) for name in EXTRACTS},
+        {name: rows.select(*text_columns(rows)) for name, rows in masters.items()},
+    )
 
 
 def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +38,9 @@ def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
         (master, match), (extract, sent_as) = _MASTERS[column], _PARENT_EXTRACTS[column]
         known = warehouse.read(master)
         keys = union_all(
-            lookup_health.misses(warehouse.read(name), column, known, match).selectExpr(f"{literal(name)} AS table_name", "*")
+            lookup_health.misses(warehouse.read(name), column, known, match).selectExpr(
+                f"{literal(name)} AS table_name", "*"
+            )
             for name in ("stg_transactions", "stg_holdings")
         )
         sent = lookup_health.per_key(warehouse.read(extract), sent_as, "true AS was_sent")
@@ -83,15 +89,11 @@ def suggest_holder_type(spark: SparkSession, folder: str) -> DataFrame:
 
     Every fifth row with a known type is held out of training and returned too, to measure accuracy.
     """
-    code = coded("holder_type")
-    examples = Warehouse(spark, folder).read("stg_shareholders").selectExpr(
-        "row_no",
-        f"IF({code} IN ({listed(HOLDER_TYPES)}), substr({code}, 1, 1), NULL) AS known",
-        f"{suggestions.name_tokens('holder_name')} AS tokens",
-        "known IS NOT NULL AND row_no % 5 != 0 AS is_training",
+    codes = {name: name[0] for name in HOLDER_TYPES}
+    suggested = suggest_codes(
+        Warehouse(spark, folder).sandbox(), "stg_shareholders", "holder_type", codes, "holder_name"
     )
-    suggested = suggestions.suggest(examples, [name[0] for name in HOLDER_TYPES], ["row_no"])
-    return _with_accuracy_logged(suggested, "holder types").toDF("row_no", "known_type", "suggested_type", "confidence")
+    return suggested.withColumnsRenamed({"known": "known_type", "suggested": "suggested_type"})
 
 
 def suggest_renamed_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,26 +101,6 @@ def suggest_renamed_columns(spark: SparkSession, folder: str) -> DataFrame:
 
     The files of every fifth day are held out of training and returned too, to measure accuracy.
     """
-    files = Warehouse(spark, folder).read(LANDING_FILES).where("stage_table = 'stg_transactions'")
-    records = materialize(parse_csv_files(files).where("is_record").select("file_path", "modified_at", "column_names", "cells"))
-    examples = (
-        records.rows.selectExpr("*", "posexplode(cells) AS (place, cell)")
-        .where(is_filled("cell"))
-        .selectExpr(
-            "file_path",
-            "place + 1 AS column_no",
-            "column_names[place] AS column_name",
-            f"IF(column_name IN ({listed(TRANSACTION_COLUMNS)}), column_name, NULL) AS known",
-            f"{suggestions.cell_tokens('cell')} AS tokens",
-            "known IS NOT NULL AND day(modified_at) % 5 != 0 AS is_training",
-        )
-    )
-    suggested = suggestions.suggest(examples, TRANSACTION_COLUMNS, ["file_path", "column_no", "column_name"])
-    return _with_accuracy_logged(suggested, "column roles").withColumnsRenamed({"known": "known_role", "suggested": "suggested_role"})
-
-
-def _with_accuracy_logged(suggested: DataFrame, what: str) -> DataFrame:
-    written = materialize(suggested, **suggestions.ACCURACY_COUNTS)
-    if held_out := written.metrics["held_out"]:
-        _log.info("suggested %s: %.1f%% right on %d held out", what, 100 * written.metrics["correct"] / held_out, held_out)
-    return written.rows
+    trial = Warehouse(spark, folder).sandbox()
+    suggested = suggest_column_roles(trial, trial.read(LANDING_FILES), "stg_transactions", TRANSACTION_COLUMNS)
+    return suggested.withColumnsRenamed({"known": "known_role", "suggested": "suggested_role"})

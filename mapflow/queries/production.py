@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapflow.functions.sql import exprs
 from mapflow.operators import balances
-from mapflow.operators.counts import mapping_counts
+from mapflow.operators.counts import mapping_counts, table_sizes
 from mapflow.operators.keys import unresolved_references
 from mapflow.operators.ordering import pick_per_key
 from mapflow.operators.partitioning import join_lookup
@@ -30,14 +30,49 @@ REFERRED_TABLES = {
 }
 
 
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact size and the columns of every existing table that a mapping reads or fills."""
+    warehouse = Warehouse(spark, folder)
+    mappings = Registry(warehouse).mappings()
+    names = {
+        name for mapping in mappings for name in (mapping.source_table, mapping.target_table, *mapping.lookup_tables)
+    }
+    return table_sizes(spark, {name: rows for name in sorted(names) if (rows := warehouse.find(name)) is not None})
+
+
+def code_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """The currency and country codes that lookups can use, with how often each master table does."""
+    warehouse = Warehouse(spark, folder)
+    issuers = warehouse.read("company_master").selectExpr("currency_id AS code_id", "true AS is_issuer")
+    holders = warehouse.read("shareholder_master").selectExpr(
+        "explode(array(currency_id, residency_country_id)) AS code_id", "false AS is_issuer"
+    )
+    counts = exprs("count_if(is_issuer) AS by_issuers", "count_if(NOT is_issuer) AS by_holders")
+    used = warehouse.read("ref_codes").join(
+        issuers.unionByName(holders).groupBy("code_id").agg(*counts), "code_id", "left"
+    )
+    return used.selectExpr(
+        "code_id",
+        "currency_code",
+        "country_code",
+        "code_name",
+        "coalesce(by_issuers, 0) AS company_uses",
+        "coalesce(by_holders, 0) AS shareholder_uses",
+    )
+
+
 def holdings_resolved(spark: SparkSession, folder: str) -> DataFrame:
     """Holdings with their ids resolved back to issuer, currency and holder. A dangling id drops no row."""
     warehouse = Warehouse(spark, folder)
     holdings = warehouse.read("holdings")
-    issuers = _with_currency(warehouse, warehouse.read("company_master")).select("company_id", "company_name", "ticker", "currency_code")
+    issuers = _with_currency(warehouse, warehouse.read("company_master")).select(
+        "company_id", "company_name", "ticker", "currency_code"
+    )
     held = join_lookup(holdings, issuers, ["company_id"], "holding_id")
     resolved = join_lookup(held, _holder_names(warehouse), ["shareholder_id"], "holding_id", key_rows=holdings)
-    return resolved.select("holding_id", "company_name", "ticker", "currency_code", "shareholder_name", "identifier", "units", "as_of_date")
+    return resolved.select(
+        "holding_id", "company_name", "ticker", "currency_code", "shareholder_name", "identifier", "units", "as_of_date"
+    )
 
 
 def shareholders_resolved(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +80,9 @@ def shareholders_resolved(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     holders = warehouse.read("shareholder_master")
     countries = warehouse.read("ref_codes").selectExpr("code_id AS residency_country_id", "country_code AS residency")
-    resolved = join_lookup(_with_currency(warehouse, holders), countries, ["residency_country_id"], "shareholder_id", key_rows=holders)
+    resolved = join_lookup(
+        _with_currency(warehouse, holders), countries, ["residency_country_id"], "shareholder_id", key_rows=holders
+    )
     return resolved.select(
         "shareholder_id",
         "shareholder_name",
@@ -132,7 +169,9 @@ def split_adjusted_units(spark: SparkSession, folder: str) -> DataFrame:
     }
     staged = try_rules(warehouse, "stg_corporate_actions", rules, row_filter="action_type = 'SPLIT'")
     usable = staged.select("row_no", "company_id", "effective_date", "ratio").dropna().where("ratio > 0")
-    return balances.with_later_splits(warehouse.read(LEDGER), pick_per_key(usable, ["company_id", "effective_date"], "row_no"))
+    return balances.with_later_splits(
+        warehouse.read(LEDGER), pick_per_key(usable, ["company_id", "effective_date"], "row_no")
+    )
 
 
 def _with_currency(warehouse: Warehouse, master: DataFrame) -> DataFrame:

@@ -79,12 +79,18 @@ def minimal_key_discovery(spark: SparkSession, folder: str) -> DataFrame:
         }
         for key in keys.minimal_keys(_without_id(Warehouse(spark, folder).read(LEDGER)))
     )
-    return local_frame(spark, found, "key_columns string, key_size int, distinct_keys bigint, distinct_rows bigint, has_measure boolean")
+    return local_frame(
+        spark,
+        found,
+        "key_columns string, key_size int, distinct_keys bigint, distinct_rows bigint, has_measure boolean",
+    )
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Source ids that occur more than once in the ledger, telling double loads from real conflicts."""
-    repeated = keys.repeated_keys(Warehouse(spark, folder).read(LEDGER), ["source_transaction_id"], "transaction_id", "units")
+    repeated = keys.repeated_keys(
+        Warehouse(spark, folder).read(LEDGER), ["source_transaction_id"], "transaction_id", "units"
+    )
     return repeated.selectExpr("* EXCEPT (surplus)", "CAST(surplus AS decimal(38,4)) AS surplus_units")
 
 

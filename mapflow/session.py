@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 
@@ -19,6 +21,8 @@ Record = Mapping[str, Any]
 
 MAX_CONCURRENT_JOBS = 8
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(name: str = "mapflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session or a new one. Master and sizing are left to ``spark-submit``."""
@@ -26,6 +30,20 @@ def build_session(name: str = "mapflow", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, apply those of the settings that the session does not make itself."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

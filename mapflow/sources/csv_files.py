@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mapflow.errors import Problem, Rejected
 from mapflow.functions import csv_text
 from mapflow.functions.naming import column_names
-from mapflow.functions.sql import exprs, literal
+from mapflow.functions.sql import exprs
 from mapflow.operators.partitioning import join_lookup, spread
-from mapflow.session import local_frame, union_all
-from mapflow.sources.landing import FILE_COLUMNS, PARSED_COLUMNS, SUFFIX, VERDICT_COLUMNS, file_size
+from mapflow.session import union_all
+from mapflow.sources.landing import FILE_COLUMNS, PARSED_COLUMNS, SUFFIX, VERDICT_COLUMNS, Extract, file_size
 from mapflow.sources.scratch import materialize
 from mapflow.sources.storage import without_globs
 
@@ -27,6 +28,8 @@ LINES_PER_BLOCK = 1 << 14
 # A quote that stays open for this long is taken for a stray one.
 MAX_RECORD_BYTES = 64 << 20
 
+_HEADER_SEARCH_STEP = 1024
+
 
 def parse_csv_files(files: DataFrame, split_above: int = LARGE_FILE_BYTES) -> DataFrame:
     """Parse the CSV files in a table of files; see :mod:`mapflow.sources.landing` for both forms."""
@@ -39,35 +42,49 @@ def parse_csv_files(files: DataFrame, split_above: int = LARGE_FILE_BYTES) -> Da
     return union_all([_parse_whole(files.where(f"NOT {is_large}")), _parse_lines(large, lines)])
 
 
-def parse_extract(spark: SparkSession, path: str, stage_table: str | None = None) -> DataFrame:
-    """Parse one extract of any size: a file, or a folder of numbered pieces that were cut at line ends."""
-    delivery = {"file_path": str(path), "stage_table": stage_table}
-    files = local_frame(spark, [delivery], "file_path string, stage_table string, modified_at timestamp_ntz")
-    return _parse_lines(files, _read_lines(spark, [str(path)], f"{literal(str(path))} AS file_path"))
+def read_extract(spark: SparkSession, path: str) -> Extract:
+    """Read one extract of any size: a file, or a folder of numbered pieces that were cut at line ends.
+
+    Raises ``Rejected``, except for ragged records: those show only in the pass that uses them.
+    """
+    counted, blocks = _count_records(_read_lines(spark, [str(path)], "'' AS file_path"))
+    fault, total = blocks.selectExpr("max(fault)", "coalesce(sum(begun), 0)").first()
+
+    # Only the leading blocks are searched for the header, and more of them while all is blank.
+    header, searched = None, 0
+    while not fault and header is None and searched < total:
+        searched = max(searched, 1) * _HEADER_SEARCH_STEP
+        low, high = blocks.where(f"begun_before <= {searched}").selectExpr("min(first_line)", "max(last_line)").first()
+        leading = _records(counted.where(f"line_no BETWEEN {low} AND {high}"), blocks)
+        header = leading.where(f"position <= {searched} AND has_content").orderBy("position").first()
+    if header is None:
+        raise Rejected(f"extract {path}", [Problem(fault or "no_header")])
+
+    body = _records(counted, blocks).where(f"position > {header.position}")
+    return Extract(header.cells, body.selectExpr(f"position - {header.position} AS record_no", "cells"))
 
 
 def _parse_whole(files: DataFrame) -> DataFrame:
-    files = spread(files.select(*FILE_COLUMNS, "file_bytes"), "file_path")
+    """Parse each file within its own row.
+
+    ``records`` and ``body`` come out of one-row generators, so that no filter or lambda further on can
+    be given its own copy of the parsing.
+    """
+    fault = f"CASE WHEN text IS NULL THEN 'encoding' WHEN {csv_text.has_odd_quotes('text')} THEN 'quoting' END"
+    records = f"transform({csv_text.split_records('text')}, record -> {csv_text.split_cells('record')})"
+    header_at = f"int(array_position(transform(records, cells -> {csv_text.has_content('cells')}), true))"
+    header_and_body = "struct(get(records, at - 1) AS header, slice(records, at + 1, size(records)) AS body)"
     reason = """
         CASE WHEN fault IS NOT NULL THEN fault
              WHEN header IS NULL THEN 'no_header'
              WHEN exists(body, cells -> size(cells) != size(header)) THEN 'ragged'
         END"""
     judged = (
-        files.selectExpr(*FILE_COLUMNS, f"{csv_text.decoded('file_bytes')} AS text")
-        .selectExpr(
-            *FILE_COLUMNS,
-            f"CASE WHEN text IS NULL THEN 'encoding' WHEN {csv_text.has_odd_quotes('text')} THEN 'quoting' END AS fault",
-            # As a generator's output the records are computed once: no filter is pushed below it.
-            f"explode(array(transform({csv_text.split_records('text')}, "
-            f"record -> {csv_text.split_cells('record')}))) AS records",
-        )
-        .selectExpr("*", f"int(array_position(transform(records, cells -> {csv_text.has_content('cells')}), true)) AS at")
-        .selectExpr(
-            *FILE_COLUMNS,
-            "fault",
-            "inline(array(struct(get(records, at - 1) AS header, slice(records, at + 1, size(records)) AS body)))",
-        )
+        spread(files.select(*FILE_COLUMNS, "file_bytes"), "file_path")
+        .selectExpr(*FILE_COLUMNS, f"{csv_text.decoded('file_bytes')} AS text")
+        .selectExpr(*FILE_COLUMNS, f"{fault} AS fault", f"explode(array({records})) AS records")
+        .selectExpr("*", f"{header_at} AS at")
+        .selectExpr(*FILE_COLUMNS, "fault", f"inline(array({header_and_body}))")
         .selectExpr("*", f"{reason} AS reason")
     )
 
@@ -111,12 +128,8 @@ def _lines_in_cells(files: DataFrame) -> DataFrame:
 
 
 def _parse_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    counted = materialize(_count_within_blocks(lines)).rows
-    blocks = materialize(_settle_blocks(counted)).rows
-    cells = _join_lines(counted, blocks).selectExpr("file_path", "position", f"{csv_text.split_cells('record')} AS cells")
-    records = materialize(
-        cells.selectExpr("*", "size(cells) AS width", f"{csv_text.has_content('cells')} AS has_content")
-    ).rows
+    counted, blocks = _count_records(lines)
+    records = materialize(_records(counted, blocks)).rows
     heads = materialize(_judge_files(files, blocks, records)).rows
 
     accepted = heads.where("reason IS NULL").drop("cells")
@@ -130,6 +143,12 @@ def _parse_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _count_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counted lines and their settled blocks. Writing the lines fixes the blocks for all later passes."""
+    counted = materialize(_count_within_blocks(lines)).rows
+    return counted, materialize(_settle_blocks(counted)).rows
+
+
 def _count_within_blocks(lines: DataFrame) -> DataFrame:
     """For each line, the records begun so far if its block starts outside a quoted cell, and if inside."""
     so_far = "OVER (PARTITION BY file_path, block ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
@@ -161,6 +180,8 @@ def _settle_blocks(counted: DataFrame) -> DataFrame:
         "max(begun_if_inside) AS begun_if_inside",
         "bool_and(is_utf8) AS is_utf8",
         "sum(bytes) AS bytes",
+        "min(line_no) AS first_line",
+        "max(line_no) AS last_line",
     )
     return (
         counted.groupBy("file_path", "block")
@@ -169,13 +190,14 @@ def _settle_blocks(counted: DataFrame) -> DataFrame:
         .selectExpr("*", "IF(starts_inside, begun_if_inside, begun_if_outside) AS begun")
         .selectExpr("*", f"sum(begun) {so_far} - begun AS begun_before")
         .selectExpr("*", "sum(IF(begun = 0, bytes, 0)) OVER (PARTITION BY file_path, begun_before) AS spanned_bytes")
-        .selectExpr("file_path", "block", "starts_inside", "begun_before", f"{fault} AS fault")
+        .selectExpr("*", f"{fault} AS fault")
     )
 
 
-def _join_lines(counted: DataFrame, blocks: DataFrame) -> DataFrame:
+def _records(counted: DataFrame, blocks: DataFrame) -> DataFrame:
     """Numbered records of the sound files. Only records of several lines are shuffled."""
-    placed = join_lookup(counted, blocks.where("fault IS NULL"), ["file_path", "block"], "line_no", "inner").selectExpr(
+    sound = blocks.where("fault IS NULL").select("file_path", "block", "starts_inside", "begun_before")
+    placed = join_lookup(counted, sound, ["file_path", "block"], "line_no", "inner").selectExpr(
         "file_path",
         "begun_before + IF(starts_inside, begun_if_inside, begun_if_outside) AS position",
         "flips = 0 AND is_flipped = starts_inside AS stands_alone",
@@ -187,13 +209,20 @@ def _join_lines(counted: DataFrame, blocks: DataFrame) -> DataFrame:
     joined = "array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n') AS text"
     several = placed.where("NOT stands_alone").groupBy("file_path", "position").agg(*exprs(joined))
     record = "IF(endswith(text, '\r'), substr(text, 1, length(text) - 1), text)"
-    return single.unionByName(several).selectExpr("file_path", "position", f"{record} AS record")
+    return (
+        single.unionByName(several)
+        .selectExpr("file_path", "position", f"{record} AS record")
+        .selectExpr("file_path", "position", f"{csv_text.split_cells('record')} AS cells")
+        .selectExpr("*", "size(cells) AS width", f"{csv_text.has_content('cells')} AS has_content")
+    )
 
 
 def _judge_files(files: DataFrame, blocks: DataFrame, records: DataFrame) -> DataFrame:
     """One row per file with its verdict, its raw header as ``cells``, and the header's position."""
     by_width = records.groupBy("file_path", "width").agg(
-        *exprs("min(IF(has_content, position, NULL)) AS first", "max(position) AS last", "count_if(has_content) AS filled")
+        *exprs(
+            "min(IF(has_content, position, NULL)) AS first", "max(position) AS last", "count_if(has_content) AS filled"
+        )
     )
     layouts = (
         by_width.selectExpr("*", "min(first) OVER (PARTITION BY file_path) AS position")

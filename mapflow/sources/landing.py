@@ -8,6 +8,7 @@ each file, whose ``cells`` are its raw header, and a row for each record of an a
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,13 @@ STAGE_NAME = f"coalesce(stage_table, {safe_name(STEM)})"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class Extract(NamedTuple):
+    """One delivery by itself: its raw header, and the ``record_no`` and ``cells`` of each later record."""
+
+    header: list[str | None]
+    records: DataFrame
+
+
 def read_landing_folder(
     spark: SparkSession, path: str, stage_tables: Mapping[str, str] | None = None, *, streaming: bool = False
 ) -> DataFrame:
@@ -46,7 +54,9 @@ def read_landing_folder(
     folder = location if fs.is_folder(location) else location.rpartition("/")[0]
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     file_path = f"substr(path, {len(folder) + 2})"
-    chosen = ((f"{file_path} RLIKE {literal(pattern)}", literal(name)) for pattern, name in (stage_tables or {}).items())
+    chosen = (
+        (f"{file_path} RLIKE {literal(pattern)}", literal(name)) for pattern, name in (stage_tables or {}).items()
+    )
     return reader.load(without_globs(location), recursiveFileLookup=True).selectExpr(
         f"{file_path} AS file_path",
         f"{first_match(chosen)} AS stage_table",

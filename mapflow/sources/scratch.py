@@ -8,14 +8,15 @@ join strategy is chosen.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import lru_cache
+from functools import cache, wraps
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from mapflow.session import Result
 from mapflow.sources.storage import FileSystem, Written, file_system, unique_name, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,6 +48,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.release()
 
 
+def frees_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Give a job of ``(warehouse, ...)`` a scope of its own. All it returns must lie in the warehouse."""
+
+    @wraps(job)
+    def scoped(warehouse, *args, **options) -> Result:
+        with scratch_scope(warehouse.spark):
+            return job(warehouse, *args, **options)
+
+    return scoped
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -57,6 +69,6 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
-@lru_cache(maxsize=None)
+@cache
 def _application_folder(context: SparkContext, shared: str) -> str:
     return FileSystem(context, shared).temporary_folder(shared).path

@@ -21,7 +21,12 @@ import pyarrow as pa
 
 ROW_SCHEMA = "file_path string, sheet_row bigint, row_above bigint, cells array<string>"
 
-_ARROW_TYPES = {"file_path": pa.string(), "sheet_row": pa.int64(), "row_above": pa.int64(), "cells": pa.list_(pa.string())}
+_ARROW_TYPES = {
+    "file_path": pa.string(),
+    "sheet_row": pa.int64(),
+    "row_above": pa.int64(),
+    "cells": pa.list_(pa.string()),
+}
 _ROWS_PER_BATCH = 4096
 _DAMAGE = (BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError, RuntimeError)
 

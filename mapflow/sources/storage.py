@@ -76,7 +76,11 @@ class FileSystem:
     def claim(self, draft: str, path: str) -> bool:
         """Give a finished file its name, unless another writer has taken that name."""
         with _RENAME_LOCK:
-            return not self.exists(path) and self._fs.rename(self._path(draft), self._path(path))
+            if not self.exists(path) and self._fs.rename(self._path(draft), self._path(path)):
+                return True
+        if not self.exists(path):
+            raise OSError(f"cannot rename {draft} to {path}")
+        return False
 
     def temporary_folder(self, parent: str) -> TemporaryFolder:
         path = f"{parent}/mapflow-{unique_name()}"

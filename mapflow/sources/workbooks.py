@@ -5,16 +5,17 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from mapflow.errors import Problem, Rejected
 from mapflow.functions.csv_text import join_cells
 from mapflow.functions.naming import column_names
 from mapflow.functions.sql import exprs, text_array
 from mapflow.functions.text import trimmed
-from mapflow.operators.partitioning import join_lookup
+from mapflow.operators.partitioning import join_lookup, shuffle_partitions
 from mapflow.session import union_all
 from mapflow.sources import sheet_reader
-from mapflow.sources.landing import FILE_COLUMNS, FOLDER, STEM, SUFFIX, VERDICT_COLUMNS
+from mapflow.sources.landing import FILE_COLUMNS, FOLDER, STEM, SUFFIX, VERDICT_COLUMNS, Extract, read_landing_folder
 from mapflow.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sheet_reader)
@@ -52,6 +53,15 @@ def parse_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
     )
 
 
+def read_workbook(spark: SparkSession, path: str, sheet: str | None = None) -> Extract:
+    """Read one workbook by itself. Raises ``Rejected`` if it is unreadable or empty."""
+    parsed = parse_workbooks(read_landing_folder(spark, path), sheet)
+    head = parsed.where("NOT is_record").first()
+    if head is None or head.reason:
+        raise Rejected(f"extract {path}", [Problem(head.reason if head else "empty")])
+    return Extract(head.cells, parsed.where("is_record").select("record_no", "cells"))
+
+
 def write_conversions(parsed: DataFrame, path: str) -> None:
     """Write each accepted workbook as CSV text, under ``folder=<its folder>/stem=<its stem>``.
 
@@ -60,7 +70,9 @@ def write_conversions(parsed: DataFrame, path: str) -> None:
     lines = parsed.where("reason IS NULL").selectExpr(
         f"{FOLDER} AS folder", f"{STEM} AS stem", "file_path", "record_no", f"{join_cells('cells')} AS line"
     )
-    ordered = lines.repartition("file_path").sortWithinPartitions("folder", "stem", "file_path", "record_no")
+    # The cost lies in the number of files, so adaptive execution must not merge the tasks by their bytes.
+    tasks = shuffle_partitions(parsed.sparkSession)
+    ordered = lines.repartition(tasks, "file_path").sortWithinPartitions("folder", "stem", "file_path", "record_no")
     ordered.select("folder", "stem", "line").write.partitionBy("folder", "stem").text(path, lineSep="\r\n")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from mapflow.functions import casts
@@ -27,10 +29,14 @@ def daily_totals_feed(warehouse: Warehouse, transactions: DataFrame, late_after_
         "late_rows": f"count_if(datediff(date(landed_at), trade_date) > {late_after_days})",
     }
     totals = typed.groupBy("trade_date").agg(*exprs(*aliased(figures)))
-    return aggregate_feed(warehouse, warehouse.table(Area.EVIDENCE, "daily_totals"), "daily totals", totals, ["trade_date"])
+    return aggregate_feed(
+        warehouse, warehouse.table(Area.EVIDENCE, "daily_totals"), "daily totals", totals, ["trade_date"]
+    )
 
 
-def open_differences_feed(warehouse: Warehouse, staged: DataFrame, staged_key: str, loaded: DataFrame, loaded_key: str) -> Feed:
+def open_differences_feed(
+    warehouse: Warehouse, staged: DataFrame, staged_key: str, loaded: DataFrame, loaded_key: str
+) -> Feed:
     """Keep the keys that have different row counts in a staged stream and in a stream of loaded rows.
 
     A key is ``missing`` while the target has fewer rows, an ``orphan`` if it was never staged, and a
@@ -40,8 +46,11 @@ def open_differences_feed(warehouse: Warehouse, staged: DataFrame, staged_key: s
     sides = staged.selectExpr(f"{trimmed(quoted(staged_key))} AS key", "true AS is_staged").unionByName(
         loaded.selectExpr(f"{quoted(loaded_key)} AS key", "false AS is_staged")
     )
-    counts = sides.groupBy("key").agg(*exprs("count_if(is_staged) AS staged_rows", "count_if(NOT is_staged) AS loaded_rows"))
+    counts = sides.groupBy("key").agg(
+        *exprs("count_if(is_staged) AS staged_rows", "count_if(NOT is_staged) AS loaded_rows")
+    )
     state = "CASE WHEN loaded_rows < staged_rows THEN 'missing' WHEN staged_rows = 0 THEN 'orphan' ELSE 'duplicate' END"
     table = warehouse.table(Area.EVIDENCE, "open_differences", loaded_key)
     differences = counts.selectExpr("*", f"IF(staged_rows = loaded_rows, NULL, {state}) AS state")
-    return aggregate_feed(warehouse, table, f"differences in {loaded_key}", differences, ["key"], keep="state IS NOT NULL")
+    feed = aggregate_feed(warehouse, table, f"differences in {loaded_key}", differences, ["key"], "state IS NOT NULL")
+    return replace(feed, has_large_state=True)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mapflow.functions.sql import aliased, exprs, quoted
 from mapflow.operators.ordering import pick_per_key
-from mapflow.session import empty_frame
+from mapflow.session import default_settings, empty_frame
 from mapflow.sources.scratch import scratch_scope
 from mapflow.sources.storage import file_system, without_globs
 from mapflow.sources.tables import Mark, Table
@@ -22,6 +22,15 @@ from mapflow.sources.warehouse import Warehouse
 
 MAX_ROLLUP_PARTS = 16
 
+# For state that grows with the data. Spark's default store holds all of it on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 Fold = Callable[[DataFrame], DataFrame]
 
 
@@ -53,6 +62,7 @@ class Feed:
     output: Table
     result: Callable[[], DataFrame]
     output_mode: str = "append"
+    has_large_state: bool = False
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the feed, for example with ``processingTime="1 minute"``."""
@@ -63,7 +73,8 @@ class Feed:
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(take)
         writer = writer.option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with default_settings(self.warehouse.spark, _STATE_ON_DISK if self.has_large_state else {}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Take in all that has arrived, stop, and return the result."""

@@ -56,4 +56,5 @@ def first_delivery_feed(warehouse: Warehouse, rows: DataFrame, id_column: str, t
         table.publish(table.prepare(batch), mark=mark)
 
     name = f"first deliveries to {table_name}"
-    return Feed(warehouse, name, survivors.unionByName(anonymous), take_batch, table, table.read, "update")
+    kept = survivors.unionByName(anonymous)
+    return Feed(warehouse, name, kept, take_batch, table, table.read, "update", has_large_state=True)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from mapflow.functions.sql import aliased, exprs, quoted
+from mapflow.functions.sql import aliased, quoted
 from mapflow.jobs.merge import has_key
 from mapflow.jobs.runs import FAIL, PASS, Run, quarantine_table
 from mapflow.operators.checks import verdict
@@ -36,10 +36,12 @@ def load_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame) ->
         if target.has(mark):
             return
         run = Run.begin("stream", bind(warehouse, mapping, staged=batch))
-        part, _ = concurrently(warehouse.spark, (run.prepare_good_rows, lambda: quarantine.append(run.failures(), mark)))
+        part, _ = concurrently(
+            warehouse.spark, (run.prepare_good_rows, lambda: quarantine.append(run.failures(), mark))
+        )
         run.log(FAIL if run.failed_rows else PASS, f"batch {mark.step}", run.good_rows, mark=mark)
         # The target comes last, so a replayed batch is judged against the same target again.
-        target.publish(part, mark=mark, based_on=run.plan.target_snapshot.version)
+        run.plan.publish(part, schema=part.schema, mark=mark, extent=run.extent_with_good_rows)
 
     def result() -> DataFrame:
         values = (quoted(column.column_name) for column in mapping.value_columns)
@@ -93,7 +95,10 @@ def current_state_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataF
         run = Run.begin("stream", bind(warehouse, mapping, staged=batch))
         keyed = run.rows.where(f"{IS_GOOD} AND {has_key(mapping)}")
         states = keyed.selectExpr(*map(quoted, mapping.mapped_columns), ROW_NO, "1L AS rows_seen")
-        steps = (lambda: current.add(fold(states), mark), lambda: quarantine.append(run.failures(has_key(mapping)), mark))
+        steps = (
+            lambda: current.add(fold(states), mark),
+            lambda: quarantine.append(run.failures(has_key(mapping)), mark),
+        )
         concurrently(warehouse.spark, steps)
 
     return Feed(warehouse, f"current state of {mapping.name}", rows, take_batch, current.table, current.read)
@@ -102,7 +107,9 @@ def current_state_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataF
 def unknown_code_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame) -> Feed:
     """Keep the list of arriving codes that a value map or lookup of the mapping cannot match."""
     mapping = bind(warehouse, mapping, staged=rows).mapping
-    fold = combining(["target_column", "code", "rule_type"], {"row_count": "sum", "first_row_no": "min", "last_row_no": "max"})
+    fold = combining(
+        ["target_column", "code", "rule_type"], {"row_count": "sum", "first_row_no": "min", "last_row_no": "max"}
+    )
     codes = Rollup(quarantine_table(warehouse, mapping.name, "unknown_codes"), fold)
 
     def take_batch(batch: DataFrame, mark: Mark) -> None:

@@ -9,17 +9,32 @@ from itertools import combinations, count
 
 from tests.model import cells, files, migration
 from tests.model.cells import code, fold, render, to_places, total, trim
-from tests.model.migration import apply_mapping, grouped, highest_id, in_id_order, mapping_named, run_load, run_validation
+from tests.model.migration import (
+    apply_mapping,
+    grouped,
+    highest_id,
+    in_id_order,
+    mapping_named,
+    run_load,
+    run_validation,
+)
 
 LEDGER = "share_registry_transactions"
-MAIN = ("company_to_prod", "shareholders_to_prod", "corporate_actions_to_prod", "transactions_to_prod", "holdings_to_prod")
+MAIN = (
+    "company_to_prod",
+    "shareholders_to_prod",
+    "corporate_actions_to_prod",
+    "transactions_to_prod",
+    "holdings_to_prod",
+)
 TEXT_COLUMNS = {
-    "stg_companies": "internal_identifier company_name currency ticker exchange isin shares_outstanding status listing_date",
+    "stg_companies": """internal_identifier company_name currency ticker exchange isin shares_outstanding status
+        listing_date""",
     "stg_shareholders": """holder_id holder_type holder_name residency_country currency holder_status drp_flag
         holder_reference_type holder_reference_number communication_preference holder_category
         initial_allocation_flag holder_id_2""",
-    "stg_corporate_actions": """action_id identifier action_type ex_date record_date payment_date effective_date drp_price
-        amount_per_unit stock_split_ratio""",
+    "stg_corporate_actions": """action_id identifier action_type ex_date record_date payment_date effective_date
+        drp_price amount_per_unit stock_split_ratio""",
     "stg_transactions": "txn_id identifier holder txn_type units txn_date description",
     "stg_holdings": "holder_id holder identifier units as_of_date",
 }
@@ -97,7 +112,9 @@ def landing_schema_drift(tables):
                 **file,
                 "missing_columns": missing,
                 "extra_columns": [name for name in csv.names if name not in usual],
-                "is_reordered": [name for name in usual if name in csv.names] != [name for name in csv.names if name in usual],
+                "is_reordered": [name for name in usual if name in csv.names] != [
+                    name for name in csv.names if name in usual
+                ],
                 "broken_mappings": sorted(
                     mapping["mapping_name"]
                     for mapping in _runnable(tables)
@@ -111,30 +128,71 @@ def ingest_landing_folder(tables):
     for file, csv in _csv_files(tables):
         counts = {"column_count": len(csv.header), "expected_rows": csv.filled, "loaded_rows": len(csv.records)}
         status = "REJECTED" if csv.reason else "COMPLETE" if csv.filled == len(csv.records) else "WARNING"
-        name = files.safe_name(files.path_parts(file["file_path"])[2]) if file["stage_table"] is None else file["stage_table"]
-        yield {**file, "stage_name": name, "status": status, "reason": csv.reason, **(dict.fromkeys(counts) if csv.reason else counts)}
+        name = (
+            files.safe_name(files.path_parts(file["file_path"])[2])
+            if file["stage_table"] is None
+            else file["stage_table"]
+        )
+        yield {
+            **file,
+            "stage_name": name,
+            "status": status,
+            "reason": csv.reason,
+            **(dict.fromkeys(counts) if csv.reason else counts),
+        }
 
 
 def ingest_csv_rows(tables):
     for file, csv in _csv_files(tables):
         names = csv.names
-        yield from ({**file, "record_no": no, "column_names": names, "cells": row} for no, row in enumerate(csv.records, 1))
+        yield from (
+            {**file, "record_no": no, "column_names": names, "cells": row} for no, row in enumerate(csv.records, 1)
+        )
 
 
 def ingest_workbook_rows(tables):
     for file in tables["landing_files"]:
         if files.path_parts(file["file_path"])[3] == "xlsx":
-            yield from ({**file, "sheet_row": no, "cells": row} for no, row in enumerate(files.read_workbook(file["file_bytes"]), 1))
+            yield from (
+                {**file, "sheet_row": no, "cells": row}
+                for no, row in enumerate(files.read_workbook(file["file_bytes"]), 1)
+            )
+
+
+def ingestion_history(tables):
+    for file in source_inventory(tables):
+        if file["needs_conversion"]:
+            rows = files.read_workbook(file["file_bytes"])
+        else:
+            csv = files.read_csv(file["file_bytes"])
+            rows = [] if csv.reason else [csv.header, *csv.records]
+        if rows:
+            origin = {"source_file": file["file_path"], "stage_name": file["stage_table"] or file["default_table"]}
+            yield {
+                **origin,
+                "was_converted": file["needs_conversion"],
+                "column_count": len(rows[0]),
+                "loaded_rows": len(rows) - 1,
+            }
 
 
 def restage_later_batches(tables):
-    deliveries = grouped(_csv_files(tables), lambda each: (files.path_parts(each[0]["file_path"])[0], each[0]["stage_table"]))
+    deliveries = grouped(
+        _csv_files(tables), lambda each: (files.path_parts(each[0]["file_path"])[0], each[0]["stage_table"])
+    )
     for (folder, table), group in deliveries.items():
         if table is not None and (loaded := [(file, csv) for file, csv in group if not csv.reason]):
             file, csv = loaded[-1]
             history = {"files_loaded": len(loaded), "files_rejected": len(group) - len(loaded)}
             ever = sum(len(each.records) for _, each in loaded)
-            yield {**file, "folder": folder, "column_names": csv.names, "row_count": len(csv.records), **history, "rows_ever_loaded": ever}
+            yield {
+                **file,
+                "folder": folder,
+                "column_names": csv.names,
+                "row_count": len(csv.records),
+                **history,
+                "rows_ever_loaded": ever,
+            }
 
 
 def stage_typed_table(tables):
@@ -146,12 +204,21 @@ def files_to_production(tables):
     for file, csv in _csv_files(tables):
         if file["stage_table"] != "stg_transactions":
             continue
-        result = {**file, "source_rows": None, "failed_rows": None, "inserted_rows": 0, "inserted_units": 0, "first_transaction_id": None}
+        result = {
+            **file,
+            "source_rows": None,
+            "failed_rows": None,
+            "inserted_rows": 0,
+            "inserted_units": 0,
+            "first_transaction_id": None,
+        }
         if csv.reason or set(TEXT_COLUMNS["stg_transactions"]) - set(csv.names):
             yield {**result, "outcome": "BAD_FILE" if csv.reason else "BAD_SCHEMA"}
             continue
         names = csv.names
-        rows = apply_mapping(tables, mapping_named(tables, "transactions_to_prod"), [dict(zip(names, row)) for row in csv.records])
+        rows = apply_mapping(
+            tables, mapping_named(tables, "transactions_to_prod"), [dict(zip(names, row)) for row in csv.records]
+        )
         failed = sum(bool(row.error_kind) for row in rows)
         result |= {"outcome": "FAIL" if failed else "PASS", "source_rows": len(rows), "failed_rows": failed}
         if rows and not failed:
@@ -240,7 +307,9 @@ def replace_holdings_by_company(tables):
 
 
 def insert_new_transactions(tables):
-    held, new_ids = {None, *(row["source_transaction_id"] for row in tables[LEDGER])}, count(highest_id(tables[LEDGER]) + 1)
+    held, new_ids = {None, *(row["source_transaction_id"] for row in tables[LEDGER])}, count(
+        highest_id(tables[LEDGER]) + 1
+    )
     for row in _good(tables, "transactions_to_prod"):
         if row.stored["source_transaction_id"] not in held:
             held.add(row.stored["source_transaction_id"])
@@ -269,7 +338,9 @@ def validate_transactions(tables):
 
 
 def _findings(tables, name):
-    return [each for each in migration.list_findings(tables, mapping_named(tables, name)) if each["finding"] != "matched"]
+    return [
+        each for each in migration.list_findings(tables, mapping_named(tables, name)) if each["finding"] != "matched"
+    ]
 
 
 def validate_holdings(tables):
@@ -292,7 +363,13 @@ def validate_registered_mappings(tables):
 def validation_report(tables):
     for section, found in grouped(_findings(tables, "shareholders_to_prod"), lambda each: each["finding"]).items():
         for no, each in enumerate(sorted(found, key=lambda each: each["row_ref"])[:25], 1):
-            yield {**each, "section": section, "line_no": no, "section_total": len(found), "more_rows": max(len(found) - 25, 0)}
+            yield {
+                **each,
+                "section": section,
+                "line_no": no,
+                "section_total": len(found),
+                "more_rows": max(len(found) - 25, 0),
+            }
 
 
 def validate_filtered_load(tables):
@@ -313,7 +390,9 @@ def migration_rehearsal(tables):
 
 def evidence_diff(tables):
     before, after = (
-        Counter((each["key"][0], each["finding"], each["column_name"]) for each in _findings(tables, name) if each["key"])
+        Counter(
+            (each["key"][0], each["finding"], each["column_name"]) for each in _findings(tables, name) if each["key"]
+        )
         for name in ("shareholders_to_prod", "shareholders_lenient")
     )
     for group in before.keys() | after.keys():
@@ -334,7 +413,9 @@ def declared_invariants(tables):
 def mismatch_by_column(tables):
     for name in MAIN[:2]:
         mapping = mapping_named(tables, name)
-        pairs = list(migration.pair_up(_expected(tables, name), tables[mapping["target_table"]], mapping["validation_key"]))
+        pairs = list(
+            migration.pair_up(_expected(tables, name), tables[mapping["target_table"]], mapping["validation_key"])
+        )
         for column in {rule["target_column"] for rule in mapping["column_rules"]} - set(mapping["validation_key"]):
             values = [(wanted.values[column], found[column]) for _, _, wanted, found in pairs if wanted and found]
             differing = [(wanted, found) for wanted, found in values if wanted != found]
@@ -364,7 +445,11 @@ def row_pairing(tables):
 def mapping_preflight(tables):
     for mapping in tables["mapping_registry"]:
         for no, problem in enumerate(_problems(mapping), 1):
-            yield dict(zip(("problem", "target_column", "detail"), problem), mapping_name=mapping["mapping_name"], problem_no=no)
+            yield dict(
+                zip(("problem", "target_column", "detail"), problem),
+                mapping_name=mapping["mapping_name"],
+                problem_no=no,
+            )
 
 
 def discarded_column_audit(tables):
@@ -399,7 +484,13 @@ def mapping_change_impact(tables):
 
         for (value, before, after), group in grouped(versions, outcome).items():
             if before != after:
-                yield {**rule, "source_value": value, "result_before": before, "result_after": after, **_span([g[0] for g in group])}
+                yield {
+                    **rule,
+                    "source_value": value,
+                    "result_before": before,
+                    "result_after": after,
+                    **_span([g[0] for g in group]),
+                }
 
 
 def rule_precheck(tables):
@@ -408,7 +499,13 @@ def rule_precheck(tables):
         for rule in mapping_named(tables, name)["column_rules"]:
             filled = sum(row.values[rule["target_column"]] is not None for row in rows)
             failed = sum(rule["target_column"] in row.faults for row in rows)
-            yield {**rule, "mapping_name": name, "filled_rows": filled, "failed_rows": failed, "null_rows": len(rows) - filled - failed}
+            yield {
+                **rule,
+                "mapping_name": name,
+                "filled_rows": filled,
+                "failed_rows": failed,
+                "null_rows": len(rows) - filled - failed,
+            }
 
 
 def failure_profile(tables):
@@ -421,12 +518,24 @@ def failure_profile(tables):
 
 
 def failure_report(tables):
-    sources = {rule["target_column"]: rule["source_column"] for rule in mapping_named(tables, "holdings_to_prod")["column_rules"]}
+    sources = {
+        rule["target_column"]: rule["source_column"]
+        for rule in mapping_named(tables, "holdings_to_prod")["column_rules"]
+    }
     rows = _mapped(tables, "holdings_to_prod")
     failing = [(place, row) for place, row in enumerate(rows, 1) if row.error_kind]
-    totals = {"failed_rows": len(failing), "would_insert": len(rows) - len(failing), "more_rows": max(len(failing) - 25, 0)}
+    totals = {
+        "failed_rows": len(failing),
+        "would_insert": len(rows) - len(failing),
+        "more_rows": max(len(failing) - 25, 0),
+    }
     for place, row in failing[:25]:
-        yield {**row.reported, "scan_position": place, "raw_value": row.source.get(sources.get(row.error_column)), **totals}
+        yield {
+            **row.reported,
+            "scan_position": place,
+            "raw_value": row.source.get(sources.get(row.error_column)),
+            **totals,
+        }
 
 
 def rule_failure_quarantine(tables):
@@ -436,7 +545,13 @@ def rule_failure_quarantine(tables):
         for rule in mapping["column_rules"]:
             if kind := row.faults.get(column := rule["target_column"]):
                 cell = {"sql_type": types[column], "error_kind": kind, "raw_value": row.source[rule["source_column"]]}
-                yield {**rule, "row_no": row.row_no, **cell, "is_first": column == row.error_column, "row_errors": len(row.faults)}
+                yield {
+                    **rule,
+                    "row_no": row.row_no,
+                    **cell,
+                    "is_first": column == row.error_column,
+                    "row_errors": len(row.faults),
+                }
 
 
 def constraint_violations(tables):
@@ -449,7 +564,9 @@ def constraint_violations(tables):
                 yield {"row_no": row.row_no, "column_name": name, "violation": kind}
         if key := row.values["source_transaction_id"]:
             kinds = [kind for kind in held if key in held[kind]]
-            yield from ({"row_no": row.row_no, "column_name": "source_transaction_id", "violation": kind} for kind in kinds)
+            yield from (
+                {"row_no": row.row_no, "column_name": "source_transaction_id", "violation": kind} for kind in kinds
+            )
             held["repeated"].add(key)
 
 
@@ -492,11 +609,22 @@ def expression_template(tables):
         raw = {name: value or "" for name, value in row.items()}
         cents = cells.ledger_units(raw["units"] + "e2")
         texts = {"trade_ref": "{txn_type}:{txn_id}/{identifier} {{as sent}}", "memo": "{description} {txn_type}"}
-        yield {**row, **{name: trim(text.format(**raw)) for name, text in texts.items()}, "unit_cents": cents, "cents_failed": cents is None}
+        yield {
+            **row,
+            **{name: trim(text.format(**raw)) for name, text in texts.items()},
+            "unit_cents": cents,
+            "cents_failed": cents is None,
+        }
 
 
 def column_profile(tables):
-    casts = {"number": cells.number, "whole": cells.whole, "boolean": cells.boolean, "date": cells.day, "timestamp": cells.moment}
+    casts = {
+        "number": cells.number,
+        "whole": cells.whole,
+        "boolean": cells.boolean,
+        "date": cells.day,
+        "timestamp": cells.moment,
+    }
     for table, columns in TEXT_COLUMNS.items():
         for column in columns:
             values = Counter(trim(row[column]) for row in tables[table])
@@ -509,7 +637,10 @@ def column_profile(tables):
                 "min_value": min(values, default=None),
                 "max_value": max(values, default=None),
                 "max_length": max(map(len, values), default=None),
-                **{f"{kind}_rows": sum(n for value, n in values.items() if cast(value) is not None) for kind, cast in casts.items()},
+                **{
+                    f"{kind}_rows": sum(n for value, n in values.items() if cast(value) is not None)
+                    for kind, cast in casts.items()
+                },
             }
 
 
@@ -521,23 +652,65 @@ def minimal_key_discovery(tables):
     for chosen in enough:
         if not any(set(other) < set(chosen) for other in enough):
             counts = {"distinct_keys": distinct[chosen], "distinct_rows": distinct[sets[-1]]}
-            yield {"key_columns": " + ".join(chosen), "key_size": len(chosen), "has_measure": "units" in chosen, **counts}
+            yield {
+                "key_columns": " + ".join(chosen),
+                "key_size": len(chosen),
+                "has_measure": "units" in chosen,
+                **counts,
+            }
+
+
+def lookup_candidates(tables):
+    def keys_by_column(*names):
+        texts = (
+            (name, column, cell)
+            for name in names
+            for row in tables[name]
+            for column, cell in row.items()
+            if isinstance(cell, str)
+        )
+        by_column = grouped(texts, lambda text: text[:2])
+        return {
+            column: Counter(fold(text[2]) for text in group if fold(text[2])) for column, group in by_column.items()
+        }
+
+    masters = keys_by_column("company_master", "shareholder_master", "ref_codes")
+    for staged, used in keys_by_column(*TEXT_COLUMNS).items():
+        for master, held in masters.items():
+            resolved, ambiguous = (sum(uses for key, uses in used.items() if held[key] > least) for least in (0, 1))
+            if 2 * resolved >= used.total() > 0:
+                names = zip(("table_name", "column_name", "lookup_table", "match_column"), staged + master)
+                yield dict(names, resolved_rows=resolved, ambiguous_rows=ambiguous, filled_rows=used.total())
 
 
 def lookup_miss_suggestions(tables):
-    master = {fold(row["shareholder_name"]): row for row in in_id_order(tables["shareholder_master"]) if fold(row["shareholder_name"])}
+    master = {
+        fold(row["shareholder_name"]): row
+        for row in in_id_order(tables["shareholder_master"])
+        if fold(row["shareholder_name"])
+    }
     for key, uses in Counter(fold(row["holder"]) for row in tables["stg_transactions"]).items():
         if key and key not in master:
             possible = (name for name in master if abs(len(name) - len(key)) <= 2 and len(set(name) ^ set(key)) <= 4)
             ranked = ((cells.edit_distance(key, name), -master[name]["shareholder_id"], name) for name in possible)
             distance, _, name = min(ranked, default=(3, None, None))
-            found = (master[name]["shareholder_id"], master[name]["shareholder_name"], distance) if distance <= 2 else [None] * 3
-            yield dict(zip(("shareholder_id", "suggested_name", "edit_distance"), found), lookup_key=key, row_count=uses)
+            found = (
+                (master[name]["shareholder_id"], master[name]["shareholder_name"], distance)
+                if distance <= 2
+                else [None] * 3
+            )
+            yield dict(
+                zip(("shareholder_id", "suggested_name", "edit_distance"), found), lookup_key=key, row_count=uses
+            )
 
 
 def holder_identity_clusters(tables):
     def links(row):
-        return [(name, fold(row[name])) for name in ("holder_id", "holder_name", "holder_reference_number") if fold(row[name])]
+        return [
+            (name, fold(row[name]))
+            for name in ("holder_id", "holder_name", "holder_reference_number")
+            if fold(row[name])
+        ]
 
     rows, placed = in_id_order(tables["stg_shareholders"]), set()
     sharing = grouped(((link, row) for row in rows for link in links(row)), lambda pair: pair[0])
@@ -550,31 +723,50 @@ def holder_identity_clusters(tables):
                     placed.add(other["row_no"])
                     members.append(other)
         names = {fold(row["holder_name"]) for row in members} - {None}
-        yield from ({**row, "cluster_id": first["row_no"], "cluster_rows": len(members), "cluster_names": len(names)} for row in members)
+        yield from (
+            {**row, "cluster_id": first["row_no"], "cluster_rows": len(members), "cluster_names": len(names)}
+            for row in members
+        )
 
 
 def stage_vs_target_counts(tables):
     for mapping in tables["mapping_registry"]:
-        counts, loaded = dict.fromkeys(("staging_rows", "filtered_rows", "variance")), len(tables.get(mapping["target_table"], []))
+        counts, loaded = dict.fromkeys(("staging_rows", "filtered_rows", "variance")), len(
+            tables.get(mapping["target_table"], [])
+        )
         if mapping["source_table"] in tables:
             kept = len(migration.source_rows(tables, mapping))
-            counts = {"staging_rows": len(tables[mapping["source_table"]]), "filtered_rows": kept, "variance": kept - loaded}
+            counts = {
+                "staging_rows": len(tables[mapping["source_table"]]),
+                "filtered_rows": kept,
+                "variance": kept - loaded,
+            }
         yield {**mapping, **counts, "production_rows": loaded}
 
 
 def extract_control_totals(tables):
     issuers = grouped(tables["stg_companies"], lambda row: fold(row["isin"]))
-    sides = [grouped(tables[name], lambda row: fold(row["identifier"])) for name in ("stg_transactions", "stg_holdings")]
+    sides = [
+        grouped(tables[name], lambda row: fold(row["identifier"])) for name in ("stg_transactions", "stg_holdings")
+    ]
     for key in {*issuers, *sides[0], *sides[1]} - {None}:
         stated = to_places(cells.number(issuers[key][0]["shares_outstanding"]), 8) if len(issuers[key]) == 1 else None
         ledger, snapshot = (total(to_places(cells.number(row["units"]), 8) for row in side[key]) for side in sides)
-        invalid = sum(bool(trim(row["units"])) and cells.number(row["units"]) is None for side in sides for row in side[key])
+        invalid = sum(
+            bool(trim(row["units"])) and cells.number(row["units"]) is None for side in sides for row in side[key]
+        )
         figures = {"outstanding": stated, "ledger_units": ledger, "snapshot_units": snapshot, "invalid_cells": invalid}
-        yield {"security_key": key, **figures, "status": "PASS" if stated is not None and stated == ledger == snapshot else "FAIL"}
+        yield {
+            "security_key": key,
+            **figures,
+            "status": "PASS" if stated is not None and stated == ledger == snapshot else "FAIL",
+        }
 
 
 def split_adjusted_units(tables):
-    issuers = {fold(row["isin"]): row["company_id"] for row in in_id_order(tables["company_master"]) if fold(row["isin"])}
+    issuers = {
+        fold(row["isin"]): row["company_id"] for row in in_id_order(tables["company_master"]) if fold(row["isin"])
+    }
     splits = {}
     for row in in_id_order(tables["stg_corporate_actions"]):
         day, ratio = cells.day(row["effective_date"]), cells.number(row["stock_split_ratio"])
@@ -589,7 +781,9 @@ def split_adjusted_units(tables):
 
 
 def stream_landing_ingest(tables):
-    for (table, day), group in grouped(_csv_files(tables), lambda each: (each[0]["stage_table"], each[0]["modified_at"].date())).items():
+    for (table, day), group in grouped(
+        _csv_files(tables), lambda each: (each[0]["stage_table"], each[0]["modified_at"].date())
+    ).items():
         loaded = [csv for _, csv in group if not csv.reason]
         yield {
             "stage_table": table,
@@ -630,7 +824,9 @@ def stream_batch_verdicts(tables):
 
 
 def stream_upsert_holdings(tables):
-    positions = grouped(_good(tables, "holdings_to_prod"), lambda row: (row.stored["company_id"], row.stored["shareholder_id"]))
+    positions = grouped(
+        _good(tables, "holdings_to_prod"), lambda row: (row.stored["company_id"], row.stored["shareholder_id"])
+    )
     for key, rows in positions.items():
         if None not in key:
             latest = max(rows, key=lambda row: (str(row.stored["as_of_date"] or ""), row.row_no))
@@ -649,4 +845,10 @@ def stream_control_totals(tables):
     for day, rows in grouped(tables["stg_transactions"], lambda row: cells.day(row["txn_date"])).items():
         units = [cells.ledger_units(row["units"]) for row in rows if trim(row["units"])]
         late = sum((row["landed_at"].date() - day).days > 2 for row in rows) if day else 0
-        yield {"trade_date": day, "row_count": len(rows), "total_units": total(units, 0), "bad_units": units.count(None), "late_rows": late}
+        yield {
+            "trade_date": day,
+            "row_count": len(rows),
+            "total_units": total(units, 0),
+            "bad_units": units.count(None),
+            "late_rows": late,
+        }

@@ -89,7 +89,10 @@ def read_workbook(content):
     def text_in(element, tag):
         return "".join(node.data for child in element.getElementsByTagName(tag) for node in child.childNodes)
 
-    links = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("_rels/workbook.xml.rels", "Relationship")}
+    links = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in elements("_rels/workbook.xml.rels", "Relationship")
+    }
     strings = [text_in(item, "t") for item in elements("sharedStrings.xml", "si")]
     formats = [int(style.getAttribute("numFmtId")) for style in elements("styles.xml", "cellXfs")[0].childNodes]
     grid = {}

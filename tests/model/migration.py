@@ -120,7 +120,11 @@ def _rule_text(rule, known, row):
     key = code(cell) if kind == "VALUE_MAP" else fold(cell)
     if key is None or key in known:
         return None if key is None or known[key] is None else str(known[key]), None
-    return (rule["unmapped_default"], None) if rule["allow_unmapped"] else (None, "lookup" if kind == "LOOKUP" else "unmapped")
+    return (
+        (rule["unmapped_default"], None)
+        if rule["allow_unmapped"]
+        else (None, "lookup" if kind == "LOOKUP" else "unmapped")
+    )
 
 
 def run_load(tables, mapping, set_aside=False):
@@ -162,7 +166,11 @@ def list_findings(tables, mapping):
     ]
     pairs = pair_up([row for row in rows if not row.faults], tables.get(mapping["target_table"], []), key)
     for values, group in grouped(pairs, lambda pair: pair[0]).items():
-        about = {**blank, "key": values, "key_text": " | ".join(f"{name}={render(value)}" for name, value in zip(key, values))}
+        about = {
+            **blank,
+            "key": values,
+            "key_text": " | ".join(f"{name}={render(value)}" for name, value in zip(key, values)),
+        }
         wanted, found = (sum(pair[side] is not None for pair in group) for side in (2, 3))
         if 0 < wanted < found:
             counts = {"expected": str(wanted), "actual": str(found)}
@@ -174,7 +182,13 @@ def list_findings(tables, mapping):
                 findings.append({**place, "finding": "missing" if expected else "orphan"})
                 continue
             cells = [
-                {**place, "finding": "mismatch", "column_name": name, "expected": render(value), "actual": render(actual[name])}
+                {
+                    **place,
+                    "finding": "mismatch",
+                    "column_name": name,
+                    "expected": render(value),
+                    "actual": render(actual[name]),
+                }
                 for name, value in expected.values.items()
                 if value != actual[name]
             ]
@@ -190,9 +204,15 @@ def _check(mapping, label, left, right, tolerance=0):
 
 
 def derived_checks(tables, mapping):
-    sides = [row.values for row in apply_mapping(tables, mapping) if not row.faults], tables.get(mapping["target_table"], [])
+    sides = [row.values for row in apply_mapping(tables, mapping) if not row.faults], tables.get(
+        mapping["target_table"], []
+    )
     numeric = {c["column_name"] for c in mapping["target_columns"] if c["sql_type"].startswith(("numeric", "bigint"))}
-    summed = [r["target_column"] for r in mapping["column_rules"] if r["rule_type"] == "DIRECT" and r["target_column"] in numeric]
+    summed = [
+        r["target_column"]
+        for r in mapping["column_rules"]
+        if r["rule_type"] == "DIRECT" and r["target_column"] in numeric
+    ]
     return [_check(mapping, "row count", *map(len, sides))] + [
         _check(mapping, f"sum of {name}", *(total((to_places(row[name], 8) for row in side), 0) for side in sides))
         for name in summed

@@ -68,7 +68,10 @@ def workbook(*sheets, strings=(), formats="", book_settings=""):
         "_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
         "sharedStrings.xml": f"<sst {main}>{''.join(f'<si>{item}</si>' for item in strings)}</sst>",
         "styles.xml": f"<styleSheet {main}><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>",
-        **{f"worksheets/sheet{no}.xml": f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>" for no, rows in numbered},
+        **{
+            f"worksheets/sheet{no}.xml": f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
+            for no, rows in numbered
+        },
     }
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
@@ -78,14 +81,17 @@ def workbook(*sheets, strings=(), formats="", book_settings=""):
 
 
 def sheet_row(no, *texts):
-    cells = (f'<c r="{letter}{no}" t="inlineStr"><is><t>{text}</t></is></c>' for letter, text in zip("ABCDEFGHIJ", texts))
+    cells = (
+        f'<c r="{letter}{no}" t="inlineStr"><is><t>{text}</t></is></c>' for letter, text in zip("ABCDEFGHIJ", texts)
+    )
     return f'<row r="{no}">{"".join(cells)}</row>'
 
 
 GAPPY_WORKBOOK = workbook(
     sheet_row(1, " Name ", "Units")
     + '<row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2"><f>1+1</f><v>2.0</v></c></row>'
-    + '<row r="5"><c r="A5" s="1"><v>46023</v></c><c r="B5" s="1"><v>46023.7500001</v></c><c r="C5" t="b"><v>0</v></c></row>'
+    + '<row r="5"><c r="A5" s="1"><v>46023</v></c><c r="B5" s="1"><v>46023.7500001</v></c>'
+    + '<c r="C5" t="b"><v>0</v></c></row>'
     + '<row r="6"><c r="B6"><v>1.5E-7</v></c></row>'
     + '<row r="9"><c r="D9" s="1"/></row>'
     + sheet_row(10, " "),
@@ -101,7 +107,13 @@ WORKBOOKS = {
     "cut off.xlsx": GAPPY_WORKBOOK[:200],
 }
 
-NAMES = ["\N{GREEK CAPITAL LETTER OMEGA}\N{GREEK CAPITAL LETTER SIGMA} Nominees", "Stra\xdfe Trust", "(null)", "Ab", "x" * 300]
+NAMES = [
+    "\N{GREEK CAPITAL LETTER OMEGA}\N{GREEK CAPITAL LETTER SIGMA} Nominees",
+    "Stra\xdfe Trust",
+    "(null)",
+    "Ab",
+    "x" * 300,
+]
 
 
 def added_rows(tables):
@@ -119,28 +131,86 @@ def added_rows(tables):
     holders = [holder, f" {holder.upper()}{NBSP}", holder, *(name.lower() for name in NAMES), "b", "x" * 299, None]
     trade = {"identifier": [isin], "txn_id": ["HOT", " HOT", None, "T" * 21, "HOT"], "txn_type": ["BUY", "drp", "SELL"]}
     sound_file = HEADER + f'N1,{isin},"{holder}",BUY,1.00005,5 Jan 2026,\r\n,,,,,,\r\n'.encode()
-    files = {**CSV_FILES, **WORKBOOKS, "sound.csv": sound_file, "Sound.csv": sound_file, "Plain.csv": b"a\n", ".csv": b"a\n"}
+    files = {
+        **CSV_FILES,
+        **WORKBOOKS,
+        "sound.csv": sound_file,
+        "Sound.csv": sound_file,
+        "Plain.csv": b"a\n",
+        ".csv": b"a\n",
+    }
     return {
         "landing_files": [
-            {"file_path": folder + name, "stage_table": table, "modified_at": datetime(2026, 11, 2), "file_bytes": content}
+            {
+                "file_path": folder + name,
+                "stage_table": table,
+                "modified_at": datetime(2026, 11, 2),
+                "file_bytes": content,
+            }
             for folder, table in (("", None), ("odd.v2/sender/", "stg_transactions"))
             for name, content in files.items()
         ],
-        "stg_companies": unfilled("stg_companies") + like("stg_companies", 3, isin=[isin.lower()], shares_outstanding=["9" * 20, "2.5"]),
+        "stg_companies": unfilled("stg_companies") + like(
+            "stg_companies", 3, isin=[isin.lower()], shares_outstanding=["9" * 20, "2.5"]
+        ),
         "stg_shareholders": unfilled("stg_shareholders")
-        + like("stg_shareholders", 14, holder_name=NAMES, holder_reference_number=["R" * 51, "HOT", None], holder_status=[*BLANKS, "\xdf"]),
+        + like(
+            "stg_shareholders",
+            14,
+            holder_name=NAMES,
+            holder_reference_number=["R" * 51, "HOT", None],
+            holder_status=[*BLANKS, "\xdf"],
+        ),
         "stg_corporate_actions": unfilled("stg_corporate_actions")
-        + like("stg_corporate_actions", 12, action_type=["SPLIT"], identifier=[isin], effective_date=DATES[5:14], stock_split_ratio=["2", ".5", "0", "-3", "1.5"]),
+        + like(
+            "stg_corporate_actions",
+            12,
+            action_type=["SPLIT"],
+            identifier=[isin],
+            effective_date=DATES[5:14],
+            stock_split_ratio=["2", ".5", "0", "-3", "1.5"],
+        ),
         "stg_transactions": unfilled("stg_transactions", "batch_id", "landed_at")
-        + like("stg_transactions", len(NUMBERS), units=NUMBERS, holder=[holder], description=["", "\N{PAPERCLIP}" * 100, "d" * 101], **trade)
+        + like(
+            "stg_transactions",
+            len(NUMBERS),
+            units=NUMBERS,
+            holder=[holder],
+            description=["", "\N{PAPERCLIP}" * 100, "d" * 101],
+            **trade,
+        )
         + like("stg_transactions", len(DATES), txn_date=DATES, holder=holders, **trade),
-        "stg_holdings": unfilled("stg_holdings") + like("stg_holdings", len(DATES), as_of_date=DATES, units=NUMBERS, holder=holders, identifier=[isin]),
-        "company_master": unfilled("company_master") + like("company_master", 1, isin=[f" {isin}"], shares_outstanding=[Decimal("9" * 20)]),
+        "stg_holdings": unfilled("stg_holdings") + like(
+            "stg_holdings", len(DATES), as_of_date=DATES, units=NUMBERS, holder=holders, identifier=[isin]
+        ),
+        "company_master": unfilled("company_master") + like(
+            "company_master", 1, isin=[f" {isin}"], shares_outstanding=[Decimal("9" * 20)]
+        ),
         "shareholder_master": unfilled("shareholder_master")
-        + like("shareholder_master", 8, shareholder_name=[*NAMES, " "], holder_reference_number=["HOT", ""], communication_preference=[" E ", ""]),
+        + like(
+            "shareholder_master",
+            8,
+            shareholder_name=[*NAMES, " "],
+            holder_reference_number=["HOT", ""],
+            communication_preference=[" E ", ""],
+        ),
         "share_registry_transactions": unfilled("share_registry_transactions")
-        + like("share_registry_transactions", 70, source_transaction_id=["HOT"] * 9 + [" HOT"], transaction_description=["", None, "(null)"], transaction_date=[date(2026, 4, 3), date(1, 1, 1)]),
-        "holdings": unfilled("holdings") + like("holdings", 3, units=[Decimal("9999999999999999.9999"), Decimal("0.0001")]),
+        + like(
+            "share_registry_transactions",
+            70,
+            source_transaction_id=["HOT"] * 9 + [" HOT"],
+            transaction_description=["", None, "(null)"],
+            transaction_date=[date(2026, 4, 3), date(1, 1, 1)],
+        ),
+        "holdings": unfilled("holdings") + like(
+            "holdings", 3, units=[Decimal("9999999999999999.9999"), Decimal("0.0001")]
+        ),
         "events": unfilled("events")
-        + like("events", len(FLOATS), value=FLOATS, props=BLANKS, ts=[datetime(2026, 3, 8), datetime(2026, 3, 8, 2, 30), datetime(1, 1, 1, 0, 0, 0, 100)]),
+        + like(
+            "events",
+            len(FLOATS),
+            value=FLOATS,
+            props=BLANKS,
+            ts=[datetime(2026, 3, 8), datetime(2026, 3, 8, 2, 30), datetime(1, 1, 1, 0, 0, 0, 100)],
+        ),
     }

@@ -23,7 +23,11 @@ ORDERS = Mapping(
         TargetColumn("customer_id", "bigint"),
         TargetColumn("amount", "numeric(9,2)"),
     ),
-    (Rule.direct("code"), Rule.lookup("customer_id", "customer", "customers", "name", "customer_id"), Rule.direct("amount")),
+    (
+        Rule.direct("code"),
+        Rule.lookup("customer_id", "customer", "customers", "name", "customer_id"),
+        Rule.direct("amount"),
+    ),
     key=("code",),
 )
 

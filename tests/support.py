@@ -60,9 +60,12 @@ def assert_same_rows(actual, expected):
             return f"{value + 0.0:.12g}"
         return tuple(value) if isinstance(value, list) else value
 
-    got, wanted = (Counter(tuple(comparable(row[name]) for name in names) for row in rows) for rows in (actual, expected))
+    got, wanted = (
+        Counter(tuple(comparable(row[name]) for name in names) for row in rows) for rows in (actual, expected)
+    )
     extra, lacking = list(got - wanted), list(wanted - got)
-    assert not extra and not lacking, f"{names}: {len(extra)} unexpected {extra[:3]}, {len(lacking)} lacking {lacking[:3]}"
+    difference = f"{len(extra)} unexpected {extra[:3]}, {len(lacking)} lacking {lacking[:3]}"
+    assert not extra and not lacking, f"{names}: {difference}"
 
 
 def frame(spark, schema, rows):

@@ -24,7 +24,9 @@ ISSUED = sum(units for _, units in TRADES)
 
 def holdings_extract():
     held = ((no, sum(units for holder, units in TRADES if holder == no)) for no in range(31))
-    return "\n".join(["Holder,Identifier,Units,As Of Date", *(f"Holder {no},{ISIN},{units},31 Dec 2026" for no, units in held)])
+    return "\n".join(
+        ["Holder,Identifier,Units,As Of Date", *(f"Holder {no},{ISIN},{units},31 Dec 2026" for no, units in held)]
+    )
 
 
 def write_extracts(folder):
@@ -53,7 +55,10 @@ def write_extracts(folder):
         ],
         "trades": [
             "Txn ID,Identifier,Holder,TxnType,Units,Txn Date,Description",
-            *(f'T{no},{ISIN},HOLDER {holder},BUY,{units},2026-02-01,"one, two"' for no, (holder, units) in enumerate(TRADES)),
+            *(
+                f'T{no},{ISIN},HOLDER {holder},BUY,{units},2026-02-01,"one, two"'
+                for no, (holder, units) in enumerate(TRADES)
+            ),
         ],
     }
     folder.mkdir()
@@ -88,7 +93,12 @@ def home(spark, data_dir, tmp_path_factory):
     registered = pq.read_table(data_dir / "sf0.001" / "mapping_registry.parquet").to_pylist()
     definitions = [mapping for mapping in registered if mapping["mapping_name"] in MAIN_MAPPINGS]
     (home / "mappings.json").write_text(json.dumps(definitions, default=str))
-    tables = ("issuer=stg_companies", "holders=stg_shareholders", "actions=stg_corporate_actions", "trades=stg_transactions")
+    tables = (
+        "issuer=stg_companies",
+        "holders=stg_shareholders",
+        "actions=stg_corporate_actions",
+        "trades=stg_transactions",
+    )
     for command in (
         ["register", f"{home}/mappings.json"],
         ["setup"],
@@ -118,7 +128,13 @@ def test_from_files_to_a_validated_register(migration):
 
     migration.run("ingest", migration.file("holdings.csv", holdings_extract()), "--table", "stg_holdings")
     assert "already published" in migration.run("chain", *MAIN_MAPPINGS, "--name", "go-live")
-    assert migration.counts("company_master", "shareholder_master", "corporate_actions", LEDGER, "holdings") == [1, 100, 3, 128, 31]
+    assert migration.counts("company_master", "shareholder_master", "corporate_actions", LEDGER, "holdings") == [
+        1,
+        100,
+        3,
+        128,
+        31,
+    ]
     assert tuples(migration.warehouse.read(LEDGER), "sum(units)", "count(shareholder_id)") == [(ISSUED, 128)]
     for name in MAIN_MAPPINGS[:-1]:
         migration.run("validate", name)
@@ -139,7 +155,9 @@ def test_a_mapping_is_exported_revised_and_registered_again(migration):
     definition = json.loads(migration.run("export", "transactions_to_prod"))
     collision = migration.file("revised.json", json.dumps({**definition, "target_table": "trade_copies"}))
     assert "refused" in migration.run("register", collision, exit_code=2)
-    copy = migration.file("revised.json", json.dumps({**definition, "mapping_name": "copies", "target_table": "trade_copies"}))
+    copy = migration.file(
+        "revised.json", json.dumps({**definition, "mapping_name": "copies", "target_table": "trade_copies"})
+    )
     assert "created" in migration.run("register", copy)
     assert "BAD_SCHEMA" in migration.run("load-files", "copies", migration.home / "landing", exit_code=1)
 
@@ -149,6 +167,8 @@ def test_landing_and_staging_can_be_inspected(migration, data_dir):
     assert "231" in migration.run("watch", migration.home / "landing")
     migration.run("stage", data_dir / "sf0.001" / "ref_codes.parquet", "stg_codes")
     assert "currency_code" in migration.run("profile", "stg_codes")
+    assert "Dormant" in migration.run("values", "stg_shareholders", "holder_status")
+    assert "VALUE_MAP" in migration.run("precheck", "shareholders_to_prod")
 
 
 @pytest.mark.parametrize("what", LISTS)

@@ -38,7 +38,9 @@ def random_texts(pieces, longest, count=3000):
 
 def results(spark, texts, cast):
     rows = frame(spark, "raw string", [(text,) for text in texts]).selectExpr("raw", f"{trimmed('raw')} AS text")
-    return {row["raw"]: row["value"] for row in records(rows.repartition(2).selectExpr("raw", f"{cast('text')} AS value"))}
+    return {
+        row["raw"]: row["value"] for row in records(rows.repartition(2).selectExpr("raw", f"{cast('text')} AS value"))
+    }
 
 
 def test_white_space_is_what_python_strips():
@@ -107,8 +109,14 @@ def test_column_names(spark):
 
 
 def test_rendering(session):
-    schema = "a decimal(38,18), b decimal(38,18), c decimal(38,18), d decimal(20,0), e date, f string, g double, h bigint"
-    rows = frame(session, schema, [(Decimal(1000), Decimal(0), Decimal("-1e-9"), Decimal(100), date(2026, 1, 5), " x", 1e7, None)])
+    schema = (
+        "a decimal(38,18), b decimal(38,18), c decimal(38,18), d decimal(20,0), e date, f string, g double, h bigint"
+    )
+    rows = frame(
+        session,
+        schema,
+        [(Decimal(1000), Decimal(0), Decimal("-1e-9"), Decimal(100), date(2026, 1, 5), " x", 1e7, None)],
+    )
     shown = rows.selectExpr(*(rendered(field.name, field.dataType) for field in rows.schema)).first()
     assert list(shown) == ["1000", "0", "-0.000000001", "100", "2026-01-05", " x", "10000000", "(null)"]
     keyed = rows.selectExpr("struct(a, h) AS key")
@@ -129,7 +137,12 @@ def test_floats_are_staged_in_their_shortest_form(session):
 
 def test_other_types_are_staged_so_that_they_cast_back(session):
     moments = [datetime(2026, 3, 8), datetime(2026, 3, 8, 2, 30), datetime(2026, 3, 8, 0, 0, 0, 500), None]
-    assert staged(session, "timestamp_ntz", moments) == ["2026-03-08", "2026-03-08 02:30:00", "2026-03-08 00:00:00.000500", ""]
+    assert staged(session, "timestamp_ntz", moments) == [
+        "2026-03-08",
+        "2026-03-08 02:30:00",
+        "2026-03-08 00:00:00.000500",
+        "",
+    ]
     assert staged(session, "boolean", [True, False]) == ["TRUE", "FALSE"]
     assert staged(session, "float", [0.1]) == ["0.1"]
     assert staged(session, "decimal(20,9)", [Decimal("1e-9")]) == ["0.000000001"]

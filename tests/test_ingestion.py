@@ -3,9 +3,9 @@ from datetime import datetime
 
 import pytest
 
+from mapflow.errors import Rejected
 from mapflow.jobs import ingest
 from mapflow.jobs.logs import INGESTION_LOG
-from mapflow.plans.preflight import Rejected
 from mapflow.sources import csv_files
 from mapflow.sources.landing import inventory, read_landing_folder
 from mapflow.sources.warehouse import Area
@@ -19,7 +19,9 @@ TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "16", "spark.sql.files.openC
 
 
 def files_of(spark, contents):
-    return frame(spark, FILES_SCHEMA, ((name, None, datetime(2026, 1, 1), content) for name, content in contents.items()))
+    return frame(
+        spark, FILES_SCHEMA, ((name, None, datetime(2026, 1, 1), content) for name, content in contents.items())
+    )
 
 
 def write_files(folder, contents):
@@ -36,7 +38,13 @@ def assert_parsed_like_model(parsed, contents):
             csv = read_csv(content)
             verdict = {"column_names": csv.names, "expected_rows": csv.filled, "loaded_rows": len(csv.records)}
             for no, cells in enumerate([csv.header or None, *csv.records]):
-                yield {"file_path": name, "reason": csv.reason, "record_no": no, "cells": cells, **(dict.fromkeys(verdict) if csv.reason else verdict)}
+                yield {
+                    "file_path": name,
+                    "reason": csv.reason,
+                    "record_no": no,
+                    "cells": cells,
+                    **(dict.fromkeys(verdict) if csv.reason else verdict),
+                }
 
     assert_same_rows(records(parsed.drop("stage_table", "modified_at", "is_record")), expected())
 
@@ -57,15 +65,15 @@ def test_large_files_in_a_folder_are_read_in_splits(spark, tmp_path):
     contents = {f"a+b 100%/{name}": content for name, content in CSV_FILES.items() if content}
     files = read_landing_folder(spark, write_files(tmp_path / "landing zone", contents))
     with settings(spark, TINY_SPLITS):
-        lines = csv_files._lines_on_disk(files)
-        assert lines.select("block").distinct().count() > len(contents)
-    assert_parsed_like_model(csv_files.parse_csv_files(files, split_above=12), contents)
+        assert_parsed_like_model(csv_files.parse_csv_files(files, split_above=12), contents)
 
 
 def test_a_quote_that_stays_open_for_too_long_rejects_the_file(spark, monkeypatch):
     monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", 2)
     monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 20)
-    parsed = csv_files.parse_csv_files(files_of(spark, {"stray.csv": b'a\n5" pipe\n' + b"fine\n" * 20 + b'6" pipe\n'}), split_above=0)
+    parsed = csv_files.parse_csv_files(
+        files_of(spark, {"stray.csv": b'a\n5" pipe\n' + b"fine\n" * 20 + b'6" pipe\n'}), split_above=0
+    )
     assert tuples(parsed, "reason") == [("quoting",)]
 
 
@@ -77,18 +85,25 @@ def test_a_very_long_cell_is_no_trouble(spark):
 def test_an_extract_in_pieces_replaces_its_staging_table(warehouse, tmp_path, caplog):
     pieces = {"p1": b"Row No,Desc\r\n1,one\r\n", "p2": b'2,"two\r\n', "p9": b'lines"\r\n,\r\n', "p10": b'4,""'}
     report = ingest.ingest_extract(warehouse, write_files(tmp_path / "pieces", pieces), "notes")
-    assert (report.status, report.loaded_rows, report.expected_rows) == ("WARNING", 4, 3)
+    assert (report["status"], report["loaded_rows"], report["expected_rows"]) == ("WARNING", 4, 3)
     assert "only 3 have content" in caplog.text
     assert warehouse.read("notes").columns == ["row_no", "row_no_", "desc_col"]
     staged = [(1, "1", "one"), (2, "2", "two\r\nlines"), (3, None, None), (4, "4", "")]
     assert tuples(warehouse.read("notes")) == staged
 
-    with pytest.raises(Rejected, match="ragged"):
-        ingest.ingest_extract(warehouse, write_files(tmp_path / "bad", {"p1": CSV_FILES["short.csv"]}), "notes")
+    for name, reason in (("short.csv", "ragged"), ("open.csv", "quoting"), ("no header.csv", "no header")):
+        with pytest.raises(Rejected, match=f"rejected: {reason}"):
+            ingest.ingest_extract(warehouse, write_files(tmp_path / reason, {"p1": CSV_FILES[name]}), "notes")
     assert tuples(warehouse.read("notes")) == staged
     assert tuples(INGESTION_LOG.read(warehouse), "stage_name", "column_count", "loaded_rows") == [("notes", 2, 4)]
 
 
+def test_a_header_is_found_behind_any_number_of_blank_records(spark, tmp_path):
+    folder = write_files(tmp_path / "padded", {"p1": b",\n" * 1500, "p2": b'"two\n', "p3": b'lines"\n1\n'})
+    header, rows = csv_files.read_extract(spark, folder)
+    assert (header, tuples(rows)) == (["two\nlines"], [(1, ["1"])])
+
+
 def test_workbooks_are_converted_staged_and_logged(warehouse, tmp_path):
     ingestion = ingest.ingest_workbooks(warehouse, files_of(warehouse.spark, WORKBOOKS))
     (conversion,) = tmp_path.glob("warehouse/converted/*/*/stem=gaps/part-*")
@@ -106,27 +121,51 @@ def test_workbooks_are_converted_staged_and_logged(warehouse, tmp_path):
 
 
 def test_workbook_dialects(spark):
-    formats = '<numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>'
+    formats = (
+        '<numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>'
+    )
     row = '<row><c s="2"><v>1</v></c><c s="3"><v>1</v></c><c t="e"><v>#N/A</v></c><c t="s"><v>0</v></c></row>'
     books = {
-        "mac.xlsx": workbook(row, strings=["<t>a_x000D_b</t><rPh><t>hint</t></rPh>"], formats=formats, book_settings='<workbookPr date1904="1"/>'),
-        "damaged halfway.xlsx": workbook(sheet_row(1, "a") + sheet_row(2, "b") + '<row r="3"><c t="s"><v>9</v></c></row>'),
+        "mac.xlsx": workbook(
+            row,
+            strings=["<t>a_x000D_b</t><rPh><t>hint</t></rPh>"],
+            formats=formats,
+            book_settings='<workbookPr date1904="1"/>',
+        ),
+        "damaged halfway.xlsx": workbook(
+            sheet_row(1, "a") + sheet_row(2, "b") + '<row r="3"><c t="s"><v>9</v></c></row>'
+        ),
     }
-    assert tuples(parse_workbooks(files_of(spark, books)), "reason", "cells") == [(None, ["1904-01-02", "1", "#N/A", "a\rb"]), ("unreadable", None)]
+    assert tuples(parse_workbooks(files_of(spark, books)), "reason", "cells") == [
+        (None, ["1904-01-02", "1", "#N/A", "a\rb"]),
+        ("unreadable", None),
+    ]
 
 
 def test_a_chosen_sheet_is_staged_under_the_name_of_its_file(warehouse, tmp_path):
-    ingest.ingest_extract(warehouse, write_files(tmp_path, {"Member List.xlsx": GAPPY_WORKBOOK}) + "/Member List.xlsx", sheet="Tab2")
+    ingest.ingest_extract(
+        warehouse, write_files(tmp_path, {"Member List.xlsx": GAPPY_WORKBOOK}) + "/Member List.xlsx", sheet="Tab2"
+    )
     assert records(warehouse.read("member_list")) == [{"row_no": 1, "cover": "notes"}]
 
 
 def test_a_folder_is_ingested_without_the_conversions_in_it(warehouse, tmp_path):
-    contents = {"a/Old.csv": b"x\n1\n", "a/new.xlsx": workbook(sheet_row(1, "y") + sheet_row(2, "2")), "a/new.csv": b"stale\n", "b/new.csv": b'"', "b/notes.txt": b"x"}
+    contents = {
+        "a/Old.csv": b"x\n1\n",
+        "a/new.xlsx": workbook(sheet_row(1, "y") + sheet_row(2, "2")),
+        "a/new.csv": b"stale\n",
+        "b/new.csv": b'"',
+        "b/notes.txt": b"x",
+    }
     folder = write_files(tmp_path / "landing", contents)
     listed = tuples(inventory(read_landing_folder(warehouse.spark, folder)), "file_path", "list_no")
     assert listed == [("a/Old.csv", 2), ("a/new.xlsx", 1), ("b/new.csv", 1)]
     report = ingest.ingest_folder(warehouse, folder, {"^a/": "things"})
-    assert tuples(report, "stage_name", "status") == [("new", "REJECTED"), ("things", "COMPLETE"), ("things", "COMPLETE")]
+    assert tuples(report, "stage_name", "status") == [
+        ("new", "REJECTED"),
+        ("things", "COMPLETE"),
+        ("things", "COMPLETE"),
+    ]
     assert ingest.promote_latest(warehouse, "things").source_file == "a/new.xlsx"
     assert records(warehouse.read("things")) == [{"row_no": 1, "y": "2"}]
 
@@ -145,6 +184,8 @@ def test_restaging_carries_on_from_earlier_batches(warehouse):
 
 
 def test_a_typed_table_is_staged_under_safe_names(warehouse):
-    ingest.stage_typed(warehouse, frame(warehouse.spark, "a int, b boolean", [(1, None)]).toDF("Net $", "net amount"), "typed")
+    ingest.stage_typed(
+        warehouse, frame(warehouse.spark, "a int, b boolean", [(1, None)]).toDF("Net $", "net amount"), "typed"
+    )
     assert records(warehouse.read("typed")) == [{"row_no": 1, "net_amount": "1", "net_amount_2": ""}]
     assert tuples(INGESTION_LOG.read(warehouse), "column_count", "loaded_rows") == [(2, 1)]

@@ -3,6 +3,7 @@ from datetime import datetime
 
 import pytest
 
+from mapflow.errors import Rejected
 from mapflow.jobs import merge
 from mapflow.jobs.chain import rehearse, run_chain
 from mapflow.jobs.deliveries import load_deliveries
@@ -11,7 +12,6 @@ from mapflow.jobs.logs import RUN_LOG, latest_per_mapping
 from mapflow.jobs.runs import quarantine_table
 from mapflow.plans.binding import Plan
 from mapflow.plans.mapping import Rule
-from mapflow.plans.preflight import Rejected
 from mapflow.sources.warehouse import Area
 from tests.shop import CUSTOMERS, ORDERS, stage_orders
 from tests.support import frame, put, tuples
@@ -61,7 +61,11 @@ def test_a_mapping_that_cannot_run_is_refused_with_all_its_problems(shop):
     stage_orders(shop)
     with pytest.raises(Rejected) as refusal:
         load(shop, replace(ORDERS, rules=(Rule.direct("gone"), Rule.expression("code", "{code}{nope}"))))
-    assert [problem.problem for problem in refusal.value.problems] == ["unknown_target_column", "unknown_source_column", "unknown_token"]
+    assert [problem.problem for problem in refusal.value.problems] == [
+        "unknown_target_column",
+        "unknown_source_column",
+        "unknown_token",
+    ]
     assert not RUN_LOG.table(shop).exists()
 
 
@@ -104,9 +108,16 @@ def test_each_delivered_file_is_loaded_whole_or_not_at_all(shop, any_size):
         b"code,amount\nh,1\n",
     ]
     rows = ((f"{no}.csv", "stg_orders", datetime(2026, 1, 9 - no), content) for no, content in enumerate(contents))
-    files = frame(shop.spark, "file_path string, stage_table string, modified_at timestamp_ntz, file_bytes binary", rows)
+    files = frame(
+        shop.spark, "file_path string, stage_table string, modified_at timestamp_ntz, file_bytes binary", rows
+    )
     verdicts = load_deliveries(shop, files, replace(ORDERS, row_filter="code != 'skip'"))
-    assert [row[1:] for row in tuples(verdicts, "file_path", "outcome", "first_id")] == [("PASS", 10), ("PASS", 1), ("FAIL", None), ("BAD_SCHEMA", None)]
+    assert [row[1:] for row in tuples(verdicts, "file_path", "outcome", "first_id")] == [
+        ("PASS", 10),
+        ("PASS", 1),
+        ("FAIL", None),
+        ("BAD_SCHEMA", None),
+    ]
     assert tuples(shop.read("orders"), "order_id", "code") == [*((no + 1, f"e{no}") for no in range(9)), (10, "late")]
     assert quarantined(shop, "file_path", "record_no", kind="delivered_records") == [("2.csv", 2)]
     assert RUN_LOG.read(shop).count() == 3
@@ -114,7 +125,14 @@ def test_each_delivered_file_is_loaded_whole_or_not_at_all(shop, any_size):
 
 @pytest.fixture
 def drifted(shop):
-    hold_orders(shop, (1, "a", 1, 1, "first"), (2, "a", 1, 1, "second"), (3, "b", 2, 2, None), (4, "c", 2, 3, None), (6, None, None, 9, None))
+    hold_orders(
+        shop,
+        (1, "a", 1, 1, "first"),
+        (2, "a", 1, 1, "second"),
+        (3, "b", 2, 2, None),
+        (4, "c", 2, 3, None),
+        (6, None, None, 9, None),
+    )
     stage_orders(shop, ("a", "Ann", "5"), ("d", "Ann", "6"), ("d", "Ann", "7"), ("c", "Bo", "bad"), ("", "", "8"))
     return shop
 

@@ -55,32 +55,49 @@ def test_components_of_chains_and_stars(spark, finish_edges):
 
 
 def test_clusters_around_a_hot_value(spark, as_if_huge):
-    rows = [(no, " Nominee" if no % 2 else "NOMINEE", f"r{no}") for no in range(10, 40)] + [(5, "other", "R10"), (1, "", " "), (2, "", "nominee")]
+    rows = (
+        [(no, " Nominee" if no % 2 else "NOMINEE", f"r{no}") for no in range(10, 40)]
+        + [(5, "other", "R10"), (1, "", " "), (2, "", "nominee")]
+    )
     clusters = link_clusters(frame(spark, "id bigint, name string, ref string", rows), "id", ["name", "ref"], "name")
     assert tuples(clusters) == [(1, 1, 1, 0), (2, 2, 1, 0)] + [(no, 5, 31, 2) for no in (5, *range(10, 40))]
 
 
 def test_minimal_keys(spark):
     chance, names = random.Random(10), "abcde"
-    rows = [(no % 10, no // 10, chance.choice([1, None]), chance.randrange(300), chance.randrange(40)) for no in range(100)] * 2
+    rows = [
+        (no % 10, no // 10, chance.choice([1, None]), chance.randrange(300), chance.randrange(40)) for no in range(100)
+    ] * 2
     sets = [chosen for size in range(1, 6) for chosen in combinations(range(5), size)]
     enough = [chosen for chosen in sets if len({tuple(row[at] for at in chosen) for row in rows}) >= 95]
-    minimal = [[names[at] for at in chosen] for chosen in enough if not any(set(other) < set(chosen) for other in enough)]
+    minimal = [
+        [names[at] for at in chosen] for chosen in enough if not any(set(other) < set(chosen) for other in enough)
+    ]
     found = minimal_keys(frame(spark, ", ".join(f"{name} int" for name in names), rows), Fraction(95, 100))
     assert sorted(key.columns for key in found) == sorted(minimal)
 
 
 def test_split_factors(spark, any_size):
     splits = [(1, date(2026, 1, day), Decimal(ratio)) for day, ratio in ((5, "2"), (10, "1.5"), (20, "0.25"))]
-    ledger = [(no, 1, date(2026, 1, no), Decimal(10)) for no in range(1, 25)] + [(30, 1, None, None), (31, None, date(2026, 1, 1), Decimal(1))]
+    ledger = (
+        [(no, 1, date(2026, 1, no), Decimal(10)) for no in range(1, 25)]
+        + [(30, 1, None, None), (31, None, date(2026, 1, 1), Decimal(1))]
+    )
     adjusted = with_later_splits(
         frame(spark, "transaction_id bigint, company_id bigint, transaction_date date, units decimal(20,4)", ledger),
         frame(spark, "company_id bigint, effective_date date, ratio decimal(9,2)", splits),
     )
-    later = {no: [ratio for at, day, ratio in splits if at == company and traded and day > traded] for no, company, traded, _ in ledger}
-    assert [row[:3] for row in tuples(adjusted)] == [(no, len(ratios), math.prod(ratios)) for no, ratios in later.items()]
+    later = {
+        no: [ratio for at, day, ratio in splits if at == company and traded and day > traded]
+        for no, company, traded, _ in ledger
+    }
+    assert [row[:3] for row in tuples(adjusted)] == [
+        (no, len(ratios), math.prod(ratios)) for no, ratios in later.items()
+    ]
 
 
 def test_a_suggestion_is_made_even_with_nothing_to_learn_from(spark):
-    examples = frame(spark, "id int, tokens array<string>, known string, is_training boolean", [(1, ["x"], None, False)])
+    examples = frame(
+        spark, "id int, tokens array<string>, known string, is_training boolean", [(1, ["x"], None, False)]
+    )
     assert tuples(suggest(examples, ["A", "B"], ["id"]), "suggested IN ('A', 'B')", "confidence") == [(True, 0.5)]

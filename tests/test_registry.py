@@ -4,20 +4,22 @@ from decimal import Decimal
 
 import pytest
 
+from mapflow.errors import ConcurrentChange, Rejected
 from mapflow.jobs.logs import LOGS
 from mapflow.jobs.setup import CODES_SCHEMA, Seed, set_up
 from mapflow.jobs.validate import record_key
 from mapflow.plans.binding import bind
 from mapflow.plans.dependencies import in_load_order, independent_groups, load_steps
 from mapflow.plans.mapping import Check, Figure, Mapping, Rule, TargetColumn
-from mapflow.plans.preflight import Rejected, filter_problems
+from mapflow.plans.preflight import filter_problems
 from mapflow.plans.registry import Registry, registry_rows
-from mapflow.sources.tables import ConcurrentChange
 from mapflow.sources.warehouse import Area
 from tests.shop import CUSTOMERS, ORDERS, stage_orders
 from tests.support import frame, put, tuples
 
-CHECKED = replace(ORDERS, checks=(Check("total", Figure("SUM", "orders", "amount"), Figure("COUNT", "customers"), Decimal("0.5")),))
+CHECKED = replace(
+    ORDERS, checks=(Check("total", Figure("SUM", "orders", "amount"), Figure("COUNT", "customers"), Decimal("0.5")),)
+)
 
 
 def test_a_mapping_survives_json_and_the_registry(shop):
@@ -31,9 +33,13 @@ def test_saving_replaces_by_name_and_refuses_collisions(shop):
     stage_orders(shop)
     registry = Registry(shop)
     registry.save(replace(CHECKED, row_filter="code = 'a'"))
-    assert registry.save(Mapping("orders", "stg_orders", "orders", rules=(Rule.expression("code", "#{amount}"),))) == "replaced"
+    assert registry.save(
+        Mapping("orders", "stg_orders", "orders", rules=(Rule.expression("code", "#{amount}"),))
+    ) == "replaced"
     assert registry.save(replace(CUSTOMERS, name="orders")) == "refused"
-    assert Registry(shop).mappings(source_table="stg_orders") == [replace(CHECKED, rules=(Rule.expression("code", "#{amount}"),))]
+    assert Registry(shop).mappings(source_table="stg_orders") == [
+        replace(CHECKED, rules=(Rule.expression("code", "#{amount}"),))
+    ]
     assert tuples(registry_rows(shop), "discarded") == [(["code", "customer"],)]
 
 
@@ -45,7 +51,9 @@ def test_a_stale_registry_does_not_overwrite_a_newer_one(shop):
 
 
 def test_revised_value_maps_carry_other_pairs_forward():
-    rule = Rule.translate("t", "s", [("a", "1"), ("b", "2"), ("c", "3")]).with_pairs([("b", "9"), ("d", None)], remove=["c"])
+    rule = Rule.translate("t", "s", [("a", "1"), ("b", "2"), ("c", "3")]).with_pairs(
+        [("b", "9"), ("d", None)], remove=["c"]
+    )
     assert rule.codes == {"A": "1", "B": "9", "D": None}
 
 
@@ -60,7 +68,16 @@ def test_a_key_is_tested_before_it_is_recorded(shop):
 
 @pytest.mark.parametrize(
     "text",
-    ["nope = 'x'", "count(*) > 1", "a IN (SELECT 'x')", "EXISTS (SELECT 1)", "rand() < 0.5", "a =", "a", "rank() OVER (ORDER BY a) = 1"],
+    [
+        "nope = 'x'",
+        "count(*) > 1",
+        "a IN (SELECT 'x')",
+        "EXISTS (SELECT 1)",
+        "rand() < 0.5",
+        "a =",
+        "a",
+        "rank() OVER (ORDER BY a) = 1",
+    ],
 )
 def test_unsound_filters_are_refused(spark, text):
     assert [problem.problem for problem in filter_problems(frame(spark, "a string", []), text)] == ["invalid_filter"]
@@ -72,7 +89,11 @@ def test_a_filter_may_quote_anything(spark):
 
 def test_faulty_definitions_are_refused(shop):
     stage_orders(shop)
-    rules = (Rule("code", "GUESS"), Rule.direct("code"), Rule.lookup("customer_id", "customer", "customers", "nick", "customer_id"))
+    rules = (
+        Rule("code", "GUESS"),
+        Rule.direct("code"),
+        Rule.lookup("customer_id", "customer", "customers", "nick", "customer_id"),
+    )
     with pytest.raises(Rejected) as refusal:
         bind(shop, replace(ORDERS, columns=(*ORDERS.columns, TargetColumn("row_no")), rules=rules))
     problems = [problem.problem for problem in refusal.value.problems]
@@ -99,6 +120,11 @@ def test_set_up_is_safe_to_repeat(shop):
     put(shop, "ref_codes", CODES_SCHEMA, [(5, "AUD", None, "kept")], Area.REFERENCE)
     seeds = [Seed("currency_code", code) for code in ("AUD", "aud", "NZD", "NZD")] + [Seed("country_code", "AUD")]
     assert (set_up(shop, seeds), set_up(shop, seeds)) == ([6, 7, 8], [])
-    assert tuples(shop.read("ref_codes")) == [(5, "AUD", None, "kept"), (6, "aud", None, None), (7, "NZD", None, None), (8, None, "AUD", None)]
+    assert tuples(shop.read("ref_codes")) == [
+        (5, "AUD", None, "kept"),
+        (6, "aud", None, None),
+        (7, "NZD", None, None),
+        (8, None, "AUD", None),
+    ]
     assert (shop.read("customers").count(), shop.read("orders").count()) == (2, 0)
     assert all(log.table(shop).exists() for log in LOGS)

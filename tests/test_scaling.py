@@ -43,7 +43,9 @@ def test_a_small_lookup_is_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in physical_plan(join_lookup(skewed, frame(spark, "key bigint", [(0,)]), ["key"], "id"))
 
 
-@pytest.mark.parametrize("ids", [[], [5], [-(2**63), -1, 0, 70_000, 70_001, 2**40, 2**63 - 1]], ids=["none", "one", "far apart"])
+@pytest.mark.parametrize(
+    "ids", [[], [5], [-(2**63), -1, 0, 70_000, 70_001, 2**40, 2**63 - 1]], ids=["none", "one", "far apart"]
+)
 def test_rows_are_numbered_whatever_the_gaps(spark, ids):
     numbered = number_by_id(frame(spark, "id bigint", zip(reversed(ids))), "id", "place")
     assert tuples(numbered) == [(each, place) for place, each in enumerate(ids, 1)]
@@ -73,18 +75,34 @@ def test_rows_pair_as_multisets(spark, any_size):
     def side(id_name, count):
         ids = sorted(chance.sample(range(2000), count))
         values = zip(ids, skewed_keys(count, seed=count))
-        return [{id_name: no, "a": key, "b": chance.choice(["x", "x", None]), "value": chance.choice([1, None])} for no, key in values]
+        return [
+            {id_name: no, "a": key, "b": chance.choice(["x", "x", None]), "value": chance.choice([1, None])}
+            for no, key in values
+        ]
 
     expected, actual = side("row_no", 400), side("id", 450)
-    frames = (frame(spark, f"{next(iter(rows[0]))} bigint, a bigint, b string, value int", map(dict.values, rows)) for rows in (expected, actual))
+    frames = (
+        frame(spark, f"{next(iter(rows[0]))} bigint, a bigint, b string, value int", map(dict.values, rows))
+        for rows in (expected, actual)
+    )
     pairs = pairing.pair_rows(*frames, ["a", "b"], ["value"], "id")
 
     modelled = Counter()
     for key, occurrence, wanted, found in migration.pair_up(expected, actual, ["a", "b"], values=dict):
-        outcome = "orphan" if not wanted else "missing" if not found else "matched" if wanted["value"] == found["value"] else "mismatched"
+        outcome = (
+            "orphan"
+            if not wanted
+            else "missing"
+            if not found
+            else "matched"
+            if wanted["value"] == found["value"]
+            else "mismatched"
+        )
         modelled[*key, occurrence, wanted and wanted["row_no"], found and found["id"], outcome] += 1
     assert Counter(tuples(pairs, "key.*", "occurrence", "row_no", "target_id", pairing.outcome(pairs))) == modelled
 
     wanted, found = (Counter((row["a"], row["b"]) for row in rows) for rows in (expected, actual))
-    duplicates = tuples(pairing.list_duplicates(pairing.list_findings(pairs)), "key.*", "expected_count", "actual_count")
+    duplicates = tuples(
+        pairing.list_duplicates(pairing.list_findings(pairs)), "key.*", "expected_count", "actual_count"
+    )
     assert set(duplicates) == {(*key, count, found[key]) for key, count in wanted.items() if found[key] > count}

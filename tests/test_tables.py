@@ -2,9 +2,10 @@ from pathlib import Path
 
 import pytest
 
+from mapflow.errors import ConcurrentChange
 from mapflow.session import concurrently
 from mapflow.sources.scratch import materialize, scratch_path, scratch_scope
-from mapflow.sources.tables import ConcurrentChange, Mark
+from mapflow.sources.tables import Mark
 from mapflow.sources.warehouse import Area, Warehouse
 from tests.support import put, tuples
 

@@ -3,12 +3,12 @@ from decimal import Decimal
 
 import pytest
 
+from mapflow.errors import Rejected
 from mapflow.jobs.load import load
 from mapflow.jobs.logs import VALIDATION_LOG
 from mapflow.jobs.validate import EVIDENCE_SETS, validate
 from mapflow.operators.checks import evaluate_checks
 from mapflow.plans.mapping import Check, Figure
-from mapflow.plans.preflight import Rejected
 from mapflow.sources.warehouse import Area
 from tests.shop import ORDERS, stage_orders
 from tests.support import frame, put, tuples
@@ -35,7 +35,12 @@ def test_a_declared_check_alone_can_fail_a_validation(shop):
     put(shop, "orders", mapping.target_schema, [("a", 1, 1)], Area.PRODUCTION)
     check = Check("one order each", Figure("COUNT", "orders"), Figure("COUNT", "customers"))
     summary = validate(shop, replace(mapping, checks=(check,))).summary
-    assert [summary[name] for name in ("status", "matched_rows", "aggregates_run", "aggregates_failed")] == ["FAIL", 1, 3, 1]
+    assert [summary[name] for name in ("status", "matched_rows", "aggregates_run", "aggregates_failed")] == [
+        "FAIL",
+        1,
+        3,
+        1,
+    ]
 
 
 @pytest.mark.parametrize("key, problem", [((), "no validation key"), (("order_id",), "key column without rule")])
