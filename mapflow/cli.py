@@ -15,18 +15,20 @@ from mapflow.errors import Problem, Rejected
 from mapflow.jobs import ingest, logs, merge
 from mapflow.jobs.chain import rehearse, run_chain
 from mapflow.jobs.deliveries import load_deliveries
+from mapflow.jobs.evidence import latest_evidence
 from mapflow.jobs.load import EXIT_CODES, REJECTED, Load, load
 from mapflow.jobs.runs import FAIL, PASS
 from mapflow.jobs.setup import adopt_tables, set_up
 from mapflow.jobs.validate import record_key, validate
 from mapflow.operators.counts import table_sizes
 from mapflow.operators.diagnostics import REPORT_LINES, rule_outcomes, unmatched_codes
-from mapflow.operators.evidence import first_findings
+from mapflow.operators.evidence import finding_changes, first_findings
 from mapflow.operators.profiling import profile_text, value_frequencies
 from mapflow.plans import listings
 from mapflow.plans.binding import attempt_each, bind
 from mapflow.plans.dependencies import in_load_order
 from mapflow.plans.mapping import ROW_NO, Mapping
+from mapflow.plans.preflight import filter_rows
 from mapflow.plans.registry import Registry, registry_rows
 from mapflow.queries import all_queries
 from mapflow.session import build_session, text_columns
@@ -206,13 +208,34 @@ def _validate(warehouse: Warehouse, args: argparse.Namespace) -> str:
     validation = validate(warehouse, args.mapping, args.target_filter)
     _print_fields(validation.summary)
     for name in ("aggregates", "coverage"):
-        _show(validation.evidence[name].rows.drop("mapping_name"), args)
+        _show(validation.evidence[name].drop("mapping_name"), args)
     if validation.status == FAIL:
-        findings = first_findings(validation.findings(), validation.expectation.rows, args.rows)
+        findings = first_findings(validation.evidence.findings(), validation.expectation.rows, args.rows)
         findings.orderBy("section", "line_no").show(5 * args.rows, truncate=False)
     return validation.status
 
 
+def _evidence(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Export the evidence of a mapping's last validation as CSV."""
+    latest_evidence(warehouse, args.mapping)[0].export(args.folder)
+
+
+def _diff(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show which findings were resolved or introduced between a mapping's last two validations."""
+    before, after = latest_evidence(warehouse, args.mapping, runs=2)
+    _show(finding_changes(before.findings(), after.findings()), args)
+
+
+def _view(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show rows of a staging, production or reference table."""
+    _show(filter_rows(warehouse.locate(args.table).read(args.version), args.where), args)
+
+
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rewrite a table that many small appends have filled, as a new version."""
+    warehouse.locate(args.table).compact()
+
+
 def _list(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show what the warehouse, its registry or its logs hold."""
     _show(LISTS[args.what](warehouse), args)
@@ -304,6 +327,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_chain, "mappings...").add_argument("--name")
     command(_rehearse, "mappings...")
     command(_validate, "mapping").add_argument("--target-filter", help="compare only with these target rows")
+    command(_evidence, "mapping", "folder")
+    command(_diff, "mapping")
+    options = command(_view, "table")
+    options.add_argument("--where", metavar="CONDITION")
+    options.add_argument("--version", type=int, help="an earlier version of the table")
+    command(_compact, "table")
     command(_list).add_argument("what", choices=LISTS)
     command(_query, "name").add_argument("--output", metavar="FOLDER", help="write the result here, as Parquet")
     return parser

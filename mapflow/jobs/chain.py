@@ -29,16 +29,16 @@ def run_chain(
     the same version as its rows, so a finished step is never loaded twice and keeps its ids; its
     result is ``None``.
     """
-    concurrently(warehouse.spark, (partial(bind, warehouse, mapping) for mapping in mappings))
+    marks = {mapping.name: Mark(f"chain {name}: {mapping.name}") if name else None for mapping in mappings}
+    pending = [mapping for mapping in mappings if not warehouse.locate(mapping.target_table).has(marks[mapping.name])]
+    # A mapping that cannot run refuses the whole chain before its first step.
+    concurrently(warehouse.spark, (partial(bind, warehouse, mapping) for mapping in pending))
 
-    def step(mapping: Mapping) -> Load | None:
-        mark = Mark(f"chain {name}: {mapping.name}") if name else None
-        if warehouse.locate(mapping.target_table).has(mark):
-            return None
-        return load(warehouse, mapping, set_aside=set_aside, mark=mark)
+    def step(mapping: Mapping) -> Load:
+        return load(warehouse, mapping, set_aside=set_aside, mark=marks[mapping.name])
 
-    results: dict[str, Load | None] = {}
-    for group in independent_groups(mappings):
+    results: dict[str, Load | None] = dict.fromkeys(marks)
+    for group in independent_groups(pending):
         loads = concurrently(warehouse.spark, (partial(step, mapping) for mapping in group))
         results |= {mapping.name: result for mapping, result in zip(group, loads)}
     return results

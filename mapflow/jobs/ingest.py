@@ -154,8 +154,8 @@ def restage(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         *landing.FILE_COLUMNS, *origin, "column_names", "loaded_rows AS row_count", *aliased(tallies)
     )
     records = ingestion.records.selectExpr("*", *origin)
-    if table.exists():
-        earlier = table.read()
+    if version := table.version():
+        earlier = table.read(version)
         deliveries = deliveries.unionByName(earlier.where("record_no IS NULL").select(*deliveries.columns))
         records = records.unionByName(earlier.where("record_no IS NOT NULL").select(*records.columns))
 
@@ -166,7 +166,7 @@ def restage(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     delivery = ["run_id", "file_path"]
     kept = table.prepare(join_lookup(records, current.rows.select(*delivery), delivery, "record_no", "left_semi"))
     schema = StructType([*current.schema, kept.schema["record_no"], kept.schema["cells"]])
-    table.publish(current, kept, replace=True, schema=schema)
+    table.publish(current, kept, replace=True, schema=schema, based_on=version)
     return current.rows.where("files_loaded > 0")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegralType
 
 from mapflow.errors import Rejected
 from mapflow.functions.sql import exprs, quoted
+from mapflow.jobs.evidence import FINDING_SETS, FINDINGS, Evidence, set_path
 from mapflow.jobs.logs import VALIDATION_LOG, new_run_id, now
 from mapflow.jobs.runs import FAIL, PASS
 from mapflow.operators import pairing
@@ -27,26 +28,11 @@ from mapflow.plans.listings import list_coverage
 from mapflow.plans.mapping import ROW_NO, Check, Mapping
 from mapflow.plans.preflight import filter_rows
 from mapflow.plans.registry import REGISTRY_SCHEMA, Registry
-from mapflow.session import concurrently, local_frame, union_all
+from mapflow.session import concurrently, local_frame
 from mapflow.sources.scratch import materialize
-from mapflow.sources.storage import Written, part_path, write_parquet, write_parts, write_records
+from mapflow.sources.storage import Written, write_parquet, write_parts, write_records
 from mapflow.sources.warehouse import Area, Warehouse
 
-EVIDENCE_SETS = (
-    "summary",
-    "mismatches",
-    "missing",
-    "orphans",
-    "duplicates",
-    "aggregates",
-    "coverage",
-    "derivation_errors",
-)
-_FINDING_SETS = {
-    "mismatches": "finding = 'mismatch'",
-    "missing": "finding = 'missing'",
-    "orphans": "finding = 'orphan'",
-}
 _FAULTS = (
     "missing_rows",
     "orphan_rows",
@@ -89,34 +75,16 @@ class Expectation:
 
 @dataclass(frozen=True)
 class Validation:
-    """A finished validation: its log record as ``summary``, and the written ``EVIDENCE_SETS``."""
+    """A finished validation: its log record as ``summary``, and what it wrote."""
 
     expectation: Expectation
     summary: dict
-    evidence: dict[str, Written]
+    evidence: Evidence
 
     @property
     def status(self) -> str:
         return self.summary["status"]
 
-    def findings(self) -> DataFrame:
-        """The row-level evidence as one list: errors, missing rows, orphans, duplicates and mismatches."""
-        errors = self.evidence["derivation_errors"].rows
-        duplicates = self.evidence["duplicates"].rows.selectExpr(
-            "'duplicate' AS finding",
-            "key",
-            "key_text",
-            "string(expected_count) AS expected",
-            "string(actual_count) AS actual",
-        )
-        return union_all(
-            [
-                *(self.evidence[name].rows for name in _FINDING_SETS),
-                duplicates,
-                errors.selectExpr("'error' AS finding", ROW_NO, "error_column AS column_name"),
-            ]
-        )
-
 
 def validate(warehouse: Warehouse, mapping: Mapping | str, target_filter: str | None = None) -> Validation:
     """Validate a mapping, write the evidence and log the verdict.
@@ -180,12 +148,14 @@ def _examine(expectation: Expectation, target: DataFrame, run: dict) -> Validati
     spark, run_id = warehouse.spark, new_run_id()
     folder = warehouse.path(Area.EVIDENCE, mapping.name, run_id)
 
+    def write(name: str, rows: DataFrame, **counts: str) -> dict[str, Written]:
+        return {name: write_parquet(rows, set_path(folder, name), **counts)}
+
     def compare_rows() -> dict[str, Written]:
         findings = pairing.list_findings(expectation.pairs(target))
-        found = write_parts(findings, f"{folder}/rows", _FINDING_SETS, **pairing.FINDING_COUNTS)
+        found = write_parts(findings, set_path(folder, FINDINGS), FINDING_SETS, **pairing.FINDING_COUNTS)
         duplicates = pairing.list_duplicates(found["orphans"].rows)
-        path = part_path(f"{folder}/rows", "duplicates")
-        return {**found, "duplicates": write_parquet(duplicates, path, duplicate_keys="count(*)")}
+        return found | write("duplicates", duplicates, duplicate_keys="count(*)")
 
     def check_figures() -> dict[str, Written]:
         fixed = {expected_table(mapping): expectation.rows, mapping.target_table: target}
@@ -199,14 +169,11 @@ def _examine(expectation: Expectation, target: DataFrame, run: dict) -> Validati
             "aggregates_failed": f"count_if(status = '{FAIL}')",
             "target_rows": "bigint(max(IF(layer = 'derived' AND check_no = 1, right_value, NULL)))",
         }
-        return {"aggregates": write_parquet(checked, f"{folder}/aggregates", **counts)}
+        return write("aggregates", checked, **counts)
 
     def describe() -> dict[str, Written]:
         coverage = list_coverage(local_frame(spark, [mapping.to_record()], REGISTRY_SCHEMA))
-        return {
-            "coverage": write_parquet(coverage, f"{folder}/coverage"),
-            "derivation_errors": write_parquet(expectation.errors, f"{folder}/derivation_errors"),
-        }
+        return write("coverage", coverage) | write("derivation_errors", expectation.errors)
 
     layers = concurrently(spark, (compare_rows, check_figures, describe))
     evidence = {name: written for layer in layers for name, written in layer.items()}
@@ -226,9 +193,9 @@ def _examine(expectation: Expectation, target: DataFrame, run: dict) -> Validati
         "evidence_path": folder,
         "finished_at": now(),
     }
-    evidence["summary"] = write_records(spark, [summary], VALIDATION_LOG.schema, f"{folder}/summary")
+    evidence["summary"] = write_records(spark, [summary], VALIDATION_LOG.schema, set_path(folder, "summary"))
     VALIDATION_LOG.record(warehouse, **summary)
-    return Validation(expectation, summary, evidence)
+    return Validation(expectation, summary, Evidence(evidence))
 
 
 def _with_row_id(target: DataFrame, mapping: Mapping) -> tuple[DataFrame, str]:

@@ -95,11 +95,8 @@ def minimal_keys(rows: DataFrame, coverage: Fraction = Fraction(98, 100)) -> lis
     while True:
         sufficient = [chosen for chosen, count in counts.items() if count >= needed]
         at_most = _upper_bounds(lattice, counts)
-        undecided = [
-            chosen for chosen in lattice if at_most[chosen] >= needed and not any(
-                known <= chosen for known in sufficient
-            )
-        ]
+        possible = (chosen for chosen in lattice if at_most[chosen] >= needed)
+        undecided = [chosen for chosen in possible if not any(known <= chosen for known in sufficient)]
         if not undecided:
             break
         smallest = {chosen for chosen in undecided if not any(other < chosen for other in undecided)}

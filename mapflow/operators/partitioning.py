@@ -7,15 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from mapflow.functions.sql import first_match, quoted
 
 # Input below this size is no burden for one task, however its keys fall.
 SMALL_BYTES = 1 << 20
+# The most that a broadcast table may measure once it is decoded.
+MAX_BROADCAST_BYTES = 128 << 20
 # No group of fewer rows is worth splitting.
 MIN_HOT_ROWS = 10_000
 # The least compressed input that is worth a task of its own.
-TASK_BYTES = 512 << 10
+TASK_BYTES = 256 << 10
 # Spark's file scans give a task at least this much.
 SCAN_SPLIT_BYTES = 4 << 20
 
@@ -33,10 +36,15 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= SMALL_BYTES
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def measured_bytes(rows: DataFrame) -> int:
+    """About how much memory the decoded rows take. This reads them."""
+    sized = (
+        f"coalesce(octet_length(string({quoted(field.name)})), 0)"
+        for field in rows.schema
+        if not isinstance(field.dataType, (NumericType, BooleanType))
+    )
+    fixed = 16 * (len(rows.columns) + 1)
+    return rows.selectExpr(f"coalesce(sum({' + '.join([f'{fixed}L', *sized])}), 0)").first()[0]
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
@@ -121,13 +129,18 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key.
 
-    The table is broadcast if it fits. Otherwise both sides are shuffled, with hot keys salted by
-    ``row_id``. They are measured on ``key_rows`` if that is a cheaper way to the same keys.
+    The table is broadcast only if its files are within the session's broadcast threshold and, since
+    compression can hide any amount, it is then measured to fit. Otherwise both sides are shuffled,
+    with hot keys salted by ``row_id``. They are counted on ``key_rows`` if that is a cheaper way to
+    the same keys.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+    estimate = estimated_bytes(lookup)
+    if estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        if estimate <= SMALL_BYTES or measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(lookup), list(keys), how)
+        lookup = lookup.hint("merge")
     hot = HotKeys.measure(rows if key_rows is None else key_rows, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salted = hot.into_one_slice(rows, row_id).join(hot.into_every_slice(lookup), [*keys, "_slice"], how)
-    return salted.drop("_slice")
+    copies = hot.into_every_slice(lookup).hint("merge")
+    return hot.into_one_slice(rows, row_id).join(copies, [*keys, "_slice"], how).drop("_slice")

@@ -8,8 +8,8 @@ from mapflow.functions.sql import literal
 from mapflow.jobs.suggest import suggest_codes, suggest_column_roles
 from mapflow.operators import lookup_health
 from mapflow.operators.clusters import link_clusters
-from mapflow.queries.register import EXTRACTS, LANDING_FILES, staged_text
-from mapflow.session import text_columns, union_all
+from mapflow.queries.register import EXTRACTS, LANDING_FILES, staged, text_of
+from mapflow.session import union_all
 from mapflow.sources.warehouse import Warehouse
 
 HOLDER_TYPES = ("FUND", "INDIVIDUAL", "JOINT", "SMSF", "TRUST")
@@ -23,11 +23,8 @@ _PARENT_EXTRACTS = {"holder": ("stg_shareholders", "holder_name"), "identifier":
 def lookup_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Which master or code column each staged column could be looked up in, judged by the values."""
     warehouse = Warehouse(spark, folder)
-    masters = {name: warehouse.read(name) for name in ("company_master", "shareholder_master", "ref_codes")}
-    return lookup_health.candidates(
-        {name: staged_text(warehouse, name) for name in EXTRACTS},
-        {name: rows.select(*text_columns(rows)) for name, rows in masters.items()},
-    )
+    masters = {name: text_of(warehouse.read(name)) for name in ("company_master", "shareholder_master", "ref_codes")}
+    return lookup_health.candidates({name: text_of(staged(warehouse, name)) for name in EXTRACTS}, masters)
 
 
 def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:

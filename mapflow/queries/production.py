@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from mapflow.functions.sql import exprs
 from mapflow.operators import balances
@@ -14,6 +15,7 @@ from mapflow.plans.binding import try_rules
 from mapflow.plans.mapping import Rule
 from mapflow.plans.registry import Registry
 from mapflow.queries.register import LEDGER
+from mapflow.sources.scratch import materialize
 from mapflow.sources.warehouse import Warehouse
 
 FOREIGN_KEYS = {
@@ -106,10 +108,11 @@ def latest_holdings(spark: SparkSession, folder: str) -> DataFrame:
 def earliest_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 earliest ledger transactions, with the holder's name."""
     warehouse = Warehouse(spark, folder)
-    line_no = "row_number() OVER (ORDER BY transaction_date NULLS LAST, transaction_id)"
-    # Spark turns this rank limit into a top 20 per task. Only their holders are then read from the master.
-    earliest = warehouse.read(LEDGER).selectExpr(f"{line_no} AS line_no", "*").where("line_no <= 20")
-    names = _holder_names(warehouse).join(earliest, "shareholder_id", "left_semi")
+    order = (F.asc_nulls_last("transaction_date"), F.asc("transaction_id"))
+    top = warehouse.read(LEDGER).orderBy(*order).limit(20)
+    earliest = materialize(top.withColumn("line_no", F.row_number().over(Window.orderBy(*order)))).rows
+    wanted = earliest.select("shareholder_id").distinct()
+    names = join_lookup(_holder_names(warehouse), wanted, ["shareholder_id"], "shareholder_id", "left_semi")
     return earliest.join(names, "shareholder_id", "left").select(
         "line_no",
         "transaction_id",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mapflow.functions.sql import literal
 from mapflow.operators import keys, profiling
 from mapflow.operators.partitioning import spread
-from mapflow.queries.register import EXTRACTS, LEDGER, MEASURES, PRODUCTION_TABLES, staged_text
+from mapflow.queries.register import EXTRACTS, LEDGER, MEASURES, PRODUCTION_TABLES, staged, text_of
 from mapflow.session import local_frame, union_all
 from mapflow.sources.warehouse import Warehouse
 
@@ -26,13 +26,13 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged column's blanks, distinct values, range, length and the types its cells would cast to."""
     warehouse = Warehouse(spark, folder)
-    return profiling.profile_text({name: staged_text(warehouse, name) for name in EXTRACTS})
+    return profiling.profile_text({name: text_of(staged(warehouse, name)) for name in EXTRACTS})
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Roughly how many distinct values each staged column has, to tell codes from keys cheaply."""
     warehouse = Warehouse(spark, folder)
-    return profiling.estimate_distinct({name: staged_text(warehouse, name) for name in EXTRACTS})
+    return profiling.estimate_distinct({name: text_of(warehouse.read(name)) for name in EXTRACTS})
 
 
 def value_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def value_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """The first 40 distinct values of each staged transaction column, saying when there are more."""
-    return profiling.first_values(staged_text(Warehouse(spark, folder), "stg_transactions"), limit=40)
+    return profiling.first_values(text_of(Warehouse(spark, folder).read("stg_transactions")), limit=40)
 
 
 def approx_units_quantiles(spark: SparkSession, folder: str) -> DataFrame:

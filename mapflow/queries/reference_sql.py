@@ -9,13 +9,15 @@ from importlib.resources import files
 _SPACE = r"[\pZ\x09-\x0D\x1C-\x1F\x85]+"
 _TRIMMED = f"nullif(regexp_replace({{}}, '^{_SPACE}|{_SPACE}$', '', 'g'), '')"
 _SHORTHANDS = {"trimmed": _TRIMMED, "folded": rf"lower(regexp_replace({_TRIMMED}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))"}
+_FOLDER = files(__package__) / "sql"
 
 
-def reference_sql() -> dict[str, str]:
-    """Each statement in ``sql/`` by the name of what it computes. Tables are views under their names."""
-    statements = (entry for entry in (files(__package__) / "sql").iterdir() if entry.name.endswith(".sql"))
-    return {entry.name.removesuffix(".sql"): _spelled_out(entry.read_text("utf-8")) for entry in sorted(statements)}
+def stated_in_sql() -> list[str]:
+    """The names of the queries that have a statement."""
+    return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir())
 
 
-def _spelled_out(statement: str) -> str:
+def reference_sql(name: str) -> str:
+    """A query's statement. It expects the tables as views under their names."""
+    statement = (_FOLDER / f"{name}.sql").read_text("utf-8")
     return re.sub(r"\b(trimmed|folded)\((\w+)\)", lambda call: _SHORTHANDS[call[1]].format(call[2]), statement)

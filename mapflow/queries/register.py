@@ -37,6 +37,5 @@ def staged(warehouse: Warehouse, name: str) -> DataFrame:
     return spread(warehouse.read(name), ROW_NO)
 
 
-def staged_text(warehouse: Warehouse, name: str) -> DataFrame:
-    rows = staged(warehouse, name)
+def text_of(rows: DataFrame) -> DataFrame:
     return rows.select(*text_columns(rows))

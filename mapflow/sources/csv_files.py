@@ -19,11 +19,19 @@ from mapflow.functions.naming import column_names
 from mapflow.functions.sql import exprs
 from mapflow.operators.partitioning import join_lookup, spread
 from mapflow.session import union_all
-from mapflow.sources.landing import FILE_COLUMNS, PARSED_COLUMNS, SUFFIX, VERDICT_COLUMNS, Extract, file_size
+from mapflow.sources.landing import (
+    FILE_COLUMNS,
+    LARGE_FILE_BYTES,
+    LOCATION,
+    PARSED_COLUMNS,
+    SUFFIX,
+    VERDICT_COLUMNS,
+    Extract,
+    file_size,
+)
 from mapflow.sources.scratch import materialize
 from mapflow.sources.storage import without_globs
 
-LARGE_FILE_BYTES = 8 << 20
 LINES_PER_BLOCK = 1 << 14
 # A quote that stays open for this long is taken for a stray one.
 MAX_RECORD_BYTES = 64 << 20
@@ -117,8 +125,7 @@ def _lines_on_disk(files: DataFrame) -> DataFrame:
     """Read listed files again by path, so that no task has to hold one."""
     listing = files.select("location", "file_path").collect()
     folder_length = len(listing[0].location) - len(listing[0].file_path)
-    location = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    owner = f"substr({location}, {folder_length + 1}) AS file_path"
+    owner = f"substr({LOCATION}, {folder_length + 1}) AS file_path"
     return _read_lines(files.sparkSession, [entry.location for entry in listing], owner)
 
 

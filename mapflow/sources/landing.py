@@ -16,6 +16,7 @@ from mapflow.functions.naming import safe_name
 from mapflow.functions.sql import exprs, first_match, literal
 from mapflow.functions.text import folded
 from mapflow.operators.ordering import number_by_sort
+from mapflow.session import union_all
 from mapflow.sources.storage import file_system, without_globs
 
 FILE_COLUMNS = ("file_path", "stage_table", "modified_at")
@@ -30,6 +31,12 @@ STEM = f"regexp_extract({FILE_NAME}, {_STEM_AND_SUFFIX}, 1)"
 SUFFIX = f"lower(regexp_extract({FILE_NAME}, {_STEM_AND_SUFFIX}, 2))"
 STAGE_NAME = f"coalesce(stage_table, {safe_name(STEM)})"
 
+# A CSV file above this size is read in blocks instead of whole.
+LARGE_FILE_BYTES = 8 << 20
+
+# Spark applies a filter on file metadata to its listing, so the files that it excludes are never opened.
+LOCATION = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -47,24 +54,29 @@ def read_landing_folder(
 
     ``stage_tables`` maps regular expressions to staging table names; the first that is found in a
     file's path chooses its table. Spark passes over files of no bytes and names that start with a dot
-    or an underscore. Content is read only by queries that use it.
+    or an underscore. Content is read only by queries that use it. A stream's batches can't be
+    pruned like that, so there large files come without their bytes and are read from their ``location``.
     """
     fs = file_system(spark, str(path))
     location = fs.absolute(str(path))
     folder = location if fs.is_folder(location) else location.rpartition("/")[0]
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    file_path = f"substr(path, {len(folder) + 2})"
+    file_path = f"substr({LOCATION}, {len(folder) + 2})"
     chosen = (
         (f"{file_path} RLIKE {literal(pattern)}", literal(name)) for pattern, name in (stage_tables or {}).items()
     )
-    return reader.load(without_globs(location), recursiveFileLookup=True).selectExpr(
+    files = reader.load(without_globs(location), recursiveFileLookup=True).selectExpr(
         f"{file_path} AS file_path",
         f"{first_match(chosen)} AS stage_table",
         "CAST(modificationTime AS timestamp_ntz) AS modified_at",
         "content AS file_bytes",
-        "length AS size_bytes",
-        "path AS location",
+        "_metadata.file_size AS size_bytes",
+        f"{LOCATION} AS location",
     )
+    if not streaming:
+        return files
+    is_large = f"size_bytes > {LARGE_FILE_BYTES}"
+    return union_all([files.where(f"NOT {is_large}"), files.where(is_large).drop("file_bytes")])
 
 
 def file_size(files: DataFrame) -> str:

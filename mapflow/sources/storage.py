@@ -139,7 +139,8 @@ def write_parts(rows: DataFrame, path: str, parts: Mapping[str, str], **metrics:
     taken = _write(rows.selectExpr("*", f"{part} AS part"), path, metrics, partition_by="part")
     written = {name: Written(spark, part_path(path, name), rows.schema, taken) for name in parts}
     for each in written.values():
-        file_system(spark, path).make_folder(each.path)
+        if not file_system(spark, path).exists(each.path):
+            write_records(spark, [], rows.schema, each.path)
     return written
 
 

@@ -11,8 +11,15 @@ from tests.support import put, settings
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false"}
-    session = build_session("mapflow-tests", {**local, "spark.driver.memory": "6g"})
+    local = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.enabled": "false",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("mapflow-tests", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

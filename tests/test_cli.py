@@ -146,7 +146,13 @@ def test_from_files_to_a_validated_register(migration):
 
     migration.run("load", "holdings_to_prod")
     assert "company_id=1 | shareholder_id=1" in migration.run("validate", "holdings_to_prod", exit_code=1)
+    assert "|new" in migration.run("diff", "holdings_to_prod")
+    migration.run("evidence", "holdings_to_prod", migration.home / "for the client")
+    assert len(list(migration.home.glob("for the client/*/*.csv"))) >= 8
     migration.run("merge", "holdings_to_prod", "--how", "repair")
+    migration.run("compact", "holdings")
+    assert ISIN not in migration.run("view", "holdings", "--where", "holding_id > 31")
+    assert ISIN in migration.run("view", "holdings", "--where", "holding_id > 31", "--version", 3)
     assert "verified" in migration.run("key", "holdings_to_prod", "shareholder_id")
     assert "PASS" in migration.run("query", "holdings_vs_outstanding")
 

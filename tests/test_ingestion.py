@@ -7,9 +7,10 @@ from mapflow.errors import Rejected
 from mapflow.jobs import ingest
 from mapflow.jobs.logs import INGESTION_LOG
 from mapflow.sources import csv_files
-from mapflow.sources.landing import inventory, read_landing_folder
+from mapflow.sources.landing import LARGE_FILE_BYTES, inventory, read_landing_folder
 from mapflow.sources.warehouse import Area
 from mapflow.sources.workbooks import parse_workbooks
+from mapflow.streaming.landing import ingestion_feed
 from tests.model.files import read_csv
 from tests.odd_rows import CSV_FILES, GAPPY_WORKBOOK, WORKBOOKS, sheet_row, workbook
 from tests.support import assert_same_rows, frame, records, settings, tuples
@@ -55,7 +56,7 @@ def test_cells_land_exactly_as_written(spark):
     assert cells == [['x,"y"\r\n\r\nz', None], ["", "NULL"], ["\\", "\n"], ['"', " "]]
 
 
-@pytest.mark.parametrize("split_above", [csv_files.LARGE_FILE_BYTES, 3], ids=["whole", "in blocks"])
+@pytest.mark.parametrize("split_above", [LARGE_FILE_BYTES, 3], ids=["whole", "in blocks"])
 def test_files_in_a_table_parse_like_the_model(spark, monkeypatch, split_above):
     monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", 2)
     assert_parsed_like_model(csv_files.parse_csv_files(files_of(spark, CSV_FILES), split_above), CSV_FILES)
@@ -170,6 +171,19 @@ def test_a_folder_is_ingested_without_the_conversions_in_it(warehouse, tmp_path)
     assert records(warehouse.read("things")) == [{"row_no": 1, "y": "2"}]
 
 
+@pytest.mark.parametrize("how", ["batch", "stream"])
+def test_a_large_file_in_a_folder_is_never_held_whole(spark, warehouse, tmp_path, how):
+    line = b"x" * 1023 + b"\n"
+    count = LARGE_FILE_BYTES // len(line) + 1
+    folder = write_files(tmp_path / "landing", {"large.csv": b"a\n" + line * count, "small.csv": b"a\n1\n"})
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": str(LARGE_FILE_BYTES)}):
+        if how == "batch":
+            ingest.ingest_folder(warehouse, folder)
+        else:
+            ingestion_feed(warehouse, read_landing_folder(spark, folder, streaming=True)).catch_up()
+    assert warehouse.read(ingest.CSV_RECORDS).count() == count + 1
+
+
 def test_restaging_carries_on_from_earlier_batches(warehouse):
     def deliver(*files):
         rows = ((path, "t", datetime(2026, 1, day), content) for path, day, content in files)

@@ -6,9 +6,10 @@ from collections import Counter
 import pytest
 
 from mapflow.functions.sql import exprs
-from mapflow.operators import pairing
+from mapflow.operators import pairing, partitioning
 from mapflow.operators.ordering import number_by_id, number_by_sort
 from mapflow.operators.partitioning import HotKeys, join_lookup
+from mapflow.sources.scratch import materialize
 from tests.model import migration
 from tests.support import frame, physical_plan, tuples
 
@@ -43,6 +44,17 @@ def test_a_small_lookup_is_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in physical_plan(join_lookup(skewed, frame(spark, "key bigint", [(0,)]), ["key"], "id"))
 
 
+def test_a_lookup_that_only_looks_small_is_not_broadcast(spark, skewed, monkeypatch):
+    monkeypatch.setattr(partitioning, "SMALL_BYTES", 0)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 100_000)
+
+    def is_broadcast(length):
+        lookup = materialize(spark.range(50).selectExpr("id AS key", f"repeat('x', {length}) AS label")).rows
+        return "Broadcast" in physical_plan(join_lookup(skewed, lookup, ["key"], "id"))
+
+    assert is_broadcast(10) and not is_broadcast(10_000)
+
+
 @pytest.mark.parametrize(
     "ids", [[], [5], [-(2**63), -1, 0, 70_000, 70_001, 2**40, 2**63 - 1]], ids=["none", "one", "far apart"]
 )

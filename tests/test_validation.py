@@ -4,9 +4,10 @@ from decimal import Decimal
 import pytest
 
 from mapflow.errors import Rejected
+from mapflow.jobs.evidence import EVIDENCE_SETS
 from mapflow.jobs.load import load
 from mapflow.jobs.logs import VALIDATION_LOG
-from mapflow.jobs.validate import EVIDENCE_SETS, validate
+from mapflow.jobs.validate import validate
 from mapflow.operators.checks import evaluate_checks
 from mapflow.plans.mapping import Check, Figure
 from mapflow.sources.warehouse import Area
@@ -19,11 +20,11 @@ def test_a_load_validates_and_a_second_load_is_named(shop):
     load(shop, ORDERS)
     first = validate(shop, ORDERS)
     assert (first.status, first.summary["matched_rows"]) == ("PASS", 3)
-    assert set(first.evidence) == set(EVIDENCE_SETS) and first.findings().isEmpty()
+    assert set(first.evidence.sets) == set(EVIDENCE_SETS) and first.evidence.findings().isEmpty()
 
     load(shop, ORDERS)
     second = validate(shop, ORDERS)
-    assert tuples(second.evidence["duplicates"].rows.drop("key")) == [("code=(null)", 1, 2), ("code=a", 2, 4)]
+    assert tuples(second.evidence["duplicates"].drop("key")) == [("code=(null)", 1, 2), ("code=a", 2, 4)]
     counters = ("status", "orphan_rows", "duplicate_keys", "aggregates_failed")
     assert tuples(VALIDATION_LOG.read(shop), *counters) == [("FAIL", 3, 2, 2), ("PASS", 0, 0, 0)]
     assert shop.locate("orders").version() == 2
