@@ -27,6 +27,7 @@ from mapflow.operators.profiling import profile_text, value_frequencies
 from mapflow.plans import listings
 from mapflow.plans.binding import attempt_each, bind
 from mapflow.plans.dependencies import in_load_order
+from mapflow.plans.drafting import draft_mapping
 from mapflow.plans.mapping import ROW_NO, Mapping
 from mapflow.plans.preflight import filter_rows
 from mapflow.plans.registry import Registry, registry_rows
@@ -123,11 +124,20 @@ def _values(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show(counted.orderBy("value_rank", "column_name"), args)
 
 
+def _draft(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print a mapping between two tables as JSON, to be completed and registered."""
+    _print_mapping(draft_mapping(warehouse, args.source, args.target))
+
+
 def _register(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Save the mapping, or list of mappings, in a JSON file to the registry."""
-    definitions = json.loads(Path(args.file).read_text("utf-8"))
+    try:
+        content = json.loads(Path(args.file).read_text("utf-8"))
+        definitions = [Mapping.from_record(record) for record in (content if isinstance(content, list) else [content])]
+    except (KeyError, TypeError, ValueError) as error:
+        raise Rejected(args.file, [Problem("malformed_definition", detail=repr(error))]) from error
     registry, outcomes = Registry(warehouse), []
-    for mapping in map(Mapping.from_record, definitions if isinstance(definitions, list) else [definitions]):
+    for mapping in definitions:
         outcomes.append(registry.save(mapping))
         print(f"{mapping.name}: {outcomes[-1]}")
     return REJECTED if "refused" in outcomes else PASS
@@ -135,7 +145,7 @@ def _register(warehouse: Warehouse, args: argparse.Namespace) -> str:
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Print a mapping as JSON, to be revised and registered again."""
-    print(json.dumps(Registry(warehouse)[args.mapping].to_record(), indent=2, default=str))
+    _print_mapping(Registry(warehouse)[args.mapping])
 
 
 def _key(warehouse: Warehouse, args: argparse.Namespace) -> str:
@@ -276,6 +286,10 @@ def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.rows, truncate=False)
 
 
+def _print_mapping(mapping: Mapping) -> None:
+    print(json.dumps(mapping.to_record(), indent=2, default=str))
+
+
 def _print_fields(record: dict) -> None:
     for name, value in record.items():
         print(f"{name.replace('_', ' '):<20}{value}")
@@ -314,6 +328,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_stage, "path", "table").add_argument("--format", default="parquet")
     command(_profile, "table")
     command(_values, "table", "columns...")
+    command(_draft, "source", "target")
     command(_register, "file")
     command(_export, "mapping")
     command(_key, "mapping", "columns...")

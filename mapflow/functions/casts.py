@@ -53,8 +53,8 @@ def number(text: str) -> str:
 
 
 def is_whole(value: str) -> str:
-    """Whether a :func:`number` has no fraction."""
-    return f"({value} % 1 = 0)"
+    """True if a :func:`number` has no fraction. Rounding is far cheaper than a decimal remainder."""
+    return f"({value} = TRY_CAST({value} AS decimal(20,0)))"
 
 
 def whole_number(text: str) -> str:

@@ -24,6 +24,8 @@ _PLAIN_TYPES = {
     "int": (Kind.INTEGER, "int"),
     "integer": (Kind.INTEGER, "int"),
     "bigint": (Kind.INTEGER, "bigint"),
+    "serial": (Kind.INTEGER, "int"),
+    "bigserial": (Kind.INTEGER, "bigint"),
     "numeric": (Kind.DECIMAL, NUMBER_TYPE),
     "decimal": (Kind.DECIMAL, NUMBER_TYPE),
     "real": (Kind.FLOAT, "float"),
@@ -53,7 +55,10 @@ class SqlType:
         if name.startswith("timestamp"):
             return cls(Kind.TIMESTAMP, "timestamp_ntz")
         if sized := _SIZED_NUMBER.fullmatch(name):
-            return cls(Kind.DECIMAL, f"decimal({sized[1]},{sized[2] or 0})")
+            # No cast gives a number that a column beyond Spark's 38 digits would be needed for.
+            fits = int(sized[1]) <= 38
+            scale = int(sized[2] or 0)
+            return cls(Kind.DECIMAL, f"decimal({sized[1]},{scale})" if fits else f"decimal(38,{min(scale, 18)})")
         if sized := _SIZED_TEXT.fullmatch(name):
             return cls(Kind.TEXT, "string", int(sized[1]))
         return cls(Kind.TEXT, "string")

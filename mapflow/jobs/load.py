@@ -36,7 +36,10 @@ class Load:
         return self.record["status"]
 
     def report(self) -> DataFrame:
-        """Every source row with its stored values or its first failure. Ids exist only after a PASS."""
+        """Every source row with its stored values or its first failure. Ids exist only after a PASS.
+
+        The verdict is in ``status``, or in ``load_status`` if the target has a column of that name.
+        """
         mapping = self.run.plan.mapping
         if self.status == PASS:
             rows = self.published.rows
@@ -47,7 +50,8 @@ class Load:
             columns = {column.column_name: null(column.type.stored) for column in mapping.columns}
             columns |= {name: f"IF({IS_GOOD}, {quoted(name)}, NULL)" for name in mapping.mapped_columns}
             columns |= {name: name for name in ("error_column", "error_kind")}
-        return rows.selectExpr(ROW_NO, *aliased(columns), f"{literal(self.status)} AS status")
+        columns["load_status" if "status" in columns else "status"] = literal(self.status)
+        return rows.selectExpr(ROW_NO, *aliased(columns))
 
 
 def load(warehouse: Warehouse, mapping: Mapping | str, *, set_aside: bool = False, mark: Mark | None = None) -> Load:

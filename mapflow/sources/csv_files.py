@@ -30,7 +30,7 @@ from mapflow.sources.landing import (
     file_size,
 )
 from mapflow.sources.scratch import materialize
-from mapflow.sources.storage import without_globs
+from mapflow.sources.storage import file_system, without_globs
 
 LINES_PER_BLOCK = 1 << 14
 # A quote that stays open for this long is taken for a stray one.
@@ -55,7 +55,8 @@ def read_extract(spark: SparkSession, path: str) -> Extract:
 
     Raises ``Rejected``, except for ragged records: those show only in the pass that uses them.
     """
-    counted, blocks = _count_records(_read_lines(spark, [str(path)], "'' AS file_path"))
+    location = file_system(spark, str(path)).existing(str(path))
+    counted, blocks = _count_records(_read_lines(spark, [location], "'' AS file_path"))
     fault, total = blocks.selectExpr("max(fault)", "coalesce(sum(begun), 0)").first()
 
     # Only the leading blocks are searched for the header, and more of them while all is blank.

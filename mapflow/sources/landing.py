@@ -17,7 +17,7 @@ from mapflow.functions.sql import exprs, first_match, literal
 from mapflow.functions.text import folded
 from mapflow.operators.ordering import number_by_sort
 from mapflow.session import union_all
-from mapflow.sources.storage import file_system, without_globs
+from mapflow.sources.storage import STREAM_OPTIONS, file_system, without_globs
 
 FILE_COLUMNS = ("file_path", "stage_table", "modified_at")
 VERDICT_COLUMNS = ("reason", "column_names", "expected_rows", "loaded_rows")
@@ -58,14 +58,15 @@ def read_landing_folder(
     pruned like that, so there large files come without their bytes and are read from their ``location``.
     """
     fs = file_system(spark, str(path))
-    location = fs.absolute(str(path))
+    location = fs.existing(str(path))
     folder = location if fs.is_folder(location) else location.rpartition("/")[0]
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = spark.readStream.options(**STREAM_OPTIONS) if streaming else spark.read
     file_path = f"substr({LOCATION}, {len(folder) + 2})"
     chosen = (
         (f"{file_path} RLIKE {literal(pattern)}", literal(name)) for pattern, name in (stage_tables or {}).items()
     )
-    files = reader.load(without_globs(location), recursiveFileLookup=True).selectExpr(
+    listed = reader.load(without_globs(location), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    files = listed.selectExpr(
         f"{file_path} AS file_path",
         f"{first_match(chosen)} AS stage_table",
         "CAST(modificationTime AS timestamp_ntz) AS modified_at",

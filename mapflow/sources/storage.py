@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from mapflow.functions.sql import aliased, exprs, first_match, literal
 from mapflow.session import Record, arrow_table, as_schema
 
+# A stream takes a backlog of files in batches of this size, so that a stop loses no more work than that.
+STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 << 30)}
+
 _RENAME_LOCK = threading.Lock()
 
 
@@ -38,6 +41,12 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def existing(self, path: str) -> str:
+        """The absolute form of a path that must exist."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"there is nothing at {path}")
+        return self.absolute(path)
+
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 

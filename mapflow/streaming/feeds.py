@@ -16,7 +16,7 @@ from mapflow.functions.sql import aliased, exprs, quoted
 from mapflow.operators.ordering import pick_per_key
 from mapflow.session import default_settings, empty_frame
 from mapflow.sources.scratch import scratch_scope
-from mapflow.sources.storage import file_system, without_globs
+from mapflow.sources.storage import STREAM_OPTIONS, file_system, without_globs
 from mapflow.sources.tables import Mark, Table
 from mapflow.sources.warehouse import Warehouse
 
@@ -37,7 +37,7 @@ Fold = Callable[[DataFrame], DataFrame]
 def arrivals(warehouse: Warehouse, name: str, **options: str | int) -> DataFrame:
     """The rows of a table that is one Parquet file or folder, as a stream of the files that appear there.
 
-    ``options`` go to the file source, for example ``maxFilesPerTrigger``.
+    ``options`` replace the file source's default ones, for example with ``maxFilesPerTrigger``.
     """
     snapshot = warehouse.locate(name).snapshot()
     if snapshot is None or len(snapshot.parts) != 1:
@@ -48,7 +48,7 @@ def arrivals(warehouse: Warehouse, name: str, **options: str | int) -> DataFrame
         # The file source takes a folder or a pattern, so a lone file is given as a pattern of one.
         folder, _, file_name = pattern.rpartition("/")
         pattern = f"{folder}/{{{file_name}}}"
-    return warehouse.spark.readStream.schema(snapshot.schema).options(**options).parquet(pattern)
+    return warehouse.spark.readStream.schema(snapshot.schema).options(**(options or STREAM_OPTIONS)).parquet(pattern)
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ NUMBERS = [
     *"9999999999999999.99994 9999999999999999.99995 99999999999999999999 1e20 -1e20 9223372036854775808".split(),
     *"0.0000000000000000005 1e-18 1e-400 1e-99999999 1e99999999 0e999 0.0e99999999 1e0000000002".split(),
     *"_ . - e5 1e 1,000 $5 0x10 5d 5f NaN Infinity (5) 1.2.3 --1".split(),
+    "99999999999999999999.5",
     "1 000",
     "1\n_",
     f"{WIDE_SPACE}12{NBSP}",

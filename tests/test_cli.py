@@ -158,6 +158,7 @@ def test_from_files_to_a_validated_register(migration):
 
 
 def test_a_mapping_is_exported_revised_and_registered_again(migration):
+    assert "varchar(100)" in migration.run("draft", "stg_transactions", LEDGER)
     definition = json.loads(migration.run("export", "transactions_to_prod"))
     collision = migration.file("revised.json", json.dumps({**definition, "target_table": "trade_copies"}))
     assert "refused" in migration.run("register", collision, exit_code=2)
@@ -186,6 +187,8 @@ def test_unknown_names_are_refused(migration):
     assert "not registered" in migration.run("validate", "nothing", exit_code=2)
     assert "totals_by_type" in migration.run("query", "nothing", exit_code=2)
     assert "no table" in migration.run("profile", "nothing", exit_code=2)
+    assert "nothing at" in migration.run("ingest", migration.home / "nothing.csv", exit_code=2)
+    assert "source_table" in migration.run("register", migration.file("bad.json", '{"mapping_name": "x"}'), exit_code=2)
 
 
 def test_a_warehouse_can_start_from_existing_tables(spark, data_dir, tmp_path):

@@ -82,6 +82,7 @@ def test_booleans(spark):
         ("BIGINT", SqlType(Kind.INTEGER, "bigint")),
         ("numeric(20, 4)", SqlType(Kind.DECIMAL, "decimal(20,4)")),
         ("decimal(9)", SqlType(Kind.DECIMAL, "decimal(9,0)")),
+        ("numeric(50,2)", SqlType(Kind.DECIMAL, "decimal(38,2)")),
         ("double  precision", SqlType(Kind.FLOAT, "double")),
         ("timestamp without time zone", SqlType(Kind.TIMESTAMP, "timestamp_ntz")),
         ("character varying(20)", SqlType(Kind.TEXT, "string", 20)),

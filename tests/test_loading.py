@@ -4,14 +4,16 @@ from datetime import datetime
 import pytest
 
 from mapflow.errors import Rejected
+from mapflow.functions.sql import quoted
 from mapflow.jobs import merge
 from mapflow.jobs.chain import rehearse, run_chain
 from mapflow.jobs.deliveries import load_deliveries
 from mapflow.jobs.load import load
 from mapflow.jobs.logs import RUN_LOG, latest_per_mapping
 from mapflow.jobs.runs import quarantine_table
+from mapflow.jobs.validate import validate
 from mapflow.plans.binding import Plan
-from mapflow.plans.mapping import Rule
+from mapflow.plans.mapping import Mapping, Rule, TargetColumn
 from mapflow.sources.warehouse import Area
 from tests.shop import CUSTOMERS, ORDERS, stage_orders
 from tests.support import frame, put, tuples
@@ -123,6 +125,21 @@ def test_each_delivered_file_is_loaded_whole_or_not_at_all(shop, any_size):
     assert RUN_LOG.read(shop).count() == 3
 
 
+def test_target_columns_may_have_any_name_and_type(warehouse, any_size):
+    types = {"status": "boolean", "key": "integer", "value": "real", "count": "timestamp", "a.b `c`": "text"}
+    columns = (TargetColumn("the id", "serial", is_identity=True), *(TargetColumn(*each) for each in types.items()))
+    mapping = Mapping("odd / names", "in put", "out put", columns, tuple(map(Rule.direct, types)))
+    mapping = replace(mapping, key=("key", "a.b `c`"))
+    schema = ", ".join(["row_no bigint", *(f"{quoted(name)} string" for name in types)])
+    put(warehouse, "in put", schema, [(2 * no, "yes", "7", "0.1", "2026-01-05 10:11", "x") for no in range(6)])
+
+    report = load(warehouse, mapping).report()
+    assert tuples(report, "`the id`", "status", "load_status")[-1] == (6, True, "PASS")
+    assert validate(warehouse, mapping).status == "PASS"
+    assert set(tuples(merge.upsert(warehouse, mapping), "merge_action")) == {("kept",), ("unchanged",)}
+    assert merge.repair(warehouse, mapping).isEmpty()
+
+
 @pytest.fixture
 def drifted(shop):
     hold_orders(

@@ -10,6 +10,7 @@ from mapflow.jobs.setup import CODES_SCHEMA, Seed, set_up
 from mapflow.jobs.validate import record_key
 from mapflow.plans.binding import bind
 from mapflow.plans.dependencies import in_load_order, independent_groups, load_steps
+from mapflow.plans.drafting import draft_mapping
 from mapflow.plans.mapping import Check, Figure, Mapping, Rule, TargetColumn
 from mapflow.plans.preflight import filter_problems
 from mapflow.plans.registry import Registry, registry_rows
@@ -43,6 +44,16 @@ def test_saving_replaces_by_name_and_refuses_collisions(shop):
     assert tuples(registry_rows(shop), "discarded") == [(["code", "customer"],)]
 
 
+def test_a_draft_cannot_run_until_every_column_is_decided(shop):
+    stage_orders(shop)
+    put(shop, "orders", ORDERS.target_schema, [], Area.PRODUCTION)
+    draft = draft_mapping(shop, "stg_orders", "orders")
+    assert (draft.identity, draft.target_schema) == ("order_id", ORDERS.target_schema)
+    with pytest.raises(Rejected, match="unknown rule type for customer_id"):
+        bind(shop, draft)
+    assert draft.revised(lambda _: ORDERS.rule("customer_id"), "customer_id").rules == ORDERS.rules
+
+
 def test_a_stale_registry_does_not_overwrite_a_newer_one(shop):
     stale = Registry(shop)
     Registry(shop).save(ORDERS)
