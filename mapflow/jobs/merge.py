@@ -55,9 +55,8 @@ def upsert(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
         columns["_action"] = f"CASE WHEN _sent IS NULL THEN 'kept' WHEN {differs} THEN 'updated' ELSE 'unchanged' END"
         existing = plan.target.join(sent, mapping.identity, "left").selectExpr(*aliased(columns))
         inserted = with_new_ids(matched, is_new, mapping.identity, run.target.highest_id)
-        merged = plan.as_target(existing, "_action AS merge_action").unionByName(
-            plan.as_target(inserted, "'inserted' AS merge_action")
-        )
+        sides = ((existing, "_action"), (inserted, "'inserted'"))
+        merged = union_all(plan.as_target(rows, f"{action} AS merge_action") for rows, action in sides)
         counts = {action: f"count_if(merge_action = '{action}')" for action in ("inserted", "updated")}
         return plan.target_table.prepare(merged, **counts)
 

@@ -53,7 +53,8 @@ def suggest_column_roles(warehouse: Warehouse, files: DataFrame, stage_table: st
     Files are held out whole, by their day of the month.
     """
     parsed = parse_csv_files(files.where(f"stage_table = {literal(stage_table)}"))
-    cells = parsed.where("is_record").selectExpr("*", "posexplode(cells) AS (place, cell)").selectExpr(
+    unfolded = parsed.where("is_record").selectExpr("*", "posexplode(cells) AS (place, cell)")
+    cells = unfolded.selectExpr(
         "file_path",
         "modified_at",
         "place + 1 AS column_no",

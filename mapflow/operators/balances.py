@@ -102,9 +102,8 @@ def with_later_splits(ledger: DataFrame, splits: DataFrame) -> DataFrame:
     timeline = union_all([hot.into_one_slice(movements, "transaction_id"), hot.into_every_slice(events)])
 
     # A movement comes before a split of its own day, and an undated one before them all.
-    backwards = Window.partitionBy("company_id", "_slice").orderBy(
-        F.desc_nulls_first("day"), F.asc_nulls_first("ratio")
-    )
+    order = (F.desc_nulls_first("day"), F.asc_nulls_first("ratio"))
+    backwards = Window.partitionBy("company_id", "_slice").orderBy(*order)
     later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         timeline.withColumns({"applied": F.count("ratio").over(later), "factor": F.product("ratio").over(later)})

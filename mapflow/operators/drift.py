@@ -38,9 +38,8 @@ def value_map_drift(spark: SparkSession, sources: Sequence[tuple[Mapping, DataFr
             cells.append(cells_of(read).selectExpr(f"{literal(mapping.name)} AS mapping_name", "*"))
 
     spellings = union_all(cells).groupBy("mapping_name", "column_name", "cell").agg(*exprs("count(*) AS uses"))
-    seen = spellings.groupBy(*exprs("mapping_name", "column_name AS target_column", f"{coded('cell')} AS code")).agg(
-        *exprs("sum(uses) AS row_count", "count(*) AS spellings")
-    )
+    by_code = exprs("mapping_name", "column_name AS target_column", f"{coded('cell')} AS code")
+    seen = spellings.groupBy(*by_code).agg(*exprs("sum(uses) AS row_count", "count(*) AS spellings"))
     both = seen.join(local_frame(spark, stored, _STORED_SCHEMA), _CODE, "full").where("code IS NOT NULL")
     return both.selectExpr(
         *_CODE,

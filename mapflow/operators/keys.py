@@ -37,9 +37,9 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], id_column: str, measure:
     ``surplus`` totals the measure over a key's rows other than its first.
     """
     row_id, amount = quoted(id_column), quoted(measure)
-    versions = rows.groupBy(*exprs(*(quoted(name) for name in rows.columns if name != id_column))).agg(
-        *exprs("count(*) AS _copies", f"min({row_id}) AS _first", f"max({row_id}) AS _last", f"sum({amount}) AS _total")
-    )
+    values = exprs(*(quoted(name) for name in rows.columns if name != id_column))
+    copies = {"_copies": "count(*)", "_first": f"min({row_id})", "_last": f"max({row_id})", "_total": f"sum({amount})"}
+    versions = rows.groupBy(*values).agg(*exprs(*aliased(copies)))
     # Spark would drop decimal places from a difference of full precision; the first sum's type has room.
     total_type = versions.schema["_total"].dataType.simpleString()
     figures = {

@@ -71,8 +71,6 @@ def suggestions(staged: DataFrame, column: str, master: DataFrame, match: str) -
     missed, known = concurrently(staged.sparkSession, steps)
 
     near = near_matches(missed.selectExpr("lookup_key AS text"), known.selectExpr("lookup_key AS text", "suggested_id"))
-    closest = pick_per_key(near, ["text"], "struct(-edit_distance, suggested_id)").withColumnRenamed(
-        "text", "lookup_key"
-    )
-    named = closest.join(known.drop("lookup_key"), "suggested_id")
+    closest = pick_per_key(near, ["text"], "struct(-edit_distance, suggested_id)")
+    named = closest.withColumnRenamed("text", "lookup_key").join(known.drop("lookup_key"), "suggested_id")
     return missed.join(named, "lookup_key", "left")

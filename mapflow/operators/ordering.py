@@ -51,9 +51,8 @@ def number_by_id(
     block_no = f"shiftright({row_id}, {BLOCK_BITS})"
     totals = rows.groupBy(*exprs(*group.values(), f"{block_no} AS _no")).agg(F.expr(f"sum({weight}) AS _total"))
     block_span = (low >> BLOCK_BITS, high >> BLOCK_BITS)
-    offsets = number_by_id(totals, "_no", "_end", within=within, weight="_total", span=block_span).selectExpr(
-        f"{struct({**group, '_no': '_no'})} AS _block", "_end - _total AS _start"
-    )
+    ends = number_by_id(totals, "_no", "_end", within=within, weight="_total", span=block_span)
+    offsets = ends.selectExpr(f"{struct({**group, '_no': '_no'})} AS _block", "_end - _total AS _start")
     blocked = rows.selectExpr("*", f"{struct({**group, '_no': block_no})} AS _block").join(offsets, "_block")
     return blocked.selectExpr(*map(quoted, rows.columns), f"_start + {running('_block')} AS {quoted(name)}")
 

@@ -85,10 +85,12 @@ def lookup_fallback(spark: SparkSession, folder: str) -> DataFrame:
         Rule.lookup(column, "holder", "shareholder_master", "shareholder_name", column).with_fallback(default)
         for column, default in (("shareholder_id", "-1"), ("communication_preference", "P"))
     )
-    return try_rules(Warehouse(spark, folder), "stg_transactions", {holder: "bigint", preference: "text"}).selectExpr(
-        "row_no", _match_outcome(
-            holder, "hit", "fallback"
-        ), "bigint(shareholder_id) AS shareholder_id", "communication_preference"
+    resolved = try_rules(Warehouse(spark, folder), "stg_transactions", {holder: "bigint", preference: "text"})
+    return resolved.selectExpr(
+        "row_no",
+        _match_outcome(holder, "hit", "fallback"),
+        "bigint(shareholder_id) AS shareholder_id",
+        "communication_preference",
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mapflow.errors import Problem, Rejected
 from mapflow.functions import csv_text
 from mapflow.functions.naming import column_names
-from mapflow.functions.sql import exprs
+from mapflow.functions.sql import aliased, exprs
 from mapflow.operators.partitioning import join_lookup, spread
 from mapflow.session import union_all
 from mapflow.sources.landing import (
@@ -142,13 +142,9 @@ def _parse_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     accepted = heads.where("reason IS NULL").drop("cells")
     body = join_lookup(records, accepted, ["file_path"], "position", "inner").where("position > header_at")
-    return union_all(
-        part.selectExpr("*", *numbering).select(*PARSED_COLUMNS)
-        for part, numbering in (
-            (heads, ("false AS is_record", "0L AS record_no")),
-            (body, ("true AS is_record", "position - header_at AS record_no")),
-        )
-    )
+    file_rows = heads.selectExpr("*", "false AS is_record", "0L AS record_no")
+    record_rows = body.selectExpr("*", "true AS is_record", "position - header_at AS record_no")
+    return union_all(rows.selectExpr(*PARSED_COLUMNS) for rows in (file_rows, record_rows))
 
 
 def _count_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -227,11 +223,13 @@ def _records(counted: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def _judge_files(files: DataFrame, blocks: DataFrame, records: DataFrame) -> DataFrame:
     """One row per file with its verdict, its raw header as ``cells``, and the header's position."""
-    by_width = records.groupBy("file_path", "width").agg(
-        *exprs(
-            "min(IF(has_content, position, NULL)) AS first", "max(position) AS last", "count_if(has_content) AS filled"
-        )
-    )
+    extent = {
+        "first": "min(IF(has_content, position, NULL))",
+        "last": "max(position)",
+        "filled": "count_if(has_content)",
+    }
+    by_width = records.groupBy("file_path", "width").agg(*exprs(*aliased(extent)))
+    # A file is ragged if more than one width occurs at or after its header.
     layouts = (
         by_width.selectExpr("*", "min(first) OVER (PARTITION BY file_path) AS position")
         .groupBy("file_path", "position")

@@ -98,9 +98,8 @@ def inventory(files: DataFrame) -> DataFrame:
         f"{file_size(files)} AS size_bytes",
         f"{SUFFIX} = 'xlsx' AS needs_conversion",
     )
-    visible = named.selectExpr("*", "max(needs_conversion) OVER (PARTITION BY folder, stem) AS has_workbook").where(
-        "needs_conversion OR NOT has_workbook"
-    )
+    paired = named.selectExpr("*", "max(needs_conversion) OVER (PARTITION BY folder, stem) AS has_workbook")
+    visible = paired.where("needs_conversion OR NOT has_workbook")
     listed = number_by_sort(visible, exprs("lower(file_name)", "file_name"), "list_no", within=["folder"])
     return listed.selectExpr(
         "file_path",

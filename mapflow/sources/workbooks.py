@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from mapflow.errors import Problem, Rejected
 from mapflow.functions.csv_text import join_cells
 from mapflow.functions.naming import column_names
-from mapflow.functions.sql import exprs, text_array
+from mapflow.functions.sql import aliased, exprs, text_array
 from mapflow.functions.text import trimmed
-from mapflow.operators.partitioning import join_lookup, shuffle_partitions
+from mapflow.operators.partitioning import join_lookup, shuffle_partitions, spread
 from mapflow.session import union_all
 from mapflow.sources import sheet_reader
 from mapflow.sources.landing import FILE_COLUMNS, FOLDER, STEM, SUFFIX, VERDICT_COLUMNS, Extract, read_landing_folder
@@ -32,7 +32,7 @@ def parse_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
     read = partial(sheet_reader.read_batches, sheet=sheet)
     texts = f"transform(cells, cell -> coalesce({trimmed('cell')}, ''))"
     stored = materialize(
-        files.select("file_path", "file_bytes")
+        spread(files.select("file_path", "file_bytes"), "file_path")
         .mapInArrow(read, sheet_reader.ROW_SCHEMA)
         .selectExpr("file_path", "sheet_row", "row_above", f"{texts} AS texts")
         .selectExpr("*", "array_size(texts) AS row_width", "exists(texts, text -> text != '') AS has_content")
@@ -63,17 +63,16 @@ def read_workbook(spark: SparkSession, path: str, sheet: str | None = None) -> E
 
 
 def write_conversions(parsed: DataFrame, path: str) -> None:
-    """Write each accepted workbook as CSV text, under ``folder=<its folder>/stem=<its stem>``.
+    """Write each accepted workbook as CSV text, in a folder named by its suffix, its folder and its stem.
 
     A conversion is one file, which the format's limit of about a million rows per sheet keeps small.
     """
-    lines = parsed.where("reason IS NULL").selectExpr(
-        f"{FOLDER} AS folder", f"{STEM} AS stem", "file_path", "record_no", f"{join_cells('cells')} AS line"
-    )
+    place = {"suffix": "substring_index(file_path, '.', -1)", "folder": FOLDER, "stem": STEM}
+    lines = parsed.where("reason IS NULL").selectExpr(*aliased(place), "record_no", f"{join_cells('cells')} AS line")
     # The cost lies in the number of files, so adaptive execution must not merge the tasks by their bytes.
-    tasks = shuffle_partitions(parsed.sparkSession)
-    ordered = lines.repartition(tasks, "file_path").sortWithinPartitions("folder", "stem", "file_path", "record_no")
-    ordered.select("folder", "stem", "line").write.partitionBy("folder", "stem").text(path, lineSep="\r\n")
+    dealt = lines.repartition(shuffle_partitions(parsed.sparkSession), *place)
+    ordered = dealt.sortWithinPartitions(*place, "record_no").drop("record_no")
+    ordered.write.partitionBy(*place).text(path, lineSep="\r\n")
 
 
 def _judge_sheets(files: DataFrame, stored: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tests.support import put, settings
 @pytest.fixture(scope="session")
 def spark():
     local = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.driver.memory": "6g",

@@ -204,9 +204,8 @@ def _check(mapping, label, left, right, tolerance=0):
 
 
 def derived_checks(tables, mapping):
-    sides = [row.values for row in apply_mapping(tables, mapping) if not row.faults], tables.get(
-        mapping["target_table"], []
-    )
+    expected = [row.values for row in apply_mapping(tables, mapping) if not row.faults]
+    sides = expected, tables.get(mapping["target_table"], [])
     numeric = {c["column_name"] for c in mapping["target_columns"] if c["sql_type"].startswith(("numeric", "bigint"))}
     summed = [
         r["target_column"]

@@ -107,7 +107,7 @@ def test_a_header_is_found_behind_any_number_of_blank_records(spark, tmp_path):
 
 def test_workbooks_are_converted_staged_and_logged(warehouse, tmp_path):
     ingestion = ingest.ingest_workbooks(warehouse, files_of(warehouse.spark, WORKBOOKS))
-    (conversion,) = tmp_path.glob("warehouse/converted/*/*/stem=gaps/part-*")
+    (conversion,) = tmp_path.glob("warehouse/converted/**/stem=gaps/part-*")
     assert read_csv(conversion.read_bytes()).records == [
         ["rich text, quoted", "", "2", ""],
         ["", "", "", ""],

@@ -2,6 +2,7 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from mapflow.errors import Rejected
 from mapflow.functions.sql import quoted
@@ -10,9 +11,10 @@ from mapflow.jobs.chain import rehearse, run_chain
 from mapflow.jobs.deliveries import load_deliveries
 from mapflow.jobs.load import load
 from mapflow.jobs.logs import RUN_LOG, latest_per_mapping
-from mapflow.jobs.runs import quarantine_table
+from mapflow.jobs.runs import Run, quarantine_table
 from mapflow.jobs.validate import validate
-from mapflow.plans.binding import Plan
+from mapflow.operators import partitioning
+from mapflow.plans.binding import Plan, bind
 from mapflow.plans.mapping import Mapping, Rule, TargetColumn
 from mapflow.sources.warehouse import Area
 from tests.shop import CUSTOMERS, ORDERS, stage_orders
@@ -71,6 +73,25 @@ def test_a_mapping_that_cannot_run_is_refused_with_all_its_problems(shop):
     assert not RUN_LOG.table(shop).exists()
 
 
+def test_tasks_that_die_halfway_change_no_count_and_no_id(shop, tmp_path, monkeypatch):
+    # Without a shuffle in between, the dying tasks are the ones that count and write.
+    monkeypatch.setattr(partitioning, "TASK_BYTES", 1 << 40)
+
+    def die_once(batches):
+        task = TaskContext.get()
+        yield from batches
+        if task.attemptNumber() == 0:
+            (tmp_path / f"died-{task.partitionId()}").touch()
+            raise OSError("executor lost")
+
+    orders = shop.spark.range(1, 60_001, numPartitions=2)
+    staged = orders.selectExpr("id AS row_no", "string(id) AS code", "'Bo' AS customer", "'1' AS amount")
+    run = Run.begin("load", bind(shop, ORDERS, staged=staged.mapInArrow(die_once, staged.schema)))
+    assert len(list(tmp_path.glob("died-*"))) == 2
+    assert run.source_rows == 60_000
+    assert tuples(run.prepare_good_rows().rows, "count(*)", "count_if(order_id = row_no)") == [(60_000, 60_000)]
+
+
 def test_a_stopped_chain_resumes_without_repeating_a_step(shop, monkeypatch):
     stage_orders(shop, ("a", "Bo", "1"))
     fresh = shop.branch("fresh", without=["customers"])

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -89,5 +90,12 @@ def test_a_scope_frees_only_its_own_scratch_tables(spark):
     assert (lasting.rows.count(), lasting.metrics["total"]) == (3, 3)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster)
+
+
 def test_scratch_lies_in_the_configured_folder(spark):
     assert scratch_path(spark).startswith(spark.conf.get("spark.checkpoint.dir", "/"))

@@ -36,12 +36,8 @@ def test_a_declared_check_alone_can_fail_a_validation(shop):
     put(shop, "orders", mapping.target_schema, [("a", 1, 1)], Area.PRODUCTION)
     check = Check("one order each", Figure("COUNT", "orders"), Figure("COUNT", "customers"))
     summary = validate(shop, replace(mapping, checks=(check,))).summary
-    assert [summary[name] for name in ("status", "matched_rows", "aggregates_run", "aggregates_failed")] == [
-        "FAIL",
-        1,
-        3,
-        1,
-    ]
+    assert (summary["status"], summary["matched_rows"]) == ("FAIL", 1)
+    assert (summary["aggregates_run"], summary["aggregates_failed"]) == (3, 1)
 
 
 @pytest.mark.parametrize("key, problem", [((), "no validation key"), (("order_id",), "key column without rule")])
