@@ -18,7 +18,7 @@ from mapflow.jobs.deliveries import load_deliveries
 from mapflow.jobs.evidence import latest_evidence
 from mapflow.jobs.load import EXIT_CODES, REJECTED, Load, load
 from mapflow.jobs.runs import FAIL, PASS
-from mapflow.jobs.setup import adopt_tables, set_up
+from mapflow.jobs.setup import adopt_tables, reset_targets, set_up
 from mapflow.jobs.validate import record_key, validate
 from mapflow.operators.counts import table_sizes
 from mapflow.operators.diagnostics import REPORT_LINES, rule_outcomes, unmatched_codes
@@ -72,6 +72,11 @@ def _setup(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(f"{warehouse.root} is set up; {len(set_up(warehouse))} code(s) added")
 
 
+def _reset(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Empty every registered target. Their earlier versions stay readable."""
+    print("emptied:", ", ".join(reset_targets(warehouse)))
+
+
 def _inventory(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """List the extracts waiting in a landing folder."""
     _show(inventory(read_landing_folder(warehouse.spark, args.folder)).orderBy("folder", "list_no"), args)
@@ -241,11 +246,6 @@ def _view(warehouse: Warehouse, args: argparse.Namespace) -> None:
     _show(filter_rows(warehouse.locate(args.table).read(args.version), args.where), args)
 
 
-def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Rewrite a table that many small appends have filled, as a new version."""
-    warehouse.locate(args.table).compact()
-
-
 def _list(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show what the warehouse, its registry or its logs hold."""
     _show(LISTS[args.what](warehouse), args)
@@ -316,6 +316,7 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command(_setup).add_argument("--from", dest="origin", metavar="FOLDER", help="start from the tables in this folder")
+    command(_reset).add_argument("--yes", action="store_true", required=True, help="confirm it")
     command(_inventory, "folder")
     options = command(_ingest, "path")
     options.add_argument("--table", help="the staging table; by default it is named after the file")
@@ -347,7 +348,6 @@ def _parser() -> argparse.ArgumentParser:
     options = command(_view, "table")
     options.add_argument("--where", metavar="CONDITION")
     options.add_argument("--version", type=int, help="an earlier version of the table")
-    command(_compact, "table")
     command(_list).add_argument("what", choices=LISTS)
     command(_query, "name").add_argument("--output", metavar="FOLDER", help="write the result here, as Parquet")
     return parser

@@ -176,6 +176,7 @@ def _stage(warehouse: Warehouse, parsed: DataFrame, name: str, run_id: str, mark
     parts = write_parts(parsed, table.new_part_path(), {"records": "is_record", "files": "true"})
     schema = StructType([parsed.schema[column] for column in landing.RECORD_COLUMNS])
     table.publish(parts["records"], replace=mark is None, schema=schema, mark=mark)
+    table.compact()
 
     report = landing.file_report(parts["files"].rows)
     origin = {

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from mapflow.errors import ConcurrentChange
 from mapflow.functions.sql import aliased, literal
 from mapflow.operators.ordering import pick_per_key
 from mapflow.session import as_schema, empty_frame
@@ -17,8 +15,6 @@ from mapflow.sources.storage import unique_name
 from mapflow.sources.tables import Mark, Table
 from mapflow.sources.warehouse import Area, Warehouse
 
-MAX_LOG_PARTS = 64
-
 
 def now() -> datetime:
     return datetime.now(UTC)
@@ -53,7 +49,7 @@ class Log:
         """Append one record. Fields that are left out are null."""
         table = self.table(warehouse)
         table.publish(table.prepare_records([fields], self.schema), mark=mark)
-        _keep_compact(table)
+        table.compact()
 
     def record_each(self, warehouse: Warehouse, rows: DataFrame, mark: Mark | None = None, **fields: str) -> None:
         """Append a record per row, its fields given as expressions over that row."""
@@ -61,16 +57,7 @@ class Log:
             field.name: f"CAST({fields.get(field.name, 'NULL')} AS {field.dataType.simpleString()})"
             for field in as_schema(self.schema)
         }
-        table = self.table(warehouse)
-        table.append(rows.selectExpr(*aliased(columns)), mark)
-        _keep_compact(table)
-
-
-def _keep_compact(table: Table) -> None:
-    if table.version() % MAX_LOG_PARTS == 0:
-        # If another writer gets in between, the log simply stays as it is until the next time.
-        with suppress(ConcurrentChange):
-            table.compact()
+        self.table(warehouse).append(rows.selectExpr(*aliased(columns)), mark)
 
 
 INGESTION_LOG = Log(

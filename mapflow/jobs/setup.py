@@ -1,4 +1,4 @@
-"""Setting up a warehouse. Every step leaves what exists as it is, so set-up is safe to repeat."""
+"""Setting up a warehouse. Set-up leaves what exists as it is, so it is safe to repeat."""
 
 from __future__ import annotations
 
@@ -88,6 +88,14 @@ def seed_codes(warehouse: Warehouse, seeds: Iterable[Seed]) -> list[int]:
     return [record["code_id"] for record in records]
 
 
+def reset_targets(warehouse: Warehouse) -> list[str]:
+    """Empty every registered target, to start the migration over. Their old versions stay readable."""
+    targets = sorted({mapping.target_table for mapping in Registry(warehouse).mappings()})
+    for name in targets:
+        warehouse.locate(name).clear()
+    return targets
+
+
 def adopt_tables(warehouse: Warehouse, folder: str) -> list[str]:
     """Start from the registry in another folder and the tables that it names, without copying them.
 

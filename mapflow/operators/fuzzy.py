@@ -20,6 +20,7 @@ from mapflow.functions.sql import exprs
 from mapflow.operators.partitioning import join_lookup
 from mapflow.session import union_all
 from mapflow.sources.scratch import materialize
+from mapflow.sources.storage import Written
 
 SEGMENTS = 6
 # A signature is joined as it is if either side has no more texts with it than this.
@@ -89,7 +90,7 @@ def _signatures(rows: DataFrame, stretches: tuple[int, ...]) -> DataFrame:
 def _crowded_signatures(probes: DataFrame, entries: DataFrame, plain_group: int) -> DataFrame | None:
     """The signatures that too many texts of both sides share; ``None`` if there is none."""
 
-    def frequent(rows: DataFrame):
+    def frequent(rows: DataFrame) -> Written:
         counted = rows.where("can_refine").groupBy("signature").agg(*exprs("count(*) AS texts"))
         return materialize(counted.where(f"texts > {plain_group}").select("signature"), found="count(*)")
 

@@ -5,7 +5,7 @@ Parquet enforces no length, range, presence or uniqueness, and a failing write w
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -40,7 +40,7 @@ def apply_limits(derived: DataFrame, mapping: Mapping, target: DataFrame, keep:
     """
     limits = list(_row_limits(mapping))
 
-    def of_first_failure(column: str, describe) -> str:
+    def of_first_failure(column: str, describe: Callable[[_Limit], str]) -> str:
         return first_match([(IS_FAILED, column), *((limit.is_broken, literal(describe(limit))) for limit in limits)])
 
     columns = {

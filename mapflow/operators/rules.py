@@ -5,7 +5,7 @@ Failures are values, not exceptions, so one pass finds every bad cell of every r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -63,44 +63,47 @@ def apply_rules(
     A lookup table that is absent or ``None`` is empty.
     """
     carried = [quoted(name) for name in (ROW_NO, *keep)]
-    rules = mapping.rules
-    cells = source.selectExpr(
-        *carried,
-        *(f"{_raw_text(rule)} AS {raw_of(rule)}" for rule in rules),
-        *(f"{compiled_apart(_prepared_text(rule))} AS {quoted(_text_column(rule))}" for rule in rules),
-    )
-    joined, matches = _join_tables(cells, mapping, lookups)
+    joins = _plan_joins(mapping, lookups)
+    keyed = [rules[0] for rules in joins]
+
+    # Only the join keys are prepared ahead of the joins, so that a shuffle carries no cell twice.
+    raw_cells = (f"{_raw_text(rule)} AS {raw_of(rule)}" for rule in mapping.rules)
+    cells = source.selectExpr(*carried, *raw_cells, *(_prepared(rule, _raw_text(rule)) for rule in keyed))
+    joined, matches = _join_tables(cells, joins, lookups)
+    in_row = [rule for rule in mapping.rules if rule.target_column not in matches]
+    prepared = joined.selectExpr("*", *(_prepared(rule, raw_of(rule)) for rule in in_row))
+    matches |= {rule.target_column: _find_in_row(rule) for rule in in_row}
 
     values, faults = [], []
-    for rule in rules:
-        target = mapping.column(rule.target_column).type
-        found = matches.get(rule.target_column) or _find_in_row(rule)
+    for rule in mapping.rules:
+        target, found = mapping.column(rule.target_column).type, matches[rule.target_column]
         value, was_given = _result(rule, found, target)
         given = quoted(f"_given_{rule.target_column}")
         values += [f"{value} AS {quoted(rule.target_column)}", f"{was_given} AS {given}"]
         values += [raw_of(rule), f"{found.unmatched} AS {unmatched_of(rule)}"]
         faults.append(f"{_fault(rule, target, given)} AS {fault_of(rule)}")
+    judged = prepared.selectExpr(*carried, *values).selectExpr("*", *faults)
+    return judged.selectExpr("*", *aliased(_first_failure(mapping)))
 
-    def of_first_failure(describe) -> str:
-        return first_match((f"{fault_of(rule)} IS NOT NULL", describe(rule)) for rule in fallible_rules(mapping))
-
-    failure = {
-        "error_column": of_first_failure(lambda rule: literal(rule.target_column)),
-        "error_kind": of_first_failure(fault_of),
-        "error_value": of_first_failure(raw_of),
-        "error_reason": of_first_failure(lambda rule: reason_of(rule, mapping)),
-    }
-    return joined.selectExpr(*carried, *values).selectExpr("*", *faults).selectExpr("*", *aliased(failure))
 
-
-def fallible_rules(mapping: Mapping) -> list[Rule]:
-    """The rules that some row could fail: all but those that accept any text."""
-    return [
+def _first_failure(mapping: Mapping) -> dict[str, str]:
+    """``FAILURE_COLUMNS`` for the earliest failing rule. A rule that accepts any text cannot be it."""
+    fallible = [
         rule
         for rule in mapping.rules
         if _fails_unmatched(rule) or mapping.column(rule.target_column).type.kind is not Kind.TEXT
     ]
 
+    def of_first(describe: Callable[[Rule], str]) -> str:
+        return compiled_apart(first_match((f"{fault_of(rule)} IS NOT NULL", describe(rule)) for rule in fallible))
+
+    return {
+        "error_column": of_first(lambda rule: literal(rule.target_column)),
+        "error_kind": of_first(fault_of),
+        "error_value": of_first(raw_of),
+        "error_reason": of_first(lambda rule: reason_of(rule, mapping)),
+    }
+
 
 @dataclass(frozen=True)
 class _Found:
@@ -125,9 +128,10 @@ def _raw_text(rule: Rule) -> str:
     return literal(rule.constant_value if rule.rule_type == RuleType.CONSTANT else None)
 
 
-def _prepared_text(rule: Rule) -> str:
+def _prepared(rule: Rule, raw: str) -> str:
+    """The rule's text column: its raw text in the form in which it is matched or cast."""
     prepare = {RuleType.VALUE_MAP: coded, RuleType.LOOKUP: folded}.get(rule.rule_type, trimmed)
-    return prepare(_raw_text(rule))
+    return f"{compiled_apart(prepare(raw))} AS {quoted(_text_column(rule))}"
 
 
 def _find_in_row(rule: Rule) -> _Found:
@@ -144,19 +148,23 @@ def _find_in_row(rule: Rule) -> _Found:
     return _Found(value, f"({text} IS NOT NULL AND {text} NOT IN ({listed(codes)}))")
 
 
-def _join_tables(
-    cells: DataFrame, mapping: Mapping, lookups: dict[str, DataFrame | None]
-) -> tuple[DataFrame, dict[str, _Found]]:
-    """Join the lookup tables and long value maps. Rules that match the same columns share a join."""
+def _plan_joins(mapping: Mapping, lookups: dict[str, DataFrame | None]) -> list[list[Rule]]:
+    """The rules served by each join: lookups, and long value maps. Those that match the same columns share one."""
     shared: dict[tuple, list[Rule]] = {}
     for rule in mapping.rules:
         if rule.rule_type == RuleType.LOOKUP and lookups.get(rule.lookup_table) is not None:
             shared.setdefault((rule.source_column, rule.lookup_table, rule.lookup_match_column), []).append(rule)
         elif rule.rule_type == RuleType.VALUE_MAP and len(rule.codes) > MAX_INLINE_CODES:
             shared[(rule.target_column,)] = [rule]
+    return list(shared.values())
 
+
+def _join_tables(
+    cells: DataFrame, joins: list[list[Rule]], lookups: dict[str, DataFrame | None]
+) -> tuple[DataFrame, dict[str, _Found]]:
+    """The cells with what each join finds for them, and where that is, by target column."""
     joined, matches = cells, {}
-    for rules in shared.values():
+    for rules in joins:
         lead = rules[0]
         key, hit = _text_column(lead), f"_hit_{lead.target_column}"
         names = [f"_found_{rule.target_column}" for rule in rules]

@@ -17,11 +17,9 @@ from mapflow.operators.ordering import pick_per_key
 from mapflow.session import default_settings, empty_frame
 from mapflow.sources.scratch import scratch_scope
 from mapflow.sources.storage import STREAM_OPTIONS, file_system, without_globs
-from mapflow.sources.tables import Mark, Table
+from mapflow.sources.tables import Fold, Mark, Table
 from mapflow.sources.warehouse import Warehouse
 
-MAX_ROLLUP_PARTS = 16
-
 # For state that grows with the data. Spark's default store holds all of it on the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,8 +29,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-Fold = Callable[[DataFrame], DataFrame]
-
 
 def arrivals(warehouse: Warehouse, name: str, **options: str | int) -> DataFrame:
     """The rows of a table that is one Parquet file or folder, as a stream of the files that appear there.
@@ -99,8 +95,7 @@ class Rollup:
     def add(self, rows: DataFrame, mark: Mark) -> None:
         # Written even when replayed: a stateful stream needs each batch to be consumed.
         self.table.publish(self.table.prepare(rows), mark=mark)
-        if len(self.table.snapshot().parts) > MAX_ROLLUP_PARTS:
-            self.table.compact(lambda parts: self.fold(parts).where(self.keep))
+        self.table.compact(self.fold, self.keep)
 
     def read(self) -> DataFrame:
         snapshot = self.table.snapshot()

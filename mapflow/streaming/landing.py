@@ -54,6 +54,7 @@ def first_delivery_feed(warehouse: Warehouse, rows: DataFrame, id_column: str, t
 
     def take_batch(batch: DataFrame, mark: Mark) -> None:
         table.publish(table.prepare(batch), mark=mark)
+        table.compact()
 
     name = f"first deliveries to {table_name}"
     kept = survivors.unionByName(anonymous)

@@ -42,6 +42,7 @@ def load_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame) ->
         run.log(FAIL if run.failed_rows else PASS, f"batch {mark.step}", run.good_rows, mark=mark)
         # The target comes last, so a replayed batch is judged against the same target again.
         run.plan.publish(part, schema=part.schema, mark=mark, extent=run.extent_with_good_rows)
+        target.compact()
 
     def result() -> DataFrame:
         values = (quoted(column.column_name) for column in mapping.value_columns)

@@ -150,7 +150,6 @@ def test_from_files_to_a_validated_register(migration):
     migration.run("evidence", "holdings_to_prod", migration.home / "for the client")
     assert len(list(migration.home.glob("for the client/*/*.csv"))) >= 8
     migration.run("merge", "holdings_to_prod", "--how", "repair")
-    migration.run("compact", "holdings")
     assert ISIN not in migration.run("view", "holdings", "--where", "holding_id > 31")
     assert ISIN in migration.run("view", "holdings", "--where", "holding_id > 31", "--version", 3)
     assert "verified" in migration.run("key", "holdings_to_prod", "shareholder_id")
@@ -196,3 +195,7 @@ def test_a_warehouse_can_start_from_existing_tables(spark, data_dir, tmp_path):
     given = pq.read_metadata(data_dir / "sf0.001" / "holdings.parquet").num_rows
     assert Warehouse(spark, str(tmp_path)).read("holdings").count() == given
     assert not list(tmp_path.glob("production/holdings/data"))
+
+    assert main(["-w", str(tmp_path), "reset", "--yes"]) == 0
+    holdings = Warehouse(spark, str(tmp_path)).locate("holdings")
+    assert (holdings.read().count(), holdings.read(version=1).count()) == (0, given)

@@ -5,6 +5,7 @@ import pytest
 
 from mapflow.errors import ConcurrentChange
 from mapflow.session import concurrently
+from mapflow.sources import tables
 from mapflow.sources.scratch import materialize, scratch_path, scratch_scope
 from mapflow.sources.tables import Mark
 from mapflow.sources.warehouse import Area, Warehouse
@@ -33,12 +34,22 @@ def test_rows_are_invisible_until_published_and_old_versions_stay(table):
 def test_a_marked_step_is_published_once(table):
     for step in (0, 1, 1, 0):
         table.publish(part_of(table, step), mark=Mark("feed", step))
-    table.compact()
     assert tuples(table.read()) == [(0,), (1,)]
-    assert len(table.snapshot().parts) == 1
     assert table.has(Mark("feed", 1)) and not table.has(Mark("feed", 2)) and not table.has(Mark("other"))
 
 
+def test_small_parts_are_merged_in_tiers(table, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_WIDTH", 2)
+    part_counts = []
+    for step in range(7):
+        table.publish(part_of(table, step), mark=Mark("feed", step))
+        table.compact(keep="id NOT IN (2, 5)")
+        part_counts.append(len(table.snapshot().parts))
+    assert part_counts == [1, 1, 2, 1, 2, 2, 3]
+    assert [row_id for (row_id,) in tuples(table.read())] == [0, 1, 3, 4, 5, 6]
+    assert table.has(Mark("feed", 6))
+
+
 def test_a_change_based_on_an_old_version_is_refused(table):
     table.publish(part_of(table, 1), based_on=0)
     with pytest.raises(ConcurrentChange):
