@@ -12,12 +12,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from mapflow.errors import Problem, Rejected
+from mapflow.frames import only_text
 from mapflow.jobs import ingest, logs, merge
 from mapflow.jobs.chain import rehearse, run_chain
 from mapflow.jobs.deliveries import load_deliveries
 from mapflow.jobs.evidence import latest_evidence
-from mapflow.jobs.load import EXIT_CODES, REJECTED, Load, load
-from mapflow.jobs.runs import FAIL, PASS
+from mapflow.jobs.load import Load, load
 from mapflow.jobs.setup import adopt_tables, reset_targets, set_up
 from mapflow.jobs.validate import record_key, validate
 from mapflow.operators.counts import table_sizes
@@ -32,9 +32,10 @@ from mapflow.plans.mapping import ROW_NO, Mapping
 from mapflow.plans.preflight import filter_rows
 from mapflow.plans.registry import Registry, registry_rows
 from mapflow.queries import all_queries
-from mapflow.session import build_session, text_columns
+from mapflow.session import build_session
 from mapflow.sources.landing import inventory, read_landing_folder
 from mapflow.sources.warehouse import Warehouse
+from mapflow.status import EXIT_CODES, FAIL, PASS, REJECTED
 from mapflow.streaming.landing import ingestion_feed
 
 LISTS: dict[str, Callable[[Warehouse], DataFrame]] = {
@@ -119,8 +120,7 @@ def _stage(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _profile(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Profile the text columns of a table."""
-    rows = warehouse.read(args.table)
-    _show(profile_text({args.table: rows.select(*text_columns(rows))}), args)
+    _show(profile_text({args.table: only_text(warehouse.read(args.table))}), args)
 
 
 def _values(warehouse: Warehouse, args: argparse.Namespace) -> None:

@@ -1,6 +1 @@
-"""Cell-level functions, written as Spark SQL text.
-
-Each function takes SQL expressions and returns one, ready for ``selectExpr``, ``where`` or
-``F.expr``. A mapping needs hundreds of expression nodes; as text they reach the JVM in one call
-instead of several calls per node.
-"""
+"""Cell-level functions from ``Column`` to ``Column``, composed of Spark's built-in ones."""

@@ -4,16 +4,18 @@ Every cast takes trimmed text and gives null where the text does not fit, so a b
 a job. A pattern decides what is acceptable before Spark's more lenient parser sees the text, which
 also keeps the results independent of the session's ANSI mode, time zone and date parser policy.
 
-A cast mentions its argument several times: pass it a column, not a computation.
+A cast reads its argument several times: pass it a column that was computed in an earlier step.
 """
 
 from __future__ import annotations
 
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mapflow.functions.sql import first_match, listed, literal, null
+from mapflow.functions.columns import first_match, null
 from mapflow.functions.text import WHITE_SPACE_CLASS
 from mapflow.functions.types import NUMBER_TYPE, Kind, SqlType
 
@@ -38,68 +40,67 @@ _FIELD_PATTERNS = {
     " ": f"[{WHITE_SPACE_CLASS}]+",
 }
 
+_WHOLE_TYPE = "decimal(20,0)"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _NUMBER = rf"^{_MANTISSA}(?:[eE][+-]?0*\d{{1,5}})?\z"
 # Zeros that Spark's decimal parser refuses or would labour over: 0e999 and 1e-999999.
 _FAR_ZERO = rf"^(?:[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{6,}})\z"
 
 
-def number(text: str) -> str:
+def number(text: Column) -> Column:
     """A number below 10^20 in size, kept to 18 places. Underscores are ignored."""
-    digits = f"replace({text}, '_', '')"
-    parsed = f"CASE WHEN {digits} RLIKE {literal(_NUMBER)} THEN TRY_CAST({digits} AS {NUMBER_TYPE}) END"
-    zero = f"CASE WHEN {digits} RLIKE {literal(_FAR_ZERO)} THEN CAST(0 AS {NUMBER_TYPE}) END"
-    return f"coalesce({parsed}, {zero})"
+    digits = F.replace(text, F.lit("_"))
+    parsed = F.when(digits.rlike(_NUMBER), digits.try_cast(NUMBER_TYPE))
+    zero = F.when(digits.rlike(_FAR_ZERO), F.lit(0).cast(NUMBER_TYPE))
+    return F.coalesce(parsed, zero)
 
 
-def is_whole(value: str) -> str:
+def is_whole(value: Column) -> Column:
     """True if a :func:`number` has no fraction. Rounding is far cheaper than a decimal remainder."""
-    return f"({value} = TRY_CAST({value} AS decimal(20,0)))"
+    return value == value.try_cast(_WHOLE_TYPE)
 
 
-def whole_number(text: str) -> str:
+def whole_number(text: Column) -> Column:
     """A number without fraction: ``7.0`` and ``1e3`` are whole, and ``7.5`` is never rounded."""
     value = number(text)
-    return f"CASE WHEN {is_whole(value)} THEN CAST({value} AS decimal(20,0)) END"
+    return F.when(is_whole(value), value.cast(_WHOLE_TYPE))
 
 
-def boolean(text: str) -> str:
-    word = f"lower({text})"
-    return (
-        f"CASE WHEN {word} IN ({listed(TRUE_WORDS)}) THEN true "
-        f"WHEN {word} IN ({listed(FALSE_WORDS)}) THEN false END"
-    )
+def boolean(text: Column) -> Column:
+    """One of ``TRUE_WORDS`` or ``FALSE_WORDS``, in any case."""
+    word = F.lower(text)
+    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
 
-def has_format(text: str, layout: str) -> str:
-    """Whether the whole text is written in a date or timestamp format, be the day real or not."""
-    return f"{text} RLIKE {_pattern(layout)}"
+def has_format(text: Column, *layouts: str) -> Column:
+    """Whether the whole text is written in one of these date or timestamp formats, be the day real or not."""
+    without_groups = (re.sub(r"\?<\w>", "?:", _pattern(layout)) for layout in layouts)
+    return text.rlike(f"^(?:{'|'.join(without_groups)})")
 
 
-def date(text: str) -> str:
+def date(text: Column) -> Column:
     """The day that the text names in the first of ``DATE_FORMATS`` that fits.
 
     Only ``d/m/Y`` and ``m/d/Y`` can give different days for one text, and only when both fields are
     valid months. The day is then real either way, so the first matching pattern settles it.
     """
-    iso = first_match((has_format(text, layout), _year_first(text, layout)) for layout in DATE_FORMATS)
-    return f"TRY_CAST({iso} AS date)"
+    readings = ((has_format(text, layout), _year_first(text, layout)) for layout in DATE_FORMATS)
+    return first_match(readings, null("string")).try_cast("date")
 
 
-def date_format_no(text: str) -> str:
+def date_format_no(text: Column) -> Column:
     """The position, from 1, of the format by which :func:`date` reads the text."""
     formats = enumerate(DATE_FORMATS, 1)
-    return first_match(((has_format(text, layout), str(no)) for no, layout in formats), null("int"))
+    return first_match(((has_format(text, layout), no) for no, layout in formats), null("int"))
 
 
-def timestamp(text: str) -> str:
+def timestamp(text: Column) -> Column:
     """A timestamp without zone or fraction, in one of ``TIMESTAMP_FORMATS``."""
-    accepted = " OR ".join(has_format(text, layout) for layout in TIMESTAMP_FORMATS)
-    spaced = f"regexp_replace({text}, {literal(f'[Tt{WHITE_SPACE_CLASS}]+')}, ' ')"
-    return f"CASE WHEN {accepted} THEN TRY_CAST({spaced} AS timestamp_ntz) END"
+    spaced = F.regexp_replace(text, f"[Tt{WHITE_SPACE_CLASS}]+", " ")
+    return F.when(has_format(text, *TIMESTAMP_FORMATS), spaced.try_cast("timestamp_ntz"))
 
 
-def from_text(text: str, target: SqlType) -> str:
+def from_text(text: Column, target: SqlType) -> Column:
     """Cast text to a target type. Numbers keep all their places; see :func:`as_stored`."""
     match target.kind:
         case Kind.INTEGER:
@@ -107,7 +108,7 @@ def from_text(text: str, target: SqlType) -> str:
         case Kind.DECIMAL:
             return number(text)
         case Kind.FLOAT:
-            return f"CAST({number(text)} AS {target.stored})"
+            return number(text).cast(target.stored)
         case Kind.BOOLEAN:
             return boolean(text)
         case Kind.DATE:
@@ -117,7 +118,7 @@ def from_text(text: str, target: SqlType) -> str:
     return text
 
 
-def from_value(value: str, source: T.DataType, target: SqlType) -> str:
+def from_value(value: Column, source: T.DataType, target: SqlType) -> Column:
     """Cast a typed value, such as a lookup's result: within its family directly, else through text."""
     if isinstance(source, T.StringType):
         return from_text(value, target)
@@ -125,34 +126,35 @@ def from_value(value: str, source: T.DataType, target: SqlType) -> str:
         return value
     is_temporal = isinstance(source, (T.DateType, T.TimestampType, T.TimestampNTZType))
     if is_temporal and target.kind in (Kind.DATE, Kind.TIMESTAMP):
-        return f"CAST({value} AS {target.stored})"
+        return value.cast(target.stored)
     return from_text(plain_text(value), target)
 
 
-def as_stored(value: str, target: SqlType) -> str:
+def as_stored(value: Column, target: SqlType) -> Column:
     """A cast value in its column's own type: rounded half away from zero, null if it overflows."""
-    return f"TRY_CAST({value} AS {target.stored})" if target.is_numeric else value
+    return value.try_cast(target.stored) if target.is_numeric else value
 
 
-def plain_text(value: str) -> str:
-    """A typed value as text. Unlike CAST, TRY_CAST never writes a decimal with an exponent."""
-    return f"TRY_CAST({value} AS string)"
+def plain_text(value: Column) -> Column:
+    """A typed value as text. Unlike ``cast``, ``try_cast`` never writes a decimal with an exponent."""
+    return value.try_cast("string")
 
 
 def _pattern(layout: str) -> str:
+    """A format as a regular expression with the groups ``y``, ``m`` and ``d``."""
     fields = re.sub("|".join(_FIELD_PATTERNS), lambda field: _FIELD_PATTERNS[field[0]], layout)
-    return literal(rf"^{fields}\z")
+    return rf"^{fields}\z"
 
 
-def _year_first(text: str, layout: str) -> str:
+def _year_first(text: Column, layout: str) -> Column:
     """Text in a date format, rewritten as year-month-day."""
 
-    def rewritten(template: str) -> str:
-        return f"regexp_replace({text}, {_pattern(layout)}, {literal(template)})"
+    def rewritten(template: str) -> Column:
+        return F.regexp_replace(text, _pattern(layout), template)
 
     if layout == "Y-m-d":
         return text
     if "Mon" not in layout:
         return rewritten("${y}-${m}-${d}")
-    month = f"find_in_set(lower(substr({rewritten('${m}')}, 1, 3)), {literal(','.join(_SHORT_MONTHS))})"
-    return f"replace({rewritten('${y}-?-${d}')}, '?', CAST({month} AS string))"
+    month = F.find_in_set(F.lower(F.substring(rewritten("${m}"), 1, 3)), F.lit(",".join(_SHORT_MONTHS)))
+    return F.replace(rewritten("${y}-?-${d}"), F.lit("?"), month.cast("string"))

@@ -7,7 +7,11 @@ quoted stretch; a doubled quote closes and reopens it, which comes to the same.
 
 from __future__ import annotations
 
-from mapflow.functions.sql import literal
+from codecs import BOM_UTF8
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from mapflow.functions.text import is_filled
 
 # Possessive quantifiers keep matching linear and free of recursion, however long a cell is.
@@ -16,42 +20,47 @@ _CELL_AND_COMMA = r'((?:"[^"]*+"|[^",]++)*+),'
 _NEEDS_QUOTES = r'^\z|[",\r\n]'
 
 
-def decoded(content: str) -> str:
+def decoded(content: Column) -> Column:
     """Bytes as text without its byte order mark; null if they are not UTF-8."""
-    return f"try_validate_utf8(string(IF(substr({content}, 1, 3) = X'EFBBBF', substr({content}, 4), {content})))"
+    has_mark = F.substring(content, 1, len(BOM_UTF8)) == BOM_UTF8
+    unmarked = F.when(has_mark, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
+    return F.try_validate_utf8(unmarked.cast("string"))
 
 
-def has_odd_quotes(text: str) -> str:
-    return f"""((octet_length({text}) - octet_length(replace({text}, '"', ''))) % 2 = 1)"""
+def has_odd_quotes(text: Column) -> Column:
+    """Whether the text opens a quoted stretch without closing it, or the reverse."""
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    return quotes % 2 == 1
 
 
-def split_records(text: str) -> str:
+def split_records(text: Column) -> Column:
     """The records of a text with no open quote. Empty lines are no records."""
-    return f"regexp_extract_all({text}, {literal(_RECORD)}, 0)"
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def split_cells(record: str) -> str:
+def split_cells(record: Column) -> Column:
     """The cells of a record. An unquoted empty cell is null; a quoted one is the empty string."""
-    pieces = (
-        f"""IF(contains({record}, '"'), regexp_extract_all(concat({record}, ','), {literal(_CELL_AND_COMMA)}, 1), """
-        f"split({record}, ','))"
-    )
-    cell = """
-        CASE WHEN piece = '' THEN NULL
-             WHEN startswith(piece, '"') AND endswith(piece, '"')
-                 THEN replace(substr(piece, 2, length(piece) - 2), '""', '"')
-             ELSE piece
-        END"""
-    return f"transform({pieces}, piece -> {cell})"
+    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    pieces = F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
+    return F.transform(pieces, _unquoted)
 
 
-def has_content(cells: str) -> str:
-    return f"exists({cells}, cell -> {is_filled('cell')})"
+def has_content(cells: Column) -> Column:
+    """Whether any cell is filled."""
+    return F.exists(cells, is_filled)
 
 
-def join_cells(cells: str) -> str:
+def join_cells(cells: Column) -> Column:
     """The record that :func:`split_cells` reads back as the given cells."""
-    in_quotes = """concat('"', replace(cell, '"', '""'), '"')"""
-    return (
-        f"array_join(transform({cells}, cell -> IF(cell RLIKE {literal(_NEEDS_QUOTES)}, {in_quotes}, cell)), ',', '')"
-    )
+    return F.array_join(F.transform(cells, _quoted_if_needed), ",", null_replacement="")
+
+
+def _unquoted(piece: Column) -> Column:
+    inner = F.replace(F.substring(piece, 2, F.length(piece) - 2), F.lit('""'), F.lit('"'))
+    return F.when(piece.startswith('"') & piece.endswith('"'), inner).when(piece != "", piece)
+
+
+def _quoted_if_needed(cell: Column) -> Column:
+    quote = F.lit('"')
+    in_quotes = F.concat(quote, F.replace(cell, quote, F.lit('""')), quote)
+    return F.when(cell.rlike(_NEEDS_QUOTES), in_quotes).otherwise(cell)

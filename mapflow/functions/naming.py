@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from mapflow.functions.sql import literal, text_array
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from mapflow.functions.columns import text_array
 
 MAX_NAME_LENGTH = 63
 
@@ -28,25 +31,31 @@ _REWRITES = (
 )
 
 
-def safe_name(text: str) -> str:
+def safe_name(text: Column) -> Column:
     """The text as a snake_case name that needs no quoting: ``$ perUnit`` gives ``amount_per_unit``."""
-    name = f"coalesce({text}, '')"
+    name = F.coalesce(text, F.lit(""))
     for symbol, word in SYMBOL_WORDS.items():
-        name = f"replace({name}, {literal(symbol)}, ' {word} ')"
-    name = f"lower(regexp_replace({name}, '(?<=[a-z0-9])(?=[A-Z])', '_'))"
+        name = F.replace(name, F.lit(symbol), F.lit(f" {word} "))
+    name = F.lower(F.regexp_replace(name, "(?<=[a-z0-9])(?=[A-Z])", "_"))
     for pattern, replacement in _REWRITES:
-        name = f"regexp_replace({name}, {literal(pattern)}, {literal(replacement)})"
-    return f"substr({name}, 1, {MAX_NAME_LENGTH})"
+        name = F.regexp_replace(name, pattern, replacement)
+    return F.substring(name, 1, MAX_NAME_LENGTH)
 
 
-def column_names(header: str) -> str:
+def column_names(header: Column) -> Column:
     """Safe names for an array of header cells. No column is dropped.
 
     A name that is already taken further left gets the lowest free suffix ``_2``, ``_3``, ... and is
     cut so that the suffix fits.
     """
-    room = f"{MAX_NAME_LENGTH - 1} - length(string(n))"
-    suffixed = f"transform(sequence(2, size(taken) + 2), n -> concat(substr(name, 1, {room}), '_', string(n)))"
-    free = f"IF(array_contains(taken, name), array_except({suffixed}, taken)[0], name)"
-    names = f"transform({header}, cell -> {safe_name('cell')})"
-    return f"aggregate({names}, {text_array([])}, (taken, name) -> concat(taken, array({free})))"
+    return F.aggregate(F.transform(header, safe_name), text_array([]), _with_free_name)
+
+
+def _with_free_name(taken: Column, name: Column) -> Column:
+    def suffixed(number: Column) -> Column:
+        suffix = F.concat(F.lit("_"), number.cast("string"))
+        return F.concat(F.substring(name, 1, MAX_NAME_LENGTH - F.length(suffix)), suffix)
+
+    alternatives = F.transform(F.sequence(F.lit(2), F.size(taken) + 2), suffixed)
+    free = F.when(F.array_contains(taken, name), F.array_except(alternatives, taken)[0]).otherwise(name)
+    return F.concat(taken, F.array(free))

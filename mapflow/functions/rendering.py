@@ -8,56 +8,65 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mapflow.functions.casts import plain_text
-from mapflow.functions.sql import literal, quoted
 from mapflow.functions.text import trimmed
+from mapflow.functions.types import NUMBER_TYPE
 
 NULL_TEXT = "(null)"
 
 
-def rendered(value: str, data_type: T.DataType) -> str:
+def rendered(value: Column, data_type: T.DataType) -> Column:
     """A value as reports show it: ISO dates, numbers without exponent or trailing zeros, ``(null)``."""
+    text = plain_text(value)
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        exact = f"TRY_CAST({plain_text(value)} AS decimal(38,18))"
-        return f"coalesce({_without_trailing_zeros(exact)}, {plain_text(value)}, '{NULL_TEXT}')"
-    has_fraction = isinstance(data_type, T.DecimalType) and data_type.scale > 0
-    return f"coalesce({_without_trailing_zeros(value) if has_fraction else plain_text(value)}, '{NULL_TEXT}')"
+        text = F.coalesce(_without_trailing_zeros(plain_text(text.try_cast(NUMBER_TYPE))), text)
+    elif isinstance(data_type, T.DecimalType) and data_type.scale > 0:
+        text = _without_trailing_zeros(text)
+    return F.coalesce(text, F.lit(NULL_TEXT))
 
 
-def rendered_key(key: str, key_type: T.StructType) -> str:
+def rendered_key(key: Column, key_type: T.StructType) -> Column:
     """A struct of key columns as ``a=1 | b=(null)``."""
-    parts = (
-        f"concat({literal(field.name + '=')}, {rendered(f'{key}.{quoted(field.name)}', field.dataType)})"
-        for field in key_type
-    )
-    return f"concat_ws(' | ', {', '.join(parts)})"
+    parts = (F.concat(F.lit(f"{field.name}="), rendered(key[field.name], field.dataType)) for field in key_type)
+    return F.concat_ws(" | ", *parts)
 
 
-def cell_text(value: str, data_type: T.DataType) -> Column:
+def cell_text(value: Column, data_type: T.DataType) -> Column:
     """A value as a staged cell that casts back cleanly. Null becomes the empty string."""
-    if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return _float_text(value if isinstance(data_type, T.DoubleType) else f"double({plain_text(value)})")
+    match data_type:
+        case T.DoubleType():
+            return _float_text(value)
+        case T.FloatType():
+            return _float_text(plain_text(value).cast("double"))
+        case T.StringType():
+            text = trimmed(value)
+        case T.BooleanType():
+            text = F.upper(plain_text(value))
+        case T.TimestampType() | T.TimestampNTZType():
+            text = _moment_text(value)
+        case T.BinaryType():
+            text = F.hex(value)
+        case T.ArrayType() | T.MapType() | T.StructType():
+            text = F.to_json(value)
+        case _:
+            text = plain_text(value)
+    return F.coalesce(text, F.lit(""))
+
+
+def _without_trailing_zeros(decimal_text: Column) -> Column:
+    return F.rtrim(F.rtrim(decimal_text, F.lit("0")), F.lit("."))
+
+
+def _moment_text(value: Column) -> Column:
+    """Only the date at midnight, and six digits of a second only if it has a fraction."""
     text = plain_text(value)
-    if isinstance(data_type, T.StringType):
-        text = trimmed(value)
-    elif isinstance(data_type, T.BooleanType):
-        text = f"upper({text})"
-    elif isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        text = (
-            f"CASE WHEN endswith({text}, ' 00:00:00') THEN substring_index({text}, ' ', 1) "
-            f"WHEN contains({text}, '.') THEN rpad({text}, instr({text}, '.') + 6, '0') ELSE {text} END"
-        )
-    elif isinstance(data_type, T.BinaryType):
-        text = f"hex({value})"
-    elif isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
-        text = f"to_json({value})"
-    return F.expr(f"coalesce({text}, '')")
-
-
-def _without_trailing_zeros(decimal: str) -> str:
-    return f"TRIM(TRAILING '.' FROM TRIM(TRAILING '0' FROM {plain_text(decimal)}))"
-
-
-def _float_text(value: str) -> Column:
+    return (
+        F.when(text.endswith(" 00:00:00"), F.substring_index(text, " ", 1))
+        .when(text.contains("."), F.rpad(text, F.instr(text, ".") + 6, "0"))
+        .otherwise(text)
+    )
+
+
+def _float_text(value: Column) -> Column:
     """Whole doubles as exact integers, others in the fewest digits that read back the same.
 
     The JVM's own text is the shortest only up to 15 digits, and it has no exact form for huge
@@ -71,8 +80,8 @@ def _float_text(value: str) -> Column:
 
     text = plain_text(value)
     simple = (
-        f"CASE WHEN {value} IS NULL THEN '' "
-        f"WHEN abs({value}) < 9e18 AND {value} = rint({value}) THEN string(bigint({value})) "
-        f"WHEN {text} RLIKE '^-?[0-9.]{{3,16}}$' THEN {text} END"
+        F.when(value.isNull(), "")
+        .when((F.abs(value) < 9e18) & (value == F.rint(value)), plain_text(value.cast("bigint")))
+        .when(text.rlike("^-?[0-9.]{3,16}$"), text)
     )
-    return F.coalesce(F.expr(simple), spelled(F.expr(f"IF(({simple}) IS NULL, {value}, NULL)")))
+    return F.coalesce(simple, spelled(F.when(simple.isNull(), value)))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from mapflow.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Unicode white space, with the ASCII separator controls U+001C to U+001F.
 _WHITE_SPACE_RANGES = (
@@ -21,31 +22,31 @@ WHITE_SPACE = "".join(chr(point) for low, high in _WHITE_SPACE_RANGES for point
 WHITE_SPACE_CLASS = "".join(rf"\x{{{low:x}}}-\x{{{high:x}}}" for low, high in _WHITE_SPACE_RANGES)
 
 
-def trimmed(cell: str) -> str:
+def trimmed(cell: Column) -> Column:
     """The cell without white space at either end; null if nothing is left.
 
     Nearly all cells begin and end with a visible ASCII character. Looking at those two is several
     times cheaper than searching the white space set, so that is done first.
     """
-    first, last = f"ascii({cell})", f"substr(CAST({cell} AS binary), -1)"
-    tidy = f"{first} > 32 AND {first} < 128 AND {last} > X'20' AND {last} < X'80'"
-    stripped = f"TRIM(BOTH {literal(WHITE_SPACE)} FROM {cell})"
-    return f"CASE WHEN {tidy} THEN {cell} WHEN {stripped} != '' THEN {stripped} END"
+    ends = F.ascii(cell), F.ascii(F.substring(cell, -1, 1))
+    is_tidy = (F.least(*ends) > 0x20) & (F.greatest(*ends) < 0x80)
+    stripped = F.btrim(cell, F.lit(WHITE_SPACE))
+    return F.when(is_tidy, cell).when(stripped != "", stripped)
 
 
-def folded(cell: str) -> str:
+def folded(cell: Column) -> Column:
     """The form in which lookups compare text: trimmed and lower-cased, null if blank."""
-    return f"lower({trimmed(cell)})"
+    return F.lower(trimmed(cell))
 
 
-def coded(cell: str) -> str:
+def coded(cell: Column) -> Column:
     """The form in which value maps compare codes: trimmed and upper-cased, null if blank."""
-    return f"upper({trimmed(cell)})"
+    return F.upper(trimmed(cell))
 
 
-def is_filled(cell: str) -> str:
+def is_filled(cell: Column) -> Column:
     """True unless the cell is null or only white space."""
-    return f"({trimmed(cell)}) IS NOT NULL"
+    return trimmed(cell).isNotNull()
 
 
 def trim_setting(text: str | None) -> str | None:

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from mapflow.errors import require_none
-from mapflow.functions.sql import aliased, exprs, literal, quoted, text_array
+from mapflow.frames import text_columns
+from mapflow.functions.columns import col, named, text_array
 from mapflow.jobs.ingest import ingest_csv_files
-from mapflow.jobs.logs import RUN_LOG, moment, now
+from mapflow.jobs.logs import RUN_LOG, now
 from mapflow.jobs.runs import measure_target, quarantine_table
 from mapflow.operators.ordering import number_by_sort
 from mapflow.operators.partitioning import join_lookup
-from mapflow.operators.rules import FAILURE_COLUMNS, IS_FAILED
+from mapflow.operators.rules import FAILURE_COLUMNS, is_failed
 from mapflow.plans.binding import Plan, bind
 from mapflow.plans.mapping import ROW_NO, Mapping
 from mapflow.plans.preflight import rule_problems
-from mapflow.session import concurrently, text_columns
+from mapflow.session import concurrently
 from mapflow.sources.landing import cell_named
 from mapflow.sources.scratch import materialize
 from mapflow.sources.warehouse import Warehouse
+from mapflow.status import FAIL, PASS
 
 
 def load_deliveries(warehouse: Warehouse, files: DataFrame, mapping: Mapping) -> DataFrame:
@@ -33,19 +36,19 @@ def load_deliveries(warehouse: Warehouse, files: DataFrame, mapping: Mapping) ->
     """
     started_at = now()
     require_none(f"mapping {mapping.name!r}", rule_problems(mapping, mapping.needed_columns))
-    ingestion = ingest_csv_files(warehouse, files.where(f"stage_table = {literal(mapping.source_table)}"))
+    ingestion = ingest_csv_files(warehouse, files.where(col("stage_table") == mapping.source_table))
 
-    fits = f"size(array_except({text_array(mapping.needed_columns)}, column_names)) = 0"
-    staged = ingestion.records.where(fits).selectExpr(
-        f"struct(modified_at, file_path, record_no) AS {ROW_NO}",
-        *aliased({name: cell_named(name) for name in _source_columns(warehouse, mapping)}),
+    # A record's place among all files stands in for a row number.
+    staged = ingestion.records.where(_has_columns_for(mapping)).select(
+        F.struct("modified_at", "file_path", "record_no").alias(ROW_NO),
+        *named({name: cell_named(name) for name in _source_columns(warehouse, mapping)}),
     )
     plan = bind(warehouse, mapping, staged=staged)
     steps = (lambda: materialize(plan.assessed()).rows, lambda: measure_target(plan))
     assessed, target = concurrently(warehouse.spark, steps)
-    verdicts = materialize(_judge(ingestion.files, assessed, mapping, fits, target.highest_id)).rows
+    verdicts = materialize(_with_first_ids(_judge(ingestion.files, assessed, mapping), target.highest_id)).rows
 
-    failures = assessed.where(IS_FAILED).selectExpr(f"{ROW_NO}.file_path", f"{ROW_NO}.record_no", *FAILURE_COLUMNS)
+    failures = assessed.where(is_failed()).select("row_no.file_path", "row_no.record_no", *FAILURE_COLUMNS)
     steps = (
         lambda: plan.target_table.prepare(_passing_rows(plan, assessed, verdicts)),
         lambda: quarantine_table(warehouse, mapping.name, "delivered_records").replace(failures),
@@ -53,61 +56,66 @@ def load_deliveries(warehouse: Warehouse, files: DataFrame, mapping: Mapping) ->
     plan.publish(concurrently(warehouse.spark, steps)[0])
     RUN_LOG.record_each(
         warehouse,
-        verdicts.where("outcome IN ('PASS', 'FAIL')"),
-        **{name: name for name in ("source_rows", "inserted_rows", "failed_rows")},
-        run_id=literal(ingestion.run_id),
-        job=literal("deliveries"),
-        mapping_name=literal(mapping.name),
-        source="file_path",
-        status="outcome",
-        started_at=moment(started_at),
-        finished_at=moment(now()),
+        verdicts.where(col("outcome").isin(PASS, FAIL)),
+        run_id=ingestion.run_id,
+        job="deliveries",
+        mapping_name=mapping.name,
+        source=col("file_path"),
+        status=col("outcome"),
+        started_at=started_at,
+        finished_at=now(),
     )
     return verdicts
 
 
+def _has_columns_for(mapping: Mapping) -> Column:
+    return F.size(F.array_except(text_array(mapping.needed_columns), "column_names")) == 0
+
+
 def _source_columns(warehouse: Warehouse, mapping: Mapping) -> list[str]:
     """The rules' columns; a row filter may also use any other column of the mapping's staging table."""
     usual = warehouse.find(mapping.source_table) if mapping.row_filter else None
     return list(dict.fromkeys([*mapping.needed_columns, *(() if usual is None else text_columns(usual))]))
 
 
-def _judge(report: DataFrame, assessed: DataFrame, mapping: Mapping, fits: str, highest_id: int) -> DataFrame:
-    totals = [f"total_{name}" for name in mapping.measures]
-    sums = {total: f"sum({quoted(name)})" for total, name in zip(totals, mapping.measures)}
-    counted = assessed.groupBy(*exprs(f"{ROW_NO}.file_path AS file_path")).agg(
-        *exprs("count(*) AS records", "count(error_kind) AS failures", *aliased(sums))
+def _judge(report: DataFrame, assessed: DataFrame, mapping: Mapping) -> DataFrame:
+    """Each file's outcome, with its counts and totals."""
+    totals = {f"total_{name}": F.sum(col(name)) for name in mapping.measures}
+    counts = {"source_rows": F.count("*"), "failed_rows": F.count("error_kind")}
+    counted = assessed.groupBy("row_no.file_path").agg(*named(counts | totals))
+    outcome = (
+        F.when(col("reason").isNotNull(), "BAD_FILE")
+        .when(~_has_columns_for(mapping), "BAD_SCHEMA")
+        .when(col("failed_rows") > 0, FAIL)
+        .otherwise(PASS)
     )
-    outcome = f"""
-        CASE WHEN reason IS NOT NULL THEN 'BAD_FILE' WHEN NOT {fits} THEN 'BAD_SCHEMA'
-             WHEN failures > 0 THEN 'FAIL' ELSE 'PASS'
-        END"""
-    inserted = {"inserted_rows": "records", **{total: quoted(total) for total in totals}}
-    judged = (
-        report.join(counted, "file_path", "left")
-        .selectExpr("*", f"{outcome} AS outcome")
-        .selectExpr(
-            "file_path",
-            "modified_at",
-            "outcome",
-            "IF(outcome IN ('PASS', 'FAIL'), coalesce(records, 0), NULL) AS source_rows",
-            "IF(outcome IN ('PASS', 'FAIL'), coalesce(failures, 0), NULL) AS failed_rows",
-            *aliased({name: f"IF(outcome = 'PASS', coalesce({value}, 0), 0)" for name, value in inserted.items()}),
-        )
-    )
-    order = exprs("modified_at", "file_path")
+
+    def if_mapped(name: str) -> Column:
+        return F.when(col("outcome").isin(PASS, FAIL), F.zeroifnull(col(name)))
+
+    def if_inserted(name: str) -> Column:
+        return F.zeroifnull(F.when(col("outcome") == PASS, col(name)))
+
+    figures = {name: if_mapped(name) for name in counts}
+    figures |= {"inserted_rows": if_inserted("source_rows"), **{name: if_inserted(name) for name in totals}}
+    judged = report.join(counted, "file_path", "left").withColumn("outcome", outcome)
+    return judged.select("file_path", "modified_at", "outcome", *named(figures))
+
+
+def _with_first_ids(judged: DataFrame, highest_id: int) -> DataFrame:
+    """Give each file that inserts rows its own range of ids, which starts at ``first_id``."""
+    order = [col("modified_at"), col("file_path")]
     running = number_by_sort(materialize(judged).rows, order, "through", within=["outcome"], weight="inserted_rows")
-    first_id = f"IF(inserted_rows > 0, through - inserted_rows + ({highest_id + 1}L), NULL)"
-    return running.selectExpr("* EXCEPT (through)", f"{first_id} AS first_id")
+    first_id = F.when(col("inserted_rows") > 0, col("through") - col("inserted_rows") + (highest_id + 1))
+    return running.withColumn("first_id", first_id).drop("through")
 
 
 def _passing_rows(plan: Plan, assessed: DataFrame, verdicts: DataFrame) -> DataFrame:
-    firsts = verdicts.where("first_id IS NOT NULL").selectExpr("file_path AS _file", "first_id AS _first_id")
-    placed = assessed.selectExpr("*", f"{ROW_NO}.file_path AS _file", f"{ROW_NO}.record_no AS _record_no")
-    rows = join_lookup(placed, firsts, ["_file"], "_record_no", "inner")
+    firsts = verdicts.where("first_id IS NOT NULL").select("file_path", "first_id").toDF("_file", "_first_id")
+    placed = assessed.withColumns({"_file": F.col("row_no.file_path"), "_place": F.col("row_no.record_no")})
+    rows = join_lookup(placed, firsts, ["_file"], "_place", "inner")
     if plan.mapping.identity is None:
         return plan.as_target(rows)
-    place = "_record_no"
     if plan.mapping.row_filter:
-        rows, place = number_by_sort(rows, exprs(place), "_place", within=["_file"]), "_place"
-    return plan.as_target(rows.selectExpr("*", f"_first_id + {place} - 1 AS {quoted(plan.mapping.identity)}"))
+        rows = number_by_sort(rows, [col("_place")], "_place", within=["_file"])
+    return plan.as_target(rows.withColumn(plan.mapping.identity, col("_first_id") + col("_place") - 1))

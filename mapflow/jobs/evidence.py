@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from mapflow.errors import Problem, Rejected
+from mapflow.frames import labelled, union_all
 from mapflow.functions.casts import plain_text
-from mapflow.functions.sql import literal
+from mapflow.functions.columns import col
 from mapflow.jobs.logs import VALIDATION_LOG
 from mapflow.plans.mapping import ROW_NO
-from mapflow.session import union_all
 from mapflow.sources.storage import Written, part_path, without_globs
 from mapflow.sources.warehouse import Warehouse
 
@@ -25,9 +25,9 @@ EVIDENCE_SETS = (
     "coverage",
     "derivation_errors",
 )
-# These three come out of one pass, as parts of one folder.
+# These three sets, each of one kind of finding, come out of one pass as parts of one folder.
 FINDINGS = "findings"
-FINDING_SETS = {"mismatches": "finding = 'mismatch'", "missing": "finding = 'missing'", "orphans": "finding = 'orphan'"}
+FINDING_SETS = {"mismatches": "mismatch", "missing": "missing", "orphans": "orphan"}
 
 
 def set_path(folder: str, name: str) -> str:
@@ -50,27 +50,23 @@ class Evidence:
 
     def findings(self) -> DataFrame:
         """The row-level sets as one list: errors, missing rows, orphans, duplicates and mismatches."""
-        errors = self["derivation_errors"].selectExpr("'error' AS finding", ROW_NO, "error_column AS column_name")
-        duplicates = self["duplicates"].selectExpr(
-            "'duplicate' AS finding",
-            "key",
-            "key_text",
-            "string(expected_count) AS expected",
-            "string(actual_count) AS actual",
-        )
-        return union_all([*(self[name] for name in FINDING_SETS), duplicates, errors])
+        errors = self["derivation_errors"].select(ROW_NO, col("error_column").alias("column_name"))
+        counts = (plain_text(col(f"{side}_count")).alias(side) for side in ("expected", "actual"))
+        duplicates = self["duplicates"].select("key", "key_text", *counts)
+        of_rows = (self[name] for name in FINDING_SETS)
+        return union_all([*of_rows, labelled(duplicates, finding="duplicate"), labelled(errors, finding="error")])
 
     def export(self, folder: str) -> None:
         """Write each set as CSV with a header, to a new folder of its name, for readers with a spreadsheet."""
         as_written = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
         for name in EVIDENCE_SETS:
-            texts = (f"{plain_text(column)} AS {column}" for column in self[name].columns if column != "key")
-            self[name].selectExpr(*texts).write.csv(f"{folder}/{name}", header=True, **as_written)
+            texts = (plain_text(col(column)).alias(column) for column in self[name].columns if column != "key")
+            self[name].select(*texts).write.csv(f"{folder}/{name}", header=True, **as_written)
 
 
 def latest_evidence(warehouse: Warehouse, mapping_name: str, runs: int = 1) -> list[Evidence]:
     """The evidence of a mapping's last validations, oldest first."""
-    logged = VALIDATION_LOG.newest_first(warehouse).where(f"mapping_name = {literal(mapping_name)}").take(runs)
+    logged = VALIDATION_LOG.newest_first(warehouse).where(col("mapping_name") == mapping_name).take(runs)
     if len(logged) < runs:
         raise Rejected(f"mapping {mapping_name!r}", [Problem("too_few_validations", detail=f"{runs} needed")])
     return [Evidence.at(warehouse.spark, record.evidence_path) for record in reversed(logged)]

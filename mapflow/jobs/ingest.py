@@ -13,20 +13,22 @@ import logging
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mapflow.errors import Problem, Rejected
+from mapflow.frames import Record, labelled, local_frame, union_all
+from mapflow.functions.columns import col, named
 from mapflow.functions.csv_text import has_content
 from mapflow.functions.naming import column_names
+from mapflow.functions.paths import folder_of, stem_of
 from mapflow.functions.rendering import cell_text
-from mapflow.functions.sql import aliased, literal, text_array
-from mapflow.jobs.logs import INGESTION_LOG, moment, new_run_id, now
+from mapflow.jobs.logs import INGESTION_LOG, new_run_id, now
 from mapflow.operators.ordering import pick_per_key
 from mapflow.operators.partitioning import join_lookup
 from mapflow.plans.mapping import ROW_NO
-from mapflow.session import Record, concurrently, union_all
+from mapflow.session import concurrently
 from mapflow.sources import landing
 from mapflow.sources.csv_files import parse_csv_files, read_extract
 from mapflow.sources.scratch import frees_scratch, materialize
@@ -60,9 +62,9 @@ def ingest_folder(warehouse: Warehouse, folder: str, stage_tables: dict[str, str
 @frees_scratch
 def ingest_listed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Ingest the workbooks in a table of files, and the CSV files that are not their conversions."""
-    identity = (f"{landing.FOLDER} AS folder", f"{landing.STEM} AS stem")
-    workbooks = materialize(files.where(f"{landing.SUFFIX} = 'xlsx'").selectExpr(*identity).distinct()).rows
-    originals = join_lookup(files.selectExpr("*", *identity), workbooks, ["folder", "stem"], "file_path", "left_anti")
+    placed = files.withColumns({"folder": folder_of(col("file_path")), "stem": stem_of(col("file_path"))})
+    workbooks = materialize(landing.with_suffix(placed, "xlsx").select("folder", "stem").distinct()).rows
+    originals = join_lookup(placed, workbooks, ["folder", "stem"], "file_path", "left_anti")
     steps = (lambda: ingest_csv_files(warehouse, originals), lambda: ingest_workbooks(warehouse, files))
     return union_all(ingestion.files for ingestion in concurrently(warehouse.spark, steps))
 
@@ -99,10 +101,13 @@ def ingest_extract(warehouse: Warehouse, path: str, table: str | None = None, sh
     stage_name = table or _safe_names(spark, [location.stem])[0]
 
     staging = warehouse.table(Area.STAGING, stage_name)
-    notes = {"_has_content": has_content("cells"), "_is_ragged": f"size(cells) != {len(header)}"}
-    counts = {"loaded_rows": "count(*)", "expected_rows": "count_if(_has_content)"}
-    first_ragged = f"min(IF(_is_ragged, {ROW_NO}, NULL))"
-    part = staging.prepare(_in_columns(records, names, *aliased(notes)), first_ragged=first_ragged, **counts)
+    notes = {"_has_content": has_content(col("cells")), "_is_ragged": F.size("cells") != len(header)}
+    part = staging.prepare(
+        _in_columns(records, names, *named(notes)),
+        loaded_rows=F.count("*"),
+        expected_rows=F.count_if("_has_content"),
+        first_ragged=F.min(F.when(col("_is_ragged"), col(ROW_NO))),
+    )
     if record_no := part.metrics["first_ragged"]:
         raise Rejected(f"extract {path}", [Problem("ragged", detail=f"record {record_no}")])
     staging.publish(part, replace=True, schema=part.schema[: -len(notes)])
@@ -111,13 +116,13 @@ def ingest_extract(warehouse: Warehouse, path: str, table: str | None = None, sh
 
 def promote_latest(warehouse: Warehouse, stage_name: str) -> Row:
     """Make the newest ingested file with this staging name the named table that mappings read."""
-    logged = INGESTION_LOG.read(warehouse).where(f"stage_name = {literal(stage_name)} AND modified_at IS NOT NULL")
+    logged = INGESTION_LOG.read(warehouse).where(col("stage_name") == stage_name).where("modified_at IS NOT NULL")
     delivery = logged.orderBy(*map(F.desc, ("modified_at", "source_file", "run_id"))).first()
     if delivery is None:
         raise Rejected(f"staging table {stage_name!r}", [Problem("no_delivery")])
     staged = warehouse.read(WORKBOOK_RECORDS if delivery.was_converted else CSV_RECORDS)
-    modified_at = f"TIMESTAMP_NTZ {literal(delivery.modified_at.isoformat())}"
-    records = staged.where(f"file_path = {literal(delivery.source_file)} AND modified_at = {modified_at}")
+    modified_at = F.lit(delivery.modified_at.isoformat()).cast("timestamp_ntz")
+    records = staged.where((col("file_path") == delivery.source_file) & (col("modified_at") == modified_at))
     if records.count() != delivery.loaded_rows:
         raise Rejected(f"staging table {stage_name!r}", [Problem("no_longer_staged", detail=delivery.source_file)])
     warehouse.table(Area.STAGING, stage_name).replace(_in_columns(records, delivery.column_names))
@@ -128,9 +133,9 @@ def stage_typed(warehouse: Warehouse, rows: DataFrame, table: str, source: str |
     """Replace a named staging table with the rows of any typed DataFrame, written as text."""
     names = _safe_names(warehouse.spark, rows.columns)
     renamed = rows.toDF(*_staging_names(names))
-    cells = (cell_text(f"`{field.name}`", field.dataType).alias(field.name) for field in renamed.schema)
-    staged = renamed.select(F.expr(f"monotonically_increasing_id() + 1 AS {ROW_NO}"), *cells)
-    written = warehouse.table(Area.STAGING, table).replace(staged, expected_rows="count(*)", loaded_rows="count(*)")
+    cells = (cell_text(col(field.name), field.dataType).alias(field.name) for field in renamed.schema)
+    staged = renamed.select((F.monotonically_increasing_id() + 1).alias(ROW_NO), *cells)
+    written = warehouse.table(Area.STAGING, table).replace(staged, expected_rows=F.count("*"), loaded_rows=F.count("*"))
     _log_staged(warehouse, source, table, rows.columns, names, written.metrics, was_converted=True)
     return written
 
@@ -144,25 +149,24 @@ def restage(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """
     ingestion = ingest_csv_files(warehouse, files.where("stage_table IS NOT NULL"))
     table = warehouse.table(Area.STAGING, CURRENT_DELIVERIES)
-    origin = (f"{landing.FOLDER} AS folder", f"{literal(ingestion.run_id)} AS run_id")
+    origin = {"folder": folder_of(col("file_path")), "run_id": F.lit(ingestion.run_id)}
     tallies = {
-        "files_loaded": "bigint(reason IS NULL)",
-        "files_rejected": "bigint(reason IS NOT NULL)",
-        "rows_ever_loaded": "coalesce(loaded_rows, 0)",
+        "files_loaded": col("reason").isNull().cast("bigint"),
+        "files_rejected": col("reason").isNotNull().cast("bigint"),
+        "rows_ever_loaded": F.zeroifnull("loaded_rows"),
     }
-    deliveries = ingestion.files.selectExpr(
-        *landing.FILE_COLUMNS, *origin, "column_names", "loaded_rows AS row_count", *aliased(tallies)
+    deliveries = ingestion.files.select(
+        *landing.FILE_COLUMNS, "column_names", col("loaded_rows").alias("row_count"), *named(origin | tallies)
     )
-    records = ingestion.records.selectExpr("*", *origin)
+    records = ingestion.records.withColumns(origin)
     if version := table.version():
         earlier = table.read(version)
         deliveries = deliveries.unionByName(earlier.where("record_no IS NULL").select(*deliveries.columns))
         records = records.unionByName(earlier.where("record_no IS NOT NULL").select(*records.columns))
 
-    latest_accepted = "struct(column_names IS NOT NULL, modified_at, file_path, run_id)"
-    totals = (f"sum({name}) AS total_{name}" for name in tallies)
-    picked = pick_per_key(deliveries, ["folder", "stage_table"], latest_accepted, *totals)
-    current = table.prepare(picked.drop(*tallies).withColumnsRenamed({f"total_{name}": name for name in tallies}))
+    latest_accepted = F.struct(col("column_names").isNotNull(), "modified_at", "file_path", "run_id")
+    totals = {name: F.sum(name) for name in tallies}
+    current = table.prepare(pick_per_key(deliveries, ["folder", "stage_table"], latest_accepted, **totals))
     delivery = ["run_id", "file_path"]
     kept = table.prepare(join_lookup(records, current.rows.select(*delivery), delivery, "record_no", "left_semi"))
     schema = StructType([*current.schema, kept.schema["record_no"], kept.schema["cells"]])
@@ -173,24 +177,16 @@ def restage(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 def _stage(warehouse: Warehouse, parsed: DataFrame, name: str, run_id: str, mark: Mark | None = None) -> Ingestion:
     """Parse once: the same pass writes the records and the verdicts on their files."""
     table = warehouse.table(Area.STAGING, name)
-    parts = write_parts(parsed, table.new_part_path(), {"records": "is_record", "files": "true"})
+    parts = write_parts(parsed, table.new_part_path(), {"records": col("is_record"), "files": F.lit(True)})
     schema = StructType([parsed.schema[column] for column in landing.RECORD_COLUMNS])
     table.publish(parts["records"], replace=mark is None, schema=schema, mark=mark)
     table.compact()
 
     report = landing.file_report(parts["files"].rows)
-    origin = {
-        "run_id": literal(run_id),
-        "source_file": "file_path",
-        "was_converted": str(name == WORKBOOK_RECORDS),
-        "loaded_at": moment(now()),
-    }
-    fields = {**{column: column for column in report.columns}, **origin}
-    rejected = report.where("reason IS NOT NULL").selectExpr(
-        f"{literal(run_id)} AS run_id", *landing.FILE_COLUMNS, "reason"
-    )
+    origin = {"run_id": run_id, "source_file": col("file_path"), "was_converted": name == WORKBOOK_RECORDS}
+    rejected = labelled(report.where("reason IS NOT NULL").select(*landing.FILE_COLUMNS, "reason"), run_id=run_id)
     steps = (
-        lambda: INGESTION_LOG.record_each(warehouse, report.where("reason IS NULL"), mark, **fields),
+        lambda: INGESTION_LOG.record_each(warehouse, report.where("reason IS NULL"), mark, loaded_at=now(), **origin),
         lambda: warehouse.table(Area.QUARANTINE, REJECTED_FILES).append(rejected, mark),
     )
     concurrently(warehouse.spark, steps)
@@ -227,12 +223,13 @@ def _log_staged(
 
 
 def _safe_names(spark: SparkSession, header: list[str | None]) -> list[str]:
-    return spark.sql(f"SELECT {column_names(text_array(header))}").first()[0]
+    cells = local_frame(spark, [{"header": header}], "header array<string>")
+    return cells.select(column_names(col("header"))).first()[0]
 
 
-def _in_columns(records: DataFrame, names: list[str], *extra: str) -> DataFrame:
-    cells = {name: f"get(cells, {place})" for place, name in enumerate(_staging_names(names))}
-    return records.selectExpr(f"record_no AS {ROW_NO}", *aliased(cells), *extra)
+def _in_columns(records: DataFrame, names: list[str], *extra: Column) -> DataFrame:
+    cells = {name: F.get("cells", place) for place, name in enumerate(_staging_names(names))}
+    return records.select(col("record_no").alias(ROW_NO), *named(cells), *extra)
 
 
 def _staging_names(names: list[str]) -> list[str]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mapflow.errors import Rejected
-from mapflow.functions.sql import aliased, literal, null, quoted
-from mapflow.jobs.runs import FAIL, PASS, Run, quarantine_table
+from mapflow.functions.columns import col, named, null
+from mapflow.jobs.runs import Run, quarantine_table
 from mapflow.operators.diagnostics import with_all_failures
-from mapflow.operators.rules import IS_GOOD
+from mapflow.operators.rules import is_good
 from mapflow.plans.binding import attempt_each, bind
 from mapflow.plans.mapping import ROW_NO, Mapping
 from mapflow.plans.registry import Registry
@@ -18,9 +19,7 @@ from mapflow.session import concurrently
 from mapflow.sources.storage import Written
 from mapflow.sources.tables import Mark
 from mapflow.sources.warehouse import Warehouse
-
-REJECTED = "REJECTED"
-EXIT_CODES = {PASS: 0, FAIL: 1, REJECTED: 2}
+from mapflow.status import FAIL, PASS
 
 
 @dataclass(frozen=True)
@@ -43,15 +42,15 @@ class Load:
         mapping = self.run.plan.mapping
         if self.status == PASS:
             rows = self.published.rows
-            columns = {column.column_name: quoted(column.column_name) for column in mapping.columns}
+            columns = {column.column_name: col(column.column_name) for column in mapping.columns}
             columns |= dict.fromkeys(("error_column", "error_kind"), null("string"))
         else:
             rows = self.run.rows
             columns = {column.column_name: null(column.type.stored) for column in mapping.columns}
-            columns |= {name: f"IF({IS_GOOD}, {quoted(name)}, NULL)" for name in mapping.mapped_columns}
-            columns |= {name: name for name in ("error_column", "error_kind")}
-        columns["load_status" if "status" in columns else "status"] = literal(self.status)
-        return rows.selectExpr(ROW_NO, *aliased(columns))
+            columns |= {name: F.when(is_good(), col(name)) for name in mapping.mapped_columns}
+            columns |= {name: col(name) for name in ("error_column", "error_kind")}
+        columns["load_status" if "status" in columns else "status"] = self.status
+        return rows.select(ROW_NO, *named(columns))
 
 
 def load(warehouse: Warehouse, mapping: Mapping | str, *, set_aside: bool = False, mark: Mark | None = None) -> Load:
@@ -61,7 +60,7 @@ def load(warehouse: Warehouse, mapping: Mapping | str, *, set_aside: bool = Fals
     A mapping that cannot run raises ``Rejected`` before any row is read. With ``set_aside``, as in a
     rehearsal, the good rows are stored even though others fail. ``mark`` is published with the rows.
     """
-    run = Run.begin("rehearsal" if set_aside else "load", bind(warehouse, mapping))
+    run = Run.begin_append("rehearsal" if set_aside else "load", bind(warehouse, mapping))
     if run.failed_rows and not set_aside:
         run.quarantine()
         return Load(run, run.log(FAIL, f"rolled back; {run.failed_rows} row(s) failed", 0), None)

@@ -7,24 +7,21 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import aliased, literal
+from mapflow.frames import as_schema, empty_frame
+from mapflow.functions.columns import col
 from mapflow.operators.ordering import pick_per_key
-from mapflow.session import as_schema, empty_frame
 from mapflow.sources.storage import unique_name
 from mapflow.sources.tables import Mark, Table
 from mapflow.sources.warehouse import Area, Warehouse
+from mapflow.status import FAIL
 
 
 def now() -> datetime:
     return datetime.now(UTC)
 
 
-def moment(at: datetime) -> str:
-    """A point in time as an SQL literal."""
-    return f"TIMESTAMP {literal(at.isoformat())}"
-
-
 def new_run_id() -> str:
     """An id that sorts in starting order."""
     return f"{now():%Y%m%dT%H%M%S%f}-{unique_name()[:8]}"
@@ -51,13 +48,11 @@ class Log:
         table.publish(table.prepare_records([fields], self.schema), mark=mark)
         table.compact()
 
-    def record_each(self, warehouse: Warehouse, rows: DataFrame, mark: Mark | None = None, **fields: str) -> None:
-        """Append a record per row, its fields given as expressions over that row."""
-        columns = {
-            field.name: f"CAST({fields.get(field.name, 'NULL')} AS {field.dataType.simpleString()})"
-            for field in as_schema(self.schema)
-        }
-        self.table(warehouse).append(rows.selectExpr(*aliased(columns)), mark)
+    def record_each(self, warehouse: Warehouse, rows: DataFrame, mark: Mark | None = None, **fields: Any) -> None:
+        """Append a record per row. A field is the given column or value, else the row's own, else null."""
+        values = {name: col(name) for name in rows.columns} | fields
+        records = (F.lit(values.get(each.name)).cast(each.dataType).alias(each.name) for each in as_schema(self.schema))
+        self.table(warehouse).append(rows.select(*records), mark)
 
 
 INGESTION_LOG = Log(
@@ -88,5 +83,5 @@ LOGS = (INGESTION_LOG, RUN_LOG, VALIDATION_LOG, SUGGESTION_LOG)
 
 def latest_per_mapping(log: DataFrame) -> DataFrame:
     """Each mapping's most recent record in the run or validation log, with its number of attempts."""
-    counters = ("count(*) AS attempts", "count_if(status = 'FAIL') AS failed_attempts")
-    return pick_per_key(log, ["mapping_name"], "run_id", *counters)
+    failures = F.count_if(col("status") == FAIL)
+    return pick_per_key(log, ["mapping_name"], col("run_id"), attempts=F.count("*"), failed_attempts=failures)

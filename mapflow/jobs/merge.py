@@ -6,28 +6,38 @@ nothing when it is run again on the same extract. The target needs an identity c
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from mapflow.errors import Problem, Rejected
-from mapflow.functions.sql import aliased, any_of, exprs, quoted, struct
-from mapflow.jobs.runs import PASS, Run, numbering_metrics, quarantine_table, with_new_ids
+from mapflow.frames import union_all
+from mapflow.functions.columns import all_of, any_of, col, cols, named
+from mapflow.jobs.runs import RowSpan, Run, quarantine_table
 from mapflow.operators import pairing
 from mapflow.operators.ordering import pick_per_key
-from mapflow.operators.partitioning import join_lookup
-from mapflow.operators.rules import IS_FAILED, IS_GOOD
+from mapflow.operators.partitioning import join_lookup, without_keys_of
+from mapflow.operators.rules import is_failed, is_good
 from mapflow.plans.binding import Plan, bind
 from mapflow.plans.mapping import ROW_NO, Mapping
-from mapflow.session import concurrently, union_all
+from mapflow.session import concurrently
 from mapflow.sources.scratch import frees_scratch, materialize
 from mapflow.sources.storage import Written
 from mapflow.sources.warehouse import Area, Warehouse
+from mapflow.status import PASS
 
 
-def has_key(mapping: Mapping) -> str:
+def has_key(mapping: Mapping) -> Column:
     """Whether a row has a value in every column of the mapping's key."""
-    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in mapping.key)
+    return all_of(col(name).isNotNull() for name in mapping.key)
+
+
+def keyed_good_rows(run: Run) -> DataFrame:
+    """The stored values and ``row_no`` of the good rows that have a full key."""
+    mapping = run.plan.mapping
+    return run.rows.where(is_good() & has_key(mapping)).select(*cols(mapping.mapped_columns), ROW_NO)
 
 
 @frees_scratch
@@ -38,30 +48,9 @@ def upsert(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     ``updated`` or ``unchanged``, or else is ``inserted``. All other rows are ``kept``.
     """
     run = Run.begin("upsert", _bind_for_merge(warehouse, mapping))
-    plan, mapping = run.plan, run.plan.mapping
-    key, identity = list(mapping.key), quoted(mapping.identity)
-    values = {name: quoted(name) for name in mapping.mapped_columns}
-
-    def merge() -> Written:
-        incoming = pick_per_key(_keyed_good_rows(run), key, ROW_NO)
-        newest = plan.target.groupBy(*exprs(*map(quoted, key))).agg(*exprs(f"max({identity}) AS {identity}"))
-        is_new = f"{identity} IS NULL"
-        matched = materialize(incoming.join(newest, key, "left"), **numbering_metrics(is_new))
-
-        sent = matched.rows.where(f"NOT {is_new}").selectExpr(identity, f"{struct(values)} AS _sent")
-        differs = any_of(f"NOT (_sent.{value} <=> {value})" for value in values.values())
-        columns = {name: quoted(name) for name in plan.target.columns}
-        columns |= {name: f"IF(_sent IS NULL, {value}, _sent.{value})" for name, value in values.items()}
-        columns["_action"] = f"CASE WHEN _sent IS NULL THEN 'kept' WHEN {differs} THEN 'updated' ELSE 'unchanged' END"
-        existing = plan.target.join(sent, mapping.identity, "left").selectExpr(*aliased(columns))
-        inserted = with_new_ids(matched, is_new, mapping.identity, run.target.highest_id)
-        sides = ((existing, "_action"), (inserted, "'inserted'"))
-        merged = union_all(plan.as_target(rows, f"{action} AS merge_action") for rows, action in sides)
-        counts = {action: f"count_if(merge_action = '{action}')" for action in ("inserted", "updated")}
-        return plan.target_table.prepare(merged, **counts)
-
-    part, _ = concurrently(warehouse.spark, (merge, lambda: run.quarantine(unless=has_key(mapping))))
-    plan.publish(part, replace=True)
+    counts = {action: F.count_if(col("merge_action") == action) for action in ("inserted", "updated")}
+    part = _prepare_beside_quarantine(run, _upserted, **counts)
+    run.plan.publish(part, replace=True)
     run.log(PASS, f"{part.metrics['updated']} row(s) updated", part.metrics["inserted"])
     return part.rows
 
@@ -70,19 +59,8 @@ def upsert(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
 def insert_missing(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     """Append the first staged row of each key that the target lacks. Returns them with their ``row_no``."""
     run = Run.begin("insert_missing", _bind_for_merge(warehouse, mapping))
-    plan, mapping = run.plan, run.plan.mapping
-    key = list(mapping.key)
-
-    def catch_up() -> Written:
-        loaded = plan.target.selectExpr(*map(quoted, key)).distinct()
-        absent = pick_per_key(_keyed_good_rows(run), key, ROW_NO, last=False).join(loaded, key, "left_anti")
-        new = with_new_ids(
-            materialize(absent, **numbering_metrics("true")), "true", mapping.identity, run.target.highest_id
-        )
-        return plan.target_table.prepare(plan.as_target(new, ROW_NO), inserted="count(*)")
-
-    part, _ = concurrently(warehouse.spark, (catch_up, lambda: run.quarantine(unless=has_key(mapping))))
-    plan.publish(part)
+    part = _prepare_beside_quarantine(run, _lacking_rows, inserted=F.count("*"))
+    run.plan.publish(part)
     run.log(PASS, "rows that the target lacked were inserted", part.metrics["inserted"])
     return part.rows
 
@@ -97,23 +75,19 @@ def replace_by_parent(warehouse: Warehouse, mapping: Mapping | str, parent: str)
     plan = _bind_for_merge(warehouse, mapping, keyed=False)
     if parent not in plan.mapping.mapped_columns:
         raise Rejected(f"mapping {plan.mapping.name!r}", [Problem("key_column_without_rule", parent)])
-    run, identity = Run.begin("replace_by_parent", plan), plan.mapping.identity
-    has_parent = f"{quoted(parent)} IS NOT NULL"
-    counts = exprs("count(*) AS source_rows", "count(error_kind) AS failed_rows")
-    verdicts = materialize(run.rows.where(has_parent).groupBy(*exprs(quoted(parent))).agg(*counts)).rows
-    replaced = verdicts.where("failed_rows = 0").selectExpr(quoted(parent))
+    run, has_parent = Run.begin("replace_by_parent", plan), col(parent).isNotNull()
+    counts = {"source_rows": F.count("*"), "failed_rows": F.count("error_kind")}
+    verdicts = materialize(run.rows.where(has_parent).groupBy(col(parent)).agg(*named(counts))).rows
+    replaced = verdicts.where("failed_rows = 0").select(col(parent))
 
     def rebuild() -> Written:
-        staged = materialize(
-            join_lookup(run.rows, replaced, [parent], ROW_NO, "left_semi"), **numbering_metrics("true")
-        )
-        added = with_new_ids(staged, "true", identity, run.target.highest_id)
-        kept = join_lookup(plan.target, replaced, [parent], identity, "left_anti")
-        rebuilt = plan.as_target(kept, "false AS is_new").unionByName(plan.as_target(added, "true AS is_new"))
-        return plan.target_table.prepare(rebuilt, added="count_if(is_new)", kept="count_if(NOT is_new)")
+        added = materialize(join_lookup(run.rows, replaced, [parent], ROW_NO, "left_semi"), **RowSpan.metrics())
+        kept = join_lookup(plan.target, replaced, [parent], plan.mapping.identity, "left_anti")
+        rebuilt = union_all([plan.as_target(kept, is_new=False), plan.as_target(run.with_new_ids(added), is_new=True)])
+        return plan.target_table.prepare(rebuilt, added=F.count_if("is_new"), kept=F.count_if(~col("is_new")))
 
     def hold_back() -> None:
-        run.quarantine(unless=has_parent)
+        run.quarantine(has_parent)
         quarantine_table(warehouse, plan.mapping.name, "held_back").replace(verdicts.where("failed_rows > 0"))
 
     part, _ = concurrently(warehouse.spark, (rebuild, hold_back))
@@ -135,46 +109,76 @@ def repair(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     plan, identity = run.plan, run.plan.mapping.identity
 
     def list_changes() -> Written:
-        is_insert = "_change = 'insert'"
-        found = materialize(_differences(run), **numbering_metrics(is_insert))
-        numbered = (
-            found.rows.where(f"NOT {is_insert}"),
-            with_new_ids(found, is_insert, identity, run.target.highest_id),
-        )
-        listed = union_all(plan.as_target(rows, "_change AS change_kind", ROW_NO) for rows in numbered)
-        counts = {kind: f"count_if(change_kind = '{kind}')" for kind in ("insert", "update", "delete")}
+        is_insert = col("_change") == "insert"
+        found = materialize(_differences(run), **RowSpan.metrics(is_insert))
+        numbered = (found.rows.where(~is_insert), run.with_new_ids(found, is_insert))
+        listed = union_all(plan.as_target(rows, ROW_NO, change_kind=col("_change")) for rows in numbered)
+        counts = {kind: F.count_if(col("change_kind") == kind) for kind in ("insert", "update", "delete")}
         return warehouse.table(Area.EVIDENCE, plan.mapping.name, run.run_id, "changes").replace(listed, **counts)
 
     changes, _ = concurrently(warehouse.spark, (list_changes, run.quarantine))
-    untouched = plan.target.join(changes.rows.selectExpr(quoted(identity)), identity, "left_anti")
+    untouched = plan.target.join(changes.rows.select(col(identity)), identity, "left_anti")
     repaired = union_all(map(plan.as_target, (untouched, changes.rows.where("change_kind != 'delete'"))))
     plan.publish(plan.target_table.prepare(repaired), replace=True)
     run.log(PASS, f"{changes.metrics['update']} row(s) updated", changes.metrics["insert"], changes.metrics["delete"])
     return changes.rows
 
 
+def _prepare_beside_quarantine(run: Run, rows_of: Callable[[Run], DataFrame], **metrics: Column) -> Written:
+    """Write the run's result for the target while its failing and keyless rows go to the quarantine."""
+    steps = (
+        lambda: run.plan.target_table.prepare(rows_of(run), **metrics),
+        lambda: run.quarantine(has_key(run.plan.mapping)),
+    )
+    return concurrently(run.plan.warehouse.spark, steps)[0]
+
+
+def _upserted(run: Run) -> DataFrame:
+    plan, mapping = run.plan, run.plan.mapping
+    identity, is_new = mapping.identity, col(mapping.identity).isNull()
+    incoming = pick_per_key(keyed_good_rows(run), mapping.key, col(ROW_NO))
+    newest = plan.target.groupBy(*cols(mapping.key)).agg(F.max(col(identity)).alias(identity))
+    matched = materialize(incoming.join(newest, list(mapping.key), "left"), **RowSpan.metrics(is_new))
+
+    sent, is_kept = col("_sent"), col("_sent").isNull()
+    updates = matched.rows.where(~is_new).select(col(identity), F.struct(*cols(mapping.mapped_columns)).alias("_sent"))
+    differs = any_of(~sent[name].eqNullSafe(col(name)) for name in mapping.mapped_columns)
+    changes = {name: F.when(is_kept, col(name)).otherwise(sent[name]) for name in mapping.mapped_columns}
+    changes["_action"] = F.when(is_kept, "kept").when(differs, "updated").otherwise("unchanged")
+    existing = plan.target.join(updates, identity, "left").withColumns(changes)
+    inserted = run.with_new_ids(matched, is_new).withColumn("_action", F.lit("inserted"))
+    return union_all(plan.as_target(rows, merge_action=col("_action")) for rows in (existing, inserted))
+
+
+def _lacking_rows(run: Run) -> DataFrame:
+    plan, key = run.plan, run.plan.mapping.key
+    firsts = pick_per_key(keyed_good_rows(run), key, col(ROW_NO), last=False)
+    absent = materialize(without_keys_of(firsts, plan.target, key), **RowSpan.metrics())
+    return plan.as_target(run.with_new_ids(absent), ROW_NO)
+
+
 def _differences(run: Run) -> DataFrame:
     """Unpaired and differing rows with their ``_change``: staged values, or the target's for a delete."""
-    mapping = run.plan.mapping
-    values = [name for name in mapping.mapped_columns if name not in mapping.key]
-    staged, loaded = _keyed_good_rows(run), run.plan.target.where(has_key(mapping))
+    mapping, target = run.plan.mapping, run.plan.target
+    key, values = cols(mapping.key), [name for name in mapping.mapped_columns if name not in mapping.key]
+    staged, loaded = keyed_good_rows(run), target.where(has_key(mapping))
     pairs = pairing.pair_rows(staged, loaded, mapping.key, values, mapping.identity)
-    columns = {
-        "_change": "CASE WHEN target_id IS NULL THEN 'insert' WHEN row_no IS NULL THEN 'delete' ELSE 'update' END",
-        "_occurrence": "occurrence",
-        ROW_NO: ROW_NO,
-        mapping.identity: "target_id",
-        **{name: f"key.{quoted(name)}" for name in mapping.key},
-        **{name: f"IF(row_no IS NULL, actual.{quoted(name)}, expected.{quoted(name)})" for name in values},
-    }
-    changes = pairs.where(f"{pairing.outcome(pairs)} != 'matched'").selectExpr(*aliased(columns))
-    in_doubt = run.rows.where(IS_FAILED).selectExpr(*map(quoted, mapping.key)).distinct()
-    keys = union_all(rows.selectExpr(*map(quoted, mapping.key)) for rows in (staged, loaded))
+    is_orphan = col(ROW_NO).isNull()
+    changes = pairs.where(pairing.outcome(pairs) != "matched").select(
+        F.when(col("target_id").isNull(), "insert").when(is_orphan, "delete").otherwise("update").alias("_change"),
+        col("occurrence").alias("_occurrence"),
+        ROW_NO,
+        col("target_id").alias(mapping.identity),
+        "key.*",
+        *(F.when(is_orphan, col("actual")[name]).otherwise(col("expected")[name]).alias(name) for name in values),
+    )
+    in_doubt = run.rows.where(is_failed()).select(*key).distinct()
+    keys = union_all([staged.select(*key), loaded.select(*key)])
     changes = join_lookup(changes, in_doubt, mapping.key, "_occurrence", "left_anti", key_rows=keys)
-    unmapped = [name for name in run.plan.target.columns if name not in changes.columns]
+    unmapped = [name for name in target.columns if name not in changes.columns]
     if not unmapped:
         return changes
-    as_loaded = run.plan.target.selectExpr(*map(quoted, (mapping.identity, *unmapped)))
+    as_loaded = target.select(*cols([mapping.identity, *unmapped]))
     return join_lookup(materialize(changes).rows, as_loaded, [mapping.identity], ROW_NO)
 
 
@@ -186,8 +190,3 @@ def _bind_for_merge(warehouse: Warehouse, mapping: Mapping | str, keyed: bool =
         # Meeting a key again is what a merge is for, so it is no breach of uniqueness.
         return replace(plan, mapping=plan.mapping.redefined(*plan.mapping.key, is_unique=False))
     return plan
-
-
-def _keyed_good_rows(run: Run) -> DataFrame:
-    mapping = run.plan.mapping
-    return run.rows.where(f"{IS_GOOD} AND {has_key(mapping)}").selectExpr(ROW_NO, *map(quoted, mapping.mapped_columns))

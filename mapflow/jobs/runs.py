@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import literal, quoted
+from mapflow.frames import Record, labelled
+from mapflow.functions.columns import col, named
 from mapflow.jobs.logs import RUN_LOG, new_run_id, now
 from mapflow.operators.ordering import number_by_id
-from mapflow.operators.rules import FAILURE_COLUMNS, IS_FAILED, IS_GOOD
+from mapflow.operators.rules import FAILURE_COLUMNS, is_failed, is_good
 from mapflow.plans.binding import Plan
 from mapflow.plans.mapping import ROW_NO
 from mapflow.session import concurrently
@@ -19,37 +22,49 @@ from mapflow.sources.storage import Written
 from mapflow.sources.tables import Extent, Mark, Table
 from mapflow.sources.warehouse import Area, Warehouse
 
-PASS, FAIL = "PASS", "FAIL"
 
+class RowSpan(NamedTuple):
+    """How many rows need new ids, and the lowest and highest of their row numbers."""
 
-def measure_target(plan: Plan) -> Extent:
-    snapshot = plan.target_snapshot
-    if snapshot.extent or not snapshot.parts:
-        return snapshot.extent or Extent(0, 0)
-    identity = quoted(plan.mapping.identity) if plan.mapping.identity else "0"
-    return Extent(*plan.target.selectExpr("count(*)", f"bigint(coalesce(max({identity}), 0))").first())
+    new_rows: int
+    first_new: int
+    last_new: int
 
+    @classmethod
+    def metrics(cls, is_new: Column | None = None) -> dict[str, Column]:
+        """The aggregates that measure the span of all rows, or of those that meet a condition."""
+        row_no = col(ROW_NO) if is_new is None else F.when(is_new, col(ROW_NO))
+        return dict(zip(cls._fields, (F.count(row_no), F.min(row_no), F.max(row_no))))
 
-def numbering_metrics(is_new: str) -> dict[str, str]:
-    """The aggregates that :func:`with_new_ids` needs of the rows that meet a condition."""
-    row_no = f"IF({is_new}, {ROW_NO}, NULL)"
-    return {"new_rows": f"count({row_no})", "first_new": f"min({row_no})", "last_new": f"max({row_no})"}
+    @classmethod
+    def from_metrics(cls, metrics: Record) -> RowSpan:
+        return cls(*(metrics[name] or 0 for name in cls._fields))
 
+    @classmethod
+    def measure(cls, rows: DataFrame) -> RowSpan:
+        return cls.from_metrics(rows.agg(*named(cls.metrics())).first())
 
-def with_new_ids(written: Written, is_new: str, identity: str | None, after: int) -> DataFrame:
-    """The rows that meet the condition, with ids that count on from ``after`` in ``row_no`` order.
+    @property
+    def has_gaps(self) -> bool:
+        return 0 < self.new_rows <= self.last_new - self.first_new
 
-    If their row numbers have no gaps, as for a whole extract, the ids follow without a shuffle.
-    """
-    rows = written.rows.where(is_new)
-    if identity is None:
-        return rows
-    count, first, last = (written.metrics[name] or 0 for name in numbering_metrics(is_new))
-    rows = rows.drop(identity)
-    if count in (0, last - first + 1):
-        return rows.selectExpr("*", f"{ROW_NO} - ({first}L) + ({after + 1}L) AS {quoted(identity)}")
-    numbered = number_by_id(rows, ROW_NO, "_place", span=(first, last))
-    return numbered.selectExpr("* EXCEPT (_place)", f"_place + ({after}L) AS {quoted(identity)}")
+    def with_ids(self, rows: DataFrame, identity: str | None, after: int) -> DataFrame:
+        """Give the span's rows ids that count on from ``after`` in ``row_no`` order. Only gaps cost a shuffle."""
+        if identity is None:
+            return rows
+        if not self.has_gaps:
+            return rows.withColumn(identity, col(ROW_NO) - self.first_new + (after + 1))
+        numbered = number_by_id(rows, ROW_NO, "_place", span=(self.first_new, self.last_new))
+        return numbered.withColumn(identity, col("_place") + after).drop("_place")
+
+
+def measure_target(plan: Plan) -> Extent:
+    """The target's row count and highest id, from its last writer if that left them, else by a scan."""
+    snapshot = plan.target_snapshot
+    if snapshot.extent or not snapshot.parts:
+        return snapshot.extent or Extent(0, 0)
+    identity = col(plan.mapping.identity) if plan.mapping.identity else F.lit(0)
+    return Extent(*plan.target.agg(F.count("*"), F.zeroifnull(F.max(identity)).cast("bigint")).first())
 
 
 def quarantine_table(warehouse: Warehouse, mapping_name: str, kind: str = "failures") -> Table:
@@ -67,19 +82,34 @@ class Run:
     started_at: datetime
     assessed: Written
     target: Extent
+    # Whether ``assessed`` lies in the target's folder with its ids, ready to be published if no row fails.
+    is_in_place: bool = False
 
     @classmethod
     def begin(cls, job: str, plan: Plan) -> Run:
+        """Map and judge the source rows, and keep them in scratch space."""
         run_id, started_at = new_run_id(), now()
-        metrics = {
-            "source_rows": "count(*)",
-            "failed_rows": "count(error_kind)",
-            "lookup_failures": "count_if(error_kind = 'lookup')",
-            **numbering_metrics(IS_GOOD),
-        }
-        steps = (lambda: materialize(plan.assessed(), **metrics), lambda: measure_target(plan))
+        steps = (lambda: materialize(plan.assessed(), **_run_metrics()), lambda: measure_target(plan))
         return cls(job, plan, run_id, started_at, *concurrently(plan.warehouse.spark, steps))
 
+    @classmethod
+    def begin_append(cls, job: str, plan: Plan) -> Run:
+        """:meth:`begin` for a job that will append the good rows.
+
+        Where row numbers have no gaps, as in any whole extract, the ids of a run without failures are
+        known beforehand. Such a run reads its source once and writes its rows once, straight to the target.
+        """
+        if plan.mapping.row_filter:
+            return cls.begin(job, plan)
+        run_id, started_at = new_run_id(), now()
+        steps = (plan.assessed, lambda: RowSpan.measure(plan.source), lambda: measure_target(plan))
+        assessed, span, target = concurrently(plan.warehouse.spark, steps)
+        if span.has_gaps:
+            return cls(job, plan, run_id, started_at, materialize(assessed, **_run_metrics()), target)
+        numbered = span.with_ids(assessed, plan.mapping.identity, target.highest_id)
+        part = plan.target_table.prepare(plan.as_target(numbered, ROW_NO, *FAILURE_COLUMNS), **_run_metrics())
+        return cls(job, plan, run_id, started_at, part, target, is_in_place=True)
+
     @property
     def rows(self) -> DataFrame:
         return self.assessed.rows
@@ -101,22 +131,26 @@ class Run:
         grown = Extent(self.target.rows + self.good_rows, self.target.highest_id + self.good_rows)
         return grown if self.plan.mapping.identity else None
 
+    def with_new_ids(self, written: Written, is_new: Column | None = None) -> DataFrame:
+        """The rows that meet the condition, with the target's next ids. They were written with ``RowSpan.metrics``."""
+        rows = written.rows if is_new is None else written.rows.where(is_new)
+        return RowSpan.from_metrics(written.metrics).with_ids(rows, self.plan.mapping.identity, self.target.highest_id)
+
     def prepare_good_rows(self) -> Written:
-        """Write the good rows with new ids, unpublished. The files keep ``row_no`` as provenance."""
-        rows = with_new_ids(self.assessed, IS_GOOD, self.plan.mapping.identity, self.target.highest_id)
-        return self.plan.target_table.prepare(self.plan.as_target(rows, ROW_NO))
-
-    def failures(self, unless: str = "true", kind: str = "no_key") -> DataFrame:
-        """The failing rows with column and reason, and as ``kind`` the good ones that miss a condition."""
-        described = {column: column for column in FAILURE_COLUMNS}
-        described["error_kind"] = f"coalesce(error_kind, {literal(kind)}) AS error_kind"
-        rejected = self.rows.where(f"{IS_FAILED} OR NOT ({unless})")
-        return rejected.selectExpr(f"{literal(self.run_id)} AS run_id", ROW_NO, *described.values())
-
-    def quarantine(self, unless: str = "true", kind: str = "no_key") -> None:
+        """The good rows with new ids, written but unpublished. The files keep ``row_no`` as provenance."""
+        if self.is_in_place and not self.failed_rows:
+            return self.assessed
+        return self.plan.target_table.prepare(self.plan.as_target(self.with_new_ids(self.assessed, is_good()), ROW_NO))
+
+    def failures(self, has_key: Column | None = None) -> DataFrame:
+        """The failing rows with column and reason. Given a test for a key, good rows without one are ``no_key``."""
+        rejected = self.rows.where(is_failed() if has_key is None else is_failed() | ~has_key)
+        return labelled(rejected.select(ROW_NO, *FAILURE_COLUMNS), run_id=self.run_id).fillna({"error_kind": "no_key"})
+
+    def quarantine(self, has_key: Column | None = None) -> None:
         """Publish :meth:`failures` as the current version of the mapping's quarantine."""
-        table, failures = quarantine_table(self.plan.warehouse, self.plan.mapping.name), self.failures(unless, kind)
-        if self.failed_rows or unless != "true":
+        table, failures = quarantine_table(self.plan.warehouse, self.plan.mapping.name), self.failures(has_key)
+        if self.failed_rows or has_key is not None:
             table.replace(failures)
         else:
             table.publish(replace=True, schema=failures.schema)
@@ -142,3 +176,12 @@ class Run:
         }
         RUN_LOG.record(self.plan.warehouse, mark, **record)
         return record
+
+
+def _run_metrics() -> dict[str, Column]:
+    return {
+        "source_rows": F.count("*"),
+        "failed_rows": F.count("error_kind"),
+        "lookup_failures": F.count_if(col("error_kind") == "lookup"),
+        **RowSpan.metrics(is_good()),
+    }

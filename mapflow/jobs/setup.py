@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from mapflow.functions.sql import literal, quoted
+from pyspark.sql import functions as F
+
+from mapflow.functions.columns import col
 from mapflow.jobs.logs import LOGS
 from mapflow.plans.registry import REGISTRY_SCHEMA, REGISTRY_TABLE, Registry
 from mapflow.sources.storage import Written
@@ -76,8 +78,8 @@ def seed_codes(warehouse: Warehouse, seeds: Iterable[Seed]) -> list[int]:
     for code_list, code, name in seeds:
         names.setdefault((code_list, code), name)
 
-    presence = (f"bool_or({quoted(code_list)} = {literal(code)})" for code_list, code in names)
-    highest, *present = current.read(warehouse.spark).selectExpr("coalesce(max(code_id), 0)", *presence).first()
+    presence = (F.bool_or(col(code_list) == code) for code_list, code in names)
+    highest, *present = current.read(warehouse.spark).agg(F.zeroifnull(F.max("code_id")), *presence).first()
     absent = (seed for seed, is_present in zip(names, present) if not is_present)
     records = [
         {"code_id": code_id, code_list: code, "code_name": names[code_list, code]}

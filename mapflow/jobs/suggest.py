@@ -10,8 +10,9 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import first_match, listed, literal, quoted
+from mapflow.functions.columns import col, first_match, null
 from mapflow.functions.text import coded, folded, trimmed
 from mapflow.jobs.logs import SUGGESTION_LOG, new_run_id, now
 from mapflow.operators.suggestions import cell_tokens, name_tokens, suggest
@@ -32,15 +33,12 @@ def suggest_codes(
 
     Returns ``row_no``, ``known``, ``suggested`` and ``confidence``. Rows are held out by their number.
     """
-    translated = first_match((f"code = {literal(code)}", literal(target)) for code, target in codes.items())
-    rows = warehouse.read(table).selectExpr(
-        ROW_NO, f"{coded(quoted(column))} AS code", f"{folded(quoted(name_column))} AS name"
-    )
-    examples = rows.selectExpr(
-        ROW_NO,
-        f"{translated} AS known",
-        f"{name_tokens('name')} AS tokens",
-        f"code IS NOT NULL AND code IN ({listed(codes)}) AND {ROW_NO} % {HOLD_OUT_EVERY} != 0 AS is_training",
+    known = first_match(((col("code") == code, target) for code, target in codes.items()), null("string"))
+    examples = (
+        warehouse.read(table)
+        .select(ROW_NO, coded(col(column)).alias("code"), folded(col(name_column)).alias("name"))
+        .select(ROW_NO, known.alias("known"), name_tokens(col("name")).alias("tokens"))
+        .withColumn("is_training", col("known").isNotNull() & (col(ROW_NO) % HOLD_OUT_EVERY != 0))
     )
     return _published(warehouse, f"{table}.{column}", suggest(examples, sorted(set(codes.values())), [ROW_NO]))
 
@@ -52,30 +50,34 @@ def suggest_column_roles(warehouse: Warehouse, files: DataFrame, stage_table: st
     Returns ``file_path``, ``column_no``, ``column_name``, ``known``, ``suggested`` and ``confidence``.
     Files are held out whole, by their day of the month.
     """
-    parsed = parse_csv_files(files.where(f"stage_table = {literal(stage_table)}"))
-    unfolded = parsed.where("is_record").selectExpr("*", "posexplode(cells) AS (place, cell)")
-    cells = unfolded.selectExpr(
-        "file_path",
-        "modified_at",
-        "place + 1 AS column_no",
-        "column_names[place] AS column_name",
-        f"{trimmed('cell')} AS text",
-    )
-    is_known = f"column_name IN ({listed(roles)})"
-    examples = materialize(cells.where("text IS NOT NULL")).rows.selectExpr(
-        "*",
-        f"IF({is_known}, column_name, NULL) AS known",
-        f"{cell_tokens('text')} AS tokens",
-        f"{is_known} AND day(modified_at) % {HOLD_OUT_EVERY} != 0 AS is_training",
+    cells = (
+        parse_csv_files(files.where(col("stage_table") == stage_table))
+        .where("is_record")
+        .select("*", F.posexplode("cells").alias("place", "cell"))
+        .select(
+            "file_path",
+            "modified_at",
+            (col("place") + 1).alias("column_no"),
+            F.get("column_names", "place").alias("column_name"),
+            trimmed(col("cell")).alias("text"),
+        )
     )
-    return _published(
-        warehouse, f"{stage_table} columns", suggest(examples, roles, ["file_path", "column_no", "column_name"])
+    is_known = col("column_name").isin(*roles)
+    examples = materialize(cells.where("text IS NOT NULL")).rows.withColumns(
+        {
+            "known": F.when(is_known, col("column_name")),
+            "tokens": cell_tokens(col("text")),
+            "is_training": is_known & (F.day("modified_at") % HOLD_OUT_EVERY != 0),
+        }
     )
+    suggested = suggest(examples, roles, ["file_path", "column_no", "column_name"])
+    return _published(warehouse, f"{stage_table} columns", suggested)
 
 
 def _published(warehouse: Warehouse, subject: str, suggested: DataFrame) -> DataFrame:
     table = warehouse.table(Area.EVIDENCE, "suggestions", subject)
-    written = table.replace(suggested, held_out="count(known)", accuracy="avg(double(known = suggested))")
+    is_right = col("known") == col("suggested")
+    written = table.replace(suggested, held_out=F.count("known"), accuracy=F.avg(is_right.cast("double")))
     SUGGESTION_LOG.record(warehouse, run_id=new_run_id(), subject=subject, finished_at=now(), **written.metrics)
     _log.info("%s: accuracy %s on %d held out", subject, written.metrics["accuracy"], written.metrics["held_out"])
     return written.rows

@@ -9,29 +9,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from mapflow.errors import Rejected
-from mapflow.functions.sql import exprs, quoted
+from mapflow.frames import local_frame, union_labelled
+from mapflow.functions.columns import col, cols
 from mapflow.jobs.evidence import FINDING_SETS, FINDINGS, Evidence, set_path
 from mapflow.jobs.logs import VALIDATION_LOG, new_run_id, now
-from mapflow.jobs.runs import FAIL, PASS
 from mapflow.operators import pairing
 from mapflow.operators.checks import derived_checks, evaluate_checks, expected_table
-from mapflow.operators.rules import FAILURE_COLUMNS, IS_FAILED, IS_GOOD
+from mapflow.operators.rules import FAILURE_COLUMNS, is_failed, is_good
 from mapflow.plans.binding import Plan, attempt_each, bind
 from mapflow.plans.listings import list_coverage
 from mapflow.plans.mapping import ROW_NO, Check, Mapping
 from mapflow.plans.preflight import filter_rows
 from mapflow.plans.registry import REGISTRY_SCHEMA, Registry
-from mapflow.session import concurrently, local_frame
+from mapflow.session import concurrently
 from mapflow.sources.scratch import materialize
 from mapflow.sources.storage import Written, write_parquet, write_parts, write_records
 from mapflow.sources.warehouse import Area, Warehouse
+from mapflow.status import FAIL, PASS
 
 _FAULTS = (
     "missing_rows",
@@ -52,17 +55,17 @@ class Expectation:
 
     @classmethod
     def derive(cls, plan: Plan) -> Expectation:
-        columns = (ROW_NO, *map(quoted, plan.mapping.mapped_columns), *FAILURE_COLUMNS)
-        counts = {"source_rows": "count(*)", "derivation_errors": "count(error_kind)"}
-        return cls(plan, materialize(plan.derived().selectExpr(*columns), **counts))
+        columns = cols([ROW_NO, *plan.mapping.mapped_columns, *FAILURE_COLUMNS])
+        counts = {"source_rows": F.count("*"), "derivation_errors": F.count("error_kind")}
+        return cls(plan, materialize(plan.derived().select(*columns), **counts))
 
     @property
     def rows(self) -> DataFrame:
-        return self.derived.rows.where(IS_GOOD)
+        return self.derived.rows.where(is_good())
 
     @property
     def errors(self) -> DataFrame:
-        return self.derived.rows.where(IS_FAILED).selectExpr(ROW_NO, *FAILURE_COLUMNS)
+        return self.derived.rows.where(is_failed()).select(ROW_NO, *FAILURE_COLUMNS)
 
     def pairs(self, target: DataFrame | None = None, key: Sequence[str] = ()) -> DataFrame:
         """The expected rows paired with the target, or a part of it, on the mapping's key or another."""
@@ -99,12 +102,11 @@ def validate_scopes(
     warehouse: Warehouse, mapping: Mapping | str, target_filters: Sequence[str | None]
 ) -> list[Validation]:
     """:func:`validate` against several parts of the target, deriving the expected rows only once."""
-    run = {"started_at": now()}
+    started_at = now()
     plan = bind(warehouse, mapping, keyed=True)
     targets = [filter_rows(plan.target, target_filter) for target_filter in target_filters]
     expectation = Expectation.derive(plan)
-    scopes = zip(targets, target_filters)
-    steps = (partial(_examine, expectation, target, {**run, "target_filter": text}) for target, text in scopes)
+    steps = (partial(_examine, expectation, *scope, started_at) for scope in zip(targets, target_filters))
     return concurrently(warehouse.spark, steps)
 
 
@@ -138,45 +140,26 @@ def record_key(
     target = warehouse.find(mapping.target_table)
     repeated = 0
     if target is not None:
-        repeated = target.groupBy(*exprs(*map(quoted, key))).agg(*exprs("count(*) AS _rows")).where("_rows > 1").count()
+        repeated = target.groupBy(*cols(key)).agg(F.count("*").alias("_rows")).where("_rows > 1").count()
     registry.update(replace(mapping, key=tuple(key), checks=mapping.checks if checks is None else tuple(checks)))
     return KeyDecision("warning" if repeated else "verified", repeated, measured)
 
 
-def _examine(expectation: Expectation, target: DataFrame, run: dict) -> Validation:
+def _examine(
+    expectation: Expectation, target: DataFrame, target_filter: str | None, started_at: datetime
+) -> Validation:
+    """Write all evidence sets side by side, and take the verdict from the counts that come with them."""
     warehouse, mapping = expectation.plan.warehouse, expectation.plan.mapping
     spark, run_id = warehouse.spark, new_run_id()
     folder = warehouse.path(Area.EVIDENCE, mapping.name, run_id)
-
-    def write(name: str, rows: DataFrame, **counts: str) -> dict[str, Written]:
-        return {name: write_parquet(rows, set_path(folder, name), **counts)}
-
-    def compare_rows() -> dict[str, Written]:
-        findings = pairing.list_findings(expectation.pairs(target))
-        found = write_parts(findings, set_path(folder, FINDINGS), FINDING_SETS, **pairing.FINDING_COUNTS)
-        duplicates = pairing.list_duplicates(found["orphans"].rows)
-        return found | write("duplicates", duplicates, duplicate_keys="count(*)")
-
-    def check_figures() -> dict[str, Written]:
-        fixed = {expected_table(mapping): expectation.rows, mapping.target_table: target}
-        derived = evaluate_checks(spark, [(mapping.name, check) for check in derived_checks(mapping)], fixed.get)
-        checked = derived.selectExpr("'derived' AS layer", "*")
-        if mapping.checks:
-            declared = evaluate_checks(spark, [(mapping.name, check) for check in mapping.checks], warehouse.find)
-            checked = checked.unionByName(declared.selectExpr("'declared' AS layer", "*"))
-        counts = {
-            "aggregates_run": "count(*)",
-            "aggregates_failed": f"count_if(status = '{FAIL}')",
-            "target_rows": "bigint(max(IF(layer = 'derived' AND check_no = 1, right_value, NULL)))",
-        }
-        return write("aggregates", checked, **counts)
-
-    def describe() -> dict[str, Written]:
-        coverage = list_coverage(local_frame(spark, [mapping.to_record()], REGISTRY_SCHEMA))
-        return write("coverage", coverage) | write("derivation_errors", expectation.errors)
-
-    layers = concurrently(spark, (compare_rows, check_figures, describe))
-    evidence = {name: written for layer in layers for name, written in layer.items()}
+    definition = local_frame(spark, [mapping.to_record()], REGISTRY_SCHEMA)
+    steps = (
+        lambda: _compare_rows(expectation, target, folder),
+        lambda: _check_figures(expectation, target, folder),
+        lambda: _write_set(folder, "derivation_errors", expectation.errors),
+        lambda: _write_set(folder, "coverage", list_coverage(definition)),
+    )
+    evidence = {name: written for sets in concurrently(spark, steps) for name, written in sets.items()}
     counts = {name: value for each in (expectation.derived, *evidence.values()) for name, value in each.metrics.items()}
     unmatched = counts["derivation_errors"] + counts["missing_rows"] + counts.pop("mismatched_rows")
     summary = {
@@ -185,12 +168,13 @@ def _examine(expectation: Expectation, target: DataFrame, run: dict) -> Validati
         "source_table": mapping.source_table,
         "target_table": mapping.target_table,
         "row_filter": mapping.row_filter,
+        "target_filter": target_filter,
         "validation_key": list(mapping.key),
         "status": FAIL if any(counts[fault] for fault in _FAULTS) else PASS,
         "matched_rows": counts["source_rows"] - unmatched,
         **counts,
-        **run,
         "evidence_path": folder,
+        "started_at": started_at,
         "finished_at": now(),
     }
     evidence["summary"] = write_records(spark, [summary], VALIDATION_LOG.schema, set_path(folder, "summary"))
@@ -198,8 +182,41 @@ def _examine(expectation: Expectation, target: DataFrame, run: dict) -> Validati
     return Validation(expectation, summary, Evidence(evidence))
 
 
+def _compare_rows(expectation: Expectation, target: DataFrame, folder: str) -> dict[str, Written]:
+    findings = pairing.list_findings(expectation.pairs(target))
+    kinds = {name: col("finding") == kind for name, kind in FINDING_SETS.items()}
+    found = write_parts(findings, set_path(folder, FINDINGS), kinds, **pairing.finding_counts())
+    duplicates = pairing.list_duplicates(found["orphans"].rows)
+    return found | _write_set(folder, "duplicates", duplicates, duplicate_keys=F.count("*"))
+
+
+def _check_figures(expectation: Expectation, target: DataFrame, folder: str) -> dict[str, Written]:
+    """Derived checks see only the target rows in scope; declared checks see whole tables."""
+    warehouse, mapping = expectation.plan.warehouse, expectation.plan.mapping
+    in_scope = {expected_table(mapping): expectation.rows, mapping.target_table: target}
+    layers = {"derived": (derived_checks(mapping), in_scope.get), "declared": (mapping.checks, warehouse.find)}
+    checked = {
+        layer: evaluate_checks(warehouse.spark, [(mapping.name, check) for check in checks], find_table)
+        for layer, (checks, find_table) in layers.items()
+        if checks
+    }
+    is_row_count = (col("layer") == "derived") & (col("check_no") == 1)
+    return _write_set(
+        folder,
+        "aggregates",
+        union_labelled("layer", checked),
+        aggregates_run=F.count("*"),
+        aggregates_failed=F.count_if(col("status") == FAIL),
+        target_rows=F.max(F.when(is_row_count, col("right_value"))).cast("bigint"),
+    )
+
+
+def _write_set(folder: str, name: str, rows: DataFrame, **counts: Column) -> dict[str, Written]:
+    return {name: write_parquet(rows, set_path(folder, name), **counts)}
+
+
 def _with_row_id(target: DataFrame, mapping: Mapping) -> tuple[DataFrame, str]:
     """The target and the column that orders its rows. One without an identity is taken in stored order."""
     if mapping.identity and isinstance(target.schema[mapping.identity].dataType, IntegralType):
         return target, mapping.identity
-    return materialize(target.selectExpr("*", "monotonically_increasing_id() AS _stored_at")).rows, "_stored_at"
+    return materialize(target.withColumn("_stored_at", F.monotonically_increasing_id())).rows, "_stored_at"

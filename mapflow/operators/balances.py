@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mapflow.frames import local_frame, union_all, union_labelled
 from mapflow.functions import casts
-from mapflow.functions.sql import aliased, exprs, null, unfold
+from mapflow.functions.columns import col, named, null, unfold
 from mapflow.functions.text import folded, trimmed
-from mapflow.operators.checks import verdict
-from mapflow.operators.partitioning import HotKeys
-from mapflow.session import local_frame, union_all
+from mapflow.operators.ordering import rows_so_far
+from mapflow.operators.partitioning import SLICE, HotKeys
+from mapflow.status import verdict
+
+TOTAL_TYPE = "decimal(38,4)"
 
 
 def holdings_against_issued(companies: DataFrame, holdings: DataFrame) -> DataFrame:
     """Each issuer's total holdings beside its shares outstanding. A missing figure fails."""
-    held = holdings.groupBy("company_id").agg(*exprs("count(*) AS holding_rows", "sum(units) AS units"))
-    return companies.join(held, "company_id", "left").selectExpr(
+    held = holdings.groupBy("company_id").agg(F.count("*").alias("holding_rows"), F.sum("units").alias("units"))
+    variance = col("units") - col("shares_outstanding")
+    return companies.join(held, "company_id", "left").select(
         "company_id",
         "company_name",
         "shares_outstanding",
-        "coalesce(holding_rows, 0) AS holding_rows",
-        "CAST(units AS decimal(38,4)) AS migrated_units",
-        "CAST(units - shares_outstanding AS decimal(38,4)) AS variance",
-        f"{verdict('units = shares_outstanding')} AS status",
+        F.zeroifnull("holding_rows").alias("holding_rows"),
+        col("units").cast(TOTAL_TYPE).alias("migrated_units"),
+        variance.cast(TOTAL_TYPE).alias("variance"),
+        verdict(variance == 0).alias("status"),
     )
 
 
@@ -34,27 +38,28 @@ def ledger_against_holdings(ledger: DataFrame, holdings: DataFrame) -> DataFrame
     """
     sides = {"transaction_units": ledger, "holdings_units": holdings}
     units = union_all(
-        rows.selectExpr("company_id AS company", "shareholder_id AS holder", f"units AS {name}")
+        rows.select("company_id", "shareholder_id", "units").toDF("company", "holder", name)
         for name, rows in sides.items()
     )
     grains = (
-        {"grain": "'position'", "company_id": "company", "shareholder_id": "holder"},
-        {"grain": "'company'", "company_id": "company", "shareholder_id": null("bigint")},
-        {"grain": "'total'", "company_id": null("bigint"), "shareholder_id": null("bigint")},
+        {"grain": "position", "company_id": col("company"), "shareholder_id": col("holder")},
+        {"grain": "company", "company_id": col("company"), "shareholder_id": null("bigint")},
+        {"grain": "total", "company_id": null("bigint"), "shareholder_id": null("bigint")},
     )
     even_if_empty = local_frame(ledger.sparkSession, [{"grain": "total"}], "grain string")
     totals = (
-        union_all([units.selectExpr(unfold(grains), *sides), even_if_empty])
+        union_all([units.select(unfold(grains), *sides), even_if_empty])
         .groupBy("grain", "company_id", "shareholder_id")
-        .agg(*exprs(*(f"coalesce(sum({name}), 0) AS {name}" for name in sides)))
+        .agg(*named({name: F.zeroifnull(F.sum(name)) for name in sides}))
     )
-    return totals.selectExpr(
+    variance = col("transaction_units") - col("holdings_units")
+    return totals.select(
         "grain",
         "company_id",
         "shareholder_id",
-        *(f"CAST({name} AS decimal(38,4)) AS {name}" for name in sides),
-        "CAST(transaction_units - holdings_units AS decimal(38,4)) AS variance",
-        f"{verdict('transaction_units = holdings_units')} AS status",
+        *(col(name).cast(TOTAL_TYPE) for name in sides),
+        variance.cast(TOTAL_TYPE).alias("variance"),
+        verdict(variance == 0).alias("status"),
     )
 
 
@@ -63,28 +68,32 @@ def extract_totals(companies: DataFrame, transactions: DataFrame, holdings: Data
 
     Shares outstanding count only if exactly one row states them.
     """
-    extracts = (
-        ("issuer", companies, "isin", "shares_outstanding"),
-        ("ledger", transactions, "identifier", "units"),
-        ("snapshot", holdings, "identifier", "units"),
-    )
-    cells = union_all(
-        rows.selectExpr(f"'{name}' AS extract", f"{folded(key)} AS security_key", f"{trimmed(units)} AS text")
-        for name, rows, key, units in extracts
-    )
-    stated = "IF(count_if(extract = 'issuer') = 1, max(IF(extract = 'issuer', units, NULL)), NULL)"
-    figures = {
-        "outstanding": f"CAST({stated} AS decimal(38,8))",
-        "ledger_units": "sum(IF(extract = 'ledger', units, NULL))",
-        "snapshot_units": "sum(IF(extract = 'snapshot', units, NULL))",
-        "invalid_cells": "count_if(extract != 'issuer' AND text IS NOT NULL AND units IS NULL)",
+
+    def cells(rows: DataFrame, security: str, units: str) -> DataFrame:
+        return rows.select(folded(col(security)).alias("security_key"), trimmed(col(units)).alias("text"))
+
+    def units_in(extract: str) -> Column:
+        return F.when(col("extract") == extract, col("units"))
+
+    extracts = {
+        "issuer": cells(companies, "isin", "shares_outstanding"),
+        "ledger": cells(transactions, "identifier", "units"),
+        "snapshot": cells(holdings, "identifier", "units"),
     }
+    is_issuer = col("extract") == "issuer"
+    all_agree = (col("outstanding") == col("ledger_units")) & (col("ledger_units") == col("snapshot_units"))
     return (
-        cells.selectExpr("*", f"CAST({casts.number('text')} AS decimal(29,8)) AS units")
+        union_labelled("extract", extracts)
+        .withColumn("units", casts.number(col("text")).cast("decimal(29,8)"))
         .groupBy("security_key")
-        .agg(*exprs(*aliased(figures)))
+        .agg(
+            F.when(F.count_if(is_issuer) == 1, F.max(units_in("issuer"))).cast("decimal(38,8)").alias("outstanding"),
+            F.sum(units_in("ledger")).alias("ledger_units"),
+            F.sum(units_in("snapshot")).alias("snapshot_units"),
+            F.count_if(~is_issuer & col("text").isNotNull() & col("units").isNull()).alias("invalid_cells"),
+        )
         .where("security_key IS NOT NULL")
-        .selectExpr("*", f"{verdict('outstanding = ledger_units AND ledger_units = snapshot_units')} AS status")
+        .withColumn("status", verdict(all_agree))
     )
 
 
@@ -97,21 +106,16 @@ def with_later_splits(ledger: DataFrame, splits: DataFrame) -> DataFrame:
     its timeline.
     """
     hot = HotKeys.measure(ledger, ["company_id"])
-    movements = ledger.selectExpr("company_id", "transaction_date AS day", "transaction_id", "units")
-    events = splits.selectExpr("company_id", "effective_date AS day", "double(ratio) AS ratio")
+    movements = ledger.select("company_id", col("transaction_date").alias("day"), "transaction_id", "units")
+    events = splits.select("company_id", col("effective_date").alias("day"), col("ratio").cast("double"))
     timeline = union_all([hot.into_one_slice(movements, "transaction_id"), hot.into_every_slice(events)])
 
     # A movement comes before a split of its own day, and an undated one before them all.
-    order = (F.desc_nulls_first("day"), F.asc_nulls_first("ratio"))
-    backwards = Window.partitionBy("company_id", "_slice").orderBy(*order)
-    later = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        timeline.withColumns({"applied": F.count("ratio").over(later), "factor": F.product("ratio").over(later)})
-        .where("ratio IS NULL")
-        .selectExpr(
-            "transaction_id",
-            "int(applied) AS splits_applied",
-            "coalesce(factor, 1D) AS split_factor",
-            "double(units) * coalesce(factor, 1D) AS adjusted_units",
-        )
-    )
+    later = rows_so_far(["company_id", SLICE], [F.desc_nulls_first("day"), F.asc_nulls_first("ratio")])
+    factors = {
+        "splits_applied": F.count("ratio").over(later).cast("int"),
+        "split_factor": F.coalesce(F.product("ratio").over(later), F.lit(1.0)),
+    }
+    adjusted = col("units").cast("double") * col("split_factor")
+    restated = timeline.withColumns(factors).where("ratio IS NULL")
+    return restated.select("transaction_id", *factors, adjusted.alias("adjusted_units"))

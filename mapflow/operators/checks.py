@@ -2,24 +2,38 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from mapflow.frames import local_frame, union_all
 from mapflow.functions import casts
-from mapflow.functions.sql import exprs, literal, null, quoted, unfold
+from mapflow.functions.columns import col, named, null, unfold
 from mapflow.functions.text import trimmed
 from mapflow.plans.mapping import Check, Figure, Mapping
-from mapflow.session import local_frame, union_all
+from mapflow.status import verdict
 
 # One digit below Spark's maximum, so that the difference of two figures keeps all eight places.
 _FIGURE_TYPE = "decimal(37,8)"
 _DEFINITION_SCHEMA = f"""
-    mapping_name string, check_no int, check_label string, left_label string, right_label string,
+    check_no int, mapping_name string, check_label string, left_label string, right_label string,
     allowed_variance decimal(20,4), left_value {_FIGURE_TYPE}, right_value {_FIGURE_TYPE}
 """
 
+# The functions of a figure. TOTAL is a SUM that is 0 when there is nothing to add.
+_FUNCTIONS: dict[str, Callable[[Column], Column]] = {
+    "COUNT": lambda value: F.count("*"),
+    "SUM": F.sum,
+    "TOTAL": lambda value: F.zeroifnull(F.sum(value)),
+    "AVG": lambda value: F.try_divide(F.sum(value), F.count(value)),
+    "MIN": F.min,
+    "MAX": F.max,
+    "VALUE": lambda value: F.when(F.count("*") == 1, F.max(value)),
+}
+
 
 def expected_table(mapping: Mapping) -> str:
     """The name under which derived checks refer to a mapping's expected rows."""
@@ -27,10 +41,7 @@ def expected_table(mapping: Mapping) -> str:
 
 
 def derived_checks(mapping: Mapping) -> list[Check]:
-    """The checks that need no configuration: the row count, and the total of each copied number.
-
-    TOTAL is a SUM that is 0 when there is nothing to add.
-    """
+    """The checks that need no configuration: the row count, and the total of each copied number."""
     tables = (expected_table(mapping), mapping.target_table)
     measured = [("row count", "COUNT", None), *((f"sum of {name}", "TOTAL", name) for name in mapping.measures)]
     return [Check(label, *(Figure(how, table, column) for table in tables)) for label, how, column in measured]
@@ -44,64 +55,49 @@ def evaluate_checks(
     All figures over one table come from one scan of it. A figure over an absent table or column is
     null, and a null figure fails its check.
     """
-    definitions, sides_by_table = [], {}
+    definitions, sides_by_table = [], defaultdict(list)
     for check_no, (mapping_name, check) in enumerate(checks, 1):
         labels = {"check_label": check.label, "left_label": check.left.label, "right_label": check.right.label}
         definitions.append(
-            {"mapping_name": mapping_name, "check_no": check_no, "allowed_variance": check.tolerance, **labels}
+            {"check_no": check_no, "mapping_name": mapping_name, "allowed_variance": check.tolerance, **labels}
         )
         for side, figure in (("left_value", check.left), ("right_value", check.right)):
-            sides_by_table.setdefault(figure.table, []).append((check_no, side, figure))
+            sides_by_table[figure.table].append((check_no, side, figure))
 
+    # A check's definition and its two figures are three sparse rows, which an aggregate then merges.
     parts = [local_frame(spark, definitions, _DEFINITION_SCHEMA)]
     no_values = dict.fromkeys(("left_value", "right_value"), null(_FIGURE_TYPE))
     for name, sides in sides_by_table.items():
         if (table := find_table(name)) is not None:
-            rows = ({"check_no": str(no), **no_values, side: _aggregate(figure, table)} for no, side, figure in sides)
-            parts.append(table.selectExpr(unfold(rows)))
-
-    gathered = exprs(*(f"max({name}) AS {name}" for name in parts[0].columns if name != "check_no"))
-    return (
-        union_all(parts)
-        .groupBy("check_no")
-        .agg(*gathered)
-        .selectExpr(
-            "mapping_name",
-            "check_no",
-            "check_label",
-            "left_label",
-            "CAST(left_value AS decimal(38,8)) AS left_value",
-            "right_label",
-            "CAST(right_value AS decimal(38,8)) AS right_value",
-            "left_value - right_value AS variance",
-            "allowed_variance",
-            f"{verdict('abs(left_value - right_value) <= allowed_variance')} AS status",
-        )
+            rows = ({"check_no": no, **no_values, side: _aggregate(figure, table)} for no, side, figure in sides)
+            parts.append(table.select(unfold(rows)))
+    merged = union_all(parts).groupBy("check_no").agg(*named({name: F.max(name) for name in parts[0].columns[1:]}))
+
+    variance = col("left_value") - col("right_value")
+    return merged.select(
+        "mapping_name",
+        "check_no",
+        "check_label",
+        "left_label",
+        col("left_value").cast("decimal(38,8)"),
+        "right_label",
+        col("right_value").cast("decimal(38,8)"),
+        variance.alias("variance"),
+        "allowed_variance",
+        verdict(F.abs(variance) <= col("allowed_variance")).alias("status"),
     )
 
 
-def verdict(passes: str) -> str:
-    """PASS if the condition is true; FAIL if it is false or unknown."""
-    return f"IF({passes}, {literal('PASS')}, {literal('FAIL')})"
-
-
-def _aggregate(figure: Figure, table: DataFrame) -> str:
-    value = f"TRY_CAST({_number_in(table, figure.column)} AS decimal(30,8))"
-    aggregates = {
-        "COUNT": "count(*)",
-        "SUM": f"sum({value})",
-        "TOTAL": f"coalesce(sum({value}), 0)",
-        "AVG": f"try_divide(sum({value}), count({value}))",
-        "MIN": f"min({value})",
-        "MAX": f"max({value})",
-        "VALUE": f"IF(count(*) = 1, max({value}), NULL)",
-    }
-    return f"CAST({aggregates.get(figure.function, 'NULL')} AS {_FIGURE_TYPE})"
+def _aggregate(figure: Figure, table: DataFrame) -> Column:
+    if figure.function not in _FUNCTIONS:
+        return F.max(null(_FIGURE_TYPE))
+    value = _number_in(table, figure.column).try_cast("decimal(30,8)")
+    return _FUNCTIONS[figure.function](value).cast(_FIGURE_TYPE)
 
 
-def _number_in(table: DataFrame, column: str | None) -> str:
+def _number_in(table: DataFrame, column: str | None) -> Column:
     """A numeric column as it is, and staged text by the number cast; anything else holds no number."""
     data_type = table.schema[column].dataType if column in table.columns else None
     if isinstance(data_type, NumericType):
-        return quoted(column)
-    return casts.number(trimmed(quoted(column))) if isinstance(data_type, StringType) else "NULL"
+        return col(column)
+    return casts.number(trimmed(col(column))) if isinstance(data_type, StringType) else F.lit(None)

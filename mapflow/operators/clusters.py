@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import exprs, quoted
+from mapflow.frames import empty_frame
+from mapflow.functions.columns import col, cols
 from mapflow.functions.text import folded
 from mapflow.operators.partitioning import join_lookup
-from mapflow.session import empty_frame
 from mapflow.sources.scratch import materialize
 
 # Once contraction has left no more edges than this, a few megabytes, one task settles them.
@@ -28,20 +29,25 @@ def link_clusters(rows: DataFrame, id_column: str, links: Sequence[str], distinc
 
     A row is tied only to the first row with its value, so a value on n rows makes n - 1 edges.
     """
-    node = f"{quoted(id_column)} AS node"
-    values = ", ".join(folded(quoted(name)) for name in links)
-    cells = rows.selectExpr(node, f"posexplode(array({values})) AS (link, value)").where("value IS NOT NULL")
-    firsts = (
-        cells.groupBy("link", "value").agg(*exprs("min(node) AS other", "count(*) AS holders")).where("holders > 1")
+    node = col(id_column).alias("node")
+    values = F.posexplode(F.array(*map(folded, cols(links)))).alias("link", "value")
+    cells = rows.select(node, values).where("value IS NOT NULL")
+    holders = cells.groupBy("link", "value").agg(F.min("node").alias("other"), F.count("*").alias("holders"))
+    edges = join_lookup(cells, holders.where("holders > 1"), ["link", "value"], "node", "inner")
+    components = connected_components(edges.where("node != other").select("node", "other"))
+
+    members = materialize(
+        rows.select(node, folded(col(distinct_of)).alias("value"))
+        .join(components, "node", "left")
+        .withColumn("label", F.coalesce("label", "node"))
+    ).rows
+    clusters = members.groupBy("label").agg(
+        F.min("node").alias("cluster_id"),
+        F.count("*").alias("cluster_rows"),
+        F.count_distinct("value").alias("cluster_values"),
     )
-    edges = join_lookup(cells, firsts, ["link", "value"], "node", "inner").where("node != other")
-    components = connected_components(edges.select("node", "other"))
-
-    members = rows.selectExpr(node, f"{folded(quoted(distinct_of))} AS value").join(components, "node", "left")
-    members = materialize(members.selectExpr("node", "value", "coalesce(label, node) AS label")).rows
-    figures = exprs("min(node) AS cluster_id", "count(*) AS cluster_rows", "count(DISTINCT value) AS cluster_values")
-    clustered = join_lookup(members, members.groupBy("label").agg(*figures), ["label"], "node")
-    return clustered.selectExpr(f"node AS {quoted(id_column)}", "cluster_id", "cluster_rows", "cluster_values")
+    clustered = join_lookup(members, clusters, ["label"], "node")
+    return clustered.select(col("node").alias(id_column), "cluster_id", "cluster_rows", "cluster_values")
 
 
 def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
@@ -53,28 +59,33 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     analysis", ICDE 2020). The labels are then handed back down through the steps.
     """
     merges: list[DataFrame] = []
-    graph = materialize(edges, edges="count(*)")
+    graph = materialize(edges, edges=F.count("*"))
     while graph.metrics["edges"] > (finish_edges if merges else 0):
         merges.append(materialize(_lowest_neighbours(graph.rows, seed=len(merges))).rows)
-        graph = materialize(_contracted(graph.rows, merges[-1]), edges="count(*)")
+        graph = materialize(_contracted(graph.rows, merges[-1]), edges=F.count("*"))
 
     labels = _settled(graph.rows) if graph.metrics["edges"] else empty_frame(edges.sparkSession, _LABEL_SCHEMA)
     for merged in reversed(merges):
-        above = materialize(labels.selectExpr("node AS label", "label AS root")).rows
-        labels = join_lookup(merged, above, ["label"], "node").selectExpr("node", "coalesce(root, label) AS label")
+        roots = materialize(labels.toDF("label", "root")).rows
+        rooted = join_lookup(merged, roots, ["label"], "node")
+        labels = rooted.select("node", F.coalesce("root", "label").alias("label"))
     return labels
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({seed}, node) < xxhash64({seed}, other), node, other)"
-    offers = edges.selectExpr("explode(array(node, other)) AS member", f"{lower_end} AS offered")
-    return offers.groupBy(*exprs("member AS node")).agg(*exprs(f"min_by(offered, xxhash64({seed}, offered)) AS label"))
+    def rank(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name)
+
+    lower_end = F.when(rank("node") < rank("other"), col("node")).otherwise(col("other"))
+    offers = edges.select(F.explode(F.array("node", "other")).alias("member"), lower_end.alias("offered"))
+    return offers.groupBy(col("member").alias("node")).agg(F.min_by("offered", rank("offered")).alias("label"))
 
 
 def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
     near = join_lookup(edges, labels.toDF("node", "near"), ["node"], "other")
     both = join_lookup(near, labels.toDF("other", "far"), ["other"], "node", key_rows=edges)
-    return both.where("near != far").selectExpr("greatest(near, far) AS node", "least(near, far) AS other").distinct()
+    ends = (F.greatest("near", "far").alias("node"), F.least("near", "far").alias("other"))
+    return both.where("near != far").select(*ends).distinct()
 
 
 def _settled(edges: DataFrame) -> DataFrame:

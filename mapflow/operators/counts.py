@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import exprs, literal, null, text_array, unfold
+from mapflow.frames import empty_frame, local_frame, union_all
+from mapflow.functions.columns import col, named, null, text_array, unfold
 from mapflow.plans.mapping import Mapping
 from mapflow.plans.preflight import filter_problems
-from mapflow.session import empty_frame, local_frame, union_all
 
+_SIZES_SCHEMA = "table_name string, row_count bigint, column_types array<string>"
 _COUNTS_SCHEMA = """
     mapping_name string, source_table string, target_table string,
     staging_rows bigint, filtered_rows bigint, production_rows bigint
@@ -19,15 +22,12 @@ _COUNTS_SCHEMA = """
 
 def table_sizes(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Each table's exact row count, and its columns with their types."""
-    counted = (
-        rows.selectExpr(
-            f"{literal(name)} AS table_name",
-            "count(*) AS row_count",
-            f"{text_array(map(' '.join, rows.dtypes))} AS column_types",
-        )
-        for name, rows in tables.items()
-    )
-    return union_all([empty_frame(spark, "table_name string, row_count bigint, column_types array<string>"), *counted])
+
+    def size(name: str, rows: DataFrame) -> DataFrame:
+        column_types = text_array(map(" ".join, rows.dtypes))
+        return rows.agg(*named({"table_name": name, "row_count": F.count("*"), "column_types": column_types}))
+
+    return union_all([empty_frame(spark, _SIZES_SCHEMA), *(size(name, rows) for name, rows in tables.items())])
 
 
 def mapping_counts(
@@ -38,36 +38,26 @@ def mapping_counts(
     Each table is scanned once, however many mappings use it. An absent source has null counts, and an
     absent target has no rows.
     """
-
-    def of_source(mapping: Mapping, table: DataFrame) -> dict[str, str]:
-        kept = f"count_if({mapping.row_filter or 'true'}\n)"
-        return {
-            "staging_rows": "count(*)",
-            "filtered_rows": null("bigint") if filter_problems(table, mapping.row_filter) else kept,
-        }
-
-    parts = [
-        local_frame(spark, ({**mapping.to_record(), "production_rows": 0} for mapping in mappings), _COUNTS_SCHEMA)
-    ]
-    for name in {mapping.source_table for mapping in mappings}:
-        if (table := find_table(name)) is not None:
-            readers = (mapping for mapping in mappings if mapping.source_table == name)
-            parts.append(
-                table.selectExpr(unfold({"mapping_name": literal(m.name), **of_source(m, table)} for m in readers))
-            )
-    for name in {mapping.target_table for mapping in mappings}:
+    users = defaultdict(list)
+    for mapping in mappings:
+        users[mapping.source_table, _source_counts].append(mapping)
+        users[mapping.target_table, _target_counts].append(mapping)
+
+    # A mapping's definition and the counts of its two tables are sparse rows, which an aggregate then merges.
+    definitions = ({**mapping.to_record(), "production_rows": 0} for mapping in mappings)
+    parts = [local_frame(spark, definitions, _COUNTS_SCHEMA)]
+    for (name, counts), using in users.items():
         if (table := find_table(name)) is not None:
-            writers = (mapping for mapping in mappings if mapping.target_table == name)
-            parts.append(
-                table.selectExpr(
-                    unfold({"mapping_name": literal(m.name), "production_rows": "count(*)"} for m in writers)
-                )
-            )
-
-    gathered = exprs(*(f"max({name}) AS {name}" for name in parts[0].columns[1:]))
-    return (
-        union_all(parts)
-        .groupBy("mapping_name")
-        .agg(*gathered)
-        .selectExpr("*", "filtered_rows - production_rows AS variance")
-    )
+            parts.append(table.select(unfold({"mapping_name": each.name, **counts(each, table)} for each in using)))
+    merged = union_all(parts).groupBy("mapping_name").agg(*named({name: F.max(name) for name in parts[0].columns[1:]}))
+    return merged.withColumn("variance", col("filtered_rows") - col("production_rows"))
+
+
+def _source_counts(mapping: Mapping, table: DataFrame) -> dict[str, Column]:
+    is_usable = not filter_problems(table, mapping.row_filter)
+    filtered = F.count_if(F.expr(mapping.row_filter or "true")) if is_usable else null("bigint")
+    return {"staging_rows": F.count("*"), "filtered_rows": filtered}
+
+
+def _target_counts(mapping: Mapping, table: DataFrame) -> dict[str, Column]:
+    return {"production_rows": F.count("*")}

@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from mapflow.frames import empty_frame, labelled, local_frame
+from mapflow.functions.columns import col, cols, struct_of, text_literal, unfold
 from mapflow.functions.rendering import rendered
-from mapflow.functions.sql import aliased, exprs, literal, quoted, struct, unfold
 from mapflow.functions.text import coded
 from mapflow.operators.partitioning import filter_late
-from mapflow.operators.rules import FAILURE_COLUMNS, IS_FAILED, apply_rules, fault_of, raw_of, reason_of, unmatched_of
+from mapflow.operators.rules import (
+    FAILURE_COLUMNS,
+    Lookups,
+    apply_rules,
+    fault_of,
+    is_failed,
+    raw_of,
+    reason_of,
+    unmatched_of,
+)
 from mapflow.plans.mapping import ROW_NO, Mapping, Rule, TargetColumn
-from mapflow.session import empty_frame
 from mapflow.sources.scratch import materialize
 
 REPORT_LINES = 25
 
+_PLACE_SCHEMA = "row_no bigint, scan_position bigint, failed_rows bigint, would_insert bigint, more_rows bigint"
 _IMPACT_SCHEMA = """
     target_column string, source_value string, result_before string, result_after string,
     row_count bigint, first_row_no bigint
@@ -25,118 +37,121 @@ _IMPACT_SCHEMA = """
 
 def rule_outcomes(derived: DataFrame, mapping: Mapping) -> DataFrame:
     """For each rule by itself, the rows it would fill, leave null or fail."""
+    source_rows = F.count("*")
 
-    def counts(rule: Rule) -> dict[str, str]:
-        filled, failed = f"count({quoted(rule.target_column)})", f"count({fault_of(rule)})"
+    def counts(rule: Rule) -> dict[str, Any]:
+        filled, failed = F.count(col(rule.target_column)), F.count(fault_of(rule))
         return {
-            "mapping_name": literal(mapping.name),
-            "target_column": literal(rule.target_column),
-            "rule_type": literal(rule.rule_type),
+            "mapping_name": mapping.name,
+            "target_column": rule.target_column,
+            "rule_type": rule.rule_type,
             "filled_rows": filled,
-            "null_rows": f"count(*) - {filled} - {failed}",
+            "null_rows": source_rows - filled - failed,
             "failed_rows": failed,
         }
 
-    return derived.selectExpr(unfold(map(counts, mapping.rules)))
+    return derived.select(unfold(map(counts, mapping.rules)))
 
 
-def with_all_failures(source: DataFrame, mapping: Mapping, lookups: dict[str, DataFrame | None]) -> DataFrame:
+def with_all_failures(source: DataFrame, mapping: Mapping, lookups: Lookups) -> DataFrame:
     """The source rows that fail any rule, unchanged, with ``failures``: one entry per failing rule."""
 
-    def failure(rule: Rule) -> str:
+    def failure(rule: Rule) -> Column:
         fields = {
-            "target_column": literal(rule.target_column),
-            "source_column": literal(rule.source_column),
-            "sql_type": literal(mapping.column(rule.target_column).sql_type),
+            "target_column": rule.target_column,
+            "source_column": text_literal(rule.source_column),
+            "sql_type": text_literal(mapping.column(rule.target_column).sql_type),
             "error_kind": fault_of(rule),
             "raw_value": raw_of(rule),
             "reason": reason_of(rule, mapping),
         }
-        return f"IF({fault_of(rule)} IS NULL, NULL, {struct(fields)})"
+        return F.when(fault_of(rule).isNotNull(), struct_of(fields))
 
-    derived = apply_rules(source.selectExpr("*", "struct(*) AS _source"), mapping, lookups, keep=["_source"])
-    failures = f"array_compact(array({', '.join(map(failure, mapping.rules))}))"
-    return filter_late(derived, IS_FAILED).selectExpr("_source.*", f"{failures} AS failures")
+    packed = source.withColumn("_source", F.struct(*cols(source.columns)))
+    failing = filter_late(apply_rules(packed, mapping, lookups, keep=["_source"]), is_failed())
+    return failing.select("_source.*", F.array_compact(F.array(*map(failure, mapping.rules))).alias("failures"))
 
 
 def first_failures(source: DataFrame, assessed: DataFrame, lines: int = REPORT_LINES) -> DataFrame:
     """The first failing rows, each with its ``scan_position`` among the source rows, and the totals."""
-    failing = materialize(filter_late(assessed.select(ROW_NO, *FAILURE_COLUMNS), IS_FAILED), failed="count(*)")
+    failing = materialize(filter_late(assessed.select(ROW_NO, *FAILURE_COLUMNS), is_failed()), failed=F.count("*"))
     failed, shown = failing.metrics["failed"], failing.rows.orderBy(ROW_NO).limit(lines)
 
     # For a handful of rows, counting those before each is cheaper than numbering the whole source.
-    row_nos = [row[ROW_NO] for row in shown.select(ROW_NO).collect()] or [0]
-    places = source.selectExpr(
-        unfold(
-            {ROW_NO: f"{no}L", "scan_position": f"count_if({ROW_NO} <= {no}L)", "would_insert": f"count(*) - {failed}L"}
-            for no in row_nos
-        )
-    )
-    totals = {"failed_rows": f"{failed}L", "more_rows": f"{max(failed - lines, 0)}L"}
-    return shown.join(places, ROW_NO).selectExpr("*", *aliased(totals))
+    row_nos = [row[ROW_NO] for row in shown.select(ROW_NO).collect()]
+    source_rows, *positions = source.agg(F.count("*"), *(F.count_if(col(ROW_NO) <= no) for no in row_nos)).first()
+    totals = {"failed_rows": failed, "would_insert": source_rows - failed, "more_rows": max(failed - lines, 0)}
+    places = ({ROW_NO: no, "scan_position": position, **totals} for no, position in zip(row_nos, positions))
+    return shown.join(local_frame(source.sparkSession, places, _PLACE_SCHEMA), ROW_NO)
 
 
 def failure_groups(assessed: DataFrame, mapping: Mapping) -> DataFrame:
     """The failing rows grouped by the column and kind of their first failure."""
-    named = exprs(f"{literal(mapping.name)} AS mapping_name", "error_column", "error_kind")
-    counts = exprs("count(*) AS failed_rows", f"min({ROW_NO}) AS first_row_no", f"max({ROW_NO}) AS last_row_no")
-    groups = assessed.groupBy(*named).agg(*counts)
+    groups = assessed.groupBy("error_column", "error_kind").agg(F.count("*").alias("failed_rows"), *_first_and_last())
     # There are only a few groups per rule. The good rows are one of them, and complete the total.
-    listed = "collect_list(IF(error_kind IS NULL, NULL, struct(*)))"
-    gathered = groups.selectExpr(f"{listed} AS failures", "sum(failed_rows) AS source_rows")
-    return gathered.selectExpr("inline(failures)", "source_rows").selectExpr(
-        *groups.columns, "failed_rows / source_rows AS share_of_source"
+    gathered = groups.agg(
+        F.collect_list(F.when(is_failed(), F.struct(*groups.columns))).alias("failures"),
+        F.sum("failed_rows").alias("source_rows"),
     )
+    share = (col("failed_rows") / col("source_rows")).alias("share_of_source")
+    failures = gathered.select(F.inline("failures"), "source_rows").select(*groups.columns, share)
+    return labelled(failures, mapping_name=mapping.name)
 
 
 def unmatched_codes(derived: DataFrame, mapping: Mapping) -> DataFrame:
     """The codes that each value map or lookup cannot match, whether or not it has a fallback."""
-    cells = (
-        {
-            "target_column": literal(rule.target_column),
-            "code": f"IF({unmatched_of(rule)}, {coded(raw_of(rule))}, NULL)",
-            "rule_type": literal(rule.rule_type),
-        }
-        for rule in [rule for rule in mapping.rules if rule.matches_cells] or mapping.rules
+
+    def cell(rule: Rule) -> dict[str, Any]:
+        raw = F.when(unmatched_of(rule), raw_of(rule))
+        return {"target_column": rule.target_column, "rule_type": rule.rule_type, "raw": raw}
+
+    matching = [rule for rule in mapping.rules if rule.matches_cells] or mapping.rules
+    return (
+        derived.select(ROW_NO, unfold(map(cell, matching)))
+        .where("raw IS NOT NULL")
+        .groupBy("target_column", coded(col("raw")).alias("code"), "rule_type")
+        .agg(F.count("*").alias("row_count"), *_first_and_last())
     )
-    counts = exprs("count(*) AS row_count", f"min({ROW_NO}) AS first_row_no", f"max({ROW_NO}) AS last_row_no")
-    unknown = derived.selectExpr(ROW_NO, unfold(cells)).where("code IS NOT NULL")
-    return unknown.groupBy("target_column", "code", "rule_type").agg(*counts)
 
 
-def change_impact(
-    source: DataFrame, before: Mapping, after: Mapping, lookups: dict[str, DataFrame | None]
-) -> DataFrame:
+def change_impact(source: DataFrame, before: Mapping, after: Mapping, lookups: Lookups) -> DataFrame:
     """The source values that two versions of a mapping turn into different results, with row counts.
 
     Each column is judged by its own rule alone. A result is rendered, or ``(error)`` if the rule
     fails. Only the columns that were revised are evaluated, both versions in the same pass.
     """
-    versions = {"before": before, "after": after}
-
-    def variant(name: str, version: str) -> tuple[Rule, TargetColumn]:
-        mapping, alias = versions[version], f"{name} {version}"
-        rule, column = mapping.rule(name) or Rule.null(name), mapping.column(name) or TargetColumn(name)
-        return replace(rule, target_column=alias), replace(column, column_name=alias)
-
     names = dict.fromkeys([*before.mapped_columns, *after.mapped_columns])
-    revised = [
-        name for name in names if (before.rule(name), before.column(name)) != (after.rule(name), after.column(name))
-    ]
+    revised = [name for name in names if _definition(before, name, name) != _definition(after, name, name)]
     if not revised:
         return empty_frame(source.sparkSession, _IMPACT_SCHEMA)
-    rules, columns = zip(*(variant(name, version) for name in revised for version in versions))
-    derived = apply_rules(source, replace(before, rules=rules, columns=columns), lookups)
-
-    def cell(name: str) -> dict[str, str]:
-        results, raws = {}, []
-        for version in versions:
-            rule, _ = variant(name, version)
-            value = rendered(quoted(rule.target_column), derived.schema[rule.target_column].dataType)
-            results[f"result_{version}"] = f"IF({fault_of(rule)} IS NULL, {value}, '(error)')"
-            raws.append(raw_of(rule))
-        return {"target_column": literal(name), "raw": f"coalesce({', '.join(raws)})", **results}
-
-    changed = derived.selectExpr(ROW_NO, unfold(map(cell, revised))).where("result_before != result_after")
-    change = exprs("target_column", f"{coded('raw')} AS source_value", "result_before", "result_after")
-    return changed.groupBy(*change).agg(*exprs("count(*) AS row_count", f"min({ROW_NO}) AS first_row_no"))
+    definitions = [_definition(before, name, f"{name} before") for name in revised]
+    definitions += [_definition(after, name, f"{name} after") for name in revised]
+    rules, columns = zip(*definitions)
+    both = replace(before, rules=rules, columns=columns)
+    derived = apply_rules(source, both, lookups)
+
+    def result(rule: Rule) -> Column:
+        value = rendered(col(rule.target_column), derived.schema[rule.target_column].dataType)
+        return F.when(fault_of(rule).isNull(), value).otherwise("(error)")
+
+    def cell(name: str) -> dict[str, Any]:
+        old, new = both.rule(f"{name} before"), both.rule(f"{name} after")
+        raw = F.coalesce(raw_of(old), raw_of(new))
+        return {"target_column": name, "raw": raw, "result_before": result(old), "result_after": result(new)}
+
+    return (
+        derived.select(ROW_NO, unfold(map(cell, revised)))
+        .where("result_before != result_after")
+        .groupBy("target_column", coded(col("raw")).alias("source_value"), "result_before", "result_after")
+        .agg(F.count("*").alias("row_count"), F.min(ROW_NO).alias("first_row_no"))
+    )
+
+
+def _definition(mapping: Mapping, name: str, alias: str) -> tuple[Rule, TargetColumn]:
+    """A target column's rule and declaration under another name. An unmapped column is null text."""
+    rule, column = mapping.rule(name) or Rule.null(name), mapping.column(name) or TargetColumn(name)
+    return replace(rule, target_column=alias), replace(column, column_name=alias)
+
+
+def _first_and_last() -> list[Column]:
+    return [F.min(ROW_NO).alias("first_row_no"), F.max(ROW_NO).alias("last_row_no")]

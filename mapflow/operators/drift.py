@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from collections.abc import Mapping as ByName
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import aliased, exprs, literal, quoted
+from mapflow.frames import empty_frame, labelled, local_frame, union_all
+from mapflow.functions.columns import col, named
 from mapflow.functions.text import coded
 from mapflow.operators.partitioning import join_lookup
 from mapflow.operators.profiling import cells_of
-from mapflow.plans.mapping import Mapping, RuleType
-from mapflow.session import empty_frame, local_frame, union_all
+from mapflow.plans.mapping import Mapping
 
 _CODE = ["mapping_name", "target_column", "code"]
 _STORED_SCHEMA = "mapping_name string, target_column string, code string, target_value string, is_stored boolean"
@@ -27,30 +27,32 @@ def value_map_drift(spark: SparkSession, sources: Sequence[tuple[Mapping, DataFr
     """
     stored, cells = [], [empty_frame(spark, "mapping_name string, column_name string, cell string")]
     for mapping, source in sources:
-        rules = [rule for rule in mapping.rules if rule.rule_type == RuleType.VALUE_MAP]
         stored += [
             dict(zip(_CODE, (mapping.name, rule.target_column, code)), target_value=target, is_stored=True)
-            for rule in rules
+            for rule in mapping.value_maps
             for code, target in rule.codes.items()
         ]
-        if rules:
-            read = source.selectExpr(*aliased({rule.target_column: quoted(rule.source_column) for rule in rules}))
-            cells.append(cells_of(read).selectExpr(f"{literal(mapping.name)} AS mapping_name", "*"))
+        if mapping.value_maps:
+            read = source.select(*named({rule.target_column: col(rule.source_column) for rule in mapping.value_maps}))
+            cells.append(labelled(cells_of(read), mapping_name=mapping.name))
 
-    spellings = union_all(cells).groupBy("mapping_name", "column_name", "cell").agg(*exprs("count(*) AS uses"))
-    by_code = exprs("mapping_name", "column_name AS target_column", f"{coded('cell')} AS code")
-    seen = spellings.groupBy(*by_code).agg(*exprs("sum(uses) AS row_count", "count(*) AS spellings"))
-    both = seen.join(local_frame(spark, stored, _STORED_SCHEMA), _CODE, "full").where("code IS NOT NULL")
-    return both.selectExpr(
-        *_CODE,
-        "CASE WHEN is_stored IS NULL THEN 'new' WHEN row_count IS NULL THEN 'carried' ELSE 'kept' END AS state",
-        "target_value",
-        "coalesce(row_count, 0) AS row_count",
-        "coalesce(spellings, 0) AS spellings",
+    seen = (
+        union_all(cells)
+        .groupBy("mapping_name", "column_name", "cell")
+        .count()
+        .groupBy("mapping_name", col("column_name").alias("target_column"), coded(col("cell")).alias("code"))
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("spellings"))
+    )
+    state = F.when(col("is_stored").isNull(), "new").when(col("row_count").isNull(), "carried").otherwise("kept")
+    return (
+        seen.join(local_frame(spark, stored, _STORED_SCHEMA), _CODE, "full")
+        .where("code IS NOT NULL")
+        .select(*_CODE, state.alias("state"), "target_value", "row_count", "spellings")
+        .fillna(0, subset=["row_count", "spellings"])
     )
 
 
-def schema_drift(report: DataFrame, layouts: ByName[str, Sequence[str]], mappings: Sequence[Mapping]) -> DataFrame:
+def schema_drift(report: DataFrame, layouts: dict[str, list[str]], mappings: Sequence[Mapping]) -> DataFrame:
     """Compare each accepted file of a file report with the usual columns of its staging table.
 
     Lists the missing and extra columns, whether the shared ones moved, and the mappings that need a
@@ -58,18 +60,18 @@ def schema_drift(report: DataFrame, layouts: ByName[str, Sequence[str]], mapping
     """
 
     def readers(table: str) -> list[dict]:
-        return [{"name": m.name, "needs": m.needed_columns} for m in mappings if m.source_table == table]
+        return [{"name": each.name, "needs": each.needed_columns} for each in mappings if each.source_table == table]
 
-    usual = (
-        {"stage_table": name, "expected": list(columns), "readers": readers(name)} for name, columns in layouts.items()
-    )
+    usual = ({"stage_table": name, "expected": columns, "readers": readers(name)} for name, columns in layouts.items())
     tables = local_frame(report.sparkSession, usual, _LAYOUT_SCHEMA)
-    compared = join_lookup(report.where("reason IS NULL"), tables, ["stage_table"], "file_path", "inner")
-    return compared.selectExpr("*", "array_except(expected, column_names) AS missing_columns").selectExpr(
+    missing = F.array_except("expected", "column_names")
+    broken = F.filter("readers", lambda reader: F.arrays_overlap(reader["needs"], missing))
+    is_reordered = F.array_intersect("expected", "column_names") != F.array_intersect("column_names", "expected")
+    return join_lookup(report.where("reason IS NULL"), tables, ["stage_table"], "file_path", "inner").select(
         "file_path",
         "stage_table",
-        "missing_columns",
-        "array_except(column_names, expected) AS extra_columns",
-        "array_intersect(expected, column_names) != array_intersect(column_names, expected) AS is_reordered",
-        "sort_array(filter(readers, reader -> arrays_overlap(reader.needs, missing_columns)).name) AS broken_mappings",
+        missing.alias("missing_columns"),
+        F.array_except("column_names", "expected").alias("extra_columns"),
+        is_reordered.alias("is_reordered"),
+        F.sort_array(broken["name"]).alias("broken_mappings"),
     )

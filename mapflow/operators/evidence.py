@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import exprs, quoted, struct
+from mapflow.frames import union_all, union_labelled
+from mapflow.functions.columns import col, struct_of
 from mapflow.operators.diagnostics import REPORT_LINES
 from mapflow.operators.partitioning import join_lookup
 from mapflow.plans.mapping import ROW_NO
@@ -16,43 +18,40 @@ def first_findings(findings: DataFrame, expected: DataFrame, lines: int = REPORT
     ``row_ref`` orders them: the staged row's number, an orphan's id, or for a duplicate key its first
     expected row. Spark applies the rank limit within each task before it brings a kind together.
     """
-    key_type = findings.schema["key"].dataType
-    key = struct({field.name: f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})" for field in key_type})
+    key = struct_of({field.name: col(field.name).cast(field.dataType) for field in findings.schema["key"].dataType})
     duplicates = findings.where("finding = 'duplicate'").select("finding", "key", "key_text")
     located = (
-        join_lookup(expected.selectExpr(f"{key} AS key", ROW_NO), duplicates, ["key"], ROW_NO, "inner")
+        join_lookup(expected.select(key.alias("key"), ROW_NO), duplicates, ["key"], ROW_NO, "inner")
         .groupBy(*duplicates.columns)
-        .agg(*exprs(f"min({ROW_NO}) AS {ROW_NO}"))
+        .agg(F.min(ROW_NO).alias(ROW_NO))
     )
-    listed = findings.where("finding != 'duplicate'").unionByName(located, allowMissingColumns=True)
-    ranked = listed.selectExpr("*", f"coalesce({ROW_NO}, target_id) AS row_ref").selectExpr(
-        "*", "row_number() OVER (PARTITION BY finding ORDER BY row_ref, cell_no) AS line_no"
-    )
-    totals = findings.groupBy("finding").agg(*exprs("count(*) AS section_total"))
+    totals = findings.groupBy("finding").agg(F.count("*").alias("section_total"))
     return (
-        ranked.where(f"line_no <= {lines}")
+        union_all([findings.where("finding != 'duplicate'"), located])
+        .withColumn("row_ref", F.coalesce(ROW_NO, "target_id"))
+        .withColumn("line_no", F.row_number().over(Window.partitionBy("finding").orderBy("row_ref", "cell_no")))
+        .where(col("line_no") <= lines)
         .join(totals, "finding")
-        .selectExpr(
-            "finding AS section",
+        .select(
+            col("finding").alias("section"),
             "line_no",
             "row_ref",
             "key_text",
             "column_name",
             "section_total",
-            f"greatest(section_total - {lines}, 0) AS more_rows",
+            F.greatest(col("section_total") - lines, F.lit(0)).alias("more_rows"),
         )
     )
 
 
 def finding_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The findings whose number differs between two validations, by key, kind and column."""
-    both = before.selectExpr("*", "true AS is_before").unionByName(after.selectExpr("*", "false AS is_before"))
-    counts = exprs("count_if(is_before) AS count_before", "count_if(NOT is_before) AS count_after")
-    movement = "CASE WHEN count_before = 0 THEN 'new' WHEN count_after = 0 THEN 'resolved' ELSE 'changed' END"
+    movement = F.when(col("count_before") == 0, "new").when(col("count_after") == 0, "resolved").otherwise("changed")
     return (
-        both.where("finding != 'error'")
+        union_labelled("is_before", {True: before, False: after})
+        .where("finding != 'error'")
         .groupBy("key", "finding", "column_name")
-        .agg(*counts)
+        .agg(F.count_if("is_before").alias("count_before"), F.count_if(~col("is_before")).alias("count_after"))
         .where("count_before != count_after")
-        .selectExpr("key.*", "finding", "column_name", "count_before", "count_after", f"{movement} AS movement")
+        .select("key.*", "finding", "column_name", "count_before", "count_after", movement.alias("movement"))
     )

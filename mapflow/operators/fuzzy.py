@@ -12,16 +12,16 @@ side is small or only two characters are left open.
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from mapflow.functions.sql import exprs
+from mapflow.frames import union_all
+from mapflow.functions.columns import col, cols
 from mapflow.operators.partitioning import join_lookup
-from mapflow.session import union_all
 from mapflow.sources.scratch import materialize
 from mapflow.sources.storage import Written
 
+MAX_EDITS = 2
 SEGMENTS = 6
 # A signature is joined as it is if either side has no more texts with it than this.
 MAX_PLAIN_GROUP = 32
@@ -33,13 +33,13 @@ def near_matches(wanted: DataFrame, known: DataFrame, plain_group: int = MAX_PLA
     Returns the wanted ``text``, the other columns of the known row, and ``edit_distance``. No pair is
     overlooked, and a pair may be listed more than once.
     """
-    extra = [name for name in known.columns if name != "text"]
-    probes = wanted.selectExpr("text", "text AS open", "0L AS signature")
-    entries = known.selectExpr(*extra, "text AS known_text", "text AS open", "0L AS signature")
+    all_open = {"open": col("text"), "signature": F.lit(0).cast("bigint")}
+    probes = wanted.select("text").withColumns(all_open)
+    entries = known.withColumns(all_open).withColumnRenamed("text", "known_text")
 
     candidates = []
     while True:
-        probes, entries = _signatures(probes, stretches=(-1, 0, 1)), _signatures(entries, stretches=(0,))
+        probes, entries = _signatures(probes, stretches=[-1, 0, 1]), _signatures(entries, stretches=[0])
         crowded = _crowded_signatures(probes, entries, plain_group)
         if crowded is None:
             candidates.append(_sharing_a_signature(probes, entries))
@@ -47,43 +47,54 @@ def near_matches(wanted: DataFrame, known: DataFrame, plain_group: int = MAX_PLA
         sides = ((probes, "text"), (entries, "known_text"))
         plain = (join_lookup(rows, crowded, ["signature"], text, "left_anti") for rows, text in sides)
         candidates.append(_sharing_a_signature(*plain))
-        probes, entries = (
-            materialize(join_lookup(rows, crowded, ["signature"], text, "left_semi").drop("can_refine").distinct()).rows
-            for rows, text in sides
-        )
+        to_refine = (join_lookup(rows, crowded, ["signature"], text, "left_semi") for rows, text in sides)
+        probes, entries = (materialize(rows.drop("can_refine").distinct()).rows for rows in to_refine)
 
-    measured = union_all(candidates).selectExpr("text", *extra, "levenshtein(text, known_text, 2) AS edit_distance")
-    return measured.where("edit_distance >= 0")
+    # Beyond its threshold, Spark gives the distance as -1.
+    distance = F.levenshtein("text", "known_text", MAX_EDITS).alias("edit_distance")
+    others = cols(name for name in known.columns if name != "text")
+    return union_all(candidates).select("text", *others, distance).where("edit_distance >= 0")
 
 
-def _signatures(rows: DataFrame, stretches: tuple[int, ...]) -> DataFrame:
+def _signatures(rows: DataFrame, stretches: list[int]) -> DataFrame:
     """A row for each way to blank two segments of ``open``, each of them longer by one of ``stretches``.
 
     The new ``signature`` covers all that stays, and ``open`` becomes what was blanked.
     """
-    ways = product(combinations(range(SEGMENTS), 2), stretches, stretches)
-    choices = ", ".join(f"struct({first}, {second}, {grow_1}, {grow_2})" for (first, second), grow_1, grow_2 in ways)
-    carried = [name for name in rows.columns if name not in ("open", "signature")]
-    head, middle = "substr(open, 1, from_1)", "substr(open, to_1 + grow_1 + 1, from_2 - to_1)"
-    tail = "substr(open, to_2 + grow_1 + grow_2 + 1)"
-    blank_1 = "substr(open, from_1 + 1, to_1 - from_1 + grow_1)"
-    blank_2 = "substr(open, from_2 + grow_1 + 1, to_2 - from_2 + grow_2)"
-    return (
-        rows.selectExpr("*", "length(open) AS open_length")
-        .selectExpr("*", f"inline(array({choices})) AS (segment_1, segment_2, grow_1, grow_2)")
-        .selectExpr("*", "open_length - grow_1 - grow_2 AS known_length")
-        .selectExpr(
-            "*",
-            *(f"int(segment_{no} * known_length div {SEGMENTS}) AS from_{no}" for no in (1, 2)),
-            *(f"int((segment_{no} + 1) * known_length div {SEGMENTS}) AS to_{no}" for no in (1, 2)),
-        )
-        .where("known_length >= 0 AND to_1 - from_1 + grow_1 >= 0 AND to_2 - from_2 + grow_2 >= 0")
-        .selectExpr(
-            *carried,
-            f"xxhash64(signature, known_length, from_1, to_1, from_2, to_2, {head}, {middle}, {tail}) AS signature",
-            f"concat({blank_1}, {blank_2}) AS open",
-            "to_1 - from_1 + to_2 - from_2 > 2 AS can_refine",
-        )
+    text, grow_1, grow_2 = cols(["open", "grow_1", "grow_2"])
+
+    def start_of(segment: Column) -> Column:
+        return (segment * col("known_length") / SEGMENTS).cast("int")
+
+    # Where the two segments lie in a known text, counted from 0.
+    bounds = {
+        "from_1": start_of(col("segment_1")),
+        "to_1": start_of(col("segment_1") + 1),
+        "from_2": start_of(col("segment_2")),
+        "to_2": start_of(col("segment_2") + 1),
+    }
+    ways = (
+        rows.withColumn("open_length", F.length(text))
+        .withColumn("grow_1", F.explode(F.lit(stretches)))
+        .withColumn("grow_2", F.explode(F.lit(stretches)))
+        .withColumn("known_length", col("open_length") - grow_1 - grow_2)
+        .withColumn("segment_1", F.explode(F.lit(list(range(SEGMENTS)))))
+        .withColumn("segment_2", F.explode(F.lit(list(range(SEGMENTS)))))
+        .where("known_length >= 0 AND segment_1 < segment_2")
+        .withColumns(bounds)
+    )
+
+    from_1, to_1, from_2, to_2 = cols(bounds)
+    length_1, length_2 = to_1 - from_1 + grow_1, to_2 - from_2 + grow_2
+    blanked = F.concat(F.substr(text, from_1 + 1, length_1), F.substr(text, from_2 + grow_1 + 1, length_2))
+    head = F.substring(text, 1, from_1)
+    middle = F.substr(text, to_1 + grow_1 + 1, from_2 - to_1)
+    tail = F.substr(text, to_2 + grow_1 + grow_2 + 1)
+    return ways.where((length_1 >= 0) & (length_2 >= 0)).select(
+        *cols(name for name in rows.columns if name not in ("open", "signature")),
+        F.xxhash64("signature", "known_length", *bounds, head, middle, tail).alias("signature"),
+        blanked.alias("open"),
+        (to_1 - from_1 + to_2 - from_2 > MAX_EDITS).alias("can_refine"),
     )
 
 
@@ -91,8 +102,8 @@ def _crowded_signatures(probes: DataFrame, entries: DataFrame, plain_group: int)
     """The signatures that too many texts of both sides share; ``None`` if there is none."""
 
     def frequent(rows: DataFrame) -> Written:
-        counted = rows.where("can_refine").groupBy("signature").agg(*exprs("count(*) AS texts"))
-        return materialize(counted.where(f"texts > {plain_group}").select("signature"), found="count(*)")
+        counted = rows.where("can_refine").groupBy("signature").count()
+        return materialize(counted.where(col("count") > plain_group).select("signature"), found=F.count("*"))
 
     crowded = frequent(probes)
     if crowded.metrics["found"]:

@@ -7,28 +7,32 @@ from fractions import Fraction
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from mapflow.frames import union_labelled
 from mapflow.functions.casts import plain_text
-from mapflow.functions.sql import aliased, exprs, literal, quoted, text_array
-from mapflow.operators.profiling import cell_counts
-from mapflow.session import union_all
+from mapflow.functions.columns import col, cols
+from mapflow.operators.profiling import cell_counts, rows_where
 
 ColumnSet = frozenset[str]
 
 
 def profile_keys(tables: Mapping[str, DataFrame], measures: Collection[str]) -> DataFrame:
     """Rank each table's columns as business keys: the most distinct first, measured values last."""
-    figures = {
-        "null_rows": "sum(IF(cell IS NULL, row_count, 0))",
-        "distinct_keys": "count_if(row_count > 0)",
-        "repeated_keys": "count_if(row_count > 1)",
-        "largest_group": "max(row_count)",
-        "is_measure": f"array_contains({text_array(measures)}, column_name)",
-    }
-    rank = "row_number() OVER (PARTITION BY table_name ORDER BY is_measure, distinct_keys DESC, column_name)"
-    profile = cell_counts(tables, plain_text).groupBy("table_name", "column_name").agg(*exprs(*aliased(figures)))
-    return profile.selectExpr("*", f"{rank} AS key_rank")
+    ranking = Window.partitionBy("table_name").orderBy("is_measure", F.desc("distinct_keys"), "column_name")
+    return (
+        cell_counts(tables, plain_text)
+        .groupBy("table_name", "column_name")
+        .agg(
+            rows_where(col("cell").isNull()).alias("null_rows"),
+            F.count_if(col("row_count") > 0).alias("distinct_keys"),
+            F.count_if(col("row_count") > 1).alias("repeated_keys"),
+            F.max("row_count").alias("largest_group"),
+        )
+        .withColumn("is_measure", col("column_name").isin(*measures))
+        .withColumn("key_rank", F.row_number().over(ranking))
+    )
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], id_column: str, measure: str) -> DataFrame:
@@ -36,21 +40,24 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], id_column: str, measure:
 
     ``surplus`` totals the measure over a key's rows other than its first.
     """
-    row_id, amount = quoted(id_column), quoted(measure)
-    values = exprs(*(quoted(name) for name in rows.columns if name != id_column))
-    copies = {"_copies": "count(*)", "_first": f"min({row_id})", "_last": f"max({row_id})", "_total": f"sum({amount})"}
-    versions = rows.groupBy(*values).agg(*exprs(*aliased(copies)))
+    row_id, amount = col(id_column), col(measure)
+    versions = rows.groupBy(*cols(name for name in rows.columns if name != id_column)).agg(
+        F.count("*").alias("_copies"),
+        F.min(row_id).alias("_first"),
+        F.max(row_id).alias("_last"),
+        F.sum(amount).alias("_total"),
+    )
     # Spark would drop decimal places from a difference of full precision; the first sum's type has room.
-    total_type = versions.schema["_total"].dataType.simpleString()
-    figures = {
-        "row_count": "sum(_copies)",
-        "versions": "count(*)",
-        "cause": "IF(count(*) = 1, 'double_load', 'conflict')",
-        "first_id": "min(_first)",
-        "last_id": "max(_last)",
-        "surplus": f"coalesce(CAST(sum(_total) AS {total_type}), 0) - coalesce(min_by({amount}, _first), 0)",
-    }
-    return versions.groupBy(*exprs(*map(quoted, key))).agg(*exprs(*aliased(figures))).where("row_count > 1")
+    total = F.sum("_total").cast(versions.schema["_total"].dataType)
+    keys = versions.groupBy(*cols(key)).agg(
+        F.sum("_copies").alias("row_count"),
+        F.count("*").alias("versions"),
+        F.when(F.count("*") == 1, "double_load").otherwise("conflict").alias("cause"),
+        F.min("_first").alias("first_id"),
+        F.max("_last").alias("last_id"),
+        (F.zeroifnull(total) - F.zeroifnull(F.min_by(amount, "_first"))).alias("surplus"),
+    )
+    return keys.where("row_count > 1")
 
 
 def unresolved_references(children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,19 +65,20 @@ def unresolved_references(children: Mapping[str, DataFrame], parents: Mapping[st
 
     ``parents`` gives, by column name, the table whose first column that column refers to.
     """
-    ids = union_all(
-        table.selectExpr(f"{literal(column)} AS column_name", f"{quoted(table.columns[0])} AS cell", "true AS is_known")
-        for column, table in parents.items()
+    ids = {name: table.select(col(table.columns[0]).alias("cell")) for name, table in parents.items()}
+    known = union_labelled("column_name", ids).withColumn("is_known", F.lit(True))
+    dangles = col("cell").isNotNull() & col("is_known").isNull()
+    return (
+        cell_counts(children)
+        .join(known, ["column_name", "cell"], "left")
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("row_count").alias("total_rows"),
+            rows_where(col("cell").isNull()).alias("null_rows"),
+            rows_where(dangles).alias("dangling_rows"),
+            F.count_if(dangles).alias("dangling_ids"),
+        )
     )
-    dangles = "cell IS NOT NULL AND is_known IS NULL"
-    figures = {
-        "total_rows": "sum(row_count)",
-        "null_rows": "sum(IF(cell IS NULL, row_count, 0))",
-        "dangling_rows": f"sum(IF({dangles}, row_count, 0))",
-        "dangling_ids": f"count_if({dangles})",
-    }
-    used = cell_counts(children, str).join(ids, ["column_name", "cell"], "left")
-    return used.groupBy("table_name", "column_name").agg(*exprs(*aliased(figures)))
 
 
 class CandidateKey(NamedTuple):
@@ -122,9 +130,8 @@ def _upper_bounds(lattice: list[ColumnSet], counts: dict[ColumnSet, int]) -> dic
 def _count_distinct(rows: DataFrame, column_sets: Collection[ColumnSet]) -> dict[ColumnSet, int]:
     """The number of different values of each column set, from one scan and one shuffle."""
     used = [name for name in rows.columns if any(name in chosen for chosen in column_sets)]
-    column = dict(zip(used, exprs(*map(quoted, used))))
-    grouped = rows.groupingSets([[column[name] for name in chosen] for chosen in column_sets], *column.values())
-    found = dict(grouped.agg(*exprs("grouping_id() AS _set")).groupBy("_set").count().collect())
+    values = rows.groupingSets([cols(chosen) for chosen in column_sets], *cols(used)).agg(F.grouping_id().alias("_set"))
+    found = dict(values.groupBy("_set").count().collect())
 
     def grouping_id(chosen: ColumnSet) -> int:
         return sum(1 << place for place, name in enumerate(reversed(used)) if name not in chosen)

@@ -5,29 +5,31 @@ Parquet enforces no length, range, presence or uniqueness, and a failing write w
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from mapflow.frames import empty_frame, union_all
 from mapflow.functions.casts import as_stored, plain_text
-from mapflow.functions.sql import aliased, exprs, first_match, literal, null, quoted, unfold
+from mapflow.functions.columns import col, cols, compiled_apart, first_match, named, null, text_array, unfold
 from mapflow.operators.partitioning import filter_late, join_lookup
-from mapflow.operators.rules import FAILURE_COLUMNS, IS_FAILED, IS_GOOD
+from mapflow.operators.rules import is_good
 from mapflow.plans.mapping import ROW_NO, Mapping, TargetColumn
-from mapflow.session import empty_frame, union_all
 from mapflow.sources.scratch import materialize
 
 LIMIT_COLUMN = "(database)"
 VIOLATION_SCHEMA = "row_no bigint, column_name string, violation string"
 
-_CLAIM = ("column_name", "value")
+# A row claims each of its non-null values in a unique column.
+_CLAIM = ["column_name", "value"]
 
 
 class _Limit(NamedTuple):
     column: str
     kind: str
-    is_broken: str
+    is_broken: Column
     reason: str
 
 
@@ -39,18 +41,19 @@ def apply_limits(derived: DataFrame, mapping: Mapping, target: DataFrame, keep:
     values could be worked out.
     """
     limits = list(_row_limits(mapping))
-
-    def of_first_failure(column: str, describe: Callable[[_Limit], str]) -> str:
-        return first_match([(IS_FAILED, column), *((limit.is_broken, literal(describe(limit))) for limit in limits)])
-
-    columns = {
-        **{column.column_name: _stored(column, mapping) for column in mapping.value_columns},
-        "error_column": of_first_failure("error_column", lambda limit: LIMIT_COLUMN),
-        "error_kind": of_first_failure("error_kind", lambda limit: limit.kind),
-        "error_value": "error_value",
-        "error_reason": of_first_failure("error_reason", lambda limit: limit.reason),
-    }
-    assessed = derived.selectExpr(ROW_NO, *map(quoted, keep), *aliased(columns))
+    first_broken = first_match(((limit.is_broken, no) for no, limit in enumerate(limits)), null("int"))
+
+    def or_of_broken_limit(name: str, texts: Iterable[str]) -> Column:
+        return F.coalesce(col(name), F.get(text_array(texts), col("_broken_limit"))).alias(name)
+
+    assessed = derived.withColumn("_broken_limit", compiled_apart(first_broken)).select(
+        *cols([ROW_NO, *keep]),
+        *named({column.column_name: _stored(column, mapping) for column in mapping.value_columns}),
+        or_of_broken_limit("error_column", [LIMIT_COLUMN] * len(limits)),
+        or_of_broken_limit("error_kind", (limit.kind for limit in limits)),
+        "error_value",
+        or_of_broken_limit("error_reason", (limit.reason for limit in limits)),
+    )
     unique = _unique_columns(mapping)
     return _fail_duplicates(materialize(assessed).rows, unique, target) if unique else assessed
 
@@ -60,79 +63,90 @@ def list_violations(derived: DataFrame, mapping: Mapping, target: DataFrame) ->
 
     A unique value is ``repeated`` if an earlier such row has it, and ``exists`` if the target does.
     """
-    expected = filter_late(derived, IS_GOOD).selectExpr(ROW_NO, *map(quoted, mapping.mapped_columns))
+    expected = filter_late(derived, is_good()).select(ROW_NO, *cols(mapping.mapped_columns))
     found = [empty_frame(derived.sparkSession, VIOLATION_SCHEMA)]
 
-    def broken(rows: DataFrame, tests: list[tuple[str, str, str]]) -> DataFrame:
-        cases = ({"name": name, "violation": f"IF({test}, '{kind}', NULL)"} for name, kind, test in tests)
-        listed = rows.selectExpr(ROW_NO, unfold(cases)).where("violation IS NOT NULL")
-        return listed.withColumnRenamed("name", "column_name")
+    def violations(rows: DataFrame, tests: Iterable[tuple[Column | str, str, Column]]) -> DataFrame:
+        cases = ({"name": name, "violation": F.when(is_broken, kind)} for name, kind, is_broken in tests)
+        return rows.select(ROW_NO, unfold(cases)).dropna(subset="violation").withColumnRenamed("name", "column_name")
 
     if unique := _unique_columns(mapping):
         expected = materialize(expected).rows
+        kinds = {"repeated": _is_later_claim(), "exists": col("in_target")}
         contested = _contested_claims(expected, unique, target)
-        tests = [("column_name", "repeated", f"{ROW_NO} > first_row"), ("column_name", "exists", "in_target")]
-        found.append(broken(contested, tests))
+        found.append(violations(contested, ((col("column_name"), *kind) for kind in kinds.items())))
     if limits := list(_row_limits(mapping)):
-        found.append(broken(expected, [(literal(limit.column), limit.kind, limit.is_broken) for limit in limits]))
+        found.append(violations(expected, ((limit.column, limit.kind, limit.is_broken) for limit in limits)))
     return union_all(found)
 
 
-def _stored(column: TargetColumn, mapping: Mapping) -> str:
-    if mapping.rule(column.column_name) is None:
-        return null(column.type.stored)
-    return as_stored(quoted(column.column_name), column.type)
+def _value(column: TargetColumn, mapping: Mapping) -> Column:
+    return col(column.column_name) if mapping.rule(column.column_name) else null(column.type.stored)
+
+
+def _stored(column: TargetColumn, mapping: Mapping) -> Column:
+    return as_stored(_value(column, mapping), column.type)
 
 
 def _row_limits(mapping: Mapping) -> Iterator[_Limit]:
     """The limits that a row breaks by itself, in target column order."""
     for column in mapping.value_columns:
-        name, declared = column.column_name, column.type
-        value = quoted(name) if mapping.rule(name) else null(declared.stored)
+        name, declared, value = column.column_name, column.type, _value(column, mapping)
         if declared.max_length is not None:
-            too_long = f"length({value}) > {declared.max_length}"
+            too_long = F.length(value) > declared.max_length
             yield _Limit(name, "too_long", too_long, f"{name} is too long for {column.sql_type}")
         if declared.is_numeric:
-            overflows = f"{value} IS NOT NULL AND {as_stored(value, declared)} IS NULL"
+            overflows = value.isNotNull() & as_stored(value, declared).isNull()
             yield _Limit(name, "overflow", overflows, f"{name} is too large for {column.sql_type}")
         if column.is_required:
-            yield _Limit(name, "required", f"{value} IS NULL", f"{name} must have a value")
+            yield _Limit(name, "required", value.isNull(), f"{name} must have a value")
 
 
 def _unique_columns(mapping: Mapping) -> list[TargetColumn]:
     return [column for column in mapping.value_columns if column.is_unique and mapping.rule(column.column_name)]
 
 
-def _contested_claims(rows: DataFrame, unique: list[TargetColumn], target: DataFrame) -> DataFrame:
-    """Each row's unique values that the target or another row has too, with the first row to claim them."""
+def _is_later_claim() -> Column:
+    return col(ROW_NO) > col("first_row")
 
-    def claims_of(table: DataFrame, *extra: str) -> DataFrame:
-        values = (
-            {"column_name": literal(c.column_name), "value": plain_text(as_stored(quoted(c.column_name), c.type))}
-            for c in unique
-        )
-        return table.selectExpr(*extra, unfold(values)).where("value IS NOT NULL")
 
-    claims = claims_of(rows, ROW_NO)
+def _contested_claims(rows: DataFrame, unique: list[TargetColumn], target: DataFrame) -> DataFrame:
+    """Each row's unique values that the target or another row has too, with the first row to claim them."""
+    values = unfold(
+        {"column_name": column.column_name, "value": plain_text(as_stored(col(column.column_name), column.type))}
+        for column in unique
+    )
+    claims = rows.select(ROW_NO, values).dropna(subset="value")
     holders = (
-        union_all([claims, claims_of(target)])
+        union_all([claims, target.select(values).dropna(subset="value")])
         .groupBy(*_CLAIM)
-        .agg(*exprs(f"min({ROW_NO}) AS first_row", f"bool_or({ROW_NO} IS NULL) AS in_target", "count(*) AS holders"))
+        .agg(
+            F.min(ROW_NO).alias("first_row"),
+            F.bool_or(col(ROW_NO).isNull()).alias("in_target"),
+            F.count("*").alias("holders"),
+        )
         .where("holders > 1 AND first_row IS NOT NULL")
     )
-    return join_lookup(claims, holders, _CLAIM, ROW_NO, "inner")
+    return join_lookup(claims, materialize(holders).rows, _CLAIM, ROW_NO, "inner")
 
 
 def _fail_duplicates(assessed: DataFrame, unique: list[TargetColumn], target: DataFrame) -> DataFrame:
-    contested = _contested_claims(assessed.where(IS_GOOD), unique, target)
+    contested = _contested_claims(assessed.where(is_good()), unique, target)
     if len(unique) == 1:
-        refused = contested.where(f"in_target OR {ROW_NO} > first_row").selectExpr(ROW_NO, "column_name AS _taken")
+        refused = contested.where(col("in_target") | _is_later_claim()).select(ROW_NO, "column_name")
     else:
         refused = _settle_claims(materialize(contested).rows)
-    failure = (literal(LIMIT_COLUMN), "'duplicate'", null("string"), "concat(_taken, ' must be unique')")
-    columns = {name: quoted(name) for name in assessed.columns}
-    columns |= {name: f"IF(_taken IS NULL, {name}, {value})" for name, value in zip(FAILURE_COLUMNS, failure)}
-    return assessed.join(refused, ROW_NO, "left").selectExpr(*aliased(columns))
+    failure = {
+        "error_column": LIMIT_COLUMN,
+        "error_kind": "duplicate",
+        "error_reason": F.concat("_taken", F.lit(" must be unique")),
+    }
+    is_refused = col("_taken").isNotNull()
+    return (
+        assessed.join(refused.toDF(ROW_NO, "_taken"), ROW_NO, "left")
+        .withColumns({name: F.when(is_refused, value).otherwise(col(name)) for name, value in failure.items()})
+        .drop("_taken")
+    )
 
 
 def _settle_claims(contested: DataFrame) -> DataFrame:
@@ -143,13 +157,13 @@ def _settle_claims(contested: DataFrame) -> DataFrame:
     """
     refused = [contested.where("in_target").select(ROW_NO, "column_name")]
     undecided = contested.select(ROW_NO, *_CLAIM).join(refused[0], ROW_NO, "left_anti")
-    while (remaining := materialize(undecided, claims="count(*)")).metrics["claims"]:
+    while (remaining := materialize(undecided, claims=F.count("*"))).metrics["claims"]:
         claims = remaining.rows
-        firsts = claims.groupBy(*_CLAIM).agg(*exprs(f"min({ROW_NO}) AS first_row"))
+        firsts = claims.groupBy(*_CLAIM).agg(F.min(ROW_NO).alias("first_row"))
         ranked = materialize(join_lookup(claims, firsts, _CLAIM, ROW_NO)).rows
-        waiting = ranked.where(f"{ROW_NO} > first_row")
+        waiting = ranked.where(_is_later_claim())
         taken = ranked.join(waiting.select(ROW_NO), ROW_NO, "left_anti").select(*_CLAIM)
         beaten = join_lookup(waiting, taken, _CLAIM, ROW_NO, "left_semi").select(ROW_NO, "column_name")
         refused.append(materialize(beaten).rows)
         undecided = claims.join(waiting.select(ROW_NO), ROW_NO, "left_semi").join(refused[-1], ROW_NO, "left_anti")
-    return union_all(refused).groupBy(ROW_NO).agg(*exprs("min(column_name) AS _taken"))
+    return union_all(refused).groupBy(ROW_NO).agg(F.min("column_name").alias("column_name"))

@@ -7,22 +7,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import exprs, quoted
+from mapflow.functions.columns import col, named
 from mapflow.functions.text import folded
 from mapflow.operators.fuzzy import near_matches
 from mapflow.operators.ordering import pick_per_key
-from mapflow.operators.profiling import cell_counts
+from mapflow.operators.partitioning import without_keys_of
+from mapflow.operators.profiling import cell_counts, rows_where
 from mapflow.plans.mapping import ROW_NO
 from mapflow.session import concurrently
 from mapflow.sources.scratch import materialize
 
 
-def per_key(rows: DataFrame, column: str, *aggregates: str) -> DataFrame:
+def per_key(rows: DataFrame, column: str, **aggregates: Column) -> DataFrame:
     """Aggregates for each ``lookup_key``, a non-blank folded value of the column."""
-    grouped = rows.groupBy(*exprs(f"{folded(quoted(column))} AS lookup_key"))
-    return grouped.agg(*exprs(*aggregates)).where("lookup_key IS NOT NULL")
+    return rows.groupBy(_key_of(column)).agg(*named(aggregates)).where("lookup_key IS NOT NULL")
 
 
 def candidates(
@@ -32,29 +33,31 @@ def candidates(
 
     ``ambiguous_rows`` would resolve to one of several master rows, which speaks against the column.
     """
+    column = ["table_name", "column_name"]
     cells = materialize(cell_counts(staged, folded).where("cell IS NOT NULL")).rows
     keys = cell_counts(masters, folded).toDF("lookup_table", "match_column", "cell", "holders")
-    column = ["table_name", "column_name"]
-    counts = exprs("sum(row_count) AS resolved_rows", "sum(IF(holders > 1, row_count, 0)) AS ambiguous_rows")
-    resolved = cells.join(keys, "cell").groupBy(*column, "lookup_table", "match_column").agg(*counts)
-    filled = cells.groupBy(*column).agg(*exprs("sum(row_count) AS filled_rows"))
-    return resolved.join(filled, column).where(f"resolved_rows >= {least_share} * filled_rows")
+    filled = cells.groupBy(*column).agg(F.sum("row_count").alias("filled_rows"))
+    return (
+        cells.join(keys, "cell")
+        .groupBy(*column, "lookup_table", "match_column")
+        .agg(F.sum("row_count").alias("resolved_rows"), rows_where(col("holders") > 1).alias("ambiguous_rows"))
+        .join(filled, column)
+        .where(col("resolved_rows") >= least_share * col("filled_rows"))
+    )
 
 
 def misses(staged: DataFrame, column: str, master: DataFrame, match: str) -> DataFrame:
     """The keys of a staged column that no master row has, with their ``row_count`` and ``first_row_no``."""
-    used = per_key(staged, column, "count(*) AS row_count", f"min({ROW_NO}) AS first_row_no")
-    return used.join(per_key(master, match, "count(*) AS candidates"), "lookup_key", "left_anti")
+    used = per_key(staged, column, row_count=F.count("*"), first_row_no=F.min(ROW_NO))
+    return without_keys_of(used, master.select(_key_of(match)), ["lookup_key"])
 
 
 def ambiguities(master: DataFrame, match: str, staged: DataFrame, column: str) -> DataFrame:
     """The keys that several master rows share, the id that wins, and how many staged rows depend on it."""
-    row_id = quoted(master.columns[0])
-    keys = per_key(
-        master, match, "count(*) AS candidates", f"max({row_id}) AS chosen_id", f"min({row_id}) AS lowest_id"
-    )
-    shared = keys.where("candidates > 1").join(per_key(staged, column, "count(*) AS used"), "lookup_key", "left")
-    return shared.selectExpr(*keys.columns, "coalesce(used, 0) AS affected_rows")
+    row_id = col(master.columns[0])
+    keys = per_key(master, match, candidates=F.count("*"), chosen_id=F.max(row_id), lowest_id=F.min(row_id))
+    used = per_key(staged, column, affected_rows=F.count("*"))
+    return keys.where("candidates > 1").join(used, "lookup_key", "left").fillna(0, subset="affected_rows")
 
 
 def suggestions(staged: DataFrame, column: str, master: DataFrame, match: str) -> DataFrame:
@@ -63,14 +66,19 @@ def suggestions(staged: DataFrame, column: str, master: DataFrame, match: str) -
     Ties go to the highest id, as in a lookup. The row's id and stored text are ``suggested_id`` and
     ``suggested_text``.
     """
-    row_id = quoted(master.columns[0])
-    winners = per_key(
-        master, match, f"max({row_id}) AS suggested_id", f"max_by({quoted(match)}, {row_id}) AS suggested_text"
+    row_id, text = col(master.columns[0]), col("lookup_key").alias("text")
+    steps = (
+        lambda: materialize(misses(staged, column, master, match)).rows,
+        lambda: materialize(per_key(master, match, suggested_id=F.max(row_id))).rows,
     )
-    steps = (lambda: materialize(misses(staged, column, master, match)).rows, lambda: materialize(winners).rows)
     missed, known = concurrently(staged.sparkSession, steps)
 
-    near = near_matches(missed.selectExpr("lookup_key AS text"), known.selectExpr("lookup_key AS text", "suggested_id"))
-    closest = pick_per_key(near, ["text"], "struct(-edit_distance, suggested_id)")
-    named = closest.withColumnRenamed("text", "lookup_key").join(known.drop("lookup_key"), "suggested_id")
-    return missed.join(named, "lookup_key", "left")
+    near = near_matches(missed.select(text), known.select(text, "suggested_id"))
+    closest = pick_per_key(near, ["text"], F.struct(-col("edit_distance"), "suggested_id"))
+    as_stored = master.select(row_id.alias("suggested_id"), col(match).alias("suggested_text"))
+    suggested = closest.withColumnRenamed("text", "lookup_key").join(as_stored, "suggested_id")
+    return missed.join(suggested, "lookup_key", "left")
+
+
+def _key_of(column: str) -> Column:
+    return folded(col(column)).alias("lookup_key")

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mapflow.functions.sql import exprs, quoted, struct
+from mapflow.functions.columns import col, cols, named
 from mapflow.operators.partitioning import is_small
 from mapflow.sources.scratch import materialize
 
@@ -20,73 +20,80 @@ BLOCK_BITS = 14
 Span = tuple[int | None, int | None]
 
 
+def rows_so_far(partition: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
+    """The window of a running total."""
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def number_by_id(
     rows: DataFrame,
     id_column: str,
     name: str,
     *,
     within: Sequence[str] = (),
-    weight: str = "1",
+    weight: str | None = None,
     span: Span | None = None,
 ) -> DataFrame:
-    """Add ``name``: the running total of ``weight`` in id order, by default the row number from 1.
+    """Add ``name``: the row's number from 1 in id order, or the running total of the ``weight`` column.
 
     The id is an integer that is unique ``within`` each group; null is a group like any other.
     A block is a fixed range of ids, so its size is bounded whatever gaps or hot groups there are,
     and the block totals are added up in the same way, one level higher. ``span`` holds bounds on the
     ids, if they are already known. The rows are read more than once.
     """
-    row_id = quoted(id_column)
-    low, high = (bound or 0 for bound in span or rows.selectExpr(f"min({row_id})", f"max({row_id})").first())
-    group = {column: quoted(column) for column in within}
-
-    def running(*partition: str) -> str:
-        frame = f"PARTITION BY {', '.join(partition)} ORDER BY {row_id} ROWS UNBOUNDED PRECEDING"
-        return f"sum({weight}) OVER ({frame})"
-
+    row_id, group, amount = col(id_column), cols(within), _amount(weight)
+    low, high = (bound or 0 for bound in span or rows.agg(F.min(row_id), F.max(row_id)).first())
     if high - low < 1 << BLOCK_BITS:
-        only_block = f"shiftright({row_id} - ({low}L), {BLOCK_BITS})"
-        return rows.selectExpr("*", f"{running(*group.values(), only_block)} AS {quoted(name)}")
+        only_block = F.shiftright(row_id - low, BLOCK_BITS)
+        return rows.withColumn(name, F.sum(amount).over(rows_so_far([*group, only_block], [row_id])))
 
-    block_no = f"shiftright({row_id}, {BLOCK_BITS})"
-    totals = rows.groupBy(*exprs(*group.values(), f"{block_no} AS _no")).agg(F.expr(f"sum({weight}) AS _total"))
+    block_no = F.shiftright(row_id, BLOCK_BITS).alias("_no")
+    totals = rows.groupBy(*group, block_no).agg(F.sum(amount).alias("_total"))
     block_span = (low >> BLOCK_BITS, high >> BLOCK_BITS)
     ends = number_by_id(totals, "_no", "_end", within=within, weight="_total", span=block_span)
-    offsets = ends.selectExpr(f"{struct({**group, '_no': '_no'})} AS _block", "_end - _total AS _start")
-    blocked = rows.selectExpr("*", f"{struct({**group, '_no': block_no})} AS _block").join(offsets, "_block")
-    return blocked.selectExpr(*map(quoted, rows.columns), f"_start + {running('_block')} AS {quoted(name)}")
+    starts = ends.select(F.struct(*group, "_no").alias("_block"), (col("_end") - col("_total")).alias("_start"))
+    return (
+        rows.withColumn("_block", F.struct(*group, block_no))
+        .join(starts, "_block")
+        .withColumn(name, col("_start") + F.sum(amount).over(rows_so_far(["_block"], [row_id])))
+        .drop("_block", "_start")
+    )
 
 
 def number_by_sort(
-    rows: DataFrame, order: Sequence[Column], name: str, *, within: Sequence[str] = (), weight: str = "1"
+    rows: DataFrame, order: Sequence[Column], name: str, *, within: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """:func:`number_by_id` for any order without ties. Here the blocks are Spark's range partitions."""
-    group = {column: quoted(column) for column in within}
-
-    def running(*partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return F.expr(f"sum({weight})").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
+    group, amount = cols(within), _amount(weight)
     if within and is_small(rows):
-        return rows.withColumn(name, running(*group.values()))
+        return rows.withColumn(name, F.sum(amount).over(rows_so_far(group, order)))
 
     # Range bounds come from a sample, so they are fixed by writing before anything is counted.
-    ranges = rows.repartitionByRange(*group.values(), *order)
-    block = struct({**group, "_range": "spark_partition_id()"})
-    blocked = materialize(ranges.selectExpr("*", f"{block} AS _part"), last="max(_part._range)")
-    totals = blocked.rows.groupBy("_part").agg(F.expr(f"sum({weight}) AS _size")).selectExpr("*", "_part.*")
-    span = (0, blocked.metrics["last"])
-    ends = number_by_id(totals, "_range", "_through", within=within, weight="_size", span=span)
-    shifted = blocked.rows.join(ends.selectExpr("_part", "_through - _size AS _before"), "_part")
-    return shifted.withColumn(name, F.col("_before") + running("_part")).drop("_part", "_before")
+    part = F.struct(*group, F.spark_partition_id().alias("_range"))
+    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_part", part), last=F.max("_part._range"))
+    sizes = ranged.rows.groupBy("_part").agg(F.sum(amount).alias("_size")).select("*", "_part.*")
+    ends = number_by_id(sizes, "_range", "_through", within=within, weight="_size", span=(0, ranged.metrics["last"]))
+    starts = ends.select("_part", (col("_through") - col("_size")).alias("_before"))
+    return (
+        ranged.rows.join(starts, "_part")
+        .withColumn(name, col("_before") + F.sum(amount).over(rows_so_far(["_part"], order)))
+        .drop("_part", "_before")
+    )
+
+
+def pick_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Column, *, last: bool = True, **totals: Column
+) -> DataFrame:
+    """The last or first row of each key by ``order``, with any ``totals`` over all of the key's rows.
 
+    A total takes the place of a column of the same name. This is an aggregate, not a window, so a
+    hot key is reduced before the shuffle.
+    """
+    others = [name for name in rows.columns if name not in keys and name not in totals]
+    picked = (F.max_by if last else F.min_by)(F.struct(*cols(others)), order)
+    grouped = rows.groupBy(*cols(keys)).agg(picked.alias("_picked"), *named(totals))
+    return grouped.select(*cols(keys), "_picked.*", *cols(totals))
 
-def pick_per_key(rows: DataFrame, keys: Sequence[str], order: str, *counters: str, last: bool = True) -> DataFrame:
-    """The last or first row of each key by ``order``, with any further aggregates over the key.
 
-    This is an aggregate, not a window, so a hot key is reduced before the shuffle.
-    """
-    others = {column: quoted(column) for column in rows.columns if column not in keys}
-    picked = f"{'max_by' if last else 'min_by'}({struct(others)}, {order}) AS _picked"
-    grouped = rows.groupBy(*exprs(*map(quoted, keys))).agg(*exprs(picked, *counters))
-    return grouped.selectExpr(*("_picked.*" if column == "_picked" else quoted(column) for column in grouped.columns))
+def _amount(weight: str | None) -> Column:
+    return col(weight) if weight else F.lit(1)

@@ -4,27 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
+from mapflow.frames import union_all
+from mapflow.functions.columns import any_of, col, cols, named, struct_of, unfold
 from mapflow.functions.rendering import rendered, rendered_key
-from mapflow.functions.sql import aliased, any_of, exprs, literal, quoted, struct, unfold
 from mapflow.functions.text import folded
 from mapflow.operators.ordering import number_by_id
 from mapflow.operators.partitioning import HotKeys
 from mapflow.plans.mapping import ROW_NO
-from mapflow.session import union_all
 
-IS_PAIR = "row_no IS NOT NULL AND target_id IS NOT NULL"
-
-# Aggregates over the result of ``list_findings``.
-FINDING_COUNTS = {
-    "missing_rows": "count_if(finding = 'missing')",
-    "orphan_rows": "count_if(finding = 'orphan')",
-    "mismatched_values": "count_if(finding = 'mismatch')",
-    "mismatched_rows": "count_if(cell_no = 0)",
-}
-
-_NO_CELLS = "CAST(array() AS array<struct<column_name string, expected string, actual string>>)"
+_SIDES = ("expected", "actual")
+_CELLS_TYPE = "array<struct<column_name string, expected string, actual string>>"
 
 
 def pair_rows(
@@ -39,43 +32,42 @@ def pair_rows(
     Both sides share one shuffle by key, which serves the numbering and the pairing alike. Hot keys
     are numbered block by block instead and then shuffled by occurrence.
     """
-    key_columns = {f"_key_{place}": quoted(name) for place, name in enumerate(key)}
-    keys = list(key_columns)
+    keys = {f"_key_{place}": col(name) for place, name in enumerate(key)}
 
     def side(rows: DataFrame, name: str, order: str) -> DataFrame:
-        row_id = f"bigint({quoted(order)})"
-        row = struct({"_id": row_id, **{value: quoted(value) for value in values}})
-        columns = {**key_columns, "_is_actual": str(name == "actual"), "_id": row_id, name: row}
-        return rows.selectExpr(*aliased(columns))
+        row_id = col(order).cast("bigint").alias("_id")
+        is_actual = F.lit(name == "actual").alias("_is_actual")
+        return rows.select(*named(keys), is_actual, row_id, F.struct(row_id, *cols(values)).alias(name))
 
     def zipped(numbered: DataFrame) -> DataFrame:
-        sides = exprs("first(expected, true) AS expected", "first(actual, true) AS actual")
-        return numbered.groupBy(*exprs(*keys, "occurrence")).agg(*sides)
+        sides = {name: F.first(name, ignorenulls=True) for name in _SIDES}
+        return numbered.groupBy(*keys, "occurrence").agg(*named(sides))
 
     rows = union_all([side(expected, "expected", ROW_NO), side(actual, "actual", id_column)])
-    hot = HotKeys.measure(rows, keys)
-    ordinary = (rows.where(f"NOT {hot.is_hot}") if hot else rows).repartition(*exprs(*keys))
-    occurrence = f"bigint(row_number() OVER (PARTITION BY {', '.join(keys)}, _is_actual ORDER BY _id))"
-    pairs = zipped(ordinary.selectExpr("*", f"{occurrence} AS occurrence"))
+    hot = HotKeys.measure(rows, list(keys))
+    ordinary = (rows.where(~hot.is_hot) if hot else rows).repartition(*keys)
+    occurrence = F.row_number().over(Window.partitionBy(*keys, "_is_actual").orderBy("_id"))
+    pairs = zipped(ordinary.withColumn("occurrence", occurrence.cast("bigint")))
     if hot:
         numbered = number_by_id(rows.where(hot.is_hot), "_id", "occurrence", within=[*keys, "_is_actual"])
         pairs = pairs.unionByName(zipped(numbered))
-    return pairs.selectExpr(
-        f"{struct(dict(zip(key, keys)))} AS key",
+    return pairs.select(
+        struct_of(dict(zip(key, cols(keys)))).alias("key"),
         "occurrence",
-        "expected._id AS row_no",
-        "actual._id AS target_id",
-        "expected",
-        "actual",
+        col("expected")["_id"].alias(ROW_NO),
+        col("actual")["_id"].alias("target_id"),
+        *_SIDES,
     )
 
 
-def outcome(pairs: DataFrame) -> str:
+def is_pair() -> Column:
+    """Whether a row of :func:`pair_rows` has both sides."""
+    return col(ROW_NO).isNotNull() & col("target_id").isNotNull()
+
+
+def outcome(pairs: DataFrame) -> Column:
     """What became of a row of :func:`pair_rows`: missing, orphan, mismatched or matched."""
-    return (
-        "CASE WHEN target_id IS NULL THEN 'missing' WHEN row_no IS NULL THEN 'orphan' "
-        f"WHEN {any_of(map(_differs, _compared(pairs)))} THEN 'mismatched' ELSE 'matched' END"
-    )
+    return _unpaired_kind().when(any_of(map(_differs, _compared(pairs))), "mismatched").otherwise("matched")
 
 
 def list_findings(pairs: DataFrame) -> DataFrame:
@@ -83,66 +75,79 @@ def list_findings(pairs: DataFrame) -> DataFrame:
 
     ``cell_no`` counts a pair's differing cells from 0, in column order.
     """
+    no_cells = F.array().cast(_CELLS_TYPE)
 
-    def difference(name: str) -> str:
-        shown = {
-            side: rendered(f"{side}.{quoted(name)}", pairs.schema[side].dataType[name].dataType)
-            for side in ("expected", "actual")
-        }
-        return f"IF({_differs(name)}, array({struct({'column_name': literal(name), **shown})}), {_NO_CELLS})"
+    def difference(name: str) -> Column:
+        shown = {side: rendered(col(side)[name], _type_of(pairs, side, name)) for side in _SIDES}
+        return F.when(_differs(name), F.array(struct_of({"column_name": name, **shown}))).otherwise(no_cells)
 
-    cells = f"concat({', '.join([*map(difference, _compared(pairs)), _NO_CELLS])})"
-    faulty = pairs.where(f"{outcome(pairs)} != 'matched'").selectExpr(
-        "key", "occurrence", "row_no", "target_id", f"posexplode_outer(IF({IS_PAIR}, {cells}, NULL)) AS (cell_no, cell)"
-    )
-    return faulty.selectExpr(
-        "CASE WHEN target_id IS NULL THEN 'missing' WHEN row_no IS NULL THEN 'orphan' ELSE 'mismatch' END AS finding",
+    cells = F.when(is_pair(), F.concat(*map(difference, _compared(pairs)), no_cells))
+    faulty = pairs.where(outcome(pairs) != "matched").select("*", F.posexplode_outer(cells).alias("cell_no", "cell"))
+    return faulty.select(
+        _unpaired_kind().otherwise("mismatch").alias("finding"),
         "key",
-        f"{rendered_key('key', pairs.schema['key'].dataType)} AS key_text",
+        rendered_key(col("key"), pairs.schema["key"].dataType).alias("key_text"),
         "occurrence",
-        "row_no",
+        ROW_NO,
         "target_id",
         "cell_no",
         "cell.*",
     )
 
 
+def finding_counts() -> dict[str, Column]:
+    """Aggregates over the result of :func:`list_findings`."""
+    return {
+        "missing_rows": F.count_if(col("finding") == "missing"),
+        "orphan_rows": F.count_if(col("finding") == "orphan"),
+        "mismatched_values": F.count_if(col("finding") == "mismatch"),
+        "mismatched_rows": F.count_if(col("cell_no") == 0),
+    }
+
+
 def list_duplicates(findings: DataFrame) -> DataFrame:
     """Keys that are expected at least once and found more often.
 
     A key's orphans are exactly its occurrences beyond the expected ones, so they tell both counts.
     """
-    counts = exprs("min(occurrence) - 1 AS expected_count", "max(occurrence) AS actual_count")
-    orphans = findings.where("finding = 'orphan'")
-    return orphans.groupBy(*exprs("key", "key_text")).agg(*counts).where("expected_count > 0")
+    return (
+        findings.where("finding = 'orphan'")
+        .groupBy("key", "key_text")
+        .agg((F.min("occurrence") - 1).alias("expected_count"), F.max("occurrence").alias("actual_count"))
+        .where("expected_count > 0")
+    )
 
 
 def drift_by_column(pairs: DataFrame) -> DataFrame:
     """For each compared column, how many pairs differ, and how many of those only in presence or spelling."""
-    names = _compared(pairs)
 
-    def tests(name: str) -> dict[str, str]:
-        expected, actual = f"expected.{quoted(name)}", f"actual.{quoted(name)}"
-        types = {pairs.schema[side].dataType[name].dataType.typeName() for side in ("expected", "actual")}
-        respelled = f"{expected} != {actual} AND {folded(expected)} <=> {folded(actual)}"
+    def figures(name: str) -> dict[str, Column | str]:
+        expected, actual = col("expected")[name], col("actual")[name]
+        is_text = all(isinstance(_type_of(pairs, side, name), StringType) for side in _SIDES)
+        respelled = (expected != actual) & folded(expected).eqNullSafe(folded(actual)) if is_text else F.lit(False)
         return {
-            "mismatches": _differs(name),
-            "lost_values": f"{expected} IS NOT NULL AND {actual} IS NULL",
-            "added_values": f"{expected} IS NULL AND {actual} IS NOT NULL",
-            "cosmetic_values": respelled if types == {"string"} else "false",
+            "column_name": name,
+            "pairs": F.count("*"),
+            "mismatches": F.count_if(_differs(name)),
+            "lost_values": F.count_if(expected.isNotNull() & actual.isNull()),
+            "added_values": F.count_if(expected.isNull() & actual.isNotNull()),
+            "cosmetic_values": F.count_if(respelled),
         }
 
-    rows = (
-        {"column_name": literal(name), "pairs": "count(*)"}
-        | {figure: f"count_if({test})" for figure, test in tests(name).items()}
-        for name in names
-    )
-    return pairs.where(IS_PAIR).selectExpr(unfold(rows))
+    return pairs.where(is_pair()).select(unfold(map(figures, _compared(pairs))))
 
 
 def _compared(pairs: DataFrame) -> list[str]:
     return [name for name in pairs.schema["expected"].dataType.names if name != "_id"]
 
 
-def _differs(name: str) -> str:
-    return f"NOT (expected.{quoted(name)} <=> actual.{quoted(name)})"
+def _type_of(pairs: DataFrame, side: str, name: str) -> DataType:
+    return pairs.schema[side].dataType[name].dataType
+
+
+def _differs(name: str) -> Column:
+    return ~col("expected")[name].eqNullSafe(col("actual")[name])
+
+
+def _unpaired_kind() -> Column:
+    return F.when(col("target_id").isNull(), "missing").when(col(ROW_NO).isNull(), "orphan")

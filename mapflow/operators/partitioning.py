@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from mapflow.functions.sql import first_match, quoted
+from mapflow.functions.columns import col, cols, first_match
+from mapflow.sources.scratch import materialize
 
 # Input below this size is no burden for one task, however its keys fall.
 SMALL_BYTES = 1 << 20
@@ -17,11 +20,15 @@ SMALL_BYTES = 1 << 20
 MAX_BROADCAST_BYTES = 128 << 20
 # No group of fewer rows is worth splitting.
 MIN_HOT_ROWS = 10_000
+# A lookup table that is so many times larger than the keys that ask for it is first cut down to them.
+NARROWING_RATIO = 8
 # The least compressed input that is worth a task of its own.
 TASK_BYTES = 256 << 10
 # Spark's file scans give a task at least this much.
 SCAN_SPLIT_BYTES = 4 << 20
 
+SLICE = "_slice"
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,13 +45,22 @@ def is_small(rows: DataFrame) -> bool:
 
 def measured_bytes(rows: DataFrame) -> int:
     """About how much memory the decoded rows take. This reads them."""
-    sized = (
-        f"coalesce(octet_length(string({quoted(field.name)})), 0)"
-        for field in rows.schema
-        if not isinstance(field.dataType, (NumericType, BooleanType))
-    )
-    fixed = 16 * (len(rows.columns) + 1)
-    return rows.selectExpr(f"coalesce(sum({' + '.join([f'{fixed}L', *sized])}), 0)").first()[0]
+    row_bytes = F.lit(16 * (len(rows.columns) + 1)).cast("bigint")
+    for field in rows.schema:
+        if not isinstance(field.dataType, (NumericType, BooleanType)):
+            row_bytes += F.zeroifnull(F.octet_length(col(field.name).cast("string")))
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the session allows broadcasts and the rows are within ``MAX_BROADCAST_BYTES``.
+
+    File sizes settle the clear cases. Compression can hide any amount, so the others are measured.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    estimate = estimated_bytes(rows)
+    return estimate <= SMALL_BYTES or (estimate <= MAX_BROADCAST_BYTES and measured_bytes(rows) <= MAX_BROADCAST_BYTES)
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
@@ -55,19 +71,19 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
     scan_tasks = size // SCAN_SPLIT_BYTES + 1
-    return rows.repartition(tasks, by) if tasks >= 2 * scan_tasks else rows
+    return rows.repartition(tasks, col(by)) if tasks >= 2 * scan_tasks else rows
 
 
-def filter_late(rows: DataFrame, condition: str) -> DataFrame:
+def filter_late(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on computed columns without having them computed twice.
 
     Catalyst moves a plain filter below the projections that feed it by copying their expressions
     into it, which repeats every cast or parse. It leaves a generator where it is.
     """
-    return rows.selectExpr("*", f"explode(IF({condition}, array(true), NULL)) AS _kept").drop("_kept")
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class HotKeys:
     """The keys that hold too many rows for one task, and into how many slices to cut each.
 
@@ -76,19 +92,19 @@ class HotKeys:
     share a bucket with a hot one are sliced along with it.
     """
 
-    bucket: str
+    bucket: Column
     slices_by_bucket: Mapping[int, int]
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Count the rows by key. A key is hot if it has more than half of a shuffle partition's fair share."""
         partitions = shuffle_partitions(rows.sparkSession)
-        buckets = max(1024, 32 * partitions)
         # The cast gives a key the same hash in any other table, whatever its type is there.
-        typed = (f"TRY_CAST({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
-        bucket = f"pmod(xxhash64({', '.join(typed)}), {buckets})"
+        typed = (col(key).try_cast(rows.schema[key].dataType) for key in keys)
+        bucket = F.pmod(F.xxhash64(*typed), max(1024, 32 * partitions))
         if is_small(rows):
             return cls(bucket, {})
-        counts = rows.selectExpr(f"{bucket} AS bucket").rollup("bucket").count()
+        counts = rows.select(bucket.alias("bucket")).rollup("bucket").count()
         fullest = dict(counts.orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
         share = max(MIN_HOT_ROWS, fullest.pop(None, 0) // (2 * partitions))
         slices = {no: 1 << (count // share).bit_length() for no, count in fullest.items() if count > share}
@@ -97,26 +113,25 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.slices_by_bucket)
 
-    @property
-    def slices(self) -> str:
+    @cached_property
+    def slices(self) -> Column:
         """The number of slices of a row's key: 1 unless it is hot."""
-        by_count: dict[int, list[str]] = {}
+        buckets = defaultdict(list)
         for no, slices in self.slices_by_bucket.items():
-            by_count.setdefault(slices, []).append(str(no))
-        branches = ((f"{self.bucket} IN ({', '.join(nos)})", str(slices)) for slices, nos in by_count.items())
-        return first_match(branches, "1")
+            buckets[slices].append(no)
+        return first_match(((self.bucket.isin(numbers), slices) for slices, numbers in buckets.items()), F.lit(1))
 
     @property
-    def is_hot(self) -> str:
-        return f"({self.slices}) > 1"
+    def is_hot(self) -> Column:
+        return self.slices > 1
 
     def into_one_slice(self, rows: DataFrame, row_id: str) -> DataFrame:
-        """Add ``_slice``, dealing a hot key's rows out by their id so that a retry deals the same."""
-        return rows.selectExpr("*", f"int(pmod(xxhash64({quoted(row_id)}), {self.slices})) AS _slice")
+        """Add ``SLICE``, dealing a hot key's rows out by their id so that a retry deals the same."""
+        return rows.withColumn(SLICE, F.pmod(F.xxhash64(col(row_id)), self.slices).cast("int"))
 
     def into_every_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, repeating a hot key's rows for each of its slices."""
-        return rows.selectExpr("*", f"explode(sequence(0, {self.slices} - 1)) AS _slice")
+        """Add ``SLICE``, repeating a hot key's rows for each of its slices."""
+        return rows.withColumn(SLICE, F.explode(F.sequence(F.lit(0), self.slices - 1)))
 
 
 def join_lookup(
@@ -129,18 +144,35 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key.
 
-    The table is broadcast only if its files are within the session's broadcast threshold and, since
-    compression can hide any amount, it is then measured to fit. Otherwise both sides are shuffled,
-    with hot keys salted by ``row_id``. They are counted on ``key_rows`` if that is a cheaper way to
-    the same keys.
+    The table is broadcast if it :func:`fits_broadcast`. Otherwise both sides are shuffled, with hot
+    keys salted by ``row_id``. They are counted on ``key_rows`` if that is a cheaper way to the same keys.
     """
-    estimate = estimated_bytes(lookup)
-    if estimate <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
-        if estimate <= SMALL_BYTES or measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(lookup), list(keys), how)
-        lookup = lookup.hint("merge")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     hot = HotKeys.measure(rows if key_rows is None else key_rows, keys)
     if not hot:
-        return rows.join(lookup, list(keys), how)
+        return rows.join(lookup.hint("merge"), list(keys), how)
     copies = hot.into_every_slice(lookup).hint("merge")
-    return hot.into_one_slice(rows, row_id).join(copies, [*keys, "_slice"], how).drop("_slice")
+    return hot.into_one_slice(rows, row_id).join(copies, [*keys, SLICE], how).drop(SLICE)
+
+
+def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join for rows that an aggregate has reduced to one per key.
+
+    Catalyst may move a plain anti join below that aggregate, where a hot key still has all its rows.
+    """
+    present = other.select(*cols(keys)).distinct().withColumn("_is_present", F.lit(True))
+    return rows.join(present, list(keys), "left").where("_is_present IS NULL").drop("_is_present")
+
+
+def narrowed(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A lookup table without the keys that the rows don't use, if it is far larger than they are.
+
+    A stream's batch or a day's delivery then only scans a huge master table and doesn't shuffle it.
+    """
+    if is_small(lookup):
+        return lookup
+    wanted = rows.select(*cols(keys))
+    if estimated_bytes(lookup) < NARROWING_RATIO * estimated_bytes(wanted) or not fits_broadcast(wanted):
+        return lookup
+    return materialize(lookup.join(F.broadcast(wanted), list(keys), "left_semi")).rows

@@ -7,14 +7,16 @@ of the rows is thus one row per task before it is shuffled, and each distinct va
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from mapflow.frames import local_frame, text_columns, union_all, union_labelled
 from mapflow.functions import casts
-from mapflow.functions.sql import aliased, exprs, literal, quoted, unfold
+from mapflow.functions.columns import col, unfold
 from mapflow.functions.text import folded, trimmed
 from mapflow.operators.ordering import number_by_sort
-from mapflow.session import local_frame, union_all
 from mapflow.sources.scratch import materialize
 
 # 2^14 sketch buckets give a standard error of 0.8% in 16 KiB per column.
@@ -22,74 +24,92 @@ _DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most one in this many values.
 _QUANTILE_ACCURACY = 10_000
 
+Prepare = Callable[[Column], Column]
 
-def cells_of(rows: DataFrame, prepare: Callable[[str], str] = str) -> DataFrame:
+
+def cells_of(rows: DataFrame, prepare: Prepare | None = None) -> DataFrame:
     """Every column of every row as (``column_name``, ``cell``)."""
-    prepared = rows.selectExpr(*aliased({name: prepare(quoted(name)) for name in rows.columns}))
-    return prepared.unpivot([], None, "column_name", "cell")
+    return (_prepared(rows, prepare) if prepare else rows).unpivot([], None, "column_name", "cell")
 
 
-def cell_counts(tables: Mapping[str, DataFrame], prepare: Callable[[str], str]) -> DataFrame:
+def cell_counts(tables: Mapping[str, DataFrame], prepare: Prepare | None = None) -> DataFrame:
     """The ``row_count`` of each (``table_name``, ``column_name``, ``cell``).
 
     Every column also has a null cell with a count of 0 or more, so that empty tables show up.
     """
-    spark = next(iter(tables.values())).sparkSession
-    named = (
-        cells_of(rows, prepare).selectExpr(f"{literal(name)} AS table_name", "*", "1L AS weight")
-        for name, rows in tables.items()
-    )
+    cells = union_labelled("table_name", {name: cells_of(rows, prepare) for name, rows in tables.items()})
     columns = (
-        {"table_name": name, "column_name": c, "weight": 0} for name, rows in tables.items() for c in rows.columns
+        {"table_name": name, "column_name": column, "weight": 0}
+        for name, rows in tables.items()
+        for column in rows.columns
     )
-    cells = union_all([*named, local_frame(spark, columns, "table_name string, column_name string, weight bigint")])
-    return cells.groupBy("table_name", "column_name", "cell").agg(*exprs("sum(weight) AS row_count"))
+    even_if_empty = local_frame(cells.sparkSession, columns, "table_name string, column_name string, weight int")
+    weighted = union_all([cells.withColumn("weight", F.lit(1)), even_if_empty])
+    return weighted.groupBy("table_name", "column_name", "cell").agg(F.sum("weight").alias("row_count"))
+
+
+def rows_where(condition: Column) -> Column:
+    """An aggregate over :func:`cell_counts`: how many of the table's rows have a cell that meets the condition."""
+    return F.sum(F.when(condition, col("row_count")).otherwise(0))
 
 
 def profile_text(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact figures for each text column: blanks, distinct values, range, length, and what casts to what."""
-    fits = {
-        "number_rows": "number IS NOT NULL",
-        "whole_rows": casts.is_whole("number"),
-        "boolean_rows": f"{casts.boolean('cell')} IS NOT NULL",
-        "date_rows": f"{casts.date('digit_led')} IS NOT NULL",
-        "timestamp_rows": f"{casts.timestamp('digit_led')} IS NOT NULL",
-    }
-    figures = {
-        "row_count": "sum(row_count)",
-        "blank_rows": "sum(IF(cell IS NULL, row_count, 0))",
-        "distinct_values": "count(cell)",
-        "min_value": "min(cell)",
-        "max_value": "max(cell)",
-        "max_length": "max(length(cell))",
-        **{name: f"sum(IF({test}, row_count, 0))" for name, test in fits.items()},
-    }
+    cell = col("cell")
     # Every date and timestamp format starts with a digit, which spares most cells those patterns.
-    digit_led = "IF(cell >= '0' AND cell < ':', cell, NULL) AS digit_led"
-    values = cell_counts(tables, trimmed).selectExpr("*", f"{casts.number('cell')} AS number", digit_led)
-    return values.groupBy("table_name", "column_name").agg(*exprs(*aliased(figures)))
+    digit_led = F.when(F.ascii(cell).between(ord("0"), ord("9")), cell)
+    return (
+        cell_counts(tables, trimmed)
+        .withColumns({"number": casts.number(cell), "digit_led": digit_led})
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            rows_where(cell.isNull()).alias("blank_rows"),
+            F.count(cell).alias("distinct_values"),
+            F.min(cell).alias("min_value"),
+            F.max(cell).alias("max_value"),
+            F.max(F.length(cell)).alias("max_length"),
+            rows_where(col("number").isNotNull()).alias("number_rows"),
+            rows_where(casts.is_whole(col("number"))).alias("whole_rows"),
+            rows_where(casts.boolean(cell).isNotNull()).alias("boolean_rows"),
+            rows_where(casts.date(col("digit_led")).isNotNull()).alias("date_rows"),
+            rows_where(casts.timestamp(col("digit_led")).isNotNull()).alias("timestamp_rows"),
+        )
+    )
+
+
+def profile_filling(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each text column, its table's rows, its filled cells, and its different trimmed values."""
+    return (
+        cell_counts(tables, trimmed)
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            rows_where(col("cell").isNotNull()).alias("filled_rows"),
+            F.count("cell").alias("distinct_values"),
+        )
+    )
 
 
 def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Filled cells and roughly how many different folded values each text column has, without a shuffle."""
+    """Filled cells and roughly how many different folded values each text column has. Only sketches are shuffled."""
 
-    def sketched(name: str, rows: DataFrame) -> DataFrame:
-        def figures(column: str) -> dict[str, str]:
-            filled = f"count({quoted(column)})"
-            estimate = f"hll_sketch_estimate(hll_sketch_agg({quoted(column)}, {_DISTINCT_SKETCH_BITS}))"
-            names = {"table_name": literal(name), "column_name": literal(column)}
-            return {**names, "filled_rows": filled, "approx_distinct": f"least({estimate}, {filled})"}
+    def figures(name: str) -> dict[str, Any]:
+        filled = F.count(col(name))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(col(name), _DISTINCT_SKETCH_BITS))
+        return {"column_name": name, "filled_rows": filled, "approx_distinct": F.least(estimate, filled)}
 
-        prepared = rows.selectExpr(*aliased({column: folded(quoted(column)) for column in rows.columns}))
-        return prepared.selectExpr(unfold(map(figures, rows.columns)))
+    def sketched(rows: DataFrame) -> DataFrame:
+        return _prepared(rows, folded).select(unfold(map(figures, rows.columns)))
 
-    return union_all(sketched(name, rows) for name, rows in tables.items())
+    return union_labelled("table_name", {name: sketched(rows) for name, rows in tables.items()})
 
 
 def value_frequencies(rows: DataFrame) -> DataFrame:
     """Every raw value of every column with its count, ranked from the most frequent. Null is a value."""
-    counted = cells_of(rows).groupBy(*exprs("column_name", "cell AS source_value")).agg(*exprs("count(*) AS row_count"))
-    order = exprs("-row_count", "source_value IS NULL", "source_value")
+    values = cells_of(rows).withColumnRenamed("cell", "source_value")
+    counted = values.groupBy("column_name", "source_value").agg(F.count("*").alias("row_count"))
+    order = [F.desc("row_count"), F.asc_nulls_last("source_value")]
     return number_by_sort(materialize(counted).rows, order, "value_rank", within=["column_name"])
 
 
@@ -98,46 +118,56 @@ def first_values(rows: DataFrame, limit: int) -> DataFrame:
 
     Spark applies the rank limit within each task before it brings a column's values together.
     """
-    values = cells_of(rows).where("cell != ''").distinct()
-    ranked = values.selectExpr("*", "row_number() OVER (PARTITION BY column_name ORDER BY cell) AS value_no")
-    is_truncated = f"count(*) OVER (PARTITION BY column_name) > {limit}"
+    in_column = Window.partitionBy("column_name")
     return (
-        ranked.where(f"value_no <= {limit + 1}")
-        .selectExpr("column_name", "value_no", "cell AS source_value", f"{is_truncated} AS is_truncated")
-        .where(f"value_no <= {limit}")
+        cells_of(rows)
+        .where("cell != ''")
+        .distinct()
+        .withColumn("value_no", F.row_number().over(in_column.orderBy("cell")))
+        .where(col("value_no") <= limit + 1)
+        .withColumn("is_truncated", F.count("*").over(in_column) > limit)
+        .where(col("value_no") <= limit)
+        .select("column_name", "value_no", col("cell").alias("source_value"), "is_truncated")
     )
 
 
 def estimate_quantiles(rows: DataFrame, column: str, percents: Sequence[int]) -> DataFrame:
     """Values at about the given percentiles of a column. Text is cast, skipping what is no number."""
-    value = quoted(column)
-    if rows.schema[column].dataType.typeName() == "string":
-        rows, value = rows.selectExpr(f"{trimmed(value)} AS text"), casts.number("text")
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    summary = rows.selectExpr(f"double({value}) AS value").selectExpr(
-        "count(value) AS value_count", f"percentile_approx(value, array({shares}), {_QUANTILE_ACCURACY}) AS found"
+    value = col(column)
+    if column in text_columns(rows):
+        rows, value = rows.withColumn(column, trimmed(value)), casts.number(value)
+    shares = [percent / 100 for percent in percents]
+    points = ({"pct": percent, "approx_value": F.get("found", place)} for place, percent in enumerate(percents))
+    return (
+        rows.select(value.cast("double").alias("value"))
+        .agg(
+            F.count("value").alias("value_count"),
+            F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("found"),
+        )
+        .where("value_count > 0")
+        .select("value_count", unfold(points))
     )
-    points = ({"pct": str(percent), "approx_value": f"get(found, {place})"} for place, percent in enumerate(percents))
-    return summary.where("value_count > 0").selectExpr("value_count", unfold(points))
 
 
 def estimate_hot_values(rows: DataFrame, share: float) -> DataFrame:
-    """The folded values that hold about ``share`` or more of a column's filled cells, without a shuffle.
+    """The folded values that hold about ``share`` or more of a column's filled cells. Only sketches are shuffled.
 
     The sketch's counts are off by far less than a quarter of that share. Cutting at three quarters
     therefore keeps every value at the full share and none below half of it.
     """
     most = int(2 / share)
-    prepared = rows.selectExpr(*aliased({name: folded(quoted(name)) for name in rows.columns}))
-    sketches = (
-        {
-            "column_name": literal(name),
-            "filled_rows": f"count({quoted(name)})",
-            "top": f"approx_top_k({quoted(name)}, {most}, {50 * most})",
-        }
-        for name in rows.columns
-    )
-    found = prepared.selectExpr(unfold(sketches)).selectExpr(
-        "column_name", "inline(top) AS (value, approx_rows)", "filled_rows"
+
+    def sketch(name: str) -> dict[str, Any]:
+        top = F.call_function("approx_top_k", col(name), F.lit(most), F.lit(50 * most))
+        return {"column_name": name, "filled_rows": F.count(col(name)), "top": top}
+
+    return (
+        _prepared(rows, folded)
+        .select(unfold(map(sketch, rows.columns)))
+        .select("column_name", F.inline("top").alias("value", "approx_rows"), "filled_rows")
+        .where(col("value").isNotNull() & (col("approx_rows") >= 0.75 * share * col("filled_rows")))
     )
-    return found.where(f"value IS NOT NULL AND approx_rows >= {0.75 * share}D * filled_rows")
+
+
+def _prepared(rows: DataFrame, prepare: Prepare) -> DataFrame:
+    return rows.withColumns({name: prepare(col(name)) for name in rows.columns})

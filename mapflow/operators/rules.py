@@ -5,220 +5,233 @@ Failures are values, not exceptions, so one pass finds every bad cell of every r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
+from mapflow.frames import local_frame, text_columns
 from mapflow.functions import casts
-from mapflow.functions.sql import aliased, compiled_apart, exprs, first_match, listed, literal, null, quoted
+from mapflow.functions.columns import col, cols, compiled_apart, first_match, named, null, text_array, text_literal
 from mapflow.functions.text import coded, folded, trim_setting, trimmed
 from mapflow.functions.types import Kind, SqlType
-from mapflow.operators.partitioning import join_lookup
+from mapflow.operators.partitioning import join_lookup, narrowed
 from mapflow.plans.mapping import ROW_NO, TEMPLATE_TOKEN, Mapping, Rule, RuleType
-from mapflow.session import local_frame
 
 FAILURE_COLUMNS = ("error_column", "error_kind", "error_value", "error_reason")
-IS_GOOD = "error_kind IS NULL"
-IS_FAILED = "error_kind IS NOT NULL"
 
-# A longer value map is joined like a lookup table instead of being tested code by code.
+# A longer value map is joined like a lookup table instead of being searched within the row.
 MAX_INLINE_CODES = 64
 
+Lookups = dict[str, DataFrame | None]
 
-def raw_of(rule: Rule) -> str:
+
+def is_good() -> Column:
+    return col("error_kind").isNull()
+
+
+def is_failed() -> Column:
+    return col("error_kind").isNotNull()
+
+
+def raw_of(rule: Rule) -> Column:
     """The column of :func:`apply_rules` with the untrimmed text that the rule started from."""
-    return quoted(f"_raw_{rule.target_column}")
+    return col(_name("raw", rule))
 
 
-def unmatched_of(rule: Rule) -> str:
-    """The column that tells whether a filled cell found no match, be there a fallback or not."""
-    return quoted(f"_unmatched_{rule.target_column}")
+def unmatched_of(rule: Rule) -> Column:
+    """Whether a filled cell found no match, be there a fallback or not."""
+    return col(_name("unmatched", rule)) if rule.matches_cells else F.lit(False)
 
 
-def fault_of(rule: Rule) -> str:
+def fault_of(rule: Rule) -> Column:
     """The column with the rule's own failure: ``cast``, ``unmapped``, ``lookup`` or null."""
-    return quoted(f"_fault_{rule.target_column}")
+    return col(_name("fault", rule))
 
 
-def reason_of(rule: Rule, mapping: Mapping) -> str:
+def reason_of(rule: Rule, mapping: Mapping) -> Column:
     """A sentence for the sender about a rule's failure, naming the value and what was wanted."""
-    is_lookup = rule.rule_type == RuleType.LOOKUP
-    place = f"{rule.lookup_table}.{rule.lookup_match_column}" if is_lookup else "the value map"
-    no_match = literal(f" is not in {place}")
-    no_cast = literal(f" gives no valid {mapping.column(rule.target_column).sql_type}")
-    mark = literal("'")
-    return f"concat({mark}, {raw_of(rule)}, {mark}, IF({fault_of(rule)} = 'cast', {no_cast}, {no_match}))"
+    return _reason(fault_of(rule), raw_of(rule), F.lit(_type_name(rule, mapping)), F.lit(_searched_place(rule)))
 
 
-def apply_rules(
-    source: DataFrame, mapping: Mapping, lookups: dict[str, DataFrame | None], keep: Sequence[str] = ()
-) -> DataFrame:
+def apply_rules(source: DataFrame, mapping: Mapping, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
     """Give each source row its rule results and its first failure. No row is added or lost.
 
     The result has ``row_no`` and the ``keep`` columns; one column per rule, named after its target,
-    cast but not yet rounded, and null where that rule fails; the columns named by :func:`raw_of`,
+    cast but not yet rounded, and null where that rule fails; the columns of :func:`raw_of`,
     :func:`unmatched_of` and :func:`fault_of`; and ``FAILURE_COLUMNS`` for the earliest failing rule.
     A lookup table that is absent or ``None`` is empty.
     """
-    carried = [quoted(name) for name in (ROW_NO, *keep)]
-    joins = _plan_joins(mapping, lookups)
-    keyed = [rules[0] for rules in joins]
+    carried = cols([ROW_NO, *keep])
+    joins = _group_by_join(mapping, lookups)
 
     # Only the join keys are prepared ahead of the joins, so that a shuffle carries no cell twice.
-    raw_cells = (f"{_raw_text(rule)} AS {raw_of(rule)}" for rule in mapping.rules)
-    cells = source.selectExpr(*carried, *raw_cells, *(_prepared(rule, _raw_text(rule)) for rule in keyed))
-    joined, matches = _join_tables(cells, joins, lookups)
-    in_row = [rule for rule in mapping.rules if rule.target_column not in matches]
-    prepared = joined.selectExpr("*", *(_prepared(rule, raw_of(rule)) for rule in in_row))
-    matches |= {rule.target_column: _find_in_row(rule) for rule in in_row}
-
-    values, faults = [], []
+    raw_cells = {_name("raw", rule): _raw_text(rule) for rule in mapping.rules}
+    join_keys = {_name("text", lead): _prepared(lead, _raw_text(lead)) for lead, *_ in joins}
+    joined, found = _join_tables(source.select(*carried, *named(raw_cells | join_keys)), joins, lookups)
+    in_row = [rule for rule in mapping.rules if rule not in found]
+    prepared = joined.withColumns({_name("text", rule): _prepared(rule, raw_of(rule)) for rule in in_row})
+    found |= {rule: _find_in_row(rule) for rule in in_row}
+
+    results, faults = {}, {}
     for rule in mapping.rules:
-        target, found = mapping.column(rule.target_column).type, matches[rule.target_column]
-        value, was_given = _result(rule, found, target)
-        given = quoted(f"_given_{rule.target_column}")
-        values += [f"{value} AS {quoted(rule.target_column)}", f"{was_given} AS {given}"]
-        values += [raw_of(rule), f"{found.unmatched} AS {unmatched_of(rule)}"]
-        faults.append(f"{_fault(rule, target, given)} AS {fault_of(rule)}")
-    judged = prepared.selectExpr(*carried, *values).selectExpr("*", *faults)
-    return judged.selectExpr("*", *aliased(_first_failure(mapping)))
-
-
-def _first_failure(mapping: Mapping) -> dict[str, str]:
-    """``FAILURE_COLUMNS`` for the earliest failing rule. A rule that accepts any text cannot be it."""
-    fallible = [
-        rule
-        for rule in mapping.rules
-        if _fails_unmatched(rule) or mapping.column(rule.target_column).type.kind is not Kind.TEXT
-    ]
-
-    def of_first(describe: Callable[[Rule], str]) -> str:
-        return compiled_apart(first_match((f"{fault_of(rule)} IS NOT NULL", describe(rule)) for rule in fallible))
+        target = mapping.column(rule.target_column).type
+        results |= _results(rule, found[rule], target)
+        faults[_name("fault", rule)] = _fault(rule, target)
+    judged = prepared.select(*carried, *cols(raw_cells), *named(results)).withColumns(faults)
+    return _with_first_failure(judged, mapping)
 
-    return {
-        "error_column": of_first(lambda rule: literal(rule.target_column)),
-        "error_kind": of_first(fault_of),
-        "error_value": of_first(raw_of),
-        "error_reason": of_first(lambda rule: reason_of(rule, mapping)),
-    }
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class _Found:
-    """What a rule finds for a row before the cast; ``None`` if it never finds anything."""
+    """What a rule finds for a row, before the cast. Only value maps and lookups can be ``unmatched``."""
 
-    value: str | None
-    unmatched: str = "false"
+    value: Column
+    unmatched: Column | None = None
     data_type: DataType = field(default_factory=StringType)
 
 
-def _text_column(rule: Rule) -> str:
-    return f"_text_{rule.target_column}"
+def _name(role: str, rule: Rule) -> str:
+    """The name of a rule's working column. Pre-flight keeps target columns from starting with an underscore."""
+    return f"_{role}_{rule.target_column}"
 
 
-def _raw_text(rule: Rule) -> str:
+def _raw_text(rule: Rule) -> Column:
     if rule.reads_source_column:
-        return quoted(rule.source_column)
+        return col(rule.source_column)
     if rule.rule_type == RuleType.EXPRESSION:
         # Splitting on the token leaves literal text at even places and column names at odd ones.
         pieces = enumerate(TEMPLATE_TOKEN.split(rule.expression_template or ""))
-        return f"concat_ws('', {', '.join(quoted(piece) if place % 2 else literal(piece) for place, piece in pieces)})"
-    return literal(rule.constant_value if rule.rule_type == RuleType.CONSTANT else None)
+        return F.concat_ws("", *(col(piece) if place % 2 else F.lit(piece) for place, piece in pieces))
+    return text_literal(rule.constant_value if rule.rule_type == RuleType.CONSTANT else None)
 
 
-def _prepared(rule: Rule, raw: str) -> str:
-    """The rule's text column: its raw text in the form in which it is matched or cast."""
+def _prepared(rule: Rule, raw: Column) -> Column:
+    """The rule's raw text in the form in which it is matched or cast."""
     prepare = {RuleType.VALUE_MAP: coded, RuleType.LOOKUP: folded}.get(rule.rule_type, trimmed)
-    return f"{compiled_apart(prepare(raw))} AS {quoted(_text_column(rule))}"
+    return compiled_apart(prepare(raw))
 
 
 def _find_in_row(rule: Rule) -> _Found:
-    """The result of a rule that needs no join."""
-    text = quoted(_text_column(rule))
-    if rule.rule_type == RuleType.NULL:
-        return _Found(None)
+    """The result of a rule that needs no join. A lookup gets here if its table is absent."""
+    text = col(_name("text", rule))
     if not rule.matches_cells:
         return _Found(text)
-    codes = rule.codes if rule.rule_type == RuleType.VALUE_MAP else {}
-    if not codes:
-        return _Found(None, f"{text} IS NOT NULL")
-    value = first_match((f"{text} = {literal(code)}", literal(trim_setting(to))) for code, to in codes.items())
-    return _Found(value, f"({text} IS NOT NULL AND {text} NOT IN ({listed(codes)}))")
+    if rule.rule_type == RuleType.LOOKUP or not rule.codes:
+        return _Found(null("string"), text.isNotNull())
+    translations = F.map_from_arrays(text_array(rule.codes), text_array(map(trim_setting, rule.codes.values())))
+    return _Found(compiled_apart(F.try_element_at(translations, text)), text.isNotNull() & ~text.isin(*rule.codes))
 
 
-def _plan_joins(mapping: Mapping, lookups: dict[str, DataFrame | None]) -> list[list[Rule]]:
+def _group_by_join(mapping: Mapping, lookups: Lookups) -> list[list[Rule]]:
     """The rules served by each join: lookups, and long value maps. Those that match the same columns share one."""
-    shared: dict[tuple, list[Rule]] = {}
+    groups = defaultdict(list)
     for rule in mapping.rules:
         if rule.rule_type == RuleType.LOOKUP and lookups.get(rule.lookup_table) is not None:
-            shared.setdefault((rule.source_column, rule.lookup_table, rule.lookup_match_column), []).append(rule)
+            groups[rule.source_column, rule.lookup_table, rule.lookup_match_column].append(rule)
         elif rule.rule_type == RuleType.VALUE_MAP and len(rule.codes) > MAX_INLINE_CODES:
-            shared[(rule.target_column,)] = [rule]
-    return list(shared.values())
+            groups[rule].append(rule)
+    return list(groups.values())
 
 
-def _join_tables(
-    cells: DataFrame, joins: list[list[Rule]], lookups: dict[str, DataFrame | None]
-) -> tuple[DataFrame, dict[str, _Found]]:
-    """The cells with what each join finds for them, and where that is, by target column."""
-    joined, matches = cells, {}
+def _join_tables(cells: DataFrame, joins: list[list[Rule]], lookups: Lookups) -> tuple[DataFrame, dict[Rule, _Found]]:
+    """The cells with what each join finds for them, and where that is for each rule."""
+    joined, found = cells, {}
     for rules in joins:
         lead = rules[0]
-        key, hit = _text_column(lead), f"_hit_{lead.target_column}"
-        names = [f"_found_{rule.target_column}" for rule in rules]
+        key, hit = _name("text", lead), _name("hit", lead)
         if lead.rule_type == RuleType.LOOKUP:
-            returns = {name: rule.lookup_return_column for name, rule in zip(names, rules)}
-            entries = _lookup_entries(lookups[lead.lookup_table], lead.lookup_match_column, returns, key, hit)
+            entries = _lookup_entries(lookups[lead.lookup_table], rules)
         else:
-            pairs = ({"code": code, "to": trim_setting(to), "hit": True} for code, to in lead.codes.items())
-            entries = local_frame(cells.sparkSession, pairs, "code string, to string, hit boolean")
-            entries = entries.toDF(key, *names, hit)
-        joined = join_lookup(joined, entries, [key], ROW_NO, key_rows=cells)
-        unmatched = f"({quoted(key)} IS NOT NULL AND {quoted(hit)} IS NULL)"
-        for name, rule in zip(names, rules):
-            matches[rule.target_column] = _Found(quoted(name), unmatched, entries.schema[name].dataType)
-    return joined, matches
-
-
-def _lookup_entries(table: DataFrame, match: str, returns: dict[str, str], key: str, hit: str) -> DataFrame:
-    """One row per folded key, taken from the row with the highest id, which is the first column."""
-
-    def is_text(column: str) -> bool:
-        return isinstance(table.schema[column].dataType, StringType)
-
-    def winner(column: str) -> str:
-        value = trimmed(quoted(column)) if is_text(column) else quoted(column)
-        return f"max_by({value}, {quoted(table.columns[0])})"
-
-    text = quoted(match) if is_text(match) else casts.plain_text(quoted(match))
-    values = {**{name: winner(column) for name, column in returns.items()}, hit: "true"}
-    return table.groupBy(*exprs(f"{folded(text)} AS {quoted(key)}")).agg(*exprs(*aliased(values)))
-
-
-def _result(rule: Rule, found: _Found, target: SqlType) -> tuple[str, str]:
-    """The cast value, and whether there was anything to cast."""
-    value, was_given = null(target.stored), "false"
-    if found.value:
-        value = casts.from_value(found.value, found.data_type, target)
-        value = value if value == found.value else compiled_apart(value)
-        was_given = f"({found.value}) IS NOT NULL"
-    default = trim_setting(rule.unmapped_default) if rule.matches_cells and rule.allow_unmapped else None
-    if default is None:
-        return value, was_given
-    fallback = casts.from_text(literal(default), target)
-    return f"IF({found.unmatched}, {fallback}, {value})", f"({found.unmatched} OR {was_given})"
-
-
-def _fails_unmatched(rule: Rule) -> bool:
+            pairs = ({"code": code, "hit": True, "to": trim_setting(to)} for code, to in lead.codes.items())
+            entries = local_frame(cells.sparkSession, pairs, "code string, hit boolean, to string")
+        entries = entries.toDF(key, hit, *(_name("found", rule) for rule in rules))
+        joined = join_lookup(joined, narrowed(entries, cells, [key]), [key], ROW_NO, key_rows=cells)
+        unmatched = col(key).isNotNull() & col(hit).isNull()
+        for rule, returned in zip(rules, entries.schema[2:]):
+            found[rule] = _Found(col(returned.name), unmatched, returned.dataType)
+    return joined, found
+
+
+def _lookup_entries(table: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Each folded key, a mark of a hit, and what the rules return from its row with the highest id.
+
+    The id is the table's first column. The mark tells a hit that holds null from a miss.
+    """
+    texts, row_id = text_columns(table), col(table.columns[0])
+    returned = (rule.lookup_return_column for rule in rules)
+    winners = (F.max_by(trimmed(col(name)) if name in texts else col(name), row_id) for name in returned)
+    key = folded(casts.plain_text(col(rules[0].lookup_match_column)))
+    return table.groupBy(key.alias("_key")).agg(F.lit(True), *winners)
+
+
+def _results(rule: Rule, found: _Found, target: SqlType) -> dict[str, Column]:
+    """The rule's cast value, whether there was anything to cast, and whether its cell went unmatched."""
+    value, was_given = casts.from_value(found.value, found.data_type, target), found.value.isNotNull()
+    if value is not found.value:
+        value = compiled_apart(value)
+    if found.unmatched is None:
+        return {rule.target_column: value, _name("given", rule): was_given}
+    if rule.allow_unmapped and (default := trim_setting(rule.unmapped_default)):
+        value = F.when(found.unmatched, casts.from_text(F.lit(default), target)).otherwise(value)
+        was_given |= found.unmatched
+    return {rule.target_column: value, _name("given", rule): was_given, _name("unmatched", rule): found.unmatched}
+
+
+def _needs_match(rule: Rule) -> bool:
     return rule.matches_cells and not rule.allow_unmapped
 
 
-def _fault(rule: Rule, target: SqlType, was_given: str) -> str:
+def _fault(rule: Rule, target: SqlType) -> Column:
     branches = []
-    if _fails_unmatched(rule):
-        branches.append((unmatched_of(rule), "'lookup'" if rule.rule_type == RuleType.LOOKUP else "'unmapped'"))
+    if _needs_match(rule):
+        branches.append((unmatched_of(rule), "lookup" if rule.rule_type == RuleType.LOOKUP else "unmapped"))
     if target.kind is not Kind.TEXT:
-        branches.append((f"{was_given} AND {quoted(rule.target_column)} IS NULL", "'cast'"))
-    return first_match(branches)
+        branches.append((col(_name("given", rule)) & col(rule.target_column).isNull(), "cast"))
+    return first_match(branches, null("string"))
+
+
+def _with_first_failure(judged: DataFrame, mapping: Mapping) -> DataFrame:
+    """Add ``FAILURE_COLUMNS`` for the earliest failing rule. A rule that accepts any text cannot be it."""
+    fallible = [
+        rule
+        for rule in mapping.rules
+        if _needs_match(rule) or mapping.column(rule.target_column).type.kind is not Kind.TEXT
+    ]
+    has_failed = [fault_of(rule).isNotNull() for rule in fallible]
+    located = judged.withColumns(
+        {
+            "_failed_rule": compiled_apart(first_match(zip(has_failed, range(len(fallible))), null("int"))),
+            "error_kind": F.coalesce(*map(fault_of, fallible), null("string")),
+            "error_value": compiled_apart(first_match(zip(has_failed, map(raw_of, fallible)), null("string"))),
+        }
+    )
+
+    def of_failed_rule(texts: list[str]) -> Column:
+        return F.get(text_array(texts), col("_failed_rule"))
+
+    type_name = of_failed_rule([_type_name(rule, mapping) for rule in fallible])
+    place = of_failed_rule([_searched_place(rule) for rule in fallible])
+    return located.withColumns(
+        {
+            "error_column": of_failed_rule([rule.target_column for rule in fallible]),
+            "error_reason": compiled_apart(_reason(col("error_kind"), col("error_value"), type_name, place)),
+        }
+    )
+
+
+def _type_name(rule: Rule, mapping: Mapping) -> str:
+    return mapping.column(rule.target_column).sql_type
+
+
+def _searched_place(rule: Rule) -> str:
+    return f"{rule.lookup_table}.{rule.lookup_match_column}" if rule.rule_type == RuleType.LOOKUP else "the value map"
+
+
+def _reason(kind: Column, value: Column, type_name: Column, place: Column) -> Column:
+    no_cast = F.format_string("'%s' gives no valid %s", value, type_name)
+    no_match = F.format_string("'%s' is not in %s", value, place)
+    return F.when(kind == "cast", no_cast).when(kind.isNotNull(), no_match)

@@ -7,30 +7,30 @@ from collections.abc import Sequence
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import exprs, literal, quoted, text_array
+from mapflow.functions.columns import col, cols, struct_of, text_array
 
 # Tokens are hashed, so a model has this many weights per label however much data there is.
 HASHED_FEATURES = 1 << 16
 
 
-def name_tokens(name: str) -> str:
+def name_tokens(name: Column) -> Column:
     """What tells kinds of folded names apart: their words and marks, their ends, and their pattern."""
-    text = f"coalesce({name}, '')"
-    words = f"regexp_extract_all({text}, {literal(r'[\p{L}\p{M}]+|[^\p{L}\p{M}\s]')}, 0)"
-    pattern = f"regexp_replace({text}, {literal(r'[\p{L}\p{M}]{4,}')}, 'w')"
-    ends = f"concat('^', substring_index({text}, ' ', 1)), concat(substring_index({text}, ' ', -1), '^')"
-    return f"concat({words}, array({ends}, concat('~', {pattern})))"
+    text = F.coalesce(name, F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+|[^\p{L}\p{M}\s]"), 0)
+    first, last = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
+    return F.concat(words, _tagged(first=first, last=last, pattern=F.regexp_replace(text, r"[\p{L}\p{M}]{4,}", "w")))
 
 
-def cell_tokens(text: str) -> str:
+def cell_tokens(text: Column) -> Column:
     """What tells kinds of columns apart: a trimmed cell's shape, its length and its words."""
     shape = text
     for run, symbol in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), (r"\d+", "9")):
-        shape = f"regexp_replace({shape}, {literal(run)}, '{symbol}')"
-    words = f"regexp_extract_all(lower({text}), {literal(r'\p{L}+')}, 0)"
-    return f"concat({words}, array(concat('~', {shape}), concat('#', string(length({text})))))"
+        shape = F.regexp_replace(shape, run, symbol)
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+    return F.concat(words, _tagged(shape=shape, length=F.length(text).cast("string")))
 
 
 def suggest(examples: DataFrame, labels: Sequence[str], subject: Sequence[str]) -> DataFrame:
@@ -44,17 +44,19 @@ def suggest(examples: DataFrame, labels: Sequence[str], subject: Sequence[str])
     seen = sorted(row.known for row in training.select("known").distinct().collect())
     if len(seen) > 1:
         hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES)
-        labelled = training.selectExpr("tokens", f"double(array_position({text_array(seen)}, known) - 1) AS label")
-        model = NaiveBayes(smoothing=0.5, predictionCol="").fit(hashing.transform(labelled))
+        numbered = training.withColumn("label", F.array_position(text_array(seen), col("known")) - 1.0)
+        model = NaiveBayes(smoothing=0.5, predictionCol="").fit(hashing.transform(numbered))
         scored = model.transform(hashing.transform(others)).withColumn("odds", vector_to_array("probability"))
     else:
         seen = seen or list(labels)
-        scored = others.selectExpr("*", f"array_repeat({1 / len(seen)}D, {len(seen)}) AS odds")
-
-    ranked = ", ".join(
-        f"struct(avg(odds[{no}]) AS confidence, {literal(label)} AS suggested)" for no, label in enumerate(seen)
-    )
-    judged = scored.groupBy(*exprs(*map(quoted, subject), "known")).agg(*exprs(f"array_max(array({ranked})) AS best"))
-    return judged.selectExpr(
-        *map(quoted, subject), "known", "best.suggested", "least(best.confidence, 1D) AS confidence"
-    )
+        scored = others.withColumn("odds", F.lit([1 / len(seen)] * len(seen)))
+
+    choices = (struct_of({"confidence": F.avg(col("odds")[no]), "suggested": label}) for no, label in enumerate(seen))
+    judged = scored.groupBy(*cols(subject), "known").agg(F.array_max(F.array(*choices)).alias("best"))
+    confidence = F.least(col("best")["confidence"], F.lit(1.0))
+    return judged.select(*cols(subject), "known", "best.suggested", confidence.alias("confidence"))
+
+
+def _tagged(**features: Column) -> Column:
+    """Tokens of the form ``name=value``, which no word can be taken for."""
+    return F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in features.items()))

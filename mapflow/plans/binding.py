@@ -8,17 +8,19 @@ from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mapflow.errors import Problem, Rejected, require_none
-from mapflow.functions.sql import aliased, null, quoted
+from mapflow.frames import as_schema, text_columns
+from mapflow.functions.columns import col, cols, named
 from mapflow.operators.limits import apply_limits
 from mapflow.operators.partitioning import spread
-from mapflow.operators.rules import apply_rules
+from mapflow.operators.rules import Lookups, apply_rules
 from mapflow.plans import preflight
 from mapflow.plans.mapping import ROW_NO, Mapping, Rule, TargetColumn
 from mapflow.plans.registry import Registry
-from mapflow.session import Result, as_schema, concurrently, text_columns
+from mapflow.session import Result, concurrently
 from mapflow.sources.storage import Written
 from mapflow.sources.tables import Snapshot, Table
 from mapflow.sources.warehouse import Warehouse
@@ -31,7 +33,7 @@ class Plan:
     warehouse: Warehouse
     mapping: Mapping
     staged: DataFrame
-    lookups: dict[str, DataFrame | None]
+    lookups: Lookups
     target_table: Table
     target_snapshot: Snapshot
 
@@ -58,15 +60,13 @@ class Plan:
         """Each source row as it would be stored, with its first failure of a rule or a limit."""
         return apply_limits(self.derived(*keep), self.mapping, self.target, keep)
 
-    def as_target(self, rows: DataFrame, *extra: str) -> DataFrame:
-        """Rows in the target's column order and types, followed by ``extra`` expressions."""
-
-        def cell(name: str, data_type: str) -> str:
-            return f"CAST({quoted(name)} AS {data_type})" if name in rows.columns else null(data_type)
-
-        fields = self.target_snapshot.schema
-        cells = {field.name: cell(field.name, field.dataType.simpleString()) for field in fields}
-        return rows.selectExpr(*aliased(cells), *(expression for expression in extra if expression not in cells))
+    def as_target(self, rows: DataFrame, *kept: str, **added: Any) -> DataFrame:
+        """Rows in the target's column order and types, then the ``kept`` columns and the ``added`` values."""
+        cells = {
+            field.name: (col(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType)
+            for field in self.target_snapshot.schema
+        }
+        return rows.select(*named(cells), *cols(name for name in kept if name not in cells), *named(added))
 
     def publish(self, part: Written, **options: Any) -> None:
         """Publish rows to the target, provided that nothing else has changed it since it was bound."""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
+from mapflow.frames import text_columns
 from mapflow.plans.mapping import Mapping, Rule, TargetColumn
 from mapflow.plans.registry import Registry
-from mapflow.session import text_columns
 from mapflow.sources.warehouse import Warehouse
 
 UNDECIDED = "UNDECIDED"

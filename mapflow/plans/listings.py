@@ -2,76 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from mapflow.functions.columns import col, first_match, null
+from mapflow.plans.mapping import RuleType
 
 
 def list_mappings(registry: DataFrame) -> DataFrame:
     """One row per mapping: its tables, filter, key, translations and discarded columns."""
-    pairs = """
-        array_sort(flatten(transform(column_rules, rule -> transform(
-            coalesce(rule.value_map, array()),
-            pair -> concat(pair.source_value, '=', coalesce(pair.target_value, ''))))))"""
-    return registry.selectExpr(
+    pairs = F.flatten(F.array_compact("column_rules.value_map"))
+    texts = F.transform(pairs, lambda pair: _text(pair["source_value"], "=", F.ifnull(pair["target_value"], F.lit(""))))
+    return registry.select(
         "mapping_name",
         "source_table",
         "target_table",
-        "coalesce(row_filter, '(all rows)') AS row_filter",
-        "size(column_rules) AS rule_count",
-        f"{pairs} AS value_pairs",
+        F.coalesce("row_filter", F.lit("(all rows)")).alias("row_filter"),
+        F.size("column_rules").alias("rule_count"),
+        F.array_sort(texts).alias("value_pairs"),
         "validation_key",
-        "size(aggregate_checks) AS check_count",
-        "discarded" if "discarded" in registry.columns else "CAST(NULL AS array<string>) AS discarded",
+        F.size("aggregate_checks").alias("check_count"),
+        "discarded" if "discarded" in registry.columns else null("array<string>").alias("discarded"),
     )
 
 
 def list_rules(registry: DataFrame) -> DataFrame:
     """One row per rule and translation; a rule without translations has one row."""
-    detail = """
-        CASE rule.rule_type
-            WHEN 'DIRECT' THEN concat('from ', rule.source_column)
-            WHEN 'VALUE_MAP' THEN concat('from ', rule.source_column, ' via value map')
-            WHEN 'LOOKUP' THEN concat('from ', rule.source_column, ' via ', rule.lookup_table, '.',
-                                      rule.lookup_match_column, ' -> ', rule.lookup_return_column)
-            WHEN 'CONSTANT' THEN concat('= ', rule.constant_value)
-            WHEN 'EXPRESSION' THEN concat('= ', rule.expression_template)
-            WHEN 'NULL' THEN '(deliberately empty)'
-        END"""
-    unmapped = """
-        IF(rule.allow_unmapped,
-           concat('fallback: ', coalesce(rule.unmapped_default, 'NULL')),
-           'no fallback (unmapped values fail the row)')"""
-    return registry.selectExpr("mapping_name", "posexplode(column_rules) AS (place, rule)").selectExpr(
+    source = _text("from ", col("source_column"))
+    searched = _text(col("lookup_table"), ".", col("lookup_match_column"))
+    details = {
+        RuleType.DIRECT: source,
+        RuleType.VALUE_MAP: _text(source, " via value map"),
+        RuleType.LOOKUP: _text(source, " via ", searched, " -> ", col("lookup_return_column")),
+        RuleType.CONSTANT: _text("= ", col("constant_value")),
+        RuleType.EXPRESSION: _text("= ", col("expression_template")),
+        RuleType.NULL: "(deliberately empty)",
+    }
+    detail = first_match(((col("rule_type") == kind, text) for kind, text in details.items()), null("string"))
+    fallback = _text("fallback: ", F.coalesce("unmapped_default", F.lit("NULL")))
+    if_unmapped = F.when(col("allow_unmapped"), fallback).otherwise("no fallback (unmapped values fail the row)")
+    rules = registry.select("mapping_name", F.posexplode("column_rules").alias("place", "rule")).select("*", "rule.*")
+    return rules.select(
         "mapping_name",
-        "place + 1 AS rule_no",
-        "rule.target_column",
-        "rule.rule_type",
-        f"{detail} AS detail",
-        f"{unmapped} AS unmapped_behaviour",
-        "inline_outer(rule.value_map)",
+        (col("place") + 1).alias("rule_no"),
+        "target_column",
+        "rule_type",
+        detail.alias("detail"),
+        if_unmapped.alias("unmapped_behaviour"),
+        F.inline_outer("value_map"),
     )
 
 
 def list_checks(registry: DataFrame) -> DataFrame:
     """One row per declared check."""
-    return registry.selectExpr("mapping_name", "inline(aggregate_checks)")
+    return registry.select("mapping_name", F.inline("aggregate_checks"))
 
 
 def list_coverage(registry: DataFrame) -> DataFrame:
     """For each target column, whether validation looks at it, so that a gap is a visible decision."""
-    columns = registry.selectExpr(
-        "mapping_name", "column_rules", "validation_key", "posexplode(target_columns) AS (place, target)"
-    ).selectExpr("*", "get(filter(column_rules, each -> each.target_column = target.column_name), 0) AS rule")
-    coverage = """
-        CASE WHEN target.is_identity THEN 'no validation required'
-             WHEN rule IS NULL THEN 'not validated'
-             WHEN array_contains(validation_key, target.column_name) THEN 'identifying key'
-             ELSE 'compared'
-        END"""
-    return columns.selectExpr(
+    name = F.col("target.column_name")
+    rule = F.get(F.filter("column_rules", lambda each: each["target_column"] == name), 0)
+    coverage = (
+        F.when(F.col("target.is_identity"), "no validation required")
+        .when(rule.isNull(), "not validated")
+        .when(F.array_contains("validation_key", name), "identifying key")
+        .otherwise("compared")
+    )
+    return registry.select("*", F.posexplode("target_columns").alias("place", "target")).select(
         "mapping_name",
-        "place + 1 AS column_no",
+        (col("place") + 1).alias("column_no"),
         "target.column_name",
         "target.sql_type",
-        "rule.rule_type",
-        f"{coverage} AS coverage",
+        rule["rule_type"].alias("rule_type"),
+        coverage.alias("coverage"),
     )
+
+
+def _text(*pieces: Column | str) -> Column:
+    """Columns and literal text joined; null if any piece is."""
+    return F.concat(*map(F.lit, pieces))

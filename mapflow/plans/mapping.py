@@ -12,7 +12,7 @@ from decimal import Decimal
 from enum import StrEnum
 from typing import Any
 
-from mapflow.functions.sql import quoted
+from mapflow.functions.columns import quoted
 from mapflow.functions.text import trim_setting
 from mapflow.functions.types import SqlType
 
@@ -227,6 +227,10 @@ class Mapping:
         direct = (rule.target_column for rule in self.rules if rule.rule_type == RuleType.DIRECT)
         return [name for name in direct if name in numeric]
 
+    @property
+    def value_maps(self) -> list[Rule]:
+        return [rule for rule in self.rules if rule.rule_type == RuleType.VALUE_MAP]
+
     @property
     def lookups(self) -> list[Rule]:
         return [rule for rule in self.rules if rule.rule_type == RuleType.LOOKUP]

@@ -8,8 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from mapflow.errors import Problem, require_none
+from mapflow.frames import empty_frame
 from mapflow.plans.mapping import ROW_NO, Mapping, Rule, RuleType
-from mapflow.session import empty_frame
 
 # Columns that travel beside the target's own while rows are mapped.
 RESERVED_COLUMNS = (ROW_NO, "error_column", "error_kind", "error_value", "error_reason")

@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from mapflow.errors import Problem, Rejected
+from mapflow.frames import empty_frame, text_columns
 from mapflow.plans.mapping import Mapping
-from mapflow.session import empty_frame, text_columns
 from mapflow.sources.warehouse import Area, Warehouse
 
 REGISTRY_TABLE = "mapping_registry"

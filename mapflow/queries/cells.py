@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mapflow.functions import casts
+from mapflow.functions.columns import col, named
 from mapflow.functions.text import is_filled, trimmed
 from mapflow.operators.ordering import number_by_id
 from mapflow.operators.rules import raw_of, unmatched_of
@@ -16,53 +18,63 @@ from mapflow.plans.preflight import filter_rows
 from mapflow.queries.register import staged
 from mapflow.sources.warehouse import Warehouse
 
+UNITS_TYPE = "decimal(20,4)"
+
 
 def cast_text(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction descriptions as a text column would take them, with how much padding each one loses."""
-    texts = staged(Warehouse(spark, folder), "stg_transactions").selectExpr("*", f"{trimmed('description')} AS as_text")
-    return texts.selectExpr(
+    transactions = staged(Warehouse(spark, folder), "stg_transactions")
+    return transactions.withColumn("as_text", trimmed(col("description"))).select(
         "row_no",
-        "IF(as_text IS NULL, 'blank', 'ok') AS outcome",
+        F.when(col("as_text").isNull(), "blank").otherwise("ok").alias("outcome"),
         "as_text",
-        "coalesce(length(description), 0) - coalesce(length(as_text), 0) AS trimmed_chars",
+        (F.zeroifnull(F.length("description")) - F.zeroifnull(F.length("as_text"))).alias("trimmed_chars"),
     )
 
 
 def cast_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction units as integer, exact and floating numbers, telling blanks and invalid text apart."""
-    whole = casts.is_whole("value")
-    return _cast(spark, folder, "units", casts.number).selectExpr(
+    value = col("value")
+    is_whole = casts.is_whole(value)
+    return _cast(spark, folder, "units", casts.number).select(
         "row_no",
-        _outcome(f"IF({whole}, 'whole', 'fraction')"),
-        f"IF({whole}, TRY_CAST(value AS int), NULL) AS as_integer",
-        "TRY_CAST(value AS decimal(20,4)) AS as_numeric",
-        "double(value) AS as_double",
+        _outcome(F.when(is_whole, "whole").otherwise("fraction")),
+        F.when(is_whole, value.try_cast("int")).alias("as_integer"),
+        value.try_cast(UNITS_TYPE).alias("as_numeric"),
+        value.cast("double").alias("as_double"),
     )
 
 
 def cast_booleans(spark: SparkSession, folder: str) -> DataFrame:
     """The many spellings of yes and no in the holder flags, as booleans."""
-    flags = (f"{trimmed(name)} AS {name}" for name in ("drp_flag", "initial_allocation_flag"))
-    holders = Warehouse(spark, folder).read("stg_shareholders").selectExpr("row_no", *flags)
-    cells = holders.unpivot("row_no", None, "column_name", "text").selectExpr("*", f"{casts.boolean('text')} AS value")
-    return cells.selectExpr("row_no", "column_name", "value AS flag", _outcome())
+    flags = {name: trimmed(col(name)) for name in ("drp_flag", "initial_allocation_flag")}
+    return (
+        Warehouse(spark, folder)
+        .read("stg_shareholders")
+        .select("row_no", *named(flags))
+        .unpivot("row_no", list(flags), "column_name", "text")
+        .withColumn("value", casts.boolean(col("text")))
+        .select("row_no", "column_name", col("value").alias("flag"), _outcome())
+    )
 
 
 def cast_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Trade dates with the format that read them, flagging those whose day and month could be swapped."""
-    reads_both_ways = " AND ".join(casts.has_format("text", layout) for layout in ("d/m/Y", "m/d/Y"))
-    return _cast(spark, folder, "txn_date", casts.date).selectExpr(
+    text, day = col("text"), col("value")
+    reads_both_ways = casts.has_format(text, "d/m/Y") & casts.has_format(text, "m/d/Y")
+    return _cast(spark, folder, "txn_date", casts.date).select(
         "row_no",
         _outcome(),
-        "value AS parsed_date",
-        f"IF(value IS NULL, NULL, {casts.date_format_no('text')}) AS format_no",
-        f"value IS NOT NULL AND {reads_both_ways} AND day(value) != month(value) AS is_ambiguous",
+        day.alias("parsed_date"),
+        F.when(day.isNotNull(), casts.date_format_no(text)).alias("format_no"),
+        (day.isNotNull() & reads_both_ways & (F.day(day) != F.month(day))).alias("is_ambiguous"),
     )
 
 
 def cast_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Trade dates as they would load into a timestamp column."""
-    return _cast(spark, folder, "txn_date", casts.timestamp).selectExpr("row_no", _outcome(), "value AS parsed_at")
+    moments = _cast(spark, folder, "txn_date", casts.timestamp)
+    return moments.select("row_no", _outcome(), col("value").alias("parsed_at"))
 
 
 def value_map_fallback(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,12 +82,12 @@ def value_map_fallback(spark: SparkSession, folder: str) -> DataFrame:
     pairs = [("Email", "E"), (" POST ", "P"), ("none", None)]
     strict = Rule.translate("strict_value", "communication_preference", pairs)
     lenient = Rule.translate("fallback_value", "communication_preference", pairs).with_fallback("P")
-    return try_rules(Warehouse(spark, folder), "stg_shareholders", {strict: "text", lenient: "text"}).selectExpr(
+    return try_rules(Warehouse(spark, folder), "stg_shareholders", {strict: "text", lenient: "text"}).select(
         "row_no",
         _match_outcome(strict, "mapped", "unmapped"),
         "strict_value",
         "fallback_value",
-        f"IF({unmatched_of(strict)}, {raw_of(strict)}, NULL) AS rejected_value",
+        F.when(unmatched_of(strict), raw_of(strict)).alias("rejected_value"),
     )
 
 
@@ -86,10 +98,10 @@ def lookup_fallback(spark: SparkSession, folder: str) -> DataFrame:
         for column, default in (("shareholder_id", "-1"), ("communication_preference", "P"))
     )
     resolved = try_rules(Warehouse(spark, folder), "stg_transactions", {holder: "bigint", preference: "text"})
-    return resolved.selectExpr(
+    return resolved.select(
         "row_no",
         _match_outcome(holder, "hit", "fallback"),
-        "bigint(shareholder_id) AS shareholder_id",
+        col("shareholder_id").cast("bigint"),
         "communication_preference",
     )
 
@@ -107,12 +119,12 @@ def lookup_typed_results(spark: SparkSession, folder: str) -> DataFrame:
         of_issuer("outstanding_count", "shares_outstanding"): "bigint",
         Rule.lookup("last_delivery", "holder", "stg_transactions", "holder", "landed_at"): "date",
     }
-    return try_rules(Warehouse(spark, folder), "stg_holdings", rules).selectExpr(
+    return try_rules(Warehouse(spark, folder), "stg_holdings", rules).select(
         "row_no",
         "listed_text",
         "listed_at",
         "outstanding_text",
-        "TRY_CAST(outstanding_count AS bigint) AS outstanding_count",
+        col("outstanding_count").try_cast("bigint"),
         "last_delivery",
     )
 
@@ -124,9 +136,9 @@ def expression_template(spark: SparkSession, folder: str) -> DataFrame:
         Rule.expression("memo", "{description} {txn_type}"): "text",
         Rule.expression("cents", "{units}e2"): "numeric(20,4)",
     }
-    stored = "TRY_CAST(cents AS decimal(20,4))"
-    return try_rules(Warehouse(spark, folder), "stg_transactions", rules).selectExpr(
-        "row_no", "trade_ref", "memo", f"{stored} AS unit_cents", f"{stored} IS NULL AS cents_failed"
+    stored = col("cents").try_cast(UNITS_TYPE)
+    return try_rules(Warehouse(spark, folder), "stg_transactions", rules).select(
+        "row_no", "trade_ref", "memo", stored.alias("unit_cents"), stored.isNull().alias("cents_failed")
     )
 
 
@@ -137,18 +149,17 @@ def filtered_row_positions(spark: SparkSession, folder: str) -> DataFrame:
     return number_by_id(kept, "row_no", "scan_position").select("row_no", "scan_position", "txn_id", "units")
 
 
-def _cast(spark: SparkSession, folder: str, column: str, cast: Callable[[str], str]) -> DataFrame:
+def _cast(spark: SparkSession, folder: str, column: str, cast: Callable[[Column], Column]) -> DataFrame:
     """A column of the transaction extract as trimmed ``text`` and cast ``value``."""
-    texts = staged(Warehouse(spark, folder), "stg_transactions").selectExpr("row_no", f"{trimmed(column)} AS text")
-    return texts.selectExpr("*", f"{cast('text')} AS value")
+    texts = staged(Warehouse(spark, folder), "stg_transactions").select("row_no", trimmed(col(column)).alias("text"))
+    return texts.withColumn("value", cast(col("text")))
 
 
-def _outcome(if_cast: str = "'ok'") -> str:
-    return f"CASE WHEN text IS NULL THEN 'blank' WHEN value IS NULL THEN 'invalid' ELSE {if_cast} END AS outcome"
+def _outcome(if_cast: Column | str = "ok") -> Column:
+    outcome = F.when(col("text").isNull(), "blank").when(col("value").isNull(), "invalid").otherwise(if_cast)
+    return outcome.alias("outcome")
 
 
-def _match_outcome(rule: Rule, matched: str, unmatched: str) -> str:
-    filled = is_filled(raw_of(rule))
-    return (
-        f"CASE WHEN {unmatched_of(rule)} THEN '{unmatched}' WHEN {filled} THEN '{matched}' ELSE 'blank' END AS outcome"
-    )
+def _match_outcome(rule: Rule, matched: str, unmatched: str) -> Column:
+    outcome = F.when(unmatched_of(rule), unmatched).when(is_filled(raw_of(rule)), matched).otherwise("blank")
+    return outcome.alias("outcome")

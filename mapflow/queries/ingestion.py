@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mapflow.frames import text_columns
+from mapflow.functions.columns import col
 from mapflow.jobs import ingest
 from mapflow.jobs.deliveries import load_deliveries
 from mapflow.jobs.logs import INGESTION_LOG
@@ -11,7 +14,6 @@ from mapflow.operators.drift import schema_drift
 from mapflow.plans.preflight import rule_problems
 from mapflow.plans.registry import Registry
 from mapflow.queries.register import EXTRACTS, LANDING_FILES
-from mapflow.session import text_columns
 from mapflow.sources import landing
 from mapflow.sources.csv_files import parse_csv_files
 from mapflow.sources.warehouse import Warehouse
@@ -55,8 +57,9 @@ def ingest_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Convert and stage all delivered workbooks, and return their sheets row by row, header included."""
     trial = Warehouse(spark, folder).sandbox()
     ingestion = ingest.ingest_workbooks(trial, trial.read(LANDING_FILES))
-    headers = ingestion.files.where("reason IS NULL").selectExpr("file_path", "1L AS sheet_row", "raw_headers AS cells")
-    return headers.unionByName(ingestion.records.selectExpr("file_path", "record_no + 1 AS sheet_row", "cells"))
+    headers = ingestion.files.where("reason IS NULL").select("file_path", F.lit(1), "raw_headers")
+    records = ingestion.records.select("file_path", col("record_no") + 1, "cells")
+    return headers.union(records).toDF("file_path", "sheet_row", "cells")
 
 
 def ingestion_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,12 +94,12 @@ def files_to_production(spark: SparkSession, folder: str) -> DataFrame:
     """Take the delivered transaction files all the way to the ledger, each file all or nothing."""
     trial = Warehouse(spark, folder).sandbox()
     verdicts = load_deliveries(trial, trial.read(LANDING_FILES), Registry(trial)["transactions_to_prod"])
-    return verdicts.selectExpr(
+    return verdicts.select(
         "file_path",
         "outcome",
         "source_rows",
         "failed_rows",
         "inserted_rows",
-        "CAST(total_units AS decimal(38,4)) AS inserted_units",
-        "first_id AS first_transaction_id",
+        col("total_units").cast("decimal(38,4)").alias("inserted_units"),
+        col("first_id").alias("first_transaction_id"),
     )

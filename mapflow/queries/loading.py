@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import literal, text_array
+from mapflow.frames import local_frame, union_labelled
+from mapflow.functions.columns import col, text_array
 from mapflow.jobs import merge
 from mapflow.jobs.chain import run_chain
-from mapflow.jobs.load import EXIT_CODES, REJECTED, Load, load, load_each_apart
+from mapflow.jobs.load import Load, load, load_each_apart
 from mapflow.jobs.logs import RUN_LOG
 from mapflow.plans.registry import Registry
-from mapflow.session import local_frame, union_all
 from mapflow.sources.warehouse import Warehouse
+from mapflow.status import EXIT_CODES, REJECTED
 
 FULL_CHAIN = (
     "company_to_prod",
@@ -50,7 +52,7 @@ def load_holdings(spark: SparkSession, folder: str) -> DataFrame:
 def load_filtered_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append only the reinvested dividends to the ledger, and return the ledger as published."""
     run = load(Warehouse(spark, folder).sandbox(), "drp_to_prod").run
-    return run.plan.target_table.read().selectExpr("*", f"transaction_id > {run.target.highest_id}L AS is_new")
+    return run.plan.target_table.read().withColumn("is_new", col("transaction_id") > run.target.highest_id)
 
 
 def fanout_actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,10 +60,7 @@ def fanout_actions(spark: SparkSession, folder: str) -> DataFrame:
     trial = Warehouse(spark, folder).sandbox(without=["dividend_events", "stock_split_events"])
     registry = Registry(trial)
     loads = run_chain(trial, [registry["dividends_to_prod"], registry["splits_to_prod"]])
-    reports = union_all(
-        each.report().selectExpr(f"{literal(name)} AS mapping_name", "*") for name, each in loads.items()
-    )
-    return reports.selectExpr(
+    return union_labelled("mapping_name", {name: each.report() for name, each in loads.items()}).select(
         "mapping_name",
         "row_no",
         "company_id",
@@ -96,8 +95,8 @@ def chain_load(spark: SparkSession, folder: str) -> DataFrame:
     mappings = [registry[name] for name in FULL_CHAIN]
     trial = warehouse.sandbox(without=[mapping.target_table for mapping in mappings])
     run_chain(trial, mappings)
-    return RUN_LOG.read(trial).selectExpr(
-        f"int(array_position({text_array(FULL_CHAIN)}, mapping_name)) AS step_no",
+    return RUN_LOG.read(trial).select(
+        F.array_position(text_array(FULL_CHAIN), col("mapping_name")).cast("int").alias("step_no"),
         "mapping_name",
         "status",
         "source_rows",
@@ -120,12 +119,14 @@ def replace_holdings_by_company(spark: SparkSession, folder: str) -> DataFrame:
 def insert_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Catch the ledger up from a full extract, and return the transactions it lacked."""
     inserted = merge.insert_missing(Warehouse(spark, folder).sandbox(), "transactions_to_prod")
-    return inserted.selectExpr("transaction_id", "row_no", "* EXCEPT (transaction_id, row_no)")
+    return _led_by(inserted, "transaction_id", "row_no")
 
 
 def repair_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the ledger in line with its extract, and return the inserts, updates and deletes that did it."""
     changes = merge.repair(Warehouse(spark, folder).sandbox(), "transactions_to_prod")
-    return changes.selectExpr(
-        "transaction_id", "change_kind", "row_no", "* EXCEPT (transaction_id, change_kind, row_no)"
-    )
+    return _led_by(changes, "transaction_id", "change_kind", "row_no")
+
+
+def _led_by(rows: DataFrame, *first: str) -> DataFrame:
+    return rows.select(*first, *(name for name in rows.columns if name not in first))

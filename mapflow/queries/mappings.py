@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import exprs, quoted
-from mapflow.functions.text import trimmed
+from mapflow.frames import empty_frame, local_frame, text_columns, union_all
+from mapflow.functions.columns import col, cols
 from mapflow.jobs.load import quarantine_bad_cells
 from mapflow.operators import diagnostics, drift
 from mapflow.operators.limits import list_violations
-from mapflow.operators.profiling import cell_counts
+from mapflow.operators.profiling import profile_filling
 from mapflow.plans.binding import bind, bind_runnable
 from mapflow.plans.dependencies import load_steps
 from mapflow.plans.listings import list_coverage, list_rules
-from mapflow.plans.mapping import RuleType
 from mapflow.plans.preflight import rule_problems
 from mapflow.plans.registry import Registry, registry_rows
 from mapflow.queries.register import main_plans
-from mapflow.session import concurrently, empty_frame, local_frame, text_columns, union_all
+from mapflow.session import concurrently
 from mapflow.sources.warehouse import Warehouse
 
+_PROBLEM_SCHEMA = "mapping_name string, problem_no int, problem string, target_column string, detail string"
+_DISCARD_SCHEMA = """
+    mapping_name string, source_column string, source_rows bigint, filled_rows bigint, distinct_values bigint
+"""
+
 
 def mapping_rule_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Every registered rule and code translation in readable form."""
@@ -42,9 +47,7 @@ def mapping_preflight(spark: SparkSession, folder: str) -> DataFrame:
         for mapping in mappings
         for no, problem in enumerate(rule_problems(mapping, columns.get(mapping.source_table)), 1)
     )
-    return local_frame(
-        spark, problems, "mapping_name string, problem_no int, problem string, target_column string, detail string"
-    )
+    return local_frame(spark, problems, _PROBLEM_SCHEMA)
 
 
 def mapping_load_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,30 +63,15 @@ def discarded_column_audit(spark: SparkSession, folder: str) -> DataFrame:
     left_behind = {}
     for plan in bind_runnable(warehouse, Registry(warehouse).mappings()):
         if discarded := plan.mapping.discarded(text_columns(plan.staged)):
-            left_behind[plan.mapping.name] = plan.source.selectExpr(*map(quoted, discarded))
-    if not left_behind:
-        schema = (
-            "mapping_name string, source_column string, source_rows bigint, filled_rows bigint, distinct_values bigint"
-        )
-        return empty_frame(spark, schema)
-    figures = exprs(
-        "sum(row_count) AS source_rows",
-        "sum(IF(cell IS NULL, 0, row_count)) AS filled_rows",
-        "count(cell) AS distinct_values",
-    )
-    return (
-        cell_counts(left_behind, trimmed)
-        .groupBy(*exprs("table_name AS mapping_name", "column_name AS source_column"))
-        .agg(*figures)
-    )
+            left_behind[plan.mapping.name] = plan.source.select(*cols(discarded))
+    nothing = empty_frame(spark, _DISCARD_SCHEMA)
+    return profile_filling(left_behind).toDF(*nothing.columns) if left_behind else nothing
 
 
 def value_map_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The codes of every stored value map against those in the current batch."""
     warehouse = Warehouse(spark, folder)
-    translating = [
-        m for m in Registry(warehouse).mappings() if any(rule.rule_type == RuleType.VALUE_MAP for rule in m.rules)
-    ]
+    translating = [mapping for mapping in Registry(warehouse).mappings() if mapping.value_maps]
     return drift.value_map_drift(spark, [(plan.mapping, plan.source) for plan in bind_runnable(warehouse, translating)])
 
 
@@ -112,12 +100,12 @@ def failure_profile(spark: SparkSession, folder: str) -> DataFrame:
 def failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """A failing holdings load as the operator sees it: the first 25 failing rows, and how many more."""
     plan = bind(Warehouse(spark, folder), "holdings_to_prod")
-    return diagnostics.first_failures(plan.source, plan.assessed()).selectExpr(
+    return diagnostics.first_failures(plan.source, plan.assessed()).select(
         "row_no",
         "scan_position",
         "error_column",
         "error_kind",
-        "error_value AS raw_value",
+        col("error_value").alias("raw_value"),
         "failed_rows",
         "would_insert",
         "more_rows",
@@ -127,8 +115,9 @@ def failure_report(spark: SparkSession, folder: str) -> DataFrame:
 def rule_failure_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the failing transactions, and list every bad cell so the sender can fix them together."""
     quarantined = quarantine_bad_cells(Warehouse(spark, folder).sandbox(), "transactions_to_prod")
-    cells = quarantined.selectExpr("row_no", "size(failures) AS row_errors", "posexplode(failures) AS (place, failure)")
-    return cells.selectExpr("row_no", "failure.* EXCEPT (reason)", "place = 0 AS is_first", "row_errors")
+    row_errors = F.size("failures").alias("row_errors")
+    cells = quarantined.select("row_no", row_errors, F.posexplode("failures").alias("place", "failure"))
+    return cells.select("row_no", "failure.*", (col("place") == 0).alias("is_first"), "row_errors").drop("reason")
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:

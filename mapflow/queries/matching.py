@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import literal
+from mapflow.frames import only_text, union_labelled
 from mapflow.jobs.suggest import suggest_codes, suggest_column_roles
 from mapflow.operators import lookup_health
 from mapflow.operators.clusters import link_clusters
-from mapflow.queries.register import EXTRACTS, LANDING_FILES, staged, text_of
-from mapflow.session import union_all
+from mapflow.queries.register import EXTRACTS, LANDING_FILES, staged
 from mapflow.sources.warehouse import Warehouse
 
 HOLDER_TYPES = ("FUND", "INDIVIDUAL", "JOINT", "SMSF", "TRUST")
@@ -23,8 +23,8 @@ _PARENT_EXTRACTS = {"holder": ("stg_shareholders", "holder_name"), "identifier":
 def lookup_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Which master or code column each staged column could be looked up in, judged by the values."""
     warehouse = Warehouse(spark, folder)
-    masters = {name: text_of(warehouse.read(name)) for name in ("company_master", "shareholder_master", "ref_codes")}
-    return lookup_health.candidates({name: text_of(staged(warehouse, name)) for name in EXTRACTS}, masters)
+    masters = {name: only_text(warehouse.read(name)) for name in ("company_master", "shareholder_master", "ref_codes")}
+    return lookup_health.candidates({name: only_text(staged(warehouse, name)) for name in EXTRACTS}, masters)
 
 
 def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,43 +34,34 @@ def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
     def missed(column: str) -> DataFrame:
         (master, match), (extract, sent_as) = _MASTERS[column], _PARENT_EXTRACTS[column]
         known = warehouse.read(master)
-        keys = union_all(
-            lookup_health.misses(warehouse.read(name), column, known, match).selectExpr(
-                f"{literal(name)} AS table_name", "*"
-            )
-            for name in ("stg_transactions", "stg_holdings")
-        )
-        sent = lookup_health.per_key(warehouse.read(extract), sent_as, "true AS was_sent")
-        return keys.join(sent, "lookup_key", "left").selectExpr(
-            "table_name",
-            f"{literal(column)} AS column_name",
-            "lookup_key",
-            "row_count",
-            "first_row_no",
-            "was_sent IS NOT NULL AS in_parent_extract",
-        )
-
-    return union_all(map(missed, _MASTERS))
+        children = ("stg_transactions", "stg_holdings")
+        keys = {name: lookup_health.misses(warehouse.read(name), column, known, match) for name in children}
+        sent = lookup_health.per_key(warehouse.read(extract), sent_as, in_parent_extract=F.lit(True))
+        return union_labelled("table_name", keys).join(sent, "lookup_key", "left").fillna({"in_parent_extract": False})
+
+    misses = union_labelled("column_name", {column: missed(column) for column in _MASTERS})
+    return misses.select("table_name", "column_name", "lookup_key", "row_count", "first_row_no", "in_parent_extract")
 
 
 def lookup_ambiguity(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup keys that match several master rows, the row that wins, and the transactions at stake."""
     warehouse = Warehouse(spark, folder)
     transactions = warehouse.read("stg_transactions")
-    return union_all(
-        lookup_health.ambiguities(warehouse.read(master), match, transactions, column).selectExpr(
-            f"{literal(master)} AS lookup_table", "*"
-        )
+    ambiguous = {
+        master: lookup_health.ambiguities(warehouse.read(master), match, transactions, column)
         for column, (master, match) in _MASTERS.items()
-    )
+    }
+    return union_labelled("lookup_table", ambiguous)
 
 
 def lookup_miss_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """For each holder name that fails its lookup, the master name within two edits of it, if any."""
     warehouse = Warehouse(spark, folder)
     transactions, master = warehouse.read("stg_transactions"), warehouse.read("shareholder_master")
-    return lookup_health.suggestions(transactions, "holder", master, "shareholder_name").selectExpr(
-        "lookup_key", "row_count", "suggested_id AS shareholder_id", "suggested_text AS suggested_name", "edit_distance"
+    return (
+        lookup_health.suggestions(transactions, "holder", master, "shareholder_name")
+        .select("lookup_key", "row_count", "suggested_id", "suggested_text", "edit_distance")
+        .withColumnsRenamed({"suggested_id": "shareholder_id", "suggested_text": "suggested_name"})
     )
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mapflow.functions.sql import exprs
+from mapflow.frames import union_labelled
+from mapflow.functions.columns import col
+from mapflow.jobs.load import load
 from mapflow.operators import balances
 from mapflow.operators.counts import mapping_counts, table_sizes
 from mapflow.operators.keys import unresolved_references
 from mapflow.operators.ordering import pick_per_key
-from mapflow.operators.partitioning import join_lookup
+from mapflow.operators.partitioning import filter_late, join_lookup
 from mapflow.plans.binding import try_rules
 from mapflow.plans.mapping import Rule
 from mapflow.plans.registry import Registry
@@ -45,24 +47,39 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def code_usage(spark: SparkSession, folder: str) -> DataFrame:
     """The currency and country codes that lookups can use, with how often each master table does."""
     warehouse = Warehouse(spark, folder)
-    issuers = warehouse.read("company_master").selectExpr("currency_id AS code_id", "true AS is_issuer")
-    holders = warehouse.read("shareholder_master").selectExpr(
-        "explode(array(currency_id, residency_country_id)) AS code_id", "false AS is_issuer"
-    )
-    counts = exprs("count_if(is_issuer) AS by_issuers", "count_if(NOT is_issuer) AS by_holders")
-    used = warehouse.read("ref_codes").join(
-        issuers.unionByName(holders).groupBy("code_id").agg(*counts), "code_id", "left"
-    )
-    return used.selectExpr(
-        "code_id",
-        "currency_code",
-        "country_code",
-        "code_name",
-        "coalesce(by_issuers, 0) AS company_uses",
-        "coalesce(by_holders, 0) AS shareholder_uses",
+    of_holders = F.explode(F.array("currency_id", "residency_country_id"))
+    uses = {
+        True: warehouse.read("company_master").select(col("currency_id").alias("code_id")),
+        False: warehouse.read("shareholder_master").select(of_holders.alias("code_id")),
+    }
+    counts = (F.count_if("by_issuer").alias("company_uses"), F.count_if(~col("by_issuer")).alias("shareholder_uses"))
+    return (
+        warehouse.read("ref_codes")
+        .select("code_id", "currency_code", "country_code", "code_name")
+        .join(union_labelled("by_issuer", uses).groupBy("code_id").agg(*counts), "code_id", "left")
+        .fillna(0, subset=["company_uses", "shareholder_uses"])
     )
 
 
+def companies_resolved(spark: SparkSession, folder: str) -> DataFrame:
+    """The company master with its currency id resolved back to the code. A dangling id drops no row."""
+    warehouse = Warehouse(spark, folder)
+    companies = warehouse.read("company_master")
+    return _with_currency(warehouse, companies).select(*companies.columns, "currency_code")
+
+
+def corporate_actions_resolved(spark: SparkSession, folder: str) -> DataFrame:
+    """Dividends and splits as one table would hold them, with the issuer's name and bad rows set aside.
+
+    Fields that don't apply to a kind of action are null.
+    """
+    trial = Warehouse(spark, folder).sandbox(without=["corporate_actions"])
+    load(trial, "corporate_actions_to_prod", set_aside=True)
+    actions = trial.read("corporate_actions")
+    issuers = trial.read("company_master").select("company_id", "company_name")
+    return join_lookup(actions, issuers, ["company_id"], "corporate_action_id").select(*actions.columns, "company_name")
+
+
 def holdings_resolved(spark: SparkSession, folder: str) -> DataFrame:
     """Holdings with their ids resolved back to issuer, currency and holder. A dangling id drops no row."""
     warehouse = Warehouse(spark, folder)
@@ -81,7 +98,7 @@ def shareholders_resolved(spark: SparkSession, folder: str) -> DataFrame:
     """The shareholder master with country and currency resolved back to their codes."""
     warehouse = Warehouse(spark, folder)
     holders = warehouse.read("shareholder_master")
-    countries = warehouse.read("ref_codes").selectExpr("code_id AS residency_country_id", "country_code AS residency")
+    countries = warehouse.read("ref_codes").select("code_id", "country_code").toDF("residency_country_id", "residency")
     resolved = join_lookup(
         _with_currency(warehouse, holders), countries, ["residency_country_id"], "shareholder_id", key_rows=holders
     )
@@ -102,7 +119,7 @@ def latest_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """Append-only holdings reduced to the latest row of each position."""
     holdings = Warehouse(spark, folder).read("holdings")
     position = ["company_id", "shareholder_id"]
-    return pick_per_key(holdings, position, "struct(as_of_date, holding_id)", "count(*) - 1 AS superseded_rows")
+    return pick_per_key(holdings, position, F.struct("as_of_date", "holding_id"), superseded_rows=F.count("*") - 1)
 
 
 def earliest_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +144,7 @@ def earliest_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def totals_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger's rows and signed units by transaction type."""
-    figures = exprs("count(*) AS txn_count", "CAST(sum(units) AS decimal(38,4)) AS total_units")
+    figures = (F.count("*").alias("txn_count"), F.sum("units").cast(balances.TOTAL_TYPE).alias("total_units"))
     return Warehouse(spark, folder).read(LEDGER).groupBy("transaction_type").agg(*figures)
 
 
@@ -171,14 +188,14 @@ def split_adjusted_units(spark: SparkSession, folder: str) -> DataFrame:
         Rule.direct("ratio", "stock_split_ratio"): "numeric",
     }
     staged = try_rules(warehouse, "stg_corporate_actions", rules, row_filter="action_type = 'SPLIT'")
-    usable = staged.select("row_no", "company_id", "effective_date", "ratio").dropna().where("ratio > 0")
-    return balances.with_later_splits(
-        warehouse.read(LEDGER), pick_per_key(usable, ["company_id", "effective_date"], "row_no")
-    )
+    is_usable = col("company_id").isNotNull() & col("effective_date").isNotNull() & (col("ratio") > 0)
+    usable = filter_late(staged.select("row_no", "company_id", "effective_date", "ratio"), is_usable)
+    splits = pick_per_key(usable, ["company_id", "effective_date"], col("row_no"))
+    return balances.with_later_splits(warehouse.read(LEDGER), splits)
 
 
 def _with_currency(warehouse: Warehouse, master: DataFrame) -> DataFrame:
-    currencies = warehouse.read("ref_codes").selectExpr("code_id AS currency_id", "currency_code")
+    currencies = warehouse.read("ref_codes").select(col("code_id").alias("currency_id"), "currency_code")
     return join_lookup(master, currencies, ["currency_id"], master.columns[0])
 
 

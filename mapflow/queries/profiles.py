@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapflow.functions.sql import literal
+from mapflow.frames import local_frame, only_text, union_labelled
+from mapflow.functions.columns import col
 from mapflow.operators import keys, profiling
 from mapflow.operators.partitioning import spread
-from mapflow.queries.register import EXTRACTS, LEDGER, MEASURES, PRODUCTION_TABLES, staged, text_of
-from mapflow.session import local_frame, union_all
+from mapflow.queries.register import EXTRACTS, LEDGER, MEASURES, PRODUCTION_TABLES, staged
 from mapflow.sources.warehouse import Warehouse
 
 CODED_HOLDER_COLUMNS = (
@@ -26,13 +26,13 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged column's blanks, distinct values, range, length and the types its cells would cast to."""
     warehouse = Warehouse(spark, folder)
-    return profiling.profile_text({name: text_of(staged(warehouse, name)) for name in EXTRACTS})
+    return profiling.profile_text({name: only_text(staged(warehouse, name)) for name in EXTRACTS})
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Roughly how many distinct values each staged column has, to tell codes from keys cheaply."""
     warehouse = Warehouse(spark, folder)
-    return profiling.estimate_distinct({name: text_of(warehouse.read(name)) for name in EXTRACTS})
+    return profiling.estimate_distinct({name: only_text(warehouse.read(name)) for name in EXTRACTS})
 
 
 def value_frequency(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,17 +42,16 @@ def value_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """The first 40 distinct values of each staged transaction column, saying when there are more."""
-    return profiling.first_values(text_of(Warehouse(spark, folder).read("stg_transactions")), limit=40)
+    return profiling.first_values(only_text(Warehouse(spark, folder).read("stg_transactions")), limit=40)
 
 
 def approx_units_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of units in staging and production, to catch scale or sign errors."""
     warehouse = Warehouse(spark, folder)
-    return union_all(
-        profiling.estimate_quantiles(warehouse.read(name), "units", PERCENTILES).selectExpr(
-            f"{literal(name)} AS table_name", "pct", "value_count", "approx_value AS approx_units"
-        )
-        for name in ("stg_transactions", "stg_holdings", LEDGER, "holdings")
+    tables = ("stg_transactions", "stg_holdings", LEDGER, "holdings")
+    quantiles = {name: profiling.estimate_quantiles(warehouse.read(name), "units", PERCENTILES) for name in tables}
+    return union_labelled("table_name", quantiles).select(
+        "table_name", "pct", "value_count", col("approx_value").alias("approx_units")
     )
 
 
@@ -91,7 +90,7 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     repeated = keys.repeated_keys(
         Warehouse(spark, folder).read(LEDGER), ["source_transaction_id"], "transaction_id", "units"
     )
-    return repeated.selectExpr("* EXCEPT (surplus)", "CAST(surplus AS decimal(38,4)) AS surplus_units")
+    return repeated.withColumn("surplus_units", col("surplus").cast("decimal(38,4)")).drop("surplus")
 
 
 def _without_id(table: DataFrame) -> DataFrame:

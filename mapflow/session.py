@@ -1,4 +1,4 @@
-"""The Spark session, and small helpers for working with one."""
+"""The Spark session, and running work in it."""
 
 from __future__ import annotations
 
@@ -7,27 +7,27 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
-from typing import Any, TypeVar
+from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
-Record = Mapping[str, Any]
 
 MAX_CONCURRENT_JOBS = 8
 
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording a Python call site for each of a mapping's many expressions triples the time to build them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _SETTINGS_LOCK = threading.Lock()
 
 
 def build_session(name: str = "mapflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session or a new one. Master and sizing are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.showConsoleProgress": "false"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
@@ -47,35 +47,5 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        started = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(call))
-            for call in calls
-        ]
-        return [future.result() for future in started]
-
-
-def as_schema(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def arrow_table(records: Iterable[Record], schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist(list(records), to_arrow_schema(schema))
-
-
-def local_frame(spark: SparkSession, records: Iterable[Record], schema: StructType | str) -> DataFrame:
-    """A few settings or results as a DataFrame that starts no Python worker when it is read."""
-    schema = as_schema(schema)
-    return spark.createDataFrame(arrow_table(records, schema), schema)
-
-
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return local_frame(spark, [], schema)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, by column name; columns that a frame lacks are null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def text_columns(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+        tasks = [pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]
+        return [task.result() for task in tasks]

@@ -4,50 +4,45 @@ A file's header is its first record with content. A file is rejected for ``encod
 ``quoting`` (a quote left open), ``no_header`` or ``ragged`` (a record wider or narrower than the
 header), and then gives no records.
 
-A small file is parsed inside its own row, with no shuffle. A large one is cut into blocks of lines.
-Whether a line starts inside a quoted cell depends only on the number of quotes before it, so each
-block counts its records for both cases, and a running total over the blocks picks the true one.
+A small file is parsed inside its own row, with no shuffle. A large one is read by many tasks; see
+:mod:`mapflow.sources.csv_blocks`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from mapflow.errors import Problem, Rejected
+from mapflow.frames import union_all
 from mapflow.functions import csv_text
+from mapflow.functions.columns import col, named, unfold
 from mapflow.functions.naming import column_names
-from mapflow.functions.sql import aliased, exprs
 from mapflow.operators.partitioning import join_lookup, spread
-from mapflow.session import union_all
+from mapflow.sources.csv_blocks import CountedLines, lines_in_cells, read_lines
 from mapflow.sources.landing import (
     FILE_COLUMNS,
     LARGE_FILE_BYTES,
-    LOCATION,
     PARSED_COLUMNS,
-    SUFFIX,
-    VERDICT_COLUMNS,
     Extract,
+    as_parsed,
+    file_location,
     file_size,
+    with_suffix,
 )
 from mapflow.sources.scratch import materialize
-from mapflow.sources.storage import file_system, without_globs
-
-LINES_PER_BLOCK = 1 << 14
-# A quote that stays open for this long is taken for a stray one.
-MAX_RECORD_BYTES = 64 << 20
-
-_HEADER_SEARCH_STEP = 1024
+from mapflow.sources.storage import file_system
 
 
 def parse_csv_files(files: DataFrame, split_above: int = LARGE_FILE_BYTES) -> DataFrame:
     """Parse the CSV files in a table of files; see :mod:`mapflow.sources.landing` for both forms."""
-    files = files.where(f"{SUFFIX} = 'csv'")
-    is_large = f"{file_size(files)} > {split_above}"
+    files = with_suffix(files, "csv")
+    is_large = file_size(files) > split_above
     large = files.where(is_large)
     if large.isEmpty():
         return _parse_whole(files)
-    lines = _lines_on_disk(large) if "location" in files.columns else _lines_in_cells(large)
-    return union_all([_parse_whole(files.where(f"NOT {is_large}")), _parse_lines(large, lines)])
+    lines = _lines_on_disk(large) if "location" in files.columns else lines_in_cells(large)
+    return union_all([_parse_whole(files.where(~is_large)), _parse_in_blocks(large, CountedLines.of(lines))])
 
 
 def read_extract(spark: SparkSession, path: str) -> Extract:
@@ -56,21 +51,12 @@ def read_extract(spark: SparkSession, path: str) -> Extract:
     Raises ``Rejected``, except for ragged records: those show only in the pass that uses them.
     """
     location = file_system(spark, str(path)).existing(str(path))
-    counted, blocks = _count_records(_read_lines(spark, [location], "'' AS file_path"))
-    fault, total = blocks.selectExpr("max(fault)", "coalesce(sum(begun), 0)").first()
-
-    # Only the leading blocks are searched for the header, and more of them while all is blank.
-    header, searched = None, 0
-    while not fault and header is None and searched < total:
-        searched = max(searched, 1) * _HEADER_SEARCH_STEP
-        low, high = blocks.where(f"begun_before <= {searched}").selectExpr("min(first_line)", "max(last_line)").first()
-        leading = _records(counted.where(f"line_no BETWEEN {low} AND {high}"), blocks)
-        header = leading.where(f"position <= {searched} AND has_content").orderBy("position").first()
+    counted = CountedLines.of(read_lines(spark, [location], file_path=F.lit("")))
+    fault, header = counted.find_header()
     if header is None:
         raise Rejected(f"extract {path}", [Problem(fault or "no_header")])
-
-    body = _records(counted, blocks).where(f"position > {header.position}")
-    return Extract(header.cells, body.selectExpr(f"position - {header.position} AS record_no", "cells"))
+    body = counted.records().where(col("position") > header.position)
+    return Extract(header.cells, body.select((col("position") - header.position).alias("record_no"), "cells"))
 
 
 def _parse_whole(files: DataFrame) -> DataFrame:
@@ -79,176 +65,83 @@ def _parse_whole(files: DataFrame) -> DataFrame:
     ``records`` and ``body`` come out of one-row generators, so that no filter or lambda further on can
     be given its own copy of the parsing.
     """
-    fault = f"CASE WHEN text IS NULL THEN 'encoding' WHEN {csv_text.has_odd_quotes('text')} THEN 'quoting' END"
-    records = f"transform({csv_text.split_records('text')}, record -> {csv_text.split_cells('record')})"
-    header_at = f"int(array_position(transform(records, cells -> {csv_text.has_content('cells')}), true))"
-    header_and_body = "struct(get(records, at - 1) AS header, slice(records, at + 1, size(records)) AS body)"
-    reason = """
-        CASE WHEN fault IS NOT NULL THEN fault
-             WHEN header IS NULL THEN 'no_header'
-             WHEN exists(body, cells -> size(cells) != size(header)) THEN 'ragged'
-        END"""
+    text, header, body, header_at = col("text"), col("header"), col("body"), col("header_at")
+    fault = F.when(text.isNull(), "encoding").when(csv_text.has_odd_quotes(text), "quoting")
+    records = F.transform(csv_text.split_records(text), csv_text.split_cells)
+    sections = {"header": F.get("records", header_at - 1), "body": F.slice("records", header_at + 1, F.size("records"))}
+    is_ragged = F.exists(body, lambda cells: F.size(cells) != F.size(header))
     judged = (
         spread(files.select(*FILE_COLUMNS, "file_bytes"), "file_path")
-        .selectExpr(*FILE_COLUMNS, f"{csv_text.decoded('file_bytes')} AS text")
-        .selectExpr(*FILE_COLUMNS, f"{fault} AS fault", f"explode(array({records})) AS records")
-        .selectExpr("*", f"{header_at} AS at")
-        .selectExpr(*FILE_COLUMNS, "fault", f"inline(array({header_and_body}))")
-        .selectExpr("*", f"{reason} AS reason")
+        .withColumn("text", csv_text.decoded(col("file_bytes")))
+        .select(*FILE_COLUMNS, fault.alias("fault"), F.explode(F.array(records)).alias("records"))
+        .withColumn("header_at", F.array_position(F.transform("records", csv_text.has_content), True).cast("int"))
+        .select(*FILE_COLUMNS, "fault", unfold([sections]))
+        .withColumn("reason", F.coalesce("fault", F.when(header.isNull(), "no_header").when(is_ragged, "ragged")))
     )
 
-    def if_accepted(value: str, otherwise: str = "NULL") -> str:
-        return f"IF(reason IS NULL, {value}, {otherwise})"
-
-    filled = f"filter(body, cells -> {csv_text.has_content('cells')})"
-    described = judged.selectExpr(
-        *FILE_COLUMNS,
-        "reason",
-        f"{if_accepted(column_names('header'))} AS column_names",
-        f"{if_accepted(f'bigint(size({filled}))')} AS expected_rows",
-        f"{if_accepted('bigint(size(body))')} AS loaded_rows",
-        f"{if_accepted('concat(array(header), body)', 'array(NULL)')} AS records",
-    )
-    unfolded = described.selectExpr(*FILE_COLUMNS, *VERDICT_COLUMNS, "posexplode_outer(records) AS (place, cells)")
-    return unfolded.selectExpr(
-        *FILE_COLUMNS, *VERDICT_COLUMNS, "place > 0 AS is_record", "bigint(place) AS record_no", "cells"
+    if_accepted = {
+        "column_names": column_names(header),
+        "expected_rows": F.size(F.filter(body, csv_text.has_content)).cast("bigint"),
+        "loaded_rows": F.size(body).cast("bigint"),
+        "records": F.concat(F.array(header), body),
+    }
+    is_accepted = col("reason").isNull()
+    return (
+        judged.withColumns({name: F.when(is_accepted, value) for name, value in if_accepted.items()})
+        .select("*", F.posexplode_outer("records").alias("place", "cells"))
+        .withColumn("record_no", F.zeroifnull("place").cast("bigint"))
+        .withColumn("is_record", col("record_no") > 0)
+        .select(*PARSED_COLUMNS)
     )
 
 
-def _read_lines(spark: SparkSession, paths: list[str], owner: str) -> DataFrame:
-    """Lines in blocks that are the scan's own splits. Pieces sort by length first, so 9 precedes 10."""
-    block = "struct(length(_metadata.file_path) AS name_length, _metadata.file_path, _metadata.file_block_start)"
-    lines = spark.read.text([without_globs(path) for path in paths], lineSep="\n")
-    return lines.selectExpr(owner, f"{block} AS block", "monotonically_increasing_id() AS line_no", "value AS line")
-
-
 def _lines_on_disk(files: DataFrame) -> DataFrame:
-    """Read listed files again by path, so that no task has to hold one."""
+    """Read listed files again by path, so that no task has to hold one. Only their paths are collected."""
     listing = files.select("location", "file_path").collect()
     folder_length = len(listing[0].location) - len(listing[0].file_path)
-    owner = f"substr({LOCATION}, {folder_length + 1}) AS file_path"
-    return _read_lines(files.sparkSession, [entry.location for entry in listing], owner)
-
-
-def _lines_in_cells(files: DataFrame) -> DataFrame:
-    lines = f"posexplode_outer(split({csv_text.decoded('file_bytes')}, '\n')) AS (line_no, line)"
-    return files.selectExpr("file_path", lines).selectExpr("*", f"line_no div {LINES_PER_BLOCK} AS block")
-
-
-def _parse_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
-    counted, blocks = _count_records(lines)
-    records = materialize(_records(counted, blocks)).rows
-    heads = materialize(_judge_files(files, blocks, records)).rows
-
-    accepted = heads.where("reason IS NULL").drop("cells")
-    body = join_lookup(records, accepted, ["file_path"], "position", "inner").where("position > header_at")
-    file_rows = heads.selectExpr("*", "false AS is_record", "0L AS record_no")
-    record_rows = body.selectExpr("*", "true AS is_record", "position - header_at AS record_no")
-    return union_all(rows.selectExpr(*PARSED_COLUMNS) for rows in (file_rows, record_rows))
-
-
-def _count_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The counted lines and their settled blocks. Writing the lines fixes the blocks for all later passes."""
-    counted = materialize(_count_within_blocks(lines)).rows
-    return counted, materialize(_settle_blocks(counted)).rows
-
-
-def _count_within_blocks(lines: DataFrame) -> DataFrame:
-    """For each line, the records begun so far if its block starts outside a quoted cell, and if inside."""
-    so_far = "OVER (PARTITION BY file_path, block ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
-    has_text = "line NOT IN ('', '\r')"
-    return (
-        lines.selectExpr("*", f"int({csv_text.has_odd_quotes('line')}) AS flips")
-        .selectExpr("*", f"(sum(flips) {so_far} - flips) % 2 = 1 AS is_flipped")
-        .selectExpr(
-            "*",
-            f"count_if({has_text} AND NOT is_flipped) {so_far} AS begun_if_outside",
-            f"count_if({has_text} AND is_flipped) {so_far} AS begun_if_inside",
-            "coalesce(is_valid_utf8(line), false) AS is_utf8",
-            "octet_length(line) AS bytes",
-        )
-    )
-
-
-def _settle_blocks(counted: DataFrame) -> DataFrame:
-    """For each block: whether it starts inside a quoted cell, the records before it, and its file's fault."""
-    so_far = "OVER (PARTITION BY file_path ORDER BY block ROWS UNBOUNDED PRECEDING)"
-    in_file = "OVER (PARTITION BY file_path)"
-    fault = f"""
-        CASE WHEN NOT bool_and(is_utf8) {in_file} THEN 'encoding'
-             WHEN sum(flips) {in_file} % 2 = 1 OR max(spanned_bytes) {in_file} > {MAX_RECORD_BYTES} THEN 'quoting'
-        END"""
-    totals = exprs(
-        "sum(flips) AS flips",
-        "max(begun_if_outside) AS begun_if_outside",
-        "max(begun_if_inside) AS begun_if_inside",
-        "bool_and(is_utf8) AS is_utf8",
-        "sum(bytes) AS bytes",
-        "min(line_no) AS first_line",
-        "max(line_no) AS last_line",
-    )
-    return (
-        counted.groupBy("file_path", "block")
-        .agg(*totals)
-        .selectExpr("*", f"(sum(flips) {so_far} - flips) % 2 = 1 AS starts_inside")
-        .selectExpr("*", "IF(starts_inside, begun_if_inside, begun_if_outside) AS begun")
-        .selectExpr("*", f"sum(begun) {so_far} - begun AS begun_before")
-        .selectExpr("*", "sum(IF(begun = 0, bytes, 0)) OVER (PARTITION BY file_path, begun_before) AS spanned_bytes")
-        .selectExpr("*", f"{fault} AS fault")
-    )
-
-
-def _records(counted: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Numbered records of the sound files. Only records of several lines are shuffled."""
-    sound = blocks.where("fault IS NULL").select("file_path", "block", "starts_inside", "begun_before")
-    placed = join_lookup(counted, sound, ["file_path", "block"], "line_no", "inner").selectExpr(
-        "file_path",
-        "begun_before + IF(starts_inside, begun_if_inside, begun_if_outside) AS position",
-        "flips = 0 AND is_flipped = starts_inside AS stands_alone",
-        "block",
-        "line_no",
-        "line",
-    )
-    single = placed.where("stands_alone AND line NOT IN ('', '\r')").selectExpr("file_path", "position", "line AS text")
-    joined = "array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n') AS text"
-    several = placed.where("NOT stands_alone").groupBy("file_path", "position").agg(*exprs(joined))
-    record = "IF(endswith(text, '\r'), substr(text, 1, length(text) - 1), text)"
-    return (
-        single.unionByName(several)
-        .selectExpr("file_path", "position", f"{record} AS record")
-        .selectExpr("file_path", "position", f"{csv_text.split_cells('record')} AS cells")
-        .selectExpr("*", "size(cells) AS width", f"{csv_text.has_content('cells')} AS has_content")
+    file_path = F.substr(file_location(), F.lit(folder_length + 1))
+    return read_lines(files.sparkSession, [entry.location for entry in listing], file_path)
+
+
+def _parse_in_blocks(files: DataFrame, counted: CountedLines) -> DataFrame:
+    shape = {"width": F.size("cells"), "has_content": csv_text.has_content(col("cells"))}
+    records = materialize(counted.records().withColumns(shape)).rows
+    heads = materialize(_judge_files(files, counted.faults(), records)).rows
+    body = (
+        join_lookup(records, heads.where("reason IS NULL").drop("cells"), ["file_path"], "position", "inner")
+        .withColumn("record_no", col("position") - col("header_at"))
+        .where("record_no > 0")
     )
+    return as_parsed(heads, body)
 
 
-def _judge_files(files: DataFrame, blocks: DataFrame, records: DataFrame) -> DataFrame:
+def _judge_files(files: DataFrame, faults: DataFrame, records: DataFrame) -> DataFrame:
     """One row per file with its verdict, its raw header as ``cells``, and the header's position."""
-    extent = {
-        "first": "min(IF(has_content, position, NULL))",
-        "last": "max(position)",
-        "filled": "count_if(has_content)",
-    }
-    by_width = records.groupBy("file_path", "width").agg(*exprs(*aliased(extent)))
+    by_width = records.groupBy("file_path", "width").agg(
+        F.min(F.when(col("has_content"), col("position"))).alias("first"),
+        F.max("position").alias("last"),
+        F.count_if("has_content").alias("filled"),
+    )
     # A file is ragged if more than one width occurs at or after its header.
+    is_ragged = F.count_if(col("last") >= col("position")) > 1
     layouts = (
-        by_width.selectExpr("*", "min(first) OVER (PARTITION BY file_path) AS position")
+        by_width.withColumn("position", F.min("first").over(Window.partitionBy("file_path")))
         .groupBy("file_path", "position")
-        .agg(*exprs("max(last) AS last", "sum(filled) AS filled", "count_if(last >= position) > 1 AS is_ragged"))
+        .agg(F.max("last").alias("last"), F.sum("filled").alias("filled"), is_ragged.alias("is_ragged"))
     )
     headers = join_lookup(records, materialize(layouts).rows, ["file_path", "position"], "position", "inner")
-    faults = blocks.groupBy("file_path").agg(*exprs("max(fault) AS fault"))
-    reason = "coalesce(fault, CASE WHEN cells IS NULL THEN 'no_header' WHEN is_ragged THEN 'ragged' END)"
+
+    reason = F.coalesce("fault", F.when(col("cells").isNull(), "no_header").when(col("is_ragged"), "ragged"))
+    if_accepted = {
+        "column_names": column_names(col("cells")),
+        "expected_rows": col("filled") - 1,
+        "loaded_rows": col("last") - col("position"),
+        "cells": col("cells"),
+    }
+    described = named({name: F.when(~col("is_ragged"), value) for name, value in if_accepted.items()})
     return (
         files.select(*FILE_COLUMNS)
         .join(faults, "file_path", "left")
         .join(headers, "file_path", "left")
-        .selectExpr(
-            *FILE_COLUMNS,
-            f"{reason} AS reason",
-            f"IF(NOT is_ragged, {column_names('cells')}, NULL) AS column_names",
-            "IF(NOT is_ragged, filled - 1, NULL) AS expected_rows",
-            "IF(NOT is_ragged, last - position, NULL) AS loaded_rows",
-            "IF(NOT is_ragged, cells, NULL) AS cells",
-            "position AS header_at",
-        )
+        .select(*FILE_COLUMNS, reason.alias("reason"), *described, col("position").alias("header_at"))
     )

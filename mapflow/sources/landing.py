@@ -10,13 +10,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from mapflow.frames import union_all
+from mapflow.functions.columns import col, first_match, null
 from mapflow.functions.naming import safe_name
-from mapflow.functions.sql import exprs, first_match, literal
+from mapflow.functions.paths import file_name_of, folder_of, stem_of, suffix_of
 from mapflow.functions.text import folded
 from mapflow.operators.ordering import number_by_sort
-from mapflow.session import union_all
 from mapflow.sources.storage import STREAM_OPTIONS, file_system, without_globs
 
 FILE_COLUMNS = ("file_path", "stage_table", "modified_at")
@@ -24,19 +26,9 @@ VERDICT_COLUMNS = ("reason", "column_names", "expected_rows", "loaded_rows")
 PARSED_COLUMNS = (*FILE_COLUMNS, *VERDICT_COLUMNS, "is_record", "record_no", "cells")
 RECORD_COLUMNS = (*FILE_COLUMNS, "column_names", "record_no", "cells")
 
-_STEM_AND_SUFFIX = literal(r"(?s)^(.+)\.([^.]*)\z")
-FOLDER = "regexp_extract(file_path, '(?s)^(.*)/', 1)"
-FILE_NAME = "substring_index(file_path, '/', -1)"
-STEM = f"regexp_extract({FILE_NAME}, {_STEM_AND_SUFFIX}, 1)"
-SUFFIX = f"lower(regexp_extract({FILE_NAME}, {_STEM_AND_SUFFIX}, 2))"
-STAGE_NAME = f"coalesce(stage_table, {safe_name(STEM)})"
-
 # A CSV file above this size is read in blocks instead of whole.
 LARGE_FILE_BYTES = 8 << 20
 
-# Spark applies a filter on file metadata to its listing, so the files that it excludes are never opened.
-LOCATION = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -61,28 +53,35 @@ def read_landing_folder(
     location = fs.existing(str(path))
     folder = location if fs.is_folder(location) else location.rpartition("/")[0]
     reader = spark.readStream.options(**STREAM_OPTIONS) if streaming else spark.read
-    file_path = f"substr({LOCATION}, {len(folder) + 2})"
-    chosen = (
-        (f"{file_path} RLIKE {literal(pattern)}", literal(name)) for pattern, name in (stage_tables or {}).items()
-    )
-    listed = reader.load(without_globs(location), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-    files = listed.selectExpr(
-        f"{file_path} AS file_path",
-        f"{first_match(chosen)} AS stage_table",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-        "content AS file_bytes",
-        "_metadata.file_size AS size_bytes",
-        f"{LOCATION} AS location",
+    file_path = F.substr(file_location(), F.lit(len(folder) + 2))
+    chosen = ((file_path.rlike(pattern), name) for pattern, name in (stage_tables or {}).items())
+    files = reader.load(without_globs(location), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True).select(
+        file_path.alias("file_path"),
+        first_match(chosen, null("string")).alias("stage_table"),
+        col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        col("content").alias("file_bytes"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        file_location().alias("location"),
     )
     if not streaming:
         return files
-    is_large = f"size_bytes > {LARGE_FILE_BYTES}"
-    return union_all([files.where(f"NOT {is_large}"), files.where(is_large).drop("file_bytes")])
+    is_large = col("size_bytes") > LARGE_FILE_BYTES
+    return union_all([files.where(~is_large), files.where(is_large).drop("file_bytes")])
 
 
-def file_size(files: DataFrame) -> str:
+def file_location() -> Column:
+    """The full path of a scanned file. Spark applies a filter on it to its listing, before any file is opened."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def file_size(files: DataFrame) -> Column:
     """A file's length, from the listing where there is one, so that its content stays unread."""
-    return "size_bytes" if "size_bytes" in files.columns else "bigint(octet_length(file_bytes))"
+    return col("size_bytes") if "size_bytes" in files.columns else F.octet_length("file_bytes").cast("bigint")
+
+
+def with_suffix(files: DataFrame, *suffixes: str) -> DataFrame:
+    """The files that have one of the suffixes, in any case."""
+    return files.where(suffix_of(col("file_path")).isin(*suffixes))
 
 
 def inventory(files: DataFrame) -> DataFrame:
@@ -90,28 +89,34 @@ def inventory(files: DataFrame) -> DataFrame:
 
     A CSV beside a workbook of the same stem is that workbook's conversion and is not listed.
     """
-    named = files.where(f"{SUFFIX} IN ('csv', 'xlsx')").selectExpr(
-        "file_path",
-        f"{FOLDER} AS folder",
-        f"{FILE_NAME} AS file_name",
-        f"{STEM} AS stem",
-        f"{file_size(files)} AS size_bytes",
-        f"{SUFFIX} = 'xlsx' AS needs_conversion",
+    path = col("file_path")
+    extracts = with_suffix(files, "csv", "xlsx").select(
+        path,
+        folder_of(path).alias("folder"),
+        file_name_of(path).alias("file_name"),
+        stem_of(path).alias("stem"),
+        file_size(files).alias("size_bytes"),
+        (suffix_of(path) == "xlsx").alias("needs_conversion"),
     )
-    paired = named.selectExpr("*", "max(needs_conversion) OVER (PARTITION BY folder, stem) AS has_workbook")
-    visible = paired.where("needs_conversion OR NOT has_workbook")
-    listed = number_by_sort(visible, exprs("lower(file_name)", "file_name"), "list_no", within=["folder"])
-    return listed.selectExpr(
+    has_workbook = F.max("needs_conversion").over(Window.partitionBy("folder", "stem"))
+    visible = extracts.withColumn("has_workbook", has_workbook).where("needs_conversion OR NOT has_workbook")
+    return number_by_sort(visible, [F.lower("file_name"), col("file_name")], "list_no", within=["folder"]).select(
         "file_path",
         "folder",
         "file_name",
         "list_no",
         "size_bytes",
         "needs_conversion",
-        f"{safe_name('stem')} AS default_table",
+        safe_name(col("stem")).alias("default_table"),
     )
 
 
+def as_parsed(heads: DataFrame, records: DataFrame) -> DataFrame:
+    """A parsed table from its rows for files and its rows for records."""
+    files = heads.withColumns({"is_record": F.lit(False), "record_no": F.lit(0)})
+    return union_all(rows.select(*PARSED_COLUMNS) for rows in (files, records.withColumn("is_record", F.lit(True))))
+
+
 def file_report(parsed: DataFrame) -> DataFrame:
     """One row per parsed file, with its staging name and status.
 
@@ -119,35 +124,34 @@ def file_report(parsed: DataFrame) -> DataFrame:
     is where its loaded rows exceed the rows that a person would count in it.
     """
     status = (
-        "CASE WHEN reason IS NOT NULL THEN 'REJECTED' "
-        "WHEN loaded_rows = expected_rows THEN 'COMPLETE' ELSE 'WARNING' END"
+        F.when(col("reason").isNotNull(), "REJECTED")
+        .when(col("loaded_rows") == col("expected_rows"), "COMPLETE")
+        .otherwise("WARNING")
     )
-    return parsed.where("NOT is_record").selectExpr(
+    return parsed.where("NOT is_record").select(
         *FILE_COLUMNS,
-        f"{STAGE_NAME} AS stage_name",
-        f"{status} AS status",
+        F.coalesce("stage_table", safe_name(stem_of(col("file_path")))).alias("stage_name"),
+        status.alias("status"),
         *VERDICT_COLUMNS,
-        "array_size(column_names) AS column_count",
-        "cells AS raw_headers",
+        F.array_size("column_names").alias("column_count"),
+        col("cells").alias("raw_headers"),
     )
 
 
 def header_changes(report: DataFrame) -> DataFrame:
     """One row per header cell of a :func:`file_report`, noting every change beyond case and padding."""
-    cells = report.selectExpr("file_path", "posexplode(arrays_zip(raw_headers, column_names)) AS (place, cell)")
-    note = (
-        f"CASE WHEN cell.column_names != {safe_name('cell.raw_headers')} THEN 'duplicate' "
-        f"WHEN NOT cell.column_names <=> {folded('cell.raw_headers')} THEN 'normalized' END"
-    )
-    return cells.selectExpr(
+    pairs = F.posexplode(F.arrays_zip("raw_headers", "column_names")).alias("place", "pair")
+    raw, name = F.col("pair.raw_headers"), F.col("pair.column_names")
+    note = F.when(name != safe_name(raw), "duplicate").when(~name.eqNullSafe(folded(raw)), "normalized")
+    return report.select("file_path", pairs).select(
         "file_path",
-        "place + 1 AS column_no",
-        "coalesce(cell.raw_headers, '') AS raw_header",
-        "cell.column_names AS column_name",
-        f"{note} AS change_note",
+        (col("place") + 1).alias("column_no"),
+        F.coalesce(raw, F.lit("")).alias("raw_header"),
+        name.alias("column_name"),
+        note.alias("change_note"),
     )
 
 
-def cell_named(name: str) -> str:
+def cell_named(name: str) -> Column:
     """A record's cell by column name, wherever its file has that column; null if it has none."""
-    return f"get(cells, int(array_position(column_names, {literal(name)})) - 1)"
+    return F.get("cells", F.array_position("column_names", name).cast("int") - 1)

@@ -9,43 +9,57 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
+from typing import NamedTuple
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from mapflow.session import Result
-from mapflow.sources.storage import FileSystem, Written, file_system, unique_name, write_parquet
+from mapflow.sources.storage import FileSystem, TemporaryFolder, Written, file_system, unique_name, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+class _Scope(NamedTuple):
+    folder: str
+    on_exit: ExitStack
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession) -> str:
     """A path that nothing uses yet. It lasts for the :func:`scratch_scope`, or else the application."""
-    parent = _scope_folder.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
+    scope = _scope.get()
+    parent = scope.folder if scope else _application_folder(spark.sparkContext, _shared_folder(spark))
     return f"{parent}/{unique_name()}"
 
 
-def materialize(rows: DataFrame, **metrics: str) -> Written:
+def materialize(rows: DataFrame, **metrics: Column) -> Written:
     """Compute rows once, cutting their lineage, and take the given aggregates on the way."""
     return write_parquet(rows, scratch_path(rows.sparkSession), **metrics)
 
 
+def scoped_folder(fs: FileSystem, prefix: str) -> TemporaryFolder:
+    """A new folder outside scratch space that lasts only as long as a :func:`scratch_path`, unless it is kept."""
+    folder = fs.temporary_folder(prefix)
+    if scope := _scope.get():
+        scope.on_exit.callback(folder.release)
+    return folder
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate tables of a block when it ends, as a long-lived application must."""
     shared = _shared_folder(spark)
-    folder = file_system(spark, shared).temporary_folder(shared)
-    token = _scope_folder.set(folder.path)
-    try:
+    folder = file_system(spark, shared).temporary_folder(f"{shared}/mapflow-")
+    with ExitStack() as on_exit:
+        on_exit.callback(folder.release)
+        on_exit.callback(_scope.reset, _scope.set(_Scope(folder.path, on_exit)))
         yield
-    finally:
-        _scope_folder.reset(token)
-        folder.release()
 
 
 def frees_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
@@ -64,11 +78,11 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] == "local":
+    if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 
 @cache
 def _application_folder(context: SparkContext, shared: str) -> str:
-    return FileSystem(context, shared).temporary_folder(shared).path
+    return FileSystem(context, shared).temporary_folder(f"{shared}/mapflow-").path

@@ -12,11 +12,11 @@ from typing import Any
 
 import pyarrow.parquet as pq
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from mapflow.functions.sql import aliased, exprs, first_match, literal
-from mapflow.session import Record, arrow_table, as_schema
+from mapflow.frames import Record, arrow_table, as_schema
+from mapflow.functions.columns import first_match, named, null
 
 # A stream takes a backlog of files in batches of this size, so that a stop loses no more work than that.
 STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 << 30)}
@@ -91,23 +91,27 @@ class FileSystem:
             raise OSError(f"cannot rename {draft} to {path}")
         return False
 
-    def temporary_folder(self, parent: str) -> TemporaryFolder:
-        path = f"{parent}/mapflow-{unique_name()}"
+    def temporary_folder(self, prefix: str) -> TemporaryFolder:
+        """Make a folder whose path is the prefix followed by a name that nothing has had before."""
+        path = prefix + unique_name()
         return TemporaryFolder(path, self._fs, self._path(path))
 
 
 class TemporaryFolder:
-    """A newly made folder that lasts until it is released or the Spark application ends."""
+    """A newly made folder. Unless it is kept, it lasts until it is released or the Spark application ends."""
 
     def __init__(self, path: str, hadoop_fs: Any, hadoop_path: Any):
         self.path, self._fs, self._path = path, hadoop_fs, hadoop_path
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
-    def release(self) -> None:
-        self._fs.delete(self._path, True)
+    def keep(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
 
+    def release(self) -> None:
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
 
 def file_system(spark: SparkSession, location: str) -> FileSystem:
     return FileSystem(spark.sparkContext, location)
@@ -130,22 +134,28 @@ class Written:
     path: str
     schema: StructType
     metrics: Mapping[str, Any] = field(default_factory=dict)
+    held_in: TemporaryFolder | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
         return read_parquet(self.spark, self.schema, self.path)
 
+    def keep(self) -> None:
+        """Let rows that were written to a temporary folder of their own stay for good."""
+        if self.held_in:
+            self.held_in.keep()
+
 
-def write_parquet(rows: DataFrame, path: str, **metrics: str) -> Written:
+def write_parquet(rows: DataFrame, path: str, **metrics: Column) -> Written:
     """Write rows to a new folder, evaluating the aggregates in ``metrics`` in the same pass."""
     return Written(rows.sparkSession, path, rows.schema, _write(rows, path, metrics))
 
 
-def write_parts(rows: DataFrame, path: str, parts: Mapping[str, str], **metrics: str) -> dict[str, Written]:
+def write_parts(rows: DataFrame, path: str, parts: Mapping[str, Column], **metrics: Column) -> dict[str, Written]:
     """In one pass, write each row to the folder of the first part whose condition it meets."""
     spark = rows.sparkSession
-    part = first_match((condition, literal(name)) for name, condition in parts.items())
-    taken = _write(rows.selectExpr("*", f"{part} AS part"), path, metrics, partition_by="part")
+    part = first_match(((condition, name) for name, condition in parts.items()), null("string"))
+    taken = _write(rows.withColumn("part", part), path, metrics, partition_by="part")
     written = {name: Written(spark, part_path(path, name), rows.schema, taken) for name in parts}
     for each in written.values():
         if not file_system(spark, path).exists(each.path):
@@ -166,9 +176,9 @@ def write_records(spark: SparkSession, records: Iterable[Record], schema: Struct
     return written
 
 
-def _write(rows: DataFrame, path: str, metrics: Mapping[str, str], partition_by: str | None = None) -> dict:
+def _write(rows: DataFrame, path: str, metrics: Mapping[str, Column], partition_by: str | None = None) -> dict:
     """Metrics are observed in the writing stage, where a retried task is still counted only once."""
     observation = Observation()
-    observed = rows.observe(observation, *exprs(*aliased(metrics))) if metrics else rows
+    observed = rows.observe(observation, *named(metrics)) if metrics else rows
     observed.write.parquet(path, partitionBy=partition_by)
     return observation.get if metrics else {}

@@ -5,17 +5,18 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mapflow.errors import Problem, Rejected
+from mapflow.functions.columns import col, named, text_array
 from mapflow.functions.csv_text import join_cells
 from mapflow.functions.naming import column_names
-from mapflow.functions.sql import aliased, exprs, text_array
+from mapflow.functions.paths import folder_of, stem_of
 from mapflow.functions.text import trimmed
 from mapflow.operators.partitioning import join_lookup, shuffle_partitions, spread
-from mapflow.session import union_all
 from mapflow.sources import sheet_reader
-from mapflow.sources.landing import FILE_COLUMNS, FOLDER, STEM, SUFFIX, VERDICT_COLUMNS, Extract, read_landing_folder
+from mapflow.sources.landing import FILE_COLUMNS, Extract, as_parsed, read_landing_folder, with_suffix
 from mapflow.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sheet_reader)
@@ -28,29 +29,25 @@ def parse_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
     the end, which editors leave behind, are dropped; those in between stay. A workbook is rejected
     as ``unreadable`` or ``empty``.
     """
-    files = files.where(f"{SUFFIX} = 'xlsx'")
-    read = partial(sheet_reader.read_batches, sheet=sheet)
-    texts = f"transform(cells, cell -> coalesce({trimmed('cell')}, ''))"
+    files = with_suffix(files, "xlsx")
     stored = materialize(
         spread(files.select("file_path", "file_bytes"), "file_path")
-        .mapInArrow(read, sheet_reader.ROW_SCHEMA)
-        .selectExpr("file_path", "sheet_row", "row_above", f"{texts} AS texts")
-        .selectExpr("*", "array_size(texts) AS row_width", "exists(texts, text -> text != '') AS has_content")
+        .mapInArrow(partial(sheet_reader.read_batches, sheet=sheet), sheet_reader.ROW_SCHEMA)
+        .withColumn("texts", F.transform("cells", lambda cell: F.coalesce(trimmed(cell), F.lit(""))))
+        .withColumns({"row_width": F.array_size("texts"), "has_content": F.exists("texts", lambda text: text != "")})
+        .drop("cells")
     ).rows
     heads = materialize(_judge_sheets(files, stored)).rows
 
+    # A stored row also stands for the absent rows above it.
+    own_record = col("sheet_row") - 1
     body = (
         join_lookup(stored, heads.where("reason IS NULL").drop("cells"), ["file_path"], "sheet_row", "inner")
         .where("sheet_row BETWEEN 2 AND loaded_rows + 1")
-        .selectExpr("*", "explode(sequence(greatest(row_above, 1), sheet_row - 1)) AS record_no")
-        .selectExpr("*", f"{_padded('IF(record_no = sheet_row - 1, texts, NULL)')} AS cells")
-    )
-    return union_all(
-        [
-            heads.selectExpr(*FILE_COLUMNS, *VERDICT_COLUMNS, "false AS is_record", "0L AS record_no", "cells"),
-            body.selectExpr(*FILE_COLUMNS, *VERDICT_COLUMNS, "true AS is_record", "record_no", "cells"),
-        ]
+        .withColumn("record_no", F.explode(F.sequence(F.greatest("row_above", F.lit(1)), own_record)))
+        .withColumn("cells", _padded(F.when(col("record_no") == own_record, col("texts"))))
     )
+    return as_parsed(heads, body)
 
 
 def read_workbook(spark: SparkSession, path: str, sheet: str | None = None) -> Extract:
@@ -67,8 +64,9 @@ def write_conversions(parsed: DataFrame, path: str) -> None:
 
     A conversion is one file, which the format's limit of about a million rows per sheet keeps small.
     """
-    place = {"suffix": "substring_index(file_path, '.', -1)", "folder": FOLDER, "stem": STEM}
-    lines = parsed.where("reason IS NULL").selectExpr(*aliased(place), "record_no", f"{join_cells('cells')} AS line")
+    origin = col("file_path")
+    place = {"suffix": F.substring_index(origin, ".", -1), "folder": folder_of(origin), "stem": stem_of(origin)}
+    lines = parsed.where("reason IS NULL").select(*named(place), "record_no", join_cells(col("cells")).alias("line"))
     # The cost lies in the number of files, so adaptive execution must not merge the tasks by their bytes.
     dealt = lines.repartition(shuffle_partitions(parsed.sparkSession), *place)
     ordered = dealt.sortWithinPartitions(*place, "record_no").drop("record_no")
@@ -78,30 +76,22 @@ def write_conversions(parsed: DataFrame, path: str) -> None:
 def _judge_sheets(files: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per workbook with its verdict, its width, and its header as ``cells``."""
     extents = stored.groupBy("file_path").agg(
-        *exprs(
-            "bool_or(sheet_row IS NULL) AS is_damaged",
-            "max(row_width) AS width",
-            "max(IF(has_content, sheet_row, NULL)) AS last_row",
-            "count_if(has_content AND sheet_row > 1) AS filled",
-        )
+        F.bool_or(col("sheet_row").isNull()).alias("is_damaged"),
+        F.max("row_width").alias("width"),
+        F.max(F.when(col("has_content"), col("sheet_row"))).alias("last_row"),
+        F.count_if(col("has_content") & (col("sheet_row") > 1)).alias("filled"),
     )
-    reason = "CASE WHEN is_damaged THEN 'unreadable' WHEN last_row IS NULL THEN 'empty' END"
+    if_accepted = {"cells": _padded(col("texts")), "expected_rows": col("filled"), "loaded_rows": col("last_row") - 1}
     return (
         files.select(*FILE_COLUMNS)
         .join(extents, "file_path", "left")
         .join(stored.where("sheet_row = 1").select("file_path", "texts"), "file_path", "left")
-        .selectExpr("*", f"{reason} AS reason", f"IF(({reason}) IS NULL, {_padded('texts')}, NULL) AS cells")
-        .selectExpr(
-            *FILE_COLUMNS,
-            "reason",
-            f"{column_names('cells')} AS column_names",
-            "IF(reason IS NULL, filled, NULL) AS expected_rows",
-            "IF(reason IS NULL, last_row - 1, NULL) AS loaded_rows",
-            "cells",
-            "width",
-        )
+        .withColumn("reason", F.when(col("is_damaged"), "unreadable").when(col("last_row").isNull(), "empty"))
+        .withColumns({name: F.when(col("reason").isNull(), value) for name, value in if_accepted.items()})
+        .select(*FILE_COLUMNS, "reason", column_names(col("cells")).alias("column_names"), *if_accepted, "width")
     )
 
 
-def _padded(texts: str) -> str:
-    return f"slice(concat(coalesce({texts}, {text_array([])}), array_repeat('', width)), 1, width)"
+def _padded(texts: Column) -> Column:
+    """A row's texts, or none for an absent row, filled up to the sheet's width."""
+    return F.slice(F.concat(F.coalesce(texts, text_array([])), F.array_repeat(F.lit(""), "width")), 1, col("width"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from mapflow.frames import union_labelled
 from mapflow.functions import casts
-from mapflow.functions.sql import aliased, exprs, quoted
+from mapflow.functions.columns import col
 from mapflow.functions.text import trimmed
 from mapflow.sources.warehouse import Area, Warehouse
 from mapflow.streaming.feeds import Feed, aggregate_feed
@@ -18,20 +20,20 @@ def daily_totals_feed(warehouse: Warehouse, transactions: DataFrame, late_after_
 
     Rows without a valid date count under a null date. Units that the ledger could not hold are bad.
     """
-    texts = transactions.selectExpr("landed_at", f"{trimmed('txn_date')} AS day", f"{trimmed('units')} AS text")
-    typed = texts.selectExpr(
-        "*", f"{casts.date('day')} AS trade_date", f"TRY_CAST({casts.number('text')} AS decimal(20,4)) AS units"
-    )
-    figures = {
-        "row_count": "count(*)",
-        "total_units": "CAST(coalesce(sum(units), 0) AS decimal(38,4))",
-        "bad_units": "count(text) - count(units)",
-        "late_rows": f"count_if(datediff(date(landed_at), trade_date) > {late_after_days})",
-    }
-    totals = typed.groupBy("trade_date").agg(*exprs(*aliased(figures)))
-    return aggregate_feed(
-        warehouse, warehouse.table(Area.EVIDENCE, "daily_totals"), "daily totals", totals, ["trade_date"]
+    totals = (
+        transactions.select("landed_at", trimmed(col("txn_date")).alias("day"), trimmed(col("units")).alias("text"))
+        .withColumn("trade_date", casts.date(col("day")))
+        .withColumn("units", casts.number(col("text")).try_cast("decimal(20,4)"))
+        .groupBy("trade_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.zeroifnull(F.sum("units")).cast("decimal(38,4)").alias("total_units"),
+            (F.count("text") - F.count("units")).alias("bad_units"),
+            F.count_if(F.datediff("landed_at", "trade_date") > late_after_days).alias("late_rows"),
+        )
     )
+    table = warehouse.table(Area.EVIDENCE, "daily_totals")
+    return aggregate_feed(warehouse, table, "daily totals", totals, ["trade_date"])
 
 
 def open_differences_feed(
@@ -43,14 +45,21 @@ def open_differences_feed(
     ``duplicate`` if the target has more. It leaves the table as soon as it balances. Its counts stay in
     the stream's state, since a later row can unbalance it again.
     """
-    sides = staged.selectExpr(f"{trimmed(quoted(staged_key))} AS key", "true AS is_staged").unionByName(
-        loaded.selectExpr(f"{quoted(loaded_key)} AS key", "false AS is_staged")
+    sides = {
+        True: staged.select(trimmed(col(staged_key)).alias("key")),
+        False: loaded.select(col(loaded_key).alias("key")),
+    }
+    state = (
+        F.when(col("loaded_rows") < col("staged_rows"), "missing")
+        .when(col("staged_rows") == 0, "orphan")
+        .when(col("loaded_rows") > col("staged_rows"), "duplicate")
     )
-    counts = sides.groupBy("key").agg(
-        *exprs("count_if(is_staged) AS staged_rows", "count_if(NOT is_staged) AS loaded_rows")
+    differences = (
+        union_labelled("is_staged", sides)
+        .groupBy("key")
+        .agg(F.count_if("is_staged").alias("staged_rows"), F.count_if(~col("is_staged")).alias("loaded_rows"))
+        .withColumn("state", state)
     )
-    state = "CASE WHEN loaded_rows < staged_rows THEN 'missing' WHEN staged_rows = 0 THEN 'orphan' ELSE 'duplicate' END"
     table = warehouse.table(Area.EVIDENCE, "open_differences", loaded_key)
-    differences = counts.selectExpr("*", f"IF(staged_rows = loaded_rows, NULL, {state}) AS state")
     feed = aggregate_feed(warehouse, table, f"differences in {loaded_key}", differences, ["key"], "state IS NOT NULL")
     return replace(feed, has_large_state=True)

@@ -9,12 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mapflow.functions.sql import aliased, exprs, quoted
+from mapflow.frames import empty_frame
+from mapflow.functions.columns import col, cols
 from mapflow.operators.ordering import pick_per_key
-from mapflow.session import default_settings, empty_frame
+from mapflow.session import default_settings
 from mapflow.sources.scratch import scratch_scope
 from mapflow.sources.storage import STREAM_OPTIONS, file_system, without_globs
 from mapflow.sources.tables import Fold, Mark, Table
@@ -103,19 +105,19 @@ class Rollup:
         return (self.fold(rows) if len(snapshot.parts) > 1 else rows).where(self.keep)
 
 
-def combining(keys: Sequence[str], functions: Mapping[str, str]) -> Fold:
-    """The fold that merges each column by its function, such as ``sum``, ``min`` or ``max``."""
-    merged = aliased({name: f"{function}({quoted(name)})" for name, function in functions.items()})
-    return lambda rows: rows.groupBy(*exprs(*map(quoted, keys))).agg(*exprs(*merged))
+def combining(keys: Sequence[str], functions: Mapping[str, Callable[[Column], Column]]) -> Fold:
+    """The fold that merges each column by its function, such as ``F.sum``, ``F.min`` or ``F.max``."""
+    merged = [function(col(name)).alias(name) for name, function in functions.items()]
+    return lambda rows: rows.groupBy(*cols(keys)).agg(*merged)
 
 
 def aggregate_feed(
     warehouse: Warehouse, table: Table, name: str, totals: DataFrame, keys: Sequence[str], keep: str = "true"
 ) -> Feed:
     """Mirror a streaming aggregation in a table. Keys that no longer meet ``keep`` are cleared from it."""
-    rollup = Rollup(table, lambda rows: pick_per_key(rows, keys, "_batch_no"), keep)
+    rollup = Rollup(table, lambda rows: pick_per_key(rows, keys, col("_batch_no")), keep)
 
     def take_batch(updates: DataFrame, mark: Mark) -> None:
-        rollup.add(updates.selectExpr("*", f"{mark.step}L AS _batch_no"), mark)
+        rollup.add(updates.withColumn("_batch_no", F.lit(mark.step).cast("bigint")), mark)
 
     return Feed(warehouse, name, totals, take_batch, table, lambda: rollup.read().drop("_batch_no"), "update")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import aliased, exprs, quoted
+from mapflow.frames import text_columns
+from mapflow.functions.columns import col, cols, named
 from mapflow.functions.text import is_filled
 from mapflow.jobs.ingest import ingest_csv_files
 from mapflow.plans.mapping import ROW_NO
-from mapflow.session import text_columns
 from mapflow.sources.tables import Mark
 from mapflow.sources.warehouse import Area, Warehouse
 from mapflow.streaming.feeds import Feed, Rollup, combining
@@ -17,18 +18,18 @@ from mapflow.streaming.feeds import Feed, Rollup, combining
 def ingestion_feed(warehouse: Warehouse, files: DataFrame) -> Feed:
     """Stage and log each CSV file once as it lands. The result is the history by staging table and day."""
     figures = {
-        "files_loaded": "count_if(reason IS NULL)",
-        "files_rejected": "count(reason)",
-        "files_warned": "count_if(status = 'WARNING')",
-        "rows_loaded": "coalesce(sum(loaded_rows), 0)",
+        "files_loaded": F.count_if(col("reason").isNull()),
+        "files_rejected": F.count("reason"),
+        "files_warned": F.count_if(col("status") == "WARNING"),
+        "rows_loaded": F.zeroifnull(F.sum("loaded_rows")),
     }
-    fold = combining(["stage_table", "landing_date"], dict.fromkeys(figures, "sum"))
+    fold = combining(["stage_table", "landing_date"], dict.fromkeys(figures, F.sum))
     history = Rollup(warehouse.table(Area.LOGS, "daily_ingestion"), fold)
 
     def take_batch(batch: DataFrame, mark: Mark) -> None:
         report = ingest_csv_files(warehouse, batch, mark).files
-        days = report.groupBy(*exprs("stage_table", "date(modified_at) AS landing_date"))
-        history.add(days.agg(*exprs(*aliased(figures))), mark)
+        days = report.groupBy("stage_table", col("modified_at").cast("date").alias("landing_date"))
+        history.add(days.agg(*named(figures)), mark)
 
     return Feed(warehouse, "ingestion", files, take_batch, history.table, history.read)
 
@@ -41,16 +42,15 @@ def first_delivery_feed(warehouse: Warehouse, rows: DataFrame, id_column: str, t
     flood of one row before the shuffle. A row is new in the batch where it is both first and last seen.
     """
     table = warehouse.table(Area.STAGING, table_name)
-    cells = [quoted(name) for name in text_columns(rows)]
-    has_id = is_filled(quoted(id_column))
+    cells, has_id = cols(text_columns(rows)), is_filled(col(id_column))
     sightings = (
         rows.where(has_id)
-        .selectExpr("*", "current_timestamp() AS _batch_time")
-        .groupBy(*exprs(*cells))
-        .agg(*exprs(f"min({ROW_NO}) AS {ROW_NO}", "min(_batch_time) = max(_batch_time) AS _is_new"))
+        .withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*cells)
+        .agg(F.min(ROW_NO).alias(ROW_NO), (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
     )
-    survivors = sightings.where("_is_new").selectExpr(ROW_NO, *cells)
-    anonymous = rows.where(f"NOT {has_id}").selectExpr(ROW_NO, *cells)
+    survivors = sightings.where("_is_new").select(ROW_NO, *cells)
+    anonymous = rows.where(~has_id).select(ROW_NO, *cells)
 
     def take_batch(batch: DataFrame, mark: Mark) -> None:
         table.publish(table.prepare(batch), mark=mark)

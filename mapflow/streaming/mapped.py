@@ -7,19 +7,21 @@ batch load, with the lookup tables as they stand at that moment.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mapflow.functions.sql import aliased, quoted
-from mapflow.jobs.merge import has_key
-from mapflow.jobs.runs import FAIL, PASS, Run, quarantine_table
-from mapflow.operators.checks import verdict
+from mapflow.frames import union_labelled
+from mapflow.functions.columns import col, cols, named
+from mapflow.jobs.merge import has_key, keyed_good_rows
+from mapflow.jobs.runs import Run, quarantine_table
 from mapflow.operators.diagnostics import unmatched_codes
 from mapflow.operators.ordering import pick_per_key
-from mapflow.operators.rules import IS_FAILED, IS_GOOD
+from mapflow.operators.rules import is_failed
 from mapflow.plans.binding import bind
 from mapflow.plans.mapping import ROW_NO, Mapping
-from mapflow.session import concurrently, union_all
+from mapflow.session import concurrently
 from mapflow.sources.tables import Mark
 from mapflow.sources.warehouse import Area, Warehouse
+from mapflow.status import FAIL, PASS, verdict
 from mapflow.streaming.feeds import Feed, Rollup, combining
 
 
@@ -45,10 +47,12 @@ def load_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame) ->
         target.compact()
 
     def result() -> DataFrame:
-        values = (quoted(column.column_name) for column in mapping.value_columns)
-        loaded = target.read().where(f"{ROW_NO} IS NOT NULL").selectExpr(ROW_NO, "'target' AS destination", *values)
-        failed = quarantine.read().selectExpr(ROW_NO, "'quarantine' AS destination", "error_column", "error_kind")
-        return union_all([loaded, failed])
+        values, errors = cols(column.column_name for column in mapping.value_columns), ["error_column", "error_kind"]
+        outputs = {
+            "target": target.read().where(col(ROW_NO).isNotNull()).select(ROW_NO, *values),
+            "quarantine": quarantine.read().select(ROW_NO, *errors),
+        }
+        return union_labelled("destination", outputs).select(ROW_NO, "destination", *values, *errors)
 
     return Feed(warehouse, f"load {mapping.name}", rows, take_batch, quarantine, result)
 
@@ -57,22 +61,23 @@ def verdict_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame,
     """Keep an all-or-nothing verdict for each value of the ``delivery`` column, even if its rows come apart."""
     mapping = bind(warehouse, mapping, staged=rows).mapping
     measures = {
-        landed: ("max", quoted(landed)),
-        "source_rows": ("sum", "1L"),
-        "failed_rows": ("sum", f"bigint({IS_FAILED})"),
-        "first_failed_row": ("min", f"IF({IS_FAILED}, {ROW_NO}, NULL)"),
+        landed: (F.max, col(landed)),
+        "source_rows": (F.sum, F.lit(1)),
+        "failed_rows": (F.sum, is_failed().cast("int")),
+        "first_failed_row": (F.min, F.when(is_failed(), col(ROW_NO))),
     }
     fold = combining([delivery], {name: function for name, (function, _) in measures.items()})
     tallies = Rollup(warehouse.table(Area.LOGS, "delivery_verdicts", mapping.name), fold)
 
     def take_batch(batch: DataFrame, mark: Mark) -> None:
         assessed = bind(warehouse, mapping, staged=batch).assessed(delivery, landed)
-        of_each_row = aliased({name: value for name, (_, value) in measures.items()})
-        tallies.add(fold(assessed.selectExpr(quoted(delivery), *of_each_row)), mark)
+        of_each_row = named({name: value for name, (_, value) in measures.items()})
+        tallies.add(fold(assessed.select(col(delivery), *of_each_row)), mark)
 
     def result() -> DataFrame:
-        releasable = "IF(failed_rows = 0, source_rows, 0) AS releasable_rows"
-        return tallies.read().selectExpr("*", releasable, f"{verdict('failed_rows = 0')} AS status")
+        is_clean = col("failed_rows") == 0
+        releasable = F.when(is_clean, col("source_rows")).otherwise(0)
+        return tallies.read().withColumns({"releasable_rows": releasable, "status": verdict(is_clean)})
 
     return Feed(warehouse, f"verdicts of {mapping.name}", rows, take_batch, tallies.table, result)
 
@@ -87,15 +92,13 @@ def current_state_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataF
     quarantine = quarantine_table(warehouse, mapping.name, "current_state")
 
     def fold(states: DataFrame) -> DataFrame:
-        latest = pick_per_key(states, mapping.key, f"struct({quoted(as_of)}, {ROW_NO})", "sum(rows_seen) AS _seen")
-        return latest.drop("rows_seen").withColumnRenamed("_seen", "rows_seen")
+        return pick_per_key(states, mapping.key, F.struct(col(as_of), ROW_NO), rows_seen=F.sum("rows_seen"))
 
     current = Rollup(warehouse.table(Area.PRODUCTION, f"{mapping.target_table}_current"), fold)
 
     def take_batch(batch: DataFrame, mark: Mark) -> None:
         run = Run.begin("stream", bind(warehouse, mapping, staged=batch))
-        keyed = run.rows.where(f"{IS_GOOD} AND {has_key(mapping)}")
-        states = keyed.selectExpr(*map(quoted, mapping.mapped_columns), ROW_NO, "1L AS rows_seen")
+        states = keyed_good_rows(run).withColumn("rows_seen", F.lit(1))
         steps = (
             lambda: current.add(fold(states), mark),
             lambda: quarantine.append(run.failures(has_key(mapping)), mark),
@@ -109,7 +112,7 @@ def unknown_code_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFr
     """Keep the list of arriving codes that a value map or lookup of the mapping cannot match."""
     mapping = bind(warehouse, mapping, staged=rows).mapping
     fold = combining(
-        ["target_column", "code", "rule_type"], {"row_count": "sum", "first_row_no": "min", "last_row_no": "max"}
+        ["target_column", "code", "rule_type"], {"row_count": F.sum, "first_row_no": F.min, "last_row_no": F.max}
     )
     codes = Rollup(quarantine_table(warehouse, mapping.name, "unknown_codes"), fold)
 

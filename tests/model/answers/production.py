@@ -8,6 +8,13 @@ from tests.model.migration import grouped, in_id_order
 from tests.model.register import LEDGER
 
 
+def corporate_actions_resolved(tables):
+    tables = {**tables, "corporate_actions": []}
+    migration.run_load(tables, migration.mapping_named(tables, "corporate_actions_to_prod"), set_aside=True)
+    names = {row["company_id"]: row["company_name"] for row in tables["company_master"]}
+    return ({**row, "company_name": names.get(row["company_id"])} for row in tables["corporate_actions"])
+
+
 def stage_vs_target_counts(tables):
     for mapping in tables["mapping_registry"]:
         counts = dict.fromkeys(("staging_rows", "filtered_rows", "variance"))

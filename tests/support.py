@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
-from mapflow.session import as_schema, local_frame
+from mapflow.frames import as_schema, local_frame
 from mapflow.sources.warehouse import Area
 
 TABLES = (

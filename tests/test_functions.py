@@ -9,9 +9,9 @@ from decimal import Decimal
 import pytest
 
 from mapflow.functions import casts
+from mapflow.functions.columns import col, named, text_array
 from mapflow.functions.naming import column_names
 from mapflow.functions.rendering import cell_text, rendered, rendered_key
-from mapflow.functions.sql import literal, quoted
 from mapflow.functions.text import WHITE_SPACE, coded, folded, trimmed
 from mapflow.functions.types import Kind, SqlType
 from tests.model import cells, files
@@ -37,10 +37,8 @@ def random_texts(pieces, longest, count=3000):
 
 
 def results(spark, texts, cast):
-    rows = frame(spark, "raw string", [(text,) for text in texts]).selectExpr("raw", f"{trimmed('raw')} AS text")
-    return {
-        row["raw"]: row["value"] for row in records(rows.repartition(2).selectExpr("raw", f"{cast('text')} AS value"))
-    }
+    rows = frame(spark, "raw string", zip(texts)).repartition(2).withColumn("text", trimmed(col("raw")))
+    return {row["raw"]: row["value"] for row in records(rows.withColumn("value", cast(col("text"))))}
 
 
 def test_white_space_is_what_python_strips():
@@ -50,7 +48,7 @@ def test_white_space_is_what_python_strips():
 @pytest.mark.parametrize("function, model", [(trimmed, cells.trim), (folded, cells.fold), (coded, cells.code)])
 def test_text_forms(spark, function, model):
     texts = [*BLANKS, *NAMES, *random_texts(WHITE_SPACE + "aZ\xc9\0\N{ZERO WIDTH SPACE}\N{PAPERCLIP}" * 5, 5)]
-    assert results(spark, texts, lambda _: function("raw")) == {text: model(text) for text in texts}
+    assert results(spark, texts, lambda _: function(col("raw"))) == {text: model(text) for text in texts}
 
 
 @pytest.mark.parametrize("cast, model", [(casts.number, cells.number), (casts.whole_number, cells.whole)])
@@ -95,8 +93,8 @@ def test_declared_types(declaration, parsed):
 
 def test_literals_and_names_survive_any_text(spark):
     texts = ["it's", "back\\slash\\", "${spark.master}", "line\nbreak", "100%_", "\\n", "'); --", "\\%", "/*"]
-    assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
-    assert spark.range(1).selectExpr(f"1 AS {quoted('a`b.c d')}").columns == ["a`b.c d"]
+    assert spark.range(1).select(text_array(texts)).first()[0] == texts
+    assert spark.range(1).select(*named({"a`b.c d": 1})).select(col("a`b.c d")).columns == ["a`b.c d"]
 
 
 def test_column_names(spark):
@@ -104,9 +102,9 @@ def test_column_names(spark):
     words = [None, "a", "A", "a_2", "$", "userId", "9", "select", "\xe9", "x" * 61, "x" * 63, " - "]
     headers = [["Note", " note", "Note_2", "$ per unit", "2nd", "Order", None]]
     headers += [chance.choices(words, k=14) for _ in range(50)] + [random_texts(words[1:], 3, 10) + ["x" * 70] * 12]
-    named = frame(spark, "header array<string>", zip(headers)).selectExpr(column_names("header")).collect()
-    assert named[0][0] == ["note", "note_2", "note_2_2", "amount_per_unit", "col_2nd", "order_col", "unnamed_column"]
-    assert [row[0] for row in named] == [files.distinct_names(header) for header in headers]
+    found = frame(spark, "header array<string>", zip(headers)).select(column_names(col("header"))).collect()
+    assert found[0][0] == ["note", "note_2", "note_2_2", "amount_per_unit", "col_2nd", "order_col", "unnamed_column"]
+    assert [row[0] for row in found] == [files.distinct_names(header) for header in headers]
 
 
 def test_rendering(session):
@@ -118,15 +116,15 @@ def test_rendering(session):
         schema,
         [(Decimal(1000), Decimal(0), Decimal("-1e-9"), Decimal(100), date(2026, 1, 5), " x", 1e7, None)],
     )
-    shown = rows.selectExpr(*(rendered(field.name, field.dataType) for field in rows.schema)).first()
+    shown = rows.select(*(rendered(col(field.name), field.dataType) for field in rows.schema)).first()
     assert list(shown) == ["1000", "0", "-0.000000001", "100", "2026-01-05", " x", "10000000", "(null)"]
     keyed = rows.selectExpr("struct(a, h) AS key")
-    assert keyed.selectExpr(rendered_key("key", keyed.schema["key"].dataType)).first()[0] == "a=1000 | h=(null)"
+    assert keyed.select(rendered_key(col("key"), keyed.schema["key"].dataType)).first()[0] == "a=1000 | h=(null)"
 
 
 def staged(spark, data_type, values):
     rows = frame(spark, f"value {data_type}", zip(values))
-    return [row[0] for row in rows.select(cell_text("value", rows.schema["value"].dataType)).collect()]
+    return [row[0] for row in rows.select(cell_text(col("value"), rows.schema["value"].dataType)).collect()]
 
 
 def test_floats_are_staged_in_their_shortest_form(session):

@@ -6,7 +6,7 @@ import pytest
 from mapflow.errors import Rejected
 from mapflow.jobs import ingest
 from mapflow.jobs.logs import INGESTION_LOG
-from mapflow.sources import csv_files
+from mapflow.sources import csv_blocks, csv_files
 from mapflow.sources.landing import LARGE_FILE_BYTES, inventory, read_landing_folder
 from mapflow.sources.warehouse import Area
 from mapflow.sources.workbooks import parse_workbooks
@@ -58,7 +58,7 @@ def test_cells_land_exactly_as_written(spark):
 
 @pytest.mark.parametrize("split_above", [LARGE_FILE_BYTES, 3], ids=["whole", "in blocks"])
 def test_files_in_a_table_parse_like_the_model(spark, monkeypatch, split_above):
-    monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", 2)
+    monkeypatch.setattr(csv_blocks, "LINES_PER_BLOCK", 2)
     assert_parsed_like_model(csv_files.parse_csv_files(files_of(spark, CSV_FILES), split_above), CSV_FILES)
 
 
@@ -70,8 +70,8 @@ def test_large_files_in_a_folder_are_read_in_splits(spark, tmp_path):
 
 
 def test_a_quote_that_stays_open_for_too_long_rejects_the_file(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "LINES_PER_BLOCK", 2)
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 20)
+    monkeypatch.setattr(csv_blocks, "LINES_PER_BLOCK", 2)
+    monkeypatch.setattr(csv_blocks, "MAX_RECORD_BYTES", 20)
     parsed = csv_files.parse_csv_files(
         files_of(spark, {"stray.csv": b'a\n5" pipe\n' + b"fine\n" * 20 + b'6" pipe\n'}), split_above=0
     )

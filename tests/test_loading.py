@@ -5,7 +5,7 @@ import pytest
 from pyspark import TaskContext
 
 from mapflow.errors import Rejected
-from mapflow.functions.sql import quoted
+from mapflow.functions.columns import quoted
 from mapflow.jobs import merge
 from mapflow.jobs.chain import rehearse, run_chain
 from mapflow.jobs.deliveries import load_deliveries

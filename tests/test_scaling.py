@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from mapflow.functions.sql import exprs
+from mapflow.functions.columns import col
 from mapflow.operators import pairing, partitioning
 from mapflow.operators.ordering import number_by_id, number_by_sort
 from mapflow.operators.partitioning import HotKeys, join_lookup
@@ -77,7 +77,7 @@ def test_running_totals_by_id_within_groups(skewed, any_size):
 
 
 def test_running_totals_in_any_order_within_groups(skewed, any_size):
-    totals = number_by_sort(skewed, exprs("string(id)"), "total", within=["key"], weight="id")
+    totals = number_by_sort(skewed, [col("id").cast("string")], "total", within=["key"], weight="id")
     assert tuples(totals, "id", "total") == sorted(running_totals(sorted(tuples(skewed), key=lambda row: str(row[0]))))
 
 
@@ -111,7 +111,8 @@ def test_rows_pair_as_multisets(spark, any_size):
             else "mismatched"
         )
         modelled[*key, occurrence, wanted and wanted["row_no"], found and found["id"], outcome] += 1
-    assert Counter(tuples(pairs, "key.*", "occurrence", "row_no", "target_id", pairing.outcome(pairs))) == modelled
+    judged = pairs.withColumn("outcome", pairing.outcome(pairs))
+    assert Counter(tuples(judged, "key.*", "occurrence", "row_no", "target_id", "outcome")) == modelled
 
     wanted, found = (Counter((row["a"], row["b"]) for row in rows) for rows in (expected, actual))
     duplicates = tuples(

@@ -2,6 +2,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from mapflow.errors import ConcurrentChange
 from mapflow.session import concurrently
@@ -94,7 +95,7 @@ def test_names_cannot_lead_out_of_the_warehouse(warehouse, tmp_path):
 
 
 def test_a_scope_frees_only_its_own_scratch_tables(spark):
-    lasting = materialize(spark.range(3), total="sum(id)")
+    lasting = materialize(spark.range(3), total=F.sum("id"))
     with scratch_scope(spark):
         passing = materialize(spark.range(3))
     assert not Path(passing.path.removeprefix("file:")).exists()
