@@ -53,7 +53,7 @@ def cell_text(value: Column, data_type: T.DataType) -> Column:
 
 
 def _without_trailing_zeros(decimal_text: Column) -> Column:
-    return F.rtrim(F.rtrim(decimal_text, F.lit("0")), F.lit("."))
+    return F.regexp_replace(decimal_text, r"\.?0*\z", "")
 
 
 def _moment_text(value: Column) -> Column:

@@ -25,11 +25,12 @@ WHITE_SPACE_CLASS = "".join(rf"\x{{{low:x}}}-\x{{{high:x}}}" for low, high in _W
 def trimmed(cell: Column) -> Column:
     """The cell without white space at either end; null if nothing is left.
 
-    Nearly all cells begin and end with a visible ASCII character. Looking at those two is several
-    times cheaper than searching the white space set, so that is done first.
+    Nearly all cells begin and end with a visible ASCII character. Looking at those two bytes is
+    several times cheaper than searching the white space set, so that is done first.
     """
-    ends = F.ascii(cell), F.ascii(F.substring(cell, -1, 1))
-    is_tidy = (F.least(*ends) > 0x20) & (F.greatest(*ends) < 0x80)
+    utf8 = cell.cast("binary")
+    ends = F.substring(utf8, 1, 1), F.substring(utf8, -1, 1)
+    is_tidy = (F.least(*ends) > b"\x20") & (F.greatest(*ends) < b"\x80")
     stripped = F.btrim(cell, F.lit(WHITE_SPACE))
     return F.when(is_tidy, cell).when(stripped != "", stripped)
 

@@ -20,6 +20,7 @@ class Kind(Enum):
 
 
 _PLAIN_TYPES = {
+    "tinyint": (Kind.INTEGER, "tinyint"),
     "smallint": (Kind.INTEGER, "smallint"),
     "int": (Kind.INTEGER, "int"),
     "integer": (Kind.INTEGER, "int"),

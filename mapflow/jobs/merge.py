@@ -102,8 +102,8 @@ def repair(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     """Apply the inserts, updates and deletes that make the target agree with its extract.
 
     Rows without a key are left alone on both sides, and so is every key that a failing staged row
-    has, since the extract can't say what is right for it. The repaired table is a new version; the
-    change list is kept as evidence and returned.
+    has, since the extract can't say what is right for it. The repaired table is a new version, which
+    is only appended to if nothing but inserts is needed. The change list is kept as evidence and returned.
     """
     run = Run.begin("repair", _bind_for_merge(warehouse, mapping))
     plan, identity = run.plan, run.plan.mapping.identity
@@ -117,9 +117,11 @@ def repair(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
         return warehouse.table(Area.EVIDENCE, plan.mapping.name, run.run_id, "changes").replace(listed, **counts)
 
     changes, _ = concurrently(warehouse.spark, (list_changes, run.quarantine))
-    untouched = plan.target.join(changes.rows.select(col(identity)), identity, "left_anti")
-    repaired = union_all(map(plan.as_target, (untouched, changes.rows.where("change_kind != 'delete'"))))
-    plan.publish(plan.target_table.prepare(repaired), replace=True)
+    rewrites = changes.metrics["update"] + changes.metrics["delete"] > 0
+    to_write = [changes.rows.where("change_kind != 'delete'")]
+    if rewrites:
+        to_write.append(join_lookup(plan.target, changes.rows.select(col(identity)), [identity], identity, "left_anti"))
+    plan.publish(plan.target_table.prepare(union_all(map(plan.as_target, to_write))), replace=rewrites)
     run.log(PASS, f"{changes.metrics['update']} row(s) updated", changes.metrics["insert"], changes.metrics["delete"])
     return changes.rows
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mapflow.functions.columns import col
 from mapflow.jobs.logs import LOGS
+from mapflow.plans.mapping import Mapping
 from mapflow.plans.registry import REGISTRY_SCHEMA, REGISTRY_TABLE, Registry
 from mapflow.sources.storage import Written
 from mapflow.sources.warehouse import Area, Warehouse
@@ -53,17 +54,20 @@ DEFAULT_SEEDS = (
 )
 
 
-def set_up(warehouse: Warehouse, seeds: Sequence[Seed] = DEFAULT_SEEDS) -> list[int]:
+def set_up(warehouse: Warehouse, seeds: Sequence[Seed] = DEFAULT_SEEDS, mappings: Sequence[Mapping] = ()) -> list[int]:
     """Create the areas, the registry, the logs and all registered targets, and seed the code lists.
 
-    Returns the ids of the codes that were inserted.
+    Those of the ``mappings`` whose names are free are registered first. Returns the ids of the inserted codes.
     """
     for area in Area:
         warehouse.fs.make_folder(warehouse.path(area))
     warehouse.table(Area.REGISTRY, REGISTRY_TABLE).create(REGISTRY_SCHEMA)
     for log in LOGS:
         log.table(warehouse).create(log.schema)
-    for mapping in Registry(warehouse).mappings():
+    registry = Registry(warehouse)
+    if new := [mapping for mapping in mappings if mapping.name not in registry]:
+        registry.update(*new)
+    for mapping in registry.mappings():
         if mapping.columns:
             warehouse.locate(mapping.target_table).create(mapping.target_schema)
     return seed_codes(warehouse, seeds)

@@ -36,14 +36,9 @@ from mapflow.sources.storage import Written, write_parquet, write_parts, write_r
 from mapflow.sources.warehouse import Area, Warehouse
 from mapflow.status import FAIL, PASS
 
-_FAULTS = (
-    "missing_rows",
-    "orphan_rows",
-    "duplicate_keys",
-    "mismatched_values",
-    "derivation_errors",
-    "aggregates_failed",
-)
+# The counters that fail a validation unless they are 0.
+ROW_FAULTS = ("missing_rows", "orphan_rows", "duplicate_keys", "mismatched_values", "derivation_errors")
+_FAULTS = (*ROW_FAULTS, "aggregates_failed")
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,8 @@ from mapflow.operators.diagnostics import REPORT_LINES
 from mapflow.operators.partitioning import join_lookup
 from mapflow.plans.mapping import ROW_NO
 
+FINDING_KINDS = ("error", "missing", "mismatch", "orphan", "duplicate")
+
 
 def first_findings(findings: DataFrame, expected: DataFrame, lines: int = REPORT_LINES) -> DataFrame:
     """The first findings of each kind, with how many there are in all.

@@ -6,6 +6,7 @@ Parquet enforces no length, range, presence or uniqueness, and a failing write w
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from mapflow.frames import empty_frame, union_all
 from mapflow.functions.casts import as_stored, plain_text
 from mapflow.functions.columns import col, cols, compiled_apart, first_match, named, null, text_array, unfold
 from mapflow.operators.partitioning import filter_late, join_lookup
-from mapflow.operators.rules import is_good
+from mapflow.operators.rules import COMPILED_MAPPINGS, is_good
 from mapflow.plans.mapping import ROW_NO, Mapping, TargetColumn
 from mapflow.sources.scratch import materialize
 
@@ -40,20 +41,8 @@ def apply_limits(derived: DataFrame, mapping: Mapping, target: DataFrame, keep:
     and last a unique value that the target or an earlier good row has. Failing rows keep whatever
     values could be worked out.
     """
-    limits = list(_row_limits(mapping))
-    first_broken = first_match(((limit.is_broken, no) for no, limit in enumerate(limits)), null("int"))
-
-    def or_of_broken_limit(name: str, texts: Iterable[str]) -> Column:
-        return F.coalesce(col(name), F.get(text_array(texts), col("_broken_limit"))).alias(name)
-
-    assessed = derived.withColumn("_broken_limit", compiled_apart(first_broken)).select(
-        *cols([ROW_NO, *keep]),
-        *named({column.column_name: _stored(column, mapping) for column in mapping.value_columns}),
-        or_of_broken_limit("error_column", [LIMIT_COLUMN] * len(limits)),
-        or_of_broken_limit("error_kind", (limit.kind for limit in limits)),
-        "error_value",
-        or_of_broken_limit("error_reason", (limit.reason for limit in limits)),
-    )
+    first_broken, columns = _compile(mapping)
+    assessed = derived.withColumn("_broken_limit", first_broken).select(*cols([ROW_NO, *keep]), *columns)
     unique = _unique_columns(mapping)
     return _fail_duplicates(materialize(assessed).rows, unique, target) if unique else assessed
 
@@ -80,12 +69,27 @@ def list_violations(derived: DataFrame, mapping: Mapping, target: DataFrame) ->
     return union_all(found)
 
 
-def _value(column: TargetColumn, mapping: Mapping) -> Column:
-    return col(column.column_name) if mapping.rule(column.column_name) else null(column.type.stored)
+@lru_cache(COMPILED_MAPPINGS)
+def _compile(mapping: Mapping) -> tuple[Column, list[Column]]:
+    """The number of a row's first broken limit, and the stored values and failure that follow from it."""
+    limits = list(_row_limits(mapping))
+    first_broken = first_match(((limit.is_broken, no) for no, limit in enumerate(limits)), null("int"))
+
+    def of_broken_limit(texts: Iterable[str]) -> Column:
+        return F.get(text_array(texts), col("_broken_limit"))
 
+    stored = {column.column_name: as_stored(_value(column, mapping), column.type) for column in mapping.value_columns}
+    failure = {
+        "error_column": F.coalesce("error_column", of_broken_limit(LIMIT_COLUMN for _ in limits)),
+        "error_kind": F.coalesce("error_kind", of_broken_limit(limit.kind for limit in limits)),
+        "error_value": col("error_value"),
+        "error_reason": F.coalesce("error_reason", of_broken_limit(limit.reason for limit in limits)),
+    }
+    return compiled_apart(first_broken), named(stored | failure)
 
-def _stored(column: TargetColumn, mapping: Mapping) -> Column:
-    return as_stored(_value(column, mapping), column.type)
+
+def _value(column: TargetColumn, mapping: Mapping) -> Column:
+    return col(column.column_name) if mapping.rule(column.column_name) else null(column.type.stored)
 
 
 def _row_limits(mapping: Mapping) -> Iterator[_Limit]:

@@ -151,7 +151,9 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = HotKeys.measure(rows if key_rows is None else key_rows, keys)
     if not hot:
-        return rows.join(lookup.hint("merge"), list(keys), how)
+        # Where only compression makes the table look small, the optimizer must not broadcast it either.
+        looks_small = estimated_bytes(lookup) <= MAX_BROADCAST_BYTES
+        return rows.join(lookup.hint("merge") if looks_small else lookup, list(keys), how)
     copies = hot.into_every_slice(lookup).hint("merge")
     return hot.into_one_slice(rows, row_id).join(copies, [*keys, SLICE], how).drop(SLICE)
 
@@ -175,4 +177,4 @@ def narrowed(lookup: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFra
     wanted = rows.select(*cols(keys))
     if estimated_bytes(lookup) < NARROWING_RATIO * estimated_bytes(wanted) or not fits_broadcast(wanted):
         return lookup
-    return materialize(lookup.join(F.broadcast(wanted), list(keys), "left_semi")).rows
+    return materialize(lookup.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")).rows

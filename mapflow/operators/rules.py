@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from functools import lru_cache
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
@@ -25,6 +26,8 @@ FAILURE_COLUMNS = ("error_column", "error_kind", "error_value", "error_reason")
 
 # A longer value map is joined like a lookup table instead of being searched within the row.
 MAX_INLINE_CODES = 64
+# A stream applies its mapping anew to every batch, so the expressions of this many mappings are kept.
+COMPILED_MAPPINGS = 64
 
 Lookups = dict[str, DataFrame | None]
 
@@ -65,33 +68,63 @@ def apply_rules(source: DataFrame, mapping: Mapping, lookups: Lookups, keep: Seq
     :func:`unmatched_of` and :func:`fault_of`; and ``FAILURE_COLUMNS`` for the earliest failing rule.
     A lookup table that is absent or ``None`` is empty.
     """
-    carried = cols([ROW_NO, *keep])
     joins = _group_by_join(mapping, lookups)
+    tables = [_entries(source.sparkSession, rules, lookups) for rules in joins]
+    found_types = tuple(tuple(field.dataType for field in table.schema[2:]) for table in tables)
+    before_joins, after_joins, outputs = _compile(mapping, joins, found_types)
 
-    # Only the join keys are prepared ahead of the joins, so that a shuffle carries no cell twice.
-    raw_cells = {_name("raw", rule): _raw_text(rule) for rule in mapping.rules}
-    join_keys = {_name("text", lead): _prepared(lead, _raw_text(lead)) for lead, *_ in joins}
-    joined, found = _join_tables(source.select(*carried, *named(raw_cells | join_keys)), joins, lookups)
-    in_row = [rule for rule in mapping.rules if rule not in found]
-    prepared = joined.withColumns({_name("text", rule): _prepared(rule, raw_of(rule)) for rule in in_row})
-    found |= {rule: _find_in_row(rule) for rule in in_row}
+    carried = cols([ROW_NO, *keep])
+    rows = cells = source.select(*carried, *before_joins)
+    for table in tables:
+        key = table.columns[:1]
+        rows = join_lookup(rows, narrowed(table, cells, key), key, ROW_NO, key_rows=cells)
+    for step in after_joins:
+        rows = rows.select("*", *step)
+    return rows.select(*carried, *outputs)
 
-    results, faults = {}, {}
-    for rule in mapping.rules:
-        target = mapping.column(rule.target_column).type
-        results |= _results(rule, found[rule], target)
-        faults[_name("fault", rule)] = _fault(rule, target)
-    judged = prepared.select(*carried, *cols(raw_cells), *named(results)).withColumns(faults)
-    return _with_first_failure(judged, mapping)
+
+# The rules that one join serves. The first one's text is its key.
+_Join = tuple[Rule, ...]
 
 
-@dataclass(frozen=True, eq=False)
-class _Found:
+class _Compiled(NamedTuple):
+    """A mapping as projections. Each step after the joins adds columns that the next may use."""
+
+    before_joins: list[Column]
+    after_joins: list[list[Column]]
+    outputs: list[Column]
+
+
+class _Found(NamedTuple):
     """What a rule finds for a row, before the cast. Only value maps and lookups can be ``unmatched``."""
 
     value: Column
     unmatched: Column | None = None
-    data_type: DataType = field(default_factory=StringType)
+    data_type: DataType = StringType()
+
+
+@lru_cache(COMPILED_MAPPINGS)
+def _compile(mapping: Mapping, joins: tuple[_Join, ...], found_types: tuple[tuple[DataType, ...], ...]) -> _Compiled:
+    # Only the join keys are prepared ahead of the joins, so that a shuffle carries no cell twice.
+    raw_cells = {_name("raw", rule): _raw_text(rule) for rule in mapping.rules}
+    join_keys = {_name("text", lead): _prepared(lead, _raw_text(lead)) for lead, *_ in joins}
+    joined = {
+        rule: _find_in_table(rule, rules[0], data_type)
+        for rules, types in zip(joins, found_types)
+        for rule, data_type in zip(rules, types)
+    }
+    texts = {_name("text", rule): _prepared(rule, raw_of(rule)) for rule in mapping.rules if rule not in joined}
+
+    results, faults = {}, {}
+    for rule in mapping.rules:
+        found, target = joined.get(rule) or _find_in_row(rule), mapping.column(rule.target_column).type
+        results[rule.target_column] = _result(rule, found, target)
+        faults[_name("fault", rule)] = _fault(rule, found, target)
+        if rule.matches_cells:
+            results[_name("unmatched", rule)] = found.unmatched
+    steps = [texts, results, faults, *_first_failure(mapping)]
+    outputs = cols([*raw_cells, *results, *faults, *FAILURE_COLUMNS])
+    return _Compiled(named(raw_cells | join_keys), [named(step) for step in steps], outputs)
 
 
 def _name(role: str, rule: Rule) -> str:
@@ -126,41 +159,36 @@ def _find_in_row(rule: Rule) -> _Found:
     return _Found(compiled_apart(F.try_element_at(translations, text)), text.isNotNull() & ~text.isin(*rule.codes))
 
 
-def _group_by_join(mapping: Mapping, lookups: Lookups) -> list[list[Rule]]:
-    """The rules served by each join: lookups, and long value maps. Those that match the same columns share one."""
+def _find_in_table(rule: Rule, lead: Rule, data_type: DataType) -> _Found:
+    """The result of a rule whose :func:`_entries` have been joined on the text of ``lead``."""
+    unmatched = col(_name("text", lead)).isNotNull() & col(_name("hit", lead)).isNull()
+    return _Found(col(_name("found", rule)), unmatched, data_type)
+
+
+def _group_by_join(mapping: Mapping, lookups: Lookups) -> tuple[_Join, ...]:
+    """The joins for lookups and long value maps. Lookups that match the same columns share one."""
     groups = defaultdict(list)
     for rule in mapping.rules:
         if rule.rule_type == RuleType.LOOKUP and lookups.get(rule.lookup_table) is not None:
             groups[rule.source_column, rule.lookup_table, rule.lookup_match_column].append(rule)
         elif rule.rule_type == RuleType.VALUE_MAP and len(rule.codes) > MAX_INLINE_CODES:
             groups[rule].append(rule)
-    return list(groups.values())
-
-
-def _join_tables(cells: DataFrame, joins: list[list[Rule]], lookups: Lookups) -> tuple[DataFrame, dict[Rule, _Found]]:
-    """The cells with what each join finds for them, and where that is for each rule."""
-    joined, found = cells, {}
-    for rules in joins:
-        lead = rules[0]
-        key, hit = _name("text", lead), _name("hit", lead)
-        if lead.rule_type == RuleType.LOOKUP:
-            entries = _lookup_entries(lookups[lead.lookup_table], rules)
-        else:
-            pairs = ({"code": code, "hit": True, "to": trim_setting(to)} for code, to in lead.codes.items())
-            entries = local_frame(cells.sparkSession, pairs, "code string, hit boolean, to string")
-        entries = entries.toDF(key, hit, *(_name("found", rule) for rule in rules))
-        joined = join_lookup(joined, narrowed(entries, cells, [key]), [key], ROW_NO, key_rows=cells)
-        unmatched = col(key).isNotNull() & col(hit).isNull()
-        for rule, returned in zip(rules, entries.schema[2:]):
-            found[rule] = _Found(col(returned.name), unmatched, returned.dataType)
-    return joined, found
-
-
-def _lookup_entries(table: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Each folded key, a mark of a hit, and what the rules return from its row with the highest id.
-
-    The id is the table's first column. The mark tells a hit that holds null from a miss.
-    """
+    return tuple(map(tuple, groups.values()))
+
+
+def _entries(spark: SparkSession, rules: _Join, lookups: Lookups) -> DataFrame:
+    """One row per key: the key, a mark that tells a hit holding null from a miss, and what each rule finds."""
+    lead = rules[0]
+    if lead.rule_type == RuleType.LOOKUP:
+        entries = _lookup_entries(lookups[lead.lookup_table], rules)
+    else:
+        pairs = ({"code": code, "hit": True, "to": trim_setting(to)} for code, to in lead.codes.items())
+        entries = local_frame(spark, pairs, "code string, hit boolean, to string")
+    return entries.toDF(_name("text", lead), _name("hit", lead), *(_name("found", rule) for rule in rules))
+
+
+def _lookup_entries(table: DataFrame, rules: _Join) -> DataFrame:
+    """Of the rows that share a folded key, the one with the highest id wins. The id is the first column."""
     texts, row_id = text_columns(table), col(table.columns[0])
     returned = (rule.lookup_return_column for rule in rules)
     winners = (F.max_by(trimmed(col(name)) if name in texts else col(name), row_id) for name in returned)
@@ -168,59 +196,58 @@ def _lookup_entries(table: DataFrame, rules: list[Rule]) -> DataFrame:
     return table.groupBy(key.alias("_key")).agg(F.lit(True), *winners)
 
 
-def _results(rule: Rule, found: _Found, target: SqlType) -> dict[str, Column]:
-    """The rule's cast value, whether there was anything to cast, and whether its cell went unmatched."""
-    value, was_given = casts.from_value(found.value, found.data_type, target), found.value.isNotNull()
-    if value is not found.value:
-        value = compiled_apart(value)
-    if found.unmatched is None:
-        return {rule.target_column: value, _name("given", rule): was_given}
-    if rule.allow_unmapped and (default := trim_setting(rule.unmapped_default)):
-        value = F.when(found.unmatched, casts.from_text(F.lit(default), target)).otherwise(value)
-        was_given |= found.unmatched
-    return {rule.target_column: value, _name("given", rule): was_given, _name("unmatched", rule): found.unmatched}
+def _fallback(rule: Rule) -> str | None:
+    """The text that an unmatched cell gives; ``None`` if it gives null or fails."""
+    return trim_setting(rule.unmapped_default) if rule.matches_cells and rule.allow_unmapped else None
 
 
 def _needs_match(rule: Rule) -> bool:
     return rule.matches_cells and not rule.allow_unmapped
 
 
-def _fault(rule: Rule, target: SqlType) -> Column:
+def _result(rule: Rule, found: _Found, target: SqlType) -> Column:
+    value = casts.from_value(found.value, found.data_type, target)
+    if value is not found.value:
+        value = compiled_apart(value)
+    if fallback := _fallback(rule):
+        return F.when(found.unmatched, casts.from_text(F.lit(fallback), target)).otherwise(value)
+    return value
+
+
+def _fault(rule: Rule, found: _Found, target: SqlType) -> Column:
     branches = []
     if _needs_match(rule):
         branches.append((unmatched_of(rule), "lookup" if rule.rule_type == RuleType.LOOKUP else "unmapped"))
     if target.kind is not Kind.TEXT:
-        branches.append((col(_name("given", rule)) & col(rule.target_column).isNull(), "cast"))
+        was_given = found.value.isNotNull() | unmatched_of(rule) if _fallback(rule) else found.value.isNotNull()
+        branches.append((was_given & col(rule.target_column).isNull(), "cast"))
     return first_match(branches, null("string"))
 
 
-def _with_first_failure(judged: DataFrame, mapping: Mapping) -> DataFrame:
-    """Add ``FAILURE_COLUMNS`` for the earliest failing rule. A rule that accepts any text cannot be it."""
+def _first_failure(mapping: Mapping) -> list[dict[str, Column]]:
+    """The two steps to ``FAILURE_COLUMNS``: find the earliest failing rule, then describe it."""
     fallible = [
         rule
         for rule in mapping.rules
         if _needs_match(rule) or mapping.column(rule.target_column).type.kind is not Kind.TEXT
     ]
     has_failed = [fault_of(rule).isNotNull() for rule in fallible]
-    located = judged.withColumns(
-        {
-            "_failed_rule": compiled_apart(first_match(zip(has_failed, range(len(fallible))), null("int"))),
-            "error_kind": F.coalesce(*map(fault_of, fallible), null("string")),
-            "error_value": compiled_apart(first_match(zip(has_failed, map(raw_of, fallible)), null("string"))),
-        }
-    )
+    located = {
+        "_failed_rule": compiled_apart(first_match(zip(has_failed, range(len(fallible))), null("int"))),
+        "error_kind": F.coalesce(*map(fault_of, fallible), null("string")),
+        "error_value": compiled_apart(first_match(zip(has_failed, map(raw_of, fallible)), null("string"))),
+    }
 
     def of_failed_rule(texts: list[str]) -> Column:
         return F.get(text_array(texts), col("_failed_rule"))
 
     type_name = of_failed_rule([_type_name(rule, mapping) for rule in fallible])
     place = of_failed_rule([_searched_place(rule) for rule in fallible])
-    return located.withColumns(
-        {
-            "error_column": of_failed_rule([rule.target_column for rule in fallible]),
-            "error_reason": compiled_apart(_reason(col("error_kind"), col("error_value"), type_name, place)),
-        }
-    )
+    described = {
+        "error_column": of_failed_rule([rule.target_column for rule in fallible]),
+        "error_reason": compiled_apart(_reason(col("error_kind"), col("error_value"), type_name, place)),
+    }
+    return [located, described]
 
 
 def _type_name(rule: Rule, mapping: Mapping) -> str:

@@ -18,7 +18,7 @@ from mapflow.operators.limits import apply_limits
 from mapflow.operators.partitioning import spread
 from mapflow.operators.rules import Lookups, apply_rules
 from mapflow.plans import preflight
-from mapflow.plans.mapping import ROW_NO, Mapping, Rule, TargetColumn
+from mapflow.plans.mapping import ROW_NO, Mapping, Rule
 from mapflow.plans.registry import Registry
 from mapflow.session import Result, concurrently
 from mapflow.sources.storage import Written
@@ -86,6 +86,8 @@ def bind(
     if staged is None:
         staged = warehouse.find(mapping.source_table)
     lookups = {name: warehouse.find(name) for name in mapping.lookup_tables}
+    table = warehouse.locate(mapping.target_table)
+    existing = table.snapshot()
 
     problems = preflight.rule_problems(mapping, None if staged is None else text_columns(staged))
     problems += preflight.definition_problems(mapping, lookups)
@@ -93,12 +95,12 @@ def bind(
         problems += preflight.filter_problems(staged, mapping.row_filter)
         if ROW_NO not in staged.columns:
             problems.append(Problem("unknown_source_column", detail=ROW_NO))
+    if existing:
+        problems += preflight.target_problems(mapping, existing.schema)
     if keyed:
         problems += preflight.key_problems(mapping)
     require_none(f"mapping {mapping.name!r}", problems)
-
-    table = warehouse.locate(mapping.target_table)
-    return Plan(warehouse, mapping, staged, lookups, table, _with_defined_columns(table.snapshot(), mapping))
+    return Plan(warehouse, mapping, staged, lookups, table, _with_defined_columns(existing, mapping))
 
 
 def attempt_each(
@@ -126,8 +128,7 @@ def try_rules(
     warehouse: Warehouse, source_table: str, rules: dict[Rule, str], row_filter: str | None = None
 ) -> DataFrame:
     """Apply rules, each with the SQL type of its result, to a staging table without registering them."""
-    columns = tuple(TargetColumn(rule.target_column, sql_type) for rule, sql_type in rules.items())
-    return bind(warehouse, Mapping("trial", source_table, "trial", columns, tuple(rules), row_filter)).derived()
+    return bind(warehouse, Mapping.of("trial", source_table, "trial", rules, row_filter=row_filter)).derived()
 
 
 def _with_defined_columns(existing: Snapshot | None, mapping: Mapping) -> Snapshot:

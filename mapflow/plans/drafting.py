@@ -12,7 +12,7 @@ from mapflow.sources.warehouse import Warehouse
 
 UNDECIDED = "UNDECIDED"
 
-_SQL_NAMES = {"string": "text", "float": "real", "tinyint": "smallint", "timestamp_ntz": "timestamp"}
+_SQL_NAMES = {"string": "text", "float": "real", "timestamp_ntz": "timestamp"}
 
 
 def draft_mapping(warehouse: Warehouse, source_table: str, target_table: str) -> Mapping:

@@ -33,6 +33,8 @@ class RuleType(StrEnum):
 
 @dataclass(frozen=True)
 class TargetColumn:
+    """A column as the target declares it. Loads issue the values of an identity column."""
+
     column_name: str
     sql_type: str = "text"
     is_identity: bool = False
@@ -180,6 +182,8 @@ class Check:
 
 @dataclass(frozen=True)
 class Mapping:
+    """How one staging table fills one target, and by which ``key`` and ``checks`` the result is validated."""
+
     name: str
     source_table: str
     target_table: str
@@ -189,6 +193,20 @@ class Mapping:
     key: tuple[str, ...] = ()
     checks: tuple[Check, ...] = ()
 
+    @classmethod
+    def of(
+        cls, name: str, source: str, target: str, rules: dict[Rule, str], identity: str | None = None, **rest: Any
+    ) -> Mapping:
+        """A mapping whose target has an ``identity``, if named, and a column of the given SQL type for each rule."""
+        columns = [TargetColumn(identity, "bigint", is_identity=True)] if identity else []
+        columns += [TargetColumn(rule.target_column, sql_type) for rule, sql_type in rules.items()]
+        return cls(name, source, target, tuple(columns), tuple(rules), **rest)
+
+    def __post_init__(self) -> None:
+        # Lists are accepted, but a mapping must stay hashable.
+        for name in ("columns", "rules", "key", "checks"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
+
     def column(self, name: str) -> TargetColumn | None:
         return next((column for column in self.columns if column.column_name == name), None)
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from mapflow.errors import Problem, require_none
 from mapflow.frames import empty_frame
@@ -54,6 +55,20 @@ def definition_problems(mapping: Mapping, lookups: dict[str, DataFrame | None])
                 yield Problem("unknown_lookup_column", rule.target_column, f"{rule.lookup_table}.{name}")
 
 
+def target_problems(mapping: Mapping, live: StructType) -> Iterator[Problem]:
+    """Columns that the existing target holds in another type than declared, which limits would not protect."""
+    for field in live:
+        column, held = mapping.column(field.name), field.dataType.simpleString()
+        # A timestamp without zone loses nothing in a column that has one.
+        if column and held not in (column.type.stored, column.type.stored.removesuffix("_ntz")):
+            yield Problem("target_type_differs", field.name, f"declared {column.sql_type}, held as {held}")
+
+
+def require_columns(subject: str, names: Iterable[str], available: Collection[str]) -> None:
+    """Raise ``Rejected`` unless all the columns that a job was given are available to it."""
+    require_none(subject, (Problem("unknown_column", detail=name) for name in names if name not in available))
+
+
 def key_problems(mapping: Mapping) -> list[Problem]:
     """What keeps rows from being matched on the mapping's key."""
     if not mapping.key:

@@ -45,8 +45,11 @@ class Registry:
         mappings = (Mapping.from_record(record.asDict(recursive=True)) for record in records)
         self._mappings = {mapping.name: mapping for mapping in mappings}
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._mappings
+
     def __getitem__(self, name: str) -> Mapping:
-        if name not in self._mappings:
+        if name not in self:
             raise Rejected(f"mapping {name!r}", [Problem("not_registered")])
         return self._mappings[name]
 

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mapflow.frames import local_frame
 from mapflow.queries import cells, ingestion, loading, mappings, matching, production, profiles, streams, validation
 
 
@@ -23,3 +24,9 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def list_queries(spark: SparkSession) -> DataFrame:
+    """Each query's name and what it answers."""
+    summaries = ({"query": name, "answers": query.__doc__.splitlines()[0]} for name, query in all_queries().items())
+    return local_frame(spark, summaries, "query string, answers string")

@@ -10,9 +10,9 @@ from mapflow.jobs.suggest import suggest_codes, suggest_column_roles
 from mapflow.operators import lookup_health
 from mapflow.operators.clusters import link_clusters
 from mapflow.queries.register import EXTRACTS, LANDING_FILES, staged
+from mapflow.share_register import HOLDER_TYPES
 from mapflow.sources.warehouse import Warehouse
 
-HOLDER_TYPES = ("FUND", "INDIVIDUAL", "JOINT", "SMSF", "TRUST")
 TRANSACTION_COLUMNS = ("txn_id", "identifier", "holder", "txn_type", "units", "txn_date", "description")
 
 # For each looked-up column: the master table and column it is matched in, and the extract that fills those.
@@ -77,10 +77,8 @@ def suggest_holder_type(spark: SparkSession, folder: str) -> DataFrame:
 
     Every fifth row with a known type is held out of training and returned too, to measure accuracy.
     """
-    codes = {name: name[0] for name in HOLDER_TYPES}
-    suggested = suggest_codes(
-        Warehouse(spark, folder).sandbox(), "stg_shareholders", "holder_type", codes, "holder_name"
-    )
+    trial = Warehouse(spark, folder).sandbox()
+    suggested = suggest_codes(trial, "stg_shareholders", "holder_type", HOLDER_TYPES, "holder_name")
     return suggested.withColumnsRenamed({"known": "known_type", "suggested": "suggested_type"})
 
 

@@ -16,7 +16,7 @@ from mapflow.operators.partitioning import filter_late, join_lookup
 from mapflow.plans.binding import try_rules
 from mapflow.plans.mapping import Rule
 from mapflow.plans.registry import Registry
-from mapflow.queries.register import LEDGER
+from mapflow.share_register import LEDGER
 from mapflow.sources.scratch import materialize
 from mapflow.sources.warehouse import Warehouse
 

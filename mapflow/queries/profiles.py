@@ -8,7 +8,8 @@ from mapflow.frames import local_frame, only_text, union_labelled
 from mapflow.functions.columns import col
 from mapflow.operators import keys, profiling
 from mapflow.operators.partitioning import spread
-from mapflow.queries.register import EXTRACTS, LEDGER, MEASURES, PRODUCTION_TABLES, staged
+from mapflow.queries.register import EXTRACTS, MEASURES, PRODUCTION_TABLES, staged
+from mapflow.share_register import LEDGER
 from mapflow.sources.warehouse import Warehouse
 
 CODED_HOLDER_COLUMNS = (

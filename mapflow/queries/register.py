@@ -1,4 +1,4 @@
-"""The tables and mappings of the share register."""
+"""The names under which the queries find the share register's tables and mappings."""
 
 from __future__ import annotations
 
@@ -11,20 +11,14 @@ from mapflow.plans.binding import Plan, bind
 from mapflow.plans.mapping import ROW_NO
 from mapflow.plans.registry import Registry
 from mapflow.session import concurrently
+from mapflow.share_register import LEDGER, MAPPINGS
 from mapflow.sources.warehouse import Warehouse
 
 LANDING_FILES = "landing_files"
-LEDGER = "share_registry_transactions"
-EXTRACTS = ("stg_companies", "stg_shareholders", "stg_corporate_actions", "stg_transactions", "stg_holdings")
+EXTRACTS = tuple(mapping.source_table for mapping in MAPPINGS)
 PRODUCTION_TABLES = ("company_master", "shareholder_master", LEDGER, "holdings")
 MEASURES = ("units", "shares_outstanding")
-MAIN_MAPPINGS = (
-    "company_to_prod",
-    "shareholders_to_prod",
-    "corporate_actions_to_prod",
-    "transactions_to_prod",
-    "holdings_to_prod",
-)
+MAIN_MAPPINGS = tuple(mapping.name for mapping in MAPPINGS)
 
 
 def main_plans(warehouse: Warehouse) -> list[Plan]:

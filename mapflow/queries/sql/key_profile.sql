@@ -15,10 +15,18 @@ WITH cells AS (
     FROM (SELECT COLUMNS(* EXCLUDE (holding_id))::VARCHAR FROM holdings)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),
-counted AS (SELECT table_name, column_name, cell, count(*) AS n FROM cells GROUP BY ALL),
+counted AS (
+    SELECT table_name, column_name, cell, count(*) AS n FROM cells GROUP BY ALL
+    UNION ALL
+    -- The columns of an empty table are profiled too.
+    SELECT table_name, column_name, NULL, 0
+    FROM information_schema.columns
+    WHERE table_name IN ('company_master', 'shareholder_master', 'share_registry_transactions', 'holdings')
+      AND ordinal_position > 1
+),
 profile AS (
     SELECT table_name, column_name, coalesce(sum(n) FILTER (cell IS NULL), 0)::BIGINT AS null_rows,
-           count(*) AS distinct_keys, count(*) FILTER (n > 1) AS repeated_keys, max(n) AS largest_group,
+           count(*) FILTER (n > 0) AS distinct_keys, count(*) FILTER (n > 1) AS repeated_keys, max(n) AS largest_group,
            column_name IN ('units', 'shares_outstanding') AS is_measure
     FROM counted
     GROUP BY table_name, column_name

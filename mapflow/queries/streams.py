@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mapflow.queries.register import LANDING_FILES, LEDGER
+from mapflow.queries.register import LANDING_FILES
+from mapflow.share_register import LEDGER
 from mapflow.sources.warehouse import Warehouse
 from mapflow.streaming import controls, landing, mapped
 from mapflow.streaming.feeds import arrivals

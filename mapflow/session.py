@@ -18,15 +18,16 @@ MAX_CONCURRENT_JOBS = 8
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording a Python call site for each of a mapping's many expressions triples the time to build them.
+    # Recording a Python call site for each of a mapping's many expressions slows down building them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SETTINGS_LOCK = threading.Lock()
 
 
 def build_session(name: str = "mapflow", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session or a new one. Master and sizing are left to ``spark-submit``."""
+    """The active session or a new one. Master and sizing are left to ``spark-submit`` and ``settings``."""
     return SparkSession.builder.appName(name).config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -32,7 +32,9 @@ LINES_PER_BLOCK = 1 << 14
 MAX_RECORD_BYTES = 64 << 20
 
 _HEADER_SEARCH_STEP = 1024
-_RUNNING_COUNTS = "is_flipped boolean, begun_if_outside bigint, begun_if_inside bigint"
+# Once lines are counted, a block is known by the number of its first line.
+_BLOCK_KEY = ["file_path", "first_line"]
+_RUNNING_COUNTS = "first_line bigint, is_flipped boolean, begun_if_outside bigint, begun_if_inside bigint"
 
 
 def read_lines(spark: SparkSession, paths: list[str], file_path: Column) -> DataFrame:
@@ -73,8 +75,8 @@ class CountedLines:
 
     def records(self) -> DataFrame:
         """The ``file_path``, ``position`` from 1 and ``cells`` of each record of the files without a fault."""
-        sound = self.blocks.where("fault IS NULL").select("file_path", "block", "starts_inside", "begun_before")
-        placed = join_lookup(self.lines, sound, ["file_path", "block"], "line_no", "inner")
+        sound = self.blocks.where("fault IS NULL").select(*_BLOCK_KEY, "block", "starts_inside", "begun_before")
+        placed = join_lookup(self.lines.drop("block"), sound, _BLOCK_KEY, "line_no", "inner")
         placed = placed.withColumn("position", col("begun_before") + _begun())
 
         stands_alone = ~col("flips") & (col("is_flipped") == col("starts_inside"))
@@ -116,16 +118,17 @@ def _count_within_blocks(lines: DataFrame) -> DataFrame:
             ids = batch["block_id"].to_numpy()
             cuts = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(ids)]
             for start, end in zip(cuts, cuts[1:]):
-                if ids[start] != current_block:
-                    current_block, flips_before, outside_before, inside_before = ids[start], 0, 0, 0
                 run = batch.slice(start, end - start)
+                if ids[start] != current_block:
+                    current_block, first_line = ids[start], run["line_no"][0].as_py()
+                    flips_before = outside_before = inside_before = 0
                 flips, has_text = (run[name].to_numpy(zero_copy_only=False) for name in ("flips", "has_text"))
                 flips_so_far = flips_before + flips.cumsum()
                 is_flipped = (flips_so_far - flips) % 2 == 1
                 outside = outside_before + (has_text & ~is_flipped).cumsum()
                 inside = inside_before + (has_text & is_flipped).cumsum()
                 flips_before, outside_before, inside_before = flips_so_far[-1], outside[-1], inside[-1]
-                yield pa.record_batch([*run.columns, is_flipped, outside, inside], names)
+                yield pa.record_batch([*run.columns, np.full(len(run), first_line), is_flipped, outside, inside], names)
 
     line = F.coalesce("line", F.lit(""))
     marked = lines.withColumns(
@@ -152,14 +155,13 @@ def _settle_blocks(counted: DataFrame) -> DataFrame:
     spanned = F.sum(F.when(col("begun") == 0, col("bytes"))).over(Window.partitionBy("file_path", "begun_before"))
     has_open_quote = (F.sum("flips").over(in_file) % 2 == 1) | (F.max("spanned").over(in_file) > MAX_RECORD_BYTES)
     return (
-        counted.groupBy("file_path", "block")
+        counted.groupBy(*_BLOCK_KEY, "block")
         .agg(
             F.count_if("flips").alias("flips"),
             F.max("begun_if_outside").alias("begun_if_outside"),
             F.max("begun_if_inside").alias("begun_if_inside"),
             F.bool_and("is_utf8").alias("is_utf8"),
             F.sum("bytes").alias("bytes"),
-            F.min("line_no").alias("first_line"),
             F.max("line_no").alias("last_line"),
         )
         .withColumn("starts_inside", total_before("flips") % 2 == 1)

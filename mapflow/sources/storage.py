@@ -55,10 +55,6 @@ class FileSystem:
         status = self._fs.getFileStatus(self._path(path))
         return status.getModificationTime(), status.getLen()
 
-    def count_entries(self, folder: str) -> int:
-        path = self._path(folder)
-        return len(self._fs.listStatus(path)) if self._fs.exists(path) else 0
-
     def names_in(self, folder: str) -> list[str]:
         path = self._path(folder)
         entries = self._fs.listStatus(path) if self._fs.exists(path) else []

@@ -55,7 +55,8 @@ def read_workbook(spark: SparkSession, path: str, sheet: str | None = None) -> E
     parsed = parse_workbooks(read_landing_folder(spark, path), sheet)
     head = parsed.where("NOT is_record").first()
     if head is None or head.reason:
-        raise Rejected(f"extract {path}", [Problem(head.reason if head else "empty")])
+        subject = f"sheet {sheet!r} of {path}" if sheet else f"extract {path}"
+        raise Rejected(subject, [Problem(head.reason if head else "empty")])
     return Extract(head.cells, parsed.where("is_record").select("record_no", "cells"))
 
 

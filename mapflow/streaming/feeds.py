@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from mapflow.frames import empty_frame
 from mapflow.functions.columns import col, cols
@@ -32,21 +33,28 @@ _STATE_ON_DISK = {
 }
 
 
-def arrivals(warehouse: Warehouse, name: str, **options: str | int) -> DataFrame:
-    """The rows of a table that is one Parquet file or folder, as a stream of the files that appear there.
+def parquet_stream(spark: SparkSession, path: str, schema: StructType | None = None, **options: str | int) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder, or of one file.
 
-    ``options`` replace the file source's default ones, for example with ``maxFilesPerTrigger``.
+    Without a ``schema``, that of the files already there is taken. ``options`` replace the file
+    source's default ones, for example with ``maxFilesPerTrigger``.
     """
-    snapshot = warehouse.locate(name).snapshot()
-    if snapshot is None or len(snapshot.parts) != 1:
-        raise FileNotFoundError(f"{name!r} is not a single Parquet file or folder in {warehouse.root}")
-    (path,) = snapshot.parts
-    pattern = without_globs(path)
-    if not file_system(warehouse.spark, path).is_folder(path):
+    fs = file_system(spark, path)
+    pattern = without_globs(fs.existing(path))
+    if not fs.is_folder(path):
         # The file source takes a folder or a pattern, so a lone file is given as a pattern of one.
         folder, _, file_name = pattern.rpartition("/")
         pattern = f"{folder}/{{{file_name}}}"
-    return warehouse.spark.readStream.schema(snapshot.schema).options(**(options or STREAM_OPTIONS)).parquet(pattern)
+    reader = spark.readStream.schema(schema or spark.read.parquet(pattern).schema)
+    return reader.options(**(options or STREAM_OPTIONS)).parquet(pattern)
+
+
+def arrivals(warehouse: Warehouse, name: str, **options: str | int) -> DataFrame:
+    """The :func:`parquet_stream` of a table that is one Parquet file or folder."""
+    snapshot = warehouse.locate(name).snapshot()
+    if snapshot is None or len(snapshot.parts) != 1:
+        raise FileNotFoundError(f"{name!r} is not a single Parquet file or folder in {warehouse.root}")
+    return parquet_stream(warehouse.spark, snapshot.parts[0], snapshot.schema, **options)
 
 
 @dataclass(frozen=True)

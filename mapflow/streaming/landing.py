@@ -10,6 +10,7 @@ from mapflow.functions.columns import col, cols, named
 from mapflow.functions.text import is_filled
 from mapflow.jobs.ingest import ingest_csv_files
 from mapflow.plans.mapping import ROW_NO
+from mapflow.plans.preflight import require_columns
 from mapflow.sources.tables import Mark
 from mapflow.sources.warehouse import Area, Warehouse
 from mapflow.streaming.feeds import Feed, Rollup, combining
@@ -41,6 +42,7 @@ def first_delivery_feed(warehouse: Warehouse, rows: DataFrame, id_column: str, t
     Copies are recognised by an aggregation rather than ``dropDuplicates``, because that combines a
     flood of one row before the shuffle. A row is new in the batch where it is both first and last seen.
     """
+    require_columns("the stream", [ROW_NO, id_column], rows.columns)
     table = warehouse.table(Area.STAGING, table_name)
     cells, has_id = cols(text_columns(rows)), is_filled(col(id_column))
     sightings = (

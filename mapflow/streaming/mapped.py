@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from mapflow.frames import union_labelled
 from mapflow.functions.columns import col, cols, named
@@ -18,15 +19,19 @@ from mapflow.operators.ordering import pick_per_key
 from mapflow.operators.rules import is_failed
 from mapflow.plans.binding import bind
 from mapflow.plans.mapping import ROW_NO, Mapping
+from mapflow.plans.preflight import require_columns
 from mapflow.session import concurrently
 from mapflow.sources.tables import Mark
 from mapflow.sources.warehouse import Area, Warehouse
 from mapflow.status import FAIL, PASS, verdict
 from mapflow.streaming.feeds import Feed, Rollup, combining
 
+# A target's files keep each row's staged number, though it is no column of the target.
+_PROVENANCE = [StructField(ROW_NO, LongType())]
+
 
 def load_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame) -> Feed:
-    """Append good rows to the target, with their ``row_no``, and failing rows to a quarantine.
+    """Append good rows to the target and failing rows to a quarantine.
 
     A failing row holds back no other. The result lists both, with each row's ``destination``.
     """
@@ -43,13 +48,14 @@ def load_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame) ->
         )
         run.log(FAIL if run.failed_rows else PASS, f"batch {mark.step}", run.good_rows, mark=mark)
         # The target comes last, so a replayed batch is judged against the same target again.
-        run.plan.publish(part, schema=part.schema, mark=mark, extent=run.extent_with_good_rows)
-        target.compact()
+        run.plan.publish(part, mark=mark, extent=run.extent_with_good_rows)
+        target.compact(hidden=_PROVENANCE)
 
     def result() -> DataFrame:
         values, errors = cols(column.column_name for column in mapping.value_columns), ["error_column", "error_kind"]
+        loaded = target.snapshot().read(warehouse.spark, _PROVENANCE)
         outputs = {
-            "target": target.read().where(col(ROW_NO).isNotNull()).select(ROW_NO, *values),
+            "target": loaded.where(col(ROW_NO).isNotNull()).select(ROW_NO, *values),
             "quarantine": quarantine.read().select(ROW_NO, *errors),
         }
         return union_labelled("destination", outputs).select(ROW_NO, "destination", *values, *errors)
@@ -60,6 +66,7 @@ def load_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame) ->
 def verdict_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame, delivery: str, landed: str) -> Feed:
     """Keep an all-or-nothing verdict for each value of the ``delivery`` column, even if its rows come apart."""
     mapping = bind(warehouse, mapping, staged=rows).mapping
+    require_columns("the stream", [delivery, landed], rows.columns)
     measures = {
         landed: (F.max, col(landed)),
         "source_rows": (F.sum, F.lit(1)),
@@ -89,6 +96,7 @@ def current_state_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataF
     Failing rows and rows without a full key are quarantined.
     """
     mapping = bind(warehouse, mapping, staged=rows, keyed=True).mapping
+    require_columns(f"mapping {mapping.name!r}", [as_of], mapping.mapped_columns)
     quarantine = quarantine_table(warehouse, mapping.name, "current_state")
 
     def fold(states: DataFrame) -> DataFrame:

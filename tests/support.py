@@ -82,14 +82,17 @@ def put(warehouse, name, schema, rows, area=Area.STAGING):
 
 @contextmanager
 def settings(spark, changes):
-    earlier = {name: spark.conf.get(name) for name in changes}
+    earlier = {name: spark.conf.get(name, None) for name in changes}
     try:
         for name, value in changes.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def physical_plan(rows):

@@ -8,13 +8,18 @@ from dataclasses import dataclass
 from itertools import cycle
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from mapflow.cli import LISTS, main
-from mapflow.queries.register import LEDGER, MAIN_MAPPINGS
+from mapflow.cli import main
+from mapflow.cli.admin import LISTS
+from mapflow.plans.registry import Registry
+from mapflow.queries.register import MAIN_MAPPINGS
+from mapflow.share_register import LEDGER
 from mapflow.sources.warehouse import Warehouse
 from tests.odd_rows import sheet_row, workbook
+from tests.shop import ORDERS
 from tests.support import tuples
 
 ISIN = "XQ0000000017"
@@ -185,6 +190,7 @@ def test_lists(migration, what):
 def test_unknown_names_are_refused(migration):
     assert "not registered" in migration.run("validate", "nothing", exit_code=2)
     assert "totals_by_type" in migration.run("query", "nothing", exit_code=2)
+    assert "unknown text column" in migration.run("values", "stg_shareholders", "nothing", exit_code=2)
     assert "no table" in migration.run("profile", "nothing", exit_code=2)
     assert "nothing at" in migration.run("ingest", migration.home / "nothing.csv", exit_code=2)
     assert "source_table" in migration.run("register", migration.file("bad.json", '{"mapping_name": "x"}'), exit_code=2)
@@ -199,3 +205,20 @@ def test_a_warehouse_can_start_from_existing_tables(spark, data_dir, tmp_path):
     assert main(["-w", str(tmp_path), "reset", "--yes"]) == 0
     holdings = Warehouse(spark, str(tmp_path)).locate("holdings")
     assert (holdings.read().count(), holdings.read(version=1).count()) == (0, given)
+
+
+def test_arriving_rows_are_streamed_in_and_the_result_is_unloaded(shop, tmp_path, capsys):
+    migration, inbox = Migration(tmp_path, shop, capsys), tmp_path / "inbox"
+    Registry(shop).save(ORDERS)
+    inbox.mkdir()
+    migration.run("stream-load", "orders", inbox, exit_code=2)
+    for no, customer in enumerate(["Ann", "Ghost"], 1):
+        order = {"row_no": no, "code": "a", "customer": customer, "amount": "1.5"}
+        pq.write_table(pa.Table.from_pylist([order]), inbox / f"{no}.parquet")
+        migration.run("stream-load", "orders", inbox)
+    assert "GHOST" in migration.run("stream-codes", "orders", inbox)
+    assert "unknown column" in migration.run("stream-upsert", "orders", inbox, "--as-of", "day", exit_code=2)
+
+    assert "already exists" in migration.run("unload", "orders", inbox, exit_code=2)
+    migration.run("unload", "orders", tmp_path / "handed over", "--format", "csv", "--option", "sep=;")
+    assert "".join(path.read_text() for path in tmp_path.glob("handed over/*.csv")) == "1;a;1;1.50\n"

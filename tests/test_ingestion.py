@@ -16,7 +16,12 @@ from tests.odd_rows import CSV_FILES, GAPPY_WORKBOOK, WORKBOOKS, sheet_row, work
 from tests.support import assert_same_rows, frame, records, settings, tuples
 
 FILES_SCHEMA = "file_path string, stage_table string, modified_at timestamp_ntz, file_bytes binary"
-TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "16", "spark.sql.files.openCostInBytes": "1"}
+# Splits of 16 bytes, several of them to a task.
+TINY_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "16",
+    "spark.sql.files.openCostInBytes": "1",
+    "spark.sql.files.maxPartitionNum": "8",
+}
 
 
 def files_of(spark, contents):
@@ -69,6 +74,13 @@ def test_large_files_in_a_folder_are_read_in_splits(spark, tmp_path):
         assert_parsed_like_model(csv_files.parse_csv_files(files, split_above=12), contents)
 
 
+def test_counts_carry_over_from_one_batch_of_lines_to_the_next(spark, tmp_path):
+    content = b"a,b\n" + b"".join(b'%d,"%s"\n\n' % (no, b"x\n" * (no % 5)) for no in range(40))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        _, rows = csv_files.read_extract(spark, write_files(tmp_path / "extract", {"p1": content}))
+    assert tuples(rows) == list(enumerate(read_csv(content).records, 1))
+
+
 def test_a_quote_that_stays_open_for_too_long_rejects_the_file(spark, monkeypatch):
     monkeypatch.setattr(csv_blocks, "LINES_PER_BLOCK", 2)
     monkeypatch.setattr(csv_blocks, "MAX_RECORD_BYTES", 20)

@@ -17,7 +17,7 @@ from mapflow.operators import partitioning
 from mapflow.plans.binding import Plan, bind
 from mapflow.plans.mapping import Mapping, Rule, TargetColumn
 from mapflow.sources.warehouse import Area
-from tests.shop import CUSTOMERS, ORDERS, stage_orders
+from tests.shop import CUSTOMERS, ORDER_SCHEMA, ORDERS, stage_orders
 from tests.support import frame, put, tuples
 
 
@@ -49,6 +49,19 @@ def test_a_failed_load_reports_every_row_and_changes_nothing_until_they_are_fixe
     assert tuples(latest_per_mapping(RUN_LOG.read(shop)), "status", "attempts", "failed_attempts") == [("PASS", 2, 1)]
 
 
+def test_an_extract_without_gaps_is_written_once_and_stays_invisible_if_a_row_fails(shop):
+    hold_orders(shop, (7, "old", 1, 1, "by hand"))
+    put(shop, "stg_orders", ORDER_SCHEMA, [(5, "b", "Ghost", "2"), (4, "a", "Ann", "1")])
+    failed = load(shop, ORDERS)
+    assert tuples(failed.report(), "row_no", "order_id", "error_kind") == [(4, None, None), (5, None, "lookup")]
+    assert tuples(shop.read("orders"), "order_id") == [(7,)]
+
+    put(shop, "stg_orders", ORDER_SCHEMA, [(5, "b", "Bo", "2"), (4, "a", "Ann", "1")])
+    passed = load(shop, ORDERS)
+    assert passed.published is passed.run.assessed
+    assert tuples(shop.read("orders")) == [(7, "old", 1, 1, "by hand"), (8, "a", 1, 1, None), (9, "b", 2, 2, None)]
+
+
 def test_rows_outside_the_filter_cannot_fail_a_load(shop):
     stage_orders(shop, ("a", "Ghost", "x"))
     assert load(shop, replace(ORDERS, row_filter="code = 'A'")).status == "PASS"
@@ -73,6 +86,13 @@ def test_a_mapping_that_cannot_run_is_refused_with_all_its_problems(shop):
     assert not RUN_LOG.table(shop).exists()
 
 
+def test_a_target_that_is_narrower_than_declared_is_refused_and_not_rounded_into(shop):
+    stage_orders(shop, ("a", "Ann", "1.25"))
+    put(shop, "orders", "order_id bigint, amount decimal(5,1)", [], Area.PRODUCTION)
+    with pytest.raises(Rejected, match="target type differs for amount"):
+        load(shop, ORDERS)
+
+
 def test_tasks_that_die_halfway_change_no_count_and_no_id(shop, tmp_path, monkeypatch):
     # Without a shuffle in between, the dying tasks are the ones that count and write.
     monkeypatch.setattr(partitioning, "TASK_BYTES", 1 << 40)
@@ -204,3 +224,12 @@ def test_repair_reaches_a_fixed_point_and_keeps_the_old_version(drifted):
     assert repaired == [(1, 5, "first"), (4, 3, None), (6, 9, None), (7, 6, None), (8, 7, None)]
     assert merge.repair(drifted, ORDERS).isEmpty()
     assert tuples(drifted.locate("orders").read(version=1), "order_id") == [(1,), (2,), (3,), (4,), (6,)]
+
+
+def test_a_repair_that_only_inserts_rewrites_nothing(shop):
+    hold_orders(shop, (1, "a", 1, 1, None))
+    stage_orders(shop, ("a", "Ann", "1"), ("b", "Bo", "2"))
+    (held,) = shop.locate("orders").snapshot().parts
+    merge.repair(shop, ORDERS)
+    assert held in shop.locate("orders").snapshot().parts
+    assert tuples(shop.read("orders"), "order_id", "code") == [(1, "a"), (2, "b")]

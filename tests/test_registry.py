@@ -2,8 +2,10 @@ import json
 from dataclasses import replace
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
+from mapflow import share_register
 from mapflow.errors import ConcurrentChange, Rejected
 from mapflow.jobs.logs import LOGS
 from mapflow.jobs.setup import CODES_SCHEMA, Seed, set_up
@@ -139,3 +141,18 @@ def test_set_up_is_safe_to_repeat(shop):
     ]
     assert (shop.read("customers").count(), shop.read("orders").count()) == (2, 0)
     assert all(log.table(shop).exists() for log in LOGS)
+
+
+def test_the_shipped_mappings_are_those_of_the_sample_register(data_dir):
+    records = pq.read_table(data_dir / "sf0.001" / "mapping_registry.parquet").to_pylist()
+    samples = {record["mapping_name"]: Mapping.from_record(record) for record in records}
+    for mapping in share_register.MAPPINGS:
+        assert replace(mapping, checks=()) == replace(samples[mapping.name], checks=())
+
+
+def test_set_up_never_overwrites_a_revised_mapping(warehouse):
+    revised = replace(ORDERS, row_filter="code != ''")
+    Registry(warehouse).save(revised)
+    set_up(warehouse, mappings=[CUSTOMERS, ORDERS])
+    assert Registry(warehouse).mappings() == [CUSTOMERS, revised]
+    assert warehouse.read("customers").isEmpty()

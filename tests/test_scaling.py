@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from mapflow.functions.columns import col
 from mapflow.operators import pairing, partitioning
 from mapflow.operators.ordering import number_by_id, number_by_sort
-from mapflow.operators.partitioning import HotKeys, join_lookup
+from mapflow.operators.partitioning import HotKeys, join_lookup, narrowed, without_keys_of
 from mapflow.sources.scratch import materialize
 from tests.model import migration
 from tests.support import frame, physical_plan, tuples
@@ -55,6 +56,22 @@ def test_a_lookup_that_only_looks_small_is_not_broadcast(spark, skewed, monkeypa
     assert is_broadcast(10) and not is_broadcast(10_000)
 
 
+def test_a_lookup_is_narrowed_only_for_rows_that_are_far_smaller(spark, skewed):
+    master = materialize(spark.range(50_000).select(col("id").alias("key"), F.sha2(col("id").cast("string"), 256))).rows
+    used = {key for (key,) in tuples(skewed, "key") if key is not None}
+    assert tuples(narrowed(master, skewed, ["key"]), "key") == [(key,) for key in sorted(used)]
+    assert narrowed(master, master, ["key"]) is master
+
+
+def test_hot_keys_are_reduced_before_they_meet_an_anti_join(spark, skewed):
+    known = frame(spark, "key bigint", zip([*range(1, 60), 1, None]))
+    lacking = without_keys_of(skewed.groupBy("key").count(), known, ["key"])
+    counts = Counter(skewed_keys(900, seed=1))
+    plan = physical_plan(lacking)
+    assert plan.index("Join") < plan.index("count(1)")
+    assert tuples(lacking) == [(None, counts[None]), (0, counts[0])]
+
+
 @pytest.mark.parametrize(
     "ids", [[], [5], [-(2**63), -1, 0, 70_000, 70_001, 2**40, 2**63 - 1]], ids=["none", "one", "far apart"]
 )

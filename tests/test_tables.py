@@ -32,6 +32,22 @@ def test_rows_are_invisible_until_published_and_old_versions_stay(table):
     assert tuples(table.read(version=2)) == [(1,), (2,)]
 
 
+def test_the_latest_version_is_found_and_a_later_one_is_refused(table):
+    for version in range(10):
+        assert table.version() == version
+        table.publish(part_of(table, version))
+    with pytest.raises(FileNotFoundError):
+        table.read(version=11)
+
+
+def test_prepared_rows_outlast_their_scope_only_if_they_were_published(spark, table):
+    with scratch_scope(spark):
+        published, abandoned = table.prepare(spark.range(1)), table.prepare(spark.range(2))
+        table.publish(published)
+    assert not table.fs.exists(abandoned.path)
+    assert tuples(table.read()) == [(0,)]
+
+
 def test_a_marked_step_is_published_once(table):
     for step in (0, 1, 1, 0):
         table.publish(part_of(table, step), mark=Mark("feed", step))
