@@ -16,33 +16,36 @@ from mapflow.sources.warehouse import Warehouse
 from mapflow.streaming import landing, mapped
 from mapflow.streaming.feeds import Feed, parquet_stream
 
-_EVERY = Argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' for example")
+_PACE = (
+    Argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' for example"),
+    Argument("--refresh", metavar="SECONDS", type=int, default=3600, help="how often a large result is then published"),
+)
 _INBOX = Argument("folder", help="where the staged rows arrive, as Parquet files")
 
 commands = Commands()
 
 
-@commands.add("watch", "folder", TABLE_CHOICES, _EVERY)
+@commands.add("watch", "folder", TABLE_CHOICES, *_PACE)
 def watch(warehouse: Warehouse, args: Namespace) -> None:
     """Ingest each CSV file of a landing folder once, as it lands."""
     files = read_landing_folder(warehouse.spark, args.folder, dict(args.table), streaming=True)
     _run(landing.ingestion_feed(warehouse, files), args)
 
 
-@commands.add("stream-stage", _INBOX, "table", Argument("--id", required=True, help="the sender's id column"), _EVERY)
+@commands.add("stream-stage", _INBOX, "table", Argument("--id", required=True, help="the sender's id column"), *_PACE)
 def stream_stage(warehouse: Warehouse, args: Namespace) -> None:
     """Append arriving rows to a staging table, dropping those that were delivered before."""
     _run(landing.first_delivery_feed(warehouse, _arriving(warehouse, args), args.id, args.table), args)
 
 
-@commands.add("stream-load", "mapping", _INBOX, _EVERY)
+@commands.add("stream-load", "mapping", _INBOX, *_PACE)
 def stream_load(warehouse: Warehouse, args: Namespace) -> None:
     """Append the good arriving rows to a mapping's target, and quarantine the others."""
     _run(mapped.load_feed(warehouse, args.mapping, _arriving(warehouse, args)), args)
 
 
 @commands.add(
-    "stream-upsert", "mapping", _INBOX, Argument("--as-of", required=True, help="the column that dates a row"), _EVERY
+    "stream-upsert", "mapping", _INBOX, Argument("--as-of", required=True, help="the column that dates a row"), *_PACE
 )
 def stream_upsert(warehouse: Warehouse, args: Namespace) -> None:
     """Keep the latest arriving row of each key of a mapping."""
@@ -55,14 +58,14 @@ def stream_upsert(warehouse: Warehouse, args: Namespace) -> None:
     _INBOX,
     Argument("--delivery", default="batch_id", help="the column that names a row's delivery"),
     Argument("--landed", default="landed_at", help="the column with its time of arrival"),
-    _EVERY,
+    *_PACE,
 )
 def stream_verdicts(warehouse: Warehouse, args: Namespace) -> None:
     """Keep an all-or-nothing verdict for each delivery."""
     _run(mapped.verdict_feed(warehouse, args.mapping, _arriving(warehouse, args), args.delivery, args.landed), args)
 
 
-@commands.add("stream-codes", "mapping", _INBOX, _EVERY)
+@commands.add("stream-codes", "mapping", _INBOX, *_PACE)
 def stream_codes(warehouse: Warehouse, args: Namespace) -> None:
     """Keep the list of arriving codes that a mapping cannot match."""
     _run(mapped.unknown_code_feed(warehouse, args.mapping, _arriving(warehouse, args)), args)
@@ -74,6 +77,6 @@ def _arriving(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _run(feed: Feed, args: Namespace) -> None:
     if args.every:
-        feed.start(processingTime=args.every).awaitTermination()
+        feed.keep_running(args.every, args.refresh)
     else:
         show(feed.catch_up(), args)

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from mapflow.functions.columns import cols, named
+from mapflow.functions.columns import col, cols, named
 
 Record = Mapping[str, Any]
 
@@ -52,6 +52,11 @@ def union_labelled(label: str, frames: Mapping[Any, DataFrame]) -> DataFrame:
     return union_all(labelled(rows, **{label: key}) for key, rows in frames.items())
 
 
+def map_columns(rows: DataFrame, function: Callable[[Column], Column]) -> DataFrame:
+    """The rows with a function applied to each of their columns."""
+    return rows.withColumns({name: function(col(name)) for name in rows.columns})
+
+
 def text_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
 

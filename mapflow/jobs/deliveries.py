@@ -12,7 +12,7 @@ from mapflow.jobs.ingest import ingest_csv_files
 from mapflow.jobs.logs import RUN_LOG, now
 from mapflow.jobs.runs import measure_target, quarantine_table
 from mapflow.operators.ordering import number_by_sort
-from mapflow.operators.partitioning import join_lookup
+from mapflow.operators.partitioning import in_few_files, join_lookup
 from mapflow.operators.rules import FAILURE_COLUMNS, is_failed
 from mapflow.plans.binding import Plan, bind
 from mapflow.plans.mapping import ROW_NO, Mapping
@@ -51,7 +51,7 @@ def load_deliveries(warehouse: Warehouse, files: DataFrame, mapping: Mapping) ->
     failures = assessed.where(is_failed()).select("row_no.file_path", "row_no.record_no", *FAILURE_COLUMNS)
     steps = (
         lambda: plan.target_table.prepare(_passing_rows(plan, assessed, verdicts)),
-        lambda: quarantine_table(warehouse, mapping.name, "delivered_records").replace(failures),
+        lambda: quarantine_table(warehouse, mapping.name, "delivered_records").replace(in_few_files(failures)),
     )
     plan.publish(concurrently(warehouse.spark, steps)[0])
     RUN_LOG.record_each(

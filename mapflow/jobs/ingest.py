@@ -26,7 +26,7 @@ from mapflow.functions.paths import folder_of, stem_of
 from mapflow.functions.rendering import cell_text
 from mapflow.jobs.logs import INGESTION_LOG, new_run_id, now
 from mapflow.operators.ordering import pick_per_key
-from mapflow.operators.partitioning import join_lookup
+from mapflow.operators.partitioning import in_few_files, join_lookup
 from mapflow.plans.mapping import ROW_NO
 from mapflow.session import concurrently
 from mapflow.sources import landing
@@ -187,7 +187,7 @@ def _stage(warehouse: Warehouse, parsed: DataFrame, name: str, run_id: str, mark
     rejected = labelled(report.where("reason IS NOT NULL").select(*landing.FILE_COLUMNS, "reason"), run_id=run_id)
     steps = (
         lambda: INGESTION_LOG.record_each(warehouse, report.where("reason IS NULL"), mark, loaded_at=now(), **origin),
-        lambda: warehouse.table(Area.QUARANTINE, REJECTED_FILES).append(rejected, mark),
+        lambda: warehouse.table(Area.QUARANTINE, REJECTED_FILES).append(in_few_files(rejected), mark),
     )
     concurrently(warehouse.spark, steps)
     return Ingestion(run_id, report, parts["records"].rows.select(*landing.RECORD_COLUMNS))

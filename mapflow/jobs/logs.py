@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mapflow.frames import as_schema, empty_frame
 from mapflow.functions.columns import col
 from mapflow.operators.ordering import pick_per_key
+from mapflow.operators.partitioning import in_few_files
 from mapflow.sources.storage import unique_name
 from mapflow.sources.tables import Mark, Table
 from mapflow.sources.warehouse import Area, Warehouse
@@ -52,7 +53,7 @@ class Log:
         """Append a record per row. A field is the given column or value, else the row's own, else null."""
         values = {name: col(name) for name in rows.columns} | fields
         records = (F.lit(values.get(each.name)).cast(each.dataType).alias(each.name) for each in as_schema(self.schema))
-        self.table(warehouse).append(rows.select(*records), mark)
+        self.table(warehouse).append(in_few_files(rows.select(*records)), mark)
 
 
 INGESTION_LOG = Log(

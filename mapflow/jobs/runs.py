@@ -13,6 +13,7 @@ from mapflow.frames import Record, labelled
 from mapflow.functions.columns import col, named
 from mapflow.jobs.logs import RUN_LOG, new_run_id, now
 from mapflow.operators.ordering import number_by_id
+from mapflow.operators.partitioning import in_few_files
 from mapflow.operators.rules import FAILURE_COLUMNS, is_failed, is_good
 from mapflow.plans.binding import Plan
 from mapflow.plans.mapping import ROW_NO
@@ -145,7 +146,8 @@ class Run:
     def failures(self, has_key: Column | None = None) -> DataFrame:
         """The failing rows with column and reason. Given a test for a key, good rows without one are ``no_key``."""
         rejected = self.rows.where(is_failed() if has_key is None else is_failed() | ~has_key)
-        return labelled(rejected.select(ROW_NO, *FAILURE_COLUMNS), run_id=self.run_id).fillna({"error_kind": "no_key"})
+        described = rejected.select(ROW_NO, *FAILURE_COLUMNS).fillna({"error_kind": "no_key"})
+        return in_few_files(labelled(described, run_id=self.run_id))
 
     def quarantine(self, has_key: Column | None = None) -> None:
         """Publish :meth:`failures` as the current version of the mapping's quarantine."""

@@ -24,6 +24,7 @@ from mapflow.jobs.evidence import FINDING_SETS, FINDINGS, Evidence, set_path
 from mapflow.jobs.logs import VALIDATION_LOG, new_run_id, now
 from mapflow.operators import pairing
 from mapflow.operators.checks import derived_checks, evaluate_checks, expected_table
+from mapflow.operators.partitioning import in_few_files
 from mapflow.operators.rules import FAILURE_COLUMNS, is_failed, is_good
 from mapflow.plans.binding import Plan, attempt_each, bind
 from mapflow.plans.listings import list_coverage
@@ -151,7 +152,7 @@ def _examine(
     steps = (
         lambda: _compare_rows(expectation, target, folder),
         lambda: _check_figures(expectation, target, folder),
-        lambda: _write_set(folder, "derivation_errors", expectation.errors),
+        lambda: _write_set(folder, "derivation_errors", in_few_files(expectation.errors)),
         lambda: _write_set(folder, "coverage", list_coverage(definition)),
     )
     evidence = {name: written for sets in concurrently(spark, steps) for name, written in sets.items()}

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapflow.frames import union_labelled
+from mapflow.frames import map_columns, union_labelled
 from mapflow.functions.casts import plain_text
 from mapflow.functions.columns import col, cols
 from mapflow.operators.profiling import cell_counts, rows_where
@@ -22,7 +22,7 @@ def profile_keys(tables: Mapping[str, DataFrame], measures: Collection[str]) ->
     """Rank each table's columns as business keys: the most distinct first, measured values last."""
     ranking = Window.partitionBy("table_name").orderBy("is_measure", F.desc("distinct_keys"), "column_name")
     return (
-        cell_counts(tables, plain_text)
+        cell_counts({name: map_columns(rows, plain_text) for name, rows in tables.items()})
         .groupBy("table_name", "column_name")
         .agg(
             rows_where(col("cell").isNull()).alias("null_rows"),

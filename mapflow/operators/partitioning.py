@@ -74,6 +74,11 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     return rows.repartition(tasks, col(by)) if tasks >= 2 * scan_tasks else rows
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Lay out the rare rows that a large scan leaves, such as failures, so that not every task writes a file."""
+    return rows.hint("rebalance")
+
+
 def filter_late(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on computed columns without having them computed twice.
 

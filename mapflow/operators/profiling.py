@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mapflow.frames import local_frame, text_columns, union_all, union_labelled
+from mapflow.frames import local_frame, map_columns, text_columns, union_all, union_labelled
 from mapflow.functions import casts
 from mapflow.functions.columns import col, unfold
 from mapflow.functions.text import folded, trimmed
@@ -24,20 +24,20 @@ _DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most one in this many values.
 _QUANTILE_ACCURACY = 10_000
 
-Prepare = Callable[[Column], Column]
 
+def cells_of(rows: DataFrame) -> DataFrame:
+    """Every column of every row as (``column_name``, ``cell``). The columns must be of one type."""
+    return rows.unpivot([], None, "column_name", "cell")
 
-def cells_of(rows: DataFrame, prepare: Prepare | None = None) -> DataFrame:
-    """Every column of every row as (``column_name``, ``cell``)."""
-    return (_prepared(rows, prepare) if prepare else rows).unpivot([], None, "column_name", "cell")
 
-
-def cell_counts(tables: Mapping[str, DataFrame], prepare: Prepare | None = None) -> DataFrame:
-    """The ``row_count`` of each (``table_name``, ``column_name``, ``cell``).
+def cell_counts(tables: Mapping[str, DataFrame], prepare: Callable[[Column], Column] | None = None) -> DataFrame:
+    """The ``row_count`` of each (``table_name``, ``column_name``, ``cell``), after any ``prepare``.
 
     Every column also has a null cell with a count of 0 or more, so that empty tables show up.
     """
-    cells = union_labelled("table_name", {name: cells_of(rows, prepare) for name, rows in tables.items()})
+    cells = union_labelled("table_name", {name: cells_of(rows) for name, rows in tables.items()})
+    if prepare:
+        cells = cells.withColumn("cell", prepare(col("cell")))
     columns = (
         {"table_name": name, "column_name": column, "weight": 0}
         for name, rows in tables.items()
@@ -100,7 +100,7 @@ def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
         return {"column_name": name, "filled_rows": filled, "approx_distinct": F.least(estimate, filled)}
 
     def sketched(rows: DataFrame) -> DataFrame:
-        return _prepared(rows, folded).select(unfold(map(figures, rows.columns)))
+        return map_columns(rows, folded).select(unfold(map(figures, rows.columns)))
 
     return union_labelled("table_name", {name: sketched(rows) for name, rows in tables.items()})
 
@@ -162,12 +162,8 @@ def estimate_hot_values(rows: DataFrame, share: float) -> DataFrame:
         return {"column_name": name, "filled_rows": F.count(col(name)), "top": top}
 
     return (
-        _prepared(rows, folded)
+        map_columns(rows, folded)
         .select(unfold(map(sketch, rows.columns)))
         .select("column_name", F.inline("top").alias("value", "approx_rows"), "filled_rows")
         .where(col("value").isNotNull() & (col("approx_rows") >= 0.75 * share * col("filled_rows")))
     )
-
-
-def _prepared(rows: DataFrame, prepare: Prepare) -> DataFrame:
-    return rows.withColumns({name: prepare(col(name)) for name in rows.columns})

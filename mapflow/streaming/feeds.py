@@ -17,12 +17,15 @@ from pyspark.sql.types import StructType
 from mapflow.frames import empty_frame
 from mapflow.functions.columns import col, cols
 from mapflow.operators.ordering import pick_per_key
+from mapflow.operators.partitioning import is_small
 from mapflow.session import default_settings
 from mapflow.sources.scratch import scratch_scope
 from mapflow.sources.storage import STREAM_OPTIONS, file_system, without_globs
 from mapflow.sources.tables import Fold, Mark, Table
 from mapflow.sources.warehouse import Warehouse
 
+_BATCH_NO = "_batch_no"
+
 # For state that grows with the data. Spark's default store holds all of it on the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -59,7 +62,10 @@ def arrivals(warehouse: Warehouse, name: str, **options: str | int) -> DataFrame
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream, what to do with each batch of it, and how to read what has come of it so far."""
+    """A stream, what to do with each batch of it, and how to read what has come of it so far.
+
+    ``output`` is a table that every batch writes. Until it exists, there is no ``result``.
+    """
 
     warehouse: Warehouse
     name: str
@@ -82,6 +88,13 @@ class Feed:
         with default_settings(self.warehouse.spark, _STATE_ON_DISK if self.has_large_state else {}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def keep_running(self, interval: str, refresh_seconds: int) -> None:
+        """Take a batch at each interval until stopped, and bring a large result up to date every so often."""
+        query = self.start(processingTime=interval)
+        while not query.awaitTermination(refresh_seconds):
+            if self.output.exists():
+                self.result()
+
     def catch_up(self) -> DataFrame:
         """Take in all that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
@@ -92,25 +105,39 @@ class Feed:
 
 @dataclass(frozen=True)
 class Rollup:
-    """A table with one row per key, kept up to date at the cost of each batch and not of the table.
+    """A table with one row per key, which a stream keeps up to date.
 
-    A batch appends its own rows, at most one per key. ``fold`` merges the rows of several batches: on
-    reading, and for good once enough parts have piled up.
+    A batch appends its own rows, at most one per key, to ``changes``, and ``fold`` merges the rows of
+    several batches. A small table is published anew after each batch. A large one waits for :meth:`read`,
+    so that a batch costs no more than its own rows. Keys that don't meet ``keep`` are left out.
     """
 
     table: Table
     fold: Fold
     keep: str = "true"
 
+    @property
+    def changes(self) -> Table:
+        return Table(self.table.spark, self.table.fs, f"{self.table.folder}/changes")
+
     def add(self, rows: DataFrame, mark: Mark) -> None:
         # Written even when replayed: a stateful stream needs each batch to be consumed.
-        self.table.publish(self.table.prepare(rows), mark=mark)
-        self.table.compact(self.fold, self.keep)
+        self.changes.publish(self.changes.prepare(rows), mark=mark)
+        self.changes.compact(self.fold, self.keep)
+        if is_small(self.changes.read()):
+            self._publish()
 
     def read(self) -> DataFrame:
-        snapshot = self.table.snapshot()
-        rows = snapshot.read(self.table.spark)
-        return (self.fold(rows) if len(snapshot.parts) > 1 else rows).where(self.keep)
+        """Bring the table up to date, and return its rows."""
+        self._publish()
+        return self.table.read()
+
+    def _publish(self) -> None:
+        changes = self.changes.snapshot()
+        mark, rows = Mark("changes", changes.version), changes.read(self.table.spark)
+        if not self.table.has(mark):
+            merged = (self.fold(rows) if len(changes.parts) > 1 else rows).where(self.keep).drop(_BATCH_NO)
+            self.table.publish(self.table.prepare(merged), replace=True, mark=mark)
 
 
 def combining(keys: Sequence[str], functions: Mapping[str, Callable[[Column], Column]]) -> Fold:
@@ -123,9 +150,9 @@ def aggregate_feed(
     warehouse: Warehouse, table: Table, name: str, totals: DataFrame, keys: Sequence[str], keep: str = "true"
 ) -> Feed:
     """Mirror a streaming aggregation in a table. Keys that no longer meet ``keep`` are cleared from it."""
-    rollup = Rollup(table, lambda rows: pick_per_key(rows, keys, col("_batch_no")), keep)
+    rollup = Rollup(table, lambda rows: pick_per_key(rows, keys, col(_BATCH_NO)), keep)
 
     def take_batch(updates: DataFrame, mark: Mark) -> None:
-        rollup.add(updates.withColumn("_batch_no", F.lit(mark.step).cast("bigint")), mark)
+        rollup.add(updates.withColumn(_BATCH_NO, F.lit(mark.step).cast("bigint")), mark)
 
-    return Feed(warehouse, name, totals, take_batch, table, lambda: rollup.read().drop("_batch_no"), "update")
+    return Feed(warehouse, name, totals, take_batch, rollup.changes, rollup.read, "update")

@@ -32,7 +32,7 @@ def ingestion_feed(warehouse: Warehouse, files: DataFrame) -> Feed:
         days = report.groupBy("stage_table", col("modified_at").cast("date").alias("landing_date"))
         history.add(days.agg(*named(figures)), mark)
 
-    return Feed(warehouse, "ingestion", files, take_batch, history.table, history.read)
+    return Feed(warehouse, "ingestion", files, take_batch, history.changes, history.read)
 
 
 def first_delivery_feed(warehouse: Warehouse, rows: DataFrame, id_column: str, table_name: str) -> Feed:

@@ -53,7 +53,7 @@ def load_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame) ->
 
     def result() -> DataFrame:
         values, errors = cols(column.column_name for column in mapping.value_columns), ["error_column", "error_kind"]
-        loaded = target.snapshot().read(warehouse.spark, _PROVENANCE)
+        loaded = (target.snapshot() or checked.target_snapshot).read(warehouse.spark, _PROVENANCE)
         outputs = {
             "target": loaded.where(col(ROW_NO).isNotNull()).select(ROW_NO, *values),
             "quarantine": quarantine.read().select(ROW_NO, *errors),
@@ -86,7 +86,7 @@ def verdict_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame,
         releasable = F.when(is_clean, col("source_rows")).otherwise(0)
         return tallies.read().withColumns({"releasable_rows": releasable, "status": verdict(is_clean)})
 
-    return Feed(warehouse, f"verdicts of {mapping.name}", rows, take_batch, tallies.table, result)
+    return Feed(warehouse, f"verdicts of {mapping.name}", rows, take_batch, tallies.changes, result)
 
 
 def current_state_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame, as_of: str) -> Feed:
@@ -113,7 +113,7 @@ def current_state_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataF
         )
         concurrently(warehouse.spark, steps)
 
-    return Feed(warehouse, f"current state of {mapping.name}", rows, take_batch, current.table, current.read)
+    return Feed(warehouse, f"current state of {mapping.name}", rows, take_batch, current.changes, current.read)
 
 
 def unknown_code_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame) -> Feed:
@@ -127,4 +127,4 @@ def unknown_code_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFr
     def take_batch(batch: DataFrame, mark: Mark) -> None:
         codes.add(unmatched_codes(bind(warehouse, mapping, staged=batch).derived(), mapping), mark)
 
-    return Feed(warehouse, f"unknown codes of {mapping.name}", rows, take_batch, codes.table, codes.read)
+    return Feed(warehouse, f"unknown codes of {mapping.name}", rows, take_batch, codes.changes, codes.read)
