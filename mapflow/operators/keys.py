@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
-from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +16,9 @@ from mapflow.operators.profiling import cell_counts, rows_where
 
 ColumnSet = frozenset[str]
 
+# 2^16 sketch buckets give a standard error of 0.4%, well within the 2% that a key may fall short.
+_SKETCH_BITS = 16
+
 
 def profile_keys(tables: Mapping[str, DataFrame], measures: Collection[str]) -> DataFrame:
     """Rank each table's columns as business keys: the most distinct first, measured values last."""
@@ -90,41 +92,53 @@ class CandidateKey(NamedTuple):
 def minimal_keys(rows: DataFrame, coverage: Fraction = Fraction(98, 100)) -> list[CandidateKey]:
     """The smallest column sets that tell apart at least ``coverage`` of the different rows.
 
-    Counting every subset would shuffle the table once for each. Instead the lattice is searched from
-    both ends with exact counts: supersets of a sufficient set suffice, subsets of an insufficient one
-    don't, and a set has at most as many values as the product over any two parts of it.
+    Counting every subset would shuffle the table once for each. But supersets of a sufficient set
+    suffice and subsets of an insufficient one don't, so only the border between them needs counting.
+    Sketches tell where to look for it. Exact counts decide, and the search goes on where a sketch erred.
     """
-    columns = rows.columns
-    everything = frozenset(columns)
-    counts = _count_distinct(rows, {everything, *(frozenset([name]) for name in columns)})
-    needed = coverage * counts[everything]
-    lattice = [frozenset(chosen) for size in range(1, len(columns) + 1) for chosen in combinations(columns, size)]
-
-    while True:
-        sufficient = [chosen for chosen, count in counts.items() if count >= needed]
-        at_most = _upper_bounds(lattice, counts)
-        possible = (chosen for chosen in lattice if at_most[chosen] >= needed)
-        undecided = [chosen for chosen in possible if not any(known <= chosen for known in sufficient)]
-        if not undecided:
-            break
-        smallest = {chosen for chosen in undecided if not any(other < chosen for other in undecided)}
-        largest = {chosen for chosen in undecided if not any(other > chosen for other in undecided)}
-        counts |= _count_distinct(rows, min(smallest, largest, key=len))
-
-    minimal = (chosen for chosen in sufficient if not any(other < chosen for other in sufficient))
+    everything = frozenset(rows.columns)
+    estimates = _estimate_distinct(rows)
+    likely = {chosen for chosen, estimate in estimates.items() if estimate >= coverage * estimates[everything]}
+
+    counts: dict[ColumnSet, int] = {}
+    undecided, sufficient = set(estimates), set()
+    while undecided:
+        border = _minimal(undecided & likely) | _maximal(undecided - likely)
+        counts |= _count_distinct(rows, (border | {everything}) - counts.keys())
+        sufficient = {chosen for chosen, count in counts.items() if count >= coverage * counts[everything]}
+        undecided = {
+            chosen
+            for chosen in undecided
+            if not any(known <= chosen if known in sufficient else known >= chosen for known in counts)
+        }
     return [
-        CandidateKey([name for name in columns if name in chosen], counts[chosen], counts[everything])
-        for chosen in minimal
+        CandidateKey([name for name in rows.columns if name in chosen], counts[chosen], counts[everything])
+        for chosen in _minimal(sufficient)
     ]
 
 
-def _upper_bounds(lattice: list[ColumnSet], counts: dict[ColumnSet, int]) -> dict[ColumnSet, int]:
-    bounds: dict[ColumnSet, int] = {}
-    for chosen in lattice:
-        supersets = (count for other, count in counts.items() if other >= chosen)
-        products = (count * bounds[chosen - other] for other, count in counts.items() if other < chosen)
-        bounds[chosen] = min([*supersets, *products])
-    return bounds
+def _minimal(column_sets: set[ColumnSet]) -> set[ColumnSet]:
+    return {chosen for chosen in column_sets if not any(other < chosen for other in column_sets)}
+
+
+def _maximal(column_sets: set[ColumnSet]) -> set[ColumnSet]:
+    return {chosen for chosen in column_sets if not any(other > chosen for other in column_sets)}
+
+
+def _estimate_distinct(rows: DataFrame) -> dict[ColumnSet, int]:
+    """About how many different values each non-empty column set has, from one scan. Only sketches are shuffled."""
+    # A set is numbered by the bits of its columns' places.
+    places, last = list(enumerate(rows.columns)), 2 ** len(rows.columns) - 1
+    value = F.xxhash64(*(F.when(F.bit_get("_set", F.lit(place)) == 1, col(name)) for place, name in places))
+    sketched = (
+        map_columns(rows, F.xxhash64)
+        .withColumn("_set", F.explode(F.sequence(F.lit(1), F.lit(last))))
+        .select("_set", value.alias("_value"))
+        .groupBy("_set")
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("_value", _SKETCH_BITS)))
+    )
+    found = dict(sketched.collect())
+    return {frozenset(name for place, name in places if no >> place & 1): found.get(no, 0) for no in range(1, last + 1)}
 
 
 def _count_distinct(rows: DataFrame, column_sets: Collection[ColumnSet]) -> dict[ColumnSet, int]:

@@ -9,10 +9,10 @@ from itertools import combinations
 
 import pytest
 
+from mapflow.operators import keys
 from mapflow.operators.balances import with_later_splits
 from mapflow.operators.clusters import connected_components, link_clusters
 from mapflow.operators.fuzzy import near_matches
-from mapflow.operators.keys import minimal_keys
 from mapflow.operators.suggestions import suggest
 from tests.model.cells import edit_distance
 from tests.model.migration import grouped
@@ -63,8 +63,12 @@ def test_clusters_around_a_hot_value(spark, as_if_huge):
     assert tuples(clusters) == [(1, 1, 1, 0), (2, 2, 1, 0)] + [(no, 5, 31, 2) for no in (5, *range(10, 40))]
 
 
-def test_minimal_keys(spark):
+@pytest.mark.parametrize("sketches", ["real", "misleading"])
+def test_minimal_keys(spark, monkeypatch, sketches):
     chance, names = random.Random(10), "abcde"
+    if sketches == "misleading":
+        subsets = (frozenset(chosen) for size in range(1, 6) for chosen in combinations(names, size))
+        monkeypatch.setattr(keys, "_estimate_distinct", lambda rows: {each: chance.randrange(99) for each in subsets})
     rows = [
         (no % 10, no // 10, chance.choice([1, None]), chance.randrange(300), chance.randrange(40)) for no in range(100)
     ] * 2
@@ -73,7 +77,7 @@ def test_minimal_keys(spark):
     minimal = [
         [names[at] for at in chosen] for chosen in enough if not any(set(other) < set(chosen) for other in enough)
     ]
-    found = minimal_keys(frame(spark, ", ".join(f"{name} int" for name in names), rows), Fraction(95, 100))
+    found = keys.minimal_keys(frame(spark, ", ".join(f"{name} int" for name in names), rows), Fraction(95, 100))
     assert sorted(key.columns for key in found) == sorted(minimal)
 
 
