@@ -16,8 +16,8 @@ from mapflow.sources.scratch import materialize
 
 # Input below this size is no burden for one task, however its keys fall.
 SMALL_BYTES = 1 << 20
-# The most that a broadcast table may measure once it is decoded.
-MAX_BROADCAST_BYTES = 128 << 20
+# The most that a broadcast table may measure once it is decoded. Several may be held at a time.
+MAX_BROADCAST_BYTES = 64 << 20
 # No group of fewer rows is worth splitting.
 MIN_HOT_ROWS = 10_000
 # A lookup table that is so many times larger than the keys that ask for it is first cut down to them.

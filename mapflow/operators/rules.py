@@ -30,6 +30,24 @@ MAX_INLINE_CODES = 64
 COMPILED_MAPPINGS = 64
 
 Lookups = dict[str, DataFrame | None]
+# The rules that one join serves. The first one's text is its key.
+_Join = tuple[Rule, ...]
+
+
+class _Compiled(NamedTuple):
+    """A mapping as projections. Each step after the joins adds columns that the next may use."""
+
+    before_joins: list[Column]
+    after_joins: list[list[Column]]
+    outputs: list[Column]
+
+
+class _Found(NamedTuple):
+    """What a rule finds for a row, before the cast. Only value maps and lookups can be ``unmatched``."""
+
+    value: Column
+    unmatched: Column | None = None
+    data_type: DataType = StringType()
 
 
 def is_good() -> Column:
@@ -83,28 +101,9 @@ def apply_rules(source: DataFrame, mapping: Mapping, lookups: Lookups, keep: Seq
     return rows.select(*carried, *outputs)
 
 
-# The rules that one join serves. The first one's text is its key.
-_Join = tuple[Rule, ...]
-
-
-class _Compiled(NamedTuple):
-    """A mapping as projections. Each step after the joins adds columns that the next may use."""
-
-    before_joins: list[Column]
-    after_joins: list[list[Column]]
-    outputs: list[Column]
-
-
-class _Found(NamedTuple):
-    """What a rule finds for a row, before the cast. Only value maps and lookups can be ``unmatched``."""
-
-    value: Column
-    unmatched: Column | None = None
-    data_type: DataType = StringType()
-
-
 @lru_cache(COMPILED_MAPPINGS)
 def _compile(mapping: Mapping, joins: tuple[_Join, ...], found_types: tuple[tuple[DataType, ...], ...]) -> _Compiled:
+    """The mapping's projections. ``found_types`` holds the type of what each rule of each join finds."""
     # Only the join keys are prepared ahead of the joins, so that a shuffle carries no cell twice.
     raw_cells = {_name("raw", rule): _raw_text(rule) for rule in mapping.rules}
     join_keys = {_name("text", lead): _prepared(lead, _raw_text(lead)) for lead, *_ in joins}

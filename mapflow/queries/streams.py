@@ -20,9 +20,8 @@ def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_drop_resent(spark: SparkSession, folder: str) -> DataFrame:
     """Stage arriving transactions without those that their sender delivers again."""
     trial = Warehouse(spark, folder).sandbox()
-    return landing.first_delivery_feed(
-        trial, arrivals(trial, "stg_transactions"), "txn_id", "stg_transactions_once"
-    ).catch_up()
+    transactions = arrivals(trial, "stg_transactions")
+    return landing.first_delivery_feed(trial, transactions, "txn_id", "stg_transactions_once").catch_up()
 
 
 def stream_load_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,17 +33,15 @@ def stream_load_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_batch_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """An all-or-nothing verdict for each delivered batch of transactions."""
     trial = Warehouse(spark, folder).sandbox()
-    return mapped.verdict_feed(
-        trial, "transactions_to_prod", arrivals(trial, "stg_transactions"), "batch_id", "landed_at"
-    ).catch_up()
+    transactions = arrivals(trial, "stg_transactions")
+    return mapped.verdict_feed(trial, "transactions_to_prod", transactions, "batch_id", "landed_at").catch_up()
 
 
 def stream_upsert_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """The current holding of each position, from snapshot rows that arrive repeatedly and out of order."""
     trial = Warehouse(spark, folder).sandbox(without=["holdings"])
-    return mapped.current_state_feed(
-        trial, "holdings_to_prod", arrivals(trial, "stg_holdings"), "as_of_date"
-    ).catch_up()
+    holdings = arrivals(trial, "stg_holdings")
+    return mapped.current_state_feed(trial, "holdings_to_prod", holdings, as_of="as_of_date").catch_up()
 
 
 def stream_unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
