@@ -1,19 +1,20 @@
 """Bringing a loaded target up to date without appending duplicates.
 
 Each job sets failing rows aside in the quarantine, publishes its changes in one step, and changes
-nothing when it is run again on the same extract. The target needs an identity column.
+nothing when it is run again on the same extract. Of the target's parts, one for each earlier load,
+only those that hold an affected row are rewritten. The target needs an identity column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapflow.errors import Problem, Rejected
-from mapflow.frames import union_all
+from mapflow.frames import union_all, union_labelled
 from mapflow.functions.columns import all_of, any_of, col, cols, named
 from mapflow.jobs.runs import RowSpan, Run, quarantine_table
 from mapflow.operators import pairing
@@ -48,19 +49,33 @@ def upsert(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     ``updated`` or ``unchanged``, or else is ``inserted``. All other rows are ``kept``.
     """
     run = Run.begin("upsert", _bind_for_merge(warehouse, mapping))
+    plan, mapping = run.plan, run.plan.mapping
+    identity, is_new = mapping.identity, col(mapping.identity).isNull()
+    incoming = pick_per_key(keyed_good_rows(run), mapping.key, col(ROW_NO))
+    newest = plan.target.groupBy(*cols(mapping.key)).agg(F.max(col(identity)).alias(identity))
+    matched = _materialize_beside_quarantine(run, incoming.join(newest, list(mapping.key), "left"), is_new)
+
+    updates = matched.rows.where(~is_new)
+    target = _split_target(plan, updates.select(col(identity)))
+    inserted = run.with_new_ids(matched, is_new).withColumn("_action", F.lit("inserted"))
+    sides = (_updated(target.affected, updates, mapping), inserted)
+    merged = union_all(plan.as_target(rows, merge_action=col("_action")) for rows in sides)
     counts = {action: F.count_if(col("merge_action") == action) for action in ("inserted", "updated")}
-    part = _prepare_beside_quarantine(run, _upserted, **counts)
-    run.plan.publish(part, replace=True)
+    part = plan.target_table.prepare(merged, **counts)
+    plan.publish(part, superseded=target.affected_parts)
     run.log(PASS, f"{part.metrics['updated']} row(s) updated", part.metrics["inserted"])
-    return part.rows
+    return union_all([part.rows, plan.as_target(target.rest, merge_action="kept")])
 
 
 @frees_scratch
 def insert_missing(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     """Append the first staged row of each key that the target lacks. Returns them with their ``row_no``."""
     run = Run.begin("insert_missing", _bind_for_merge(warehouse, mapping))
-    part = _prepare_beside_quarantine(run, _lacking_rows, inserted=F.count("*"))
-    run.plan.publish(part)
+    plan, key = run.plan, run.plan.mapping.key
+    firsts = pick_per_key(keyed_good_rows(run), key, col(ROW_NO), last=False)
+    lacking = _materialize_beside_quarantine(run, without_keys_of(firsts, plan.target, key))
+    part = plan.target_table.prepare(plan.as_target(run.with_new_ids(lacking), ROW_NO), inserted=F.count("*"))
+    plan.publish(part)
     run.log(PASS, "rows that the target lacked were inserted", part.metrics["inserted"])
     return part.rows
 
@@ -79,10 +94,11 @@ def replace_by_parent(warehouse: Warehouse, mapping: Mapping | str, parent: str)
     counts = {"source_rows": F.count("*"), "failed_rows": F.count("error_kind")}
     verdicts = materialize(run.rows.where(has_parent).groupBy(col(parent)).agg(*named(counts))).rows
     replaced = verdicts.where("failed_rows = 0").select(col(parent))
+    target = _split_target(plan, replaced)
 
     def rebuild() -> Written:
         added = materialize(join_lookup(run.rows, replaced, [parent], ROW_NO, "left_semi"), **RowSpan.metrics())
-        kept = join_lookup(plan.target, replaced, [parent], plan.mapping.identity, "left_anti")
+        kept = join_lookup(target.affected, replaced, [parent], plan.mapping.identity, "left_anti")
         rebuilt = union_all([plan.as_target(kept, is_new=False), plan.as_target(run.with_new_ids(added), is_new=True)])
         return plan.target_table.prepare(rebuilt, added=F.count_if("is_new"), kept=F.count_if(~col("is_new")))
 
@@ -90,11 +106,11 @@ def replace_by_parent(warehouse: Warehouse, mapping: Mapping | str, parent: str)
         run.quarantine(has_parent)
         quarantine_table(warehouse, plan.mapping.name, "held_back").replace(verdicts.where("failed_rows > 0"))
 
-    part, _ = concurrently(warehouse.spark, (rebuild, hold_back))
-    plan.publish(part, replace=True)
-    removed = run.target.rows - part.metrics["kept"]
+    part, affected_rows, _ = concurrently(warehouse.spark, (rebuild, target.affected.count, hold_back))
+    plan.publish(part, superseded=target.affected_parts)
+    removed = affected_rows - part.metrics["kept"]
     run.log(PASS, f"{removed} row(s) replaced by {parent}", part.metrics["added"], removed)
-    return part.rows
+    return union_all([part.rows, plan.as_target(target.rest, is_new=False)])
 
 
 @frees_scratch
@@ -102,8 +118,8 @@ def repair(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     """Apply the inserts, updates and deletes that make the target agree with its extract.
 
     Rows without a key are left alone on both sides, and so is every key that a failing staged row
-    has, since the extract can't say what is right for it. The repaired table is a new version, which
-    is only appended to if nothing but inserts is needed. The change list is kept as evidence and returned.
+    has, since the extract can't say what is right for it. The repaired table is a new version; the
+    change list is kept as evidence and returned.
     """
     run = Run.begin("repair", _bind_for_merge(warehouse, mapping))
     plan, identity = run.plan, run.plan.mapping.identity
@@ -117,46 +133,52 @@ def repair(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
         return warehouse.table(Area.EVIDENCE, plan.mapping.name, run.run_id, "changes").replace(listed, **counts)
 
     changes, _ = concurrently(warehouse.spark, (list_changes, run.quarantine))
-    rewrites = changes.metrics["update"] + changes.metrics["delete"] > 0
-    to_write = [changes.rows.where("change_kind != 'delete'")]
-    if rewrites:
-        to_write.append(join_lookup(plan.target, changes.rows.select(col(identity)), [identity], identity, "left_anti"))
-    plan.publish(plan.target_table.prepare(union_all(map(plan.as_target, to_write))), replace=rewrites)
+    to_write, superseded = [changes.rows.where("change_kind != 'delete'")], ()
+    if changes.metrics["update"] or changes.metrics["delete"]:
+        changed_ids = changes.rows.select(col(identity))
+        superseded, affected, _ = _split_target(plan, changed_ids)
+        to_write.append(join_lookup(affected, changed_ids, [identity], identity, "left_anti"))
+    plan.publish(plan.target_table.prepare(union_all(map(plan.as_target, to_write))), superseded=superseded)
     run.log(PASS, f"{changes.metrics['update']} row(s) updated", changes.metrics["insert"], changes.metrics["delete"])
     return changes.rows
 
 
-def _prepare_beside_quarantine(run: Run, rows_of: Callable[[Run], DataFrame], **metrics: Column) -> Written:
-    """Write the run's result for the target while its failing and keyless rows go to the quarantine."""
-    steps = (
-        lambda: run.plan.target_table.prepare(rows_of(run), **metrics),
-        lambda: run.quarantine(has_key(run.plan.mapping)),
-    )
-    return concurrently(run.plan.warehouse.spark, steps)[0]
+class _SplitTarget(NamedTuple):
+    """The parts of a target that must be rewritten, their rows, and the rows of all other parts."""
 
+    affected_parts: set[str]
+    affected: DataFrame
+    rest: DataFrame
+
+
+def _split_target(plan: Plan, changed: DataFrame) -> _SplitTarget:
+    """Find the parts that hold any of the ``changed`` values, which are distinct and of one target column."""
+
+    def rows_of(parts: set[str]) -> DataFrame:
+        return replace(plan.target_snapshot, parts=tuple(parts)).read(plan.warehouse.spark)
+
+    affected = all_parts = set(plan.target_snapshot.parts)
+    if len(all_parts) > 1:
+        located = union_labelled("_part", {part: rows_of({part}) for part in all_parts})
+        hits = join_lookup(located, changed, changed.columns, plan.mapping.identity, "left_semi")
+        affected = {row["_part"] for row in hits.select("_part").distinct().collect()}
+    return _SplitTarget(affected, rows_of(affected), rows_of(all_parts - affected))
+
+
+def _materialize_beside_quarantine(run: Run, rows: DataFrame, is_new: Column | None = None) -> Written:
+    """Write rows that are to get new ids, while the run's failing and keyless rows go to the quarantine."""
+    steps = (lambda: materialize(rows, **RowSpan.metrics(is_new)), lambda: run.quarantine(has_key(run.plan.mapping)))
+    return concurrently(run.plan.warehouse.spark, steps)[0]
 
-def _upserted(run: Run) -> DataFrame:
-    plan, mapping = run.plan, run.plan.mapping
-    identity, is_new = mapping.identity, col(mapping.identity).isNull()
-    incoming = pick_per_key(keyed_good_rows(run), mapping.key, col(ROW_NO))
-    newest = plan.target.groupBy(*cols(mapping.key)).agg(F.max(col(identity)).alias(identity))
-    matched = materialize(incoming.join(newest, list(mapping.key), "left"), **RowSpan.metrics(is_new))
 
+def _updated(existing: DataFrame, updates: DataFrame, mapping: Mapping) -> DataFrame:
+    """The existing rows, each with the values of the update that has its id, and what that was as ``_action``."""
     sent, is_kept = col("_sent"), col("_sent").isNull()
-    updates = matched.rows.where(~is_new).select(col(identity), F.struct(*cols(mapping.mapped_columns)).alias("_sent"))
+    packed = updates.select(col(mapping.identity), F.struct(*cols(mapping.mapped_columns)).alias("_sent"))
     differs = any_of(~sent[name].eqNullSafe(col(name)) for name in mapping.mapped_columns)
     changes = {name: F.when(is_kept, col(name)).otherwise(sent[name]) for name in mapping.mapped_columns}
     changes["_action"] = F.when(is_kept, "kept").when(differs, "updated").otherwise("unchanged")
-    existing = plan.target.join(updates, identity, "left").withColumns(changes)
-    inserted = run.with_new_ids(matched, is_new).withColumn("_action", F.lit("inserted"))
-    return union_all(plan.as_target(rows, merge_action=col("_action")) for rows in (existing, inserted))
-
-
-def _lacking_rows(run: Run) -> DataFrame:
-    plan, key = run.plan, run.plan.mapping.key
-    firsts = pick_per_key(keyed_good_rows(run), key, col(ROW_NO), last=False)
-    absent = materialize(without_keys_of(firsts, plan.target, key), **RowSpan.metrics())
-    return plan.as_target(run.with_new_ids(absent), ROW_NO)
+    return existing.join(packed, mapping.identity, "left").withColumns(changes)
 
 
 def _differences(run: Run) -> DataFrame:

@@ -233,3 +233,21 @@ def test_a_repair_that_only_inserts_rewrites_nothing(shop):
     merge.repair(shop, ORDERS)
     assert held in shop.locate("orders").snapshot().parts
     assert tuples(shop.read("orders"), "order_id", "code") == [(1, "a"), (2, "b")]
+
+
+@pytest.mark.parametrize("job", ["upsert", "replace", "repair"])
+def test_a_merge_leaves_the_loads_it_does_not_affect_where_they_are(shop, job):
+    hold_orders(shop, (1, "a", 1, 1, None))
+    table = shop.locate("orders")
+    table.append(frame(shop.spark, table.snapshot().schema, [(2, "b", 2, 2, None), (3, None, None, 3, None)]))
+    unaffected, affected = table.snapshot().parts
+    stage_orders(shop, ("a", "Ann", "bad"), ("b", "Bo", "9"))
+    if job == "upsert":
+        assert tuples(merge.upsert(shop, ORDERS), "merge_action") == [("kept",), ("kept",), ("updated",)]
+    elif job == "replace":
+        assert tuples(merge.replace_by_parent(shop, ORDERS, "customer_id"), "is_new") == [(False,), (False,), (True,)]
+    else:
+        assert tuples(merge.repair(shop, ORDERS), "change_kind") == [("update",)]
+    assert unaffected in table.snapshot().parts and affected not in table.snapshot().parts
+    assert tuples(table.read(), "code", "amount") == [(None, 3), ("a", 1), ("b", 9)]
+    assert tuples(RUN_LOG.read(shop), "target_rows") == [(3,)]
