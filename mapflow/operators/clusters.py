@@ -18,8 +18,6 @@ from mapflow.sources.scratch import materialize
 # Once contraction has left no more edges than this, a few megabytes, one task settles them.
 FINISH_EDGES = 100_000
 
-_LABEL_SCHEMA = "node bigint, label bigint"
-
 
 def link_clusters(rows: DataFrame, id_column: str, links: Sequence[str], distinct_of: str) -> DataFrame:
     """Cluster rows that have the same non-blank folded value in any of the ``links`` columns.
@@ -53,6 +51,7 @@ def link_clusters(rows: DataFrame, id_column: str, links: Sequence[str], distinc
 def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     """Label the ends of (``node``, ``other``) edges, each with some node of its component.
 
+    Nodes are numbers, texts or byte strings.
     Every step merges each node into the neighbour, or itself, that ranks lowest under a fresh hash.
     The graph shrinks by a constant factor whatever its shape, so the steps are logarithmic in number
     and their work is linear in total (Bögeholz, Brand and Todor, "In-database connected component
@@ -64,7 +63,9 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
         merges.append(materialize(_lowest_neighbours(graph.rows, seed=len(merges))).rows)
         graph = materialize(_contracted(graph.rows, merges[-1]), edges=F.count("*"))
 
-    labels = _settled(graph.rows) if graph.metrics["edges"] else empty_frame(edges.sparkSession, _LABEL_SCHEMA)
+    labels = _settled(graph.rows)
+    if not graph.metrics["edges"]:
+        labels = empty_frame(edges.sparkSession, labels.schema)
     for merged in reversed(merges):
         roots = materialize(labels.toDF("label", "root")).rows
         rooted = join_lookup(merged, roots, ["label"], "node")
@@ -72,6 +73,16 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     return labels
 
 
+def lowest_connected(nodes: int, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """For a small graph whose nodes are numbered from 0, the lowest node in each node's component."""
+    roots = np.arange(nodes)
+    while (roots[near] != roots[far]).any():
+        np.minimum.at(roots, np.maximum(roots[near], roots[far]), np.minimum(roots[near], roots[far]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def rank(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
@@ -92,13 +103,10 @@ def _settled(edges: DataFrame) -> DataFrame:
     """The components of a graph that is known to be small."""
 
     def settle(table: pa.Table) -> pa.Table:
-        nodes, ends = np.unique([table["node"].to_numpy(), table["other"].to_numpy()], return_inverse=True)
-        near, far = ends.reshape(2, -1)
-        roots = np.arange(len(nodes))
-        while (roots[near] != roots[far]).any():
-            np.minimum.at(roots, np.maximum(roots[near], roots[far]), np.minimum(roots[near], roots[far]))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-        return pa.table({"node": nodes, "label": nodes[roots]})
-
-    return edges.groupBy().applyInArrow(settle, _LABEL_SCHEMA)
+        ends = pa.concat_arrays([*table["node"].chunks, *table["other"].chunks]).dictionary_encode()
+        nodes = ends.dictionary
+        roots = lowest_connected(len(nodes), *ends.indices.to_numpy().reshape(2, -1))
+        return pa.table({"node": nodes, "label": nodes.take(roots)})
+
+    node_type = edges.schema["node"].dataType.simpleString()
+    return edges.groupBy().applyInArrow(settle, f"node {node_type}, label {node_type}")

@@ -34,8 +34,12 @@ _scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 def scratch_path(spark: SparkSession) -> str:
     """A path that nothing uses yet. It lasts for the :func:`scratch_scope`, or else the application."""
     scope = _scope.get()
-    parent = scope.folder if scope else _application_folder(spark.sparkContext, _shared_folder(spark))
-    return f"{parent}/{unique_name()}"
+    return f"{scope.folder}/{unique_name()}" if scope else lasting_path(spark)
+
+
+def lasting_path(spark: SparkSession) -> str:
+    """A :func:`scratch_path` that lasts for the application, whatever scope is open."""
+    return f"{_application_folder(spark.sparkContext, _shared_folder(spark))}/{unique_name()}"
 
 
 def materialize(rows: DataFrame, **metrics: Column) -> Written:
