@@ -14,7 +14,7 @@ import numpy as np
 # A feature joins the model if its score test lies so many standard deviations from zero.
 MIN_EVIDENCE = 3.0
 
-_FEATURES_PER_STEP = 4
+_FEATURES_PER_STEP = 8
 _MAX_NEWTON_STEPS = 50
 _TOLERANCE = 1e-4
 

@@ -20,7 +20,9 @@ MAX_FEATURES = 512
 RIDGE = 0.1
 
 # The start of a word stands for all of its forms, also those that no rated text has.
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
+# A long text has nearly every stem somewhere, so a stem counts only from this share of the words.
+_MIN_STEM_SHARE = 0.005
 # Kinds of bytes whose share of a text is a feature.
 _BYTE_KINDS = {
     "upper case": string.ascii_uppercase.encode(),
@@ -123,7 +125,7 @@ def text_features(text: str) -> np.ndarray:
     spelled = folded(text).encode().split()
     if not spelled:
         return np.zeros(0, np.int32)
-    words, stems = hashes(spelled), ~hashes({word[:length] for word in set(spelled) for length in _STEM_BYTES})
+    words, stems = hashes(spelled), _frequent_stems(spelled)
     content, triples = np.frombuffer(text.encode(), np.uint8), ngram_hashes(words, 3)
     vocabulary = sorted_set(words)
     repeats = [
@@ -136,5 +138,11 @@ def text_features(text: str) -> np.ndarray:
     return sorted_set(np.concatenate([vocabulary, stems, _LEVEL_FEATURES[reached.ravel()]]).astype(np.int32))
 
 
+def _frequent_stems(words: Sequence[bytes]) -> np.ndarray:
+    starts, masks = np.array(words, "S8").view("<u8"), np.array([256**size - 1 for size in _STEM_BYTES], np.uint64)
+    stems, counts = np.unique((starts[:, None] & masks)[starts[:, None] > masks], return_counts=True)
+    return ngram_hashes(stems[counts >= _MIN_STEM_SHARE * len(words)], 1)
+
+
 def _feature_rows(texts: Sequence[str]) -> list[np.ndarray]:
     return [text_features(text) for text in texts]
