@@ -75,6 +75,8 @@ def _float_text(value: Column) -> Column:
 
     @F.arrow_udf(T.StringType())
     def spelled(values: pa.Array) -> pa.Array:
+        if values.null_count == len(values):
+            return pa.nulls(len(values), pa.string())
         texts = [x if x is None else str(int(x)) if x.is_integer() else repr(x) for x in values.to_pylist()]
         return pa.array(texts, pa.string())
 

@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mapflow.functions.columns import col, cols, named
-from mapflow.operators.partitioning import is_small
+from mapflow.operators.partitioning import is_small, join_lookup
 from mapflow.sources.scratch import materialize
 
 BLOCK_BITS = 14
 
+_PARTITION_SHIFT = 33
+
 Span = tuple[int | None, int | None]
 
 
@@ -81,6 +83,18 @@ def number_by_sort(
     )
 
 
+def number_as_they_come(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: the row's number from 1 in the order of the partitions. The rows are written, but not sorted."""
+    # Spark's ids hold the partition in their upper bits, and count its rows in the lower ones.
+    partition = F.shiftright("_id", _PARTITION_SHIFT)
+    placed = materialize(rows.withColumn("_id", F.monotonically_increasing_id()), last=F.max(partition))
+    keyed = placed.rows.withColumn("_partition", partition)
+    sizes = keyed.groupBy("_partition").agg(F.count("*").alias("_size"))
+    ends = materialize(number_by_id(sizes, "_partition", "_through", weight="_size", span=(0, placed.metrics["last"])))
+    number = col("_through") - col("_size") + col("_id") % (1 << _PARTITION_SHIFT) + 1
+    return join_lookup(keyed, ends.rows, ["_partition"], "_id").select(number.alias(name), *cols(rows.columns))
+
+
 def pick_per_key(
     rows: DataFrame, keys: Sequence[str], order: Column, *, last: bool = True, **totals: Column
 ) -> DataFrame:

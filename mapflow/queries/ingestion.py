@@ -17,6 +17,7 @@ from mapflow.queries.register import EXTRACTS, LANDING_FILES
 from mapflow.sources import landing
 from mapflow.sources.csv_files import parse_csv_files
 from mapflow.sources.warehouse import Warehouse
+from mapflow.sources.workbooks import list_sheets
 
 
 def source_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +27,7 @@ def source_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_normalization(spark: SparkSession, folder: str) -> DataFrame:
     """The column name given to each header cell of each accepted CSV file, and why it changed."""
-    parsed = parse_csv_files(Warehouse(spark, folder).read(LANDING_FILES))
+    parsed = parse_csv_files(Warehouse(spark, folder).read(LANDING_FILES), with_records=False)
     return landing.header_changes(landing.file_report(parsed))
 
 
@@ -35,7 +36,8 @@ def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     layouts = {name: text_columns(warehouse.read(name)) for name in EXTRACTS}
     runnable = [m for m in Registry(warehouse).mappings() if not rule_problems(m, layouts.get(m.source_table))]
-    report = landing.file_report(parse_csv_files(warehouse.read(LANDING_FILES)))
+    deliveries = warehouse.read(LANDING_FILES).where(col("stage_table").isin(*layouts))
+    report = landing.file_report(parse_csv_files(deliveries, with_records=False))
     return schema_drift(report, layouts, runnable)
 
 
@@ -62,6 +64,11 @@ def ingest_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
     return headers.union(records).toDF("file_path", "sheet_row", "cells")
 
 
+def workbook_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """The sheets of each delivered workbook with their columns and row counts, to choose the right one from."""
+    return list_sheets(Warehouse(spark, folder).read(LANDING_FILES))
+
+
 def ingestion_history(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest each logical extract, CSV or workbook, and return the log: what landed where, and how much."""
     trial = Warehouse(spark, folder).sandbox()

@@ -28,8 +28,6 @@ from mapflow.sources.scratch import materialize
 from mapflow.sources.storage import without_globs
 
 LINES_PER_BLOCK = 1 << 14
-# A quote that stays open for this long is taken for a stray one.
-MAX_RECORD_BYTES = 64 << 20
 
 _HEADER_SEARCH_STEP = 1024
 # Once lines are counted, a block is known by the number of its first line.
@@ -37,13 +35,14 @@ _BLOCK_KEY = ["file_path", "first_line"]
 _RUNNING_COUNTS = "first_line bigint, is_flipped boolean, begun_if_outside bigint, begun_if_inside bigint"
 
 
-def read_lines(spark: SparkSession, paths: list[str], file_path: Column) -> DataFrame:
-    """The lines of files on disk, in blocks that are the scan's own splits.
+def read_lines(spark: SparkSession, paths: list[str], file_path: Column, wanted: Column | str = "true") -> DataFrame:
+    """The lines of the ``wanted`` files under some paths, in blocks that are the scan's own splits.
 
     Files that are given the same ``file_path`` are pieces of one. They sort by length first, so 9 precedes 10.
     """
     piece, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return spark.read.text([without_globs(path) for path in paths], lineSep="\n").select(
+    lines = spark.read.text([without_globs(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
+    return lines.where(wanted).select(
         file_path.alias("file_path"),
         struct_of({"name_length": F.length(piece), "piece": piece, "start": start}).alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
@@ -140,8 +139,8 @@ def _count_within_blocks(lines: DataFrame) -> DataFrame:
     )
     schema = StructType([*marked.schema, *as_schema(_RUNNING_COUNTS)]).toNullable()
     names = schema.names
-    checks = {"is_utf8": F.is_valid_utf8("line").eqNullSafe(True), "bytes": F.octet_length("line")}
-    return marked.mapInArrow(with_running_counts, schema).drop("block_id").withColumns(checks)
+    is_utf8 = F.is_valid_utf8("line").eqNullSafe(True)
+    return marked.mapInArrow(with_running_counts, schema).drop("block_id").withColumn("is_utf8", is_utf8)
 
 
 def _settle_blocks(counted: DataFrame) -> DataFrame:
@@ -151,9 +150,7 @@ def _settle_blocks(counted: DataFrame) -> DataFrame:
     def total_before(name: str) -> Column:
         return F.sum(name).over(rows_so_far(["file_path"], ["block"])) - col(name)
 
-    # The blocks in which no record begins all belong to the last one that began before them.
-    spanned = F.sum(F.when(col("begun") == 0, col("bytes"))).over(Window.partitionBy("file_path", "begun_before"))
-    has_open_quote = (F.sum("flips").over(in_file) % 2 == 1) | (F.max("spanned").over(in_file) > MAX_RECORD_BYTES)
+    has_open_quote = F.sum("flips").over(in_file) % 2 == 1
     return (
         counted.groupBy(*_BLOCK_KEY, "block")
         .agg(
@@ -161,13 +158,11 @@ def _settle_blocks(counted: DataFrame) -> DataFrame:
             F.max("begun_if_outside").alias("begun_if_outside"),
             F.max("begun_if_inside").alias("begun_if_inside"),
             F.bool_and("is_utf8").alias("is_utf8"),
-            F.sum("bytes").alias("bytes"),
             F.max("line_no").alias("last_line"),
         )
         .withColumn("starts_inside", total_before("flips") % 2 == 1)
         .withColumn("begun", _begun())
         .withColumn("begun_before", total_before("begun"))
-        .withColumn("spanned", spanned)
         .withColumn("fault", F.when(~F.bool_and("is_utf8").over(in_file), "encoding").when(has_open_quote, "quoting"))
     )
 

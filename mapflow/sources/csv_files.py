@@ -18,6 +18,7 @@ from mapflow.frames import union_all
 from mapflow.functions import csv_text
 from mapflow.functions.columns import col, named, unfold
 from mapflow.functions.naming import column_names
+from mapflow.functions.paths import suffix_of
 from mapflow.operators.partitioning import join_lookup, spread
 from mapflow.sources.csv_blocks import CountedLines, lines_in_cells, read_lines
 from mapflow.sources.landing import (
@@ -26,23 +27,32 @@ from mapflow.sources.landing import (
     PARSED_COLUMNS,
     Extract,
     as_parsed,
-    file_location,
     file_size,
     with_suffix,
 )
 from mapflow.sources.scratch import materialize
-from mapflow.sources.storage import file_system
+from mapflow.sources.storage import file_location, file_system
 
+# Up to so many large files are opened by name. More are picked out of a scan of their folder.
+MAX_NAMED_FILES = 1000
 
-def parse_csv_files(files: DataFrame, split_above: int = LARGE_FILE_BYTES) -> DataFrame:
-    """Parse the CSV files in a table of files; see :mod:`mapflow.sources.landing` for both forms."""
+
+def parse_csv_files(files: DataFrame, split_above: int = LARGE_FILE_BYTES, *, with_records: bool = True) -> DataFrame:
+    """Parse the CSV files in a table of files; see :mod:`mapflow.sources.landing` for both forms.
+
+    Without ``with_records``, files are judged just the same, but only their own rows are returned.
+    """
     files = with_suffix(files, "csv")
     is_large = file_size(files) > split_above
     large = files.where(is_large)
     if large.isEmpty():
-        return _parse_whole(files)
-    lines = _lines_on_disk(large) if "location" in files.columns else lines_in_cells(large)
-    return union_all([_parse_whole(files.where(~is_large)), _parse_in_blocks(large, CountedLines.of(lines))])
+        return _parse_whole(files, with_records)
+    parsed = [_parse_whole(files.where(~is_large.eqNullSafe(True)), with_records)]
+    is_on_disk = col("location").isNotNull() if "location" in files.columns else F.lit(False)
+    for rows, lines_of in ((large.where(is_on_disk), _lines_on_disk), (large.where(~is_on_disk), lines_in_cells)):
+        if not rows.isEmpty():
+            parsed.append(_parse_in_blocks(rows, CountedLines.of(lines_of(rows)), with_records))
+    return union_all(parsed)
 
 
 def read_extract(spark: SparkSession, path: str) -> Extract:
@@ -59,7 +69,7 @@ def read_extract(spark: SparkSession, path: str) -> Extract:
     return Extract(header.cells, body.select((col("position") - header.position).alias("record_no"), "cells"))
 
 
-def _parse_whole(files: DataFrame) -> DataFrame:
+def _parse_whole(files: DataFrame, with_records: bool) -> DataFrame:
     """Parse each file within its own row.
 
     ``records`` and ``body`` come out of one-row generators, so that no filter or lambda further on can
@@ -83,7 +93,7 @@ def _parse_whole(files: DataFrame) -> DataFrame:
         "column_names": column_names(header),
         "expected_rows": F.size(F.filter(body, csv_text.has_content)).cast("bigint"),
         "loaded_rows": F.size(body).cast("bigint"),
-        "records": F.concat(F.array(header), body),
+        "records": F.concat(F.array(header), body) if with_records else F.array(header),
     }
     is_accepted = col("reason").isNull()
     return (
@@ -96,14 +106,17 @@ def _parse_whole(files: DataFrame) -> DataFrame:
 
 
 def _lines_on_disk(files: DataFrame) -> DataFrame:
-    """Read listed files again by path, so that no task has to hold one. Only their paths are collected."""
-    listing = files.select("location", "file_path").collect()
-    folder_length = len(listing[0].location) - len(listing[0].file_path)
-    file_path = F.substr(file_location(), F.lit(folder_length + 1))
-    return read_lines(files.sparkSession, [entry.location for entry in listing], file_path)
+    """Read listed files again where they lie, so that no task has to hold one. Lines of others may come along."""
+    listing = files.select("location", "file_path").take(MAX_NAMED_FILES + 1)
+    folder = listing[0].location.removesuffix(listing[0].file_path)
+    file_path = F.substr(file_location(), F.lit(len(folder) + 1))
+    if len(listing) <= MAX_NAMED_FILES:
+        return read_lines(files.sparkSession, [entry.location for entry in listing], file_path)
+    is_as_large = F.col("_metadata.file_size") >= files.agg(F.min("size_bytes")).first()[0]
+    return read_lines(files.sparkSession, [folder], file_path, is_as_large & (suffix_of(file_path) == "csv"))
 
 
-def _parse_in_blocks(files: DataFrame, counted: CountedLines) -> DataFrame:
+def _parse_in_blocks(files: DataFrame, counted: CountedLines, with_records: bool) -> DataFrame:
     shape = {"width": F.size("cells"), "has_content": csv_text.has_content(col("cells"))}
     records = materialize(counted.records().withColumns(shape)).rows
     heads = materialize(_judge_files(files, counted.faults(), records)).rows
@@ -112,7 +125,7 @@ def _parse_in_blocks(files: DataFrame, counted: CountedLines) -> DataFrame:
         .withColumn("record_no", col("position") - col("header_at"))
         .where("record_no > 0")
     )
-    return as_parsed(heads, body)
+    return as_parsed(heads, body.where(F.lit(with_records)))
 
 
 def _judge_files(files: DataFrame, faults: DataFrame, records: DataFrame) -> DataFrame:

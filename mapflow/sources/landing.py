@@ -8,18 +8,25 @@ each file, whose ``cells`` are its raw header, and a row for each record of an a
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from mapflow.frames import union_all
+from mapflow.frames import local_frame, union_all
 from mapflow.functions.columns import col, first_match, null
 from mapflow.functions.naming import safe_name
 from mapflow.functions.paths import file_name_of, folder_of, stem_of, suffix_of
 from mapflow.functions.text import folded
 from mapflow.operators.ordering import number_by_sort
-from mapflow.sources.storage import STREAM_OPTIONS, file_system, without_globs
+from mapflow.sources import direct_files
+from mapflow.sources.scratch import materialize
+from mapflow.sources.storage import STREAM_OPTIONS, file_location, file_system, without_globs
+
+cloudpickle.register_pickle_by_value(direct_files)
 
 FILE_COLUMNS = ("file_path", "stage_table", "modified_at")
 VERDICT_COLUMNS = ("reason", "column_names", "expected_rows", "loaded_rows")
@@ -39,39 +46,40 @@ class Extract(NamedTuple):
     records: DataFrame
 
 
-def read_landing_folder(
-    spark: SparkSession, path: str, stage_tables: Mapping[str, str] | None = None, *, streaming: bool = False
-) -> DataFrame:
-    """The files under a folder, or a single file, with paths relative to that folder.
+def read_landing_folder(spark: SparkSession, path: str, stage_tables: Mapping[str, str] | None = None) -> DataFrame:
+    """All extracts under a folder, or a single file, with paths relative to that folder.
 
     ``stage_tables`` maps regular expressions to staging table names; the first that is found in a
-    file's path chooses its table. Spark passes over files of no bytes and names that start with a dot
-    or an underscore. Content is read only by queries that use it. A stream's batches can't be
-    pruned like that, so there large files come without their bytes and are read from their ``location``.
+    file's path chooses its table. A file has a ``location`` if Spark's readers can open it there.
     """
-    fs = file_system(spark, str(path))
-    location = fs.existing(str(path))
-    folder = location if fs.is_folder(location) else location.rpartition("/")[0]
-    reader = spark.readStream.options(**STREAM_OPTIONS) if streaming else spark.read
-    file_path = F.substr(file_location(), F.lit(len(folder) + 2))
-    chosen = ((file_path.rlike(pattern), name) for pattern, name in (stage_tables or {}).items())
-    files = reader.load(without_globs(location), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True).select(
-        file_path.alias("file_path"),
-        first_match(chosen, null("string")).alias("stage_table"),
-        col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        col("content").alias("file_bytes"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        file_location().alias("location"),
-    )
-    if not streaming:
-        return files
+    scanned = _scanned_files(spark, spark.read, path, stage_tables)
+    return union_all([scanned, materialize(overlooked_files(spark, path, stage_tables)).rows])
+
+
+def stream_landing_folder(spark: SparkSession, path: str, stage_tables: Mapping[str, str] | None = None) -> DataFrame:
+    """:func:`read_landing_folder` as a stream, but without the :func:`overlooked_files`.
+
+    A stream's batches are not pruned, so large files come without their bytes and are read from their ``location``.
+    """
+    files = _scanned_files(spark, spark.readStream.options(**STREAM_OPTIONS), path, stage_tables)
     is_large = col("size_bytes") > LARGE_FILE_BYTES
     return union_all([files.where(~is_large), files.where(is_large).drop("file_bytes")])
 
 
-def file_location() -> Column:
-    """The full path of a scanned file. Spark applies a filter on it to its listing, before any file is opened."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+def overlooked_files(
+    spark: SparkSession, path: str, stage_tables: Mapping[str, str] | None = None, known: DataFrame | None = None
+) -> DataFrame:
+    """The extracts that Spark's listing passes over, as empty or hidden, unless their ``file_path`` is ``known``."""
+    location, folder = _location_and_folder(spark, path)
+    listing = local_frame(spark, [{"location": location}], "location string").mapInArrow(
+        direct_files.list_overlooked, direct_files.LISTING_SCHEMA
+    )
+    extracts = with_suffix(listing, "csv", "xlsx")
+    if known is not None:
+        extracts = extracts.join(known.select("file_path"), "file_path", "left_anti")
+    read = partial(direct_files.with_contents, folder=folder)
+    files = extracts.repartition("file_path").mapInArrow(read, f"{direct_files.LISTING_SCHEMA}, file_bytes binary")
+    return _as_files(files, stage_tables)
 
 
 def file_size(files: DataFrame) -> Column:
@@ -155,3 +163,30 @@ def header_changes(report: DataFrame) -> DataFrame:
 def cell_named(name: str) -> Column:
     """A record's cell by column name, wherever its file has that column; null if it has none."""
     return F.get("cells", F.array_position("column_names", name).cast("int") - 1)
+
+
+def _scanned_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, stage_tables: Mapping[str, str] | None
+) -> DataFrame:
+    """The files that Spark lists. Their content is read only by queries that use it."""
+    location, folder = _location_and_folder(spark, path)
+    files = reader.load(without_globs(location), "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True).select(
+        F.substr(file_location(), F.lit(len(folder) + 2)).alias("file_path"),
+        col("modificationTime").alias("modified_at"),
+        col("content").alias("file_bytes"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        file_location().alias("location"),
+    )
+    return _as_files(files, stage_tables)
+
+
+def _as_files(listed: DataFrame, stage_tables: Mapping[str, str] | None) -> DataFrame:
+    chosen = ((col("file_path").rlike(pattern), name) for pattern, name in (stage_tables or {}).items())
+    modified_at = col("modified_at").cast("timestamp_ntz")
+    return listed.withColumns({"stage_table": first_match(chosen, null("string")), "modified_at": modified_at})
+
+
+def _location_and_folder(spark: SparkSession, path: str) -> tuple[str, str]:
+    fs = file_system(spark, str(path))
+    location = fs.existing(str(path))
+    return location, location if fs.is_folder(location) else location.rpartition("/")[0]

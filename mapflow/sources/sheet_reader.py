@@ -8,46 +8,65 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import batched
+from lzma import LZMAError
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 
-ROW_SCHEMA = "file_path string, sheet_row bigint, row_above bigint, cells array<string>"
+ROW_SCHEMA = """
+    file_path string, fault string, sheet_no int, sheet_name string,
+    sheet_row bigint, row_above bigint, cells array<string>
+"""
 
 _ARROW_TYPES = {
     "file_path": pa.string(),
+    "fault": pa.string(),
+    "sheet_no": pa.int32(),
+    "sheet_name": pa.string(),
     "sheet_row": pa.int64(),
     "row_above": pa.int64(),
     "cells": pa.list_(pa.string()),
 }
 _ROWS_PER_BATCH = 4096
-_DAMAGE = (BadZipFile, zlib.error, EOFError, ElementTree.ParseError, LookupError, ValueError, RuntimeError)
+# A workbook is read from memory, so even an OSError means damage: the bzip2 decoder raises it.
+_ARCHIVE_DAMAGE = (BadZipFile, zlib.error, LZMAError, struct.error, OSError, EOFError, RuntimeError)
+_CONTENT_DAMAGE = (ElementTree.ParseError, LookupError, ValueError, OverflowError)
 
 # The file format's built-in date and time formats, and the parts of a custom format that are no fields.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(45, 48)}
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 
 
-def read_batches(files: Iterable[pa.RecordBatch], sheet: str | None) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (file_path, file_bytes) into the stored rows of each workbook's sheet.
+def read_batches(files: Iterable[pa.RecordBatch], sheet: str | int | None) -> Iterator[pa.RecordBatch]:
+    """Turn batches of (file_path, file_bytes) into the stored rows of one sheet of each workbook, or of all.
 
-    ``row_above`` is the previous stored row. A null ``sheet_row`` marks an unreadable workbook.
+    Each sheet starts with an empty row 0. ``row_above`` is the previous stored row. A row with a ``fault``
+    marks a workbook that is ``unreadable``, or of which an ``unknown_sheet`` was wanted.
     """
 
+    def rows_of(content: bytes) -> Iterator[tuple]:
+        try:
+            workbook = _Workbook(content)
+            if not workbook.sheets(sheet):
+                yield "unknown_sheet", None, None, None, None, None
+            for no, name in workbook.sheets(sheet):
+                yield None, no, name, 0, 0, []
+                yield from ((None, no, name, *row) for row in workbook.rows(name))
+        except (*_ARCHIVE_DAMAGE, *_CONTENT_DAMAGE):
+            yield "unreadable", None, None, None, None, None
+
     def rows() -> Iterator[tuple]:
         for batch in files:
             for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-                try:
-                    yield from ((path, *row) for row in _Workbook(content.as_py()).rows(sheet))
-                except _DAMAGE:
-                    yield path, None, None, None
+                yield from ((path, *row) for row in rows_of(content.as_py()))
 
     for chunk in batched(rows(), _ROWS_PER_BATCH):
         yield pa.record_batch([list(column) for column in zip(*chunk)], pa.schema(_ARROW_TYPES))
@@ -57,18 +76,25 @@ class _Workbook:
     def __init__(self, content: bytes):
         self._archive = ZipFile(io.BytesIO(content))
         book = ElementTree.fromstring(self._archive.read("xl/workbook.xml"))
-        targets = {link.get("Id"): link.get("Target") for link in self._part("xl/_rels/workbook.xml.rels")}
+        targets = {link.get("Id"): link.attrib["Target"] for link in self._part("xl/_rels/workbook.xml.rels")}
         tabs = {tab.get("name"): targets[_link_id(tab)] for tab in book.iterfind("{*}sheets/{*}sheet")}
         self._sheets = {name: target for name, target in tabs.items() if "chartsheets/" not in target}
+        if not self._sheets:
+            raise ValueError("there is no worksheet")
         self._strings = [_text(item) for item in self._part("xl/sharedStrings.xml").iterfind("{*}si")]
         self._date_styles = _date_styles(self._part("xl/styles.xml"))
         from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
         self._day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
-    def rows(self, sheet: str | None) -> Iterator[tuple[int, int, list[str]]]:
-        """Stream a named sheet, or the first in tab order."""
-        target = self._sheets[sheet] if sheet else list(self._sheets.values())[0]
-        row_no = 0
+    def sheets(self, wanted: str | int | None = None) -> list[tuple[int, str]]:
+        """The number and name of every sheet in tab order; or of that with a name, or else with that number."""
+        tabs = list(enumerate(self._sheets, 1))
+        if wanted is None:
+            return tabs
+        return [tab for tab in tabs if tab[1] == wanted] or [tab for tab in tabs if str(tab[0]) == str(wanted)]
+
+    def rows(self, sheet: str) -> Iterator[tuple[int, int, list[str]]]:
+        target, row_no = self._sheets[sheet], 0
         for _, element in ElementTree.iterparse(self._archive.open(posixpath.join("/xl", target).lstrip("/"))):
             if element.tag.rpartition("}")[2] != "row":
                 continue

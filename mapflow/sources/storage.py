@@ -13,13 +13,15 @@ from typing import Any
 import pyarrow.parquet as pq
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mapflow.frames import Record, arrow_table, as_schema
 from mapflow.functions.columns import first_match, named, null
 
 # A stream takes a backlog of files in batches of this size, so that a stop loses no more work than that.
-STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 << 30)}
+# By default Spark would ignore a file that is dated a week before the newest one, and a late delivery counts too.
+STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 << 30), "maxFileAge": "1000000d"}
 
 _RENAME_LOCK = threading.Lock()
 
@@ -117,6 +119,11 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return spark.read.schema(schema).parquet(*map(without_globs, paths))
 
 
+def file_location() -> Column:
+    """The full path of a scanned file. Spark applies a filter on it to its listing, before any file is opened."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def without_globs(path: str) -> str:
     """A path that Spark's readers take literally."""
     return "".join("\\" + char if char in "\\*?[]{}" else char for char in path)

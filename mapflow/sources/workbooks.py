@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mapflow.errors import Problem, Rejected
@@ -22,21 +22,15 @@ from mapflow.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(sheet_reader)
 
 
-def parse_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
+def parse_workbooks(files: DataFrame, sheet: str | int | None = None) -> DataFrame:
     """Parse the workbooks in a table of files, into the same form as CSV files.
 
-    Row 1 of the named or first sheet is the header. Every row is as wide as the sheet. Empty rows at
-    the end, which editors leave behind, are dropped; those in between stay. A workbook is rejected
-    as ``unreadable`` or ``empty``.
+    The sheet is given by name or number, and is by default the first. Its row 1 is the header. Every row
+    is as wide as the sheet. Empty rows at the end, which editors leave behind, are dropped; those in
+    between stay. A workbook is rejected as ``unreadable`` or ``empty``, or for an ``unknown_sheet``.
     """
     files = with_suffix(files, "xlsx")
-    stored = materialize(
-        spread(files.select("file_path", "file_bytes"), "file_path")
-        .mapInArrow(partial(sheet_reader.read_batches, sheet=sheet), sheet_reader.ROW_SCHEMA)
-        .withColumn("texts", F.transform("cells", lambda cell: F.coalesce(trimmed(cell), F.lit(""))))
-        .withColumns({"row_width": F.array_size("texts"), "has_content": F.exists("texts", lambda text: text != "")})
-        .drop("cells")
-    ).rows
+    stored = materialize(_stored_rows(files, 1 if sheet is None else sheet).drop("sheet_no", "sheet_name")).rows
     heads = materialize(_judge_sheets(files, stored)).rows
 
     # A stored row also stands for the absent rows above it.
@@ -50,16 +44,48 @@ def parse_workbooks(files: DataFrame, sheet: str | None = None) -> DataFrame:
     return as_parsed(heads, body)
 
 
-def read_workbook(spark: SparkSession, path: str, sheet: str | None = None) -> Extract:
-    """Read one workbook by itself. Raises ``Rejected`` if it is unreadable or empty."""
-    parsed = parse_workbooks(read_landing_folder(spark, path), sheet)
+def read_workbook(spark: SparkSession, path: str, sheet: str | int | None = None) -> Extract:
+    """Read one workbook by itself. Raises ``Rejected`` if it is unreadable or empty, or lacks the sheet."""
+    file = read_landing_folder(spark, path)
+    parsed = parse_workbooks(file, sheet)
     head = parsed.where("NOT is_record").first()
     if head is None or head.reason:
-        subject = f"sheet {sheet!r} of {path}" if sheet else f"extract {path}"
-        raise Rejected(subject, [Problem(head.reason if head else "empty")])
+        problem = Problem(head.reason if head else "empty")
+        if problem.problem == "unknown_sheet":
+            names = (repr(row.sheet_name) for row in list_sheets(file).orderBy("sheet_no").collect())
+            problem = problem._replace(detail=f"the sheets are {', '.join(names)}")
+        raise Rejected(f"extract {path}" if sheet is None else f"sheet {sheet!r} of {path}", [problem])
     return Extract(head.cells, parsed.where("is_record").select("record_no", "cells"))
 
 
+def list_sheets(files: DataFrame) -> DataFrame:
+    """One row for each sheet of the workbooks in a table of files, hidden ones too, numbered in tab order.
+
+    A sheet is ``ok`` or ``empty``. Its columns are named after its first row with content, and ``data_rows``
+    counts from there to its last. An ``unreadable`` workbook has one row, with the number 0.
+    """
+    filled_row, is_readable = F.when(col("has_content"), col("sheet_row")), col("fault").isNull()
+    sheets = (
+        _stored_rows(with_suffix(files, "xlsx"), sheet=None)
+        .groupBy("file_path", "fault", "sheet_no", "sheet_name")
+        .agg(
+            F.max("row_width").alias("width"),
+            F.min_by("texts", filled_row).alias("header"),
+            (F.max(filled_row) - F.min(filled_row)).alias("data_rows"),
+        )
+        .withColumn("file_fault", F.max("fault").over(Window.partitionBy("file_path")))
+    )
+    names = F.when(col("header").isNull(), text_array([])).otherwise(column_names(_padded(col("header"))))
+    return sheets.where("fault <=> file_fault").select(
+        "file_path",
+        F.zeroifnull("sheet_no").alias("sheet_no"),
+        "sheet_name",
+        F.coalesce("fault", F.when(col("header").isNull(), "empty").otherwise("ok")).alias("status"),
+        F.when(is_readable, names).alias("column_names"),
+        F.when(is_readable, F.zeroifnull("data_rows")).alias("data_rows"),
+    )
+
+
 def write_conversions(parsed: DataFrame, path: str) -> None:
     """Write each accepted workbook as CSV text, in a folder named by its suffix, its folder and its stem.
 
@@ -74,10 +100,20 @@ def write_conversions(parsed: DataFrame, path: str) -> None:
     ordered.write.partitionBy(*place).text(path, lineSep="\r\n")
 
 
+def _stored_rows(workbooks: DataFrame, sheet: str | int | None) -> DataFrame:
+    return (
+        spread(workbooks.select("file_path", "file_bytes"), "file_path")
+        .mapInArrow(partial(sheet_reader.read_batches, sheet=sheet), sheet_reader.ROW_SCHEMA)
+        .withColumn("texts", F.transform("cells", lambda cell: F.coalesce(trimmed(cell), F.lit(""))))
+        .withColumns({"row_width": F.array_size("texts"), "has_content": F.exists("texts", lambda text: text != "")})
+        .drop("cells")
+    )
+
+
 def _judge_sheets(files: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per workbook with its verdict, its width, and its header as ``cells``."""
     extents = stored.groupBy("file_path").agg(
-        F.bool_or(col("sheet_row").isNull()).alias("is_damaged"),
+        F.max("fault").alias("fault"),
         F.max("row_width").alias("width"),
         F.max(F.when(col("has_content"), col("sheet_row"))).alias("last_row"),
         F.count_if(col("has_content") & (col("sheet_row") > 1)).alias("filled"),
@@ -87,7 +123,7 @@ def _judge_sheets(files: DataFrame, stored: DataFrame) -> DataFrame:
         files.select(*FILE_COLUMNS)
         .join(extents, "file_path", "left")
         .join(stored.where("sheet_row = 1").select("file_path", "texts"), "file_path", "left")
-        .withColumn("reason", F.when(col("is_damaged"), "unreadable").when(col("last_row").isNull(), "empty"))
+        .withColumn("reason", F.coalesce("fault", F.when(col("last_row").isNull(), "empty")))
         .withColumns({name: F.when(col("reason").isNull(), value) for name, value in if_accepted.items()})
         .select(*FILE_COLUMNS, "reason", column_names(col("cells")).alias("column_names"), *if_accepted, "width")
     )
