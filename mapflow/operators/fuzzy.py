@@ -1,4 +1,4 @@
-"""All pairs of texts within two edits of each other, without comparing all pairs.
+"""The closest known text within two edits, from a number of pairs that is linear in the number of texts.
 
 Cut a known text into ``SEGMENTS`` pieces. Two edits touch at most two of them, so the others occur
 unchanged in any text that close to it, shifted by at most one place for each touched piece. Blanking
@@ -7,19 +7,22 @@ filter of Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011, with more segments).
 
 Where many texts of both sides share a signature, as with a long common prefix, they are not paired.
 The same step is repeated on just their blanked parts, which must also be within two edits, until one
-side is small or only two characters are left open.
+side is small or only two characters are left open. Then, of the known texts that differ only in
+characters which a wanted text must edit anyway, just the one that would win a tie is kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapflow.frames import union_all
 from mapflow.functions.columns import col, cols
-from mapflow.operators.partitioning import join_lookup
+from mapflow.operators.ordering import pick_per_key
+from mapflow.operators.partitioning import SLICE, HotKeys, join_lookup
 from mapflow.sources.scratch import materialize
-from mapflow.sources.storage import Written
 
 MAX_EDITS = 2
 SEGMENTS = 6
@@ -27,33 +30,41 @@ SEGMENTS = 6
 MAX_PLAIN_GROUP = 32
 
 
-def near_matches(wanted: DataFrame, known: DataFrame, plain_group: int = MAX_PLAIN_GROUP) -> DataFrame:
-    """Match two sets of distinct ``text`` within edit distance 2, counted in code points.
+def closest_matches(wanted: DataFrame, known: DataFrame, plain_group: int = MAX_PLAIN_GROUP) -> DataFrame:
+    """For each wanted ``text``, the ``rank`` and ``edit_distance`` of the closest known one, if it is within 2.
 
-    Returns the wanted ``text``, the other columns of the known row, and ``edit_distance``. No pair is
-    overlooked, and a pair may be listed more than once.
+    Both sides have distinct texts, and the known ones distinct ranks. Of equally close texts the highest rank
+    wins. Edits count code points, and no match is overlooked.
     """
+    # Beyond its threshold, Spark gives the distance as -1.
+    distance = F.levenshtein("text", "known_text", MAX_EDITS).alias("edit_distance")
+    near = union_all(pairs.select("text", "rank", distance) for pairs in candidate_pairs(wanted, known, plain_group))
+    return pick_per_key(near.where("edit_distance >= 0"), ["text"], F.struct(-col("edit_distance"), "rank"))
+
+
+def candidate_pairs(wanted: DataFrame, known: DataFrame, plain_group: int = MAX_PLAIN_GROUP) -> Iterator[DataFrame]:
+    """Rows of ``text``, ``known_text`` and ``rank``, among which are all of the :func:`closest_matches`."""
     all_open = {"open": col("text"), "signature": F.lit(0).cast("bigint")}
     probes = wanted.select("text").withColumns(all_open)
-    entries = known.withColumns(all_open).withColumnRenamed("text", "known_text")
+    entries = known.select("text", "rank").withColumns(all_open).withColumnRenamed("text", "known_text")
+
+    def among(rows: DataFrame, signatures: DataFrame, how: str = "left_semi") -> DataFrame:
+        return join_lookup(rows, signatures, ["signature"], "open", how)
 
-    candidates = []
     while True:
         probes, entries = _signatures(probes, stretches=[-1, 0, 1]), _signatures(entries, stretches=[0])
-        crowded = _crowded_signatures(probes, entries, plain_group)
+        sought = _frequent_signatures(probes, plain_group)
+        yield _sharing_a_signature(entries, few=probes if sought is None else among(probes, sought, "left_anti"))
+        if sought is None:
+            return
+        probes, entries = (materialize(among(rows, sought).distinct()).rows for rows in (probes, entries))
+        crowded = _frequent_signatures(entries, plain_group)
+        yield _sharing_a_signature(probes, few=entries if crowded is None else among(entries, crowded, "left_anti"))
         if crowded is None:
-            candidates.append(_sharing_a_signature(probes, entries))
-            break
-        sides = ((probes, "text"), (entries, "known_text"))
-        plain = (join_lookup(rows, crowded, ["signature"], text, "left_anti") for rows, text in sides)
-        candidates.append(_sharing_a_signature(*plain))
-        to_refine = (join_lookup(rows, crowded, ["signature"], text, "left_semi") for rows, text in sides)
-        probes, entries = (materialize(rows.drop("can_refine").distinct()).rows for rows in to_refine)
-
-    # Beyond its threshold, Spark gives the distance as -1.
-    distance = F.levenshtein("text", "known_text", MAX_EDITS).alias("edit_distance")
-    others = cols(name for name in known.columns if name != "text")
-    return union_all(candidates).select("text", *others, distance).where("edit_distance >= 0")
+            return
+        probes, entries = (materialize(among(rows, crowded)).rows for rows in (probes, entries))
+        yield _best_by_pattern(probes.where("NOT can_refine"), entries.where("NOT can_refine"))
+        probes, entries = (rows.where("can_refine").drop("can_refine") for rows in (probes, entries))
 
 
 def _signatures(rows: DataFrame, stretches: list[int]) -> DataFrame:
@@ -98,19 +109,39 @@ def _signatures(rows: DataFrame, stretches: list[int]) -> DataFrame:
     )
 
 
-def _crowded_signatures(probes: DataFrame, entries: DataFrame, plain_group: int) -> DataFrame | None:
-    """The signatures that too many texts of both sides share; ``None`` if there is none."""
+def _frequent_signatures(rows: DataFrame, plain_group: int) -> DataFrame | None:
+    """The signatures that too many of the rows share; ``None`` if there is none."""
+    counted = rows.groupBy("signature").count()
+    frequent = materialize(counted.where(col("count") > plain_group).select("signature"), found=F.count("*"))
+    return frequent.rows if frequent.metrics["found"] else None
 
-    def frequent(rows: DataFrame) -> Written:
-        counted = rows.where("can_refine").groupBy("signature").count()
-        return materialize(counted.where(col("count") > plain_group).select("signature"), found=F.count("*"))
 
-    crowded = frequent(probes)
-    if crowded.metrics["found"]:
-        crowded = frequent(join_lookup(entries, crowded.rows, ["signature"], "known_text", "left_semi"))
-    return crowded.rows if crowded.metrics["found"] else None
+def _sharing_a_signature(many: DataFrame, few: DataFrame) -> DataFrame:
+    """Join to a side that has few rows of each signature. The other side's hot signatures are salted."""
+    hot, keys = HotKeys.measure(many, ["signature"]), ["signature"]
+    few = few.drop("open", "can_refine")
+    if hot:
+        many, few, keys = hot.into_one_slice(many, "open"), hot.into_every_slice(few), [*keys, SLICE]
+    # The optimizer doesn't know how many rows a generator makes, and might broadcast a side.
+    return many.join(few.hint("merge"), keys)
 
 
-def _sharing_a_signature(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    # The optimizer doesn't know how many rows a generator makes, and might broadcast a side.
-    return probes.select("signature", "text").join(entries.drop("open", "can_refine").hint("merge"), "signature")
+def _best_by_pattern(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair texts that have at most two known characters open.
+
+    A pattern keeps each of the two or leaves it blank. Keep those that the closest match has unedited, and all
+    known texts that fit are equally close, so the highest rank stands for them. A probe tries every pattern
+    that its own open characters can fill.
+    """
+
+    def with_patterns(rows: DataFrame, firsts: Column, seconds: Column) -> DataFrame:
+        return (
+            rows.withColumn("first", F.explode(F.array_union(firsts, F.lit([""]))))
+            .withColumn("second", F.explode(F.array_union(seconds, F.lit([""]))))
+            .withColumn("signature", F.xxhash64("signature", "first", "second"))
+        )
+
+    characters = F.regexp_extract_all("open", F.lit("(?s)."), 0)
+    fitted = with_patterns(entries, F.slice(characters, 1, 1), F.slice(characters, 2, 1))
+    best = pick_per_key(fitted.select("signature", "known_text", "rank"), ["signature"], col("rank"))
+    return _sharing_a_signature(with_patterns(probes, characters, characters), few=best)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -97,7 +98,7 @@ def minimal_keys(rows: DataFrame, coverage: Fraction = Fraction(98, 100)) -> lis
     Sketches tell where to look for it. Exact counts decide, and the search goes on where a sketch erred.
     """
     everything = frozenset(rows.columns)
-    estimates = _estimate_distinct(rows)
+    estimates = _estimate_distinct(rows, coverage)
     likely = {chosen for chosen, estimate in estimates.items() if estimate >= coverage * estimates[everything]}
 
     counts: dict[ColumnSet, int] = {}
@@ -125,20 +126,34 @@ def _maximal(column_sets: set[ColumnSet]) -> set[ColumnSet]:
     return {chosen for chosen in column_sets if not any(other > chosen for other in column_sets)}
 
 
-def _estimate_distinct(rows: DataFrame) -> dict[ColumnSet, int]:
-    """About how many different values each non-empty column set has, from one scan. Only sketches are shuffled."""
+def _estimate_distinct(rows: DataFrame, coverage: Fraction) -> dict[ColumnSet, int]:
+    """About how many different values each non-empty column set has.
+
+    Single columns and pairs are sketched first. A set that holds a sufficient one needs no sketch of its own.
+    """
+    everything = frozenset(rows.columns)
+    sets = [frozenset(chosen) for size in range(len(everything)) for chosen in combinations(everything, size + 1)]
+    estimates = _sketch(rows, {everything, *(chosen for chosen in sets if len(chosen) <= 2)})
+    sufficient = [chosen for chosen, estimate in estimates.items() if estimate >= coverage * estimates[everything]]
+    unknown = [chosen for chosen in sets if chosen not in estimates and not any(map(chosen.issuperset, sufficient))]
+    return dict.fromkeys(sets, estimates[everything]) | estimates | (_sketch(rows, unknown) if unknown else {})
+
+
+def _sketch(rows: DataFrame, column_sets: Collection[ColumnSet]) -> dict[ColumnSet, int]:
+    """Estimates for some column sets, from one scan. Only sketches are shuffled."""
     # A set is numbered by the bits of its columns' places.
-    places, last = list(enumerate(rows.columns)), 2 ** len(rows.columns) - 1
+    places = list(enumerate(rows.columns))
+    numbers = {chosen: sum(1 << place for place, name in places if name in chosen) for chosen in column_sets}
     value = F.xxhash64(*(F.when(F.bit_get("_set", F.lit(place)) == 1, col(name)) for place, name in places))
     sketched = (
         map_columns(rows, F.xxhash64)
-        .withColumn("_set", F.explode(F.sequence(F.lit(1), F.lit(last))))
+        .withColumn("_set", F.explode(F.lit(sorted(numbers.values()))))
         .select("_set", value.alias("_value"))
         .groupBy("_set")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("_value", _SKETCH_BITS)))
     )
     found = dict(sketched.collect())
-    return {frozenset(name for place, name in places if no >> place & 1): found.get(no, 0) for no in range(1, last + 1)}
+    return {chosen: found.get(no, 0) for chosen, no in numbers.items()}
 
 
 def _count_distinct(rows: DataFrame, column_sets: Collection[ColumnSet]) -> dict[ColumnSet, int]:

@@ -9,18 +9,23 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapflow.frames import empty_frame, union_all
 from mapflow.functions.casts import as_stored, plain_text
 from mapflow.functions.columns import col, cols, compiled_apart, first_match, named, null, text_array, unfold
+from mapflow.operators.clusters import connected_components
 from mapflow.operators.partitioning import filter_late, join_lookup
 from mapflow.operators.rules import COMPILED_MAPPINGS, is_good
 from mapflow.plans.mapping import ROW_NO, Mapping, TargetColumn
 from mapflow.sources.scratch import materialize
 
 LIMIT_COLUMN = "(database)"
+# Where there are unique columns: a duplicate's first ``conflict_column``, and the ``conflict_row_no`` that holds
+# its value there, which is null if the target does.
+CONFLICT = "_conflict"
 VIOLATION_SCHEMA = "row_no bigint, column_name string, violation string"
 
 # A row claims each of its non-null values in a unique column.
@@ -135,39 +140,62 @@ def _contested_claims(rows: DataFrame, unique: list[TargetColumn], target: DataF
 
 
 def _fail_duplicates(assessed: DataFrame, unique: list[TargetColumn], target: DataFrame) -> DataFrame:
-    contested = _contested_claims(assessed.where(is_good()), unique, target)
-    if len(unique) == 1:
-        refused = contested.where(col("in_target") | _is_later_claim()).select(ROW_NO, "column_name")
-    else:
-        refused = _settle_claims(materialize(contested).rows)
+    claims = _contested_claims(assessed.where(is_good()), unique, target)
+    if len(unique) > 1:
+        # A refused row gives up its other values, so the first to claim one need not be the one to get it.
+        claims = materialize(claims.drop("first_row", "holders")).rows
+        claims = join_lookup(claims, materialize(_granted(claims).toDF("first_row", *_CLAIM)).rows, _CLAIM, ROW_NO)
+    conflict = F.struct(
+        F.array_position(text_array(column.column_name for column in unique), col("column_name")),
+        col("column_name").alias("conflict_column"),
+        F.when(~col("in_target"), col("first_row")).alias("conflict_row_no"),
+    )
+    refused = claims.where(col("in_target") | _is_later_claim()).groupBy(ROW_NO).agg(F.min(conflict).alias(CONFLICT))
     failure = {
         "error_column": LIMIT_COLUMN,
         "error_kind": "duplicate",
-        "error_reason": F.concat("_taken", F.lit(" must be unique")),
+        "error_reason": F.concat(col(CONFLICT)["conflict_column"], F.lit(" must be unique")),
     }
-    is_refused = col("_taken").isNotNull()
-    return (
-        assessed.join(refused.toDF(ROW_NO, "_taken"), ROW_NO, "left")
-        .withColumns({name: F.when(is_refused, value).otherwise(col(name)) for name, value in failure.items()})
-        .drop("_taken")
-    )
+    is_refused = col(CONFLICT).isNotNull()
+    judged = {name: F.when(is_refused, value).otherwise(col(name)) for name, value in failure.items()}
+    return assessed.join(refused, ROW_NO, "left").withColumns(judged)
 
 
-def _settle_claims(contested: DataFrame) -> DataFrame:
-    """The rows to refuse when there are several unique columns, as if rows were inserted in order.
+def _granted(contested: DataFrame) -> DataFrame:
+    """The claims of the rows that would get in if they were inserted one by one.
 
-    A refused row gives up its other values, which may let a later row in. Each pass accepts the rows
-    that come first for all their values, and refuses those that share a value with them.
+    A row that comes first for all its values gets in, and its rivals are out; that settles a value that very
+    many rows want. The rest depend on each other through chains, which are played through in row order, each
+    connected group by itself. The number of passes thus doesn't grow with the length of a chain.
     """
-    refused = [contested.where("in_target").select(ROW_NO, "column_name")]
-    undecided = contested.select(ROW_NO, *_CLAIM).join(refused[0], ROW_NO, "left_anti")
-    while (remaining := materialize(undecided, claims=F.count("*"))).metrics["claims"]:
-        claims = remaining.rows
-        firsts = claims.groupBy(*_CLAIM).agg(F.min(ROW_NO).alias("first_row"))
-        ranked = materialize(join_lookup(claims, firsts, _CLAIM, ROW_NO)).rows
-        waiting = ranked.where(_is_later_claim())
-        taken = ranked.join(waiting.select(ROW_NO), ROW_NO, "left_anti").select(*_CLAIM)
-        beaten = join_lookup(waiting, taken, _CLAIM, ROW_NO, "left_semi").select(ROW_NO, "column_name")
-        refused.append(materialize(beaten).rows)
-        undecided = claims.join(waiting.select(ROW_NO), ROW_NO, "left_semi").join(refused[-1], ROW_NO, "left_anti")
-    return union_all(refused).groupBy(ROW_NO).agg(F.min("column_name").alias("column_name"))
+    barred = contested.where("in_target").select(ROW_NO)
+    claims = contested.select(ROW_NO, *_CLAIM).join(barred, ROW_NO, "left_anti")
+    firsts = materialize(claims.groupBy(*_CLAIM).agg(F.min(ROW_NO).alias("first_row"))).rows
+    ranked = materialize(join_lookup(claims, firsts, _CLAIM, ROW_NO)).rows
+    outright = materialize(ranked.join(ranked.where(_is_later_claim()).select(ROW_NO), ROW_NO, "left_anti")).rows
+    decided = join_lookup(ranked, outright.select(*_CLAIM), _CLAIM, ROW_NO, "left_semi").select(ROW_NO)
+    rest = materialize(ranked.join(decided, ROW_NO, "left_anti"), claims=F.count("*"))
+    granted = [outright, *([_granted_in_turn(rest.rows)] if rest.metrics["claims"] else [])]
+    return union_all(rows.select(ROW_NO, *_CLAIM) for rows in granted)
+
+
+def _granted_in_turn(claims: DataFrame) -> DataFrame:
+    def grant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_group, taken = None, set()
+        for batch in batches:
+            gets_in = []
+            for group, values in zip(batch["label"].to_pylist(), batch["claims"].to_pylist()):
+                if group != current_group:
+                    current_group, taken = group, set()
+                wanted = [tuple(value.values()) for value in values]
+                gets_in.append(taken.isdisjoint(wanted))
+                taken.update(wanted if gets_in[-1] else ())
+            yield batch.filter(gets_in)
+
+    # A delivered record's place stands in for its row number, so a node is a row number of any type, as text.
+    node, other = (F.to_json(F.array(name)) for name in (ROW_NO, "first_row"))
+    groups = connected_components(claims.select(node.alias("node"), other.alias("other")))
+    rows = claims.groupBy(ROW_NO).agg(F.collect_list(F.struct(*_CLAIM)).alias("claims"))
+    grouped = rows.withColumn("node", node).join(groups, "node").select("label", ROW_NO, "claims")
+    in_turn = grouped.repartition("label").sortWithinPartitions("label", ROW_NO)
+    return in_turn.mapInArrow(grant, grouped.schema).select(ROW_NO, F.inline("claims"))

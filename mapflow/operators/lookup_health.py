@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from mapflow.functions.columns import col, named
 from mapflow.functions.text import folded
-from mapflow.operators.fuzzy import near_matches
-from mapflow.operators.ordering import pick_per_key
+from mapflow.operators.fuzzy import closest_matches
 from mapflow.operators.partitioning import without_keys_of
 from mapflow.operators.profiling import cell_counts, rows_where
 from mapflow.plans.mapping import ROW_NO
@@ -69,14 +68,13 @@ def suggestions(staged: DataFrame, column: str, master: DataFrame, match: str) -
     row_id, text = col(master.columns[0]), col("lookup_key").alias("text")
     steps = (
         lambda: materialize(misses(staged, column, master, match)).rows,
-        lambda: materialize(per_key(master, match, suggested_id=F.max(row_id))).rows,
+        lambda: materialize(per_key(master, match, rank=F.max(row_id))).rows,
     )
     missed, known = concurrently(staged.sparkSession, steps)
 
-    near = near_matches(missed.select(text), known.select(text, "suggested_id"))
-    closest = pick_per_key(near, ["text"], F.struct(-col("edit_distance"), "suggested_id"))
+    closest = closest_matches(missed.select(text), known.select(text, "rank"))
     as_stored = master.select(row_id.alias("suggested_id"), col(match).alias("suggested_text"))
-    suggested = closest.withColumnRenamed("text", "lookup_key").join(as_stored, "suggested_id")
+    suggested = closest.toDF("lookup_key", "suggested_id", "edit_distance").join(as_stored, "suggested_id")
     return missed.join(suggested, "lookup_key", "left")
 
 

@@ -6,9 +6,12 @@ of the rows is thus one row per task before it is shuffled, and each distinct va
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,12 +119,23 @@ def value_frequencies(rows: DataFrame) -> DataFrame:
 def first_values(rows: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` different non-empty raw values of each column, and whether there are more.
 
-    Spark applies the rank limit within each task before it brings a column's values together.
+    Each task keeps only its own first values while it scans, so nothing else is sorted or shuffled.
     """
+    schema = pa.schema({"column_name": pa.string(), "cell": pa.string()})
+
+    def first_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        firsts = defaultdict(list)
+        for batch in batches:
+            for name, cells in zip(batch.schema.names, batch.columns):
+                if len(firsts[name]) > limit:
+                    cells = cells.filter(pc.less(cells, firsts[name][-1]))
+                firsts[name] = sorted({*firsts[name], *filter(None, cells.unique().to_pylist())})[: limit + 1]
+        kept = [{"column_name": name, "cell": cell} for name, cells in firsts.items() for cell in cells]
+        yield pa.RecordBatch.from_pylist(kept, schema)
+
     in_column = Window.partitionBy("column_name")
     return (
-        cells_of(rows)
-        .where("cell != ''")
+        rows.mapInArrow(first_of_task, "column_name string, cell string")
         .distinct()
         .withColumn("value_no", F.row_number().over(in_column.orderBy("cell")))
         .where(col("value_no") <= limit + 1)

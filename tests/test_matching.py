@@ -9,23 +9,42 @@ from itertools import combinations
 
 import pytest
 
+from mapflow.frames import union_all
 from mapflow.operators import keys
 from mapflow.operators.balances import with_later_splits
 from mapflow.operators.clusters import connected_components, link_clusters
-from mapflow.operators.fuzzy import near_matches
+from mapflow.operators.fuzzy import candidate_pairs, closest_matches
 from mapflow.operators.suggestions import suggest
 from tests.model.cells import edit_distance
 from tests.model.migration import grouped
 from tests.support import frame, tuples
 
 
-def assert_finds_all_near_pairs(spark, wanted, known, **options):
-    sides = frame(spark, "text string", zip(wanted)), frame(spark, "text string, found string", zip(known, known))
-    distances = ((left, right, edit_distance(left, right)) for left in wanted for right in known)
-    assert set(tuples(near_matches(*sides, **options))) == {pair for pair in distances if pair[2] <= 2}
+def sides_of(spark, wanted, known):
+    return frame(spark, "text string", zip(wanted)), frame(spark, "rank int, text string", enumerate(known))
 
 
-def test_near_matches_overlook_nothing(spark):
+def assert_finds_the_closest(spark, wanted, known, **options):
+    best = {text: min((edit_distance(text, other), -rank) for rank, other in enumerate(known)) for text in wanted}
+    expected = sorted((text, -rank, distance) for text, (distance, rank) in best.items() if distance <= 2)
+    assert tuples(closest_matches(*sides_of(spark, wanted, known), **options)) == expected
+
+
+def short_names(seed, count):
+    """Made-up names of three characters that share their first."""
+    chance, letters = random.Random(seed), [chr(0x4E00 + no) for no in range(400)]
+    return sorted({"李" + "".join(chance.choices(letters, k=2)) for _ in range(count)}, key=lambda name: name[::-1])
+
+
+def test_short_names_with_a_common_start_make_linearly_many_pairs(spark):
+    def pairs(count):
+        return union_all(candidate_pairs(*sides_of(spark, short_names(1, count), short_names(2, count)))).count()
+
+    assert pairs(600) < min(3 * pairs(300), 100 * 600)
+    assert_finds_the_closest(spark, [*short_names(1, 100), "李", "李一丁七万"], short_names(2, 100))
+
+
+def test_closest_matches_overlook_nothing(spark):
     chance, letters = random.Random(6), "ab\xe9\N{PAPERCLIP}"
 
     def edited(text):
@@ -35,13 +54,13 @@ def test_near_matches_overlook_nothing(spark):
         return text
 
     known = sorted({"".join(chance.choices(letters, k=chance.randint(1, 20))) for _ in range(120)})
-    assert_finds_all_near_pairs(spark, sorted({edited(text) for text in known * 2}), known)
+    assert_finds_the_closest(spark, sorted({edited(text) for text in known * 2}), known)
 
 
 def test_texts_with_a_long_common_prefix_are_refined_and_not_paired(spark):
     chance = random.Random(8)
     wanted, known = (sorted({f"the trustees of {chance.randrange(10, 9999)}" for _ in range(40)}) for _ in range(2))
-    assert_finds_all_near_pairs(spark, wanted, known, plain_group=8)
+    assert_finds_the_closest(spark, wanted, known, plain_group=8)
 
 
 @pytest.mark.parametrize("finish_edges", [0, 1000])
@@ -68,7 +87,7 @@ def test_minimal_keys(spark, monkeypatch, sketches):
     chance, names = random.Random(10), "abcde"
     if sketches == "misleading":
         subsets = (frozenset(chosen) for size in range(1, 6) for chosen in combinations(names, size))
-        monkeypatch.setattr(keys, "_estimate_distinct", lambda rows: {each: chance.randrange(99) for each in subsets})
+        monkeypatch.setattr(keys, "_estimate_distinct", lambda *_: {each: chance.randrange(99) for each in subsets})
     rows = [
         (no % 10, no // 10, chance.choice([1, None]), chance.randrange(300), chance.randrange(40)) for no in range(100)
     ] * 2
@@ -81,6 +100,14 @@ def test_minimal_keys(spark, monkeypatch, sketches):
     assert sorted(key.columns for key in found) == sorted(minimal)
 
 
+def test_sets_that_hold_a_small_key_are_not_sketched(spark, monkeypatch):
+    sketched, sketch = [], keys._sketch
+    monkeypatch.setattr(keys, "_sketch", lambda rows, sets: sketched.extend(sets) or sketch(rows, sets))
+    rows = spark.range(99).selectExpr("id", "id % 2 AS b", "id % 3 AS c", "id % 5 AS d", "id % 4 AS e")
+    assert [key.columns for key in keys.minimal_keys(rows)] == [["id"]]
+    assert [len(chosen) for chosen in sketched if "id" in chosen and len(chosen) > 2] == [5]
+
+
 def test_split_factors(spark, any_size):
     splits = [(1, date(2026, 1, day), Decimal(ratio)) for day, ratio in ((5, "2"), (10, "1.5"), (20, "0.25"))]
     ledger = (

@@ -1,13 +1,15 @@
-"""What the plan of the mapping pass must look like, since every load and validation runs through it."""
+"""What plans must look like; above all that of the mapping pass, which every load and validation runs through."""
 
 import re
 
 import pytest
 
 from mapflow import Mapping, Rule, Warehouse
+from mapflow.operators.profiling import first_values
 from mapflow.operators.rules import apply_rules
 from mapflow.plans.binding import bind
 from mapflow.queries.register import MAIN_MAPPINGS
+from mapflow.sources.csv_files import parse_csv_files
 from tests.support import frame, physical_plan, settings, tuples
 
 # The JVM interprets a longer method and never compiles it.
@@ -54,3 +56,16 @@ def test_a_wide_mapping_finds_a_failure_in_its_last_column(spark):
     mapping = Mapping.of("wide", "source", "target", {Rule.direct(name): "date" for name in names})
     failures = tuples(apply_rules(source.repartition(1), mapping, {}), "error_column", "error_reason")
     assert failures == [(None, None), ("day_59", "'soon' gives no valid date")]
+
+
+def test_first_values_are_cut_down_before_anything_is_shuffled_or_sorted(spark):
+    found = first_values(spark.range(30_000, 0, -1, 2).selectExpr("lpad(id, 5, '0') AS code"), limit=2)
+    below = physical_plan(found).rpartition("MapInArrow")[2]
+    assert "Exchange" not in below and "Sort" not in below
+    assert tuples(found) == [("code", 1, "00001", True), ("code", 2, "00002", True)]
+
+
+def test_judging_files_makes_no_row_for_their_records(register):
+    files = register.read("landing_files")
+    heads = parse_csv_files(files, with_records=False)
+    assert tuples(heads.drop("cells")) == tuples(parse_csv_files(files).where("NOT is_record").drop("cells"))
