@@ -12,6 +12,7 @@ from mapflow.jobs.chain import rehearse, run_chain
 from mapflow.jobs.deliveries import load_deliveries
 from mapflow.jobs.load import Load, load
 from mapflow.jobs.logs import RUN_LOG
+from mapflow.jobs.replay import replay
 from mapflow.plans.dependencies import in_load_order
 from mapflow.plans.mapping import ROW_NO, Mapping
 from mapflow.plans.registry import Registry
@@ -63,17 +64,25 @@ def rehearse_chain(warehouse: Warehouse, args: Namespace) -> str:
 
 
 @commands.add("merge", "mapping", Argument("--how", choices=MERGES, required=True))
-def merge_by_key(warehouse: Warehouse, args: Namespace) -> None:
+def merge_by_key(warehouse: Warehouse, args: Namespace) -> str:
     """Bring a loaded target up to date by the mapping's key, with failing rows set aside."""
     MERGES[args.how](warehouse, args.mapping)
-    _print_last_run(warehouse, args.mapping)
+    return _report_last_run(warehouse, args.mapping)
 
 
 @commands.add("replace", "mapping", Argument("parent", help="the target column that names a row's parent"))
-def replace_by_parent(warehouse: Warehouse, args: Namespace) -> None:
+def replace_by_parent(warehouse: Warehouse, args: Namespace) -> str:
     """Replace a target's rows parent by parent, wherever all staged rows of the parent are good."""
     merge.replace_by_parent(warehouse, args.mapping, args.parent)
-    _print_last_run(warehouse, args.mapping)
+    return _report_last_run(warehouse, args.mapping)
+
+
+@commands.add("replay", "mapping", Argument("--name", required=True, help="the load that this pass belongs to"))
+def replay_held_rows(warehouse: Warehouse, args: Namespace) -> str:
+    """Load a mapping's good rows and hold the others. Each further call tries the held rows again."""
+    held = replay(warehouse, Registry(warehouse)[args.mapping], args.name)
+    show(held.select(ROW_NO, "error_column", "error_reason").orderBy(ROW_NO), args)
+    return PASS if held.isEmpty() else FAIL
 
 
 def _ordered(warehouse: Warehouse, names: Sequence[str]) -> list[Mapping]:
@@ -85,11 +94,19 @@ def _report_loads(loads: Iterable[Load], args: Namespace) -> str:
     status = PASS
     for each in loads:
         print(_LOAD_SUMMARY.format(**each.record))
+        print("discarded columns:", ", ".join(each.discarded_columns) or "none")
         if each.status == FAIL:
             status = FAIL
-            show(each.run.failures().orderBy(ROW_NO).select(ROW_NO, "error_column", "error_reason"), args)
+            if each.published is None:
+                print(f"{each.run.good_rows} row(s) would have been inserted")
+            failures = each.first_failures(args.rows).orderBy(ROW_NO)
+            show(failures.select(ROW_NO, "scan_position", "error_column", "error_reason"), args)
+            if each.run.failed_rows > args.rows:
+                print(f"and {each.run.failed_rows - args.rows} more")
     return status
 
 
-def _print_last_run(warehouse: Warehouse, mapping_name: str) -> None:
-    print_fields(RUN_LOG.newest_first(warehouse).where(col("mapping_name") == mapping_name).first().asDict())
+def _report_last_run(warehouse: Warehouse, mapping_name: str) -> str:
+    record = RUN_LOG.newest_first(warehouse).where(col("mapping_name") == mapping_name).first()
+    print_fields(record.asDict())
+    return record.status

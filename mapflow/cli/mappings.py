@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import json
 from argparse import Namespace
+from collections.abc import Callable
 from pathlib import Path
 
 from mapflow.cli.common import Argument, Commands, print_fields, show
 from mapflow.errors import Problem, Rejected
-from mapflow.jobs.validate import record_key
+from mapflow.jobs.validate import check_declared, record_key
 from mapflow.operators.diagnostics import rule_outcomes, unmatched_codes
 from mapflow.plans.binding import attempt_each, bind
 from mapflow.plans.drafting import draft_mapping
-from mapflow.plans.mapping import Mapping
+from mapflow.plans.mapping import Check, Mapping
 from mapflow.plans.registry import Registry
+from mapflow.session import Result
+from mapflow.sources.scratch import materialize
 from mapflow.sources.warehouse import Warehouse
-from mapflow.status import PASS, REJECTED
+from mapflow.status import FAIL, PASS, REJECTED
 
 commands = Commands()
 
@@ -29,11 +32,7 @@ def draft(warehouse: Warehouse, args: Namespace) -> None:
 @commands.add("register", "file")
 def register(warehouse: Warehouse, args: Namespace) -> str:
     """Save the mapping, or list of mappings, in a JSON file to the registry."""
-    try:
-        content = json.loads(Path(args.file).read_text("utf-8"))
-        definitions = [Mapping.from_record(record) for record in (content if isinstance(content, list) else [content])]
-    except (KeyError, TypeError, ValueError) as error:
-        raise Rejected(args.file, [Problem("malformed_definition", detail=repr(error))]) from error
+    definitions = _read_definitions(args.file, Mapping.from_record)
     registry, outcomes = Registry(warehouse), []
     for mapping in definitions:
         outcomes.append(registry.save(mapping))
@@ -55,6 +54,22 @@ def set_key(warehouse: Warehouse, args: Namespace) -> str:
     return REJECTED if decision.outcome == "refused" else PASS
 
 
+@commands.add(
+    "checks",
+    "mapping",
+    Argument("--add", metavar="FILE", help="a check, or a list of checks, in JSON"),
+    Argument("--clear", action="store_true", help="drop the checks that are on record; with --add, replace them"),
+)
+def revise_checks(warehouse: Warehouse, args: Namespace) -> str:
+    """Keep, add to, replace or clear a mapping's declared checks, and evaluate those that are then on record."""
+    added = _read_definitions(args.add, Check.from_record) if args.add else []
+    if Registry(warehouse).revise_checks(args.mapping, added, keep=not args.clear) == "refused":
+        raise Rejected(args.add, [Problem("repeated_check_label")])
+    checked = materialize(check_declared(warehouse, [args.mapping])).rows
+    show(checked.orderBy("check_no"), args)
+    return PASS if checked.where(checked.status == FAIL).isEmpty() else FAIL
+
+
 @commands.add("preflight")
 def preflight(warehouse: Warehouse, args: Namespace) -> str:
     """Check every registered mapping against the live schemas."""
@@ -73,5 +88,13 @@ def precheck(warehouse: Warehouse, args: Namespace) -> None:
     show(unmatched_codes(derived, plan.mapping).orderBy("row_count", ascending=False), args)
 
 
+def _read_definitions(path: str, from_record: Callable[[dict], Result]) -> list[Result]:
+    try:
+        content = json.loads(Path(path).read_text("utf-8"))
+        return [from_record(record) for record in (content if isinstance(content, list) else [content])]
+    except (KeyError, TypeError, ValueError) as error:
+        raise Rejected(path, [Problem("malformed_definition", detail=repr(error))]) from error
+
+
 def _print_mapping(mapping: Mapping) -> None:
     print(json.dumps(mapping.to_record(), indent=2, default=str))

@@ -12,6 +12,7 @@ from mapflow.jobs import ingest
 from mapflow.operators.profiling import profile_text, value_frequencies
 from mapflow.sources.landing import inventory, read_landing_folder
 from mapflow.sources.warehouse import Warehouse
+from mapflow.sources.workbooks import list_sheets
 from mapflow.status import FAIL, PASS
 
 commands = Commands()
@@ -23,11 +24,17 @@ def show_inventory(warehouse: Warehouse, args: Namespace) -> None:
     show(inventory(read_landing_folder(warehouse.spark, args.folder)).orderBy("folder", "list_no"), args)
 
 
+@commands.add("sheets", "path")
+def show_sheets(warehouse: Warehouse, args: Namespace) -> None:
+    """List the sheets of a workbook, or of all workbooks in a folder."""
+    show(list_sheets(read_landing_folder(warehouse.spark, args.path)).orderBy("file_path", "sheet_no"), args)
+
+
 @commands.add(
     "ingest",
     "path",
     Argument("--table", help="the staging table; by default it is named after the file"),
-    Argument("--sheet", help="the workbook's sheet; by default the first"),
+    Argument("--sheet", help="the name or number of the workbook's sheet; by default the first"),
 )
 def ingest_extract(warehouse: Warehouse, args: Namespace) -> None:
     """Replace a staging table with a CSV file, a folder of numbered CSV pieces, or a workbook."""

@@ -11,14 +11,13 @@ from argparse import Namespace
 from pyspark.sql import DataFrame
 
 from mapflow.cli.common import TABLE_CHOICES, Argument, Commands, show
-from mapflow.sources.landing import read_landing_folder
 from mapflow.sources.warehouse import Warehouse
 from mapflow.streaming import landing, mapped
 from mapflow.streaming.feeds import Feed, parquet_stream
 
 _PACE = (
     Argument("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute' for example"),
-    Argument("--refresh", metavar="SECONDS", type=int, default=3600, help="how often a large result is then published"),
+    Argument("--poll", metavar="SECONDS", type=int, default=300, help="how often to look for empty and hidden files"),
 )
 _INBOX = Argument("folder", help="where the staged rows arrive, as Parquet files")
 
@@ -28,8 +27,7 @@ commands = Commands()
 @commands.add("watch", "folder", TABLE_CHOICES, *_PACE)
 def watch(warehouse: Warehouse, args: Namespace) -> None:
     """Ingest each CSV file of a landing folder once, as it lands."""
-    files = read_landing_folder(warehouse.spark, args.folder, dict(args.table), streaming=True)
-    _run(landing.ingestion_feed(warehouse, files), args)
+    _run(landing.folder_feed(warehouse, args.folder, dict(args.table)), args)
 
 
 @commands.add("stream-stage", _INBOX, "table", Argument("--id", required=True, help="the sender's id column"), *_PACE)
@@ -77,6 +75,6 @@ def _arriving(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _run(feed: Feed, args: Namespace) -> None:
     if args.every:
-        feed.keep_running(args.every, args.refresh)
+        feed.keep_running(args.every, args.poll)
     else:
         show(feed.catch_up(), args)

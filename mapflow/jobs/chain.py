@@ -15,7 +15,7 @@ from mapflow.plans.mapping import Mapping
 from mapflow.plans.preflight import key_problems
 from mapflow.session import concurrently
 from mapflow.sources.tables import Mark
-from mapflow.sources.warehouse import Warehouse
+from mapflow.sources.warehouse import LOADED, Warehouse
 
 
 def run_chain(
@@ -30,7 +30,7 @@ def run_chain(
     result is ``None``.
     """
     marks = {mapping.name: Mark(f"chain {name}: {mapping.name}") if name else None for mapping in mappings}
-    pending = [mapping for mapping in mappings if not warehouse.locate(mapping.target_table).has(marks[mapping.name])]
+    pending = [each for each in mappings if not warehouse.locate(each.target_table, LOADED).has(marks[each.name])]
     # A mapping that cannot run refuses the whole chain before its first step.
     concurrently(warehouse.spark, (partial(bind, warehouse, mapping) for mapping in pending))
 

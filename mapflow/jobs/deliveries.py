@@ -20,7 +20,7 @@ from mapflow.plans.preflight import rule_problems
 from mapflow.session import concurrently
 from mapflow.sources.landing import cell_named
 from mapflow.sources.scratch import materialize
-from mapflow.sources.warehouse import Warehouse
+from mapflow.sources.warehouse import STAGED, Warehouse
 from mapflow.status import FAIL, PASS
 
 
@@ -74,7 +74,7 @@ def _has_columns_for(mapping: Mapping) -> Column:
 
 def _source_columns(warehouse: Warehouse, mapping: Mapping) -> list[str]:
     """The rules' columns; a row filter may also use any other column of the mapping's staging table."""
-    usual = warehouse.find(mapping.source_table) if mapping.row_filter else None
+    usual = warehouse.find(mapping.source_table, STAGED) if mapping.row_filter else None
     return list(dict.fromkeys([*mapping.needed_columns, *(() if usual is None else text_columns(usual))]))
 
 

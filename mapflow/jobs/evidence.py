@@ -5,11 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mapflow.errors import Problem, Rejected
-from mapflow.frames import labelled, union_all
+from mapflow.frames import labelled, union_all, union_labelled
 from mapflow.functions.casts import plain_text
 from mapflow.functions.columns import col
+from mapflow.functions.rendering import rendered
 from mapflow.jobs.logs import VALIDATION_LOG
 from mapflow.plans.mapping import ROW_NO
 from mapflow.sources.storage import Written, part_path, without_globs
@@ -50,12 +52,36 @@ class Evidence:
 
     def findings(self) -> DataFrame:
         """The row-level sets as one list: errors, missing rows, orphans, duplicates and mismatches."""
-        errors = self["derivation_errors"].select(ROW_NO, col("error_column").alias("column_name"))
+        errors = self["derivation_errors"].withColumnRenamed("error_column", "column_name")
         counts = (plain_text(col(f"{side}_count")).alias(side) for side in ("expected", "actual"))
         duplicates = self["duplicates"].select("key", "key_text", *counts)
         of_rows = (self[name] for name in FINDING_SETS)
         return union_all([*of_rows, labelled(duplicates, finding="duplicate"), labelled(errors, finding="error")])
 
+    def report(self) -> DataFrame:
+        """Every line that a sign-off needs, by ``section``: the findings, aggregates, coverage and verdict.
+
+        A line's ``item`` is a column or a check. Its ``note`` is an error's kind, a status, or how a column is covered.
+        """
+        findings = self.findings().select(
+            col("finding").alias("section"),
+            col("column_name").alias("item"),
+            "key_text",
+            ROW_NO,
+            "target_id",
+            "expected",
+            F.coalesce("actual", "error_value").alias("actual"),
+            col("error_kind").alias("note"),
+        )
+        checks = self["aggregates"]
+        left, right = (rendered(col(name), checks.schema[name].dataType) for name in ("left_value", "right_value"))
+        totals = {
+            "aggregate": checks.select("check_label", left, right, "status").toDF("item", "expected", "actual", "note"),
+            "coverage": self["coverage"].select("column_name", "coverage").toDF("item", "note"),
+            "verdict": self["summary"].select("status").toDF("note"),
+        }
+        return union_all([findings, union_labelled("section", totals)])
+
     def export(self, folder: str) -> None:
         """Write each set as CSV with a header, to a new folder of its name, for readers with a spreadsheet."""
         as_written = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

@@ -25,7 +25,7 @@ from mapflow.functions.naming import column_names
 from mapflow.functions.paths import folder_of, stem_of
 from mapflow.functions.rendering import cell_text
 from mapflow.jobs.logs import INGESTION_LOG, new_run_id, now
-from mapflow.operators.ordering import pick_per_key
+from mapflow.operators.ordering import number_as_they_come, pick_per_key
 from mapflow.operators.partitioning import in_few_files, join_lookup
 from mapflow.plans.mapping import ROW_NO
 from mapflow.session import concurrently
@@ -34,7 +34,7 @@ from mapflow.sources.csv_files import parse_csv_files, read_extract
 from mapflow.sources.scratch import frees_scratch, materialize
 from mapflow.sources.storage import Written, write_parts
 from mapflow.sources.tables import Mark
-from mapflow.sources.warehouse import Area, Warehouse
+from mapflow.sources.warehouse import STAGED, Area, Warehouse
 from mapflow.sources.workbooks import parse_workbooks, read_workbook, write_conversions
 
 CSV_RECORDS = "csv_records"
@@ -77,7 +77,7 @@ def ingest_csv_files(warehouse: Warehouse, files: DataFrame, mark: Mark | None =
     return _stage(warehouse, parse_csv_files(files), CSV_RECORDS, new_run_id(), mark)
 
 
-def ingest_workbooks(warehouse: Warehouse, files: DataFrame, sheet: str | None = None) -> Ingestion:
+def ingest_workbooks(warehouse: Warehouse, files: DataFrame, sheet: str | int | None = None) -> Ingestion:
     """Stage the workbooks in a table of files, and keep each conversion as CSV under ``converted``."""
     parsed, run_id = parse_workbooks(files, sheet), new_run_id()
     steps = (
@@ -88,7 +88,7 @@ def ingest_workbooks(warehouse: Warehouse, files: DataFrame, sheet: str | None =
 
 
 @frees_scratch
-def ingest_extract(warehouse: Warehouse, path: str, table: str | None = None, sheet: str | None = None) -> dict:
+def ingest_extract(warehouse: Warehouse, path: str, table: str | None = None, sheet: str | int | None = None) -> dict:
     """Replace a named staging table with one extract, and return the ingestion log record.
 
     The extract is a workbook, a CSV file of any size, or a folder of numbered CSV pieces. The table
@@ -120,7 +120,7 @@ def promote_latest(warehouse: Warehouse, stage_name: str) -> Row:
     delivery = logged.orderBy(*map(F.desc, ("modified_at", "source_file", "run_id"))).first()
     if delivery is None:
         raise Rejected(f"staging table {stage_name!r}", [Problem("no_delivery")])
-    staged = warehouse.read(WORKBOOK_RECORDS if delivery.was_converted else CSV_RECORDS)
+    staged = warehouse.read(WORKBOOK_RECORDS if delivery.was_converted else CSV_RECORDS, STAGED)
     modified_at = F.lit(delivery.modified_at.isoformat()).cast("timestamp_ntz")
     records = staged.where((col("file_path") == delivery.source_file) & (col("modified_at") == modified_at))
     if records.count() != delivery.loaded_rows:
@@ -134,7 +134,7 @@ def stage_typed(warehouse: Warehouse, rows: DataFrame, table: str, source: str |
     names = _safe_names(warehouse.spark, rows.columns)
     renamed = rows.toDF(*_staging_names(names))
     cells = (cell_text(col(field.name), field.dataType).alias(field.name) for field in renamed.schema)
-    staged = renamed.select((F.monotonically_increasing_id() + 1).alias(ROW_NO), *cells)
+    staged = number_as_they_come(renamed.select(*cells), ROW_NO)
     written = warehouse.table(Area.STAGING, table).replace(staged, expected_rows=F.count("*"), loaded_rows=F.count("*"))
     _log_staged(warehouse, source, table, rows.columns, names, written.metrics, was_converted=True)
     return written

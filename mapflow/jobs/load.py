@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapflow.errors import Rejected
+from mapflow.frames import text_columns
 from mapflow.functions.columns import col, named, null
 from mapflow.jobs.runs import Run, quarantine_table
-from mapflow.operators.diagnostics import with_all_failures
+from mapflow.operators.diagnostics import REPORT_LINES, first_failures, with_all_failures
+from mapflow.operators.limits import CONFLICT
 from mapflow.operators.rules import is_good
 from mapflow.plans.binding import attempt_each, bind
 from mapflow.plans.mapping import ROW_NO, Mapping
 from mapflow.plans.registry import Registry
 from mapflow.session import concurrently
+from mapflow.sources.scratch import scratch_scope
 from mapflow.sources.storage import Written
 from mapflow.sources.tables import Mark
 from mapflow.sources.warehouse import Warehouse
@@ -34,10 +37,11 @@ class Load:
     def status(self) -> str:
         return self.record["status"]
 
-    def report(self) -> DataFrame:
+    def report(self, conflicts: bool = False) -> DataFrame:
         """Every source row with its stored values or its first failure. Ids exist only after a PASS.
 
         The verdict is in ``status``, or in ``load_status`` if the target has a column of that name.
+        With ``conflicts``, a duplicate also has the unique column at fault and the row that holds its value.
         """
         mapping = self.run.plan.mapping
         if self.status == PASS:
@@ -49,9 +53,20 @@ class Load:
             columns = {column.column_name: null(column.type.stored) for column in mapping.columns}
             columns |= {name: F.when(is_good(), col(name)) for name in mapping.mapped_columns}
             columns |= {name: col(name) for name in ("error_column", "error_kind")}
+        if conflicts:
+            none = null("struct<conflict_column: string, conflict_row_no: bigint>")
+            conflict = col(CONFLICT) if CONFLICT in rows.columns else none
+            columns |= {name: conflict[name] for name in ("conflict_column", "conflict_row_no")}
         columns["load_status" if "status" in columns else "status"] = self.status
         return rows.select(ROW_NO, *named(columns))
 
+    @property
+    def discarded_columns(self) -> list[str]:
+        return self.run.plan.mapping.discarded(text_columns(self.run.plan.staged))
+
+    def first_failures(self, lines: int = REPORT_LINES) -> DataFrame:
+        return first_failures(self.run.rows, self.run.rows, lines)
+
 
 def load(warehouse: Warehouse, mapping: Mapping | str, *, set_aside: bool = False, mark: Mark | None = None) -> Load:
     """Append a mapping's source rows to its target if every one of them is good.
@@ -71,10 +86,17 @@ def load(warehouse: Warehouse, mapping: Mapping | str, *, set_aside: bool = Fals
     return Load(run, run.log(status, message, run.good_rows), part)
 
 
-def load_each_apart(warehouse: Warehouse, trial: str) -> dict[str, Load | Rejected]:
-    """Run every registered mapping from the same starting point, each in its branch ``trial/<mapping>``."""
-    mappings = Registry(warehouse).mappings()
-    return attempt_each(warehouse, mappings, lambda mapping: load(warehouse.branch(trial, mapping.name), mapping))
+def load_each_apart(warehouse: Warehouse, trial: str) -> dict[str, dict | Rejected]:
+    """Run every registered mapping from the same starting point, each in its branch ``trial/<mapping>``.
+
+    Returns their log records. Each load's intermediate rows are freed as soon as it is done.
+    """
+
+    def run(mapping: Mapping) -> dict:
+        with scratch_scope(warehouse.spark):
+            return load(warehouse.branch(trial, mapping.name), mapping).record
+
+    return attempt_each(warehouse, Registry(warehouse).mappings(), run)
 
 
 def quarantine_bad_cells(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:

@@ -1,33 +1,35 @@
 """Bringing a loaded target up to date without appending duplicates.
 
-Each job sets failing rows aside in the quarantine, publishes its changes in one step, and changes
-nothing when it is run again on the same extract. Of the target's parts, one for each earlier load,
-only those that hold an affected row are rewritten. The target needs an identity column.
+Each job publishes its changes in one step, and rewrites only those files of the target that hold a row
+which changes. Rows that it can't use are set aside in the quarantine, and the run is then logged as FAIL.
+The target needs an identity column.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapflow.errors import Problem, Rejected
-from mapflow.frames import union_all, union_labelled
+from mapflow.frames import union_all
 from mapflow.functions.columns import all_of, any_of, col, cols, named
+from mapflow.functions.text import folded
 from mapflow.jobs.runs import RowSpan, Run, quarantine_table
 from mapflow.operators import pairing
 from mapflow.operators.ordering import pick_per_key
-from mapflow.operators.partitioning import join_lookup, without_keys_of
+from mapflow.operators.partitioning import join_lookup, narrowed, without_keys_of
 from mapflow.operators.rules import is_failed, is_good
 from mapflow.plans.binding import Plan, bind
 from mapflow.plans.mapping import ROW_NO, Mapping
 from mapflow.session import concurrently
+from mapflow.sources.rewrites import Rewrite
 from mapflow.sources.scratch import frees_scratch, materialize
-from mapflow.sources.storage import Written
+from mapflow.sources.storage import Written, file_location
 from mapflow.sources.warehouse import Area, Warehouse
-from mapflow.status import PASS
+from mapflow.status import FAIL, PASS
 
 
 def has_key(mapping: Mapping) -> Column:
@@ -50,33 +52,44 @@ def upsert(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
     """
     run = Run.begin("upsert", _bind_for_merge(warehouse, mapping))
     plan, mapping = run.plan, run.plan.mapping
-    identity, is_new = mapping.identity, col(mapping.identity).isNull()
-    incoming = pick_per_key(keyed_good_rows(run), mapping.key, col(ROW_NO))
-    newest = plan.target.groupBy(*cols(mapping.key)).agg(F.max(col(identity)).alias(identity))
-    matched = _materialize_beside_quarantine(run, incoming.join(newest, list(mapping.key), "left"), is_new)
-
-    updates = matched.rows.where(~is_new)
-    target = _split_target(plan, updates.select(col(identity)))
-    inserted = run.with_new_ids(matched, is_new).withColumn("_action", F.lit("inserted"))
-    sides = (_updated(target.affected, updates, mapping), inserted)
-    merged = union_all(plan.as_target(rows, merge_action=col("_action")) for rows in sides)
-    counts = {action: F.count_if(col("merge_action") == action) for action in ("inserted", "updated")}
-    part = plan.target_table.prepare(merged, **counts)
-    plan.publish(part, superseded=target.affected_parts)
-    run.log(PASS, f"{part.metrics['updated']} row(s) updated", part.metrics["inserted"])
-    return union_all([part.rows, plan.as_target(target.rest, merge_action="kept")])
+    identity, action = mapping.identity, col("_action")
+    is_new, is_update = action == "inserted", action == "updated"
+    evidence = warehouse.table(Area.EVIDENCE, mapping.name, run.run_id, "actions")
+    files = F.to_json(F.collect_set(F.when(is_update, col("_file"))))
+    steps = (
+        lambda: evidence.replace(_matched(run), updated=F.count_if(is_update), files=files, **RowSpan.metrics(is_new)),
+        lambda: run.quarantine(has_key(mapping)),
+    )
+    matched, set_aside = concurrently(warehouse.spark, steps)
+
+    rewrite = Rewrite.of_files(warehouse.spark, plan.target_snapshot, set(json.loads(matched.metrics["files"])))
+    updated, inserted = matched.metrics["updated"], matched.metrics["new_rows"]
+    sides = (_updated(rewrite.rows, matched.rows.where(is_update), mapping), run.with_new_ids(matched, is_new))
+    _publish(plan, rewrite, union_all(map(plan.as_target, sides)) if updated or inserted else None)
+    _log(run, set_aside, f"{updated} row(s) updated", inserted)
+    actions = matched.rows.where(~is_new).select(col(identity), action)
+    outcome = F.when(col(identity) > run.target.highest_id, "inserted").otherwise(F.coalesce(action, F.lit("kept")))
+    return plan.as_target(plan.target_table.read().join(actions, identity, "left"), merge_action=outcome)
 
 
 @frees_scratch
-def insert_missing(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
-    """Append the first staged row of each key that the target lacks. Returns them with their ``row_no``."""
-    run = Run.begin("insert_missing", _bind_for_merge(warehouse, mapping))
-    plan, key = run.plan, run.plan.mapping.key
-    firsts = pick_per_key(keyed_good_rows(run), key, col(ROW_NO), last=False)
-    lacking = _materialize_beside_quarantine(run, without_keys_of(firsts, plan.target, key))
-    part = plan.target_table.prepare(plan.as_target(run.with_new_ids(lacking), ROW_NO), inserted=F.count("*"))
+def insert_missing(warehouse: Warehouse, mapping: Mapping | str, looked_up_by: str | None = None) -> DataFrame:
+    """Append the first staged row of each key that the target lacks. Returns them with their ``row_no``.
+
+    To close the gaps of a master table, ``looked_up_by`` names a column that takes the key's place and is
+    compared as lookups compare it, whatever its case and padding.
+    """
+    run = Run.begin("insert_missing", _bind_for_merge(warehouse, mapping, by=looked_up_by))
+    plan = run.plan
+    key = [folded(col(looked_up_by))] if looked_up_by else cols(plan.mapping.key)
+    keyed, is_keyed = {f"_key_{no}": part for no, part in enumerate(key)}, all_of(part.isNotNull() for part in key)
+    firsts = pick_per_key(run.rows.where(is_good() & is_keyed).withColumns(keyed), list(keyed), col(ROW_NO), last=False)
+    new = plan.as_target(without_keys_of(firsts, plan.target.withColumns(keyed), list(keyed)), ROW_NO)
+    steps = (lambda: materialize(new, **RowSpan.metrics()), lambda: run.quarantine(is_keyed))
+    lacking, set_aside = concurrently(warehouse.spark, steps)
+    part = plan.target_table.prepare(plan.as_target(run.with_new_ids(lacking), ROW_NO))
     plan.publish(part)
-    run.log(PASS, "rows that the target lacked were inserted", part.metrics["inserted"])
+    _log(run, set_aside, "rows that the target lacked were inserted", lacking.metrics["new_rows"])
     return part.rows
 
 
@@ -87,30 +100,27 @@ def replace_by_parent(warehouse: Warehouse, mapping: Mapping | str, parent: str)
     Parents with a failing row are held back, and listed in the quarantine with their counts. Staged
     rows without a parent are never loaded. Returns the new table, with ``is_new`` for added rows.
     """
-    plan = _bind_for_merge(warehouse, mapping, keyed=False)
-    if parent not in plan.mapping.mapped_columns:
-        raise Rejected(f"mapping {plan.mapping.name!r}", [Problem("key_column_without_rule", parent)])
+    plan = _bind_for_merge(warehouse, mapping, by=parent)
     run, has_parent = Run.begin("replace_by_parent", plan), col(parent).isNotNull()
     counts = {"source_rows": F.count("*"), "failed_rows": F.count("error_kind")}
     verdicts = materialize(run.rows.where(has_parent).groupBy(col(parent)).agg(*named(counts))).rows
     replaced = verdicts.where("failed_rows = 0").select(col(parent))
-    target = _split_target(plan, replaced)
 
-    def rebuild() -> Written:
-        added = materialize(join_lookup(run.rows, replaced, [parent], ROW_NO, "left_semi"), **RowSpan.metrics())
-        kept = join_lookup(target.affected, replaced, [parent], plan.mapping.identity, "left_anti")
-        rebuilt = union_all([plan.as_target(kept, is_new=False), plan.as_target(run.with_new_ids(added), is_new=True)])
-        return plan.target_table.prepare(rebuilt, added=F.count_if("is_new"), kept=F.count_if(~col("is_new")))
+    def new_rows() -> Written:
+        return materialize(join_lookup(run.rows, replaced, [parent], ROW_NO, "left_semi"), **RowSpan.metrics())
 
-    def hold_back() -> None:
-        run.quarantine(has_parent)
+    def hold_back() -> int:
         quarantine_table(warehouse, plan.mapping.name, "held_back").replace(verdicts.where("failed_rows > 0"))
+        return run.quarantine(has_parent)
 
-    part, affected_rows, _ = concurrently(warehouse.spark, (rebuild, target.affected.count, hold_back))
-    plan.publish(part, superseded=target.affected_parts)
-    removed = affected_rows - part.metrics["kept"]
-    run.log(PASS, f"{removed} row(s) replaced by {parent}", part.metrics["added"], removed)
-    return union_all([part.rows, plan.as_target(target.rest, is_new=False)])
+    steps = (lambda: Rewrite.of_keys(plan.target_snapshot, replaced), new_rows, hold_back)
+    rewrite, added, set_aside = concurrently(warehouse.spark, steps)
+    identity, inserted = plan.mapping.identity, added.metrics["new_rows"]
+    kept, removed = (join_lookup(rewrite.rows, replaced, [parent], identity, how) for how in ("left_anti", "left_semi"))
+    deleted = removed.count()
+    _publish(plan, rewrite, union_all(map(plan.as_target, (kept, run.with_new_ids(added)))) if inserted else None)
+    _log(run, set_aside, f"{deleted} row(s) replaced by {parent}", inserted, deleted)
+    return plan.as_target(plan.target_table.read(), is_new=col(identity) > run.target.highest_id)
 
 
 @frees_scratch
@@ -132,52 +142,53 @@ def repair(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:
         counts = {kind: F.count_if(col("change_kind") == kind) for kind in ("insert", "update", "delete")}
         return warehouse.table(Area.EVIDENCE, plan.mapping.name, run.run_id, "changes").replace(listed, **counts)
 
-    changes, _ = concurrently(warehouse.spark, (list_changes, run.quarantine))
-    to_write, superseded = [changes.rows.where("change_kind != 'delete'")], ()
-    if changes.metrics["update"] or changes.metrics["delete"]:
-        changed_ids = changes.rows.select(col(identity))
-        superseded, affected, _ = _split_target(plan, changed_ids)
-        to_write.append(join_lookup(affected, changed_ids, [identity], identity, "left_anti"))
-    plan.publish(plan.target_table.prepare(union_all(map(plan.as_target, to_write))), superseded=superseded)
-    run.log(PASS, f"{changes.metrics['update']} row(s) updated", changes.metrics["insert"], changes.metrics["delete"])
+    changes, set_aside = concurrently(warehouse.spark, (list_changes, run.quarantine))
+    changed_ids = changes.rows.where("change_kind != 'insert'").select(col(identity))
+    rewrite = Rewrite.of_keys(plan.target_snapshot, changed_ids)
+    kept = join_lookup(rewrite.rows, changed_ids, [identity], identity, "left_anti")
+    repaired = union_all(map(plan.as_target, (kept, changes.rows.where("change_kind != 'delete'"))))
+    _publish(plan, rewrite, repaired if any(changes.metrics.values()) else None)
+    inserted, updated, deleted = (changes.metrics[kind] for kind in ("insert", "update", "delete"))
+    _log(run, set_aside, f"{updated} row(s) updated", inserted, deleted)
     return changes.rows
 
 
-class _SplitTarget(NamedTuple):
-    """The parts of a target that must be rewritten, their rows, and the rows of all other parts."""
+def _publish(plan: Plan, rewrite: Rewrite, rows: DataFrame | None) -> None:
+    """Put rows in the place of the rewritten files. With no rows, nothing has changed and nothing is written."""
+    if rows is None:
+        plan.publish(extent=plan.target_snapshot.extent)
+    else:
+        plan.publish(*rewrite.untouched, plan.target_table.prepare(rows), superseded=rewrite.superseded)
 
-    affected_parts: set[str]
-    affected: DataFrame
-    rest: DataFrame
 
+def _log(run: Run, set_aside: int, message: str, inserted: int, deleted: int = 0) -> None:
+    if set_aside:
+        message += f"; {set_aside} row(s) set aside"
+    run.log(FAIL if set_aside else PASS, message, inserted, deleted)
 
-def _split_target(plan: Plan, changed: DataFrame) -> _SplitTarget:
-    """Find the parts that hold any of the ``changed`` values, which are distinct and of one target column."""
-
-    def rows_of(parts: set[str]) -> DataFrame:
-        return replace(plan.target_snapshot, parts=tuple(parts)).read(plan.warehouse.spark)
-
-    affected = all_parts = set(plan.target_snapshot.parts)
-    if len(all_parts) > 1:
-        located = union_labelled("_part", {part: rows_of({part}) for part in all_parts})
-        hits = join_lookup(located, changed, changed.columns, plan.mapping.identity, "left_semi")
-        affected = {row["_part"] for row in hits.select("_part").distinct().collect()}
-    return _SplitTarget(affected, rows_of(affected), rows_of(all_parts - affected))
 
+def _matched(run: Run) -> DataFrame:
+    """The last good row of each key, with its ``_action``, and the id and ``_file`` of the row that it goes to."""
+    plan, mapping = run.plan, run.plan.mapping
+    staged, row_id = keyed_good_rows(run), col(mapping.identity)
+    file = file_location() if plan.target_snapshot.parts else F.lit("")
+    held = F.struct(row_id, file.alias("_file"), *cols(mapping.mapped_columns)).alias("_held")
+    candidates = narrowed(plan.target.select(*cols(mapping.key), held), staged, mapping.key)
+    newest = candidates.groupBy(*cols(mapping.key)).agg(F.max("_held").alias("_held"))
 
-def _materialize_beside_quarantine(run: Run, rows: DataFrame, is_new: Column | None = None) -> Written:
-    """Write rows that are to get new ids, while the run's failing and keyless rows go to the quarantine."""
-    steps = (lambda: materialize(rows, **RowSpan.metrics(is_new)), lambda: run.quarantine(has_key(run.plan.mapping)))
-    return concurrently(run.plan.warehouse.spark, steps)[0]
+    held = col("_held")
+    differs = any_of(~held[name].eqNullSafe(col(name)) for name in mapping.mapped_columns)
+    found = {name: held[name] for name in (mapping.identity, "_file")}
+    found["_action"] = F.when(held.isNull(), "inserted").when(differs, "updated").otherwise("unchanged")
+    incoming = pick_per_key(staged, mapping.key, col(ROW_NO))
+    return incoming.join(newest, list(mapping.key), "left").withColumns(found).drop("_held")
 
 
 def _updated(existing: DataFrame, updates: DataFrame, mapping: Mapping) -> DataFrame:
-    """The existing rows, each with the values of the update that has its id, and what that was as ``_action``."""
-    sent, is_kept = col("_sent"), col("_sent").isNull()
+    """The existing rows, each with the values of the update that has its id."""
+    sent = col("_sent")
     packed = updates.select(col(mapping.identity), F.struct(*cols(mapping.mapped_columns)).alias("_sent"))
-    differs = any_of(~sent[name].eqNullSafe(col(name)) for name in mapping.mapped_columns)
-    changes = {name: F.when(is_kept, col(name)).otherwise(sent[name]) for name in mapping.mapped_columns}
-    changes["_action"] = F.when(is_kept, "kept").when(differs, "updated").otherwise("unchanged")
+    changes = {name: F.when(sent.isNull(), col(name)).otherwise(sent[name]) for name in mapping.mapped_columns}
     return existing.join(packed, mapping.identity, "left").withColumns(changes)
 
 
@@ -206,11 +217,14 @@ def _differences(run: Run) -> DataFrame:
     return join_lookup(materialize(changes).rows, as_loaded, [mapping.identity], ROW_NO)
 
 
-def _bind_for_merge(warehouse: Warehouse, mapping: Mapping | str, keyed: bool = True) -> Plan:
-    plan = bind(warehouse, mapping, keyed=keyed)
+def _bind_for_merge(warehouse: Warehouse, mapping: Mapping | str, by: str | None = None) -> Plan:
+    """A plan for a merge by the mapping's key, or ``by`` another column."""
+    plan = bind(warehouse, mapping, keyed=by is None)
     if plan.mapping.identity is None:
         raise Rejected(f"mapping {plan.mapping.name!r}", [Problem("no_identity_column")])
-    if keyed and len(plan.mapping.key) == 1:
+    if by and by not in plan.mapping.mapped_columns:
+        raise Rejected(f"mapping {plan.mapping.name!r}", [Problem("key_column_without_rule", by)])
+    if by is None and len(plan.mapping.key) == 1:
         # Meeting a key again is what a merge is for, so it is no breach of uniqueness.
         return replace(plan, mapping=plan.mapping.redefined(*plan.mapping.key, is_unique=False))
     return plan

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField
 
 from mapflow.frames import Record, labelled
 from mapflow.functions.columns import col, named
@@ -23,6 +24,9 @@ from mapflow.sources.storage import Written
 from mapflow.sources.tables import Extent, Mark, Table
 from mapflow.sources.warehouse import Area, Warehouse
 
+# A target's files keep each row's staged number, though it is no column of the target.
+PROVENANCE = [StructField(ROW_NO, LongType())]
+
 
 class RowSpan(NamedTuple):
     """How many rows need new ids, and the lowest and highest of their row numbers."""
@@ -108,7 +112,7 @@ class Run:
         if span.has_gaps:
             return cls(job, plan, run_id, started_at, materialize(assessed, **_run_metrics()), target)
         numbered = span.with_ids(assessed, plan.mapping.identity, target.highest_id)
-        part = plan.target_table.prepare(plan.as_target(numbered, ROW_NO, *FAILURE_COLUMNS), **_run_metrics())
+        part = plan.target_table.prepare(plan.as_target(numbered, *assessed.columns), **_run_metrics())
         return cls(job, plan, run_id, started_at, part, target, is_in_place=True)
 
     @property
@@ -149,13 +153,13 @@ class Run:
         described = rejected.select(ROW_NO, *FAILURE_COLUMNS).fillna({"error_kind": "no_key"})
         return in_few_files(labelled(described, run_id=self.run_id))
 
-    def quarantine(self, has_key: Column | None = None) -> None:
-        """Publish :meth:`failures` as the current version of the mapping's quarantine."""
+    def quarantine(self, has_key: Column | None = None) -> int:
+        """Publish :meth:`failures` as the current version of the mapping's quarantine, and count them."""
         table, failures = quarantine_table(self.plan.warehouse, self.plan.mapping.name), self.failures(has_key)
         if self.failed_rows or has_key is not None:
-            table.replace(failures)
-        else:
-            table.publish(replace=True, schema=failures.schema)
+            return table.replace(failures, set_aside=F.count("*")).metrics["set_aside"]
+        table.publish(replace=True, schema=failures.schema)
+        return 0
 
     def log(
         self, status: str, message: str, inserted_rows: int, deleted_rows: int = 0, mark: Mark | None = None

@@ -12,11 +12,13 @@ from mapflow.jobs.logs import LOGS
 from mapflow.plans.mapping import Mapping
 from mapflow.plans.registry import REGISTRY_SCHEMA, REGISTRY_TABLE, Registry
 from mapflow.sources.storage import Written
-from mapflow.sources.warehouse import Area, Warehouse
+from mapflow.sources.warehouse import LOADED, STAGED, Area, Warehouse
 
 CODES_TABLE = "ref_codes"
 CODES_SCHEMA = "code_id bigint, currency_code string, country_code string, code_name string"
 
+_REFERENCE_FIRST = (Area.REFERENCE, Area.PRODUCTION)
+
 # The currencies and countries that every new warehouse knows.
 CURRENCIES = {
     "AUD": "Australian Dollar",
@@ -69,13 +71,13 @@ def set_up(warehouse: Warehouse, seeds: Sequence[Seed] = DEFAULT_SEEDS, mappings
         registry.update(*new)
     for mapping in registry.mappings():
         if mapping.columns:
-            warehouse.locate(mapping.target_table).create(mapping.target_schema)
+            warehouse.locate(mapping.target_table, LOADED).create(mapping.target_schema)
     return seed_codes(warehouse, seeds)
 
 
 def seed_codes(warehouse: Warehouse, seeds: Iterable[Seed]) -> list[int]:
     """Insert, in order, the seeds whose code neither the table nor an earlier seed has in that list."""
-    table = warehouse.locate(CODES_TABLE, default=Area.REFERENCE)
+    table = warehouse.locate(CODES_TABLE, _REFERENCE_FIRST)
     table.create(CODES_SCHEMA)
     current = table.snapshot()
     names: dict[tuple[str, str], str | None] = {}
@@ -98,7 +100,7 @@ def reset_targets(warehouse: Warehouse) -> list[str]:
     """Empty every registered target, to start the migration over. Their old versions stay readable."""
     targets = sorted({mapping.target_table for mapping in Registry(warehouse).mappings()})
     for name in targets:
-        warehouse.locate(name).clear()
+        warehouse.locate(name, LOADED).clear()
     return targets
 
 
@@ -109,16 +111,18 @@ def adopt_tables(warehouse: Warehouse, folder: str) -> list[str]:
     """
     origin = Warehouse(warehouse.spark, folder)
     mappings = Registry(origin).mappings()
-    areas = {name: Area.REFERENCE for mapping in mappings for name in mapping.lookup_tables}
-    areas |= {mapping.source_table: Area.STAGING for mapping in mappings}
-    areas |= {mapping.target_table: Area.PRODUCTION for mapping in mappings}
-    pairs = {name: (origin.locate(name), warehouse.locate(name, default=area)) for name, area in areas.items()}
-    pairs[REGISTRY_TABLE] = tuple(each.table(Area.REGISTRY, REGISTRY_TABLE) for each in (origin, warehouse))
+    roles = [
+        (REGISTRY_TABLE, (Area.REGISTRY,)),
+        *((mapping.source_table, STAGED) for mapping in mappings),
+        *((mapping.target_table, LOADED) for mapping in mappings),
+        *((name, _REFERENCE_FIRST) for mapping in mappings for name in mapping.lookup_tables),
+    ]
 
     adopted = []
-    for name, (theirs, ours) in sorted(pairs.items()):
+    for name, areas in dict.fromkeys(roles):
+        theirs, ours = origin.locate(name, areas), warehouse.locate(name, areas)
         if (snapshot := theirs.snapshot()) and not ours.exists():
             parts = (Written(warehouse.spark, path, snapshot.schema) for path in snapshot.parts)
             ours.publish(*parts, schema=snapshot.schema)
             adopted.append(name)
-    return adopted
+    return sorted(adopted)

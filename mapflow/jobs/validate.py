@@ -7,7 +7,7 @@ across tables; they alone can catch a mapping that is itself wrong, since they d
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from mapflow.errors import Rejected
-from mapflow.frames import local_frame, union_labelled
+from mapflow.frames import labelled, local_frame
 from mapflow.functions.columns import col, cols
 from mapflow.jobs.evidence import FINDING_SETS, FINDINGS, Evidence, set_path
 from mapflow.jobs.logs import VALIDATION_LOG, new_run_id, now
@@ -26,15 +26,15 @@ from mapflow.operators import pairing
 from mapflow.operators.checks import derived_checks, evaluate_checks, expected_table
 from mapflow.operators.partitioning import in_few_files
 from mapflow.operators.rules import FAILURE_COLUMNS, is_failed, is_good
-from mapflow.plans.binding import Plan, attempt_each, bind
+from mapflow.plans.binding import Plan, attempt_each, bind, checked_tables
 from mapflow.plans.listings import list_coverage
 from mapflow.plans.mapping import ROW_NO, Check, Mapping
 from mapflow.plans.preflight import filter_rows
 from mapflow.plans.registry import REGISTRY_SCHEMA, Registry
 from mapflow.session import concurrently
-from mapflow.sources.scratch import materialize
+from mapflow.sources.scratch import materialize, scratch_scope
 from mapflow.sources.storage import Written, write_parquet, write_parts, write_records
-from mapflow.sources.warehouse import Area, Warehouse
+from mapflow.sources.warehouse import LOADED, Area, Warehouse
 from mapflow.status import FAIL, PASS
 
 # The counters that fail a validation unless they are 0.
@@ -106,9 +106,24 @@ def validate_scopes(
     return concurrently(warehouse.spark, steps)
 
 
-def validate_each(warehouse: Warehouse) -> dict[str, Validation | Rejected]:
-    """Validate every registered mapping against its whole target."""
-    return attempt_each(warehouse, Registry(warehouse).mappings(), partial(validate, warehouse))
+def validate_each(warehouse: Warehouse) -> dict[str, dict | Rejected]:
+    """Validate every registered mapping against its whole target, and return the summaries.
+
+    Each validation's intermediate rows are freed as soon as its evidence is written.
+    """
+
+    def run(mapping: Mapping) -> dict:
+        with scratch_scope(warehouse.spark):
+            return validate(warehouse, mapping).summary
+
+    return attempt_each(warehouse, Registry(warehouse).mappings(), run)
+
+
+def check_declared(warehouse: Warehouse, names: Collection[str] | None = None) -> DataFrame:
+    """Evaluate the declared checks that are on record for some mappings, or for all."""
+    mappings = Registry(warehouse).mappings()
+    checks = [(each.name, check) for each in mappings if names is None or each.name in names for check in each.checks]
+    return evaluate_checks(warehouse.spark, checks, checked_tables(warehouse, mappings))
 
 
 class KeyDecision(NamedTuple):
@@ -133,7 +148,7 @@ def record_key(
     if not key or any(mapping.column(column) is None or mapping.column(column).is_identity for column in key):
         return KeyDecision("refused", None, measured)
 
-    target = warehouse.find(mapping.target_table)
+    target = warehouse.find(mapping.target_table, LOADED)
     repeated = 0
     if target is not None:
         repeated = target.groupBy(*cols(key)).agg(F.count("*").alias("_rows")).where("_rows > 1").count()
@@ -187,20 +202,28 @@ def _compare_rows(expectation: Expectation, target: DataFrame, folder: str) -> d
 
 
 def _check_figures(expectation: Expectation, target: DataFrame, folder: str) -> dict[str, Written]:
-    """Derived checks see only the target rows in scope; declared checks see whole tables."""
+    """Derived checks see only the target rows in scope; declared checks see whole tables.
+
+    Where the scope is the whole target, both layers share one scan of it.
+    """
     warehouse, mapping = expectation.plan.warehouse, expectation.plan.mapping
     in_scope = {expected_table(mapping): expectation.rows, mapping.target_table: target}
-    layers = {"derived": (derived_checks(mapping), in_scope.get), "declared": (mapping.checks, warehouse.find)}
-    checked = {
-        layer: evaluate_checks(warehouse.spark, [(mapping.name, check) for check in checks], find_table)
-        for layer, (checks, find_table) in layers.items()
-        if checks
-    }
+    whole = checked_tables(warehouse, [mapping])
+    derived = [(mapping.name, check) for check in derived_checks(mapping)]
+    declared = [(mapping.name, check) for check in mapping.checks]
+    if target is expectation.plan.target or not declared:
+        both = evaluate_checks(warehouse.spark, derived + declared, lambda name: in_scope.get(name) or whole(name))
+    else:
+        apart = evaluate_checks(warehouse.spark, declared, whole).withColumn("check_no", col("check_no") + len(derived))
+        both = evaluate_checks(warehouse.spark, derived, in_scope.get).unionByName(apart)
+    is_derived = col("check_no") <= len(derived)
+    checked = labelled(both, layer=F.when(is_derived, "derived").otherwise("declared"))
+    checked = checked.withColumn("check_no", col("check_no") - F.when(is_derived, 0).otherwise(len(derived)))
     is_row_count = (col("layer") == "derived") & (col("check_no") == 1)
     return _write_set(
         folder,
         "aggregates",
-        union_labelled("layer", checked),
+        checked,
         aggregates_run=F.count("*"),
         aggregates_failed=F.count_if(col("status") == FAIL),
         target_rows=F.max(F.when(is_row_count, col("right_value"))).cast("bigint"),

@@ -23,12 +23,18 @@ _DEFINITION_SCHEMA = f"""
     allowed_variance decimal(20,4), left_value {_FIGURE_TYPE}, right_value {_FIGURE_TYPE}
 """
 
+
+def _exact_sum(value: Column) -> Column:
+    """The sum of all values, each to eight places; null if one of them, or the sum, is too large for that."""
+    exact = value.try_cast("decimal(38,8)")
+    return F.when(F.count(exact) == F.count(value), F.try_sum(exact))
+
+
 # The functions of a figure. TOTAL is a SUM that is 0 when there is nothing to add.
 _FUNCTIONS: dict[str, Callable[[Column], Column]] = {
-    "COUNT": lambda value: F.count("*"),
-    "SUM": F.sum,
-    "TOTAL": lambda value: F.zeroifnull(F.sum(value)),
-    "AVG": lambda value: F.try_divide(F.sum(value), F.count(value)),
+    "SUM": _exact_sum,
+    "TOTAL": lambda value: F.when(F.count(value) == 0, 0).otherwise(_exact_sum(value)),
+    "AVG": lambda value: F.try_divide(_exact_sum(value), F.count(value)),
     "MIN": F.min,
     "MAX": F.max,
     "VALUE": lambda value: F.when(F.count("*") == 1, F.max(value)),
@@ -53,7 +59,8 @@ def evaluate_checks(
     """One row per (mapping name, check), with both figures, their variance and the verdict.
 
     All figures over one table come from one scan of it. A figure over an absent table or column is
-    null, and a null figure fails its check.
+    null. So is one that would have to skip a value, because that is no number or the result is too large.
+    A null figure fails its check.
     """
     definitions, sides_by_table = [], defaultdict(list)
     for check_no, (mapping_name, check) in enumerate(checks, 1):
@@ -89,15 +96,13 @@ def evaluate_checks(
 
 
 def _aggregate(figure: Figure, table: DataFrame) -> Column:
-    if figure.function not in _FUNCTIONS:
+    """A numeric column counts as it is, and staged text by the number cast; anything else holds no number."""
+    if figure.function == "COUNT":
+        return F.count("*").cast(_FIGURE_TYPE)
+    data_type = table.schema[figure.column].dataType if figure.column in table.columns else None
+    if figure.function not in _FUNCTIONS or not isinstance(data_type, (NumericType, StringType)):
         return F.max(null(_FIGURE_TYPE))
-    value = _number_in(table, figure.column).try_cast("decimal(30,8)")
-    return _FUNCTIONS[figure.function](value).cast(_FIGURE_TYPE)
-
-
-def _number_in(table: DataFrame, column: str | None) -> Column:
-    """A numeric column as it is, and staged text by the number cast; anything else holds no number."""
-    data_type = table.schema[column].dataType if column in table.columns else None
-    if isinstance(data_type, NumericType):
-        return col(column)
-    return casts.number(trimmed(col(column))) if isinstance(data_type, StringType) else F.lit(None)
+    cell = value = col(figure.column)
+    if isinstance(data_type, StringType):
+        cell, value = trimmed(cell), casts.number(trimmed(cell))
+    return F.when(F.count(value) == F.count(cell), _FUNCTIONS[figure.function](value)).try_cast(_FIGURE_TYPE)

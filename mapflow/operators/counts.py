@@ -12,6 +12,7 @@ from mapflow.frames import empty_frame, local_frame, union_all
 from mapflow.functions.columns import col, named, null, text_array, unfold
 from mapflow.plans.mapping import Mapping
 from mapflow.plans.preflight import filter_problems
+from mapflow.sources.warehouse import LOADED, STAGED, Area
 
 _SIZES_SCHEMA = "table_name string, row_count bigint, column_types array<string>"
 _COUNTS_SCHEMA = """
@@ -31,7 +32,7 @@ def table_sizes(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def mapping_counts(
-    spark: SparkSession, mappings: Sequence[Mapping], find_table: Callable[[str], DataFrame | None]
+    spark: SparkSession, mappings: Sequence[Mapping], find_table: Callable[[str, Sequence[Area]], DataFrame | None]
 ) -> DataFrame:
     """For each mapping, runnable or not: its staged rows, those passing its filter, and its target's rows.
 
@@ -40,14 +41,14 @@ def mapping_counts(
     """
     users = defaultdict(list)
     for mapping in mappings:
-        users[mapping.source_table, _source_counts].append(mapping)
-        users[mapping.target_table, _target_counts].append(mapping)
+        users[mapping.source_table, STAGED, _source_counts].append(mapping)
+        users[mapping.target_table, LOADED, _target_counts].append(mapping)
 
     # A mapping's definition and the counts of its two tables are sparse rows, which an aggregate then merges.
     definitions = ({**mapping.to_record(), "production_rows": 0} for mapping in mappings)
     parts = [local_frame(spark, definitions, _COUNTS_SCHEMA)]
-    for (name, counts), using in users.items():
-        if (table := find_table(name)) is not None:
+    for (name, areas, counts), using in users.items():
+        if (table := find_table(name, areas)) is not None:
             parts.append(table.select(unfold({"mapping_name": each.name, **counts(each, table)} for each in using)))
     merged = union_all(parts).groupBy("mapping_name").agg(*named({name: F.max(name) for name in parts[0].columns[1:]}))
     return merged.withColumn("variance", col("filtered_rows") - col("production_rows"))

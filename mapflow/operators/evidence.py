@@ -12,6 +12,8 @@ from mapflow.operators.partitioning import join_lookup
 from mapflow.plans.mapping import ROW_NO
 
 FINDING_KINDS = ("error", "missing", "mismatch", "orphan", "duplicate")
+# Both values of a mismatch or both counts of a duplicate, and the reason for an error.
+FINDING_DETAILS = ("expected", "actual", "error_reason")
 
 
 def first_findings(findings: DataFrame, expected: DataFrame, lines: int = REPORT_LINES) -> DataFrame:
@@ -21,7 +23,7 @@ def first_findings(findings: DataFrame, expected: DataFrame, lines: int = REPORT
     expected row. Spark applies the rank limit within each task before it brings a kind together.
     """
     key = struct_of({field.name: col(field.name).cast(field.dataType) for field in findings.schema["key"].dataType})
-    duplicates = findings.where("finding = 'duplicate'").select("finding", "key", "key_text")
+    duplicates = findings.where("finding = 'duplicate'").select("finding", "key", "key_text", "expected", "actual")
     located = (
         join_lookup(expected.select(key.alias("key"), ROW_NO), duplicates, ["key"], ROW_NO, "inner")
         .groupBy(*duplicates.columns)
@@ -40,6 +42,7 @@ def first_findings(findings: DataFrame, expected: DataFrame, lines: int = REPORT
             "row_ref",
             "key_text",
             "column_name",
+            *FINDING_DETAILS,
             "section_total",
             F.greatest(col("section_total") - lines, F.lit(0)).alias("more_rows"),
         )

@@ -23,7 +23,7 @@ from mapflow.plans.registry import Registry
 from mapflow.session import Result, concurrently
 from mapflow.sources.storage import Written
 from mapflow.sources.tables import Snapshot, Table
-from mapflow.sources.warehouse import Warehouse
+from mapflow.sources.warehouse import DATA_AREAS, LOADED, STAGED, Warehouse
 
 
 @dataclass(frozen=True)
@@ -68,10 +68,10 @@ class Plan:
         }
         return rows.select(*named(cells), *cols(name for name in kept if name not in cells), *named(added))
 
-    def publish(self, part: Written, **options: Any) -> None:
+    def publish(self, *parts: Written, **options: Any) -> None:
         """Publish rows to the target, provided that nothing else has changed it since it was bound."""
         bound = self.target_snapshot
-        self.target_table.publish(part, **{"schema": bound.schema, **options}, based_on=bound.version)
+        self.target_table.publish(*parts, **{"schema": bound.schema, **options}, based_on=bound.version)
 
 
 def bind(
@@ -84,9 +84,9 @@ def bind(
     if isinstance(mapping, str):
         mapping = Registry(warehouse)[mapping]
     if staged is None:
-        staged = warehouse.find(mapping.source_table)
-    lookups = {name: warehouse.find(name) for name in mapping.lookup_tables}
-    table = warehouse.locate(mapping.target_table)
+        staged = warehouse.find(mapping.source_table, STAGED)
+    lookups = {name: warehouse.find(name, LOADED) for name in mapping.lookup_tables}
+    table = warehouse.locate(mapping.target_table, LOADED)
     existing = table.snapshot()
 
     problems = preflight.rule_problems(mapping, None if staged is None else text_columns(staged))
@@ -103,6 +103,12 @@ def bind(
     return Plan(warehouse, mapping, staged, lookups, table, _with_defined_columns(existing, mapping))
 
 
+def checked_tables(warehouse: Warehouse, mappings: Sequence[Mapping]) -> Callable[[str], DataFrame | None]:
+    """How declared checks find their tables. The plain name of a target or lookup table never means staging."""
+    loaded = {name for mapping in mappings for name in (mapping.target_table, *mapping.lookup_tables)}
+    return lambda name: warehouse.find(name, LOADED if name in loaded else DATA_AREAS)
+
+
 def attempt_each(
     warehouse: Warehouse, mappings: Sequence[Mapping], job: Callable[[Mapping], Result]
 ) -> dict[str, Result | Rejected]:

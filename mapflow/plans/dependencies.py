@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from mapflow.errors import Problem, require_none
 from mapflow.plans.mapping import Mapping
+from mapflow.sources.warehouse import STAGED, split_name
 
 
 class LoadStep(NamedTuple):
@@ -23,8 +24,7 @@ def load_steps(mappings: Sequence[Mapping]) -> list[LoadStep]:
     Wave 1 depends on nothing. A mapping on a cycle, or behind one, has no wave.
     """
     direct = {
-        mapping.name: {other.name for other in mappings if other.target_table in mapping.lookup_tables}
-        - {mapping.name}
+        mapping.name: {other.name for other in mappings if _fills(other, mapping.lookup_tables)} - {mapping.name}
         for mapping in mappings
     }
     waves: dict[str, int] = {}
@@ -53,7 +53,7 @@ def independent_groups(mappings: Sequence[Mapping]) -> list[list[Mapping]]:
     """Cut a sequence into groups whose members can run side by side with the same result."""
 
     def feeds(writer: Mapping, reader: Mapping) -> bool:
-        return writer.target_table in {reader.source_table, reader.target_table, *reader.lookup_tables}
+        return _fills(writer, {reader.target_table, *reader.lookup_tables})
 
     groups: list[list[Mapping]] = []
     for mapping in mappings:
@@ -61,3 +61,8 @@ def independent_groups(mappings: Sequence[Mapping]) -> list[list[Mapping]]:
             groups.append([])
         groups[-1].append(mapping)
     return groups
+
+
+def _fills(mapping: Mapping, tables: set[str]) -> bool:
+    """Whether the mapping's target is among some production or reference tables, however they are named."""
+    return split_name(mapping.target_table)[1] in {name for areas, name in map(split_name, tables) if areas != STAGED}

@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType
 from mapflow.frames import text_columns
 from mapflow.plans.mapping import Mapping, Rule, TargetColumn
 from mapflow.plans.registry import Registry
-from mapflow.sources.warehouse import Warehouse
+from mapflow.sources.warehouse import LOADED, STAGED, Warehouse
 
 UNDECIDED = "UNDECIDED"
 
@@ -22,8 +22,8 @@ def draft_mapping(warehouse: Warehouse, source_table: str, target_table: str) ->
     which pre-flight refuses, so that no column stays empty by oversight.
     """
     registered = (mapping.columns for mapping in Registry(warehouse).mappings(target_table=target_table))
-    columns = next(filter(None, registered), None) or _live_columns(warehouse.read(target_table))
-    available = text_columns(warehouse.read(source_table))
+    columns = next(filter(None, registered), None) or _live_columns(warehouse.read(target_table, LOADED))
+    available = text_columns(warehouse.read(source_table, STAGED))
     names = (column.column_name for column in columns if not column.is_identity)
     rules = tuple(Rule.direct(name) if name in available else Rule(name, UNDECIDED) for name in names)
     return Mapping(f"{source_table}_to_{target_table}", source_table, target_table, columns, rules)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from mapflow.errors import Problem, require_none
 from mapflow.frames import empty_frame
 from mapflow.plans.mapping import ROW_NO, Mapping, Rule, RuleType
+from mapflow.sources.warehouse import STAGED, split_name
 
 # Columns that travel beside the target's own while rows are mapped.
 RESERVED_COLUMNS = (ROW_NO, "error_column", "error_kind", "error_value", "error_reason")
@@ -40,6 +41,8 @@ def _faults_of(rule: Rule, mapping: Mapping, available: Collection[str]) -> Iter
 
 def definition_problems(mapping: Mapping, lookups: dict[str, DataFrame | None]) -> Iterator[Problem]:
     """Faults that don't depend on the source. An absent lookup table is none: it counts as empty."""
+    if split_name(mapping.target_table)[0] == STAGED:
+        yield Problem("target_in_staging", detail=mapping.target_table)
     for column in mapping.columns:
         if column.column_name.lower() in RESERVED_COLUMNS or column.column_name.startswith("_"):
             yield Problem("reserved_column_name", column.column_name)

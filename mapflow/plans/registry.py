@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from mapflow.errors import Problem, Rejected
 from mapflow.frames import empty_frame, text_columns
-from mapflow.plans.mapping import Mapping
-from mapflow.sources.warehouse import Area, Warehouse
+from mapflow.plans.mapping import Check, Mapping
+from mapflow.sources.warehouse import STAGED, Area, Warehouse
 
 REGISTRY_TABLE = "mapping_registry"
 REGISTRY_SCHEMA = """
@@ -85,6 +86,18 @@ class Registry:
         )
         return "replaced" if held else "created"
 
+    def revise_checks(self, name: str, checks: Iterable[Check] = (), *, keep: bool = True) -> str:
+        """Add to a mapping's declared checks; or without ``keep``, replace or clear them. Nothing else changes.
+
+        The revision is ``saved``, or ``refused`` if it would hold a label twice.
+        """
+        revised = (*(self[name].checks if keep else ()), *checks)
+        if len({check.label for check in revised}) < len(revised):
+            return "refused"
+        if revised != self[name].checks:
+            self.update(replace(self[name], checks=revised))
+        return "saved"
+
     def update(self, *changed: Mapping) -> None:
         """Publish a new version of the registry with these mappings exactly as given.
 
@@ -92,7 +105,7 @@ class Registry:
         is a decision on record.
         """
         mappings = {**self._mappings, **{mapping.name: mapping for mapping in changed}}
-        sources = {name: self._warehouse.find(name) for name in {m.source_table for m in mappings.values()}}
+        sources = {name: self._warehouse.find(name, STAGED) for name in {m.source_table for m in mappings.values()}}
 
         def record(mapping: Mapping) -> dict:
             source = sources[mapping.source_table]

@@ -117,7 +117,7 @@ def lookup_typed_results(spark: SparkSession, folder: str) -> DataFrame:
         of_issuer("listed_at", "listing_date"): "timestamp",
         of_issuer("outstanding_text", "shares_outstanding"): "text",
         of_issuer("outstanding_count", "shares_outstanding"): "bigint",
-        Rule.lookup("last_delivery", "holder", "stg_transactions", "holder", "landed_at"): "date",
+        Rule.lookup("last_delivery", "holder", "staging.stg_transactions", "holder", "landed_at"): "date",
     }
     return try_rules(Warehouse(spark, folder), "stg_holdings", rules).select(
         "row_no",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +12,14 @@ from mapflow.frames import local_frame, union_labelled
 from mapflow.functions.columns import col, text_array
 from mapflow.jobs import merge
 from mapflow.jobs.chain import run_chain
-from mapflow.jobs.load import Load, load, load_each_apart
+from mapflow.jobs.load import load, load_each_apart
 from mapflow.jobs.logs import RUN_LOG
+from mapflow.jobs.replay import replay
+from mapflow.jobs.runs import PROVENANCE
+from mapflow.plans.mapping import Rule, TargetColumn
 from mapflow.plans.registry import Registry
+from mapflow.session import concurrently
+from mapflow.share_register import LEDGER
 from mapflow.sources.warehouse import Warehouse
 from mapflow.status import EXIT_CODES, REJECTED
 
@@ -55,6 +63,38 @@ def load_filtered_append(spark: SparkSession, folder: str) -> DataFrame:
     return run.plan.target_table.read().withColumn("is_new", col("transaction_id") > run.target.highest_id)
 
 
+def load_with_unique_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the holders into a new master in which name, reference number and legacy code are each unique."""
+    trial = Warehouse(spark, folder).sandbox(without=["shareholder_master"])
+    holders = Registry(trial)["shareholders_to_prod"]
+    unique = ("shareholder_name", "holder_reference_number", "legacy_code")
+    extended = replace(
+        holders,
+        columns=(*holders.columns, TargetColumn("legacy_code", "varchar(20)")),
+        rules=(*holders.rules, Rule.direct("legacy_code", "holder_id")),
+    )
+    report = load(trial, extended.redefined(*unique, is_unique=True)).report(conflicts=True)
+    failure = ("error_column", "error_kind", "conflict_column", "conflict_row_no")
+    return report.select("row_no", *unique, *failure, "status")
+
+
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the issuers and holders that were sent but never loaded, and release the transactions that then resolve."""
+    trial = Warehouse(spark, folder).sandbox(without=[LEDGER])
+    registry = Registry(trial)
+    quarantined = replay(trial, registry["transactions_to_prod"], "rehearsal")
+    gaps = {"company_to_prod": "isin", "shareholders_to_prod": "shareholder_name"}
+    concurrently(spark, (partial(merge.insert_missing, trial, registry[name], by) for name, by in gaps.items()))
+    held = replay(trial, registry["transactions_to_prod"], "rehearsal")
+
+    stored, failure = ("transaction_id", "company_id", "shareholder_id", "units"), ("error_column", "error_kind")
+    ledger = trial.locate(LEDGER).snapshot().read(spark, PROVENANCE)
+    places = {"released": ledger.select("row_no", *stored), "held": held.select("row_no", *failure)}
+    originally = quarantined.select("row_no", *failure).toDF("row_no", "original_column", "original_kind")
+    outcomes = originally.join(union_labelled("outcome", places), "row_no")
+    return outcomes.select("row_no", "outcome", "original_column", "original_kind", *stored, *failure)
+
+
 def fanout_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Feed a dividend table and a split table from one extract, each under its own filter and verdict."""
     trial = Warehouse(spark, folder).sandbox(without=["dividend_events", "stock_split_events"])
@@ -78,8 +118,8 @@ def fanout_actions(spark: SparkSession, folder: str) -> DataFrame:
 def run_registered_mappings(spark: SparkSession, folder: str) -> DataFrame:
     """Run every registered mapping from the same starting point, and list the outcomes."""
 
-    def described(name: str, outcome: Load | Exception) -> dict:
-        record = outcome.record if isinstance(outcome, Load) else {"mapping_name": name, "status": REJECTED}
+    def described(name: str, outcome: dict | Exception) -> dict:
+        record = outcome if isinstance(outcome, dict) else {"mapping_name": name, "status": REJECTED}
         return {**record, "exit_code": EXIT_CODES[record["status"]]}
 
     outcomes = load_each_apart(Warehouse(spark, folder).sandbox(), "registered")

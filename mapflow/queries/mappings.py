@@ -18,7 +18,7 @@ from mapflow.plans.preflight import rule_problems
 from mapflow.plans.registry import Registry, registry_rows
 from mapflow.queries.register import main_plans
 from mapflow.session import concurrently
-from mapflow.sources.warehouse import Warehouse
+from mapflow.sources.warehouse import STAGED, Warehouse
 
 _PROBLEM_SCHEMA = "mapping_name string, problem_no int, problem string, target_column string, detail string"
 _DISCARD_SCHEMA = """
@@ -40,7 +40,7 @@ def mapping_preflight(spark: SparkSession, folder: str) -> DataFrame:
     """All problems that each mapping has with the live staging and target schemas."""
     warehouse = Warehouse(spark, folder)
     mappings = Registry(warehouse).mappings()
-    sources = {name: warehouse.find(name) for name in {mapping.source_table for mapping in mappings}}
+    sources = {name: warehouse.find(name, STAGED) for name in {mapping.source_table for mapping in mappings}}
     columns = {name: text_columns(rows) for name, rows in sources.items() if rows is not None}
     problems = (
         {"mapping_name": mapping.name, "problem_no": no, **problem._asdict()}

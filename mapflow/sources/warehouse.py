@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from enum import StrEnum
 from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mapflow.plans.mapping import ROW_NO
 from mapflow.sources.scratch import scratch_path
 from mapflow.sources.storage import file_system, without_globs
 from mapflow.sources.tables import Snapshot, Table
@@ -27,8 +28,17 @@ class Area(StrEnum):
     EVIDENCE = "evidence"
 
 
-# Mappings name tables without an area. A name is looked for in these, in this order.
-DATA_AREAS = (Area.PRODUCTION, Area.REFERENCE, Area.STAGING)
+# Where a plain name is looked for, and in which order, depends on its role. A source is STAGED. A target or a
+# lookup table is LOADED, so no ingestion can take its place. ``staging.holdings`` names its area itself.
+STAGED = (Area.STAGING,)
+LOADED = (Area.PRODUCTION, Area.REFERENCE)
+DATA_AREAS = (*LOADED, *STAGED)
+
+
+def split_name(name: str, areas: Sequence[Area] = DATA_AREAS) -> tuple[Sequence[Area], str]:
+    """The areas in which a name is looked for, and the name without its area."""
+    area, dot, rest = name.partition(".")
+    return ((Area(area),), rest) if dot and area in DATA_AREAS else (areas, name)
 
 
 class Warehouse:
@@ -36,6 +46,7 @@ class Warehouse:
 
     Plain ``<name>.parquet`` files or folders directly under the root are tables too: they are read
     in place and never changed, and the first version published under that name builds on them.
+    One with a ``row_no`` is a staging table, and any other a production or reference table.
     A :meth:`branch` builds on its parent's tables in the same way, so neither copies any data.
     """
 
@@ -49,7 +60,7 @@ class Warehouse:
         self._without = frozenset(without)
 
     def branch(self, *name: str, without: Iterable[str] = ()) -> Warehouse:
-        """A warehouse inside this one that starts from its tables, except those named, and writes apart."""
+        """A warehouse inside this one that starts from its tables, except the named targets, and writes apart."""
         return Warehouse(self.spark, self.path("branches", *name), self, without)
 
     def sandbox(self, without: Iterable[str] = ()) -> Warehouse:
@@ -65,37 +76,48 @@ class Warehouse:
         inherited = partial(self._inherited, area, *name) if inherits else None
         return Table(self.spark, self.fs, self.path(area, *name), inherited)
 
-    def locate(self, name: str, default: Area = Area.PRODUCTION) -> Table:
-        """The table that a mapping means by a name; in ``default`` if none has been published."""
-        return self.table(self.area_of(name) or default, name)
-
-    def area_of(self, name: str) -> Area | None:
-        for area in DATA_AREAS:
-            if self.table(area, name).version():
-                return area
-        return self._parent.area_of(name) if self._parent else None
+    def locate(self, name: str, areas: Sequence[Area] = DATA_AREAS) -> Table:
+        """The table that a name means in some areas. One that doesn't exist yet would be in the first."""
+        areas, name = split_name(name, areas)
+        tables = [self.table(area, name) for area in areas]
+        # Production and reference both inherit a plain table, so the one that has built on it comes first.
+        if area := self._published_area(name, [area for area in areas if area in LOADED]):
+            return self.table(area, name)
+        return next(filter(Table.exists, tables), tables[0])
 
-    def find(self, name: str | None) -> DataFrame | None:
+    def find(self, name: str | None, areas: Sequence[Area] = DATA_AREAS) -> DataFrame | None:
         """The rows of a staging, production or reference table; ``None`` if there is no such table."""
-        snapshot = self.locate(name).snapshot() if name else None
+        snapshot = self.locate(name, areas).snapshot() if name else None
         return snapshot.read(self.spark) if snapshot else None
 
-    def read(self, name: str) -> DataFrame:
-        rows = self.find(name)
+    def read(self, name: str, areas: Sequence[Area] = DATA_AREAS) -> DataFrame:
+        rows = self.find(name, areas)
         if rows is None:
             raise FileNotFoundError(f"there is no table {name!r} in {self.root}")
         return rows
 
     def table_names(self) -> list[str]:
-        """The names that :meth:`find` knows."""
+        """The names that :meth:`find` knows. A staging table has its area in front if it has a namesake."""
+        names = []
+        for name in sorted(self._entries()):
+            is_loaded, is_staged = (self.locate(name, areas).exists() for areas in (LOADED, STAGED))
+            names += [name, f"{Area.STAGING}.{name}"][: is_loaded + is_staged]
+        return names
+
+    def _entries(self) -> set[str]:
         plain = (entry for entry in self.fs.names_in(self.root) if entry.endswith(_PLAIN_SUFFIX))
         entries = {entry.removesuffix(_PLAIN_SUFFIX) for entry in plain}
         entries.update(entry for area in DATA_AREAS for entry in self.fs.names_in(self.path(area)))
-        names = {*map(_unescaped, entries), *(self._parent.table_names() if self._parent else ())}
-        return sorted(name for name in names if self.locate(name).exists())
+        return {*map(_unescaped, entries), *(self._parent._entries() if self._parent else ())}
+
+    def _published_area(self, name: str, areas: Sequence[Area]) -> Area | None:
+        for area in areas:
+            if self.table(area, name).version():
+                return area
+        return self._parent._published_area(name, areas) if self._parent else None
 
     def _inherited(self, area: Area, name: str) -> Snapshot | None:
-        if name in self._without:
+        if name in self._without and area is not Area.STAGING:
             return None
         if self._parent:
             snapshot = self._parent.table(area, name).snapshot()
@@ -103,7 +125,8 @@ class Warehouse:
         path = self.path(name) + _PLAIN_SUFFIX
         if not self.fs.exists(path):
             return None
-        return Snapshot(_plain_schema(self.spark, path, self.fs.stamp(path)), (path,))
+        schema = _plain_schema(self.spark, path, self.fs.stamp(path))
+        return Snapshot(schema, (path,)) if (ROW_NO in schema.names) == (area is Area.STAGING) else None
 
 
 @lru_cache(maxsize=1024)

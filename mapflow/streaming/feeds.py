@@ -1,30 +1,33 @@
 """Running a stream into warehouse tables exactly once.
 
 Spark replays a batch that was under way at a stop. Each table records the last batch it took, in the
-same version as that batch's rows, so a replay changes nothing.
+same version as that batch's rows, so a replay changes nothing. Batch numbers mean something only within one
+checkpoint, so the record names that too.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from mapflow.frames import empty_frame
+from mapflow.errors import Problem, require_none
+from mapflow.frames import empty_frame, union_labelled
 from mapflow.functions.columns import col, cols
 from mapflow.operators.ordering import pick_per_key
-from mapflow.operators.partitioning import is_small
 from mapflow.session import default_settings
-from mapflow.sources.scratch import scratch_scope
+from mapflow.sources.rewrites import Rewrite
+from mapflow.sources.scratch import materialize, scratch_scope
 from mapflow.sources.storage import STREAM_OPTIONS, file_system, without_globs
-from mapflow.sources.tables import Fold, Mark, Table
+from mapflow.sources.tables import Mark, Table
 from mapflow.sources.warehouse import Warehouse
 
-_BATCH_NO = "_batch_no"
+# A batch rewrites files below this size along with those that it touches, so that they don't pile up.
+SMALL_FILE_BYTES = 1 << 20
 
 # For state that grows with the data. Spark's default store holds all of it on the executors' heaps.
 _STATE_ON_DISK = {
@@ -39,8 +42,8 @@ _STATE_ON_DISK = {
 def parquet_stream(spark: SparkSession, path: str, schema: StructType | None = None, **options: str | int) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, or of one file.
 
-    Without a ``schema``, that of the files already there is taken. ``options`` replace the file
-    source's default ones, for example with ``maxFilesPerTrigger``.
+    Without a ``schema``, that of the files already there is taken. ``options`` go to the file
+    source, beside ``STREAM_OPTIONS``.
     """
     fs = file_system(spark, path)
     pattern = without_globs(fs.existing(path))
@@ -49,7 +52,10 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType | None = N
         folder, _, file_name = pattern.rpartition("/")
         pattern = f"{folder}/{{{file_name}}}"
     reader = spark.readStream.schema(schema or spark.read.parquet(pattern).schema)
-    return reader.options(**(options or STREAM_OPTIONS)).parquet(pattern)
+    options = STREAM_OPTIONS | options
+    if "maxFilesPerTrigger" in options:
+        del options["maxBytesPerTrigger"]  # Spark takes only one of the two.
+    return reader.options(**options).parquet(pattern)
 
 
 def arrivals(warehouse: Warehouse, name: str, **options: str | int) -> DataFrame:
@@ -65,6 +71,7 @@ class Feed:
     """A stream, what to do with each batch of it, and how to read what has come of it so far.
 
     ``output`` is a table that every batch writes. Until it exists, there is no ``result``.
+    ``poll`` fetches input that the stream can't discover by itself.
     """
 
     warehouse: Warehouse
@@ -75,84 +82,91 @@ class Feed:
     result: Callable[[], DataFrame]
     output_mode: str = "append"
     has_large_state: bool = False
+    poll: Callable[[], None] = lambda: None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the feed, for example with ``processingTime="1 minute"``."""
+        """Start or resume the feed, for example with ``processingTime="1 minute"``.
+
+        Raises ``Rejected`` if the output was filled under another checkpoint. Without that one, nothing tells
+        which rows were taken already.
+        """
 
         def take(batch: DataFrame, batch_no: int) -> None:
             with scratch_scope(self.warehouse.spark):
-                self.take_batch(batch, Mark(self.name, batch_no))
+                self.take_batch(batch, Mark(self._writer(), batch_no))
 
+        filled = self.output.snapshot()
+        writers = {writer for writer in (filled.marks if filled else ()) if writer.rsplit("@", 1)[0] == self.name}
+        others = (Problem("filled_under_another_checkpoint", detail=writer) for writer in writers - {self._writer()})
+        require_none(f"feed {self.name!r}", others)
+        self.poll()
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(take)
-        writer = writer.option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
+        writer = writer.option("checkpointLocation", self._checkpoint)
         with default_settings(self.warehouse.spark, _STATE_ON_DISK if self.has_large_state else {}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def keep_running(self, interval: str, refresh_seconds: int) -> None:
-        """Take a batch at each interval until stopped, and bring a large result up to date every so often."""
+    def keep_running(self, interval: str, poll_seconds: int) -> None:
+        """Take a batch at each interval until stopped."""
         query = self.start(processingTime=interval)
-        while not query.awaitTermination(refresh_seconds):
-            if self.output.exists():
-                self.result()
+        while not query.awaitTermination(poll_seconds):
+            self.poll()
 
     def catch_up(self) -> DataFrame:
         """Take in all that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
         if not self.output.exists():
-            self.take_batch(empty_frame(self.warehouse.spark, self.rows.schema), Mark(self.name, -1))
+            self.take_batch(empty_frame(self.warehouse.spark, self.rows.schema), Mark(self._writer(), -1))
         return self.result()
 
+    @property
+    def _checkpoint(self) -> str:
+        return self.warehouse.path("checkpoints", self.name)
+
+    def _writer(self) -> str:
+        """The feed's name, with the id that Spark has given its checkpoint."""
+        fs, metadata = self.warehouse.fs, f"{self._checkpoint}/metadata"
+        return f"{self.name}@{json.loads(fs.read(metadata))['id'] if fs.exists(metadata) else ''}"
+
 
 @dataclass(frozen=True)
-class Rollup:
-    """A table with one row per key, which a stream keeps up to date.
+class KeyedTable:
+    """A table with one row per key, into which each batch of a stream is merged.
 
-    A batch appends its own rows, at most one per key, to ``changes``, and ``fold`` merges the rows of
-    several batches. A small table is published anew after each batch. A large one waits for :meth:`read`,
-    so that a batch costs no more than its own rows. Keys that don't meet ``keep`` are left out.
+    ``fold`` reduces rows to one per key; ``_is_new`` tells those of the batch from those held. Keys that don't
+    meet ``keep`` are left out. A batch rewrites only the files that hold one of its keys.
     """
 
     table: Table
-    fold: Fold
+    keys: Sequence[str]
+    fold: Callable[[DataFrame], DataFrame]
     keep: str = "true"
 
-    @property
-    def changes(self) -> Table:
-        return Table(self.table.spark, self.table.fs, f"{self.table.folder}/changes")
-
-    def add(self, rows: DataFrame, mark: Mark) -> None:
+    @classmethod
+    def combining(
+        cls, table: Table, keys: Sequence[str], functions: Mapping[str, Callable[[Column], Column]]
+    ) -> KeyedTable:
+        """The table that merges each column by its function, such as ``F.sum``, ``F.min`` or ``F.max``."""
+        merged = [function(col(name)).alias(name) for name, function in functions.items()]
+        return cls(table, keys, lambda rows: rows.groupBy(*cols(keys)).agg(*merged))
+
+    def merge(self, rows: DataFrame, mark: Mark) -> None:
+        """Publish a batch that has at most one row per key."""
+        held = self.table.snapshot()
+        if held is None:
+            self.table.publish(self.table.prepare(rows.where(self.keep)), mark=mark, based_on=0)
+            return
         # Written even when replayed: a stateful stream needs each batch to be consumed.
-        self.changes.publish(self.changes.prepare(rows), mark=mark)
-        self.changes.compact(self.fold, self.keep)
-        if is_small(self.changes.read()):
-            self._publish()
-
-    def read(self) -> DataFrame:
-        """Bring the table up to date, and return its rows."""
-        self._publish()
-        return self.table.read()
-
-    def _publish(self) -> None:
-        changes = self.changes.snapshot()
-        mark, rows = Mark("changes", changes.version), changes.read(self.table.spark)
-        if not self.table.has(mark):
-            merged = (self.fold(rows) if len(changes.parts) > 1 else rows).where(self.keep).drop(_BATCH_NO)
-            self.table.publish(self.table.prepare(merged), replace=True, mark=mark)
-
-
-def combining(keys: Sequence[str], functions: Mapping[str, Callable[[Column], Column]]) -> Fold:
-    """The fold that merges each column by its function, such as ``F.sum``, ``F.min`` or ``F.max``."""
-    merged = [function(col(name)).alias(name) for name, function in functions.items()]
-    return lambda rows: rows.groupBy(*cols(keys)).agg(*merged)
+        rows = materialize(rows).rows
+        if not held.has(mark):
+            rewrite = Rewrite.of_keys(held, rows.select(*cols(self.keys)), SMALL_FILE_BYTES)
+            merged = self.fold(union_labelled("_is_new", {False: rewrite.rows, True: rows}))
+            parts = (*rewrite.untouched, self.table.prepare(merged.where(self.keep).select(*cols(rows.columns))))
+            self.table.publish(*parts, superseded=rewrite.superseded, mark=mark, based_on=held.version)
 
 
 def aggregate_feed(
     warehouse: Warehouse, table: Table, name: str, totals: DataFrame, keys: Sequence[str], keep: str = "true"
 ) -> Feed:
     """Mirror a streaming aggregation in a table. Keys that no longer meet ``keep`` are cleared from it."""
-    rollup = Rollup(table, lambda rows: pick_per_key(rows, keys, col(_BATCH_NO)), keep)
-
-    def take_batch(updates: DataFrame, mark: Mark) -> None:
-        rollup.add(updates.withColumn(_BATCH_NO, F.lit(mark.step).cast("bigint")), mark)
-
-    return Feed(warehouse, name, totals, take_batch, rollup.changes, rollup.read, "update")
+    mirror = KeyedTable(table, keys, lambda rows: pick_per_key(rows, keys, col("_is_new")), keep)
+    return Feed(warehouse, name, totals, mirror.merge, table, table.read, "update")

@@ -2,18 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapflow.frames import text_columns
+from mapflow.frames import text_columns, union_all
 from mapflow.functions.columns import col, cols, named
 from mapflow.functions.text import is_filled
 from mapflow.jobs.ingest import ingest_csv_files
 from mapflow.plans.mapping import ROW_NO
 from mapflow.plans.preflight import require_columns
+from mapflow.sources.landing import overlooked_files, stream_landing_folder
+from mapflow.sources.storage import read_parquet
 from mapflow.sources.tables import Mark
 from mapflow.sources.warehouse import Area, Warehouse
-from mapflow.streaming.feeds import Feed, Rollup, combining
+from mapflow.streaming.feeds import Feed, KeyedTable, parquet_stream
+
+
+def folder_feed(warehouse: Warehouse, folder: str, stage_tables: Mapping[str, str] | None = None) -> Feed:
+    """The :func:`ingestion_feed` of a landing folder.
+
+    Spark's file source passes over empty and hidden files. Each poll copies the new ones among those to a
+    table, which the stream reads as a second source.
+    """
+    spark, copies = warehouse.spark, warehouse.path("overlooked_files")
+    schema = overlooked_files(spark, folder, stage_tables).schema
+    warehouse.fs.make_folder(copies)
+
+    def poll() -> None:
+        new = overlooked_files(spark, folder, stage_tables, known=read_parquet(spark, schema, copies))
+        if not new.isEmpty():
+            new.write.parquet(copies, mode="append")
+
+    files = union_all([stream_landing_folder(spark, folder, stage_tables), parquet_stream(spark, copies, schema)])
+    return replace(ingestion_feed(warehouse, files), poll=poll)
 
 
 def ingestion_feed(warehouse: Warehouse, files: DataFrame) -> Feed:
@@ -24,15 +48,15 @@ def ingestion_feed(warehouse: Warehouse, files: DataFrame) -> Feed:
         "files_warned": F.count_if(col("status") == "WARNING"),
         "rows_loaded": F.zeroifnull(F.sum("loaded_rows")),
     }
-    fold = combining(["stage_table", "landing_date"], dict.fromkeys(figures, F.sum))
-    history = Rollup(warehouse.table(Area.LOGS, "daily_ingestion"), fold)
+    table = warehouse.table(Area.LOGS, "daily_ingestion")
+    history = KeyedTable.combining(table, ["stage_table", "landing_date"], dict.fromkeys(figures, F.sum))
 
     def take_batch(batch: DataFrame, mark: Mark) -> None:
         report = ingest_csv_files(warehouse, batch, mark).files
         days = report.groupBy("stage_table", col("modified_at").cast("date").alias("landing_date"))
-        history.add(days.agg(*named(figures)), mark)
+        history.merge(days.agg(*named(figures)), mark)
 
-    return Feed(warehouse, "ingestion", files, take_batch, history.changes, history.read)
+    return Feed(warehouse, "ingestion", files, take_batch, table, table.read)
 
 
 def first_delivery_feed(warehouse: Warehouse, rows: DataFrame, id_column: str, table_name: str) -> Feed:

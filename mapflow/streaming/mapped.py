@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
 
 from mapflow.frames import union_labelled
 from mapflow.functions.columns import col, cols, named
 from mapflow.jobs.merge import has_key, keyed_good_rows
-from mapflow.jobs.runs import Run, quarantine_table
+from mapflow.jobs.runs import PROVENANCE, Run, quarantine_table
 from mapflow.operators.diagnostics import unmatched_codes
 from mapflow.operators.ordering import pick_per_key
 from mapflow.operators.rules import is_failed
@@ -22,12 +21,9 @@ from mapflow.plans.mapping import ROW_NO, Mapping
 from mapflow.plans.preflight import require_columns
 from mapflow.session import concurrently
 from mapflow.sources.tables import Mark
-from mapflow.sources.warehouse import Area, Warehouse
+from mapflow.sources.warehouse import LOADED, Area, Warehouse
 from mapflow.status import FAIL, PASS, verdict
-from mapflow.streaming.feeds import Feed, Rollup, combining
-
-# A target's files keep each row's staged number, though it is no column of the target.
-_PROVENANCE = [StructField(ROW_NO, LongType())]
+from mapflow.streaming.feeds import Feed, KeyedTable
 
 
 def load_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame) -> Feed:
@@ -49,11 +45,11 @@ def load_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame) ->
         run.log(FAIL if run.failed_rows else PASS, f"batch {mark.step}", run.good_rows, mark=mark)
         # The target comes last, so a replayed batch is judged against the same target again.
         run.plan.publish(part, mark=mark, extent=run.extent_with_good_rows)
-        target.compact(hidden=_PROVENANCE)
+        target.compact(hidden=PROVENANCE)
 
     def result() -> DataFrame:
         values, errors = cols(column.column_name for column in mapping.value_columns), ["error_column", "error_kind"]
-        loaded = (target.snapshot() or checked.target_snapshot).read(warehouse.spark, _PROVENANCE)
+        loaded = (target.snapshot() or checked.target_snapshot).read(warehouse.spark, PROVENANCE)
         outputs = {
             "target": loaded.where(col(ROW_NO).isNotNull()).select(ROW_NO, *values),
             "quarantine": quarantine.read().select(ROW_NO, *errors),
@@ -73,20 +69,20 @@ def verdict_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame,
         "failed_rows": (F.sum, is_failed().cast("int")),
         "first_failed_row": (F.min, F.when(is_failed(), col(ROW_NO))),
     }
-    fold = combining([delivery], {name: function for name, (function, _) in measures.items()})
-    tallies = Rollup(warehouse.table(Area.LOGS, "delivery_verdicts", mapping.name), fold)
+    table = warehouse.table(Area.LOGS, "delivery_verdicts", mapping.name)
+    tallies = KeyedTable.combining(table, [delivery], {name: function for name, (function, _) in measures.items()})
 
     def take_batch(batch: DataFrame, mark: Mark) -> None:
         assessed = bind(warehouse, mapping, staged=batch).assessed(delivery, landed)
         of_each_row = named({name: value for name, (_, value) in measures.items()})
-        tallies.add(fold(assessed.select(col(delivery), *of_each_row)), mark)
+        tallies.merge(tallies.fold(assessed.select(col(delivery), *of_each_row)), mark)
 
     def result() -> DataFrame:
         is_clean = col("failed_rows") == 0
         releasable = F.when(is_clean, col("source_rows")).otherwise(0)
-        return tallies.read().withColumns({"releasable_rows": releasable, "status": verdict(is_clean)})
+        return table.read().withColumns({"releasable_rows": releasable, "status": verdict(is_clean)})
 
-    return Feed(warehouse, f"verdicts of {mapping.name}", rows, take_batch, tallies.changes, result)
+    return Feed(warehouse, f"verdicts of {mapping.name}", rows, take_batch, table, result)
 
 
 def current_state_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame, as_of: str) -> Feed:
@@ -102,29 +98,28 @@ def current_state_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataF
     def fold(states: DataFrame) -> DataFrame:
         return pick_per_key(states, mapping.key, F.struct(col(as_of), ROW_NO), rows_seen=F.sum("rows_seen"))
 
-    current = Rollup(warehouse.table(Area.PRODUCTION, f"{mapping.target_table}_current"), fold)
+    current = KeyedTable(warehouse.locate(f"{mapping.target_table}_current", LOADED), mapping.key, fold)
 
     def take_batch(batch: DataFrame, mark: Mark) -> None:
         run = Run.begin("stream", bind(warehouse, mapping, staged=batch))
         states = keyed_good_rows(run).withColumn("rows_seen", F.lit(1))
         steps = (
-            lambda: current.add(fold(states), mark),
+            lambda: current.merge(fold(states), mark),
             lambda: quarantine.append(run.failures(has_key(mapping)), mark),
         )
         concurrently(warehouse.spark, steps)
 
-    return Feed(warehouse, f"current state of {mapping.name}", rows, take_batch, current.changes, current.read)
+    return Feed(warehouse, f"current state of {mapping.name}", rows, take_batch, current.table, current.table.read)
 
 
 def unknown_code_feed(warehouse: Warehouse, mapping: Mapping | str, rows: DataFrame) -> Feed:
     """Keep the list of arriving codes that a value map or lookup of the mapping cannot match."""
     mapping = bind(warehouse, mapping, staged=rows).mapping
-    fold = combining(
-        ["target_column", "code", "rule_type"], {"row_count": F.sum, "first_row_no": F.min, "last_row_no": F.max}
-    )
-    codes = Rollup(quarantine_table(warehouse, mapping.name, "unknown_codes"), fold)
+    table = quarantine_table(warehouse, mapping.name, "unknown_codes")
+    figures = {"row_count": F.sum, "first_row_no": F.min, "last_row_no": F.max}
+    codes = KeyedTable.combining(table, ["target_column", "code", "rule_type"], figures)
 
     def take_batch(batch: DataFrame, mark: Mark) -> None:
-        codes.add(unmatched_codes(bind(warehouse, mapping, staged=batch).derived(), mapping), mark)
+        codes.merge(unmatched_codes(bind(warehouse, mapping, staged=batch).derived(), mapping), mark)
 
-    return Feed(warehouse, f"unknown codes of {mapping.name}", rows, take_batch, codes.changes, codes.read)
+    return Feed(warehouse, f"unknown codes of {mapping.name}", rows, take_batch, table, table.read)

@@ -4,7 +4,7 @@ All holders and trades are made up.
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import cycle
 from pathlib import Path
 
@@ -14,6 +14,7 @@ import pytest
 
 from mapflow.cli import main
 from mapflow.cli.admin import LISTS
+from mapflow.plans.mapping import Check, Figure
 from mapflow.plans.registry import Registry
 from mapflow.queries.register import MAIN_MAPPINGS
 from mapflow.share_register import LEDGER
@@ -175,6 +176,7 @@ def test_a_mapping_is_exported_revised_and_registered_again(migration):
 
 def test_landing_and_staging_can_be_inspected(migration, data_dir):
     assert "issuer.xlsx" in migration.run("inventory", migration.home / "landing")
+    assert "Tab1" in migration.run("sheets", migration.home / "landing" / "issuer.xlsx")
     assert "231" in migration.run("watch", migration.home / "landing")
     migration.run("stage", data_dir / "sf0.001" / "ref_codes.parquet", "stg_codes")
     assert "currency_code" in migration.run("profile", "stg_codes")
@@ -222,3 +224,31 @@ def test_arriving_rows_are_streamed_in_and_the_result_is_unloaded(shop, tmp_path
     assert "already exists" in migration.run("unload", "orders", inbox, exit_code=2)
     migration.run("unload", "orders", tmp_path / "handed over", "--format", "csv", "--option", "sep=;")
     assert "".join(path.read_text() for path in tmp_path.glob("handed over/*.csv")) == "1;a;1;1.50\n"
+
+
+def test_reports_give_values_reasons_discards_and_how_many_more(shop, tmp_path, capsys):
+    migration = Migration(tmp_path, shop, capsys)
+    Registry(shop).save(replace(ORDERS, source_table="orders", row_filter="code != 'skip'"))
+    lines = ["Code,Customer,Amount,Colour", "skip,,,", "a,Ann,1.255,red", "b,Ghost,1,", "c,Bo,lots,", "d,Bo,more,"]
+    migration.run("ingest", migration.file("orders.csv", "\n".join(lines)))
+    printed = migration.run("--rows", 1, "load", "orders", exit_code=1)
+    for text in ("discarded columns: colour", "1 row(s) would have been inserted", "|3     |2 ", "and 2 more"):
+        assert text in printed
+    assert "3 row(s) set aside" in migration.run("merge", "orders", "--how", "upsert", exit_code=1)
+    assert "'lots'" in migration.run("replay", "orders", "--name", "again", exit_code=1)
+
+    printed = migration.run("validate", "orders", exit_code=1).replace(" ", "")
+    for text in ("|amount|1.255|1.26|", "'Ghost'isnotincustomers.name", "|code=a|NULL|1|2|"):
+        assert text in printed
+
+
+def test_checks_are_added_replaced_and_cleared(shop, tmp_path, capsys):
+    migration = Migration(tmp_path, shop, capsys)
+    Registry(shop).save(ORDERS)
+    check = Check("all there", Figure("COUNT", "stg_customers"), Figure("COUNT", "customers"))
+    definition = migration.file("check.json", json.dumps(check.to_record(), default=str))
+    assert "PASS" in migration.run("checks", "orders", "--add", definition)
+    assert "repeated check label" in migration.run("checks", "orders", "--add", definition, exit_code=2)
+    assert "all there" in migration.run("checks", "orders", "--clear", "--add", definition)
+    migration.run("checks", "orders", "--clear")
+    assert Registry(shop)["orders"] == ORDERS

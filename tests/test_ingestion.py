@@ -9,8 +9,8 @@ from mapflow.jobs.logs import INGESTION_LOG
 from mapflow.sources import csv_blocks, csv_files
 from mapflow.sources.landing import LARGE_FILE_BYTES, inventory, read_landing_folder
 from mapflow.sources.warehouse import Area
-from mapflow.sources.workbooks import parse_workbooks
-from mapflow.streaming.landing import ingestion_feed
+from mapflow.sources.workbooks import list_sheets, parse_workbooks
+from mapflow.streaming.landing import folder_feed
 from tests.model.files import read_csv
 from tests.odd_rows import CSV_FILES, GAPPY_WORKBOOK, WORKBOOKS, sheet_row, workbook
 from tests.support import assert_same_rows, frame, records, settings, tuples
@@ -67,8 +67,11 @@ def test_files_in_a_table_parse_like_the_model(spark, monkeypatch, split_above):
     assert_parsed_like_model(csv_files.parse_csv_files(files_of(spark, CSV_FILES), split_above), CSV_FILES)
 
 
-def test_large_files_in_a_folder_are_read_in_splits(spark, tmp_path):
-    contents = {f"a+b 100%/{name}": content for name, content in CSV_FILES.items() if content}
+@pytest.mark.parametrize("named_files", [1000, 2], ids=["by name", "by a scan of the folder"])
+def test_large_files_in_a_folder_are_read_in_splits(spark, tmp_path, monkeypatch, named_files):
+    monkeypatch.setattr(csv_files, "MAX_NAMED_FILES", named_files)
+    contents = {f"a+b 100%/{name}": content for name, content in CSV_FILES.items()}
+    contents["_hidden/quotes.csv"] = CSV_FILES["quotes.csv"]
     files = read_landing_folder(spark, write_files(tmp_path / "landing zone", contents))
     with settings(spark, TINY_SPLITS):
         assert_parsed_like_model(csv_files.parse_csv_files(files, split_above=12), contents)
@@ -81,13 +84,12 @@ def test_counts_carry_over_from_one_batch_of_lines_to_the_next(spark, tmp_path):
     assert tuples(rows) == list(enumerate(read_csv(content).records, 1))
 
 
-def test_a_quote_that_stays_open_for_too_long_rejects_the_file(spark, monkeypatch):
-    monkeypatch.setattr(csv_blocks, "LINES_PER_BLOCK", 2)
-    monkeypatch.setattr(csv_blocks, "MAX_RECORD_BYTES", 20)
-    parsed = csv_files.parse_csv_files(
-        files_of(spark, {"stray.csv": b'a\n5" pipe\n' + b"fine\n" * 20 + b'6" pipe\n'}), split_above=0
-    )
-    assert tuples(parsed, "reason") == [("quoting",)]
+def test_a_cell_may_span_any_number_of_blocks(spark, tmp_path):
+    cell = (b"x" * 1023 + b"\n") * (72 << 10)
+    files = read_landing_folder(spark, write_files(tmp_path, {"essay.csv": b'a,b\n"' + cell + b'",1\n2,3\n'}))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        parsed = csv_files.parse_csv_files(files)
+    assert tuples(parsed.where("reason IS NULL"), "record_no", "length(cells[0])") == [(0, 1), (1, 72 << 20), (2, 1)]
 
 
 def test_a_very_long_cell_is_no_trouble(spark):
@@ -192,7 +194,7 @@ def test_a_large_file_in_a_folder_is_never_held_whole(spark, warehouse, tmp_path
         if how == "batch":
             ingest.ingest_folder(warehouse, folder)
         else:
-            ingestion_feed(warehouse, read_landing_folder(spark, folder, streaming=True)).catch_up()
+            folder_feed(warehouse, folder).catch_up()
     assert warehouse.read(ingest.CSV_RECORDS).count() == count + 1
 
 
@@ -215,3 +217,35 @@ def test_a_typed_table_is_staged_under_safe_names(warehouse):
     )
     assert records(warehouse.read("typed")) == [{"row_no": 1, "net_amount": "1", "net_amount_2": ""}]
     assert tuples(INGESTION_LOG.read(warehouse), "column_count", "loaded_rows") == [(2, 1)]
+
+
+def test_a_typed_table_of_several_partitions_is_numbered_without_gaps(warehouse, any_size):
+    ingest.stage_typed(warehouse, warehouse.spark.range(12, numPartitions=4).where("id NOT BETWEEN 2 AND 6"), "typed")
+    assert tuples(warehouse.read("typed")) == list(enumerate(["0", "1", "7", "8", "9", "10", "11"], 1))
+
+
+def test_hidden_and_empty_files_are_accounted_for(warehouse, tmp_path):
+    one_row = b"x\n1\n"
+    contents = {".c.csv": one_row, "_b.csv": one_row, "_in/d.xlsx": GAPPY_WORKBOOK, "a.csv": one_row, "e.csv": b""}
+    folder = write_files(tmp_path / "landing", contents)
+    listed = tuples(inventory(read_landing_folder(warehouse.spark, folder)), "file_path", "size_bytes")
+    assert listed == [(name, len(content)) for name, content in contents.items()]
+    report = tuples(ingest.ingest_folder(warehouse, folder), "file_path", "reason", "loaded_rows")
+    assert [row[1:] for row in report] == [(None, 1), (None, 1), (None, 5), (None, 1), ("no_header", None)]
+
+
+def test_no_flipped_bit_in_a_workbook_stops_the_others(spark):
+    # Every byte of a workbook is corrupted on purpose, in three ways. One turns "stored" into "bzip2".
+    sound = WORKBOOKS["plain.xlsx"]
+    flips = ((at, bits) for at in range(len(sound)) for bits in (12, 14, 128))
+    damaged = {f"{at} {bits}.xlsx": sound[:at] + bytes([sound[at] ^ bits]) + sound[at + 1 :] for at, bits in flips}
+    verdicts = dict(tuples(list_sheets(files_of(spark, {"sound.xlsx": sound, **damaged})), "file_path", "status"))
+    assert verdicts.pop("sound.xlsx") == "ok"
+    assert verdicts.keys() == damaged.keys() and set(verdicts.values()) == {"ok", "unreadable"}
+
+
+def test_a_sheet_is_chosen_by_number_and_an_unknown_one_is_refused_with_the_names(warehouse, tmp_path):
+    path = write_files(tmp_path, {"book.xlsx": GAPPY_WORKBOOK}) + "/book.xlsx"
+    assert ingest.ingest_extract(warehouse, path, sheet="2")["column_names"] == ["cover"]
+    with pytest.raises(Rejected, match="unknown sheet .the sheets are 'Tab1', 'Tab2'"):
+        ingest.ingest_extract(warehouse, path, sheet="Tab3")

@@ -11,11 +11,12 @@ from mapflow.jobs.chain import rehearse, run_chain
 from mapflow.jobs.deliveries import load_deliveries
 from mapflow.jobs.load import load
 from mapflow.jobs.logs import RUN_LOG, latest_per_mapping
+from mapflow.jobs.replay import replay
 from mapflow.jobs.runs import Run, quarantine_table
 from mapflow.jobs.validate import validate
 from mapflow.operators import partitioning
 from mapflow.plans.binding import Plan, bind
-from mapflow.plans.mapping import Mapping, Rule, TargetColumn
+from mapflow.plans.mapping import Check, Figure, Mapping, Rule, TargetColumn
 from mapflow.sources.warehouse import Area
 from tests.shop import CUSTOMERS, ORDER_SCHEMA, ORDERS, stage_orders
 from tests.support import frame, put, tuples
@@ -251,3 +252,74 @@ def test_a_merge_leaves_the_loads_it_does_not_affect_where_they_are(shop, job):
     assert unaffected in table.snapshot().parts and affected not in table.snapshot().parts
     assert tuples(table.read(), "code", "amount") == [(None, 3), ("a", 1), ("b", 9)]
     assert tuples(RUN_LOG.read(shop), "target_rows") == [(3,)]
+
+
+@pytest.mark.parametrize("job", [merge.upsert, merge.repair], ids=["upsert", "repair"])
+def test_one_changed_row_rewrites_one_file_and_no_change_rewrites_none(shop, job):
+    ids = shop.spark.range(1, 41, numPartitions=4)
+    held = ids.selectExpr("id AS order_id", "string(id) AS code", "1L AS customer_id", "1::decimal(9,2) AS amount")
+    held.write.parquet(f"{shop.root}/orders.parquet")
+    stage_orders(shop, *((str(no), "Ann", "2" if no == 17 else "1") for no in range(1, 41)))
+    before = set(shop.read("orders").inputFiles())
+    job(shop, ORDERS)
+    after = set(shop.read("orders").inputFiles())
+    assert (len(before), len(before - after)) == (4, 1)
+    assert tuples(shop.read("orders"), "order_id", "amount") == [(no, 1 + (no == 17)) for no in range(1, 41)]
+    job(shop, ORDERS)
+    assert set(shop.read("orders").inputFiles()) == after
+    assert tuples(RUN_LOG.read(shop), "status") == [("PASS",)] * 2
+
+
+def test_a_partitioned_target_keeps_its_partition_column_through_a_merge(shop):
+    held = frame(shop.spark, ORDERS.target_schema, [(1, "a", 1, 1), (2, "b", 1, 1)])
+    held.write.partitionBy("code").parquet(f"{shop.root}/orders.parquet")
+    stage_orders(shop, ("a", "Ann", "5"))
+    merge.upsert(shop, ORDERS)
+    assert tuples(shop.read("orders"), "code", "amount") == [("a", 5), ("b", 1)]
+
+
+def test_a_merge_that_sets_rows_aside_is_logged_as_a_failure(drifted):
+    for job in (merge.insert_missing, merge.upsert, merge.repair):
+        job(drifted, ORDERS)
+    merge.replace_by_parent(drifted, ORDERS, "customer_id")
+    assert tuples(RUN_LOG.read(drifted), "status", "message LIKE '%row(s) set aside'") == [("FAIL", True)] * 4
+
+
+def test_staging_tables_never_take_the_place_of_their_namesakes(shop):
+    frame(shop.spark, ORDERS.target_schema, [(7, "old", 1, 1)]).write.parquet(f"{shop.root}/orders.parquet")
+    put(shop, "orders", ORDER_SCHEMA, [(1, "a", "Bo", "2")])
+    put(shop, "customers", "row_no bigint, name string, customer_id string", [(1, "Bo", "99")])
+    check = Check("one was there", Figure("COUNT", "staging.orders"), Figure("COUNT", "orders"))
+    mapping = replace(ORDERS, source_table="orders", checks=(check,))
+    assert load(shop, mapping).status == "PASS"
+    assert tuples(shop.read("orders")) == [(7, "old", 1, 1), (8, "a", 2, 2)]
+    assert shop.table_names() == ["customers", "staging.customers", "orders", "staging.orders", "stg_customers"]
+    checked = tuples(validate(shop, mapping, "code = 'a'").evidence["aggregates"], "layer", "check_no", "variance")
+    assert checked == [("declared", 1, -1), ("derived", 1, 0), ("derived", 2, 0)]
+
+    from_staging = mapping.revised(lambda rule: replace(rule, lookup_table="staging.customers"), "customer_id")
+    assert tuples(rehearse(shop, [from_staging]).warehouse.read("orders")) == [(1, "a", 99, 2)]
+    assert load(shop.branch("no master", without=["customers"]), mapping).record["lookup_failures"] == 1
+    with pytest.raises(Rejected, match="target in staging"):
+        load(shop, replace(mapping, target_table="staging.orders"))
+
+
+def test_held_rows_are_released_once_even_if_a_pass_is_stopped(shop, monkeypatch):
+    stage_orders(shop, ("a", "Cy", "1"), ("b", "Ann", "1"), ("c", "Di", "1"))
+    assert tuples(replay(shop, ORDERS, "go"), "customer", "error_kind") == [("Cy", "lookup"), ("Di", "lookup")]
+
+    def add_customers(*names):
+        put(shop, "stg_customers", "row_no bigint, name string", enumerate(names))
+        return tuples(merge.insert_missing(shop, CUSTOMERS, looked_up_by="name"), "customer_id", "name")
+
+    def stop(*args, **options):
+        raise InterruptedError
+
+    assert add_customers("ANN", "CY", "cy") == [(3, "CY")]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Run, "log", stop)
+        replay(shop, ORDERS, "go")
+    add_customers("Di")
+    assert tuples(replay(shop, ORDERS, "go"), "customer") == [("Di",)]
+    assert replay(shop, ORDERS, "go").isEmpty() and replay(shop, ORDERS, "go").isEmpty()
+    assert tuples(shop.read("orders"), "order_id", "code", "customer_id") == [(1, "b", 1), (2, "a", 3), (3, "c", 4)]

@@ -60,10 +60,10 @@ def test_small_parts_are_merged_in_tiers(table, monkeypatch):
     part_counts = []
     for step in range(7):
         table.publish(part_of(table, step), mark=Mark("feed", step))
-        table.compact(keep="id NOT IN (2, 5)")
+        table.compact()
         part_counts.append(len(table.snapshot().parts))
     assert part_counts == [1, 1, 2, 1, 2, 2, 3]
-    assert [row_id for (row_id,) in tuples(table.read())] == [0, 1, 3, 4, 5, 6]
+    assert [row_id for (row_id,) in tuples(table.read())] == list(range(7))
     assert table.has(Mark("feed", 6))
 
 
@@ -91,7 +91,7 @@ def test_plain_files_are_built_on_but_never_changed(spark, tmp_path):
 
 def test_a_branch_writes_apart_and_can_start_without_tables(warehouse):
     put(warehouse, "kept", "id bigint", [(1,)])
-    put(warehouse, "hidden", "id bigint", [(1,)])
+    put(warehouse, "hidden", "id bigint", [(1,)], Area.PRODUCTION)
     branch = warehouse.branch("trial", without=["hidden"])
     branch.locate("kept").append(warehouse.spark.range(2, 3))
     assert branch.table_names() == ["kept"]

@@ -49,7 +49,7 @@ def test_a_mapping_without_a_usable_key_is_refused(shop, key, problem):
 
 def test_figures(spark):
     tables = {
-        "many": frame(spark, "n bigint, text string, day date", [(1, "1.5"), (1, "x"), (0, None), (None, "2")]),
+        "many": frame(spark, "n bigint, text string, day date", [(1, "1.5"), (1, " "), (0, None), (None, "2")]),
         "one": frame(spark, "n decimal(20,0)", [(Decimal("9" * 20),)]),
         "none": frame(spark, "n int", []),
     }
@@ -69,3 +69,13 @@ def test_figures(spark):
     checked = tuples(evaluate_checks(spark, checks, tables.get), "check_no", "left_value", "status")
     verdicts = [(value, "PASS" if value is not None and abs(value - 2) <= 1 else "FAIL") for value in expected.values()]
     assert [row[1:] for row in checked] == verdicts
+
+
+def test_no_value_is_skipped_to_reach_a_figure(spark):
+    rows = [(Decimal(5), Decimal(5), 5.0, "5", "5"), (Decimal(10**23), Decimal(10**35), float("nan"), "1e23", "x")]
+    table = frame(spark, "wide decimal(30,0), huge decimal(38,0), nan double, big string, bad string", rows)
+    five = Figure("MIN", "t", "huge")
+    checks = [("m", Check(name, Figure(how, "t", name), five)) for how in ("SUM", "TOTAL") for name in table.columns]
+    evaluated = evaluate_checks(spark, checks, {"t": table}.get)
+    checked = tuples(evaluated, "check_no", "left_value", "right_value", "status")
+    assert [row[1:] for row in checked] == [(10**23 + 5, 5, "FAIL"), *[(None, 5, "FAIL")] * 4] * 2
