@@ -144,3 +144,16 @@ def files_to_production(tables):
             result |= {"inserted_rows": len(rows), "inserted_units": units, "first_transaction_id": next_id}
             next_id += len(rows)
         yield result
+
+
+def workbook_sheets(tables):
+    for file in (file for file in tables["landing_files"] if files.path_parts(file["file_path"])[3] == "xlsx"):
+        names = files.sheet_names(file["file_bytes"])
+        if not names:
+            unknown = dict.fromkeys(("sheet_name", "column_names", "data_rows"))
+            yield {**file, **unknown, "sheet_no": 0, "status": "unreadable"}
+        for place, name in enumerate(names):
+            rows = files.read_workbook(file["file_bytes"], place)
+            header, *body = rows[list(map(any, rows)).index(True) :] if rows else [[]]
+            described = {"column_names": files.distinct_names(header), "data_rows": len(body)}
+            yield {**file, **described, "sheet_no": place + 1, "sheet_name": name, "status": "ok" if rows else "empty"}

@@ -1,9 +1,10 @@
 """What the queries of ``mapflow.queries.loading`` should return."""
 
+from copy import deepcopy
 from itertools import count
 
 from tests.model import migration
-from tests.model.cells import trim
+from tests.model.cells import fold, trim
 from tests.model.migration import grouped, highest_id, in_id_order, mapping_named, run_load
 from tests.model.register import LEDGER, MAIN, good_rows, mapped_rows, problems_of, unloaded
 
@@ -110,3 +111,42 @@ def repair_ledger(tables):
             yield {**loaded, **staged.reported, "change_kind": "update"}
     for no, row in enumerate(sorted(inserts, key=lambda row: row.row_no), highest_id(tables[LEDGER]) + 1):
         yield {"transaction_id": no, **row.reported, "change_kind": "insert"}
+
+
+def load_with_unique_columns(tables):
+    mapping = deepcopy(mapping_named(tables, "shareholders_to_prod"))
+    unconstrained = dict.fromkeys(("is_identity", "is_required", "is_unique"), False)
+    mapping["target_columns"].append({"column_name": "legacy_code", "sql_type": "varchar(20)", **unconstrained})
+    copied = {"target_column": "legacy_code", "rule_type": "DIRECT", "source_column": "holder_id"}
+    mapping["column_rules"].append(dict.fromkeys(mapping["column_rules"][0]) | copied)
+    unique, holders, reported = ("shareholder_name", "holder_reference_number", "legacy_code"), {}, []
+    for row in migration.apply_mapping(tables, mapping):
+        claims = [(name, row.stored[name]) for name in unique if row.stored[name] and not row.error_kind]
+        column, holder = next(((claim[0], holders[claim]) for claim in claims if claim in holders), (None, None))
+        if column:
+            row.error_column, row.error_kind = "(database)", "duplicate"
+        else:
+            holders |= dict.fromkeys(claims, row.row_no)
+        reported.append({**row.reported, "conflict_column": column, "conflict_row_no": holder})
+    status = "FAIL" if any(row["error_kind"] for row in reported) else "PASS"
+    return ({**row, "status": status} for row in reported)
+
+
+def replay_quarantine(tables):
+    tables, trades = {**tables, LEDGER: []}, mapping_named(tables, "transactions_to_prod")
+    quarantined = [row for row in run_load(tables, trades, set_aside=True)["rows"] if row.error_kind]
+    for name, column in (("company_to_prod", "isin"), ("shareholders_to_prod", "shareholder_name")):
+        target = mapping_named(tables, name)["target_table"]
+        master = tables[target] = list(tables[target])
+        for row in good_rows(tables, name):
+            if fold(row.stored[column]) not in {None, *(fold(held[column]) for held in master)}:
+                master.append({next(iter(master[0])): highest_id(master) + 1, **row.stored})
+    new_ids = count(len(tables[LEDGER]) + 1)
+    for before, row in zip(quarantined, migration.apply_mapping(tables, trades, [row.source for row in quarantined])):
+        yield {
+            **row.reported,
+            "outcome": "held" if row.error_kind else "released",
+            "transaction_id": None if row.error_kind else next(new_ids),
+            "original_column": before.error_column,
+            "original_kind": before.error_kind,
+        }

@@ -3,7 +3,7 @@
 from collections import Counter
 
 from tests.model import migration
-from tests.model.cells import fold, total
+from tests.model.cells import fold, render, total
 from tests.model.migration import grouped, mapping_named, run_load, run_validation
 from tests.model.register import LEDGER, MAIN, expected_rows, problems_of, unloaded
 
@@ -117,3 +117,24 @@ def row_pairing(tables):
             outcome = "missing" if wanted else "orphan"
         ids = {"row_no": wanted and wanted.row_no, "transaction_id": found and found["transaction_id"]}
         yield dict(zip(key, values), occurrence=no, outcome=outcome, **ids)
+
+
+def validation_signoff(tables):
+    mapping = {**mapping_named(tables, "corporate_actions_to_prod"), "target_table": "prod_corporate_actions"}
+    rows = {row.row_no: row for row in migration.apply_mapping(tables, mapping)}
+    sources = {rule["target_column"]: rule["source_column"] for rule in mapping["column_rules"]}
+    blank = dict.fromkeys(("item", "key_text", "row_no", "corporate_action_id", "expected", "actual", "note"))
+    for each in migration.list_findings(tables, mapping):
+        line = {**blank, **each, "section": each["finding"], "item": each["column_name"]}
+        if each["finding"] == "error":
+            row = rows[each["row_no"]]
+            yield {**line, "note": row.error_kind, "actual": row.source[sources[row.error_column]]}
+        elif each["finding"] != "matched":
+            yield {**line, "corporate_action_id": each["target_id"]}
+    for check in migration.derived_checks(tables, mapping):
+        figures = {"expected": render(check["left_value"]), "actual": render(check["right_value"])}
+        yield {**blank, **figures, "section": "aggregate", "item": check["check_label"], "note": check["status"]}
+    coverage = dict.fromkeys(sources, "compared")
+    coverage |= {"corporate_action_id": "no validation required", "action_code": "identifying key"}
+    yield from ({**blank, "section": "coverage", "item": name, "note": note} for name, note in coverage.items())
+    yield {**blank, "section": "verdict", "note": run_validation(tables, mapping)["status"]}

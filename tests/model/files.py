@@ -76,12 +76,20 @@ def read_csv(content):
     return Csv("ragged") if len(set(map(len, records))) > 1 else Csv(None, records[0], records[1:])
 
 
-def read_workbook(content):
-    """The first sheet as rows of text, for workbooks that use only the built-in date styles."""
+def sheet_names(content):
+    """A workbook's sheets in tab order; none if it is unreadable."""
     try:
-        archive = ZipFile(io.BytesIO(content))
+        book = minidom.parseString(ZipFile(io.BytesIO(content)).read("xl/workbook.xml"))
     except BadZipFile:
         return []
+    return [sheet.getAttribute("name") for sheet in book.getElementsByTagName("sheet")]
+
+
+def read_workbook(content, place=0):
+    """A sheet as rows of text, for workbooks that use only the built-in date styles."""
+    if not sheet_names(content):
+        return []
+    archive = ZipFile(io.BytesIO(content))
 
     def elements(part, tag):
         return minidom.parseString(archive.read(f"xl/{part}")).getElementsByTagName(tag)
@@ -96,7 +104,7 @@ def read_workbook(content):
     strings = [text_in(item, "t") for item in elements("sharedStrings.xml", "si")]
     formats = [int(style.getAttribute("numFmtId")) for style in elements("styles.xml", "cellXfs")[0].childNodes]
     grid = {}
-    for cell in elements(links[elements("workbook.xml", "sheet")[0].getAttribute("r:id")], "c"):
+    for cell in elements(links[elements("workbook.xml", "sheet")[place].getAttribute("r:id")], "c"):
         kind, value = cell.getAttribute("t"), text_in(cell, "v")
         if kind == "inlineStr" or not value:
             value = text_in(cell, "t")

@@ -21,6 +21,7 @@ TABLES = (
     "shareholder_master",
     "share_registry_transactions",
     "holdings",
+    "prod_corporate_actions",
     "ref_codes",
     "mapping_registry",
     "events",
@@ -50,10 +51,19 @@ def tuples(frame, *expressions):
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(actual, expected):
-    """Compare lists of dicts as multisets, on the fields of ``actual``. Floats agree to 12 digits."""
+def assert_schema(rows, expected):
+    """The frame has exactly the given columns, in that order and of those types."""
+    assert rows.schema.simpleString() == as_schema(expected).simpleString()
+
+
+def assert_same_rows(actual, expected, columns=None):
+    """Compare lists of dicts as multisets. Floats agree to 12 digits.
+
+    The actual rows must have exactly the given ``columns``, which by default are all that the expected rows have.
+    """
     expected = list(expected)
-    names = list(actual[0]) if actual else []
+    names = list(columns or (expected[0] if expected else ()))
+    assert all(set(row) == set(names) for row in actual), f"expected the columns {names}"
 
     def comparable(value):
         if isinstance(value, float):
