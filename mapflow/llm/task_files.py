@@ -6,16 +6,14 @@ Spark commits like any table, lists the files that count, so a retried or lost t
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapflow.sources.direct_files import resolve
 from mapflow.sources.storage import file_system, without_globs
 
 MANIFEST = "manifest"
@@ -40,12 +38,12 @@ def create_task_file(folder: str, suffix: str) -> TaskFile:
     """Open the file of the running task. Its number is that of the task's partition."""
     task = TaskContext.get()
     name = f"{task.partitionId():06d}-{task.taskAttemptId()}{suffix}"
-    fs, path = _resolve(f"{folder}/{name}")
+    fs, path = resolve(f"{folder}/{name}")
     return TaskFile(task.partitionId(), name, fs.open_output_stream(path, compression=None, buffer_size=1 << 20))
 
 
 def open_file(path: str) -> pa.NativeFile:
-    fs, inner_path = _resolve(path)
+    fs, inner_path = resolve(path)
     return fs.open_input_file(inner_path)
 
 
@@ -54,8 +52,3 @@ def listed_files(spark: SparkSession, folder: str) -> DataFrame:
     folder = file_system(spark, folder).existing(folder)
     files = spark.read.parquet(without_globs(f"{folder}/{MANIFEST}"))
     return files.withColumn("path", F.concat(F.lit(f"{folder}/"), "name")).repartition(max(1, files.count()))
-
-
-def _resolve(path: str) -> tuple[FileSystem, str]:
-    """Arrow's view of an absolute Hadoop path, which is not percent-encoded and has its own scheme for S3."""
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@"))
