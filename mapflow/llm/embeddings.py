@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,10 @@ class _Cosine(Similarity):
     quantiser: Quantiser
     threshold: float
 
+    @property
+    def core_threshold(self) -> float:
+        return math.cos(math.acos(self.threshold) / 2)
+
     def sketch(self, values: Sequence[np.ndarray | None]) -> list[Sketch | None]:
         vectors = [vector for vector in values if vector is not None]
         keys, codes = self.quantiser.encode(_unit_rows(vectors, len(self.quantiser.centre)))
@@ -39,9 +44,9 @@ class _Cosine(Similarity):
             distances += np.bitwise_count(of_left[:, None] ^ of_right)
         return distances <= self.quantiser.radius
 
-    def verify(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+    def compare(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         near, far = _rescaled(as_matrix(left)), _rescaled(as_matrix(right))
-        return near @ far.T / np.outer(np.linalg.norm(near, axis=1), np.linalg.norm(far, axis=1)) >= self.threshold
+        return near @ far.T / np.outer(np.linalg.norm(near, axis=1), np.linalg.norm(far, axis=1))
 
 
 def link_embeddings(

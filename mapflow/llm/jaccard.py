@@ -56,6 +56,10 @@ class Jaccard(Similarity):
                     return bands, rows
         return None
 
+    @property
+    def core_threshold(self) -> float:
+        return (1 + self.threshold) / 2
+
     def ngram_sets(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The 64-bit hashes of all the different n-grams of each text."""
         return [self._ngram_set(text).view(np.int64) for text in texts]
@@ -66,10 +70,10 @@ class Jaccard(Similarity):
     def payload(self, spark: SparkSession, value: Column) -> Column:
         return batch_function(spark, self.ngram_sets, "array<bigint>")(value)
 
-    def verify(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+    def compare(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         shared = _intersection_sizes(left, right)
         sizes = left.value_lengths().to_numpy()[:, None] + right.value_lengths().to_numpy()
-        return shared / (sizes - shared) >= self.threshold
+        return shared / (sizes - shared)
 
     def _ngram_set(self, text: str) -> np.ndarray:
         words = word_hashes(text)

@@ -7,12 +7,16 @@
 4. Tiles are first screened on keys alone. Only the nodes that still have a candidate there are sent their
    full values, so a value travels a few times and not once for every table.
 5. A tile returns one row for each linked node: its number of links, and a node of its component in that tile.
+
+A bucket of several slices is mostly a large group of near copies. Those of its nodes that lie within half the
+allowed distance of a central one are a *core*: by the triangle inequality they are all linked to each other.
+Their links are counted and not sought, so such a group costs one comparison for each member.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -21,8 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapflow.frames import union_all
+from mapflow.functions.columns import null
 from mapflow.llm.text import fingerprint
-from mapflow.llm.workers import as_matrix, batch_function, map_groups
+from mapflow.llm.workers import as_matrix, batch_function, map_batches, map_groups
 from mapflow.operators.clusters import connected_components, lowest_connected
 from mapflow.operators.partitioning import join_lookup
 from mapflow.sources.scratch import materialize
@@ -32,8 +38,11 @@ SLICE_NODES = 1024
 SLICE_ELEMENTS = 1 << 20
 
 _SKETCH = "size bigint, keys array<bigint>, code array<bigint>"
-_TILE = ("table", "key", "low", "high")
+_BUCKET = ("table", "key")
+_TILE = (*_BUCKET, "low", "high")
 _TALLY = "node binary, links bigint, other binary"
+# Keeps rounding from admitting a node to a core.
+_CORE_MARGIN = 1e-9
 
 
 class Sketch(NamedTuple):
@@ -45,7 +54,14 @@ class Sketch(NamedTuple):
 
 
 class Similarity(ABC):
-    """How to find and to confirm links between values."""
+    """How to find links between values. Two are linked if their similarity is ``threshold`` or more."""
+
+    threshold: float
+
+    @property
+    @abstractmethod
+    def core_threshold(self) -> float:
+        """Two values that are both more similar than this to a third are linked."""
 
     @abstractmethod
     def sketch(self, values: Sequence) -> list[Sketch | None]:
@@ -60,8 +76,8 @@ class Similarity(ABC):
         return value
 
     @abstractmethod
-    def verify(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """Which pairs of payloads are linked."""
+    def compare(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        """The exact similarity of each left payload to each right one."""
 
 
 class Classes(NamedTuple):
@@ -94,35 +110,105 @@ def link_classes(rows: DataFrame, similarity: Similarity) -> Classes:
         .select("node", "id", "copies", "sketch.*")
     ).rows
 
-    tiles = _tiles(nodes)
+    def with_payloads(wanted: DataFrame) -> DataFrame:
+        distinct = materialize(wanted.select("node").distinct()).rows
+        values = join_lookup(rows, distinct, ["node"], "id", "inner", key_rows=members).dropDuplicates(["node"])
+        payloads = values.select("node", similarity.payload(rows.sparkSession, F.col("value")).alias("payload"))
+        return wanted.join(payloads.hint("merge"), "node")
+
+    entries, has_crowds = _shared_buckets(nodes)
+    if has_crowds:
+        crowds = materialize(entries.where("slices > 1")).rows
+        cores = materialize(_cores(crowds, with_payloads, similarity)).rows
+        entries = union_all([entries.where("slices = 1"), _sliced_around_cores(crowds, cores)])
+        tiles, counted = _tiles(entries, nodes.join(cores, "node", "left")), [_core_tallies(cores, nodes)]
+    else:
+        tiles, counted = _tiles(entries, nodes.withColumn("core", null("binary"))), []
+
     contenders = materialize(map_groups(tiles, _TILE, partial(_contenders, similarity), tiles.schema)).rows
-    wanted = materialize(contenders.select("node").distinct()).rows
-    values = join_lookup(rows, wanted, ["node"], "id", "inner", key_rows=members).dropDuplicates(["node"])
-    payloads = values.select("node", similarity.payload(rows.sparkSession, F.col("value")).alias("payload"))
-    loaded = contenders.join(payloads.hint("merge"), "node")
-    tallies = materialize(map_groups(loaded, _TILE, partial(_tally, similarity), _TALLY)).rows
+    found = map_groups(with_payloads(contenders), _TILE, partial(_tally, similarity), _TALLY)
+    tallies = materialize(union_all([found, *counted])).rows
     return Classes(members.select("id", "node"), _linked_nodes(nodes, tallies))
 
 
-def _tiles(nodes: DataFrame) -> DataFrame:
-    """Each node once for every tile that it is in. Buckets of one node, which nearly all are, have no tile."""
-    entries = nodes.select("node", "size", F.posexplode("keys").alias("table", "key"))
-    load = F.sum(F.greatest("size", F.lit(SLICE_ELEMENTS // SLICE_NODES)))
-    buckets = entries.groupBy("table", "key").agg(F.count("*").alias("nodes"), load.alias("load"))
-    slices = F.least("nodes", F.ceil(F.col("load") / SLICE_ELEMENTS)).cast("int").alias("slices")
-    shared = materialize(buckets.where("nodes > 1").select("table", "key", slices)).rows
+def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, bool]:
+    """The entries of nodes in buckets that they don't have to themselves, and whether any needs several slices.
+
+    An entry lies in one ``slice`` of its bucket, and is to be compared with the first so many ``slices``.
+    """
+    load = F.greatest("size", F.lit(SLICE_ELEMENTS // SLICE_NODES)).alias("load")
+    entries = nodes.select("node", load, F.posexplode("keys").alias(*_BUCKET))
+    buckets = entries.groupBy(*_BUCKET).agg(F.count("*").alias("nodes"), _slices_for(F.sum("load")).alias("slices"))
+    shared = materialize(buckets.where("nodes > 1").drop("nodes"), crowded=F.count_if(F.col("slices") > 1))
+    entries = join_lookup(entries, shared.rows, _BUCKET, "node", "inner")
+    return entries.withColumn("slice", _dealt_among(F.col("slices"))), shared.metrics["crowded"] > 0
+
+
+def _cores(crowds: DataFrame, with_payloads: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
+    """Each ``node`` that is close enough to the most central node of its crowded buckets, with that as its ``core``."""
+
+    def close_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = (batch.slice(no, 1) for no in range(len(batch)))
+            closeness = np.array([similarity.compare(row["payload"], row["centre"]).item() for row in rows])
+            yield batch.select(["node", "core"]).filter(closeness > similarity.core_threshold + _CORE_MARGIN)
+
+    # The nearer a node is to the middle of its group, the more often it is in the group's main bucket.
+    standings = crowds.groupBy("node").agg(F.struct(F.sum("slices").alias("company"), "node").alias("standing"))
+    bests = materialize(crowds.join(standings, "node").groupBy(*_BUCKET).agg(F.max("standing").alias("best"))).rows
+    choices = join_lookup(crowds, bests, _BUCKET, "node").groupBy("node").agg(F.max("best")["node"].alias("core"))
+    loaded = materialize(with_payloads(materialize(choices).rows)).rows
+    centres = loaded.selectExpr("node AS core", "payload AS centre").join(loaded.select("core").distinct(), "core")
+    paired = join_lookup(loaded, materialize(centres).rows, ["core"], "node")
+    return map_batches(paired, close_enough, "node binary, core binary")
+
+
+def _sliced_around_cores(crowds: DataFrame, cores: DataFrame) -> DataFrame:
+    """Put each bucket's largest core into slices of its own, behind the others, which alone it must face."""
+    entries = crowds.join(cores, "node", "left")
+    loads = entries.groupBy(*_BUCKET, "core").agg(F.sum("load").alias("load"))
+    largest = F.max(F.when(F.isnotnull("core"), F.struct("load", "core")))
+    core_load = F.zeroifnull(largest["load"])
+    layouts = loads.groupBy(*_BUCKET).agg(
+        largest["core"].alias("largest"),
+        _slices_for(F.sum("load") - core_load).alias("outer"),
+        _slices_for(core_load).alias("inner"),
+    )
+    is_inner, inner, outer = F.col("core") == F.col("largest"), F.col("inner"), F.col("outer")
+    places = {
+        "slice": F.when(is_inner, outer + _dealt_among(inner)).otherwise(_dealt_among(outer)),
+        "slices": F.when(is_inner, outer).otherwise(outer + inner),
+    }
+    placed = join_lookup(entries, materialize(layouts.where(outer > 0)).rows, _BUCKET, "node", "inner")
+    return placed.withColumns(places).select(*crowds.columns)
+
+
+def _core_tallies(cores: DataFrame, nodes: DataFrame) -> DataFrame:
+    members = materialize(cores.join(nodes.select("node", "copies"), "node")).rows
+    totals = members.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("other"))
+    return join_lookup(members, totals, ["core"], "node").selectExpr("node", "total - copies AS links", "other")
+
+
+def _tiles(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node once for every tile that it is in."""
     return (
-        join_lookup(entries.drop("size"), shared, ["table", "key"], "node", "inner")
-        .join(nodes.hint("merge"), "node")
-        .withColumn("slice", F.pmod(F.hash("node"), F.col("slices")))
+        entries.join(nodes.hint("merge"), "node")
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumns({"low": F.least("slice", "facing"), "high": F.greatest("slice", "facing")})
-        .select(*_TILE, "slice", "node", "copies", "keys", "code")
+        .select(*_TILE, "slice", "node", "copies", "keys", "code", "core")
     )
 
 
+def _slices_for(load: Column) -> Column:
+    return F.ceil(load / SLICE_ELEMENTS).cast("int")
+
+
+def _dealt_among(slices: Column) -> Column:
+    return F.pmod(F.hash("node"), slices)
+
+
 class _Candidates(NamedTuple):
-    """The places of a tile's two sides, which may be the same, and the pairs between them, each listed once."""
+    """The places of a tile's two sides, which may be the same, and the pairs that are this tile's to judge."""
 
     left: np.ndarray
     right: np.ndarray
@@ -134,6 +220,9 @@ class _Candidates(NamedTuple):
         slices, codes = tile["slice"].to_numpy(), tile["code"]
         left, right = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
         pairs = (left[:, None] < right) | (low != high)
+        if tile["core"].null_count < len(tile):
+            cores = tile["core"].dictionary_encode().indices.fill_null(-1).to_numpy()
+            pairs &= (cores[left, None] != cores[right]) | (cores[right] < 0)
         for earlier in as_matrix(tile["keys"]).T[:table]:
             pairs &= earlier[left, None] != earlier[right]
             if not pairs.any():
@@ -150,7 +239,8 @@ def _contenders(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
 
 def _tally(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
     left, right, pairs = _Candidates.of(similarity, tile)
-    linked = pairs & similarity.verify(tile["payload"].take(left), tile["payload"].take(right))
+    payloads = tile["payload"]
+    linked = pairs & (similarity.compare(payloads.take(left), payloads.take(right)) >= similarity.threshold)
     copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     links[left] += linked @ copies[right]
     links[right] += copies[left] @ linked

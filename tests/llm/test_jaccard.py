@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from mapflow.llm import links
 from mapflow.llm.jaccard import Jaccard, drop_near_duplicates, jaccard_join
 from tests.llm.corpus import DOCS, classes_of, documents, prose, with_clashing_columns
 from tests.support import frame, tuples
@@ -45,7 +46,7 @@ def test_bands_agree_as_often_as_theory_says():
 
 
 def test_a_hot_group_a_chain_and_the_threshold_agree_with_brute_force(spark, tiny_slices):
-    chance, base, ribbon = random.Random(8), prose(0, 90).split(), prose(1, 300).split()
+    chance, base, ribbon = random.Random(8), prose(0, 120).split(), prose(1, 300).split()
 
     def variant(edits):
         words = list(base)
@@ -54,7 +55,7 @@ def test_a_hot_group_a_chain_and_the_threshold_agree_with_brute_force(spark, tin
         return " ".join(words)
 
     exactly_four_fifths = [" ".join(f"w{no}" for no in range(length)) for length in (24, 20, 16)]
-    texts = [variant(no % 3) for no in range(60)] + [" ".join(ribbon[at : at + 100]) for at in range(0, 200, 8)]
+    texts = [variant(no % 4) for no in range(60)] + [" ".join(ribbon[at : at + 100]) for at in range(0, 200, 8)]
     texts += exactly_four_fifths + [prose(no, 40) for no in range(10, 40)]
     chance.shuffle(texts)
     sets = list(map(five_word_runs, texts))
@@ -62,6 +63,19 @@ def test_a_hot_group_a_chain_and_the_threshold_agree_with_brute_force(spark, tin
     assert tuples(jaccard_join(documents(spark, texts)), "doc_id", "n_links", "class_id") == expected
 
 
+def test_a_tight_group_of_near_copies_is_counted_and_not_compared(spark, monkeypatch):
+    tile_rows, map_groups = [], links.map_groups
+
+    def counting(rows, *arguments):
+        tile_rows.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(links, "map_groups", counting)
+    docs = spark.range(5000).selectExpr("id AS doc_id", f"concat('{prose(0, 200)} ', id) AS text")
+    assert tuples(jaccard_join(docs).select("n_links", "class_id").distinct()) == [(4999, 0)]
+    assert sum(tile_rows) < 5000
+
+
 def test_odd_rows(spark):
     assert tuples(jaccard_join(with_clashing_columns(frame(spark, DOCS, ODD_ROWS), "class_id"))) == [
         (None, 0, None, True),
