@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import base64
-from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import batched
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import regex
@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 
 from mapflow.functions.columns import col
 from mapflow.llm.text import whole_text
-from mapflow.llm.transducer import REPLACEMENT, Transducer, feed_utf8
+from mapflow.llm.transducer import REPLACEMENT, Tokens, Transducer, feed_utf8
 from mapflow.llm.workers import Memo, batch_function
 
 # The pattern by which the public 50k byte-level vocabularies cut text into pieces. No token spans two pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MAX_REMEMBERED = 1 << 19
+_MAX_REMEMBERED = 1 << 20
 _LONGEST_REMEMBERED = 64
 _LONG_TEXT = 1 << 18
 _TOKENS_AT_ONCE = 1 << 16
@@ -37,7 +37,8 @@ class Encoder:
         self._remembered = Memo(self._encode_piece, _MAX_REMEMBERED)
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
-        return [np.frombuffer(b"".join(map(self._encode_pieces, self._split(text))), np.int32) for text in texts]
+        encoded = ("".join(map(self._encode_pieces, self._split(text))) for text in texts)
+        return [np.frombuffer(tokens.encode("utf-32-le", "surrogatepass"), "<i4") for tokens in encoded]
 
     def _split(self, text: str) -> Iterable[Sequence[str]]:
         """A text's pieces in lots, so that a long text never has all of them in memory."""
@@ -45,12 +46,12 @@ class Encoder:
             return [self._pattern.findall(text)]
         return batched((match[0] for match in self._pattern.finditer(text)), _TOKENS_AT_ONCE)
 
-    def _encode_pieces(self, pieces: Sequence[str]) -> bytes:
+    def _encode_pieces(self, pieces: Sequence[str]) -> Tokens:
         known = self._remembered
-        return b"".join([known[p] if len(p) <= _LONGEST_REMEMBERED else self._encode_piece(p) for p in pieces])
+        return "".join([known[p] if len(p) <= _LONGEST_REMEMBERED else self._encode_piece(p) for p in pieces])
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return array("i", self._transducer.encode(piece.encode())).tobytes()
+    def _encode_piece(self, piece: str) -> Tokens:
+        return self._transducer.encode(piece.encode())
 
 
 class Decoder:
@@ -58,15 +59,15 @@ class Decoder:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._spellings = {rank: token for token, rank in ranks.items()}
-        self._moves = Memo(self._move, _MAX_REMEMBERED)
+        self._between_characters = Memo(partial(self._move, b""), _MAX_REMEMBERED)
 
     def stream(self, chunks: Iterable[Iterable[int]]) -> Iterator[str]:
         """For each chunk of ids, the characters that it completes; and U+FFFD if the last leaves one unfinished."""
-        pending, moves = b"", self._moves
+        pending, moves = b"", self._between_characters
         for chunk in chunks:
             finished = []
             for token in chunk:
-                characters, pending = moves[pending, token]
+                characters, pending = self._move(pending, token) if pending else moves[token]
                 finished.append(characters)
             yield "".join(finished)
         if pending:
@@ -75,11 +76,19 @@ class Decoder:
     def decode(self, rows: Sequence[np.ndarray | None]) -> list[str]:
         return ["" if ids is None else "".join(self.stream(_chunks(ids))) for ids in rows]
 
-    def _move(self, key: tuple[bytes, int]) -> tuple[str, bytes]:
-        pending, token = key
+    def _move(self, pending: bytes, token: int) -> tuple[str, bytes]:
         return feed_utf8(pending, self._spellings.get(token, REPLACEMENT.encode()))
 
 
+class _Codec(NamedTuple):
+    encoder: Encoder
+    decoder: Decoder
+
+    def round_trip(self, texts: Sequence[str]) -> list[tuple[bytes, str]]:
+        encoded = self.encoder.encode(texts)
+        return [(ids.tobytes(), decoded) for ids, decoded in zip(encoded, self.decoder.decode(encoded))]
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
     """Add ``token_ids``: each whole text encoded by the rank file, every match of the pattern by itself.
 
@@ -100,6 +109,17 @@ def decode_tokens(rows: DataFrame, ranks_path: str, ids: str = "token_ids") -> D
     return rows.withColumn("decoded", decode(col(ids)))
 
 
+def round_trip_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
+    """:func:`encode_texts` and :func:`decode_tokens` in one Python worker, to prove an encoding as it is made.
+
+    Adds ``packed_ids``, the ids as little-endian 32-bit integers, and ``decoded``.
+    """
+    content = Path(ranks_path).read_bytes()
+    codec = _Codec(_encoder(content, pattern), Decoder(parse_ranks(content)))
+    result = batch_function(docs.sparkSession, codec.round_trip, "packed_ids binary, decoded string")(whole_text(text))
+    return docs.withColumns({"packed_ids": result["packed_ids"], "decoded": result["decoded"]})
+
+
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """A ``.tiktoken`` file: on each line a token in Base64 and its rank, which is also its id."""
     lines = (line.split() for line in content.splitlines() if line.strip())

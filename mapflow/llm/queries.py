@@ -7,15 +7,12 @@ writes go to scratch space and last as long as the application.
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapflow.llm.bpe import decode_tokens, encode_texts
+from mapflow.llm.bpe import round_trip_texts
 from mapflow.llm.capture_index import index_archives
 from mapflow.llm.decontamination import find_leaks
 from mapflow.llm.embeddings import link_embeddings
@@ -26,7 +23,6 @@ from mapflow.llm.ordinal import OrdinalModel
 from mapflow.llm.quality import fit_quality, score_quality
 from mapflow.llm.token_files import read_token_files, write_token_files
 from mapflow.llm.warc import write_archives
-from mapflow.llm.workers import batch_function
 from mapflow.operators.partitioning import spread
 from mapflow.sources.scratch import scratch_path
 from mapflow.sources.storage import without_globs
@@ -71,12 +67,10 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded text."""
-    ranks = vocabulary_path(BYTE_RANKS)
-    decoded = decode_tokens(encode_texts(_documents(spark, folder), ranks), ranks)
-    return decoded.select(
+    return round_trip_texts(_documents(spark, folder), vocabulary_path(BYTE_RANKS)).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        batch_function(spark, _id_digests, "string")(F.col("token_ids")).alias("ids_sha256"),
+        F.floor(F.length("packed_ids") / 4).alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -121,7 +115,3 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"), "doc_id")
-
-
-def _id_digests(rows: Sequence[np.ndarray]) -> list[str]:
-    return [hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest() for ids in rows]

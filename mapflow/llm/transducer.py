@@ -9,13 +9,12 @@ BPE tokenization DFA", 2024). That machine is far too large to build, so its mov
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 from math import inf
-from os.path import commonprefix
-from typing import NamedTuple
 
-# The moves of the transducer that one process remembers; about 60 MB.
-MAX_MOVES = 1 << 17
+# The moves of the transducer that one process remembers; about 130 MB.
+MAX_MOVES = 1 << 19
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 _BYTES = [bytes([value]) for value in range(256)]
@@ -24,82 +23,87 @@ _SECOND_BYTES = {0xE0: range(0xA0, 0xC0), 0xED: range(0x80, 0xA0), 0xF0: range(0
 _CONTINUATIONS = range(0x80, 0xC0)
 _LEADS = range(0xC2, 0xF5)
 
-Tokens = tuple[int, ...]
+# Token ids are held as the code points of a string, which is compact and quick to join and compare.
+Tokens = str
+# The ways to see the bytes that are read but not yet emitted, as whole tokens and the start of one.
+# The last guess has no started token, so it is the right one if the input ends here.
+State = tuple[tuple[Tokens, bytes], ...]
 
-
-class State(NamedTuple):
-    """The bytes that are read but not yet emitted, and the ways to see them as whole tokens and the start of one.
-
-    The guesses follow from the bytes. The last has no started token, so it is right if the input ends here.
-    """
-
-    pending: bytes = b""
-    guesses: tuple[tuple[Tokens, bytes], ...] = (((), b""),)
-
-    @property
-    def final_tokens(self) -> Tokens:
-        return self.guesses[-1][0]
-
-
-START = State()
+START: State = (("", b""),)
 
 
 class Transducer:
     """Turns bytes into the tokens that merging the pair of lowest rank, again and again, would give."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        if not all(byte in ranks for byte in _BYTES):
-            raise ValueError("a byte-level vocabulary must hold all 256 bytes")
+        if not all(byte in ranks for byte in _BYTES) or max(ranks.values()) > sys.maxunicode:
+            raise ValueError(f"a vocabulary must hold all 256 bytes, and no rank above {sys.maxunicode}")
         self._ranks = dict(ranks)
-        self._spellings = {rank: token for token, rank in ranks.items()}
         self._halves = {rank: self._last_merge(token) for token, rank in ranks.items() if len(token) > 1}
-        self._beginnings = {token[:length] for token in ranks for length in range(len(token))}
-        self._moves: dict[bytes, tuple[Tokens, State]] = {}
-
-    def feed(self, state: State, data: bytes) -> tuple[list[int], State]:
+        self._merges = {halves: rank for rank, halves in self._halves.items()}
+        self._beginnings = {token[:length]: token[:length] for token in ranks for length in range(len(token))}
+        # A state is known by 256 times its place, and a move by the sum of that and the byte that it reads.
+        self._states: list[State] = []
+        self._numbers: dict[State, int] = {}
+        self._moves: dict[int, tuple[Tokens, int]] = {}
+
+    def feed(self, state: State, data: bytes) -> tuple[Tokens, State]:
         """Read more bytes. Returns the tokens that no later byte can change, and the new state."""
-        emitted, known = [], self._moves.get
+        emitted, known, number = [], self._moves.get, self._number(state)
         for value in data:
-            tokens, state = known(state.pending + _BYTES[value]) or self._determinise(state, _BYTES[value])
-            emitted += tokens
-        return emitted, state
+            tokens, number = known(number + value) or self._determinise(number, value)
+            emitted.append(tokens)
+        return "".join(emitted), self._states[number >> 8]
 
-    def encode(self, data: bytes) -> list[int]:
+    def encode(self, data: bytes) -> Tokens:
         emitted, state = self.feed(START, data)
-        return [*emitted, *state.final_tokens]
-
-    def _determinise(self, state: State, byte: bytes) -> tuple[Tokens, State]:
-        longer = [(tokens, started + byte) for tokens, started in state.guesses]
-        complete = next(
-            (*tokens, self._ranks[started])
-            for tokens, started in longer
-            if started in self._ranks and (not tokens or self._may_follow(tokens[-1], self._ranks[started]))
-        )
-        alive = [*(guess for guess in longer if guess[1] in self._beginnings), (complete, b"")]
-        agreed = commonprefix([tokens for tokens, _ in alive])
-        read = state.pending + byte
-        pending = read[sum(len(self._spellings[token]) for token in agreed) :]
+        return emitted + state[-1][0]
+
+    def _determinise(self, number: int, value: int) -> tuple[Tokens, int]:
+        state, alive, complete = self._states[number >> 8], [], None
+        for tokens, started in state:
+            started += _BYTES[value]
+            if started in self._beginnings:
+                alive.append((tokens, self._beginnings[started]))
+            if complete is None and started in self._ranks:
+                if not tokens or self._may_follow(ord(tokens[-1]), self._ranks[started]):
+                    complete = tokens + chr(self._ranks[started])
+        alive.append((complete, b""))
+
+        agreed = complete
+        for tokens, _ in alive:
+            while not tokens.startswith(agreed):
+                agreed = agreed[:-1]
+        if agreed:
+            alive = [(tokens[len(agreed) :], started) for tokens, started in alive]
         if len(self._moves) >= MAX_MOVES:
-            self._moves.clear()
-        guesses = tuple((tokens[len(agreed) :], started) for tokens, started in alive)
-        move = self._moves[read] = agreed, State(pending, guesses)
+            for remembered in (self._states, self._numbers, self._moves):
+                remembered.clear()
+            number = self._number(state)
+        move = self._moves[number + value] = agreed, self._number(tuple(alive))
         return move
 
+    def _number(self, state: State) -> int:
+        number = self._numbers.setdefault(state, len(self._states) << 8)
+        if len(self._numbers) > len(self._states):
+            self._states.append(state)
+        return number
+
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether two tokens side by side would both be built, with no merge reaching across their border.
 
         Their merges are undone, latest first. At each moment the two parts at the border must not have had a
         merge of their own that was due before either was used up. Of equal merges the leftmost comes first.
         """
-        left_until = right_until = inf
+        halves, left_until, right_until = self._halves, inf, inf
         while True:
-            across = self._ranks.get(self._spellings[left] + self._spellings[right], inf)
-            if across < left_until and across <= right_until:
+            across = self._merges.get((left, right))
+            if across is not None and across < left_until and across <= right_until:
                 return False
-            if right in self._halves and (left not in self._halves or right >= left):
-                right_until, right = right, self._halves[right][0]
-            elif left in self._halves:
-                left_until, left = left, self._halves[left][1]
+            if right in halves and (right >= left or left not in halves):
+                right_until, right = right, halves[right][0]
+            elif left in halves:
+                left_until, left = left, halves[left][1]
             else:
                 return True
 

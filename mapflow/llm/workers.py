@@ -93,7 +93,10 @@ def as_matrix(lists: pa.ListArray) -> np.ndarray:
 
 
 class Memo(dict):
-    """The results of a function, worked out on first use. It starts afresh when it holds ``capacity`` of them."""
+    """The results of a function, worked out on first use.
+
+    At its ``capacity`` it forgets the latest quarter, since the keys that came first are mostly the frequent ones.
+    """
 
     def __init__(self, function: Callable[[Any], Any], capacity: int):
         super().__init__()
@@ -101,7 +104,8 @@ class Memo(dict):
 
     def __missing__(self, key: Hashable) -> Any:
         if len(self) >= self._capacity:
-            self.clear()
+            while len(self) > self._capacity * 3 // 4:
+                self.popitem()
         result = self[key] = self._function(key)
         return result
 
