@@ -11,12 +11,13 @@ import struct
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, partial
-from itertools import batched, chain, pairwise
+from itertools import batched, chain, islice, pairwise
 from pathlib import Path
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,10 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("lacks_id", "?"), ("n_tokens", "<i8")]
 _FOOTER = struct.Struct("<qqq8s")
 
 _TOKENS_AT_ONCE = 1 << 18
-_TEXTS_AT_ONCE = 64
 _WORDS_AT_ONCE = 64
-_MAX_REMEMBERED_BYTES = 160 << 20
-_ENTRY_BYTES = 140
-_SPACING_PROBE = "It's  a naïve Test,\n\t42 ΟΔΟΣ ́x (ok) "
+_MAX_REMEMBERED = 1 << 20
+_LONGEST_REMEMBERED = 32
+_SPACING_PROBE = "It's  a naïve Test,\n\t42 ΟΔΟΣ \N{COMBINING ACUTE ACCENT}x (ok) "
 
 
 class TextTokenizer:
@@ -50,27 +50,33 @@ class TextTokenizer:
 
     def __init__(self, definition: str, end_id: int):
         self._definition, self._end = definition, array("I", [end_id]).tobytes()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text and the end id, as unsigned 32-bit integers."""
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        """The ids of each text and the end id, as unsigned 32-bit integers."""
         if not self._drops_spacing:
-            return [array("I", self._ids(text.decode())).tobytes() + self._end for text in texts]
-        worded = [text.split() for text in texts]
-        self._learn(set(chain.from_iterable(worded)))
-        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in worded]
-
-    def _learn(self, words: set[bytes]) -> None:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        for lot in batched(words.difference(self._known), _WORDS_AT_ONCE):
-            spelled = [word.decode() for word in lot]
-            encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+            return [array("I", self._ids(text)).tobytes() + self._end for text in texts.to_pylist()]
+        worded = pc.ascii_split_whitespace(texts)
+        words = worded.flatten().dictionary_encode()
+        ids = pa.array(self._ids_of_words(words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        joined = pc.binary_join(pa.ListArray.from_arrays(worded.offsets, ids.take(words.indices)), b"")
+        return [each + self._end for each in joined.to_pylist()]
+
+    def _ids_of_words(self, words: Sequence[str]) -> list[bytes]:
+        if len(self._known) > _MAX_REMEMBERED:
+            # The words that came first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), 3 * _MAX_REMEMBERED // 4))
+        found = list(map(self._known.get, words))
+        for lot in batched([place for place, ids in enumerate(found) if ids is None], _WORDS_AT_ONCE):
+            new = [words[place] for place in lot]
+            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = array("I", encoding.ids).tobytes()
             bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(lot) + 1))).tolist()
-            self._known.update(zip(lot, (ids[start:end] for start, end in pairwise(bounds))))
-            self._known_bytes += len(ids) + sum(map(len, lot)) + _ENTRY_BYTES * len(lot)
+            for place, word, start, end in zip(lot, new, bounds, bounds[1:]):
+                found[place] = ids[start:end]
+                if len(word) <= _LONGEST_REMEMBERED:
+                    self._known[word] = found[place]
+        return found
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -173,7 +179,7 @@ def write_token_files(
     spark = docs.sparkSession
     tokenizer = spark.sparkContext.broadcast(TextTokenizer(Path(tokenizer_path).read_text("utf-8"), end_id))
     folder = new_folder(spark, folder)
-    rows = docs.select(col(key).cast("bigint").alias("doc_id"), whole_text(text).cast("binary").alias("text"))
+    rows = docs.select(col(key).cast("bigint").alias("doc_id"), whole_text(text).alias("text"))
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     written = map_batches(
         rows.repartitionByRange(*order).sortWithinPartitions(*order),
@@ -205,9 +211,7 @@ def _write_file(
     with stream:
         writer = TokenFileWriter(stream, percentile)
         for batch in chain([first], batches):
-            for start in range(0, len(batch), _TEXTS_AT_ONCE):
-                lot = batch.slice(start, _TEXTS_AT_ONCE).to_pydict()
-                writer.add(lot["doc_id"], tokenizer.value.encode(lot["text"]))
+            writer.add(batch["doc_id"].to_pylist(), tokenizer.value.encode(batch["text"]))
         totals = writer.finish()
     yield pa.RecordBatch.from_pylist([{"file_no": file_no, "name": name, **totals}])
 
