@@ -21,7 +21,7 @@ from mapflow.llm.workers import Memo, batch_function
 # The pattern by which the public 50k byte-level vocabularies cut text into pieces. No token spans two pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MAX_REMEMBERED = 1 << 20
+_MAX_REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED = 64
 _LONG_TEXT = 1 << 18
 _TOKENS_AT_ONCE = 1 << 16
@@ -31,7 +31,7 @@ class Encoder:
     """Cuts texts into pieces and runs each through the transducer. Short pieces are remembered."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._transducer, self._pattern = Transducer(ranks), regex.compile(pattern)
+        self._encode_piece, self._pattern = partial(_encode_piece, Transducer(ranks)), regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("the split pattern must have no capturing group")
         self._remembered = Memo(self._encode_piece, _MAX_REMEMBERED)
@@ -50,15 +50,12 @@ class Encoder:
         known = self._remembered
         return "".join([known[p] if len(p) <= _LONGEST_REMEMBERED else self._encode_piece(p) for p in pieces])
 
-    def _encode_piece(self, piece: str) -> Tokens:
-        return self._transducer.encode(piece.encode())
-
 
 class Decoder:
     """Turns ids into text as they arrive, holding back the bytes of a character that a token leaves unfinished."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._spellings = {rank: token for token, rank in ranks.items()}
+        self._move = partial(_decode_token, {rank: token for token, rank in ranks.items()})
         self._between_characters = Memo(partial(self._move, b""), _MAX_REMEMBERED)
 
     def stream(self, chunks: Iterable[Iterable[int]]) -> Iterator[str]:
@@ -76,9 +73,6 @@ class Decoder:
     def decode(self, rows: Sequence[np.ndarray | None]) -> list[str]:
         return ["" if ids is None else "".join(self.stream(_chunks(ids))) for ids in rows]
 
-    def _move(self, pending: bytes, token: int) -> tuple[str, bytes]:
-        return feed_utf8(pending, self._spellings.get(token, REPLACEMENT.encode()))
-
 
 class _Codec(NamedTuple):
     encoder: Encoder
@@ -131,5 +125,13 @@ def _encoder(content: bytes, pattern: str) -> Encoder:
     return Encoder(parse_ranks(content), pattern)
 
 
+def _encode_piece(transducer: Transducer, piece: str) -> Tokens:
+    return transducer.encode(piece.encode())
+
+
+def _decode_token(spellings: Mapping[int, bytes], pending: bytes, token: int) -> tuple[str, bytes]:
+    return feed_utf8(pending, spellings.get(token, REPLACEMENT.encode()))
+
+
 def _chunks(ids: np.ndarray) -> Iterator[list[int]]:
     return (ids[start : start + _TOKENS_AT_ONCE].tolist() for start in range(0, len(ids), _TOKENS_AT_ONCE))

@@ -13,8 +13,8 @@ import sys
 from collections.abc import Mapping
 from math import inf
 
-# The moves of the transducer that one process remembers; about 130 MB.
-MAX_MOVES = 1 << 19
+# The moves of the transducer that one process remembers; about 110 MB.
+MAX_MOVES = 330_000
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 _BYTES = [bytes([value]) for value in range(256)]

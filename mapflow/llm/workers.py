@@ -96,6 +96,7 @@ class Memo(dict):
     """The results of a function, worked out on first use.
 
     At its ``capacity`` it forgets the latest quarter, since the keys that came first are mostly the frequent ones.
+    The function should not be a method of the memo's owner: that cycle would keep both alive long after their use.
     """
 
     def __init__(self, function: Callable[[Any], Any], capacity: int):
