@@ -7,8 +7,8 @@ filter of Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011, with more segments).
 
 Where many texts of both sides share a signature, as with a long common prefix, they are not paired.
 The same step is repeated on just their blanked parts, which must also be within two edits, until one
-side is small or only two characters are left open. Then, of the known texts that differ only in
-characters which a wanted text must edit anyway, just the one that would win a tie is kept.
+side is small. Where only two characters are left open, the known texts that differ only in characters
+which a wanted text must edit anyway are first reduced to the one that would win a tie.
 """
 
 from __future__ import annotations
@@ -51,8 +51,15 @@ def candidate_pairs(wanted: DataFrame, known: DataFrame, plain_group: int = MAX_
     def among(rows: DataFrame, signatures: DataFrame, how: str = "left_semi") -> DataFrame:
         return join_lookup(rows, signatures, ["signature"], "open", how)
 
+    def signed(*sides: DataFrame, can_refine: bool) -> Iterator[DataFrame]:
+        for rows, stretches in zip(sides, ([-1, 0, 1], [0])):
+            # Only a short text has two segments of single characters.
+            rows = rows if can_refine else rows.where(F.length("open") < 2 * SEGMENTS + MAX_EDITS)
+            yield _signatures(rows, stretches).where(col("can_refine") == can_refine).drop("can_refine")
+
     while True:
-        probes, entries = _signatures(probes, stretches=[-1, 0, 1]), _signatures(entries, stretches=[0])
+        yield _best_by_pattern(*signed(probes, entries, can_refine=False))
+        probes, entries = signed(probes, entries, can_refine=True)
         sought = _frequent_signatures(probes, plain_group)
         yield _sharing_a_signature(entries, few=probes if sought is None else among(probes, sought, "left_anti"))
         if sought is None:
@@ -63,8 +70,6 @@ def candidate_pairs(wanted: DataFrame, known: DataFrame, plain_group: int = MAX_
         if crowded is None:
             return
         probes, entries = (materialize(among(rows, crowded)).rows for rows in (probes, entries))
-        yield _best_by_pattern(probes.where("NOT can_refine"), entries.where("NOT can_refine"))
-        probes, entries = (rows.where("can_refine").drop("can_refine") for rows in (probes, entries))
 
 
 def _signatures(rows: DataFrame, stretches: list[int]) -> DataFrame:
@@ -119,7 +124,7 @@ def _frequent_signatures(rows: DataFrame, plain_group: int) -> DataFrame | None:
 def _sharing_a_signature(many: DataFrame, few: DataFrame) -> DataFrame:
     """Join to a side that has few rows of each signature. The other side's hot signatures are salted."""
     hot, keys = HotKeys.measure(many, ["signature"]), ["signature"]
-    few = few.drop("open", "can_refine")
+    few = few.drop("open")
     if hot:
         many, few, keys = hot.into_one_slice(many, "open"), hot.into_every_slice(few), [*keys, SLICE]
     # The optimizer doesn't know how many rows a generator makes, and might broadcast a side.
