@@ -168,7 +168,10 @@ def _log(run: Run, set_aside: int, message: str, inserted: int, deleted: int = 0
 
 
 def _matched(run: Run) -> DataFrame:
-    """The last good row of each key, with its ``_action``, and the id and ``_file`` of the row that it goes to."""
+    """The last good row of each key, with its ``_action``, and the id and ``_file`` of the row that it goes to.
+
+    A row that changes nothing is listed without its values.
+    """
     plan, mapping = run.plan, run.plan.mapping
     staged, row_id = keyed_good_rows(run), col(mapping.identity)
     file = file_location() if plan.target_snapshot.parts else F.lit("")
@@ -181,7 +184,8 @@ def _matched(run: Run) -> DataFrame:
     found = {name: held[name] for name in (mapping.identity, "_file")}
     found["_action"] = F.when(held.isNull(), "inserted").when(differs, "updated").otherwise("unchanged")
     incoming = pick_per_key(staged, mapping.key, col(ROW_NO))
-    return incoming.join(newest, list(mapping.key), "left").withColumns(found).drop("_held")
+    news = {name: F.when(col("_action") != "unchanged", col(name)) for name in mapping.mapped_columns}
+    return incoming.join(newest, list(mapping.key), "left").withColumns(found).withColumns(news).drop("_held")
 
 
 def _updated(existing: DataFrame, updates: DataFrame, mapping: Mapping) -> DataFrame:

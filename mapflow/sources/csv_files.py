@@ -28,6 +28,7 @@ from mapflow.sources.landing import (
     Extract,
     as_parsed,
     file_size,
+    overlooked_files,
     with_suffix,
 )
 from mapflow.sources.scratch import materialize
@@ -60,8 +61,12 @@ def read_extract(spark: SparkSession, path: str) -> Extract:
 
     Raises ``Rejected``, except for ragged records: those show only in the pass that uses them.
     """
-    location = file_system(spark, str(path)).existing(str(path))
-    counted = CountedLines.of(read_lines(spark, [location], file_path=F.lit("")))
+    fs = file_system(spark, str(path))
+    location = fs.existing(str(path))
+    if location.rpartition("/")[2].startswith((".", "_")) and not fs.is_folder(location):
+        counted = CountedLines.of(lines_in_cells(overlooked_files(spark, location)))
+    else:
+        counted = CountedLines.of(read_lines(spark, [location], file_path=F.lit("")))
     fault, header = counted.find_header()
     if header is None:
         raise Rejected(f"extract {path}", [Problem(fault or "no_header")])

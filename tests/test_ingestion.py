@@ -232,6 +232,7 @@ def test_hidden_and_empty_files_are_accounted_for(warehouse, tmp_path):
     assert listed == [(name, len(content)) for name, content in contents.items()]
     report = tuples(ingest.ingest_folder(warehouse, folder), "file_path", "reason", "loaded_rows")
     assert [row[1:] for row in report] == [(None, 1), (None, 1), (None, 5), (None, 1), ("no_header", None)]
+    assert ingest.ingest_extract(warehouse, f"{folder}/_b.csv")["loaded_rows"] == 1
 
 
 def test_no_flipped_bit_in_a_workbook_stops_the_others(spark):
