@@ -20,8 +20,9 @@ from mapflow.llm.workers import Memo, batch_function
 
 # The pattern by which the public 50k byte-level vocabularies cut text into pieces. No token spans two pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pieces that a Python worker remembers, at about 200 bytes each. Fewer make it smaller, but slower.
+REMEMBERED = 1 << 19
 
-_MAX_REMEMBERED = 1 << 19
 _LONGEST_REMEMBERED = 64
 _LONG_TEXT = 1 << 18
 _TOKENS_AT_ONCE = 1 << 16
@@ -30,11 +31,11 @@ _TOKENS_AT_ONCE = 1 << 16
 class Encoder:
     """Cuts texts into pieces and runs each through the transducer. Short pieces are remembered."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED):
         self._encode_piece, self._pattern = partial(_encode_piece, Transducer(ranks)), regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("the split pattern must have no capturing group")
-        self._remembered = Memo(self._encode_piece, _MAX_REMEMBERED)
+        self._remembered = Memo(self._encode_piece, remembered)
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         encoded = ("".join(map(self._encode_pieces, self._split(text))) for text in texts)
@@ -56,7 +57,7 @@ class Decoder:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._move = partial(_decode_token, {rank: token for token, rank in ranks.items()})
-        self._between_characters = Memo(partial(self._move, b""), _MAX_REMEMBERED)
+        self._between_characters = Memo(partial(self._move, b""), REMEMBERED)
 
     def stream(self, chunks: Iterable[Iterable[int]]) -> Iterator[str]:
         """For each chunk of ids, the characters that it completes; and U+FFFD if the last leaves one unfinished."""
@@ -83,13 +84,16 @@ class _Codec(NamedTuple):
         return [(ids.tobytes(), decoded) for ids, decoded in zip(encoded, self.decoder.decode(encoded))]
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, text: str = "text", remembered: int = REMEMBERED
+) -> DataFrame:
     """Add ``token_ids``: each whole text encoded by the rank file, every match of the pattern by itself.
 
     There are no special tokens. A null or empty text gives no ids. Time is linear in a text's length, even if
     it is one endless word. Each row is encoded by itself, repeated or not, and its other columns are not read.
     """
-    encode = batch_function(docs.sparkSession, _encoder(Path(ranks_path).read_bytes(), pattern).encode, "array<int>")
+    encoder = _encoder(Path(ranks_path).read_bytes(), pattern, remembered)
+    encode = batch_function(docs.sparkSession, encoder.encode, "array<int>")
     # Catalyst would copy a deterministic call into every Python function that reads the ids, and encode again for each.
     return docs.withColumn("token_ids", encode.asNondeterministic()(whole_text(text)))
 
@@ -121,8 +125,8 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=1)
-def _encoder(content: bytes, pattern: str) -> Encoder:
-    return Encoder(parse_ranks(content), pattern)
+def _encoder(content: bytes, pattern: str, remembered: int = REMEMBERED) -> Encoder:
+    return Encoder(parse_ranks(content), pattern, remembered)
 
 
 def _encode_piece(transducer: Transducer, piece: str) -> Tokens:

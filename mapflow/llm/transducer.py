@@ -9,14 +9,17 @@ BPE tokenization DFA", 2024). That machine is far too large to build, so its mov
 
 from __future__ import annotations
 
+import marshal
 import sys
 from collections.abc import Mapping
 from math import inf
 
-# The moves of the transducer that one process remembers; about 110 MB.
-MAX_MOVES = 330_000
+# The moves of the transducer that one process remembers; about 55 MB.
+MAX_MOVES = 1 << 18
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
+# This version of marshal's format has no back-references, so equal states give equal bytes.
+_PLAIN_FORMAT = 2
 _BYTES = [bytes([value]) for value in range(256)]
 # The lead bytes after which UTF-8 narrows the next byte, to rule out overlong forms, surrogates and overflow.
 _SECOND_BYTES = {0xE0: range(0xA0, 0xC0), 0xED: range(0x80, 0xA0), 0xF0: range(0x90, 0xC0), 0xF4: range(0x80, 0x90)}
@@ -43,8 +46,9 @@ class Transducer:
         self._merges = {halves: rank for rank, halves in self._halves.items()}
         self._beginnings = {token[:length]: token[:length] for token in ranks for length in range(len(token))}
         # A state is known by 256 times its place, and a move by the sum of that and the byte that it reads.
-        self._states: list[State] = []
-        self._numbers: dict[State, int] = {}
+        # States are kept serialised, which takes a quarter of the memory of their tuples.
+        self._states: list[bytes] = []
+        self._numbers: dict[bytes, int] = {}
         self._moves: dict[int, tuple[Tokens, int]] = {}
 
     def feed(self, state: State, data: bytes) -> tuple[Tokens, State]:
@@ -53,14 +57,14 @@ class Transducer:
         for value in data:
             tokens, number = known(number + value) or self._determinise(number, value)
             emitted.append(tokens)
-        return "".join(emitted), self._states[number >> 8]
+        return "".join(emitted), marshal.loads(self._states[number >> 8])
 
     def encode(self, data: bytes) -> Tokens:
         emitted, state = self.feed(START, data)
         return emitted + state[-1][0]
 
     def _determinise(self, number: int, value: int) -> tuple[Tokens, int]:
-        state, alive, complete = self._states[number >> 8], [], None
+        state, alive, complete = marshal.loads(self._states[number >> 8]), [], None
         for tokens, started in state:
             started += _BYTES[value]
             if started in self._beginnings:
@@ -84,9 +88,10 @@ class Transducer:
         return move
 
     def _number(self, state: State) -> int:
-        number = self._numbers.setdefault(state, len(self._states) << 8)
+        packed = marshal.dumps(state, _PLAIN_FORMAT)
+        number = self._numbers.setdefault(packed, len(self._states) << 8)
         if len(self._numbers) > len(self._states):
-            self._states.append(state)
+            self._states.append(packed)
         return number
 
     def _may_follow(self, left: int, right: int) -> bool:
