@@ -19,6 +19,9 @@ from mapflow.llm.queries import BYTE_RANKS, CLEAN, quality_model, read_table, vo
 from mapflow.operators.partitioning import spread
 from mapflow.sources.scratch import materialize
 
+# After the join the executors' heaps are at their full size, which leaves little memory for the encoder's cache.
+REMEMBERED_PIECES = 1 << 17
+
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is probably junk or toxic, and texts that are null or have no word. Repeated rows fare alike."""
@@ -49,7 +52,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids`` and ``n_tokens``. A null or empty text has no ids."""
-    encoded = encode_texts(docs, vocabulary_path(BYTE_RANKS))
+    encoded = encode_texts(docs, vocabulary_path(BYTE_RANKS), remembered=REMEMBERED_PIECES)
     return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"))
 
 
