@@ -43,24 +43,28 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= SMALL_BYTES
 
 
+def gathered_if_small(rows: DataFrame) -> DataFrame:
+    """Let one task read input that :func:`is_small`, so that aggregating it needs no shuffle."""
+    return rows.coalesce(1) if is_small(rows) else rows
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """About how much memory the decoded rows take. This reads them."""
     row_bytes = F.lit(16 * (len(rows.columns) + 1)).cast("bigint")
     for field in rows.schema:
         if not isinstance(field.dataType, (NumericType, BooleanType)):
             row_bytes += F.zeroifnull(F.octet_length(col(field.name).cast("string")))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return gathered_if_small(rows).agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the session allows broadcasts and the rows are within ``MAX_BROADCAST_BYTES``.
 
-    File sizes settle the clear cases. Compression can hide any amount, so the others are measured.
+    File sizes can only rule a table out. Compression can hide any amount, so even the smallest is measured.
     """
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    estimate = estimated_bytes(rows)
-    return estimate <= SMALL_BYTES or (estimate <= MAX_BROADCAST_BYTES and measured_bytes(rows) <= MAX_BROADCAST_BYTES)
+    return estimated_bytes(rows) <= MAX_BROADCAST_BYTES and measured_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:

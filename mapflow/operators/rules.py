@@ -19,7 +19,7 @@ from mapflow.functions import casts
 from mapflow.functions.columns import col, cols, compiled_apart, first_match, named, null, text_array, text_literal
 from mapflow.functions.text import coded, folded, trim_setting, trimmed
 from mapflow.functions.types import Kind, SqlType
-from mapflow.operators.partitioning import join_lookup, narrowed
+from mapflow.operators.partitioning import gathered_if_small, join_lookup, narrowed
 from mapflow.plans.mapping import ROW_NO, TEMPLATE_TOKEN, Mapping, Rule, RuleType
 
 FAILURE_COLUMNS = ("error_column", "error_kind", "error_value", "error_reason")
@@ -188,11 +188,11 @@ def _entries(spark: SparkSession, rules: _Join, lookups: Lookups) -> DataFrame:
 
 def _lookup_entries(table: DataFrame, rules: _Join) -> DataFrame:
     """Of the rows that share a folded key, the one with the highest id wins. The id is the first column."""
-    texts, row_id = text_columns(table), col(table.columns[0])
-    returned = (rule.lookup_return_column for rule in rules)
-    winners = (F.max_by(trimmed(col(name)) if name in texts else col(name), row_id) for name in returned)
-    key = folded(casts.plain_text(col(rules[0].lookup_match_column)))
-    return table.groupBy(key.alias("_key")).agg(F.lit(True), *winners)
+    texts, row_id, matched = text_columns(table), table.columns[0], rules[0].lookup_match_column
+    returned = [rule.lookup_return_column for rule in rules]
+    winners = (F.max_by(trimmed(col(name)) if name in texts else col(name), col(row_id)) for name in returned)
+    used = gathered_if_small(table.select(*cols(dict.fromkeys([row_id, matched, *returned]))))
+    return used.groupBy(folded(casts.plain_text(col(matched))).alias("_key")).agg(F.lit(True), *winners)
 
 
 def _fallback(rule: Rule) -> str | None:
