@@ -23,7 +23,7 @@ from mapflow.functions.columns import col, cols
 from mapflow.jobs.evidence import FINDING_SETS, FINDINGS, Evidence, set_path
 from mapflow.jobs.logs import VALIDATION_LOG, new_run_id, now
 from mapflow.operators import pairing
-from mapflow.operators.checks import derived_checks, evaluate_checks, expected_table
+from mapflow.operators.checks import Figures, aggregate_of, derived_checks, evaluate_checks
 from mapflow.operators.partitioning import in_few_files
 from mapflow.operators.rules import FAILURE_COLUMNS, is_failed, is_good
 from mapflow.plans.binding import Plan, attempt_each, bind, checked_tables
@@ -44,16 +44,24 @@ _FAULTS = (*ROW_FAULTS, "aggregates_failed")
 
 @dataclass(frozen=True)
 class Expectation:
-    """A mapping's source rows run through its rules once, with no rounding and no limits."""
+    """A mapping's source rows run through its rules once, with no rounding and no limits.
+
+    The ``figures`` that derived checks need of the expected rows are taken while those are written.
+    """
 
     plan: Plan
     derived: Written
+    figures: Figures
 
     @classmethod
     def derive(cls, plan: Plan) -> Expectation:
-        columns = cols([ROW_NO, *plan.mapping.mapped_columns, *FAILURE_COLUMNS])
+        rows = plan.derived().select(*cols([ROW_NO, *plan.mapping.mapped_columns, *FAILURE_COLUMNS]))
         counts = {"source_rows": F.count("*"), "derivation_errors": F.count("error_kind")}
-        return cls(plan, materialize(plan.derived().select(*columns), **counts))
+        wanted = {f"figure_{no}": check.left for no, check in enumerate(derived_checks(plan.mapping))}
+        totals = {name: aggregate_of(figure, rows, is_good()) for name, figure in wanted.items()}
+        written = materialize(rows, **counts, **totals)
+        figures = {figure: written.metrics[name] for name, figure in wanted.items()}
+        return cls(plan, replace(written, metrics={name: written.metrics[name] for name in counts}), figures)
 
     @property
     def rows(self) -> DataFrame:
@@ -207,15 +215,15 @@ def _check_figures(expectation: Expectation, target: DataFrame, folder: str) ->
     Where the scope is the whole target, both layers share one scan of it.
     """
     warehouse, mapping = expectation.plan.warehouse, expectation.plan.mapping
-    in_scope = {expected_table(mapping): expectation.rows, mapping.target_table: target}
-    whole = checked_tables(warehouse, [mapping])
+    in_scope, whole = {mapping.target_table: target}, checked_tables(warehouse, [mapping])
+    evaluate = partial(evaluate_checks, warehouse.spark, known=expectation.figures)
     derived = [(mapping.name, check) for check in derived_checks(mapping)]
     declared = [(mapping.name, check) for check in mapping.checks]
     if target is expectation.plan.target or not declared:
-        both = evaluate_checks(warehouse.spark, derived + declared, lambda name: in_scope.get(name) or whole(name))
+        both = evaluate(derived + declared, lambda name: in_scope.get(name) or whole(name))
     else:
-        apart = evaluate_checks(warehouse.spark, declared, whole).withColumn("check_no", col("check_no") + len(derived))
-        both = evaluate_checks(warehouse.spark, derived, in_scope.get).unionByName(apart)
+        apart = evaluate(declared, whole).withColumn("check_no", col("check_no") + len(derived))
+        both = evaluate(derived, in_scope.get).unionByName(apart)
     is_derived = col("check_no") <= len(derived)
     checked = labelled(both, layer=F.when(is_derived, "derived").otherwise("declared"))
     checked = checked.withColumn("check_no", col("check_no") - F.when(is_derived, 0).otherwise(len(derived)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ _DEFINITION_SCHEMA = f"""
     allowed_variance decimal(20,4), left_value {_FIGURE_TYPE}, right_value {_FIGURE_TYPE}
 """
 
+Figures = dict[Figure, Decimal | None]
+
 
 def _exact_sum(value: Column) -> Column:
     """The sum of all values, each to eight places; null if one of them, or the sum, is too large for that."""
@@ -54,13 +57,16 @@ def derived_checks(mapping: Mapping) -> list[Check]:
 
 
 def evaluate_checks(
-    spark: SparkSession, checks: Sequence[tuple[str, Check]], find_table: Callable[[str], DataFrame | None]
+    spark: SparkSession,
+    checks: Sequence[tuple[str, Check]],
+    find_table: Callable[[str], DataFrame | None],
+    known: Figures | None = None,
 ) -> DataFrame:
     """One row per (mapping name, check), with both figures, their variance and the verdict.
 
     All figures over one table come from one scan of it. A figure over an absent table or column is
     null. So is one that would have to skip a value, because that is no number or the result is too large.
-    A null figure fails its check.
+    A null figure fails its check. Figures that are already ``known`` cost no scan.
     """
     definitions, sides_by_table = [], defaultdict(list)
     for check_no, (mapping_name, check) in enumerate(checks, 1):
@@ -69,14 +75,17 @@ def evaluate_checks(
             {"check_no": check_no, "mapping_name": mapping_name, "allowed_variance": check.tolerance, **labels}
         )
         for side, figure in (("left_value", check.left), ("right_value", check.right)):
-            sides_by_table[figure.table].append((check_no, side, figure))
+            if known and figure in known:
+                definitions[-1][side] = known[figure]
+            else:
+                sides_by_table[figure.table].append((check_no, side, figure))
 
     # A check's definition and its two figures are three sparse rows, which an aggregate then merges.
     parts = [local_frame(spark, definitions, _DEFINITION_SCHEMA)]
     no_values = dict.fromkeys(("left_value", "right_value"), null(_FIGURE_TYPE))
     for name, sides in sides_by_table.items():
         if (table := find_table(name)) is not None:
-            rows = ({"check_no": no, **no_values, side: _aggregate(figure, table)} for no, side, figure in sides)
+            rows = ({"check_no": no, **no_values, side: aggregate_of(figure, table)} for no, side, figure in sides)
             parts.append(table.select(unfold(rows)))
     merged = union_all(parts).groupBy("check_no").agg(*named({name: F.max(name) for name in parts[0].columns[1:]}))
 
@@ -95,14 +104,18 @@ def evaluate_checks(
     )
 
 
-def _aggregate(figure: Figure, table: DataFrame) -> Column:
-    """A numeric column counts as it is, and staged text by the number cast; anything else holds no number."""
+def aggregate_of(figure: Figure, table: DataFrame, where: Column | None = None) -> Column:
+    """A figure over a table's rows, or over those ``where`` a condition holds.
+
+    A numeric column counts as it is, and staged text by the number cast; anything else holds no number.
+    """
+    counts = F.lit(True) if where is None else where
     if figure.function == "COUNT":
-        return F.count("*").cast(_FIGURE_TYPE)
+        return F.count(F.when(counts, 1)).cast(_FIGURE_TYPE)
     data_type = table.schema[figure.column].dataType if figure.column in table.columns else None
     if figure.function not in _FUNCTIONS or not isinstance(data_type, (NumericType, StringType)):
         return F.max(null(_FIGURE_TYPE))
-    cell = value = col(figure.column)
+    cell = value = F.when(counts, col(figure.column))
     if isinstance(data_type, StringType):
         cell, value = trimmed(cell), casts.number(trimmed(cell))
     return F.when(F.count(value) == F.count(cell), _FUNCTIONS[figure.function](value)).try_cast(_FIGURE_TYPE)

@@ -7,8 +7,9 @@ from mapflow.errors import Rejected
 from mapflow.jobs.evidence import EVIDENCE_SETS
 from mapflow.jobs.load import load
 from mapflow.jobs.logs import VALIDATION_LOG
-from mapflow.jobs.validate import validate
+from mapflow.jobs.validate import Expectation, validate
 from mapflow.operators.checks import evaluate_checks
+from mapflow.plans.binding import bind
 from mapflow.plans.mapping import Check, Figure
 from mapflow.sources.warehouse import Area
 from tests.shop import ORDERS, stage_orders
@@ -30,6 +31,17 @@ def test_a_load_validates_and_a_second_load_is_named(shop):
     assert shop.locate("orders").version() == 2
 
 
+@pytest.mark.parametrize(
+    "orders, count, total",
+    [([], 0, "0"), ([("a", "Ann", "1.12345678"), ("b", "Nobody", "7"), ("c", "Bo", None)], 2, "1.12345678")],
+    ids=["no rows", "a failed row"],
+)
+def test_expected_figures_are_taken_over_the_good_rows_as_they_are_written(shop, orders, count, total):
+    stage_orders(shop, *orders)
+    figures = Expectation.derive(bind(shop, ORDERS)).figures
+    assert {figure.function: value for figure, value in figures.items()} == {"COUNT": count, "TOTAL": Decimal(total)}
+
+
 def test_a_declared_check_alone_can_fail_a_validation(shop):
     stage_orders(shop, ("a", "Ann", "1"))
     mapping = replace(ORDERS, columns=ORDERS.columns[1:])
