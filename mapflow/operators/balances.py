@@ -32,26 +32,29 @@ def holdings_against_issued(companies: DataFrame, holdings: DataFrame) -> DataFr
 
 
 def ledger_against_holdings(ledger: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Total units of both tables for each position, each company, and overall, in one shuffle.
+    """Total units of both tables for each position, each company, and overall.
 
+    The rows are shuffled once, by position, and the coarser totals are added up from the positions.
     A null id in the data is a value of its own; ``grain`` tells it from a column that was rolled up.
     """
     sides = {"transaction_units": ledger, "holdings_units": holdings}
     units = union_all(
-        rows.select("company_id", "shareholder_id", "units").toDF("company", "holder", name)
+        rows.select("company_id", "shareholder_id", "units").withColumnRenamed("units", name)
         for name, rows in sides.items()
     )
+    sums = named({name: F.zeroifnull(F.sum(name)) for name in sides})
+    positions = units.groupBy("company_id", "shareholder_id").agg(*sums)
     grains = (
-        {"grain": "position", "company_id": col("company"), "shareholder_id": col("holder")},
-        {"grain": "company", "company_id": col("company"), "shareholder_id": null("bigint")},
+        {"grain": "company", "company_id": col("company_id"), "shareholder_id": null("bigint")},
         {"grain": "total", "company_id": null("bigint"), "shareholder_id": null("bigint")},
     )
     even_if_empty = local_frame(ledger.sparkSession, [{"grain": "total"}], "grain string")
-    totals = (
-        union_all([units.select(unfold(grains), *sides), even_if_empty])
+    rolled_up = (
+        union_all([positions.select(unfold(grains), *sides), even_if_empty])
         .groupBy("grain", "company_id", "shareholder_id")
-        .agg(*named({name: F.zeroifnull(F.sum(name)) for name in sides}))
+        .agg(*sums)
     )
+    totals = rolled_up.unionByName(positions.withColumn("grain", F.lit("position")))
     variance = col("transaction_units") - col("holdings_units")
     return totals.select(
         "grain",

@@ -15,6 +15,7 @@ from mapflow.functions.text import folded
 from mapflow.operators.ordering import number_by_id
 from mapflow.operators.partitioning import HotKeys
 from mapflow.plans.mapping import ROW_NO
+from mapflow.sources.scratch import materialize
 
 _SIDES = ("expected", "actual")
 _CELLS_TYPE = "array<struct<column_name string, expected string, actual string>>"
@@ -29,8 +30,8 @@ def pair_rows(
     ``key`` (a struct), ``occurrence``, ``row_no``, ``target_id``, and the ``values`` of each side in
     the structs ``expected`` and ``actual``, which are null where that side has no row.
 
-    Both sides share one shuffle by key, which serves the numbering and the pairing alike. Hot keys
-    are numbered block by block instead and then shuffled by occurrence.
+    Both sides share one shuffle by key, which serves the numbering and the pairing alike. The rows of
+    hot keys are set apart once, numbered block by block, and then shuffled by occurrence.
     """
     keys = {f"_key_{place}": col(name) for place, name in enumerate(key)}
 
@@ -49,7 +50,9 @@ def pair_rows(
     occurrence = F.row_number().over(Window.partitionBy(*keys, "_is_actual").orderBy("_id"))
     pairs = zipped(ordinary.withColumn("occurrence", occurrence.cast("bigint")))
     if hot:
-        numbered = number_by_id(rows.where(hot.is_hot), "_id", "occurrence", within=[*keys, "_is_actual"])
+        apart = materialize(rows.where(hot.is_hot), low=F.min("_id"), high=F.max("_id"))
+        span = apart.metrics["low"], apart.metrics["high"]
+        numbered = number_by_id(apart.rows, "_id", "occurrence", within=[*keys, "_is_actual"], span=span)
         pairs = pairs.unionByName(zipped(numbered))
     return pairs.select(
         struct_of(dict(zip(key, cols(keys)))).alias("key"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mapflow.functions.columns import col
 from mapflow.operators import pairing, partitioning
+from mapflow.operators.balances import ledger_against_holdings
 from mapflow.operators.ordering import number_by_id, number_by_sort
 from mapflow.operators.partitioning import HotKeys, join_lookup, narrowed, without_keys_of
 from mapflow.sources.scratch import materialize
@@ -46,7 +47,6 @@ def test_a_small_lookup_is_broadcast(spark, skewed):
 
 
 def test_a_lookup_that_only_looks_small_is_not_broadcast(spark, skewed, monkeypatch):
-    monkeypatch.setattr(partitioning, "SMALL_BYTES", 0)
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 100_000)
 
     def is_broadcast(length):
@@ -98,6 +98,21 @@ def test_running_totals_in_any_order_within_groups(skewed, any_size):
     assert tuples(totals, "id", "total") == sorted(running_totals(sorted(tuples(skewed), key=lambda row: str(row[0]))))
 
 
+def test_hot_rows_are_paired_without_reading_the_inputs_again(spark, as_if_huge):
+    sides = (spark.range(900).selectExpr(f"id AS {name}", "greatest(id, 300) AS key") for name in ("row_no", "id"))
+    pairs = pairing.pair_rows(*sides, ["key"], [], "id")
+    assert physical_plan(pairs).count("Range (") == 2
+    assert tuples(pairs, "count(*)", "count_if(row_no = target_id)", "max(occurrence)") == [(900, 900, 301)]
+
+
+def test_all_grains_of_a_balance_share_one_shuffle_of_the_rows(spark):
+    rows = spark.range(60).selectExpr("id % 2 AS company_id", "id % 3 AS shareholder_id", "1.0 AS units")
+    balances = ledger_against_holdings(materialize(rows).rows, materialize(rows).rows)
+    found = Counter((row.grain, row.transaction_units) for row in balances.collect())
+    assert found == {("position", 10): 6, ("company", 30): 2, ("total", 60): 1}
+    assert "ReusedExchange" in physical_plan(balances)
+
+
 def test_rows_pair_as_multisets(spark, any_size):
     chance = random.Random(2)
 
