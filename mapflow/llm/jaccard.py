@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from mapflow.functions.columns import col
 from mapflow.llm.links import Similarity, Sketch, link_classes
-from mapflow.llm.text import fingerprint, hashes, ngram_hashes, sorted_set, whole_text, word_hashes
+from mapflow.llm.text import hashes, ngram_hashes, sorted_set, whole_text, word_hashes
 from mapflow.llm.workers import batch_function
-from mapflow.operators.partitioning import join_lookup
 
 _NGRAMS_AT_ONCE = 2048
 
@@ -109,11 +108,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each class of :func:`jaccard_join`: one with the lowest key."""
     rows = docs.select(F.struct("*").alias("doc"), col(key).alias("id"), whole_text(text).alias("value"))
-    classes = link_classes(rows.drop("doc"), jaccard)
-    marked = rows.select("doc", "id", fingerprint(F.col("value")).alias("node"))
-    judged = join_lookup(marked, classes.linked, ["node"], "id", key_rows=classes.members)
-    leaders = judged.where("leads AND id <=> class_id").dropDuplicates(["node"])
-    return judged.where("leads IS NULL").unionByName(leaders).select("doc.*")
+    return link_classes(rows.drop("doc"), jaccard).one_of_each(rows).select("doc.*")
 
 
 def _intersection_sizes(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:

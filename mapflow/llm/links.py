@@ -16,7 +16,7 @@ Their links are counted and not sought, so such a group costs one comparison for
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -97,6 +97,25 @@ class Classes(NamedTuple):
             class_id.eqNullSafe(F.col("id")).alias("kept"),
         )
 
+    def one_of_each(self, rows: DataFrame) -> DataFrame:
+        """Of the rows that were linked, with any further columns, exactly one for each class: one with its id.
+
+        One join decides nearly all rows. Only where several tie, with the same id and value, must they meet.
+        """
+        repeats = self.members.groupBy("node", "id").count().where("count > 1")
+        tied = repeats.select(F.struct("node", "id").alias("row"), F.lit(True).alias("tied"))
+        leaders = self.linked.withColumn("row", F.struct("node", F.col("class_id").alias("id")))
+        fates = leaders.join(tied, "row", "left").selectExpr("node", "class_id", "leads", "leads AND tied AS tied")
+        written = materialize(fates, ties=F.count_if("tied"))
+
+        marked = rows.withColumn("node", fingerprint(F.col("value")))
+        join = partial(join_lookup, marked, keys=["node"], row_id="id", key_rows=self.members)
+        kept = [join(written.rows).where("leads IS NULL OR (leads AND tied IS NULL AND id <=> class_id)")]
+        if written.metrics["ties"]:
+            rivals = join(materialize(written.rows.where("tied")).rows, how="inner")
+            kept.append(rivals.where("id <=> class_id").dropDuplicates(["node"]))
+        return union_all(kept).select(*rows.columns)
+
 
 def link_classes(rows: DataFrame, similarity: Similarity) -> Classes:
     """Link rows of ``id`` and ``value``, which are read twice. Equal values are linked; a null value never is."""
@@ -110,27 +129,48 @@ def link_classes(rows: DataFrame, similarity: Similarity) -> Classes:
         .select("node", "id", "copies", "sketch.*")
     ).rows
 
-    def with_payloads(wanted: DataFrame) -> DataFrame:
-        distinct = materialize(wanted.select("node").distinct()).rows
-        values = join_lookup(rows, distinct, ["node"], "id", "inner", key_rows=members).dropDuplicates(["node"])
-        payloads = values.select("node", similarity.payload(rows.sparkSession, F.col("value")).alias("payload"))
-        return wanted.join(payloads.hint("merge"), "node")
-
+    values = _Values(rows, members, similarity)
     entries, has_crowds = _shared_buckets(nodes)
     if has_crowds:
+        # Cores and tiles both need values, and the whole input is to be joined for them only once.
+        values = values.set_apart(entries)
         crowds = materialize(entries.where("slices > 1")).rows
-        cores = materialize(_cores(crowds, with_payloads, similarity)).rows
+        cores = materialize(_cores(crowds, values, similarity)).rows
         entries = union_all([entries.where("slices = 1"), _sliced_around_cores(crowds, cores)])
         tiles, counted = _tiles(entries, nodes.join(cores, "node", "left")), [_core_tallies(cores, nodes)]
     else:
         tiles, counted = _tiles(entries, nodes.withColumn("core", null("binary"))), []
 
     contenders = materialize(map_groups(tiles, _TILE, partial(_contenders, similarity), tiles.schema)).rows
-    found = map_groups(with_payloads(contenders), _TILE, partial(_tally, similarity), _TALLY)
+    found = map_groups(values.added_to(contenders), _TILE, partial(_tally, similarity), _TALLY)
     tallies = materialize(union_all([found, *counted])).rows
     return Classes(members.select("id", "node"), _linked_nodes(nodes, tallies))
 
 
+class _Values(NamedTuple):
+    """Rows with the ``value`` of each ``node``. If they hold copies, ``members`` is a cheap list of their nodes."""
+
+    rows: DataFrame
+    members: DataFrame | None
+    similarity: Similarity
+
+    def added_to(self, wanted: DataFrame) -> DataFrame:
+        """Rows with the ``payload`` of their node, which is worked out once for each node."""
+        payload = self.similarity.payload(wanted.sparkSession, F.col("value"))
+        return wanted.join(self._of(wanted).select("node", payload.alias("payload")).hint("merge"), "node")
+
+    def set_apart(self, wanted: DataFrame) -> _Values:
+        """The values of some nodes, written once and without their copies."""
+        return _Values(materialize(self._of(wanted)).rows, None, self.similarity)
+
+    def _of(self, wanted: DataFrame) -> DataFrame:
+        nodes = materialize(wanted.select("node").distinct()).rows
+        if self.members is None:
+            return join_lookup(self.rows, nodes, ["node"], "node", "inner")
+        copies = join_lookup(self.rows, nodes, ["node"], "id", "inner", key_rows=self.members)
+        return copies.select("node", "value").dropDuplicates(["node"])
+
+
 def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, bool]:
     """The entries of nodes in buckets that they don't have to themselves, and whether any needs several slices.
 
@@ -144,7 +184,7 @@ def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, bool]:
     return entries.withColumn("slice", _dealt_among(F.col("slices"))), shared.metrics["crowded"] > 0
 
 
-def _cores(crowds: DataFrame, with_payloads: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
+def _cores(crowds: DataFrame, values: _Values, similarity: Similarity) -> DataFrame:
     """Each ``node`` that is close enough to the most central node of its crowded buckets, with that as its ``core``."""
 
     def close_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +197,7 @@ def _cores(crowds: DataFrame, with_payloads: Callable[[DataFrame], DataFrame], s
     standings = crowds.groupBy("node").agg(F.struct(F.sum("slices").alias("company"), "node").alias("standing"))
     bests = materialize(crowds.join(standings, "node").groupBy(*_BUCKET).agg(F.max("standing").alias("best"))).rows
     choices = join_lookup(crowds, bests, _BUCKET, "node").groupBy("node").agg(F.max("best")["node"].alias("core"))
-    loaded = materialize(with_payloads(materialize(choices).rows)).rows
+    loaded = materialize(values.added_to(materialize(choices).rows)).rows
     centres = loaded.selectExpr("node AS core", "payload AS centre").join(loaded.select("core").distinct(), "core")
     paired = join_lookup(loaded, materialize(centres).rows, ["core"], "node")
     return map_batches(paired, close_enough, "node binary, core binary")

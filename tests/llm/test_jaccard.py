@@ -2,11 +2,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mapflow.llm import links
 from mapflow.llm.jaccard import Jaccard, drop_near_duplicates, jaccard_join
 from tests.llm.corpus import DOCS, classes_of, documents, prose, with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import frame, physical_plan, tuples
 
 LONG = prose(1, 100_000)
 ODD_ROWS = [
@@ -93,12 +94,38 @@ def test_odd_rows(spark):
     ]
 
 
-def test_exactly_one_row_of_each_class_stays(spark):
+def test_exactly_one_row_of_each_class_stays(spark, any_size):
     docs = with_clashing_columns(frame(spark, DOCS, ODD_ROWS), "class_id", "leads")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == [None, 1, 3, 4, 6, 8, 9, 9]
 
 
+def test_rows_that_tie_without_a_key_leave_one(spark):
+    docs = frame(spark, f"{DOCS}, source string", [(None, prose(1, 30), source) for source in "abc"])
+    assert tuples(drop_near_duplicates(docs), "doc_id", "text") == [(None, prose(1, 30))]
+
+
+def test_without_ties_one_join_decides_every_row(spark):
+    docs = spark.range(9).selectExpr("id AS doc_id", "concat('text ', id % 3) AS text")
+    kept = drop_near_duplicates(docs)
+    assert physical_plan(kept).count("Range (") == 1
+    assert tuples(kept, "doc_id") == [(0,), (1,), (2,)]
+
+
+def test_texts_are_fetched_once_for_cores_and_tiles_alike(spark, monkeypatch):
+    monkeypatch.setattr(links, "SLICE_NODES", 8)
+    plans, materialize = [], links.materialize
+
+    def recording(rows, **metrics):
+        plans.append(physical_plan(rows))
+        return materialize(rows, **metrics)
+
+    monkeypatch.setattr(links, "materialize", recording)
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{prose(0, 99)} "), "id").alias("text"))
+    assert tuples(jaccard_join(docs).select("n_links", "class_id").distinct()) == [(39, 0)]
+    assert sum(plan.count("Range (") for plan in plans) == 2
+
+
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()
