@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from mapflow.frames import empty_frame
 from mapflow.functions.columns import col, cols
 from mapflow.functions.text import folded
-from mapflow.operators.partitioning import join_lookup
+from mapflow.operators.partitioning import decoded_size, join_computed, join_lookup
 from mapflow.sources.scratch import materialize
+from mapflow.sources.storage import Written
 
 # Once contraction has left no more edges than this, a few megabytes, one task settles them.
 FINISH_EDGES = 100_000
@@ -60,15 +61,16 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     merges: list[DataFrame] = []
     graph = materialize(edges, edges=F.count("*"))
     while graph.metrics["edges"] > (finish_edges if merges else 0):
-        merges.append(materialize(_lowest_neighbours(graph.rows, seed=len(merges))).rows)
-        graph = materialize(_contracted(graph.rows, merges[-1]), edges=F.count("*"))
+        neighbours = _lowest_neighbours(graph.rows, seed=len(merges))
+        step = materialize(neighbours, size=decoded_size(neighbours))
+        merges.append(step.rows)
+        graph = materialize(_contracted(graph.rows, step), edges=F.count("*"))
 
     labels = _settled(graph.rows)
     if not graph.metrics["edges"]:
-        labels = empty_frame(edges.sparkSession, labels.schema)
+        labels = merges.pop() if merges else empty_frame(edges.sparkSession, labels.schema)
     for merged in reversed(merges):
-        roots = materialize(labels.toDF("label", "root")).rows
-        rooted = join_lookup(merged, roots, ["label"], "node")
+        rooted = join_computed(merged, labels.toDF("label", "root"), ["label"], "node")
         labels = rooted.select("node", F.coalesce("root", "label").alias("label"))
     return labels
 
@@ -92,9 +94,10 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy(col("member").alias("node")).agg(F.min_by("offered", rank("offered")).alias("label"))
 
 
-def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    near = join_lookup(edges, labels.toDF("node", "near"), ["node"], "other")
-    both = join_lookup(near, labels.toDF("other", "far"), ["other"], "node", key_rows=edges)
+def _contracted(edges: DataFrame, step: Written) -> DataFrame:
+    labels, size = step.rows, step.metrics["size"]
+    near = join_lookup(edges, labels.toDF("node", "near"), ["node"], "other", size=size)
+    both = join_lookup(near, labels.toDF("other", "far"), ["other"], "node", key_rows=edges, size=size)
     ends = (F.greatest("near", "far").alias("node"), F.least("near", "far").alias("other"))
     return both.where("near != far").select(*ends).distinct()
 

@@ -48,22 +48,30 @@ def gathered_if_small(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if is_small(rows) else rows
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """About how much memory the decoded rows take. This reads them."""
+def decoded_size(rows: DataFrame) -> Column:
+    """An aggregate that tells about how many bytes of memory the decoded rows take."""
     row_bytes = F.lit(16 * (len(rows.columns) + 1)).cast("bigint")
     for field in rows.schema:
         if not isinstance(field.dataType, (NumericType, BooleanType)):
             row_bytes += F.zeroifnull(F.octet_length(col(field.name).cast("string")))
-    return gathered_if_small(rows).agg(F.sum(row_bytes)).first()[0] or 0
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The :func:`decoded_size` of rows. This reads them."""
+    return gathered_if_small(rows).agg(decoded_size(rows)).first()[0]
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
     """Whether the session allows broadcasts and the rows are within ``MAX_BROADCAST_BYTES``.
 
-    File sizes can only rule a table out. Compression can hide any amount, so even the smallest is measured.
+    File sizes can only rule a table out. Compression can hide any amount, so even the smallest is measured,
+    unless its decoded ``size`` is known.
     """
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
+    if size is not None:
+        return size <= MAX_BROADCAST_BYTES
     return estimated_bytes(rows) <= MAX_BROADCAST_BYTES and measured_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
@@ -150,13 +158,15 @@ def join_lookup(
     row_id: str,
     how: str = "left",
     key_rows: DataFrame | None = None,
+    size: int | None = None,
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key.
 
     The table is broadcast if it :func:`fits_broadcast`. Otherwise both sides are shuffled, with hot
     keys salted by ``row_id``. They are counted on ``key_rows`` if that is a cheaper way to the same keys.
+    ``size`` is the table's :func:`decoded_size`, if that was taken while it was written.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, size):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = HotKeys.measure(rows if key_rows is None else key_rows, keys)
     if not hot:
@@ -167,6 +177,19 @@ def join_lookup(
     return hot.into_one_slice(rows, row_id).join(copies, [*keys, SLICE], how).drop(SLICE)
 
 
+def join_computed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "left",
+    key_rows: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`join_lookup` for a table that takes work to compute. One pass both writes and measures it."""
+    written = materialize(lookup, size=decoded_size(lookup))
+    return join_lookup(rows, written.rows, keys, row_id, how, key_rows, written.metrics["size"])
+
+
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An anti join for rows that an aggregate has reduced to one per key.
 

@@ -10,7 +10,7 @@ from mapflow.functions.columns import col
 from mapflow.operators import pairing, partitioning
 from mapflow.operators.balances import ledger_against_holdings
 from mapflow.operators.ordering import number_by_id, number_by_sort
-from mapflow.operators.partitioning import HotKeys, join_lookup, narrowed, without_keys_of
+from mapflow.operators.partitioning import HotKeys, join_computed, join_lookup, narrowed, without_keys_of
 from mapflow.sources.scratch import materialize
 from tests.model import migration
 from tests.support import frame, physical_plan, tuples
@@ -56,6 +56,15 @@ def test_a_lookup_that_only_looks_small_is_not_broadcast(spark, skewed, monkeypa
     assert is_broadcast(10) and not is_broadcast(10_000)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_computed_lookup_is_measured_while_it_is_written(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.delattr(partitioning, "measured_bytes")
+    joined = join_computed(spark.range(3), spark.range(2).withColumn("text", F.lit("x" * 2000)), ["id"], "id")
+    assert join in physical_plan(joined)
+    assert tuples(joined.select("id", F.length("text").alias("chars"))) == [(0, 2000), (1, 2000), (2, None)]
+
+
 def test_a_lookup_is_narrowed_only_for_rows_that_are_far_smaller(spark, skewed):
     master = materialize(spark.range(50_000).select(col("id").alias("key"), F.sha2(col("id").cast("string"), 256))).rows
     used = {key for (key,) in tuples(skewed, "key") if key is not None}
