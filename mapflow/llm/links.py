@@ -4,8 +4,8 @@
 2. A node has a key in each of several tables. Nodes with the same key in a table share a bucket.
 3. A bucket is cut into slices of bounded size, and each two slices make a tile. A bucket of any size is thus
    compared in full, by as many tasks as it needs. A pair counts only in the first table that it shares.
-4. Tiles are first screened on keys alone. Only the nodes that still have a candidate there are sent their
-   full values, so a value travels a few times and not once for every table.
+4. Tiles are first screened on keys alone. A tile is sent the full values only of the nodes that still have a
+   candidate there, so a value travels a few times and not once for every table.
 5. A tile returns one row for each linked node: its number of links, and a node of its component in that tile.
 
 A bucket of several slices is mostly a large group of near copies. Those of its nodes that lie within half the
@@ -30,8 +30,9 @@ from mapflow.functions.columns import null
 from mapflow.llm.text import fingerprint
 from mapflow.llm.workers import as_matrix, batch_function, map_batches, map_groups
 from mapflow.operators.clusters import connected_components, lowest_connected
-from mapflow.operators.partitioning import join_lookup
+from mapflow.operators.partitioning import decoded_size, join_computed, join_lookup
 from mapflow.sources.scratch import materialize
+from mapflow.sources.storage import Written
 
 # A slice holds about so many nodes, or fewer if their payloads would have more elements than this.
 SLICE_NODES = 1024
@@ -106,13 +107,13 @@ class Classes(NamedTuple):
         tied = repeats.select(F.struct("node", "id").alias("row"), F.lit(True).alias("tied"))
         leaders = self.linked.withColumn("row", F.struct("node", F.col("class_id").alias("id")))
         fates = leaders.join(tied, "row", "left").selectExpr("node", "class_id", "leads", "leads AND tied AS tied")
-        written = materialize(fates, ties=F.count_if("tied"))
+        written = materialize(fates, ties=F.count_if("tied"), size=decoded_size(fates))
 
         marked = rows.withColumn("node", fingerprint(F.col("value")))
-        join = partial(join_lookup, marked, keys=["node"], row_id="id", key_rows=self.members)
-        kept = [join(written.rows).where("leads IS NULL OR (leads AND tied IS NULL AND id <=> class_id)")]
+        judged = join_lookup(marked, written.rows, ["node"], "id", "left", self.members, written.metrics["size"])
+        kept = [judged.where("leads IS NULL OR (leads AND tied IS NULL AND id <=> class_id)")]
         if written.metrics["ties"]:
-            rivals = join(materialize(written.rows.where("tied")).rows, how="inner")
+            rivals = join_computed(marked, written.rows.where("tied"), ["node"], "id", "inner", self.members)
             kept.append(rivals.where("id <=> class_id").dropDuplicates(["node"]))
         return union_all(kept).select(*rows.columns)
 
@@ -122,69 +123,68 @@ def link_classes(rows: DataFrame, similarity: Similarity) -> Classes:
     rows = rows.withColumn("node", fingerprint(F.col("value")))
     sketch = batch_function(rows.sparkSession, similarity.sketch, _SKETCH)
     members = materialize(rows.select("id", "node", sketch(F.col("value")).alias("sketch"))).rows
+    load = F.greatest("sketch.size", F.lit(SLICE_ELEMENTS // SLICE_NODES)).alias("load")
     nodes = materialize(
         members.where("node IS NOT NULL")
         .groupBy("node")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("sketch").alias("sketch"))
-        .select("node", "id", "copies", "sketch.*")
+        .select("node", "id", "copies", load, "sketch.keys", "sketch.code")
     ).rows
 
-    values = _Values(rows, members, similarity)
-    entries, has_crowds = _shared_buckets(nodes)
-    if has_crowds:
-        # Cores and tiles both need values, and the whole input is to be joined for them only once.
-        values = values.set_apart(entries)
-        crowds = materialize(entries.where("slices > 1")).rows
-        cores = materialize(_cores(crowds, values, similarity)).rows
-        entries = union_all([entries.where("slices = 1"), _sliced_around_cores(crowds, cores)])
-        tiles, counted = _tiles(entries, nodes.join(cores, "node", "left")), [_core_tallies(cores, nodes)]
+    sharers = _bucket_sharers(nodes)
+    copies = join_lookup(rows, sharers.rows.select("node"), ["node"], "id", "inner", members, sharers.metrics["size"])
+    payload = similarity.payload(rows.sparkSession, F.col("value")).alias("payload")
+    payloads = copies.select("node", "value").dropDuplicates(["node"]).select("node", payload)
+    if sharers.metrics["crowded"]:
+        # Cores and tiles both need payloads, and the whole input is to be joined for them only once.
+        payloads = materialize(payloads).rows
+        cores = _cores(sharers.rows, payloads, similarity)
+        cored = materialize(join_computed(sharers.rows, cores, ["node"], "node")).rows
+        entries = union_all([_entries(cored).where("slices = 1"), _sliced_around_cores(_crowds(cored))])
+        counted = [_core_tallies(cored)]
     else:
-        tiles, counted = _tiles(entries, nodes.withColumn("core", null("binary"))), []
+        entries, counted = _entries(sharers.rows).withColumn("core", null("binary")), []
 
+    tiles = _tiles(entries)
     contenders = materialize(map_groups(tiles, _TILE, partial(_contenders, similarity), tiles.schema)).rows
-    found = map_groups(values.added_to(contenders), _TILE, partial(_tally, similarity), _TALLY)
+    found = map_groups(contenders.join(payloads.hint("merge"), "node"), _TILE, partial(_tally, similarity), _TALLY)
     tallies = materialize(union_all([found, *counted])).rows
     return Classes(members.select("id", "node"), _linked_nodes(nodes, tallies))
 
 
-class _Values(NamedTuple):
-    """Rows with the ``value`` of each ``node``. If they hold copies, ``members`` is a cheap list of their nodes."""
+def _bucket_sharers(nodes: DataFrame) -> Written:
+    """The nodes that don't have all their buckets to themselves.
 
-    rows: DataFrame
-    members: DataFrame | None
-    similarity: Similarity
-
-    def added_to(self, wanted: DataFrame) -> DataFrame:
-        """Rows with the ``payload`` of their node, which is worked out once for each node."""
-        payload = self.similarity.payload(wanted.sparkSession, F.col("value"))
-        return wanted.join(self._of(wanted).select("node", payload.alias("payload")).hint("merge"), "node")
-
-    def set_apart(self, wanted: DataFrame) -> _Values:
-        """The values of some nodes, written once and without their copies."""
-        return _Values(materialize(self._of(wanted)).rows, None, self.similarity)
-
-    def _of(self, wanted: DataFrame) -> DataFrame:
-        nodes = materialize(wanted.select("node").distinct()).rows
-        if self.members is None:
-            return join_lookup(self.rows, nodes, ["node"], "node", "inner")
-        copies = join_lookup(self.rows, nodes, ["node"], "id", "inner", key_rows=self.members)
-        return copies.select("node", "value").dropDuplicates(["node"])
+    Each lists the ``buckets`` that it shares, at most one for each table, with the ``slices`` that they need.
+    Its ``company`` adds up the slices of those that need several, and is null if none does. The metrics are
+    the number of such ``crowded`` nodes, and the ``size`` of the column ``node``.
+    """
+    entries = nodes.select("node", "load", F.posexplode("keys").alias(*_BUCKET))
+    buckets = entries.groupBy(*_BUCKET).agg(F.count("*").alias("nodes"), _slices_for(F.sum("load")).alias("slices"))
+    shared = join_computed(entries, buckets.where("nodes > 1").drop("nodes"), _BUCKET, "node", "inner")
+    listed = shared.groupBy("node").agg(
+        F.collect_list(F.struct("table", "slices")).alias("buckets"),
+        F.sum(F.when(F.col("slices") > 1, F.col("slices"))).alias("company"),
+    )
+    sharers = listed.join(nodes.drop("id").hint("merge"), "node")
+    return materialize(sharers, crowded=F.count("company"), size=decoded_size(sharers.select("node")))
 
 
-def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, bool]:
-    """The entries of nodes in buckets that they don't have to themselves, and whether any needs several slices.
+def _entries(sharers: DataFrame) -> DataFrame:
+    """Each node once for every bucket that it shares.
 
     An entry lies in one ``slice`` of its bucket, and is to be compared with the first so many ``slices``.
     """
-    load = F.greatest("size", F.lit(SLICE_ELEMENTS // SLICE_NODES)).alias("load")
-    entries = nodes.select("node", load, F.posexplode("keys").alias(*_BUCKET))
-    buckets = entries.groupBy(*_BUCKET).agg(F.count("*").alias("nodes"), _slices_for(F.sum("load")).alias("slices"))
-    shared = materialize(buckets.where("nodes > 1").drop("nodes"), crowded=F.count_if(F.col("slices") > 1))
-    entries = join_lookup(entries, shared.rows, _BUCKET, "node", "inner")
-    return entries.withColumn("slice", _dealt_among(F.col("slices"))), shared.metrics["crowded"] > 0
+    entries = sharers.select("*", F.inline("buckets")).drop("buckets")
+    return entries.withColumns({"key": F.get("keys", F.col("table")), "slice": _dealt_among(F.col("slices"))})
+
+
+def _crowds(sharers: DataFrame) -> DataFrame:
+    """The entries in buckets of several slices."""
+    return _entries(sharers.where("company IS NOT NULL")).where("slices > 1")
 
 
-def _cores(crowds: DataFrame, values: _Values, similarity: Similarity) -> DataFrame:
+def _cores(sharers: DataFrame, payloads: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` that is close enough to the most central node of its crowded buckets, with that as its ``core``."""
 
     def close_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,19 +194,21 @@ def _cores(crowds: DataFrame, values: _Values, similarity: Similarity) -> DataFr
             yield batch.select(["node", "core"]).filter(closeness > similarity.core_threshold + _CORE_MARGIN)
 
     # The nearer a node is to the middle of its group, the more often it is in the group's main bucket.
-    standings = crowds.groupBy("node").agg(F.struct(F.sum("slices").alias("company"), "node").alias("standing"))
-    bests = materialize(crowds.join(standings, "node").groupBy(*_BUCKET).agg(F.max("standing").alias("best"))).rows
-    choices = join_lookup(crowds, bests, _BUCKET, "node").groupBy("node").agg(F.max("best")["node"].alias("core"))
-    loaded = materialize(values.added_to(materialize(choices).rows)).rows
-    centres = loaded.selectExpr("node AS core", "payload AS centre").join(loaded.select("core").distinct(), "core")
-    paired = join_lookup(loaded, materialize(centres).rows, ["core"], "node")
+    crowds = _crowds(sharers).select(*_BUCKET, "node", "company")
+    bests = crowds.groupBy(*_BUCKET).agg(F.max(F.struct("company", "node")).alias("best"))
+    chosen = join_computed(crowds, bests, _BUCKET, "node").groupBy("node").agg(F.max("best")["node"].alias("core"))
+    choices = materialize(chosen, size=decoded_size(chosen))
+
+    loaded = join_lookup(payloads, choices.rows, ["node"], "node", "inner", size=choices.metrics["size"])
+    offered = payloads.toDF("core", "centre")
+    centres = join_computed(offered, choices.rows.select("core").distinct(), ["core"], "core", "inner")
+    paired = join_computed(loaded, centres, ["core"], "node", key_rows=choices.rows)
     return map_batches(paired, close_enough, "node binary, core binary")
 
 
-def _sliced_around_cores(crowds: DataFrame, cores: DataFrame) -> DataFrame:
+def _sliced_around_cores(crowds: DataFrame) -> DataFrame:
     """Put each bucket's largest core into slices of its own, behind the others, which alone it must face."""
-    entries = crowds.join(cores, "node", "left")
-    loads = entries.groupBy(*_BUCKET, "core").agg(F.sum("load").alias("load"))
+    loads = crowds.groupBy(*_BUCKET, "core").agg(F.sum("load").alias("load"))
     largest = F.max(F.when(F.isnotnull("core"), F.struct("load", "core")))
     core_load = F.zeroifnull(largest["load"])
     layouts = loads.groupBy(*_BUCKET).agg(
@@ -219,23 +221,22 @@ def _sliced_around_cores(crowds: DataFrame, cores: DataFrame) -> DataFrame:
         "slice": F.when(is_inner, outer + _dealt_among(inner)).otherwise(_dealt_among(outer)),
         "slices": F.when(is_inner, outer).otherwise(outer + inner),
     }
-    placed = join_lookup(entries, materialize(layouts.where(outer > 0)).rows, _BUCKET, "node", "inner")
+    placed = join_computed(crowds, layouts.where(outer > 0), _BUCKET, "node", "inner")
     return placed.withColumns(places).select(*crowds.columns)
 
 
-def _core_tallies(cores: DataFrame, nodes: DataFrame) -> DataFrame:
-    members = materialize(cores.join(nodes.select("node", "copies"), "node")).rows
+def _core_tallies(cored: DataFrame) -> DataFrame:
+    members = cored.where("core IS NOT NULL").select("node", "copies", "core")
     totals = members.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("other"))
-    return join_lookup(members, totals, ["core"], "node").selectExpr("node", "total - copies AS links", "other")
+    return join_computed(members, totals, ["core"], "node").selectExpr("node", "total - copies AS links", "other")
 
 
-def _tiles(entries: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node once for every tile that it is in."""
+def _tiles(entries: DataFrame) -> DataFrame:
+    """Each node once for every tile that it is in, with its keys in the ``earlier`` tables."""
     return (
-        entries.join(nodes.hint("merge"), "node")
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        entries.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumns({"low": F.least("slice", "facing"), "high": F.greatest("slice", "facing")})
-        .select(*_TILE, "slice", "node", "copies", "keys", "code", "core")
+        .select(*_TILE, "slice", "node", "copies", F.slice("keys", 1, F.col("table")).alias("earlier"), "code", "core")
     )
 
 
@@ -256,14 +257,14 @@ class _Candidates(NamedTuple):
 
     @classmethod
     def of(cls, similarity: Similarity, tile: pa.RecordBatch) -> _Candidates:
-        table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
+        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         slices, codes = tile["slice"].to_numpy(), tile["code"]
         left, right = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
         pairs = (left[:, None] < right) | (low != high)
         if tile["core"].null_count < len(tile):
             cores = tile["core"].dictionary_encode().indices.fill_null(-1).to_numpy()
             pairs &= (cores[left, None] != cores[right]) | (cores[right] < 0)
-        for earlier in as_matrix(tile["keys"]).T[:table]:
+        for earlier in as_matrix(tile["earlier"]).T:
             pairs &= earlier[left, None] != earlier[right]
             if not pairs.any():
                 break
@@ -291,7 +292,7 @@ def _tally(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _linked_nodes(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
-    components = connected_components(tallies.where("node != other").select("node", "other").distinct())
+    components = connected_components(tallies.where("node != other").select("node", "other"))
     linked = materialize(
         nodes.join(tallies.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
@@ -300,5 +301,5 @@ def _linked_nodes(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
         .select("node", "id", "n_links", F.coalesce("label", "node").alias("label"))
     ).rows
     leader = F.min(F.struct(F.isnull("id").alias("lacks_id"), "id", "node")).alias("leader")
-    led = join_lookup(linked, linked.groupBy("label").agg(leader), ["label"], "node")
-    return materialize(led.selectExpr("node", "n_links", "leader.id AS class_id", "node = leader.node AS leads")).rows
+    led = join_computed(linked, linked.groupBy("label").agg(leader), ["label"], "node")
+    return led.selectExpr("node", "n_links", "leader.id AS class_id", "node = leader.node AS leads")
