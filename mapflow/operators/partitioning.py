@@ -171,8 +171,8 @@ def join_lookup(
     hot = HotKeys.measure(rows if key_rows is None else key_rows, keys)
     if not hot:
         # Where only compression makes the table look small, the optimizer must not broadcast it either.
-        looks_small = estimated_bytes(lookup) <= MAX_BROADCAST_BYTES
-        return rows.join(lookup.hint("merge") if looks_small else lookup, list(keys), how)
+        was_measured = size is not None or estimated_bytes(lookup) <= MAX_BROADCAST_BYTES
+        return rows.join(lookup.hint("merge") if was_measured else lookup, list(keys), how)
     copies = hot.into_every_slice(lookup).hint("merge")
     return hot.into_one_slice(rows, row_id).join(copies, [*keys, SLICE], how).drop(SLICE)
 
