@@ -146,7 +146,7 @@ def link_classes(rows: DataFrame, similarity: Similarity) -> Classes:
         entries, counted = _entries(sharers.rows).withColumn("core", null("binary")), []
 
     tiles = _tiles(entries)
-    contenders = materialize(map_groups(tiles, _TILE, partial(_contenders, similarity), tiles.schema)).rows
+    contenders = map_groups(tiles, _TILE, partial(_contenders, similarity), tiles.schema)
     found = map_groups(contenders.join(payloads.hint("merge"), "node"), _TILE, partial(_tally, similarity), _TALLY)
     tallies = materialize(union_all([found, *counted])).rows
     return Classes(members.select("id", "node"), _linked_nodes(nodes, tallies))
@@ -195,14 +195,16 @@ def _cores(sharers: DataFrame, payloads: DataFrame, similarity: Similarity) -> D
 
     # The nearer a node is to the middle of its group, the more often it is in the group's main bucket.
     crowds = _crowds(sharers).select(*_BUCKET, "node", "company")
-    bests = crowds.groupBy(*_BUCKET).agg(F.max(F.struct("company", "node")).alias("best"))
-    chosen = join_computed(crowds, bests, _BUCKET, "node").groupBy("node").agg(F.max("best")["node"].alias("core"))
+    central = crowds.groupBy(*_BUCKET).agg(F.max(F.struct("company", "node")).alias("best"))
+    bests = materialize(central, size=decoded_size(central))
+    offers = join_lookup(crowds, bests.rows, _BUCKET, "node", size=bests.metrics["size"])
+    chosen = offers.groupBy("node").agg(F.max("best")["node"].alias("core"))
     choices = materialize(chosen, size=decoded_size(chosen))
 
     loaded = join_lookup(payloads, choices.rows, ["node"], "node", "inner", size=choices.metrics["size"])
-    offered = payloads.toDF("core", "centre")
-    centres = join_computed(offered, choices.rows.select("core").distinct(), ["core"], "core", "inner")
-    paired = join_computed(loaded, centres, ["core"], "node", key_rows=choices.rows)
+    offered = bests.rows.select("best.node")
+    centres = join_lookup(payloads, offered, ["node"], "node", "semi", size=bests.metrics["size"])
+    paired = join_computed(loaded, centres.toDF("core", "centre"), ["core"], "node", key_rows=choices.rows)
     return map_batches(paired, close_enough, "node binary, core binary")
 
 
