@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField
 from mapflow.frames import Record, labelled
 from mapflow.functions.columns import col, named
 from mapflow.jobs.logs import RUN_LOG, new_run_id, now
-from mapflow.operators.ordering import number_by_id
+from mapflow.operators.ordering import number_in_place
 from mapflow.operators.partitioning import in_few_files
 from mapflow.operators.rules import FAILURE_COLUMNS, is_failed, is_good
 from mapflow.plans.binding import Plan
@@ -54,12 +54,12 @@ class RowSpan(NamedTuple):
         return 0 < self.new_rows <= self.last_new - self.first_new
 
     def with_ids(self, rows: DataFrame, identity: str | None, after: int) -> DataFrame:
-        """Give the span's rows ids that count on from ``after`` in ``row_no`` order. Only gaps cost a shuffle."""
+        """Give the span's rows ids that count on from ``after`` in ``row_no`` order. Only gaps cost a count."""
         if identity is None:
             return rows
         if not self.has_gaps:
             return rows.withColumn(identity, col(ROW_NO) - self.first_new + (after + 1))
-        numbered = number_by_id(rows, ROW_NO, "_place", span=(self.first_new, self.last_new))
+        numbered = number_in_place(rows, ROW_NO, "_place", (self.first_new, self.last_new))
         return numbered.withColumn(identity, col("_place") + after).drop("_place")
 
 

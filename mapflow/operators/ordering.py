@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mapflow.functions.columns import col, cols, named
-from mapflow.operators.partitioning import is_small, join_lookup
+from mapflow.operators.partitioning import fits_broadcast, is_small, join_lookup
 from mapflow.sources.scratch import materialize
 
 BLOCK_BITS = 14
 
 _PARTITION_SHIFT = 33
+# A bitmap covers 2^9 ids in words of 2^6 bits, and takes about so many bytes with its number and offset.
+_BITMAP_SHIFT, _WORD_SHIFT, _BITMAP_BYTES = 9, 6, 176
 
 Span = tuple[int | None, int | None]
 
@@ -62,6 +64,39 @@ def number_by_id(
     )
 
 
+def number_in_place(rows: DataFrame, id_column: str, name: str, span: tuple[int, int]) -> DataFrame:
+    """:func:`number_by_id` without groups or weights, which shuffles only one bit for each id of the span.
+
+    A row's number is the count of the bits up to its own. The rows themselves are shuffled only if the span
+    is a single block, if its bitmaps are too many to broadcast, or if an id turns out to repeat or be null.
+    """
+    row_id, (low, high) = col(id_column), span
+    first, last = low >> _BITMAP_SHIFT, high >> _BITMAP_SHIFT
+    if high - low < 1 << BLOCK_BITS or not fits_broadcast(rows, (last - first + 1) * _BITMAP_BYTES):
+        return number_by_id(rows, id_column, name, span=span)
+
+    words = [f"_word_{no}" for no in range(1 << (_BITMAP_SHIFT - _WORD_SHIFT))]
+    word_no = F.pmod(F.shiftright(row_id, _WORD_SHIFT), len(words))
+    bit_no = F.pmod(row_id, 1 << _WORD_SHIFT).cast("int")
+    own_bit, later_bits = (F.call_function("shiftleft", F.lit(bits).cast("bigint"), bit_no) for bits in (1, -2))
+
+    keyed = rows.withColumn("_bitmap", F.shiftright(row_id, _BITMAP_SHIFT))
+    filled = {word: F.bit_or(F.when(word_no == no, own_bit).otherwise(0)) for no, word in enumerate(words)}
+    bitmaps = keyed.groupBy("_bitmap").agg(F.count("*").alias("_total"), *named(filled))
+    ends = number_by_id(bitmaps, "_bitmap", "_end", weight="_total", span=(first, last))
+    written = materialize(ends, without_bit=F.sum(col("_total") - sum(map(F.bit_count, words))))
+    if written.metrics["without_bit"]:
+        return number_by_id(rows, id_column, name, span=span)
+
+    starts = written.rows.select("_bitmap", (col("_end") - col("_total")).alias("_start"), *words)
+    so_far = (
+        F.when(word_no > no, word).when(word_no == no, word.bitwiseAND(F.bitwise_not(later_bits))).otherwise(0)
+        for no, word in enumerate(cols(words))
+    )
+    number = col("_start") + sum(map(F.bit_count, so_far))
+    return keyed.join(F.broadcast(starts), "_bitmap").select(*cols(rows.columns), number.alias(name))
+
+
 def number_by_sort(
     rows: DataFrame, order: Sequence[Column], name: str, *, within: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:

@@ -46,7 +46,9 @@ def pair_rows(
 
     rows = union_all([side(expected, "expected", ROW_NO), side(actual, "actual", id_column)])
     hot = HotKeys.measure(rows, list(keys))
-    ordinary = (rows.where(~hot.is_hot) if hot else rows).repartition(*keys)
+    # The id is in its side's struct as well, and need not be shuffled twice.
+    shuffled = (rows.where(~hot.is_hot) if hot else rows).drop("_id").repartition(*keys)
+    ordinary = shuffled.withColumn("_id", F.coalesce(*(col(name)["_id"] for name in _SIDES)))
     occurrence = F.row_number().over(Window.partitionBy(*keys, "_is_actual").orderBy("_id"))
     pairs = zipped(ordinary.withColumn("occurrence", occurrence.cast("bigint")))
     if hot:

@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from mapflow.functions.columns import col, cols, first_match
+from mapflow.functions.columns import any_of, col, cols, first_match
 from mapflow.sources.scratch import materialize
 
 # Input below this size is no burden for one task, however its keys fall.
 SMALL_BYTES = 1 << 20
 # The most that a broadcast table may measure once it is decoded. Several may be held at a time.
 MAX_BROADCAST_BYTES = 64 << 20
+# The busiest part of a larger table is chosen to fill this much of that, as its rows may be longer than the average.
+BUSIEST_FILL = 0.9
 # No group of fewer rows is worth splitting.
 MIN_HOT_ROWS = 10_000
 # A lookup table that is so many times larger than the keys that ask for it is first cut down to them.
@@ -62,13 +64,17 @@ def measured_bytes(rows: DataFrame) -> int:
     return gathered_if_small(rows).agg(decoded_size(rows)).first()[0]
 
 
+def allows_broadcast(spark: SparkSession) -> bool:
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
     """Whether the session allows broadcasts and the rows are within ``MAX_BROADCAST_BYTES``.
 
     File sizes can only rule a table out. Compression can hide any amount, so even the smallest is measured,
     unless its decoded ``size`` is known.
     """
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if not allows_broadcast(rows.sparkSession):
         return False
     if size is not None:
         return size <= MAX_BROADCAST_BYTES
@@ -159,12 +165,14 @@ def join_lookup(
     how: str = "left",
     key_rows: DataFrame | None = None,
     size: int | None = None,
+    formulas: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key.
 
     The table is broadcast if it :func:`fits_broadcast`. Otherwise both sides are shuffled, with hot
     keys salted by ``row_id``. They are counted on ``key_rows`` if that is a cheaper way to the same keys.
     ``size`` is the table's :func:`decoded_size`, if that was taken while it was written.
+    ``formulas`` tell how keys follow from the rows' other columns, so that a shuffle need not carry them.
     """
     if fits_broadcast(lookup, size):
         return rows.join(F.broadcast(lookup), list(keys), how)
@@ -172,9 +180,17 @@ def join_lookup(
     if not hot:
         # Where only compression makes the table look small, the optimizer must not broadcast it either.
         was_measured = size is not None or estimated_bytes(lookup) <= MAX_BROADCAST_BYTES
-        return rows.join(lookup.hint("merge") if was_measured else lookup, list(keys), how)
+        return _dealt_by(rows, keys, formulas).join(lookup.hint("merge") if was_measured else lookup, list(keys), how)
     copies = hot.into_every_slice(lookup).hint("merge")
-    return hot.into_one_slice(rows, row_id).join(copies, [*keys, SLICE], how).drop(SLICE)
+    sliced = _dealt_by(hot.into_one_slice(rows, row_id), [*keys, SLICE], formulas)
+    return sliced.join(copies, [*keys, SLICE], how).drop(SLICE)
+
+
+def _dealt_by(rows: DataFrame, keys: Sequence[str], formulas: Mapping[str, Column] | None) -> DataFrame:
+    """Shuffle rows for a join without the keys that can be worked out again. The join then leaves them in place."""
+    if not formulas:
+        return rows
+    return rows.drop(*formulas).repartition(*(formulas.get(key, col(key)) for key in keys)).withColumns(formulas)
 
 
 def join_computed(
@@ -190,6 +206,46 @@ def join_computed(
     return join_lookup(rows, written.rows, keys, row_id, how, key_rows, written.metrics["size"])
 
 
+def join_busiest_first(
+    rows: DataFrame, lookup: DataFrame, formulas: Mapping[str, Column], row_id: str, key_rows: DataFrame
+) -> DataFrame:
+    """A left :func:`join_lookup` on the keys of ``formulas`` that shuffles as few of the rows as it can.
+
+    Of a table that is too large to broadcast, the entries that most rows ask for still are. Only the rows that
+    find nothing among those are shuffled to meet the whole table. The rows are then read twice.
+    """
+    keys = list(formulas)
+    if is_small(lookup) or not allows_broadcast(rows.sparkSession):
+        return join_lookup(rows, lookup, keys, row_id, key_rows=key_rows, formulas=formulas)
+    whole = materialize(lookup, size=decoded_size(lookup), entries=F.count("*"))
+    size = whole.metrics["size"]
+
+    def with_whole(some: DataFrame) -> DataFrame:
+        return join_lookup(some, whole.rows, keys, row_id, key_rows=key_rows, size=size, formulas=formulas)
+
+    if fits_broadcast(whole.rows, size):
+        return with_whole(rows)
+    room = int(BUSIEST_FILL * MAX_BROADCAST_BYTES * whole.metrics["entries"] / size)
+    busiest = materialize(_busiest_entries(whole.rows, key_rows, keys, room), size=decoded_size(lookup))
+    if not busiest.metrics["size"] or not fits_broadcast(busiest.rows, busiest.metrics["size"]):
+        return with_whole(rows)
+    # Late filters leave the join alike in both branches, so that they share one broadcast.
+    tried = rows.join(F.broadcast(busiest.rows), keys, "left")
+    is_served = any_of(col(name).isNotNull() for name in lookup.columns if name not in keys)
+    rest = filter_late(tried, ~is_served).select(*cols(rows.columns))
+    return filter_late(tried, is_served).unionByName(with_whole(rest))
+
+
+def _busiest_entries(lookup: DataFrame, key_rows: DataFrame, keys: Sequence[str], room: int) -> DataFrame:
+    """Up to about ``room`` entries, those that most rows ask for. Keys are counted by hash, which is shorter."""
+    key_hash = F.hash(*cols(keys))
+    uses = materialize(key_rows.groupBy(key_hash.alias("_hash")).count(), hashes=F.count("*"))
+    hashes = uses.metrics["hashes"]
+    too_few = uses.rows.approxQuantile("count", [1 - room / hashes], 1e-4)[0] if hashes > room else 0
+    wanted = uses.rows.where(col("count") > too_few).select("_hash")
+    return join_lookup(lookup.withColumn("_hash", key_hash), wanted, ["_hash"], "_hash", "left_semi").drop("_hash")
+
+
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An anti join for rows that an aggregate has reduced to one per key.
 

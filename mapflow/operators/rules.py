@@ -6,7 +6,7 @@ Failures are values, not exceptions, so one pass finds every bad cell of every r
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from mapflow.functions import casts
 from mapflow.functions.columns import col, cols, compiled_apart, first_match, named, null, text_array, text_literal
 from mapflow.functions.text import coded, folded, trim_setting, trimmed
 from mapflow.functions.types import Kind, SqlType
-from mapflow.operators.partitioning import gathered_if_small, join_lookup, narrowed
+from mapflow.operators.partitioning import estimated_bytes, gathered_if_small, join_busiest_first, join_lookup, narrowed
 from mapflow.plans.mapping import ROW_NO, TEMPLATE_TOKEN, Mapping, Rule, RuleType
 
 FAILURE_COLUMNS = ("error_column", "error_kind", "error_value", "error_reason")
@@ -28,17 +28,22 @@ FAILURE_COLUMNS = ("error_column", "error_kind", "error_value", "error_reason")
 MAX_INLINE_CODES = 64
 # A stream applies its mapping anew to every batch, so the expressions of this many mappings are kept.
 COMPILED_MAPPINGS = 64
+# Broadcasting part of a table doubles the scans of the source, so only a mapping's largest tables are split.
+MAX_SPLIT_TABLES = 2
 
 Lookups = dict[str, DataFrame | None]
 # The rules that one join serves. The first one's text is its key.
 _Join = tuple[Rule, ...]
+# Each step adds columns that the next may use.
+_Steps = list[list[Column]]
 
 
 class _Compiled(NamedTuple):
-    """A mapping as projections. Each step after the joins adds columns that the next may use."""
+    """A mapping as projections. Each join has a key, and steps that settle the rules it serves."""
 
     before_joins: list[Column]
-    after_joins: list[list[Column]]
+    per_join: list[tuple[Column, _Steps]]
+    after_joins: _Steps
     outputs: list[Column]
 
 
@@ -89,41 +94,63 @@ def apply_rules(source: DataFrame, mapping: Mapping, lookups: Lookups, keep: Seq
     joins = _group_by_join(mapping, lookups)
     tables = [_entries(source.sparkSession, rules, lookups) for rules in joins]
     found_types = tuple(tuple(field.dataType for field in table.schema[2:]) for table in tables)
-    before_joins, after_joins, outputs = _compile(mapping, joins, found_types)
+    before_joins, per_join, after_joins, outputs = _compile(mapping, joins, found_types)
 
     carried = cols([ROW_NO, *keep])
     rows = cells = source.select(*carried, *before_joins)
-    for table in tables:
-        key = table.columns[:1]
-        rows = join_lookup(rows, narrowed(table, cells, key), key, ROW_NO, key_rows=cells)
-    for step in after_joins:
+    largest = sorted(tables, key=estimated_bytes)[-MAX_SPLIT_TABLES:]
+    for table, (formula, steps) in zip(tables, per_join):
+        key = table.columns[0]
+        rows, key_rows = rows.withColumn(key, formula), cells.withColumn(key, formula)
+        entries = narrowed(table, key_rows, [key])
+        if table in largest:
+            rows = join_busiest_first(rows, entries, {key: formula}, ROW_NO, key_rows)
+        else:
+            rows = join_lookup(rows, entries, [key], ROW_NO, key_rows=key_rows, formulas={key: formula})
+        rows = _extended(rows, steps)
+    return _extended(rows, after_joins).select(*carried, *outputs)
+
+
+def _extended(rows: DataFrame, steps: _Steps) -> DataFrame:
+    for step in steps:
         rows = rows.select("*", *step)
-    return rows.select(*carried, *outputs)
+    return rows
 
 
 @lru_cache(COMPILED_MAPPINGS)
 def _compile(mapping: Mapping, joins: tuple[_Join, ...], found_types: tuple[tuple[DataType, ...], ...]) -> _Compiled:
     """The mapping's projections. ``found_types`` holds the type of what each rule of each join finds."""
-    # Only the join keys are prepared ahead of the joins, so that a shuffle carries no cell twice.
     raw_cells = {_name("raw", rule): _raw_text(rule) for rule in mapping.rules}
-    join_keys = {_name("text", lead): _prepared(lead, _raw_text(lead)) for lead, *_ in joins}
-    joined = {
-        rule: _find_in_table(rule, rules[0], data_type)
-        for rules, types in zip(joins, found_types)
-        for rule, data_type in zip(rules, types)
-    }
-    texts = {_name("text", rule): _prepared(rule, raw_of(rule)) for rule in mapping.rules if rule not in joined}
 
+    # A join's rules are settled at once, so that a later shuffle carries their text only where they have failed.
+    per_join, joined = [], {}
+    for rules, types in zip(joins, found_types):
+        lead = rules[0]
+        found = {rule: _find_in_table(rule, lead, data_type) for rule, data_type in zip(rules, types)}
+        refused = {_name("refused", rule): F.when(fault_of(rule).isNotNull(), raw_of(rule)) for rule in rules}
+        steps = [*_settled(mapping, found), refused]
+        per_join.append((_prepared(lead, raw_of(lead)), [named(step) for step in steps]))
+        joined |= found
+
+    in_row = {rule: _find_in_row(rule) for rule in mapping.rules if rule not in joined}
+    texts = {_name("text", rule): _prepared(rule, raw_of(rule)) for rule in in_row}
+    steps = [texts, *_settled(mapping, in_row), *_first_failure(mapping, joined)]
+    results = [name for rule in mapping.rules for name in _result_names(rule)]
+    faults = [_name("fault", rule) for rule in mapping.rules]
+    outputs = cols([*raw_cells, *results, *faults, *FAILURE_COLUMNS])
+    return _Compiled(named(raw_cells), per_join, [named(step) for step in steps], outputs)
+
+
+def _settled(mapping: Mapping, finds: dict[Rule, _Found]) -> list[dict[str, Column]]:
+    """The two steps from what some rules find: to their results, then to their faults."""
     results, faults = {}, {}
-    for rule in mapping.rules:
-        found, target = joined.get(rule) or _find_in_row(rule), mapping.column(rule.target_column).type
+    for rule, found in finds.items():
+        target = mapping.column(rule.target_column).type
         results[rule.target_column] = _result(rule, found, target)
         faults[_name("fault", rule)] = _fault(rule, found, target)
         if rule.matches_cells:
             results[_name("unmatched", rule)] = found.unmatched
-    steps = [texts, results, faults, *_first_failure(mapping)]
-    outputs = cols([*raw_cells, *results, *faults, *FAILURE_COLUMNS])
-    return _Compiled(named(raw_cells | join_keys), [named(step) for step in steps], outputs)
+    return [results, faults]
 
 
 def _name(role: str, rule: Rule) -> str:
@@ -131,6 +158,10 @@ def _name(role: str, rule: Rule) -> str:
     return f"_{role}_{rule.target_column}"
 
 
+def _result_names(rule: Rule) -> list[str]:
+    return [rule.target_column, _name("unmatched", rule)] if rule.matches_cells else [rule.target_column]
+
+
 def _raw_text(rule: Rule) -> Column:
     if rule.reads_source_column:
         return col(rule.source_column)
@@ -223,7 +254,7 @@ def _fault(rule: Rule, found: _Found, target: SqlType) -> Column:
     return first_match(branches, null("string"))
 
 
-def _first_failure(mapping: Mapping) -> list[dict[str, Column]]:
+def _first_failure(mapping: Mapping, joined: Collection[Rule]) -> list[dict[str, Column]]:
     """The two steps to ``FAILURE_COLUMNS``: find the earliest failing rule, then describe it."""
     fallible = [
         rule
@@ -231,10 +262,11 @@ def _first_failure(mapping: Mapping) -> list[dict[str, Column]]:
         if _needs_match(rule) or mapping.column(rule.target_column).type.kind is not Kind.TEXT
     ]
     has_failed = [fault_of(rule).isNotNull() for rule in fallible]
+    texts = [col(_name("refused", rule)) if rule in joined else raw_of(rule) for rule in fallible]
     located = {
         "_failed_rule": compiled_apart(first_match(zip(has_failed, range(len(fallible))), null("int"))),
         "error_kind": F.coalesce(*map(fault_of, fallible), null("string")),
-        "error_value": compiled_apart(first_match(zip(has_failed, map(raw_of, fallible)), null("string"))),
+        "error_value": compiled_apart(first_match(zip(has_failed, texts), null("string"))),
     }
 
     def of_failed_rule(texts: list[str]) -> Column:
