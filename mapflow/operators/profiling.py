@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mapflow.frames import local_frame, map_columns, text_columns, union_all, union_labelled
 from mapflow.functions import casts
-from mapflow.functions.columns import col, unfold
+from mapflow.functions.columns import col, cols, named, text_array, unfold
 from mapflow.functions.text import folded, trimmed
 from mapflow.operators.ordering import number_by_sort
 from mapflow.sources.scratch import materialize
@@ -38,17 +39,28 @@ def cell_counts(tables: Mapping[str, DataFrame], prepare: Callable[[Column], Col
 
     Every column also has a null cell with a count of 0 or more, so that empty tables show up.
     """
-    cells = union_labelled("table_name", {name: cells_of(rows) for name, rows in tables.items()})
+    table_names = [name for name, rows in tables.items() for _ in rows.columns]
+    column_names = [column for rows in tables.values() for column in rows.columns]
+
+    # While cells are counted a number stands for the two names, which would take more memory than the cell.
+    def numbered(rows: DataFrame, first_no: int) -> DataFrame:
+        placed = rows.select(F.posexplode(F.array(*cols(rows.columns))).alias("place", "cell"))
+        return placed.select((col("place") + first_no).alias("column_no"), "cell")
+
+    first_nos = accumulate((len(rows.columns) for rows in tables.values()), initial=0)
+    cells = union_all(map(numbered, tables.values(), first_nos))
     if prepare:
         cells = cells.withColumn("cell", prepare(col("cell")))
-    columns = (
-        {"table_name": name, "column_name": column, "weight": 0}
-        for name, rows in tables.items()
-        for column in rows.columns
-    )
-    even_if_empty = local_frame(cells.sparkSession, columns, "table_name string, column_name string, weight int")
+    columns = ({"column_no": no, "weight": 0} for no in range(len(column_names)))
+    even_if_empty = local_frame(cells.sparkSession, columns, "column_no int, weight int")
     weighted = union_all([cells.withColumn("weight", F.lit(1)), even_if_empty])
-    return weighted.groupBy("table_name", "column_name", "cell").agg(F.sum("weight").alias("row_count"))
+    counted = weighted.groupBy("column_no", "cell").agg(F.sum("weight").alias("row_count"))
+    return counted.select(
+        F.get(text_array(table_names), col("column_no")).alias("table_name"),
+        F.get(text_array(column_names), col("column_no")).alias("column_name"),
+        "cell",
+        "row_count",
+    )
 
 
 def rows_where(condition: Column) -> Column:
@@ -57,27 +69,42 @@ def rows_where(condition: Column) -> Column:
 
 
 def profile_text(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact figures for each text column: blanks, distinct values, range, length, and what casts to what."""
-    cell = col("cell")
+    """Exact figures for each text column: blanks, distinct values, range, length, and what casts to what.
+
+    The ranges come from a scan of their own that holds one row per task. To take the least or greatest
+    text by group, Spark would sort all the distinct cells.
+    """
+
+    def extremes(name: str) -> dict[str, Any]:
+        text = col(name)
+        longest = F.max(F.length(text))
+        return {"column_name": name, "min_value": F.min(text), "max_value": F.max(text), "max_length": longest}
+
+    def ranges(rows: DataFrame) -> DataFrame:
+        return map_columns(rows, trimmed).select(unfold(map(extremes, rows.columns)))
+
+    cell, column = col("cell"), ["table_name", "column_name"]
     # Every date and timestamp format starts with a digit, which spares most cells those patterns.
     digit_led = F.when(F.ascii(cell).between(ord("0"), ord("9")), cell)
+    filling = {
+        "row_count": F.sum("row_count"),
+        "blank_rows": rows_where(cell.isNull()),
+        "distinct_values": F.count(cell),
+    }
+    kinds = {
+        "number_rows": rows_where(col("number").isNotNull()),
+        "whole_rows": rows_where(casts.is_whole(col("number"))),
+        "boolean_rows": rows_where(casts.boolean(cell).isNotNull()),
+        "date_rows": rows_where(casts.date(col("digit_led")).isNotNull()),
+        "timestamp_rows": rows_where(casts.timestamp(col("digit_led")).isNotNull()),
+    }
     return (
         cell_counts(tables, trimmed)
         .withColumns({"number": casts.number(cell), "digit_led": digit_led})
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            rows_where(cell.isNull()).alias("blank_rows"),
-            F.count(cell).alias("distinct_values"),
-            F.min(cell).alias("min_value"),
-            F.max(cell).alias("max_value"),
-            F.max(F.length(cell)).alias("max_length"),
-            rows_where(col("number").isNotNull()).alias("number_rows"),
-            rows_where(casts.is_whole(col("number"))).alias("whole_rows"),
-            rows_where(casts.boolean(cell).isNotNull()).alias("boolean_rows"),
-            rows_where(casts.date(col("digit_led")).isNotNull()).alias("date_rows"),
-            rows_where(casts.timestamp(col("digit_led")).isNotNull()).alias("timestamp_rows"),
-        )
+        .groupBy(*column)
+        .agg(*named(filling | kinds))
+        .join(union_labelled("table_name", {name: ranges(rows) for name, rows in tables.items()}), column, "left")
+        .select(*column, *filling, "min_value", "max_value", "max_length", *kinds)
     )
 
 

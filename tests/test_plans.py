@@ -5,7 +5,7 @@ import re
 import pytest
 
 from mapflow import Mapping, Rule, Warehouse
-from mapflow.operators.profiling import first_values
+from mapflow.operators.profiling import cell_counts, first_values, profile_text
 from mapflow.operators.rules import apply_rules
 from mapflow.plans.binding import bind
 from mapflow.queries.register import MAIN_MAPPINGS
@@ -65,6 +65,35 @@ def test_first_values_are_cut_down_before_anything_is_shuffled_or_sorted(spark):
     assert tuples(found) == [("code", 1, "00001", True), ("code", 2, "00002", True)]
 
 
+def test_cells_are_counted_without_the_names_of_their_columns(spark):
+    tables = {
+        "full": frame(spark, "a string, b string", [("x", "x"), ("x", None)]),
+        "empty": frame(spark, "a string", []),
+    }
+    counts = cell_counts(tables)
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*?)\)", physical_plan(counts))
+    assert "cell" in keys and "name" not in keys
+    assert tuples(counts) == [
+        ("empty", "a", None, 0),
+        ("full", "a", None, 0),
+        ("full", "a", "x", 2),
+        ("full", "b", None, 1),
+        ("full", "b", "x", 1),
+    ]
+
+
+def test_a_profile_finds_ranges_without_sorting_the_cells(spark):
+    cells = [(" 1", None), ("1", " "), ("\U0001f600", ""), ("\uff5e", None), ("2026-01-05", None), (None, None)]
+    tables = {"full": frame(spark, "a string, `b.c` string", cells), "empty": frame(spark, "a string", [])}
+    profile = profile_text(tables)
+    assert not re.search(r"SortAggregate\(key=\[\w", physical_plan(profile))
+    assert tuples(profile) == [
+        ("empty", "a", 0, 0, 0, None, None, None, 0, 0, 0, 0, 0),
+        ("full", "a", 6, 1, 4, "1", "\U0001f600", 10, 2, 2, 2, 1, 1),
+        ("full", "b.c", 6, 6, 0, None, None, None, 0, 0, 0, 0, 0),
+    ]
+
+
 def test_judging_files_makes_no_row_for_their_records(register):
     files = register.read("landing_files")
     heads = parse_csv_files(files, with_records=False)
