migration_rehearsal: map each extract once

Symptom: A rehearsal ran every rule and lookup twice, to load and again to validate, then scanned its own output once more for the rule failures and the loaded units.
Evidence: For 2.3 million staged rows it read 34.1 million rows in 105 scans and 174 stages, and prepared the holder lookup four times.
Fix: The load's pass keeps the unrounded values and takes the totals, so validation compares those rows with the written target and finds the rule failures in the quarantine. If a lookup table has changed since the load, the rows are derived anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1852 -> 1625 s, shuffle 4.84 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 4.64 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 11057 -> 5918 s, shuffle 37.71 -> 28.71 GB, spill 0.00 -> 0.00 GB, read 45.40 -> 31.92 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2176 -> 1234 s, shuffle 4.72 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 4.53 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -19,7 +19,12 @@ from mapflow.sources.warehouse import LOADED, Warehouse
 
 
 def run_chain(
-    warehouse: Warehouse, mappings: Sequence[Mapping], name: str | None = None, *, set_aside: bool = False
+    warehouse: Warehouse,
+    mappings: Sequence[Mapping],
+    name: str | None = None,
+    *,
+    set_aside: bool = False,
+    for_validation: bool = False,
 ) -> dict[str, Load | None]:
     """Load the mappings in order, each all or nothing. Steps that don't touch each other run together.
 
@@ -35,7 +40,7 @@ def run_chain(
     concurrently(warehouse.spark, (partial(bind, warehouse, mapping) for mapping in pending))
 
     def step(mapping: Mapping) -> Load:
-        return load(warehouse, mapping, set_aside=set_aside, mark=marks[mapping.name])
+        return load(warehouse, mapping, set_aside=set_aside, mark=marks[mapping.name], for_validation=for_validation)
 
     results: dict[str, Load | None] = dict.fromkeys(marks)
     for group in independent_groups(pending):
@@ -51,9 +56,13 @@ class Rehearsal(NamedTuple):
 
 
 def rehearse(warehouse: Warehouse, mappings: Sequence[Mapping]) -> Rehearsal:
-    """Run a chain into empty targets in a branch, with bad rows set aside, and validate what arrived."""
+    """Run a chain into empty targets in a branch, with bad rows set aside, and validate what arrived.
+
+    Each source is mapped once, unless one of its lookup tables is filled after its load began.
+    """
     stage = warehouse.branch("rehearsal", new_run_id(), without={mapping.target_table for mapping in mappings})
-    loads = run_chain(stage, mappings, set_aside=True)
+    loads = run_chain(stage, mappings, set_aside=True, for_validation=True)
     keyed = [mapping for mapping in mappings if not key_problems(mapping)]
-    validations = concurrently(warehouse.spark, (partial(validate, stage, mapping) for mapping in keyed))
+    steps = (partial(validate, stage, mapping, loaded=loads[mapping.name]) for mapping in keyed)
+    validations = concurrently(warehouse.spark, steps)
     return Rehearsal(stage, loads, {mapping.name: result for mapping, result in zip(keyed, validations)})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +28,27 @@ from mapflow.status import FAIL, PASS
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load: its run log ``record``, and the rows it published, if any."""
+    """A finished load: its run log ``record``, and the rows it published, if any.
+
+    One that published rows and ran ``for_validation`` also holds the failing rows as it ``quarantined`` them.
+    """
 
     run: Run
     record: dict
     published: Written | None
+    quarantined: DataFrame | None = None
 
     @property
     def status(self) -> str:
         return self.record["status"]
 
+    def total(self, column: str) -> Decimal | float | None:
+        """A column's sum over the published rows. They are read only if it was not taken on the way."""
+        if self.published is None:
+            return None
+        observed = self.run.observed_total(column)
+        return self.published.rows.agg(F.sum(col(column))).first()[0] if observed is None else observed
+
     def report(self, conflicts: bool = False) -> DataFrame:
         """Every source row with its stored values or its first failure. Ids exist only after a PASS.
 
@@ -68,14 +80,23 @@ class Load:
         return first_failures(self.run.rows, self.run.rows, lines)
 
 
-def load(warehouse: Warehouse, mapping: Mapping | str, *, set_aside: bool = False, mark: Mark | None = None) -> Load:
+def load(
+    warehouse: Warehouse,
+    mapping: Mapping | str,
+    *,
+    set_aside: bool = False,
+    mark: Mark | None = None,
+    for_validation: bool = False,
+) -> Load:
     """Append a mapping's source rows to its target if every one of them is good.
 
     All failing rows go to the quarantine with column and reason, and the run is logged either way.
     A mapping that cannot run raises ``Rejected`` before any row is read. With ``set_aside``, as in a
     rehearsal, the good rows are stored even though others fail. ``mark`` is published with the rows.
+    ``for_validation`` keeps what a validation needs in order not to map the source again.
     """
-    run = Run.begin_append("rehearsal" if set_aside else "load", bind(warehouse, mapping))
+    job = "rehearsal" if set_aside else "load"
+    run = Run.begin_append(job, bind(warehouse, mapping), for_validation=for_validation)
     if run.failed_rows and not set_aside:
         run.quarantine()
         return Load(run, run.log(FAIL, f"rolled back; {run.failed_rows} row(s) failed", 0), None)
@@ -83,7 +104,8 @@ def load(warehouse: Warehouse, mapping: Mapping | str, *, set_aside: bool = Fals
     part, _ = concurrently(warehouse.spark, (run.prepare_good_rows, run.quarantine))
     run.plan.publish(part, mark=mark, extent=run.extent_with_good_rows)
     status, message = (FAIL, f"{run.failed_rows} row(s) set aside") if run.failed_rows else (PASS, "all rows inserted")
-    return Load(run, run.log(status, message, run.good_rows), part)
+    failures = quarantine_table(warehouse, run.plan.mapping.name).read() if for_validation else None
+    return Load(run, run.log(status, message, run.good_rows), part, failures)
 
 
 def load_each_apart(warehouse: Warehouse, trial: str) -> dict[str, dict | Rejected]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql.types import LongType, StructField
 from mapflow.frames import Record, labelled
 from mapflow.functions.columns import col, named
 from mapflow.jobs.logs import RUN_LOG, new_run_id, now
+from mapflow.operators.checks import expected_metrics
 from mapflow.operators.ordering import number_in_place
 from mapflow.operators.partitioning import in_few_files
 from mapflow.operators.rules import FAILURE_COLUMNS, is_failed, is_good
@@ -91,28 +93,38 @@ class Run:
     is_in_place: bool = False
 
     @classmethod
-    def begin(cls, job: str, plan: Plan) -> Run:
+    def begin(cls, job: str, plan: Plan, *, for_validation: bool = False) -> Run:
         """Map and judge the source rows, and keep them in scratch space."""
+
+        def write_assessed() -> Written:
+            assessed, metrics = _assess(plan, for_validation)
+            return materialize(assessed, **metrics)
+
         run_id, started_at = new_run_id(), now()
-        steps = (lambda: materialize(plan.assessed(), **_run_metrics()), lambda: measure_target(plan))
+        steps = (write_assessed, lambda: measure_target(plan))
         return cls(job, plan, run_id, started_at, *concurrently(plan.warehouse.spark, steps))
 
     @classmethod
-    def begin_append(cls, job: str, plan: Plan) -> Run:
+    def begin_append(cls, job: str, plan: Plan, *, for_validation: bool = False) -> Run:
         """:meth:`begin` for a job that will append the good rows.
 
         Where row numbers have no gaps, as in any whole extract, the ids of a run without failures are
         known beforehand. Such a run reads its source once and writes its rows once, straight to the target.
+        With ``for_validation``, the same pass keeps the unrounded values and takes the totals.
         """
         if plan.mapping.row_filter:
-            return cls.begin(job, plan)
+            return cls.begin(job, plan, for_validation=for_validation)
         run_id, started_at = new_run_id(), now()
-        steps = (plan.assessed, lambda: RowSpan.measure(plan.source), lambda: measure_target(plan))
-        assessed, span, target = concurrently(plan.warehouse.spark, steps)
+        steps = (
+            lambda: _assess(plan, for_validation),
+            lambda: RowSpan.measure(plan.source),
+            lambda: measure_target(plan),
+        )
+        (assessed, metrics), span, target = concurrently(plan.warehouse.spark, steps)
         if span.has_gaps:
-            return cls(job, plan, run_id, started_at, materialize(assessed, **_run_metrics()), target)
+            return cls(job, plan, run_id, started_at, materialize(assessed, **metrics), target)
         numbered = span.with_ids(assessed, plan.mapping.identity, target.highest_id)
-        part = plan.target_table.prepare(plan.as_target(numbered, *assessed.columns), **_run_metrics())
+        part = plan.target_table.prepare(plan.as_target(numbered, *assessed.columns), **metrics)
         return cls(job, plan, run_id, started_at, part, target, is_in_place=True)
 
     @property
@@ -136,6 +148,10 @@ class Run:
         grown = Extent(self.target.rows + self.good_rows, self.target.highest_id + self.good_rows)
         return grown if self.plan.mapping.identity else None
 
+    def observed_total(self, column: str) -> Decimal | float | None:
+        """A column's sum over the good rows, if there is one and it was taken while they were written."""
+        return self.assessed.metrics.get(f"total_{column}")
+
     def with_new_ids(self, written: Written, is_new: Column | None = None) -> DataFrame:
         """The rows that meet the condition, with the target's next ids. They were written with ``RowSpan.metrics``."""
         rows = written.rows if is_new is None else written.rows.where(is_new)
@@ -184,6 +200,15 @@ class Run:
         return record
 
 
+def _assess(plan: Plan, for_validation: bool) -> tuple[DataFrame, dict[str, Column]]:
+    """The judged source rows, and the aggregates to take while they are written."""
+    if not for_validation:
+        return plan.assessed(), _run_metrics()
+    assessed = plan.assessed_with_exact_values()
+    totals = {f"total_{name}": F.try_sum(F.when(is_good(), col(name))) for name in plan.mapping.measures}
+    return assessed, _run_metrics() | expected_metrics(assessed, plan.mapping) | totals
+
+
 def _run_metrics() -> dict[str, Column]:
     return {
         "source_rows": F.count("*"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from mapflow.frames import local_frame, union_all
 from mapflow.functions import casts
 from mapflow.functions.columns import col, named, null, unfold
 from mapflow.functions.text import trimmed
+from mapflow.operators.limits import exact_column
+from mapflow.operators.rules import fails_rule
 from mapflow.plans.mapping import Check, Figure, Mapping
 from mapflow.status import verdict
 
@@ -56,6 +59,20 @@ def derived_checks(mapping: Mapping) -> list[Check]:
     return [Check(label, *(Figure(how, table, column) for table in tables)) for label, how, column in measured]
 
 
+def expected_figures(mapping: Mapping) -> dict[str, Figure]:
+    """The figures that derived checks need of the expected rows, by their names in :func:`expected_metrics`."""
+    return {f"figure_{no}": check.left for no, check in enumerate(derived_checks(mapping))}
+
+
+def expected_metrics(mapped: DataFrame, mapping: Mapping) -> dict[str, Column]:
+    """The aggregates that a validation needs of mapped rows. One that only broke a limit is still expected."""
+    metrics = {"source_rows": F.count("*"), "derivation_errors": F.count_if(fails_rule())}
+    for name, figure in expected_figures(mapping).items():
+        unrounded = replace(figure, column=figure.column and exact_column(mapped, figure.column))
+        metrics[name] = aggregate_of(unrounded, mapped, ~fails_rule())
+    return metrics
+
+
 def evaluate_checks(
     spark: SparkSession,
     checks: Sequence[tuple[str, Check]],

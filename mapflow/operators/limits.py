@@ -30,6 +30,7 @@ VIOLATION_SCHEMA = "row_no bigint, column_name string, violation string"
 
 # A row claims each of its non-null values in a unique column.
 _CLAIM = ["column_name", "value"]
+_EXACT_PREFIX = "_exact_"
 
 
 class _Limit(NamedTuple):
@@ -52,6 +53,17 @@ def apply_limits(derived: DataFrame, mapping: Mapping, target: DataFrame, keep:
     return _fail_duplicates(materialize(assessed).rows, unique, target) if unique else assessed
 
 
+def exact_copies(derived: DataFrame, mapping: Mapping, target: DataFrame) -> dict[str, Column]:
+    """Copies of the rule results that storing may change, which are those that the target holds in another type."""
+    changed = (name for name in mapping.mapped_columns if derived.schema[name].dataType != target.schema[name].dataType)
+    return {_EXACT_PREFIX + name: col(name) for name in changed}
+
+
+def exact_column(rows: DataFrame, name: str) -> str:
+    """The column with a rule's unrounded result: one of the :func:`exact_copies`, or else its own."""
+    return _EXACT_PREFIX + name if _EXACT_PREFIX + name in rows.columns else name
+
+
 def list_violations(derived: DataFrame, mapping: Mapping, target: DataFrame) -> DataFrame:
     """Every limit that each row without rule failure breaks, judged without regard to the others.
 

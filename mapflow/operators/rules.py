@@ -63,6 +63,11 @@ def is_failed() -> Column:
     return col("error_kind").isNotNull()
 
 
+def fails_rule() -> Column:
+    """Whether a row's failure is that of a rule, and not a limit of the target."""
+    return is_failed() & col("error_kind").isin("cast", "unmapped", "lookup")
+
+
 def raw_of(rule: Rule) -> Column:
     """The column of :func:`apply_rules` with the untrimmed text that the rule started from."""
     return col(_name("raw", rule))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from mapflow.errors import Problem, Rejected, require_none
 from mapflow.frames import as_schema, text_columns
 from mapflow.functions.columns import col, cols, named
-from mapflow.operators.limits import apply_limits
+from mapflow.operators.limits import apply_limits, exact_copies
 from mapflow.operators.partitioning import spread
 from mapflow.operators.rules import Lookups, apply_rules
 from mapflow.plans import preflight
@@ -60,6 +60,24 @@ class Plan:
         """Each source row as it would be stored, with its first failure of a rule or a limit."""
         return apply_limits(self.derived(*keep), self.mapping, self.target, keep)
 
+    def assessed_with_exact_values(self) -> DataFrame:
+        """:meth:`assessed`, with the unrounded rule results that a validation expects."""
+        derived = self.derived()
+        copies = exact_copies(derived, self.mapping, self.target)
+        return apply_limits(derived.select("*", *named(copies)), self.mapping, self.target, list(copies))
+
+    def derives_like(self, other: Plan) -> bool:
+        """Whether both plans apply one mapping to the same versions of its source and lookup tables."""
+
+        def is_same(own: DataFrame | None, others: DataFrame | None) -> bool:
+            return own is others if own is None or others is None else own.sameSemantics(others)
+
+        return (
+            self.mapping == other.mapping
+            and is_same(self.staged, other.staged)
+            and all(is_same(table, other.lookups[name]) for name, table in self.lookups.items())
+        )
+
     def as_target(self, rows: DataFrame, *kept: str, **added: Any) -> DataFrame:
         """Rows in the target's column order and types, then the ``kept`` columns and the ``added`` values."""
         cells = {
