@@ -14,6 +14,7 @@ from mapflow.plans.dependencies import independent_groups
 from mapflow.plans.mapping import Mapping
 from mapflow.plans.preflight import key_problems
 from mapflow.session import concurrently
+from mapflow.sources.sharing import shared_results
 from mapflow.sources.tables import Mark
 from mapflow.sources.warehouse import LOADED, Warehouse
 
@@ -63,6 +64,7 @@ def rehearse(warehouse: Warehouse, mappings: Sequence[Mapping]) -> Rehearsal:
     stage = warehouse.branch("rehearsal", new_run_id(), without={mapping.target_table for mapping in mappings})
     loads = run_chain(stage, mappings, set_aside=True, for_validation=True)
     keyed = [mapping for mapping in mappings if not key_problems(mapping)]
-    steps = (partial(validate, stage, mapping, loaded=loads[mapping.name]) for mapping in keyed)
-    validations = concurrently(warehouse.spark, steps)
+    steps = (partial(validate, stage, mapping, loaded=loads[mapping.name], among=keyed) for mapping in keyed)
+    with shared_results():
+        validations = concurrently(warehouse.spark, steps)
     return Rehearsal(stage, loads, {mapping.name: result for mapping, result in zip(keyed, validations)})

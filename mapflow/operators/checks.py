validate_registered_mappings: measure each table in one scan

Symptom: Every mapping scanned its target and the tables of its checks for totals, and then read both sides of the comparison again just to look for hot keys.
Evidence: For 232,000 staged rows it read 2.84 million rows in 77 scans and 139 stages.
Fix: Mappings that are validated together share one scan of each table for all their figures. That scan and the write of the expected rows also bound the largest key, so keys are counted only where one could be hot. Rehearsals validate in the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2079 -> 1489 s, shuffle 4.39 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 5.19 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 9301 -> 6831 s, shuffle 31.03 -> 30.13 GB, spill 1.52 -> 1.52 GB, read 38.14 -> 36.96 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2056 -> 2183 s, shuffle 4.32 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 5.06 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from pyspark.sql.types import NumericType, StringType
 
 from mapflow.frames import local_frame, union_all
 from mapflow.functions import casts
-from mapflow.functions.columns import col, named, null, unfold
+from mapflow.functions.columns import col, named, null, struct_of, unfold
 from mapflow.functions.text import trimmed
 from mapflow.operators.limits import exact_column
+from mapflow.operators.partitioning import KeyBound
 from mapflow.operators.rules import fails_rule
 from mapflow.plans.mapping import Check, Figure, Mapping
+from mapflow.plans.preflight import key_problems
 from mapflow.status import verdict
 
 # One digit below Spark's maximum, so that the difference of two figures keeps all eight places.
@@ -70,9 +73,25 @@ def expected_metrics(mapped: DataFrame, mapping: Mapping) -> dict[str, Column]:
     for name, figure in expected_figures(mapping).items():
         unrounded = replace(figure, column=figure.column and exact_column(mapped, figure.column))
         metrics[name] = aggregate_of(unrounded, mapped, ~fails_rule())
+    if not key_problems(mapping):
+        metrics |= KeyBound.metrics([exact_column(mapped, name) for name in mapping.key], ~fails_rule())
     return metrics
 
 
+class Measured(NamedTuple):
+    figures: Figures
+    key_bounds: dict[tuple[str, ...], KeyBound]
+
+
+def measure_table(table: DataFrame, figures: Sequence[Figure], keys: Sequence[tuple[str, ...]]) -> Measured:
+    """Some figures of a table and the bounds of some of its keys, from one scan."""
+    bounds = (struct_of(KeyBound.metrics(key)) for key in keys)
+    metrics = [*(aggregate_of(figure, table) for figure in figures), *bounds]
+    values = table.agg(*(metric.alias(f"_{no}") for no, metric in enumerate(metrics))).first()
+    found = dict(zip([*figures, *keys], values))
+    return Measured({figure: found[figure] for figure in figures}, {key: KeyBound(*found[key]) for key in keys})
+
+
 def evaluate_checks(
     spark: SparkSession,
     checks: Sequence[tuple[str, Check]],
@@ -104,7 +123,8 @@ def evaluate_checks(
         if (table := find_table(name)) is not None:
             rows = ({"check_no": no, **no_values, side: aggregate_of(figure, table)} for no, side, figure in sides)
             parts.append(table.select(unfold(rows)))
-    merged = union_all(parts).groupBy("check_no").agg(*named({name: F.max(name) for name in parts[0].columns[1:]}))
+    sparse = union_all(parts) if len(parts) > 1 else parts[0].coalesce(1)
+    merged = sparse.groupBy("check_no").agg(*named({name: F.max(name) for name in parts[0].columns[1:]}))
 
     variance = col("left_value") - col("right_value")
     return merged.select(

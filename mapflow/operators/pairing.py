@@ -13,7 +13,7 @@ from mapflow.functions.columns import any_of, col, cols, named, struct_of, unfol
 from mapflow.functions.rendering import rendered, rendered_key
 from mapflow.functions.text import folded
 from mapflow.operators.ordering import number_by_id
-from mapflow.operators.partitioning import HotKeys
+from mapflow.operators.partitioning import HotKeys, KeyBound
 from mapflow.plans.mapping import ROW_NO
 from mapflow.sources.scratch import materialize
 
@@ -22,7 +22,12 @@ _CELLS_TYPE = "array<struct<column_name string, expected string, actual string>>
 
 
 def pair_rows(
-    expected: DataFrame, actual: DataFrame, key: Sequence[str], values: Sequence[str], id_column: str
+    expected: DataFrame,
+    actual: DataFrame,
+    key: Sequence[str],
+    values: Sequence[str],
+    id_column: str,
+    bounds: Sequence[KeyBound] = (),
 ) -> DataFrame:
     """Within each key, pair the nth expected row by ``row_no`` with the nth actual row by its id.
 
@@ -32,6 +37,7 @@ def pair_rows(
 
     Both sides share one shuffle by key, which serves the numbering and the pairing alike. The rows of
     hot keys are set apart once, numbered block by block, and then shuffled by occurrence.
+    The ``bounds`` of both sides, if they are known, can spare the search for such keys.
     """
     keys = {f"_key_{place}": col(name) for place, name in enumerate(key)}
 
@@ -45,7 +51,7 @@ def pair_rows(
         return numbered.groupBy(*keys, "occurrence").agg(*named(sides))
 
     rows = union_all([side(expected, "expected", ROW_NO), side(actual, "actual", id_column)])
-    hot = HotKeys.measure(rows, list(keys))
+    hot = HotKeys.measure(rows, list(keys), bounds)
     # The id is in its side's struct as well, and need not be shuffled twice.
     shuffled = (rows.where(~hot.is_hot) if hot else rows).drop("_id").repartition(*keys)
     ordinary = shuffled.withColumn("_id", F.coalesce(*(col(name)["_id"] for name in _SIDES)))

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 BUSIEST_FILL = 0.9
 # No group of fewer rows is worth splitting.
 MIN_HOT_ROWS = 10_000
+# Each bit of a key's hash that is counted halves the chance that a hot key goes unnoticed.
+BOUND_BITS = 20
 # A lookup table that is so many times larger than the keys that ask for it is first cut down to them.
 NARROWING_RATIO = 8
 # The least compressed input that is worth a task of its own.
@@ -106,6 +109,28 @@ def filter_late(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
 
 
+class KeyBound(NamedTuple):
+    """A number of rows, and the most that share one key at worst. It takes no grouping, so any pass can find it.
+
+    A bit of the key's hash splits the rows in two. Distinct keys nearly balance out, but one key's rows all fall on
+    one side, and with at least an even chance the sides then differ by their number or more. The bound is the largest
+    difference over ``BOUND_BITS`` bits. It is too low once in a million at most, and only ever chooses a plan.
+    """
+
+    keyed_rows: int
+    fullest_key: int
+
+    @classmethod
+    def metrics(cls, keys: Sequence[str], where: Column | None = None) -> dict[str, Column]:
+        """The aggregates that find the bound of all rows, or of those that meet a condition."""
+        hashed, rows = F.xxhash64(*cols(keys)), F.count("*")
+        if where is not None:
+            hashed, rows = F.when(where, hashed).otherwise(0), F.count_if(where)
+        ones = (F.sum(F.bit_get(hashed, F.lit(bit))) for bit in range(BOUND_BITS))
+        difference = F.greatest(*(F.abs(2 * count - rows) for count in ones), F.lit(0))
+        return dict(zip(cls._fields, (rows, difference)))
+
+
 @dataclass(frozen=True, eq=False)
 class HotKeys:
     """The keys that hold too many rows for one task, and into how many slices to cut each.
@@ -119,17 +144,25 @@ class HotKeys:
     slices_by_bucket: Mapping[int, int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Count the rows by key. A key is hot if it has more than half of a shuffle partition's fair share."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], bounds: Sequence[KeyBound] = ()) -> HotKeys:
+        """Count the rows by key. A key is hot if it has more than half of a shuffle partition's fair share.
+
+        Given the ``bounds`` of all tables that make up the rows, they are read only if a key could be hot.
+        """
         partitions = shuffle_partitions(rows.sparkSession)
+
+        def share_of(total: int) -> int:
+            return max(MIN_HOT_ROWS, total // (2 * partitions))
+
         # The cast gives a key the same hash in any other table, whatever its type is there.
         typed = (col(key).try_cast(rows.schema[key].dataType) for key in keys)
         bucket = F.pmod(F.xxhash64(*typed), max(1024, 32 * partitions))
-        if is_small(rows):
+        total, at_worst = sum(bound.keyed_rows for bound in bounds), sum(bound.fullest_key for bound in bounds)
+        if (bounds and at_worst <= share_of(total)) or is_small(rows):
             return cls(bucket, {})
         counts = rows.select(bucket.alias("bucket")).rollup("bucket").count()
         fullest = dict(counts.orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
-        share = max(MIN_HOT_ROWS, fullest.pop(None, 0) // (2 * partitions))
+        share = share_of(fullest.pop(None, 0))
         slices = {no: 1 << (count // share).bit_length() for no, count in fullest.items() if count > share}
         return cls(bucket, slices)
 

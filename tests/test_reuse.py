@@ -4,11 +4,20 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mapflow import Mapping, Rule, validate
+from mapflow import Mapping, Registry, Rule, load, validate
+from mapflow.errors import Rejected
 from mapflow.jobs.chain import rehearse
 from mapflow.jobs.evidence import EVIDENCE_SETS
+from mapflow.jobs.validate import validate_each
+from mapflow.operators import checks, pairing
+from mapflow.operators.partitioning import KeyBound
 from mapflow.plans import binding
+from mapflow.plans.mapping import Check, Figure
+from mapflow.sources.sharing import once, shared_results
+from mapflow.sources.warehouse import Area
 from tests.shop import CUSTOMERS, ORDER_SCHEMA, ORDERS, stage_orders
 from tests.support import put
 
@@ -90,3 +99,60 @@ def test_a_rehearsal_maps_anew_if_a_mapping_adds_to_its_own_lookup_table(shop):
     summary = rehearsal.validations["referrals"].summary
     assert rehearsal.loads["referrals"].total("sponsor_id") == 2
     assert (summary["derivation_errors"], summary["matched_rows"], summary["missing_rows"]) == (0, 1, 1)
+
+
+def test_mappings_validated_together_take_each_figure_once(shop, monkeypatch):
+    put(shop, "stg_orders", ORDER_SCHEMA, ODD_ORDERS)
+    load(shop, ORDERS, set_aside=True)
+    balance = Check("balance", Figure("SUM", "orders", "amount"), Figure("COUNT", "customers"), Decimal("21.01"))
+    absent = Check("absent", Figure("MAX", "orders", "nothing"), Figure("COUNT", "nowhere"))
+    mappings = [
+        replace(CUSTOMERS, checks=(balance,)),
+        replace(ORDERS, checks=(balance, absent)),
+        replace(ORDERS, name="of_bo", row_filter="customer = 'Bo'", key=("customer_id", "code")),
+        replace(ORDERS, name="unloaded", target_table="archive"),
+    ]
+    Registry(shop).update(*mappings, replace(ORDERS, name="keyless", key=()))
+    taken = calls_of(monkeypatch, checks, "aggregate_of")
+    together = validate_each(shop)
+    figures = [figure for figure, *_ in taken]
+    assert balance.left in figures and len(figures) == len(set(figures))
+    assert isinstance(together["keyless"], Rejected) and together["customers"]["status"] == "PASS"
+    for mapping in mappings:
+        assert counters(together[mapping.name]) == counters(validate(shop, mapping).summary)
+
+
+def test_a_result_is_shared_only_within_a_block_and_for_one_version_of_a_table(shop):
+    def customers():
+        return once(DataFrame.collect, shop.read("customers"))
+
+    with shared_results():
+        assert customers() is customers()
+        put(shop, "customers", "customer_id bigint, name string", [(3, "Cy")], Area.PRODUCTION)
+        latest = customers()
+    assert latest == [(3, "Cy")]
+    with shared_results():
+        assert customers() is not latest
+
+
+@pytest.mark.parametrize("hot_side", [None, "expected", "actual"])
+def test_a_validation_counts_keys_only_if_one_could_be_hot(spark, shop, as_if_huge, monkeypatch, hot_side):
+    def codes(side):
+        return enumerate(None if side == hot_side and no % 5 == 0 else f"c{no}" for no in range(10_000))
+
+    put(shop, "stg_orders", ORDER_SCHEMA, [(*order, None, None) for order in codes("expected")])
+    put(shop, "orders", "order_id bigint, code string", codes("actual"), Area.PRODUCTION)
+    counted = calls_of(monkeypatch, type(spark.range(0)), "rollup")
+    set_apart = calls_of(monkeypatch, pairing, "materialize")
+    summary = validate(shop, replace(ORDERS, rules=(Rule.direct("code"),))).summary
+    assert len(counted) == len(set_apart) == (1 if hot_side else 0)
+    assert summary["missing_rows"] == summary["orphan_rows"] == (2000 if hot_side else 0)
+
+
+@pytest.mark.parametrize(
+    ("key", "fullest"), [("id", 1), ("id % 2", 20_000), ("id % 8", 5000), ("IF(id % 20 = 0, NULL, id)", 2000)]
+)
+def test_a_key_bound_covers_the_fullest_key_of_the_rows_that_count(spark, key, fullest):
+    rows = spark.range(80_000).selectExpr("id", f"IF(id < 40000, {key}, 7) AS key")
+    bound = KeyBound(*rows.agg(*KeyBound.metrics(["key"], F.col("id") < 40_000).values()).first())
+    assert bound.keyed_rows == 40_000 and fullest <= bound.fullest_key <= 8 * fullest + 1000
