@@ -20,6 +20,7 @@ from mapflow.plans.mapping import ROW_NO, Mapping
 from mapflow.plans.registry import Registry
 from mapflow.session import concurrently
 from mapflow.sources.scratch import scratch_scope
+from mapflow.sources.sharing import shared_results
 from mapflow.sources.storage import Written
 from mapflow.sources.tables import Mark
 from mapflow.sources.warehouse import Warehouse
@@ -111,14 +112,16 @@ def load(
 def load_each_apart(warehouse: Warehouse, trial: str) -> dict[str, dict | Rejected]:
     """Run every registered mapping from the same starting point, each in its branch ``trial/<mapping>``.
 
-    Returns their log records. Each load's intermediate rows are freed as soon as it is done.
+    Returns their log records. Each load's intermediate rows are freed as soon as it is done. The lookups,
+    sources and targets that loads have in common are prepared and measured once, and kept until the last is done.
     """
 
     def run(mapping: Mapping) -> dict:
         with scratch_scope(warehouse.spark):
             return load(warehouse.branch(trial, mapping.name), mapping).record
 
-    return attempt_each(warehouse, Registry(warehouse).mappings(), run)
+    with scratch_scope(warehouse.spark), shared_results():
+        return attempt_each(warehouse, Registry(warehouse).mappings(), run)
 
 
 def quarantine_bad_cells(warehouse: Warehouse, mapping: Mapping | str) -> DataFrame:

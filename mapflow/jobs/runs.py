@@ -22,6 +22,7 @@ from mapflow.plans.binding import Plan
 from mapflow.plans.mapping import ROW_NO
 from mapflow.session import concurrently
 from mapflow.sources.scratch import materialize
+from mapflow.sources.sharing import once
 from mapflow.sources.storage import Written
 from mapflow.sources.tables import Extent, Mark, Table
 from mapflow.sources.warehouse import Area, Warehouse
@@ -70,8 +71,12 @@ def measure_target(plan: Plan) -> Extent:
     snapshot = plan.target_snapshot
     if snapshot.extent or not snapshot.parts:
         return snapshot.extent or Extent(0, 0)
-    identity = col(plan.mapping.identity) if plan.mapping.identity else F.lit(0)
-    return Extent(*plan.target.agg(F.count("*"), F.zeroifnull(F.max(identity)).cast("bigint")).first())
+    return once(_scan_extent, plan.target, plan.mapping.identity)
+
+
+def _scan_extent(target: DataFrame, identity: str | None) -> Extent:
+    ids = col(identity) if identity else F.lit(0)
+    return Extent(*target.agg(F.count("*"), F.zeroifnull(F.max(ids)).cast("bigint")).first())
 
 
 def quarantine_table(warehouse: Warehouse, mapping_name: str, kind: str = "failures") -> Table:
@@ -117,7 +122,7 @@ class Run:
         run_id, started_at = new_run_id(), now()
         steps = (
             lambda: _assess(plan, for_validation),
-            lambda: RowSpan.measure(plan.source),
+            lambda: once(RowSpan.measure, plan.source),
             lambda: measure_target(plan),
         )
         (assessed, metrics), span, target = concurrently(plan.warehouse.spark, steps)

@@ -14,6 +14,8 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from mapflow.functions.columns import any_of, col, cols, first_match
 from mapflow.sources.scratch import materialize
+from mapflow.sources.sharing import once
+from mapflow.sources.storage import Written
 
 # Input below this size is no burden for one task, however its keys fall.
 SMALL_BYTES = 1 << 20
@@ -246,20 +248,25 @@ def join_busiest_first(
 
     Of a table that is too large to broadcast, the entries that most rows ask for still are. Only the rows that
     find nothing among those are shuffled to meet the whole table. The rows are then read twice.
+    Within a ``shared_results`` block, a table is written and measured once, whatever its columns are called.
     """
     keys = list(formulas)
-    if is_small(lookup) or not allows_broadcast(rows.sparkSession):
+    if not allows_broadcast(rows.sparkSession):
         return join_lookup(rows, lookup, keys, row_id, key_rows=key_rows, formulas=formulas)
-    whole = materialize(lookup, size=decoded_size(lookup), entries=F.count("*"))
-    size = whole.metrics["size"]
+    unnamed = lookup.toDF(*(f"_{place}" for place in range(len(lookup.columns))))
+    if is_small(lookup):
+        size = once(measured_bytes, unnamed)
+        return join_lookup(rows, lookup, keys, row_id, key_rows=key_rows, size=size, formulas=formulas)
+    written = once(_write_entries, unnamed)
+    whole, size = written.rows.toDF(*lookup.columns), written.metrics["size"]
 
     def with_whole(some: DataFrame) -> DataFrame:
-        return join_lookup(some, whole.rows, keys, row_id, key_rows=key_rows, size=size, formulas=formulas)
+        return join_lookup(some, whole, keys, row_id, key_rows=key_rows, size=size, formulas=formulas)
 
-    if fits_broadcast(whole.rows, size):
+    if fits_broadcast(whole, size):
         return with_whole(rows)
-    room = int(BUSIEST_FILL * MAX_BROADCAST_BYTES * whole.metrics["entries"] / size)
-    busiest = materialize(_busiest_entries(whole.rows, key_rows, keys, room), size=decoded_size(lookup))
+    room = int(BUSIEST_FILL * MAX_BROADCAST_BYTES * written.metrics["entries"] / size)
+    busiest = materialize(_busiest_entries(whole, key_rows, keys, room), size=decoded_size(lookup))
     if not busiest.metrics["size"] or not fits_broadcast(busiest.rows, busiest.metrics["size"]):
         return with_whole(rows)
     # Late filters leave the join alike in both branches, so that they share one broadcast.
@@ -269,6 +276,10 @@ def join_busiest_first(
     return filter_late(tried, is_served).unionByName(with_whole(rest))
 
 
+def _write_entries(lookup: DataFrame) -> Written:
+    return materialize(lookup, size=decoded_size(lookup), entries=F.count("*"))
+
+
 def _busiest_entries(lookup: DataFrame, key_rows: DataFrame, keys: Sequence[str], room: int) -> DataFrame:
     """Up to about ``room`` entries, those that most rows ask for. Keys are counted by hash, which is shorter."""
     key_hash = F.hash(*cols(keys))

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from mapflow import Mapping, Registry, Rule, load, validate
 from mapflow.errors import Rejected
+from mapflow.jobs import runs
 from mapflow.jobs.chain import rehearse
 from mapflow.jobs.evidence import EVIDENCE_SETS
+from mapflow.jobs.load import load_each_apart
 from mapflow.jobs.validate import validate_each
-from mapflow.operators import checks, pairing
+from mapflow.operators import checks, pairing, partitioning
 from mapflow.operators.partitioning import KeyBound
 from mapflow.plans import binding
 from mapflow.plans.mapping import Check, Figure
+from mapflow.sources.scratch import materialize, scratch_scope
 from mapflow.sources.sharing import once, shared_results
 from mapflow.sources.warehouse import Area
 from tests.shop import CUSTOMERS, ORDER_SCHEMA, ORDERS, stage_orders
-from tests.support import put
+from tests.support import put, tuples
 
 # Made up for the tests: null and repeated keys, a row sent twice, rounding, overflow, and failures of both rules.
 ODD_ORDERS = [
@@ -156,3 +159,45 @@ def test_a_key_bound_covers_the_fullest_key_of_the_rows_that_count(spark, key, f
     rows = spark.range(80_000).selectExpr("id", f"IF(id < 40000, {key}, 7) AS key")
     bound = KeyBound(*rows.agg(*KeyBound.metrics(["key"], F.col("id") < 40_000).values()).first())
     assert bound.keyed_rows == 40_000 and fullest <= bound.fullest_key <= 8 * fullest + 1000
+
+
+@pytest.mark.parametrize(
+    ("orders", "room"),
+    [(ODD_ORDERS, 10_000), (ODD_ORDERS, 200), ([], 10_000)],
+    ids=["odd", "lookup too large to broadcast", "empty"],
+)
+def test_loads_from_one_starting_point_prepare_and_measure_each_table_once(shop, monkeypatch, orders, room):
+    monkeypatch.setattr(partitioning, "SMALL_BYTES", -1)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", room)
+    customers = [(1, "Ann"), (2, "Bo"), (2, "Bo"), (3, None), (4, " ann"), (5, "Cy")]
+    put(shop, "customers", "customer_id bigint, name string", customers, Area.PRODUCTION)
+    put(shop, "orders", ORDERS.target_schema, [(7, "old", 1, None)] * 2, Area.PRODUCTION)
+    put(shop, "stg_orders", ORDER_SCHEMA, orders)
+    parties = {
+        Rule.lookup(target, source, "customers", "name", "customer_id").with_fallback(None): "bigint"
+        for target, source in (("payer_id", "customer"), ("agent_id", "code"))
+    }
+    mappings = [
+        ORDERS,
+        replace(ORDERS, name="of_bo", row_filter="customer = 'Bo'"),
+        Mapping.of("parties", "stg_orders", "parties", parties),
+    ]
+    Registry(shop).update(*mappings)
+    written = calls_of(monkeypatch, partitioning, "materialize")
+    spans, extents = calls_of(monkeypatch, runs.RowSpan, "measure"), calls_of(monkeypatch, runs, "_scan_extent")
+    together = load_each_apart(shop, "together")
+    master_files = shop.read("customers").inputFiles()
+    assert sum(rows.inputFiles() == master_files for (rows,) in written) == len(spans) == len(extents) == 1
+
+    for mapping in mappings:
+        shared, alone = (shop.branch(trial, mapping.name) for trial in ("together", "alone"))
+        assert counters(together[mapping.name]) == counters(load(alone, mapping).record)
+        assert tuples(shared.read(mapping.target_table)) == tuples(alone.read(mapping.target_table))
+
+
+def test_shared_rows_outlast_the_step_that_asked_first_and_go_with_the_job(spark, shop):
+    with scratch_scope(spark), shared_results():
+        with scratch_scope(spark):
+            written = once(materialize, shop.read("customers"))
+        assert written.rows.count() == 2
+    assert not shop.fs.exists(written.path)
